@@ -47,6 +47,16 @@ def is_object(value: str) -> str:
     return f"({_get(value, (), 'struct<>')} IS NOT NULL)"
 
 
+def is_string(value: str) -> str:
+    """Of all JSON values, only a string can be read as bytes."""
+    return f"({_get(value, (), 'binary')} IS NOT NULL)"
+
+
+def json_string(text: str) -> str:
+    """Text as a quoted and escaped JSON string."""
+    return f"btrim(to_json(array({text})), '[]')"
+
+
 def json_text(value: str) -> str:
     """A struct, list, map or variant as JSON text, with null members written out."""
     return f"to_json({value}, map('ignoreNullFields', 'false'))"

@@ -12,7 +12,7 @@ def number(text: str) -> str:
 
 
 def whole_number(text: str) -> str:
-    """Text as a bigint, rounded half away from zero. Going through a decimal keeps long ids exact."""
+    """Text as a bigint, rounded half away from zero. The decimal keeps long ids exact."""
     rounded = f"try_cast(try_cast({text} AS decimal(38, 0)) AS bigint)"
     return f"if({text} RLIKE {literal(NUMBER_PATTERN)}, {rounded}, NULL)"
 

@@ -72,7 +72,8 @@ def epoch_ms(day: str) -> str:
 
 
 def hours_between(start: str, end: str) -> str:
-    return f"(timestampdiff(MICROSECOND, {start}, {end}) / 3600e6)"
+    # timestampdiff would pass both times through the session's zone.
+    return f"(double(cast({end} - {start} AS decimal(18, 6))) / 3600)"
 
 
 def week_start(day: str) -> str:

@@ -32,7 +32,7 @@ def count_changes(stored: DataFrame | None, records: DataFrame, key: Sequence[st
     the insert. Batches must come in landing order; a record that was already applied is ignored.
     """
     values = [name for name in records.columns if name not in (*key, SEQ, CHANGED_AT)]
-    rows = extend(records.distinct(), change_count="0L", is_new="true", applied="bigint(NULL)")
+    rows = extend(records, change_count="0L", is_new="true", applied="bigint(NULL)")
     if stored is not None:
         rows = rows.unionByName(extend(stored, is_new="false", applied=SEQ))
     replayed = with_previous(rows, key, ["is_new", SEQ], [*values, SEQ, "applied"])

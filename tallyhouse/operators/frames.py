@@ -12,6 +12,8 @@ from tallyhouse.functions.nested import json_text
 from tallyhouse.functions.sql import Value, literal, quoted, struct_of
 from tallyhouse.functions.text import null_if
 
+MEMBERS = "map<string, variant>"
+
 
 def _aliased(columns: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {quoted(name)}" for name, expression in columns.items()]
@@ -73,19 +75,19 @@ def without_placeholders(rows: DataFrame) -> DataFrame:
     return project(rows, **{column.name: cleaned(column) for column in rows.schema})
 
 
-def with_json_members(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column `name`: the members of the JSON object in `text`, in their written order.
+def with_parsed_json(rows: DataFrame, text: str, name: str, data_type: str = MEMBERS) -> DataFrame:
+    """Add column `name`: the JSON in `text`, or null unless all of it is valid and of `data_type`.
 
-    It is a `map<string, variant>`, and null unless the text as a whole is a valid JSON object.
+    By default that is any object, as the map of its members in their written order.
     """
     # Spark stops reading after the first JSON value; the member behind it exposes trailing junk.
-    wrapped = f"""concat('{{"members":', {text}, ',"complete":true}}')"""
-    schema = "members map<string, variant>, complete boolean, fault string"
+    wrapped = f"""concat('{{"value":', {text}, ',"complete":true}}')"""
+    schema = literal(f"value {data_type}, complete boolean, fault string")
     options = (
         "map('columnNameOfCorruptRecord', 'fault',"
         " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     )
     # Filters are not pushed through a generator, so each text is parsed exactly once.
-    parsed = f"explode_outer(array(from_json({wrapped}, '{schema}', {options}))) AS _parsed"
-    members = "if(_parsed.complete AND _parsed.fault IS NULL, _parsed.members, NULL)"
-    return project(rows.selectExpr("*", parsed), "* EXCEPT (_parsed)", **{name: members})
+    parsed = f"explode_outer(array(from_json({wrapped}, {schema}, {options}))) AS _parsed"
+    value = "if(_parsed.complete AND _parsed.fault IS NULL, _parsed.value, NULL)"
+    return project(rows.selectExpr("*", parsed), "* EXCEPT (_parsed)", **{name: value})

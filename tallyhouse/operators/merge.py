@@ -74,17 +74,23 @@ def merge(
         (old, old_order), (new, new_order) = (value_and_order(side, name) for side in tracked)
         new_wins = f"({new} IS NOT NULL AND ({old} IS NULL OR {new_order} >= {old_order}))"
         columns[name] = f"if({new_wins}, {new}, {old})"
-        set_at[name] = f"nullif(greatest({old_order}, {new_order}), {newest})"
+        order = f"greatest({old_order}, {new_order})"
+        set_at[name] = f"if({order} < {newest}, {order}, NULL)"
         changes.append(f"{new_wins} AND NOT {new} <=> {old}")
     for name in greatest:
         columns[name] = f"greatest(old.{quoted(name)}, new.{quoted(name)})"
     if set_at:
         columns[SET_AT] = struct_of(set_at)
+        if tracked["old"] == tracked["new"]:
+            one_sided = f"old.{SEQ} IS NULL OR new.{SEQ} IS NULL"
+            unchanged = f"coalesce(old.{SET_AT}, new.{SET_AT})"
+            columns[SET_AT] = f"if({one_sided}, {unchanged}, {columns[SET_AT]})"
     changed = " OR ".join(f"({change})" for change in changes)
     columns[CHANGED_AT] = f"if({changed}, {literal(now)}, old.{CHANGED_AT})"
 
     same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in map(quoted, key))
-    return project(stored.alias("old").join(batch.alias("new"), F.expr(same_key), "full"), **columns)
+    both = stored.alias("old").join(batch.alias("new"), F.expr(same_key), "full")
+    return project(both, **columns)
 
 
 def _tracked_columns(rows: DataFrame) -> list[str]:

@@ -30,13 +30,14 @@ def with_earlier_max(
 ) -> DataFrame:
     """Add `columns`: the greatest value of each expression over the key's earlier rows.
 
-    `order` must be unique within a key. Slicing costs extra shuffles, so it is done only when a
-    count finds a key with more than `max_window_rows` rows.
+    Slicing costs extra shuffles, so it is done only when a count finds a key with more than
+    `max_window_rows` rows. Rows that tie in `order` must be copies that the caller can do without:
+    slicing drops them, as it cannot spread them.
     """
     if aggregate(rows, key, _rows="count(*)").where(f"_rows > {max_window_rows}").isEmpty():
         earlier = _earlier_rows(key, order)
         return extend(rows, **{name: f"max({value}) {earlier}" for name, value in columns.items()})
-    ranges = rows.repartitionByRange(_shuffle_partitions(rows), *key, *order)
+    ranges = rows.distinct().repartitionByRange(_shuffle_partitions(rows), *key, *order)
     # Range bounds are sampled, so the slices are stored before they are read twice.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     return _scan_slices(sliced, key, order, "max", columns)
@@ -48,7 +49,8 @@ def in_batches(rows: DataFrame, key: Sequence[str], item: str, size: int) -> Dat
     Returns the key, `batch_no` (from 0, without gaps) and `items`. Items are sliced by their hash,
     so a retried task puts each item in the same batch again.
     """
-    sliced = project(rows, *key, item, _slice=f"pmod(xxhash64({item}), {_shuffle_partitions(rows)})")
+    slices = _shuffle_partitions(rows)
+    sliced = project(rows, *key, item, _slice=f"pmod(xxhash64({item}), {slices})")
     numbered = _scan_slices(sliced, key, [item], "sum", {"_position": "1"})
     return aggregate(
         numbered,

@@ -16,6 +16,11 @@ from tallyhouse.sinks.upsert import MergeRule
 from tallyhouse.sources.feeds import ORDER_RECORDS
 
 ORDER_KEY = ["shop_id", "order_id"]
+SALES_COLUMNS = [
+    *("order_date", "status", "tags_id", "marketer_id"),
+    *("order_currency", "cod", "transfer_money", "fee_marketplace"),
+]
+ORIGIN_COLUMNS = ["account", "order_sources", "order_sources_name", "p_utm_source"]
 
 # Status codes of the point of sale.
 SENT, RECEIVED, RETURNING, RETURNED, PARTLY_RETURNED, MONEY_COLLECTED = 2, 3, 4, 5, 15, 16
@@ -90,6 +95,7 @@ ORDERS = Load(
     as_delivered=raw_orders,
     raw=MergeRule(["shop_id", "id"], partition_by="order_date"),
     helpers=["order_date", "last_run"],
+    reported=[*ORDER_KEY, *SALES_COLUMNS, *ORIGIN_COLUMNS],
 )
 
 

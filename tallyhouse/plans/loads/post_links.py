@@ -8,14 +8,12 @@ from tallyhouse.functions.urls import UTM_NAMES, last_url, utm_values
 from tallyhouse.operators.frames import project
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import SEQ, last_rows
-from tallyhouse.plans.loads.lookups import ADS, CREATIVES
-from tallyhouse.plans.loads.social import PAGES, SOCIAL_INSIGHTS
-from tallyhouse.plans.worklists import creatives_without_link
+from tallyhouse.plans.loads.lookups import CREATIVES
+from tallyhouse.plans.worklists import POST_LINK_TABLES, creatives_without_link
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sinks.upsert import upsert
 from tallyhouse.sources.feeds import POST_RECORDS
 
-POST_LINK_TABLES = (CREATIVES, ADS, SOCIAL_INSIGHTS, PAGES)
 _LAST_POSITION = 2**31 - 1
 
 
@@ -54,7 +52,9 @@ def linked_creatives(workspace: Workspace) -> DataFrame:
 
 def fb_post_links_fill(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Fill missing landing links and UTM values of golden creatives from their page posts."""
-    workspace = Workspace(spark, landing, **options).prepared([CREATIVES])
+    workspace = Workspace(spark, landing, **options)
+    if workspace.is_trial:
+        workspace.load_golden(CREATIVES, workspace.landed(CREATIVES.feed))
     upsert(workspace.golden_table(CREATIVES), _pending_links(workspace), CREATIVES.golden)
     return workspace.golden(CREATIVES).selectExpr(
         "creative_id", "creative_name", "actor_id", "link", "object_type", *UTM_NAMES

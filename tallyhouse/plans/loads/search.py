@@ -109,6 +109,7 @@ SEARCH_INSIGHTS = Load(
     as_delivered=lambda records, _: as_text(_flat_insights(records), keep=[SEQ, "day"]),
     raw=MergeRule(["ad_id", "date", "day"], partition_by="day"),
     unusable=_HAS_NO_KEY,
+    reported=["ad_id", "date", "account_id", "spend"],
 )
 
 

@@ -44,7 +44,7 @@ def flag_removed_sources(merged: DataFrame) -> DataFrame:
     """Flag the sources that the latest listing lacks, and add the placeholders."""
     # Only the placeholders stored by an earlier run come from no record.
     landed = with_presence(merged.where(f"{SEQ} IS NOT NULL"))
-    flagged = project(landed, "* EXCEPT (is_listed)", updated_flag=f"if(is_listed, {LIVE}, {REMOVED})")
+    flagged = extend(landed, updated_flag=f"if(is_listed, {LIVE}, {REMOVED})").drop("is_listed")
     placeholders = [
         {"shop_id": PLACEHOLDER_SHOP, "id": source_id, "name": name, "updated_flag": LIVE}
         for source_id, name in PLACEHOLDER_SOURCES.items()

@@ -68,8 +68,8 @@ def typed_insights(records: DataFrame, settings: Settings) -> DataFrame:
         date=iso_date("date_start"),
         **copies("account_id", "team", "campaign_id", "campaign_name", "adset_id", "adset_name"),
         **copies("ad_name", "objective", "optimization_goal"),
-        **converted(number, "spend", "reach", "clicks", "impressions", "unique_clicks", "frequency"),
-        **converted(number, *listed),
+        **converted(number, "spend", "reach", "clicks", "impressions", "unique_clicks"),
+        **converted(number, "frequency", *listed),
         **{SEQ: "seq"},
     )
 
@@ -130,6 +130,7 @@ SOCIAL_INSIGHTS = Load(
     as_delivered=raw_insights,
     raw=MergeRule(["ad_id", "date_start", "day"], partition_by="day"),
     unusable=f"{iso_date('date_start')} IS NULL",
+    reported=["ad_id", "date", "account_id", "spend", "campaign_name", "adset_name", "ad_name"],
 )
 SOCIAL_ACCOUNTS = Load(
     name="fb_ad_accounts",

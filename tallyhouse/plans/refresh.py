@@ -51,6 +51,14 @@ LOAD_JOBS: dict[Load, Job] = {
 }
 
 
+def load_named(table: str) -> Load:
+    """The load that writes the golden table of that name."""
+    loads = {load.name: load for load in LOAD_JOBS}
+    if table not in loads:
+        raise ValueError(f"no golden table {table!r}; choose from {', '.join(loads)}")
+    return loads[table]
+
+
 @dataclass(frozen=True)
 class Step:
     """A job, with the golden tables and the landed feeds that it reads."""

@@ -23,7 +23,6 @@ from tallyhouse.plans.loads.social import SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
 from tallyhouse.plans.workspace import Load, Workspace
 from tallyhouse.session import run_together
 from tallyhouse.settings import SAMPLE_COMPANY, Settings
-from tallyhouse.sinks.tables import on_days
 
 NOON, EVENING = 12, 22
 _POLLED_COLUMNS = ("status", "updated_at", "cod", "marketer_id")
@@ -86,18 +85,16 @@ def _replay_insights(
     workspace.load(load, batch)
     after = workspace.golden_table(load)
 
-    key, rows = load.golden.key, after.read()
-    is_rewritten = on_days("date", after.days_changed_since(before.version))
-    stored = before.read().where(is_rewritten)
+    key, days = load.golden.key, after.days_changed_since(before.version)
+    stored = project(before.read(days), *key, previous_spend="spend", was_stored="true")
     taken = without_placeholders(load.typed(batch, workspace.settings).selectExpr(*key)).distinct()
-    compared = rows.where(is_rewritten)
-    for marks in (
-        project(stored, *key, previous_spend="spend", was_stored="true"),
-        project(taken, *key, is_taken="true"),
-    ):
-        compared = lookup(compared, marks, key, nulls_match=True)
+    compared = (
+        after.read(days)
+        .transform(lookup, stored, key, nulls_match=True)
+        .transform(lookup, extend(taken, is_taken="true"), key, nulls_match=True)
+    )
     outcome = "if(was_stored, if(is_taken, 'matched', 'kept'), 'inserted')"
-    kept = extend(rows.where(f"NOT {is_rewritten}"), previous_spend="spend", outcome="'kept'")
+    kept = extend(after.read(after.days - days), previous_spend="spend", outcome="'kept'")
     return kept.unionByName(project(compared, "* EXCEPT (was_stored, is_taken)", outcome=outcome))
 
 

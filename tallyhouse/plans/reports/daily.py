@@ -78,8 +78,8 @@ def _spend_with_sales(orders: DataFrame, spend: DataFrame, grain: list[str]) ->
 
 def _with_ratio(figures: DataFrame, grain: Sequence[str]) -> DataFrame:
     spend = "coalesce(ad_spend, 0)"
-    ratio = cost_ratio(spend, "total_sales")
-    return project(figures, *grain, "total_sales", "closed_rate", ad_spend=spend, ad_cost_ratio=ratio)
+    costs = {"ad_spend": spend, "ad_cost_ratio": cost_ratio(spend, "total_sales")}
+    return project(figures, *grain, "total_sales", "closed_rate", **costs)
 
 
 def _recent(workspace: Workspace, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.sql import label_of, one_of
 from tallyhouse.functions.times import local_day, midnight
 from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.operators.joins import lookup, lookup_valid_at
-from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS
+from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS, ORIGIN_COLUMNS
 from tallyhouse.plans.loads.sheets import MARKETERS, RATES, SHOPS, SOURCE_OWNERS, UTM_LINKS
 from tallyhouse.plans.loads.shop_lists import SOURCES
 from tallyhouse.plans.workspace import Workspace
@@ -18,7 +18,6 @@ from tallyhouse.settings import Settings
 
 SALES_TABLES = (ORDERS, SHOPS, RATES)
 ATTRIBUTION_TABLES = (SOURCES, UTM_LINKS, SOURCE_OWNERS, MARKETERS)
-ORIGIN_COLUMNS = ("account", "order_sources", "order_sources_name", "p_utm_source")
 
 
 def is_reportable(settings: Settings) -> str:
@@ -49,8 +48,9 @@ def valued_orders(
 ) -> DataFrame:
     """Dated, reportable orders with their region, rate, `sales` and `closed` flag.
 
-    A missing amount or rate makes `sales` null. Shop rows or rates that contradict each other give
-    an order several rows. `carry` names further order columns to keep.
+    A missing amount or rate makes `sales` null. Repeated shop rows and overlapping rates give an
+    order several rows; each caller drops the repeats at its own grain, which saves a shuffle.
+    `carry` names further order columns to keep.
     """
     dated = orders.where(f"order_date IS NOT NULL AND {is_reportable(settings)}")
     markets = project(shops, "shop_id", "region", shop_currency="currency").distinct()
@@ -66,14 +66,14 @@ def valued_orders(
         *("date", "region", "marketer_id", "currency", "rate", *carry),
         sales=f"(cod + transfer_money) * rate / {unit} + fee_marketplace",
         closed=closed_flag(settings),
-    ).distinct()
+    )
 
 
 def order_totals(valued: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Per group: distinct orders, those that closed, and the sales of all their closed rows."""
     per_order = list(dict.fromkeys([*ORDER_KEY, *grain, "closed"]))
     return aggregate(
-        aggregate(valued, per_order, sales="sum(sales * closed)"),
+        aggregate(valued.distinct(), per_order, sales="sum(sales * closed)"),
         grain,
         order_count="count(*)",
         closed_orders="sum(closed)",
@@ -156,7 +156,7 @@ def team_sales_of(workspace: Workspace) -> DataFrame:
 
 def order_sales_vnd(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Value every reportable order in VND at the exchange rate of its local day."""
-    return sales_of(Workspace(spark, landing, **options))
+    return sales_of(Workspace(spark, landing, **options)).distinct()
 
 
 def order_source_resolution(spark: SparkSession, landing: str, **options) -> DataFrame:

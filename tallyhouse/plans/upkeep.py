@@ -1,0 +1,45 @@
+"""Jobs at the edges of the warehouse: landing page files, and finding folders that can go."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.plans.workspace import Workspace
+from tallyhouse.sinks.folders import Folder
+from tallyhouse.sources import feeds, page_files
+
+PAGE_READERS = {
+    feeds.ORDER_RECORDS: page_files.read_order_pages,
+    feeds.SOCIAL_INSIGHT_RECORDS: page_files.read_insight_pages,
+    feeds.SETUP_SHEETS: page_files.read_sheet_pages,
+    feeds.WORK_SHEETS: page_files.read_sheet_pages,
+}
+
+
+def land_page_files(
+    spark: SparkSession, landing: str, feed: str, folder: str, multiline: bool = False
+) -> DataFrame:
+    """Add the records in JSON page files to a landed feed, and return the files left out.
+
+    Landing the same files twice is harmless, as records that are equal in `seq` count once.
+    """
+    by_name = {known.name: known for known in PAGE_READERS}
+    if feed not in by_name:
+        raise ValueError(f"page files can be landed as {', '.join(by_name)}, not as {feed}")
+    scan = PAGE_READERS[by_name[feed]](spark, folder, multiline)
+    if not scan.records.where("seq IS NULL OR fetched_at IS NULL").isEmpty():
+        raise ValueError(f"records in {folder} lack the seq or fetched_at that the fetcher adds")
+    scan.records.write.mode("append").parquet(by_name[feed].path(landing))
+    return scan.broken_files
+
+
+def unused_folders(spark: SparkSession, landing: str, **options) -> DataFrame:
+    """List the folders that no table's current version uses. Run it while no job is writing."""
+    workspace = Workspace(spark, landing, **options)
+    unused = [
+        (layer, name, folder)
+        for layer in Folder(spark, workspace.warehouse).names()
+        for name in Folder(spark, f"{workspace.warehouse}/{layer}").names()
+        for folder in workspace.table(layer, name).unused_folders()
+    ]
+    return spark.createDataFrame(unused, "layer string, table string, folder string")

@@ -35,6 +35,8 @@ class Load:
     """A filter for the records that have no key; they go to the quarantine."""
     helpers: Sequence[str] = ()
     """Golden columns that only serve the upkeep of the table."""
+    reported: Sequence[str] = ("*",)
+    """The golden columns that published reports read."""
 
     def visible(self, rows: DataFrame) -> DataFrame:
         """Golden rows without their bookkeeping columns."""
@@ -121,15 +123,21 @@ class Workspace:
         return load.visible(self.golden(load))
 
     def prepared(self, loads: Iterable[Load]) -> Workspace:
-        """In a trial, store the golden tables that a job is about to read."""
+        """In a trial, store the golden tables that a report is about to read.
+
+        Nothing will be upserted into them, so they hold only the reported columns.
+        """
+
+        def store(load: Load) -> None:
+            rows = self.golden(load).drop(SEQ, SET_AT).selectExpr(*load.reported)
+            self.table("golden", load.name).overwrite(rows)
+
         if self.is_trial:
-            missing = (load for load in dict.fromkeys(loads) if not self.golden_table(load).exists)
-            writes = [partial(self.load_golden, load, self.landed(load.feed)) for load in missing]
-            run_together(self.spark, writes)
+            run_together(self.spark, [partial(store, load) for load in dict.fromkeys(loads)])
         return self
 
     def publish(self, rows: DataFrame, sheet: Sheet) -> DataFrame:
-        """Replace a sheet's outbound table, or clear it if there are no rows; return it as stored."""
+        """Replace a sheet's outbound table, even by no rows, and return it as stored."""
         table = self.table("outbound", sheet.name)
         table.overwrite(sheet.labelled(sheet.in_order(rows)))
         return table.read().drop("fields")

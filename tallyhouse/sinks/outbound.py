@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.nested import json_text
+from tallyhouse.functions.nested import json_string, json_text
 from tallyhouse.functions.sql import literal, quoted, struct_of
 from tallyhouse.operators.frames import extend, project
 from tallyhouse.operators.ordered import in_batches
@@ -51,7 +51,7 @@ def request_items(rows: DataFrame, sheet: str, action: str) -> DataFrame:
     names = (quoted(name) for name in rows.columns if name not in ("action", "record_id"))
     fields = f"struct({', '.join(names)}) AS fields"
     item = {
-        "delete": "to_json(cast(record_id AS variant))",
+        "delete": json_string("record_id"),
         "create": json_text(f"struct({fields})"),
         "update": json_text(f"struct(record_id, {fields})"),
     }[action]

@@ -1,24 +1,25 @@
 """Tables that a failed write cannot damage.
 
-Spark writes every change to a new folder under `data/`. Only when it has succeeded does a note under
-`versions/` name the folders that now make up the table. Readers therefore see a whole version, and
+Spark writes every change to a new folder under `data/`. Only when it has succeeded does a note
+under `versions/` name the folders that now make up the table. So readers see a whole version, and
 nothing is ever deleted; `unused_folders` tells a retention job what it may drop.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import one_of, quoted
+from tallyhouse.functions.sql import quoted
 from tallyhouse.sinks.folders import Folder, Journal
 
 Day = date | None
+_WRITE_PREFIX = "write_id=v"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -58,24 +59,39 @@ class Table:
         """The folders that hold the current rows, for readers outside this package."""
         return [f"{self._data}/{folder}" for folder in self._current]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what the returned frame reads."""
+    @property
+    def days(self) -> set[Day]:
+        """The days that have rows, in a table partitioned by a date."""
+        return set(map(_day, self._current))
+
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        """The current rows, or those of `days`. Later writes do not change what the frame reads."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.path}; run the job that writes it first")
+        folders = [folder for folder in self.folders if days is None or _day(folder) in days]
         schema = StructType.fromJson(self._versions.last["schema"])
         reader = self.spark.read.format(self._format).schema(schema).option("basePath", self._data)
-        return reader.load(self.folders).selectExpr(*map(quoted, schema.names))
+        return reader.load(folders).selectExpr(*map(quoted, schema.names))
 
     def overwrite(self, rows: DataFrame, mark: Any = None) -> None:
         """Replace all rows; no rows clear the table."""
-        self._write(rows, [], mark)
+        self._write(self._clustered(rows), [], mark)
 
-    def append(self, rows: DataFrame, mark: Any = None) -> None:
-        self._write(rows, self._current, mark)
+    def append(self, rows: DataFrame) -> None:
+        self._write(self._clustered(rows), self._current, None)
+
+    def replace_days(
+        self, rows: DataFrame, days: Collection[Day], copied: DataFrame | None = None
+    ) -> None:
+        """In a table partitioned by a date, replace `days` and leave the other folders alone.
 
-    def replace_days(self, rows: DataFrame, days: Collection[Day], mark: Any = None) -> None:
-        """In a table partitioned by a date, replace `days` by `rows` and leave the rest alone."""
-        self._write(rows, [folder for folder in self._current if _day(folder) not in days], mark)
+        `copied` are stored rows of those days that stay. They already lie by day and so are not
+        shuffled.
+        """
+        rows = self._clustered(rows)
+        if copied is not None:
+            rows = rows.unionByName(copied, allowMissingColumns=True)
+        self._write(rows, [folder for folder in self._current if _day(folder) not in days], None)
 
     def days_changed_since(self, version: int) -> set[Day]:
         """The days that were added, rewritten or emptied after `version`."""
@@ -84,7 +100,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded, failed and still running writes."""
-        written = Folder(self.spark, self._data).names()
+        names = Folder(self.spark, self._data).names()
+        written = (name for name in names if name.startswith(_WRITE_PREFIX))
         partitioned = self._versions.last.get("partition_by") is not None
         leaves = (leaf for batch in written for leaf in self._leaves(batch, partitioned))
         return [f"{self._data}/{leaf}" for leaf in leaves if leaf not in self._current]
@@ -98,13 +115,13 @@ class Table:
             return [batch]
         return [f"{batch}/{name}" for name in Folder(self.spark, f"{self._data}/{batch}").names()]
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives few files for a small partition and many tasks for a large one."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def _write(self, rows: DataFrame, kept: list[str], mark: Any) -> None:
-        batch = f"write_id=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write
-        if self.partition_by:
-            # Rebalancing gives few files for a small partition and many tasks for a large one.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.format(self._format).save(f"{self._data}/{batch}")
+        batch = f"{_WRITE_PREFIX}{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        rows.write.save(f"{self._data}/{batch}", self._format, partitionBy=self.partition_by)
         self._versions.add(
             {
                 "folders": kept + self._leaves(batch, self.partition_by is not None),
@@ -115,13 +132,6 @@ class Table:
         )
 
 
-def on_days(column: str, days: Iterable[Day]) -> str:
-    """A filter for `days`, None among them, that Spark uses to skip the other partitions."""
-    days = set(days)
-    listed = one_of(quoted(column), sorted(days - {None}))
-    return f"({listed} OR {quoted(column)} IS NULL)" if None in days else listed
-
-
 def _day(folder: str) -> Day:
     value = folder.rsplit("=", 1)[1]
     return None if value == _NULL_PARTITION else date.fromisoformat(value)

@@ -8,10 +8,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import without_placeholders
+from tallyhouse.operators.frames import aggregate, extend, project, without_placeholders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import fold, merge
-from tallyhouse.sinks.tables import Day, Table, on_days
+from tallyhouse.sinks.tables import Table
+
+MAX_BROADCAST_KEY_BYTES = 64 * 2**20
+MIN_SPARED_ROWS = 100_000
+_BYTES_PER_HASHED_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -42,13 +46,53 @@ def upsert(table: Table, records: DataFrame, rule: MergeRule, now: datetime | No
     """
     if not table.exists:
         table.overwrite(rule.apply(records, None, now))
-    elif rule.partition_by:
-        stored = table.read()
-        if days := _touched_days(stored, records, rule):
-            touched = stored.where(on_days(rule.partition_by, days))
-            table.replace_days(rule.apply(records, touched, now), days)
-    elif not records.isEmpty():
-        table.overwrite(rule.apply(records, table.read(), now))
+    elif rule.partition_by is None:
+        if not records.isEmpty():
+            table.overwrite(rule.apply(records, table.read(), now))
+    elif rule.partition_by in rule.key:
+        if days := {day for (day,) in records.selectExpr(rule.partition_by).distinct().collect()}:
+            table.replace_days(rule.apply(records, table.read(days), now), days)
+    else:
+        _upsert_movable_rows(table, records, rule, now)
+
+
+def _upsert_movable_rows(
+    table: Table, records: DataFrame, rule: MergeRule, now: datetime | None
+) -> None:
+    """Upsert where a record may omit or change its row's day.
+
+    A scan of the key columns finds the days that hold the batch's keys. When the batch leaves most
+    rows of those days alone and its keys are few enough to broadcast, those rows are copied without
+    a shuffle. Otherwise the days are merged whole.
+    """
+    day = rule.partition_by
+    keys = without_placeholders(records.selectExpr(*rule.key)).distinct()
+    marked = lookup(table.read(), extend(keys, is_hit="true"), rule.key, nulls_match=True)
+    key_size = f"octet_length(concat_ws('', {', '.join(rule.key)})) + {_BYTES_PER_HASHED_ROW}"
+    per_day = aggregate(
+        project(marked, day, "is_hit", key_bytes="0").union(
+            project(records, day, is_hit="true", key_bytes=key_size)
+        ),
+        [day],
+        hits="count(is_hit)",
+        spared="count_if(is_hit IS NULL)",
+        key_bytes="sum(key_bytes)",
+    )
+    touched = per_day.where("hits > 0").collect()
+    if not touched:
+        return
+
+    days = {row[day] for row in touched}
+    stored = table.read(days)
+    can_broadcast = sum(row.key_bytes for row in touched) <= MAX_BROADCAST_KEY_BYTES
+    if can_broadcast and sum(row.spared for row in touched) >= MIN_SPARED_ROWS:
+        hit, spared = (
+            lookup(stored, keys.hint("broadcast"), rule.key, how, nulls_match=True)
+            for how in ("semi", "anti")
+        )
+        table.replace_days(rule.apply(records, hit, now), days, copied=spared)
+    else:
+        table.replace_days(rule.apply(records, stored, now), days)
 
 
 def replace_unless_empty(table: Table, records: DataFrame, rule: MergeRule) -> None:
@@ -59,13 +103,3 @@ def replace_unless_empty(table: Table, records: DataFrame, rule: MergeRule) -> N
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
-
-
-def _touched_days(stored: DataFrame, records: DataFrame, rule: MergeRule) -> set[Day]:
-    """The days that the records name, and those on which their keys are stored now."""
-    days = records.selectExpr(rule.partition_by)
-    if rule.partition_by not in rule.key:
-        keys = without_placeholders(records.selectExpr(*rule.key)).distinct()
-        matched = lookup(stored, keys, rule.key, "semi", nulls_match=True)
-        days = days.union(matched.selectExpr(rule.partition_by))
-    return {day for (day,) in days.distinct().collect()}

@@ -1,8 +1,8 @@
 """The landed feeds and their declared schemas.
 
-A landing folder holds one Parquet file or folder `<feed>.parquet` per feed. Every row has `seq`, its
-landing order (equal for a record delivered twice), and `fetched_at`, the UTC start of the run that
-fetched it.
+A landing folder holds one Parquet file or folder `<feed>.parquet` per feed. Every row has `seq`,
+its landing order (equal for a record delivered twice), and `fetched_at`, the UTC start of the run
+that fetched it.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """API response pages that were landed as JSON files.
 
 Files lie in one folder per tenant, such as `shop_id=7/`, and hold one page per line or, with
-`multiline`, one page each. A file with any unreadable page, which is how a cut-off download looks,
-is reported and adds no rows, so that it can be fetched again as a whole.
+`multiline`, one page each. A file with a page that is cut off or does not fit the feed's schema is
+reported and adds no rows, so that it can be fetched again as a whole.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import literal, one_of
-from tallyhouse.operators.frames import extend, project
+from tallyhouse.functions.sql import one_of
+from tallyhouse.operators.frames import extend, project, with_parsed_json
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import materialize
+from tallyhouse.session import apply_defaults, materialize
 from tallyhouse.sources.feeds import ORDER_RECORDS, SOCIAL_INSIGHT_RECORDS, WORK_SHEETS, Feed
 from tallyhouse.sources.sheets import Cell, with_cells
 
@@ -34,43 +34,51 @@ class PageScan:
     """The tenant and `file` of every file that was left out."""
 
 
-def _record_fields(feed: Feed, tenant: str) -> str:
-    fields = [field for field in StructType.fromDDL(feed.schema) if field.name != tenant]
-    return StructType(fields).toDDL()
+def _record_fields(feed: Feed, tenant: str, columns: Sequence[str] | None = None) -> StructType:
+    declared = [field for field in StructType.fromDDL(feed.schema) if field.name != tenant]
+    return StructType([field for field in declared if columns is None or field.name in columns])
 
 
 def _scan(
-    spark: SparkSession, folder: str, tenant: str, page_schema: str, records: str, multiline: bool
+    spark: SparkSession, folder: str, tenant: str, page_fields: str, records: str, multiline: bool
 ) -> PageScan:
-    """`records` is the expression for the list of records in `page`."""
+    """Parse all pages once, into scratch space; `records` is the list of records in `page`."""
     lines = spark.read.schema(f"value string, {tenant} string").text(folder, wholetext=multiline)
     bodies = project(lines, tenant, "value", file="_metadata.file_path").where("trim(value) != ''")
-    unreadable = bodies.where("json_object_keys(value) IS NULL")
-    broken = materialize(unreadable.selectExpr(tenant, "file").distinct())
+    pages = with_parsed_json(bodies, "value", "page", f"struct<{page_fields}>")
+    found = materialize(
+        project(pages, tenant, "file", is_broken="page IS NULL", record=f"explode_outer({records})")
+    )
+    broken = materialize(found.where("is_broken").selectExpr(tenant, "file").distinct())
     for row in broken.take(LOGGED_FILE_NAMES):
         log.warning("left out the unreadable page file %s", row.file)
-    whole = lookup(bodies, broken.selectExpr("file"), "file", "anti")
-    pages = project(whole, tenant, page=f"from_json(value, {literal(page_schema)})")
-    found = project(pages, tenant, record=f"explode_outer({records})").where("record IS NOT NULL")
-    return PageScan(found.selectExpr(tenant, "record.*"), broken)
+    whole = lookup(found.where("record IS NOT NULL"), broken, "file", "anti")
+    return PageScan(whole.selectExpr(tenant, "record.*"), broken)
 
 
-def read_order_pages(spark: SparkSession, folder: str, multiline: bool = False) -> PageScan:
-    """Read pages `{data: [order]}` from folders `shop_id=<shop>`; a page without data is empty."""
-    schema = f"data array<struct<{_record_fields(ORDER_RECORDS, 'shop_id')}>>"
-    return _scan(spark, folder, "shop_id", schema, "page.data", multiline)
+def read_order_pages(
+    spark: SparkSession, folder: str, multiline: bool = False, columns: Sequence[str] | None = None
+) -> PageScan:
+    """Read pages `{data: [order]}` from folders `shop_id=<shop>`; a page without data is empty.
 
+    `columns` limits the members of an order that are parsed.
+    """
+    fields = _record_fields(ORDER_RECORDS, "shop_id", columns).toDDL()
+    return _scan(spark, folder, "shop_id", f"data array<struct<{fields}>>", "page.data", multiline)
 
-def read_insight_pages(spark: SparkSession, folder: str, multiline: bool = False) -> PageScan:
+
+def read_insight_pages(
+    spark: SparkSession, folder: str, multiline: bool = False, columns: Sequence[str] | None = None
+) -> PageScan:
     """Read pages `{data: [insight]}` from folders `team=<team>`.
 
     A body without data is itself one record, unless it is an error.
     """
-    fields = _record_fields(SOCIAL_INSIGHT_RECORDS, "team")
-    bare = ", ".join(f"page.{name}" for name in StructType.fromDDL(fields).names)
-    schema = f"data array<struct<{fields}>>, error string, {fields}"
+    record = _record_fields(SOCIAL_INSIGHT_RECORDS, "team", columns)
+    page_fields = f"data array<struct<{record.toDDL()}>>, error string, {record.toDDL()}"
+    bare = ", ".join(f"page.{name}" for name in record.names)
     records = f"coalesce(page.data, if(page.error IS NULL, array(struct({bare})), NULL))"
-    return _scan(spark, folder, "team", schema, records, multiline)
+    return _scan(spark, folder, "team", page_fields, records, multiline)
 
 
 def read_sheet_pages(
@@ -86,8 +94,10 @@ def read_sheet_pages(
     `where` filters on cells, as in `f"{Cell('Team').value} = 'North'"`. `field_names` keeps only
     those cells, and `ids_only` none.
     """
-    schema = f"data struct<items: array<struct<{_record_fields(WORK_SHEETS, 'sheet')}>>>"
-    scan = _scan(spark, folder, "sheet", schema, "page.data.items", multiline)
+    apply_defaults(spark)
+    item = _record_fields(WORK_SHEETS, "sheet").toDDL()
+    page_fields = f"data struct<items: array<struct<{item}>>>"
+    scan = _scan(spark, folder, "sheet", page_fields, "page.data.items", multiline)
     records = scan.records
     if where is not None or field_names is not None:
         records = with_cells(records).where(where or "true")
@@ -98,27 +108,30 @@ def read_sheet_pages(
     return replace(scan, records=records.selectExpr(*columns))
 
 
-def outline_orders(records: DataFrame) -> DataFrame:
+def outline_order_pages(spark: SparkSession, folder: str) -> DataFrame:
     """A short line per order record, for checking a delivery before it is loaded."""
+    copied = ("id", "status", "cod", "note")
+    columns = ["seq", *copied, "marketer", "tags", "histories"]
     return project(
-        records,
-        *("seq", "shop_id", "id", "status", "cod", "note"),
+        read_order_pages(spark, folder, columns=columns).records,
+        *("seq", "shop_id", *copied),
         marketer_id="marketer.fb_id",
         tag_count="array_size(tags)",
         history_count="array_size(histories)",
     )
 
 
-def outline_insights(records: DataFrame) -> DataFrame:
+def outline_insight_pages(spark: SparkSession, folder: str) -> DataFrame:
     """A short line per insight record."""
-    columns = ("seq", "team", "account_id", "ad_id", "ad_name", "date_start", "spend")
-    return project(records, *columns, action_count="array_size(actions)")
+    copied = ("account_id", "ad_id", "ad_name", "date_start", "spend")
+    scan = read_insight_pages(spark, folder, columns=["seq", *copied, "actions"])
+    return project(scan.records, "seq", "team", *copied, action_count="array_size(actions)")
 
 
-def outline_sheet_rows(records: DataFrame) -> DataFrame:
+def outline_sheet_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The field names and team of each sheet record, which is what a new mapping starts from."""
     return project(
-        with_cells(records),
+        with_cells(read_sheet_pages(spark, folder).records),
         *("seq", "sheet", "record_id"),
         field_names="sort_array(array_distinct(map_keys(cells)))",
         team=Cell("Team").value,

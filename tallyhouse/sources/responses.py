@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.nested import is_object, list_at, text_at
-from tallyhouse.operators.frames import project, with_json_members
+from tallyhouse.operators.frames import project, with_parsed_json
 from tallyhouse.operators.merge import SEQ
 
 # Where each kind of body keeps its records, as expressions on the members of the body.
@@ -20,13 +20,13 @@ IS_ERROR = "map_contains_key(members, 'error')"
 KEYED_BY_ID = f"if({IS_ERROR}, NULL, map_values(members))"
 DATA_LIST = list_at("members['data']")
 DATA_LIST_OR_BARE = (
-    f"CASE WHEN members['data'] IS NOT NULL AND NOT is_variant_null(members['data']) THEN {DATA_LIST}"
-    " WHEN members IS NOT NULL THEN array(try_parse_json(body)) END"
+    "CASE WHEN members['data'] IS NOT NULL AND NOT is_variant_null(members['data'])"
+    f" THEN {DATA_LIST} WHEN members IS NOT NULL THEN array(try_parse_json(body)) END"
 )
 
 
 def with_members(responses: DataFrame) -> DataFrame:
-    return with_json_members(responses, "body", "members")
+    return with_parsed_json(responses, "body", "members")
 
 
 def has_id(record: str) -> str:

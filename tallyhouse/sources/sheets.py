@@ -19,7 +19,7 @@ from tallyhouse.functions.nested import list_at, text_at
 from tallyhouse.functions.numbers import number, whole_number
 from tallyhouse.functions.sql import literal, quoted
 from tallyhouse.functions.times import local_day, midnight, ms_time, serial_time
-from tallyhouse.operators.frames import with_json_members
+from tallyhouse.operators.frames import with_parsed_json
 from tallyhouse.operators.merge import CHANGED_AT, last_rows
 from tallyhouse.settings import Settings
 
@@ -133,7 +133,7 @@ def mapped_schema(mapping: Mapping[str, Cell], typed: bool = True) -> str:
 
 def with_cells(pulls: DataFrame) -> DataFrame:
     """Add `cells`, which mappings read; it is null where `fields` is not a JSON object."""
-    return with_json_members(pulls, "fields", "cells")
+    return with_parsed_json(pulls, "fields", "cells")
 
 
 def pulls_of(pulls: DataFrame, sheet: str) -> DataFrame:
@@ -141,7 +141,7 @@ def pulls_of(pulls: DataFrame, sheet: str) -> DataFrame:
 
 
 def current_rows(pulls: DataFrame, sheet: str) -> DataFrame:
-    """The sheet as it looks now: `record_id`, `seq` and `cells` of each row's last readable pull."""
+    """The sheet as it is now: `record_id`, `seq` and `cells` of each row's last readable pull."""
     readable = with_cells(pulls_of(pulls, sheet)).where("cells IS NOT NULL")
     return last_rows(readable.selectExpr("record_id", "seq", "cells"), ["record_id"], "seq")
 

@@ -33,7 +33,7 @@ def status_changes(sightings: DataFrame, first_seq: int | None) -> DataFrame:
     """
     is_recent = f"seq >= {literal(first_seq)}"
     before = last_rows(sightings.where(f"NOT {is_recent}"), _ACCESS, "seq")
-    rows = sightings.where(is_recent).distinct().unionByName(before)
+    rows = sightings.where(is_recent).unionByName(before)
     return project(
         with_previous(rows, _ACCESS, ["seq"], ["status"]).where("status != previous_status"),
         "seq",
@@ -50,7 +50,7 @@ def stream_account_spend(
 ) -> DataFrame:
     """Keep daily spend per ad account current; a restated ad day replaces its earlier figures."""
     workspace = Workspace(spark, landing, **options)
-    totals = workspace.table("summaries", "account_spend", partition_by="date")
+    totals = workspace.table("summaries", "account_spend")
 
     def apply(batch: DataFrame) -> None:
         workspace.load_golden(SOCIAL_INSIGHTS, batch)

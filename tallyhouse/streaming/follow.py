@@ -23,7 +23,7 @@ class Pace:
 def follow(
     workspace: Workspace, name: str, feed: Feed, apply: Callable[[DataFrame], None], pace: Pace
 ) -> None:
-    """Pass `apply` the records that the stream `name` has not seen, resuming from its checkpoint."""
+    """Pass `apply` the records that, by its checkpoint, the stream `name` has not seen yet."""
     reader = workspace.spark.readStream.option("maxBytesPerTrigger", pace.bytes_per_batch)
     records = reader.schema(feed.schema).parquet(feed.path(workspace.landing))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

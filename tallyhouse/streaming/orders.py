@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import project
 from tallyhouse.operators.merge import SEQ
-from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS
+from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS, SALES_COLUMNS
 from tallyhouse.plans.loads.sheets import RATES, SHOPS
 from tallyhouse.plans.reports.sales import order_totals, valued_orders
 from tallyhouse.plans.workspace import Workspace
@@ -17,10 +17,6 @@ from tallyhouse.streaming.follow import Pace, follow
 from tallyhouse.streaming.totals import refresh_totals
 
 _SALES_STATE = MergeRule(ORDER_KEY, partition_by="order_date")
-_SALES_COLUMNS = (
-    *("order_date", "status", "tags_id", "marketer_id"),
-    *("order_currency", "cod", "transfer_money", "fee_marketplace"),
-)
 
 
 def stream_orders(spark: SparkSession, landing: str, pace: Pace = Pace(), **options) -> DataFrame:
@@ -41,7 +37,7 @@ def stream_daily_sales(
     workspace = Workspace(spark, landing, **options).prepared([SHOPS, RATES])
     settings, shops, rates = workspace.settings, workspace.golden(SHOPS), workspace.golden(RATES)
     orders = workspace.table("state", "sales_orders", _SALES_STATE.partition_by)
-    totals = workspace.table("summaries", "daily_sales", partition_by="date")
+    totals = workspace.table("summaries", "daily_sales")
 
     def summarise(changed: DataFrame) -> DataFrame:
         return project(
@@ -52,7 +48,7 @@ def stream_daily_sales(
         )
 
     def apply(batch: DataFrame) -> None:
-        versions = ORDERS.typed(batch, settings).selectExpr(*ORDER_KEY, SEQ, *_SALES_COLUMNS)
+        versions = ORDERS.typed(batch, settings).selectExpr(*ORDER_KEY, SEQ, *SALES_COLUMNS)
         upsert(orders, versions, _SALES_STATE)
         refresh_totals(totals, orders, summarise)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.nested import text_at
-from tallyhouse.operators.frames import project
+from tallyhouse.functions.nested import is_string, json_string
+from tallyhouse.operators.frames import project, with_parsed_json
 from tallyhouse.operators.merge import last_rows
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sources.feeds import WORK_SHEETS
@@ -17,14 +17,20 @@ CELL_KEY = ["sheet", "record_id", "field_name"]
 
 def filled_cells(pulls: DataFrame) -> DataFrame:
     """One row per pull and cell that has a value; `value_text` is set only for strings."""
-    cells = with_cells(pulls).selectExpr("*", "explode(cells) AS (field_name, cell)")
-    written = project(cells, *CELL_KEY, "cell", value_seq="seq", value_json="to_json(cell)")
+    # Only the text keeps a cell as it was written, and only the variant knows if it is a string.
+    both = with_parsed_json(with_cells(pulls), "fields", "texts", "map<string, string>")
+    kinds = f"transform(map_values(cells), cell -> {is_string('cell')})"
+    cells = both.selectExpr(
+        "*",
+        f"inline_outer(arrays_zip(map_keys(texts), map_values(texts), {kinds}))"
+        " AS (field_name, text, is_string)",
+    )
     return project(
-        written.where("""value_json NOT IN ('null', '"None"')"""),
+        cells.where("text != 'None' AND is_string IS NOT NULL"),
         *CELL_KEY,
-        "value_seq",
-        value_text=f"""if(startswith(value_json, '"'), {text_at("cell")}, NULL)""",
-        value_json="value_json",
+        value_seq="seq",
+        value_text="if(is_string, text, NULL)",
+        value_json=f"if(is_string, {json_string('text')}, text)",
     )
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.sinks.tables import Table, on_days
+from tallyhouse.functions.sql import one_of
+from tallyhouse.sinks.tables import Table
 
 
 def refresh_totals(
@@ -14,10 +15,13 @@ def refresh_totals(
 ) -> None:
     """Recompute the days that changed in `source` since `totals` last saw it.
 
-    Both tables are partitioned by the same day. The source's version is stored with the totals, so
-    a job that died between its two writes still refreshes the day that a row has moved away from.
+    `summarise` gives the totals of some days, with the day in `date`. The source's version is
+    stored with them, so a job that died between its two writes still refreshes the day that a row
+    has moved away from.
     """
-    days = source.days_changed_since(totals.mark or 0)
-    if days or not totals.exists:
-        changed = source.read().where(on_days(source.partition_by, days))
-        totals.replace_days(summarise(changed), days, mark=source.version)
+    days = source.days_changed_since(totals.mark or 0) - {None}
+    if not totals.exists:
+        totals.overwrite(summarise(source.read(days)), mark=source.version)
+    elif days:
+        kept = totals.read().where(f"NOT {one_of('date', days)}")
+        totals.overwrite(kept.union(summarise(source.read(days))), mark=source.version)
