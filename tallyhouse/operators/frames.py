@@ -64,15 +64,10 @@ def as_text(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def without_placeholders(rows: DataFrame) -> DataFrame:
-    """Turn the text `None` and NaN, which upstream scripts write for "no value", into null."""
-
-    def cleaned(column: T.StructField) -> str:
-        name = quoted(column.name)
-        if isinstance(column.dataType, T.StringType):
-            return null_if(name, "None")
-        return f"nanvl({name}, NULL)" if isinstance(column.dataType, T.DoubleType) else name
-
-    return project(rows, **{column.name: cleaned(column) for column in rows.schema})
+    """Turn the text `None`, which upstream scripts write for "no value", into null."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    cleaned = converted(lambda text: null_if(text, "None"), *texts)
+    return project(rows, **(copies(*rows.columns) | cleaned))
 
 
 def with_parsed_json(rows: DataFrame, text: str, name: str, data_type: str = MEMBERS) -> DataFrame:

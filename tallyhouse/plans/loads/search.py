@@ -14,6 +14,7 @@ from tallyhouse.plans.workspace import Load, Workspace
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.upsert import MergeRule
 from tallyhouse.sources.feeds import SEARCH_ACCOUNT_RECORDS, SEARCH_INSIGHT_RECORDS
+from tallyhouse.sources.report_rows import flatten
 
 # The path of each column in the network's report rows.
 ACCOUNT_PATHS = {
@@ -52,18 +53,14 @@ INSIGHT_DAY = iso_date(INSIGHT_PATHS["date"])
 _HAS_NO_KEY = f"({INSIGHT_PATHS['ad_id']} IS NULL OR {INSIGHT_DAY} IS NULL)"
 
 
-def _flat_accounts(records: DataFrame) -> DataFrame:
-    return project(records, "seq", "fetched_at", **ACCOUNT_PATHS).where("id IS NOT NULL")
+def _flat_accounts(records: DataFrame, flags_as_numbers: bool = False) -> DataFrame:
+    paths = {**copies("seq", "fetched_at"), **ACCOUNT_PATHS}
+    return flatten(records, paths, flags_as_numbers).where("id IS NOT NULL")
 
 
 def typed_accounts(records: DataFrame, settings: Settings) -> DataFrame:
-    owned = first_listed(_flat_accounts(records), "id").drop("fetched_at")
-    return extend(
-        owned.withColumnRenamed("seq", SEQ),
-        is_manager="int(is_manager)",
-        is_test_account="int(is_test_account)",
-        mcc_id=whole_number("replace(mcc_id, '-')"),
-    )
+    owned = first_listed(_flat_accounts(records, flags_as_numbers=True), "id").drop("fetched_at")
+    return extend(owned.withColumnRenamed("seq", SEQ), mcc_id=whole_number("replace(mcc_id, '-')"))
 
 
 def raw_accounts(records: DataFrame, settings: Settings) -> DataFrame:
@@ -72,7 +69,7 @@ def raw_accounts(records: DataFrame, settings: Settings) -> DataFrame:
 
 def _flat_insights(records: DataFrame) -> DataFrame:
     keyed = records.where(f"NOT {_HAS_NO_KEY}")
-    return project(keyed, **INSIGHT_PATHS, day=INSIGHT_DAY, **{SEQ: "seq"})
+    return extend(flatten(keyed, {**INSIGHT_PATHS, SEQ: "seq"}), day=iso_date("date"))
 
 
 def typed_insights(records: DataFrame, settings: Settings) -> DataFrame:

@@ -97,8 +97,11 @@ def daily_report(workspace: Workspace, sheet: Sheet, spend: DataFrame) -> DataFr
     """The rows for one of the three sheets."""
     if sheet is TEAM_SHEET:
         return by_team(_recent(workspace, team_sales_of(workspace)), spend)
-    report = overview if sheet is OVERVIEW_SHEET else by_market
-    return report(_recent(workspace, sales_of(workspace)), spend)
+    valued = _recent(workspace, sales_of(workspace))
+    if sheet is MARKET_SHEET:
+        return by_market(valued, spend)
+    once = workspace.settings.overview_counts_spend_once
+    return overview(valued, spend.drop("region").distinct() if once else spend)
 
 
 def _published(workspace: Workspace, sheet: Sheet) -> DataFrame:

@@ -112,9 +112,9 @@ def attributed_orders(
     """Give orders the team of their link, else of their source's owner, else of their marketer.
 
     `valued` must carry `ORIGIN_COLUMNS`. An order that was imported into two shops counts once.
-    Overlapping owners and a marketer entered twice repeat an order.
+    Overlapping owners and a marketer entered twice repeat an order; one without a key is left out.
     """
-    orders = with_source(valued, sources, settings).selectExpr(
+    orders = with_source(valued.dropna(subset=ORDER_KEY), sources, settings).selectExpr(
         *("order_id", "date", "region", "marketer_id", "sales", "closed", "source_id"),
         *("order_sources", "order_sources_name", "p_utm_source"),
     )

@@ -21,6 +21,10 @@ SQL_DEFAULTS = {
     # JSON that repeats a key is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+LOCAL_SQL_DEFAULTS = {
+    # Without a cluster, listing a table's folders directly beats starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
 MAX_JOBS_AT_ONCE = 8
 
 
@@ -35,21 +39,24 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Set `SQL_DEFAULTS`, except where the session has its own value."""
-    for key, value in SQL_DEFAULTS.items():
+    """Set the SQL defaults above, except where the session has its own value."""
+    for key, value in (SQL_DEFAULTS | (LOCAL_SQL_DEFAULTS if _is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that all executors can reach; it is removed when the application ends.
 
     It lies under `spark.checkpoint.dir`. Only a local session may leave that setting out.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = Folder(spark, f"{shared.rstrip('/')}/tallyhouse-{label}-{uuid.uuid4().hex}")

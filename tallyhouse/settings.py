@@ -24,6 +24,8 @@ class Settings:
 
     report_days: int = 7
     """Days before today that the daily reports cover."""
+    overview_counts_spend_once: bool = False
+    """Otherwise the overview, like the market report, counts a team's spend once per region."""
     funding_report_days: int = 14
     lookback_days: int = 3
     """Days of spend that size the top-up of a funding period."""

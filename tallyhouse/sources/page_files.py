@@ -44,7 +44,9 @@ def _scan(
 ) -> PageScan:
     """Parse all pages once, into scratch space; `records` is the list of records in `page`."""
     lines = spark.read.schema(f"value string, {tenant} string").text(folder, wholetext=multiline)
-    bodies = project(lines, tenant, "value", file="_metadata.file_path").where("trim(value) != ''")
+    # A tenant is never null, so Spark's folder for "no value" can only mean an empty name.
+    origin = {tenant: f"coalesce({tenant}, '')", "file": "_metadata.file_path"}
+    bodies = project(lines, "value", **origin).where("trim(value) != ''")
     pages = with_parsed_json(bodies, "value", "page", f"struct<{page_fields}>")
     found = materialize(
         project(pages, tenant, "file", is_broken="page IS NULL", record=f"explode_outer({records})")

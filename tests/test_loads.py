@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.plans.loads import lookups, orders, post_links, search, sheets, shop_lists, social
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sources import feeds
+from tallyhouse.sources.report_rows import flatten
 from tallyhouse.sources.sheets import Cell, checked_mapping, mapped_schema
 from tests.support import ms, rows
 
@@ -89,6 +90,12 @@ def test_search_insights_are_scaled_and_need_an_ad_and_a_date(spark, landing):
     assert rows(loaded, "spend", "utm_source", "campaign_id") == [(1.5, "x y", None)]
 
 
+def test_report_rows_are_flattened_by_their_paths(spark):
+    nested = spark.sql("FROM VALUES (1, struct(true AS on, 'PAUSED' AS state)), (2, NULL) t(n, ad)")
+    flat = flatten(nested, ["ad.on", "ad.state"], True, {"ad_state": {"PAUSED": 3}})
+    assert (flat.columns, rows(flat)) == (["ad_on", "ad_state"], [(None, None), (1, 3)])
+
+
 def test_tags_get_a_row_per_group_and_the_later_place_in_a_body_wins(spark, landing):
     tags = [
         {"id": "1", "name": "old", "groups": [{"id": 8, "name": "nan"}, {"id": "9", "name": "g"}]},

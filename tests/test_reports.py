@@ -56,6 +56,9 @@ def test_the_overview_by_hand(spark, landing):
         (date(2025, 3, 12), None, None, 100_000.0, 1.0),
         (date(2025, 3, 19), 375_010.0, 0.5, 150_004.0, 0.4),
     ]
+    once = replace(SAMPLE_COMPANY, overview_counts_spend_once=True)
+    report = daily.daily_overview(spark, landing.path, settings=once)
+    assert rows(report, "ad_spend", "ad_cost_ratio") == [(50_000.0, 1.0), (75_002.0, 0.2)]
 
 
 def test_attribution_prefers_the_link_then_the_owner_of_that_day_then_the_marketer(spark, landing):
