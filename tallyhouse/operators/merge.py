@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import literal, quoted, struct_of
 from tallyhouse.operators.frames import aggregate, project
@@ -22,79 +21,57 @@ SET_AT = "_set_at"
 CHANGED_AT = "etl_timestamp"
 
 
-def fold(records: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
-    """Reduce records to one row per key; null key values match each other.
-
-    Columns in `greatest` keep their greatest value instead of their newest. This is a plain
-    aggregate, so a key with very many records is reduced before the shuffle.
-    """
-    measures = {SEQ: f"max({SEQ})"}
-    set_at = {}
-    for name in records.columns:
-        if name in greatest:
-            measures[name] = f"max({quoted(name)})"
-        elif name != SEQ and name not in key:
-            order = f"if({quoted(name)} IS NULL, NULL, {SEQ})"
-            measures[name] = f"max_by({quoted(name)}, {order})"
-            set_at[name] = f"if(max({order}) < max({SEQ}), max({order}), NULL)"
-    if set_at:
-        measures[SET_AT] = struct_of(set_at)
-    return aggregate(records, list(map(quoted, key)), **measures)
-
-
 def merge(
+    records: DataFrame,
     stored: DataFrame | None,
-    batch: DataFrame,
     key: Sequence[str],
-    now: datetime,
     greatest: Sequence[str] = (),
+    now: datetime | None = None,
 ) -> DataFrame:
-    """Merge a folded batch into the stored rows, if there are any.
+    """Merge records, and the result of an earlier merge if there is one, to one row per key.
+
+    Null key values match each other. Columns in `greatest` keep their greatest value instead of
+    their newest, and a column that only one side has keeps that side's values. Stored columns that
+    were derived after the earlier merge are left out. Given `now`, rows get `CHANGED_AT`, which
+    moves to it only when they are new or a value really changes.
 
-    A column that only one side has keeps that side's values. `CHANGED_AT` becomes `now` for new
-    rows and for rows in which a value really changes. Stored columns that were derived after an
-    earlier merge are left out.
+    This is one plain aggregate, so a key with very many records is reduced before the shuffle.
     """
+    kept = _merged_columns(stored)
+    landed = [name for name in records.columns if name not in (*key, *greatest, SEQ)]
+    values = list(dict.fromkeys(kept + landed))
+    measures = _newest_values(values, kept) | {name: f"max({quoted(name)})" for name in greatest}
+    rows = records if stored is None else stored.unionByName(records, allowMissingColumns=True)
+    keys = list(map(quoted, key))
+    if now is None:
+        return aggregate(rows, keys, **measures)
     if stored is None:
-        return project(batch, "*", **{CHANGED_AT: literal(now)})
-
-    tracked = {"old": _tracked_columns(stored), "new": _tracked_columns(batch)}
-
-    def value_and_order(side: str, name: str) -> tuple[str, str]:
-        if name not in tracked[side]:
-            return "NULL", "NULL"
-        value, older = f"{side}.{quoted(name)}", f"{side}.{SET_AT}.{quoted(name)}"
-        return value, f"if({value} IS NULL, NULL, coalesce({older}, {side}.{SEQ}))"
-
-    newest = f"greatest(old.{SEQ}, new.{SEQ})"
-    columns = {name: f"coalesce(old.{quoted(name)}, new.{quoted(name)})" for name in key}
-    columns[SEQ] = newest
-    set_at, changes = {}, [f"old.{SEQ} IS NULL"]
-    for name in dict.fromkeys(tracked["old"] + tracked["new"]):
-        (old, old_order), (new, new_order) = (value_and_order(side, name) for side in tracked)
-        new_wins = f"({new} IS NOT NULL AND ({old} IS NULL OR {new_order} >= {old_order}))"
-        columns[name] = f"if({new_wins}, {new}, {old})"
-        order = f"greatest({old_order}, {new_order})"
-        set_at[name] = f"if({order} < {newest}, {order}, NULL)"
-        changes.append(f"{new_wins} AND NOT {new} <=> {old}")
-    for name in greatest:
-        columns[name] = f"greatest(old.{quoted(name)}, new.{quoted(name)})"
-    if set_at:
-        columns[SET_AT] = struct_of(set_at)
-        if tracked["old"] == tracked["new"]:
-            one_sided = f"old.{SEQ} IS NULL OR new.{SEQ} IS NULL"
-            unchanged = f"coalesce(old.{SET_AT}, new.{SET_AT})"
-            columns[SET_AT] = f"if({one_sided}, {unchanged}, {columns[SET_AT]})"
-    changed = " OR ".join(f"({change})" for change in changes)
-    columns[CHANGED_AT] = f"if({changed}, {literal(now)}, old.{CHANGED_AT})"
-
-    same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in map(quoted, key))
-    both = stored.alias("old").join(batch.alias("new"), F.expr(same_key), "full")
-    return project(both, **columns)
-
-
-def _tracked_columns(rows: DataFrame) -> list[str]:
-    return rows.schema[SET_AT].dataType.names if SET_AT in rows.columns else []
+        return aggregate(rows, keys, **measures, **{CHANGED_AT: literal(now)})
+
+    content = f"struct({', '.join(map(quoted, values))})"
+    before = f"max_by(struct({CHANGED_AT} AS time, {content} AS content), {CHANGED_AT})"
+    return project(
+        aggregate(rows, keys, **measures, _before=before),
+        "* EXCEPT (_before)",
+        **{CHANGED_AT: f"if(_before.content = {content}, _before.time, {literal(now)})"},
+    )
+
+
+def _merged_columns(stored: DataFrame | None) -> list[str]:
+    has_values = stored is not None and SET_AT in stored.columns
+    return stored.schema[SET_AT].dataType.names if has_values else []
+
+
+def _newest_values(names: Sequence[str], merged_before: Sequence[str]) -> dict[str, str]:
+    """The aggregates for each column's newest non-null value, for `SEQ` and for `SET_AT`."""
+    measures, set_at = {}, {}
+    for name in names:
+        source = f"coalesce({SET_AT}.{quoted(name)}, {SEQ})" if name in merged_before else SEQ
+        order = f"if({quoted(name)} IS NULL, NULL, {source})"
+        measures[name] = f"max_by({quoted(name)}, {order})"
+        set_at[name] = f"if(max({order}) < max({SEQ}), max({order}), NULL)"
+    measures[SEQ] = f"max({SEQ})"
+    return measures | ({SET_AT: struct_of(set_at)} if set_at else {})
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

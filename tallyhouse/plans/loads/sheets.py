@@ -59,9 +59,9 @@ def sheet_load(
         name=name or sheet,
         feed=feed,
         typed=lambda pulls, settings: adjust(mapped(pulls, settings, typed=True), settings),
-        golden=MergeRule(key or [id_column]),
+        golden=MergeRule(key or [id_column], audited=True),
         as_delivered=lambda pulls, settings: mapped(pulls, settings, typed=False),
-        raw=MergeRule([id_column]) if keep_raw else None,
+        raw=MergeRule([id_column], audited=True) if keep_raw else None,
     )
 
 

@@ -15,7 +15,7 @@ from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import iso_time
 from tallyhouse.operators.frames import extend, project, without_placeholders
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merge import CHANGED_AT, SEQ, SET_AT
+from tallyhouse.operators.merge import SEQ, SET_AT
 from tallyhouse.plans import incremental
 from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS
 from tallyhouse.plans.loads.search import SEARCH_ACCOUNTS, SEARCH_INSIGHTS
@@ -183,4 +183,4 @@ def replay_account_snapshots(
     for listing in (previous, latest):
         incremental.snapshot_accounts(workspace, records.where(fetched_at == listing))
     snapshot = incremental.snapshot_accounts(workspace, records.where("false"))
-    return snapshot.read().drop(SEQ, SET_AT, CHANGED_AT)
+    return snapshot.read().drop(SEQ, SET_AT)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.frames import aggregate, extend, project, without_placeholders
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merge import fold, merge
+from tallyhouse.operators.merge import merge
 from tallyhouse.sinks.tables import Table
 
 MAX_BROADCAST_KEY_BYTES = 64 * 2**20
@@ -27,6 +27,8 @@ class MergeRule:
     """A date column. An upsert rewrites only the days that its batch touches."""
     greatest: Sequence[str] = ()
     """Columns that keep their greatest value instead of their newest."""
+    audited: bool = False
+    """Whether rows keep the time at which a value last changed."""
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     """Adds the columns that follow from the merged values."""
 
@@ -34,8 +36,9 @@ class MergeRule:
         self, records: DataFrame, stored: DataFrame | None = None, now: datetime | None = None
     ) -> DataFrame:
         """The rows that result from merging `records` into `stored`, changed at `now`."""
-        batch = fold(without_placeholders(records), self.key, self.greatest)
-        return self.finish(merge(stored, batch, self.key, now or utc_now(), self.greatest))
+        now = (now or utc_now()) if self.audited else None
+        merged = merge(without_placeholders(records), stored, self.key, self.greatest, now)
+        return self.finish(merged)
 
 
 def upsert(table: Table, records: DataFrame, rule: MergeRule, now: datetime | None = None) -> None:

@@ -72,8 +72,7 @@ def stream_status_changes(
     sightings = workspace.table("state", "account_sightings")
     log = workspace.table("summaries", "account_status_changes")
 
-    def apply(batch: DataFrame) -> None:
-        seen = status_sightings(batch)
+    def apply(seen: DataFrame) -> None:
         first_seq = seen.selectExpr("min(seq)").first()[0]
         if first_seq is None and log.exists:
             return
@@ -83,5 +82,5 @@ def stream_status_changes(
             changes = log.read().where(f"seq < {first_seq}").union(changes)
         log.overwrite(changes)
 
-    follow(workspace, "account_status_changes", SOCIAL_ACCOUNTS.feed, apply, pace)
+    follow(workspace, "account_status_changes", SOCIAL_ACCOUNTS.feed, apply, pace, status_sightings)
     return log.read()

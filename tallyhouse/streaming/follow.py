@@ -21,11 +21,19 @@ class Pace:
 
 
 def follow(
-    workspace: Workspace, name: str, feed: Feed, apply: Callable[[DataFrame], None], pace: Pace
+    workspace: Workspace,
+    name: str,
+    feed: Feed,
+    apply: Callable[[DataFrame], None],
+    pace: Pace,
+    narrow: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> None:
-    """Pass `apply` the records that, by its checkpoint, the stream `name` has not seen yet."""
+    """Pass `apply` the records that, by its checkpoint, the stream `name` has not seen yet.
+
+    Spark cannot prune the columns of a batch, so a job that needs few gives them as `narrow`.
+    """
     reader = workspace.spark.readStream.option("maxBytesPerTrigger", pace.bytes_per_batch)
-    records = reader.schema(feed.schema).parquet(feed.path(workspace.landing))
+    records = narrow(reader.schema(feed.schema).parquet(feed.path(workspace.landing)))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         records.writeStream.foreachBatch(lambda batch, _: apply(batch))

@@ -47,10 +47,12 @@ def stream_daily_sales(
             total_sales="sales",
         )
 
-    def apply(batch: DataFrame) -> None:
-        versions = ORDERS.typed(batch, settings).selectExpr(*ORDER_KEY, SEQ, *SALES_COLUMNS)
+    def sales_columns(records: DataFrame) -> DataFrame:
+        return ORDERS.typed(records, settings).selectExpr(*ORDER_KEY, SEQ, *SALES_COLUMNS)
+
+    def apply(versions: DataFrame) -> None:
         upsert(orders, versions, _SALES_STATE)
         refresh_totals(totals, orders, summarise)
 
-    follow(workspace, "daily_sales", ORDERS.feed, apply, pace)
+    follow(workspace, "daily_sales", ORDERS.feed, apply, pace, sales_columns)
     return totals.read()

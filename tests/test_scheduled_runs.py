@@ -64,9 +64,10 @@ def test_polls_overlap_resume_after_a_failure_and_leave_late_versions_to_the_bac
     assert run(incremental.poll_orders, 11) == {"first": 10, "overlap": 11}
     assert rows(workspace.raw_table(ORDERS).read(), "id") == [("first",), ("overlap",)]
 
-    stamps = set(rows(workspace.golden(ORDERS), "order_id", "etl_timestamp"))
+    polled = rows(ORDERS.visible(workspace.golden(ORDERS)))
     assert set(run(incremental.backfill_orders, 12)) == {"too_old", "first", "overlap", "late"}
-    assert stamps < set(rows(workspace.golden(ORDERS), "order_id", "etl_timestamp"))
+    repaired = ORDERS.visible(workspace.golden(ORDERS))
+    assert rows(repaired.where("order_id IN ('first', 'overlap')")) == polled
     assert incremental.order_cursor(workspace).last == {"end": at(12).isoformat()}
 
 

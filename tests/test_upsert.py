@@ -10,6 +10,7 @@ from tests.support import rows
 
 MON, TUE, WED = (date(2025, 3, day) for day in (17, 18, 19))
 PLAIN = MergeRule(["k"])
+AUDITED = MergeRule(["k"], audited=True)
 BY_DAY = MergeRule(["k"], partition_by="day")
 
 
@@ -62,14 +63,17 @@ def test_the_audit_time_moves_only_when_a_value_changes(spark, warehouse):
     first, second = datetime(2025, 1, 1), datetime(2025, 1, 2)
     table = Table(spark, warehouse)
     stored = [(5, k, 1, None) for k in ("same", "blank", "late", "changed", "filled")]
-    upsert(table, records(spark, *stored), PLAIN, first)
+    upsert(table, records(spark, *stored), AUDITED, first)
     batch = [(6, "same", 1, None), (6, "blank", None, None), (4, "late", 2, None)]
     batch += [(6, "changed", 2, None), (4, "filled", None, MON), (6, "new", None, None)]
-    upsert(table, records(spark, *batch), PLAIN, second)
+    upsert(table, records(spark, *batch), AUDITED, second)
     assert dict(rows(table.read(), "k", "etl_timestamp")) == {
         **dict.fromkeys(["same", "blank", "late"], first),
         **dict.fromkeys(["changed", "filled", "new"], second),
     }
+    before = rows(table.read())
+    upsert(table, records(spark, *stored, *batch), AUDITED)
+    assert rows(table.read()) == before
 
 
 def test_columns_may_be_missing_from_a_batch_or_new_in_it(spark, warehouse):
