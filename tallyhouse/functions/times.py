@@ -1,5 +1,7 @@
 """Dates and times. Every timestamp is a `timestamp_ntz` that means UTC unless stated otherwise."""
 
+from datetime import date, datetime, timedelta
+
 from tallyhouse.functions.numbers import number
 from tallyhouse.functions.sql import label_of, literal
 
@@ -38,6 +40,25 @@ def iso_time(text: str) -> str:
     )
 
 
+def iso_date_between(text: str, first: date, last: date) -> str:
+    """A filter for date texts in an inclusive range."""
+    exact = f"{iso_date(text)} BETWEEN {literal(first)} AND {literal(last)}"
+    return f"({_may_start_with_day(text, first, last)} AND {exact})"
+
+
+def iso_time_between(text: str, start: datetime, end: datetime) -> str:
+    """A filter for time texts in an inclusive range. An offset may shift the written day by one."""
+    exact = f"{iso_time(text)} BETWEEN {literal(start)} AND {literal(end)}"
+    first, last = start.date() - timedelta(days=1), end.date() + timedelta(days=1)
+    return f"({_may_start_with_day(text, first, last)} AND {exact})"
+
+
+def _may_start_with_day(text: str, first: date, last: date) -> str:
+    """Plain comparisons, unlike parsing, reach the Parquet scan and let it skip old files."""
+    in_range = f"{text} >= '{first}' AND {text} < '{last + timedelta(days=1)}'"
+    return f"({in_range} OR startswith({text}, ' '))"
+
+
 def ms_time(text: str) -> str:
     """Epoch milliseconds as a time, capped at 2038-01-01; null if they are unreadable."""
     micros = f"bigint(rint(least(try_cast({text} AS double), {LATEST_MS}) * 1000))"

@@ -11,13 +11,13 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import literal
-from tallyhouse.functions.times import iso_date, iso_time
+from tallyhouse.functions.times import iso_date_between, iso_time_between
 from tallyhouse.operators.changes import count_changes
 from tallyhouse.operators.frames import project, without_placeholders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import CHANGED_AT, SEQ
 from tallyhouse.plans.loads.orders import ORDER_COLUMNS, ORDER_KEY, ORDERS
-from tallyhouse.plans.loads.search import INSIGHT_DAY, SEARCH_ACCOUNTS, SEARCH_INSIGHTS
+from tallyhouse.plans.loads.search import INSIGHT_PATHS, SEARCH_ACCOUNTS, SEARCH_INSIGHTS
 from tallyhouse.plans.loads.social import SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
 from tallyhouse.plans.worklists import active_search_accounts, active_social_accounts
 from tallyhouse.plans.workspace import Workspace
@@ -42,7 +42,7 @@ def order_cursor(workspace: Workspace) -> Journal:
 def _take_orders(workspace: Workspace, records: DataFrame, start: datetime, end: datetime) -> None:
     """Upsert the versions updated in a range; the cursor moves once both tables are written."""
     cursor = order_cursor(workspace)
-    taken = records.where(f"{iso_time('updated_at')} BETWEEN {literal(start)} AND {literal(end)}")
+    taken = records.where(iso_time_between("updated_at", start, end))
     workspace.load(ORDERS, taken, last_run=literal(end))
     cursor.add({"end": end.isoformat()})
 
@@ -80,7 +80,7 @@ def backfill_orders(
 
 def social_insights_of(workspace: Workspace, first_day: date, last_day: date) -> DataFrame:
     """The landed social-ad records of those days, for the accounts that are active now."""
-    days = f"{iso_date('date_start')} BETWEEN {literal(first_day)} AND {literal(last_day)}"
+    days = iso_date_between("date_start", first_day, last_day)
     active = active_social_accounts(workspace.golden(SOCIAL_ACCOUNTS))
     return lookup(workspace.landed(SOCIAL_INSIGHTS.feed).where(days), active, "account_id", "semi")
 
@@ -96,7 +96,8 @@ def social_insights_to_restate(workspace: Workspace) -> DataFrame:
 
 
 def search_insights_of_today(workspace: Workspace) -> DataFrame:
-    is_today = f"{INSIGHT_DAY} = {literal(workspace.settings.today)}"
+    today = workspace.settings.today
+    is_today = iso_date_between(INSIGHT_PATHS["date"], today, today)
     records = workspace.landed(SEARCH_INSIGHTS.feed).where(is_today)
     active = active_search_accounts(workspace.golden(SEARCH_ACCOUNTS), workspace.settings)
     return lookup(records, active, "account_id", "semi")

@@ -11,6 +11,7 @@ from tallyhouse.operators.merge import SEQ, last_rows
 from tallyhouse.plans.loads.lookups import CREATIVES
 from tallyhouse.plans.worklists import POST_LINK_TABLES, creatives_without_link
 from tallyhouse.plans.workspace import Workspace
+from tallyhouse.session import materialize
 from tallyhouse.sinks.upsert import upsert
 from tallyhouse.sources.feeds import POST_RECORDS
 
@@ -55,7 +56,8 @@ def fb_post_links_fill(spark: SparkSession, landing: str, **options) -> DataFram
     workspace = Workspace(spark, landing, **options)
     if workspace.is_trial:
         workspace.load_golden(CREATIVES, workspace.landed(CREATIVES.feed))
-    upsert(workspace.golden_table(CREATIVES), _pending_links(workspace), CREATIVES.golden)
+    links = materialize(_pending_links(workspace))
+    upsert(workspace.golden_table(CREATIVES), links, CREATIVES.golden)
     return workspace.golden(CREATIVES).selectExpr(
         "creative_id", "creative_name", "actor_id", "link", "object_type", *UTM_NAMES
     )

@@ -49,8 +49,7 @@ INSIGHT_PATHS = {
     "average_cpc": "metrics.average_cpc",
     "average_time_on_site": "metrics.average_time_on_site",
 }
-INSIGHT_DAY = iso_date(INSIGHT_PATHS["date"])
-_HAS_NO_KEY = f"({INSIGHT_PATHS['ad_id']} IS NULL OR {INSIGHT_DAY} IS NULL)"
+_HAS_NO_KEY = f"({INSIGHT_PATHS['ad_id']} IS NULL OR {iso_date(INSIGHT_PATHS['date'])} IS NULL)"
 
 
 def _flat_accounts(records: DataFrame, flags_as_numbers: bool = False) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import aggregate, extend, project, without_placeholders
+from tallyhouse.operators.frames import aggregate, project, without_placeholders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import merge
 from tallyhouse.sinks.tables import Table
@@ -64,35 +65,27 @@ def _upsert_movable_rows(
 ) -> None:
     """Upsert where a record may omit or change its row's day.
 
-    A scan of the key columns finds the days that hold the batch's keys. When the batch leaves most
-    rows of those days alone and its keys are few enough to broadcast, those rows are copied without
-    a shuffle. Otherwise the days are merged whole.
+    A scan of the key columns finds the days that hold the batch's keys. If those keys are few
+    enough to broadcast, that scan needs no shuffle, and neither do the rows of those days that the
+    batch leaves alone. Otherwise the days are merged whole.
     """
-    day = rule.partition_by
-    keys = without_placeholders(records.selectExpr(*rule.key)).distinct()
-    marked = lookup(table.read(), extend(keys, is_hit="true"), rule.key, nulls_match=True)
-    key_size = f"octet_length(concat_ws('', {', '.join(rule.key)})) + {_BYTES_PER_HASHED_ROW}"
-    per_day = aggregate(
-        project(marked, day, "is_hit", key_bytes="0").union(
-            project(records, day, is_hit="true", key_bytes=key_size)
-        ),
-        [day],
-        hits="count(is_hit)",
-        spared="count_if(is_hit IS NULL)",
-        key_bytes="sum(key_bytes)",
-    )
-    touched = per_day.where("hits > 0").collect()
-    if not touched:
+    day, key = rule.partition_by, rule.key
+    landed = without_placeholders(records.selectExpr(day, *key))
+    key_size = f"octet_length(concat_ws('', {', '.join(key)})) + {_BYTES_PER_HASHED_ROW}"
+    bytes_by_day = dict(aggregate(landed, [day], size=f"sum({key_size})").collect())
+    if not bytes_by_day:
         return
-
-    days = {row[day] for row in touched}
+    can_broadcast = sum(bytes_by_day.values()) <= MAX_BROADCAST_KEY_BYTES
+    keys = project(landed, *key, is_hit="true").distinct()
+    match = partial(lookup, table=keys.hint("broadcast") if can_broadcast else keys, key=key)
+
+    marked = match(table.read(), nulls_match=True)
+    per_day = aggregate(marked, [day], spared="count_if(is_hit IS NULL)", is_hit="bool_or(is_hit)")
+    spared_by_day = dict(per_day.where("is_hit").drop("is_hit").collect())
+    days = {*bytes_by_day, *spared_by_day}
     stored = table.read(days)
-    can_broadcast = sum(row.key_bytes for row in touched) <= MAX_BROADCAST_KEY_BYTES
-    if can_broadcast and sum(row.spared for row in touched) >= MIN_SPARED_ROWS:
-        hit, spared = (
-            lookup(stored, keys.hint("broadcast"), rule.key, how, nulls_match=True)
-            for how in ("semi", "anti")
-        )
+    if can_broadcast and sum(spared_by_day.values()) >= MIN_SPARED_ROWS:
+        hit, spared = (match(stored, how=how, nulls_match=True) for how in ("semi", "anti"))
         table.replace_days(rule.apply(records, hit, now), days, copied=spared)
     else:
         table.replace_days(rule.apply(records, stored, now), days)

@@ -72,6 +72,16 @@ def test_dates_must_be_whole_and_real(spark, either_ansi_mode):
     check(spark, times.iso_date("x"), readable | dict.fromkeys(unreadable))
 
 
+def test_range_filters_on_text_miss_no_spelling(spark):
+    start, end = datetime(2025, 3, 9), datetime(2025, 3, 9, 23)
+    inside = ["2025-03-08T20:00:00-0400", "2025-03-10T06:00:00+07:00", " 2025-03-09T00:00:00"]
+    outside = ["2025-03-08T23:59:59", "2025-03-09T23:00:01", "2025-03-09T06:59:59+0700"]
+    expected = dict.fromkeys(inside, True) | dict.fromkeys(outside, False)
+    check(spark, times.iso_time_between("x", start, end), expected)
+    days = {" 2025-03-09": True, "2025-03-09 ": True, "2025-03-10": False}
+    check(spark, times.iso_date_between("x", start.date(), end.date()), days)
+
+
 def test_sheet_times(spark, either_ansi_mode):
     open_end, noon = datetime(2038, 1, 1), datetime(2024, 1, 1, 12)
     unreadable = dict.fromkeys(["-1e300", "soon", None])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyhouse.plans import worklists
+from tallyhouse.plans import incremental, worklists
 from tallyhouse.plans.analyses import advertising, fulfilment, quality, targets
 from tallyhouse.plans.reports import daily, directories, sales, spend
 from tallyhouse.plans.workspace import Workspace
@@ -74,6 +74,12 @@ def test_a_trial_reads_only_the_landed_columns_and_sheets_that_it_needs(spark, s
     assert len(sheets) == 2 and all("EqualTo(sheet," in scan for scan in sheets)
 
 
+def test_a_scheduled_run_pushes_its_days_down_to_the_landed_files(spark, sample):
+    taken = incremental.social_insights_to_restate(Workspace(spark, sample))
+    (scan,) = scans(taken, "fb_insight_records")
+    assert "GreaterThanOrEqual(date_start,2025-03-16)" in scan
+
+
 def test_return_reasons_are_cut_to_the_top_before_the_shuffle(spark, sample, refreshed):
     plan = plan_of(fulfilment.top_return_reasons(spark, sample, warehouse=refreshed))
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
