@@ -17,6 +17,7 @@ from tallyhouse.models import return_risk, spend_forecast
 from tallyhouse.plans import ad_hoc, database_sync, incremental, refresh, replays, upkeep, worklists
 from tallyhouse.plans.analyses import (
     advertising,
+    blind_spots,
     buyers,
     channels,
     fulfilment,
@@ -76,6 +77,9 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     quality.order_value_audit,
     quality.validity_conflicts,
     quality.insight_restatement_drift,
+    blind_spots.unconverted_money,
+    blind_spots.order_version_lateness,
+    blind_spots.attribution_disputes,
     return_risk.return_risk_model,
     spend_forecast.funding_spend_forecast,
     ad_hoc.run_sql,

@@ -279,3 +279,37 @@ BUYER_GROUPS = using(
     UNION ALL SELECT first_seq, 'c' || customer_id FROM named WHERE customer_id != ''""",
     ties="SELECT DISTINCT x.mark AS a, y.mark AS b FROM marks x JOIN marks y USING (first_seq)",
 )
+
+UNCONVERTED_MONEY = f"""
+    SELECT kind, date, currency,
+        if(currency IS NULL, 'no currency', if(rate IS NULL, 'no rate', 'missing amount')) reason,
+        count(*) AS row_count, sum(amount) AS amount
+    FROM (
+        SELECT 'sales' AS kind, date, currency, rate, list_sum([cod, transfer_money]) AS amount
+        FROM ({reports.ORDER_SALES}) JOIN ({golden.ORDERS}) USING (shop_id, order_id)
+        WHERE closed = 1 AND sales IS NULL
+        UNION ALL
+        SELECT 'spend', date, a.currency, NULL, sum(spend)
+        FROM ({golden.SOCIAL_INSIGHTS}) LEFT JOIN ({golden.SOCIAL_ACCOUNTS}) a ON a.id = account_id
+        LEFT JOIN (SELECT DISTINCT * EXCLUDE (record_id) FROM ({golden.RATES})) r
+            ON r.currency = a.currency AND from_at <= date AND date < until_at
+        WHERE exchange_rate_to_vnd IS NULL GROUP BY account_id, date, a.currency, from_at, until_at)
+    GROUP BY ALL"""
+
+VERSION_LATENESS = f"""
+    SELECT shop_id, count(*) AS versions, count(*) FILTER (minutes <= 25) AS in_time_for_poll,
+        count(*) FILTER (minutes <= 4325) - in_time_for_poll AS in_time_for_backfill,
+        count(*) FILTER (minutes > 4325) AS too_late, count(*) - count(minutes) AS undated,
+        max(minutes) / 60 AS max_delay_hours
+    FROM (
+        SELECT DISTINCT seq, shop_id, epoch(fetched_at - {time("updated_at")}) / 60 AS minutes
+        FROM pos_order_records)
+    GROUP BY shop_id"""
+
+ATTRIBUTION_DISPUTES = f"""
+    SELECT team, route, rival_team, rival_route, count(*) AS order_count, sum(sales) AS sales
+    FROM (
+        SELECT *, unnest([owner_team, marketer_team]) AS rival_team,
+            unnest(['owner', 'marketer']) AS rival_route
+        FROM ({reports.ORDER_CLAIMS}))
+    WHERE closed = 1 AND rival_team != team GROUP BY ALL"""

@@ -25,9 +25,9 @@ from tallyhouse.sinks.folders import Journal
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sinks.upsert import MergeRule, replace_unless_empty, utc_now
 
-POLL_INTERVAL = timedelta(minutes=20)
 POLL_OVERLAP = timedelta(minutes=5)
-BACKFILL_RANGE = timedelta(days=3)
+POLL_REACH = timedelta(minutes=20) + POLL_OVERLAP
+BACKFILL_REACH = timedelta(days=3) + POLL_OVERLAP
 WATCHED_ORDER_COLUMNS = ("status", "cod", "note", "tags_id")
 
 Slice = Callable[[Workspace], DataFrame]
@@ -62,7 +62,7 @@ def poll_orders(
     end = end or utc_now()
     if start is None:
         saved = order_cursor(workspace).last.get("end")
-        start = (datetime.fromisoformat(saved) if saved else end - POLL_INTERVAL) - POLL_OVERLAP
+        start = datetime.fromisoformat(saved) - POLL_OVERLAP if saved else end - POLL_REACH
     landed_so_far = workspace.landed(ORDERS.feed).where(f"fetched_at <= {literal(end)}")
     _take_orders(workspace, landed_so_far, start, end)
     return workspace.golden(ORDERS)
@@ -74,7 +74,7 @@ def backfill_orders(
     """Upsert the last days' orders again, to catch versions that landed after their poll."""
     workspace = Workspace(spark, landing, **options)
     end = end or utc_now()
-    _take_orders(workspace, workspace.landed(ORDERS.feed), end - BACKFILL_RANGE - POLL_OVERLAP, end)
+    _take_orders(workspace, workspace.landed(ORDERS.feed), end - BACKFILL_REACH, end)
     return workspace.golden(ORDERS)
 
 

@@ -51,7 +51,7 @@ def replay_order_backfill(
 ) -> DataFrame:
     """Backfill the orders that punctual polls have stored; `outcome` says what it repaired."""
     workspace = Workspace(spark, landing, settings=settings)
-    allowed = (incremental.POLL_INTERVAL + incremental.POLL_OVERLAP).seconds
+    allowed = incremental.POLL_REACH.seconds
     punctual = f"fetched_at <= {iso_time('updated_at')} + INTERVAL {allowed} SECONDS"
     workspace.load(ORDERS, workspace.landed(ORDERS.feed).where(punctual))
     shown = (*_POLLED_COLUMNS, "tags_id")

@@ -38,12 +38,12 @@ ORDER_SOURCES = using(
     aliases="FROM (VALUES ('mkp_1001', '3000000003'), ('mkp_1002', '3000000008')) a(account, id)",
 )
 
-ORDER_TEAMS = using(
+ORDER_CLAIMS = using(
     f"""
     SELECT order_id, date, region, source_id, coalesce(l.team, w.team, m.team) AS team,
         CASE WHEN l.team IS NOT NULL THEN 'utm' WHEN w.team IS NOT NULL THEN 'owner'
              WHEN m.team IS NOT NULL THEN 'marketer' END AS route,
-        sales, closed
+        sales, closed, w.team AS owner_team, m.team AS marketer_team
     FROM (
         SELECT DISTINCT order_id, date, region, v.marketer_id, sales, closed, source_id,
             order_sources, order_sources_name, p_utm_source
@@ -59,6 +59,7 @@ ORDER_TEAMS = using(
     owners=golden.SOURCE_OWNERS,
     marketers=golden.MARKETERS,
 )
+ORDER_TEAMS = f"SELECT * EXCLUDE (owner_team, marketer_team) FROM ({ORDER_CLAIMS})"
 
 SOCIAL_SPEND_IN_VND = using(
     """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import label_of, one_of
 from tallyhouse.functions.times import local_day, midnight
-from tallyhouse.operators.frames import aggregate, extend, project
+from tallyhouse.operators.frames import aggregate, copies, extend, project
 from tallyhouse.operators.joins import lookup, lookup_valid_at
 from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS, ORIGIN_COLUMNS
 from tallyhouse.plans.loads.sheets import MARKETERS, RATES, SHOPS, SOURCE_OWNERS, UTM_LINKS
@@ -140,8 +140,7 @@ def attributed_orders(
         route="""CASE WHEN link_team IS NOT NULL THEN 'utm'
                       WHEN owner_team IS NOT NULL THEN 'owner'
                       WHEN marketer_team IS NOT NULL THEN 'marketer' END""",
-        sales="sales",
-        closed="closed",
+        **copies("sales", "closed", "owner_team", "marketer_team"),
     )
 
 
@@ -168,4 +167,4 @@ def order_source_resolution(spark: SparkSession, landing: str, **options) -> Dat
 
 def order_team_attribution(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Attribute each order to a marketing team and say by which route."""
-    return team_sales_of(Workspace(spark, landing, **options))
+    return team_sales_of(Workspace(spark, landing, **options)).drop("owner_team", "marketer_team")

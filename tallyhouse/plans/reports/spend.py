@@ -46,7 +46,7 @@ def social_spend_in_vnd(spend: DataFrame, accounts: DataFrame, rates: DataFrame)
     return extend(with_rate(owned, rates), spend="spend * rate * entries")
 
 
-def _per_account_day(insights: DataFrame) -> DataFrame:
+def per_account_day(insights: DataFrame) -> DataFrame:
     return aggregate(insights, ["account_id", "date"], spend="sum(spend)")
 
 
@@ -66,9 +66,9 @@ def network_spend(
 
     Both facts are reduced to account days first, so a very busy account does not skew the joins.
     """
-    social = social_spend_in_vnd(_per_account_day(social_insights), social_accounts, rates)
+    social = social_spend_in_vnd(per_account_day(social_insights), social_accounts, rates)
     search_teams = project(search_accounts, "team", account_id="string(id)")
-    search = _per_account_day(search_insights).join(search_teams, "account_id", "left")
+    search = per_account_day(search_insights).join(search_teams, "account_id", "left")
     return _per_team_day(social, SOCIAL).union(_per_team_day(search, SEARCH))
 
 
@@ -90,7 +90,7 @@ def lookback_spend(insights: DataFrame, accounts: DataFrame, settings: Settings)
     later_starts = f"""filter(sequence(date + 1, date + {days}),
                               day -> day = {funding_period_start("day")})"""
     offered = extend(
-        _per_account_day(recent).join(names, "account_id"),
+        per_account_day(recent).join(names, "account_id"),
         start=f"explode(array_append({later_starts}, {funding_period_start('date')}))",
     )
     periods = aggregate(

@@ -6,6 +6,7 @@ from tallyhouse.plans import ad_hoc, refresh, replays, worklists
 from tallyhouse.plans import expected_sql as plans_sql
 from tallyhouse.plans.analyses import (
     advertising,
+    blind_spots,
     buyers,
     channels,
     fulfilment,
@@ -75,6 +76,9 @@ ON_THE_WAREHOUSE = {
     quality.order_value_audit: analyses_sql.UNREADABLE_ORDER_VALUES,
     quality.validity_conflicts: analyses_sql.PERIOD_CONFLICTS,
     quality.insight_restatement_drift: analyses_sql.RESTATEMENT_DRIFT,
+    blind_spots.unconverted_money: analyses_sql.UNCONVERTED_MONEY,
+    blind_spots.order_version_lateness: analyses_sql.VERSION_LATENESS,
+    blind_spots.attribution_disputes: analyses_sql.ATTRIBUTION_DISPUTES,
     topups.topup_account_match: analyses_sql.TOPUP_MATCHES,
     topups.topup_vs_spend: analyses_sql.FUNDING_BALANCE,
     targets.team_target_vs_actual: analyses_sql.TEAM_ATTAINMENT,
