@@ -1,7 +1,10 @@
-"""Reading from JSON of uncertain shape (as `variant`) and from lists of structs.
+"""Reading from JSON text of uncertain shape, and from lists of structs.
 
 A path is a series of member names and list indexes. A missing path, JSON null and a value of
 another shape than asked for all give null.
+
+No content passes through `variant`, only shapes do. Spark 4.1 decodes a variant's strings in the
+JVM's default charset, which ruins accented text on Java 17 without a UTF-8 locale.
 """
 
 from __future__ import annotations
@@ -12,44 +15,70 @@ from tallyhouse.functions.sql import literal
 def _step(segment: str | int) -> str:
     if isinstance(segment, int):
         return f"[{segment}]"
-    return f"['{segment}']" if '"' in segment else f'["{segment}"]'
+    if "'" not in segment and segment not in ("", "*"):
+        return f"['{segment}']"
+    if "'" in segment and "." not in segment and "[" not in segment:
+        return f".{segment}"
+    raise ValueError(f"Spark's JSON paths cannot spell the name {segment!r}")
+
+
+def _wrapped(json: str) -> str:
+    return f"""concat('[{{"value":', {json}, '}}]')"""
 
 
-def _get(value: str, path: tuple[str | int, ...], data_type: str) -> str:
-    return f"try_variant_get({value}, {literal('$' + ''.join(map(_step, path)))}, '{data_type}')"
+def valid_json(text: str) -> str:
+    """The text if all of it is valid JSON, else null. The readers below are more lenient."""
+    # Spark stops reading after the first JSON value; the brackets around it expose trailing junk.
+    return f"if(try_parse_json({_wrapped(text)}) IS NULL, NULL, {text})"
+
 
+def json_at(json: str, *path: str | int) -> str:
+    """The value as JSON text. A string keeps its quotes, as it does below any wildcard."""
+    steps = "$[*].value" + "".join(map(_step, path))
+    return f"get_json_object({_wrapped(json)}, {literal(steps)})"
 
-def text_at(value: str, *path: str | int) -> str:
+
+def text_at(json: str, *path: str | int) -> str:
     """A string as it is, a number as its digits, a list or an object as JSON text."""
-    return _get(value, path, "string")
+    if isinstance(path[-1], int):
+        return f"get({texts_at(json, *path[:-1])}, {path[-1]})"
+    return f"get_json_object({json}, {literal('$' + ''.join(map(_step, path)))})"
 
 
-def list_at(value: str, *path: str | int) -> str:
-    return _get(value, path, "array<variant>")
+def texts_at(json: str, *path: str | int) -> str:
+    """The elements of a list, each as `text_at` gives it."""
+    return f"from_json({json_at(json, *path)}, 'array<string>')"
 
 
-def members_at(value: str, *path: str | int) -> str:
-    return _get(value, path, "map<string, variant>")
+def members_of(json: str) -> str:
+    """The members of an object in their written order, each as `text_at` gives it."""
+    return f"from_json({json}, 'map<string, string>')"
 
 
-def value_at(value: str, *path: str | int) -> str:
-    return _get(value, path, "variant")
+def objects_at(json: str, *path: str | int) -> str:
+    """The elements of a list as JSON text, with null for those that are not objects."""
+    shapes = f"from_json({json_at(json, *path)}, 'array<variant>')"
+    return _only_objects(texts_at(json, *path), shapes)
 
 
-def parsed(text: str) -> str:
-    """JSON text as a variant; null if it is invalid."""
-    # Spark stops reading after the first JSON value; the brackets around it expose trailing junk.
-    wrapped = f"""try_parse_json(concat('[{{"value":', {text}, '}}]'))"""
-    return value_at(wrapped, 0, "value")
+def member_objects(json: str, members: str) -> str:
+    """The values of `members`, the map of `json`, with null for those that are not objects."""
+    return _only_objects(f"map_values({members})", _member_shapes(json))
+
+
+def members_are_strings(json: str) -> str:
+    """For each member of an object, whether it is a string: no other value reads as bytes."""
+    is_string = "try_variant_get(shape, '$', 'binary') IS NOT NULL"
+    return f"transform({_member_shapes(json)}, shape -> {is_string})"
 
 
-def is_object(value: str) -> str:
-    return f"({_get(value, (), 'struct<>')} IS NOT NULL)"
+def _member_shapes(json: str) -> str:
+    return f"map_values(from_json({json}, 'map<string, variant>'))"
 
 
-def is_string(value: str) -> str:
-    """Of all JSON values, only a string can be read as bytes."""
-    return f"({_get(value, (), 'binary')} IS NOT NULL)"
+def _only_objects(texts: str, shapes: str) -> str:
+    is_object = "try_variant_get(shape, '$', 'struct<>') IS NOT NULL"
+    return f"zip_with({texts}, {shapes}, (text, shape) -> if({is_object}, text, NULL))"
 
 
 def json_string(text: str) -> str:
@@ -58,7 +87,7 @@ def json_string(text: str) -> str:
 
 
 def json_text(value: str) -> str:
-    """A struct, list, map or variant as JSON text, with null members written out."""
+    """A struct, list or map as JSON text, with null members written out."""
     return f"to_json({value}, map('ignoreNullFields', 'false'))"
 
 

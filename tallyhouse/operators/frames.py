@@ -12,8 +12,6 @@ from tallyhouse.functions.nested import json_text
 from tallyhouse.functions.sql import Value, literal, quoted, struct_of
 from tallyhouse.functions.text import null_if
 
-MEMBERS = "map<string, variant>"
-
 
 def _aliased(columns: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {quoted(name)}" for name, expression in columns.items()]
@@ -52,7 +50,7 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, Value]]) -> D
 
 def as_text(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn all columns but `keep` into text: nested values become JSON, nulls stay null."""
-    nested = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
+    nested = (T.StructType, T.ArrayType, T.MapType)
 
     def text(column: T.StructField) -> str:
         name = quoted(column.name)
@@ -70,11 +68,17 @@ def without_placeholders(rows: DataFrame) -> DataFrame:
     return project(rows, **(copies(*rows.columns) | cleaned))
 
 
-def with_parsed_json(rows: DataFrame, text: str, name: str, data_type: str = MEMBERS) -> DataFrame:
-    """Add column `name`: the JSON in `text`, or null unless all of it is valid and of `data_type`.
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add column `name`, the map of the members of the JSON object in column `text`.
 
-    By default that is any object, as the map of its members in their written order.
+    Where that is not a valid object, both columns are null.
     """
+    parsed = with_parsed_json(rows, text, name, "map<string, string>")
+    return extend(parsed, **{text: f"if({name} IS NULL, NULL, {text})"})
+
+
+def with_parsed_json(rows: DataFrame, text: str, name: str, data_type: str) -> DataFrame:
+    """Add column `name`: the JSON in `text`, null unless all of it is valid and of `data_type`."""
     # Spark stops reading after the first JSON value; the member behind it exposes trailing junk.
     wrapped = f"""concat('{{"value":', {text}, ',"complete":true}}')"""
     schema = literal(f"value {data_type}, complete boolean, fault string")

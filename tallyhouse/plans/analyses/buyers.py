@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.nested import parsed, text_at
+from tallyhouse.functions.nested import text_at, valid_json
 from tallyhouse.functions.text import null_if, phone_digits
 from tallyhouse.functions.times import week_start
 from tallyhouse.operators.frames import aggregate, extend, project
@@ -31,7 +31,7 @@ def order_identities(records: DataFrame) -> DataFrame:
         phone=latest("bill_phone_number"),
         customer=latest("customer"),
     )
-    customer_id = null_if(text_at(parsed("customer"), "id"), "")
+    customer_id = null_if(text_at(valid_json("customer"), "id"), "")
     return extend(orders, phone=phone_digits("phone"), customer=customer_id)
 
 

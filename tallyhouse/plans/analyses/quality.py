@@ -11,7 +11,7 @@ from tallyhouse.functions.nested import text_at
 from tallyhouse.functions.numbers import number, whole_number
 from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import iso_date, iso_time, local_day
-from tallyhouse.operators.frames import aggregate, project
+from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.operators.ordered import with_earlier_max
 from tallyhouse.plans.loads.sheets import RATES, SOURCE_OWNERS
 from tallyhouse.plans.workspace import Workspace
@@ -36,15 +36,13 @@ AUDITED_ORDER_FIELDS = {
 
 def response_verdicts(rows: DataFrame, tenant: str, layout: str) -> DataFrame:
     """Judge each body. Only its length and error code are kept, as it may hold access tokens."""
-    found = f"array_size(filter({layout}, record -> {responses.has_id('record')}))"
+    found = f"array_size(filter({layout}, record -> {responses.HAS_ID}))"
     judged = project(
-        responses.with_members(rows),
-        "seq",
-        "fetched_at",
+        responses.with_envelope(extend(rows, body_length="length(body)")),
+        *("seq", "fetched_at", "body_length"),
         tenant=tenant,
-        body_length="length(body)",
-        error_code=whole_number(text_at("members['error']", "code")),
-        fault=f"""CASE WHEN members IS NULL THEN 'unreadable'
+        error_code=whole_number(text_at("envelope['error']", "code")),
+        fault=f"""CASE WHEN envelope IS NULL THEN 'unreadable'
                        WHEN {responses.IS_ERROR} THEN 'error' END""",
         found=f"coalesce({found}, 0)",
     )

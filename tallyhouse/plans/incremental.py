@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import iso_date_between, iso_time_between
+from tallyhouse.operators.batch_keys import BatchKeys
 from tallyhouse.operators.changes import count_changes
 from tallyhouse.operators.frames import project, without_placeholders
 from tallyhouse.operators.joins import lookup
@@ -125,9 +126,13 @@ def stamp_order_changes(workspace: Workspace, records: DataFrame) -> Table:
     """Upsert the watched order values, with how often and when they last really changed."""
     table = workspace.table("golden", "pos_order_changes")
     columns = {name: ORDER_COLUMNS[name] for name in (*ORDER_KEY, *WATCHED_ORDER_COLUMNS)}
-    batch = project(records, **columns, **{SEQ: "seq", CHANGED_AT: "fetched_at"})
-    stored = table.read() if table.exists else None
-    table.overwrite(count_changes(stored, without_placeholders(batch), ORDER_KEY))
+    stamps = {SEQ: "seq", CHANGED_AT: "fetched_at"}
+    batch = without_placeholders(project(records, **columns, **stamps))
+    if table.exists:
+        touched, spared = BatchKeys(batch, ORDER_KEY).split(table.read())
+        table.overwrite(count_changes(touched, batch, ORDER_KEY).unionByName(spared))
+    else:
+        table.overwrite(count_changes(None, batch, ORDER_KEY))
     return table
 
 

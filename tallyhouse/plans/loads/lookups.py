@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.nested import list_at, members_at, parsed, text_at
+from tallyhouse.functions.nested import json_at, text_at, valid_json
 from tallyhouse.functions.numbers import number
 from tallyhouse.functions.sql import literal
 from tallyhouse.functions.text import with_prefix
@@ -31,7 +31,7 @@ def _lookup_load(
 
     def as_delivered(responses: DataFrame, settings: Settings) -> DataFrame:
         records = records_in(responses.where(f"kind = {literal(kind)}"), KEYED_BY_ID)
-        own = {f"{kind}_{member}": text_at("record", member) for member in ("id", "name")}
+        own = {f"{kind}_id": "members['id']", f"{kind}_name": "members['name']"}
         return project(records, SEQ, **own, team="team", **record_texts(members))
 
     def typed(responses: DataFrame, settings: Settings) -> DataFrame:
@@ -52,7 +52,7 @@ def _with_budgets(objects: DataFrame, kind: str) -> DataFrame:
 
 
 def _with_creative_id(ads: DataFrame, kind: str) -> DataFrame:
-    lifted = extend(ads, creative=text_at(parsed("creative"), "id"))
+    lifted = extend(ads, creative=text_at("creative", "id"))
     return _with_utc_times(lifted.withColumnRenamed("creative", "creative_id"), kind)
 
 
@@ -65,17 +65,17 @@ def _with_landing_link(creatives: DataFrame, kind: str) -> DataFrame:
     specs = project(
         creatives,
         "* EXCEPT (object_story_spec, asset_feed_spec)",
-        story=parsed("object_story_spec"),
-        feed_links=list_at(parsed("asset_feed_spec"), "link_urls"),
+        story=valid_json("object_story_spec"),
+        feed_links=json_at(valid_json("asset_feed_spec"), "link_urls"),
     )
-    has_link_data = f"size({members_at('story', 'link_data')}) > 0"
+    has_link_data = f"size(json_object_keys({json_at('story', 'link_data')})) > 0"
     story_link = f"if({has_link_data}, {action_link('link_data')}, {action_link('video_data')})"
     linked = project(
         extend(specs, story_link=story_link),
         "* EXCEPT (story, story_link, feed_links)",
-        link=f"if(story_link != '', story_link, {text_at('get(feed_links, 0)', 'website_url')})",
+        link=f"if(story_link != '', story_link, {text_at('feed_links', 0, 'website_url')})",
         object_type="""CASE WHEN story_link != '' THEN 'object_story_spec'
-                            WHEN size(feed_links) > 0 THEN 'asset_feed_spec' END""",
+                            WHEN json_array_length(feed_links) > 0 THEN 'asset_feed_spec' END""",
     )
     return extend(linked, **utm_values("link"))
 

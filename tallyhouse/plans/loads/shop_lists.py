@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.nested import list_at, text_at
+from tallyhouse.functions.nested import objects_at, text_at
 from tallyhouse.functions.numbers import whole_number
 from tallyhouse.functions.text import null_if, stripped, without_fraction
 from tallyhouse.functions.times import iso_time
@@ -58,14 +58,14 @@ def typed_tags(responses: DataFrame, settings: Settings) -> DataFrame:
     """One record per tag and group; a tag without groups keeps one with a null group."""
     tags = records_in(responses, DATA_LIST, need_id=False)
     grouped = tags.selectExpr(
-        "*", f"posexplode_outer({list_at('record', 'groups')}) AS (group_position, tag_group)"
+        "*", f"posexplode_outer({objects_at('record', 'groups')}) AS (group_position, tag_group)"
     )
     return project(
         grouped,
         "shop_id",
-        tag_id=whole_number(text_at("record", "id")),
+        tag_id=whole_number("members['id']"),
         group_id=whole_number(text_at("tag_group", "id")),
-        tag_name=null_if(text_at("record", "name"), "nan"),
+        tag_name=null_if("members['name']", "nan"),
         group_name=null_if(text_at("tag_group", "name"), "nan"),
         **{SEQ: f"struct({SEQ}.*, group_position)"},
     )

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.nested import action_value, text_at, value_at
+from tallyhouse.functions.nested import action_value, json_at
 from tallyhouse.functions.numbers import number
 from tallyhouse.functions.sql import label_of
-from tallyhouse.functions.text import null_if
 from tallyhouse.functions.times import iso_date
 from tallyhouse.operators.frames import as_text, converted, copies, extend, project
 from tallyhouse.operators.merge import SEQ
@@ -112,8 +111,8 @@ def _pages(responses: DataFrame) -> DataFrame:
         "team",
         SEQ,
         **record_texts(["id", "name", "category"]),
-        tasks=null_if(f"to_json({value_at('record', 'tasks')})", "null"),
-        has_access_token=f"{text_at('record', 'access_token')} IS NOT NULL",
+        tasks=json_at("record", "tasks"),
+        has_access_token="members['access_token'] IS NOT NULL",
     )
 
 

@@ -146,7 +146,7 @@ def _run_once(workspace: Workspace, run_id: str, step: Step) -> int | None:
     """The number of rows that the job has stored in this run, or None if it fails."""
     finished = Folder(workspace.spark, workspace.path("state", f"refresh/{run_id}"))
     note = f"{step.name}.json"
-    if note not in finished.names():
+    if not finished.has(note):
         options = {**workspace.options, "run_id": run_id} if step.appends else workspace.options
         try:
             stored = step.job(workspace.spark, workspace.landing, **options)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,6 +27,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def read_note(self, name: str) -> Any:
         stream = self._files.open(self._hadoop_path(self._root, name))
         try:
@@ -40,8 +45,7 @@ class Folder:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        target = self._hadoop_path(self._root, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, self._hadoop_path(self._root, name)):
             raise FileExistsError(f"another job has written {self.path}/{name} meanwhile")
 
     def create_for_this_run(self) -> None:
@@ -60,8 +64,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
-        names = self._folder.names()
-        self.number = int(names[-1].removesuffix(".json")) if names else 0
+        self.number = self._count()
         self.last = self.entry(self.number)
 
     def entry(self, number: int) -> dict[str, Any]:
@@ -72,6 +75,15 @@ class Journal:
         self._folder.add_note(self._name(self.number + 1), content)
         self.number, self.last = self.number + 1, content
 
+    def _count(self) -> int:
+        """Numbers have no gaps, so a search finds the last without listing years of notes."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(self._name(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
     @staticmethod
     def _name(number: int) -> str:
         return f"{number:09d}.json"

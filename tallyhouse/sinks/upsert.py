@@ -5,18 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import aggregate, project, without_placeholders
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.batch_keys import BatchKeys
+from tallyhouse.operators.frames import without_placeholders
 from tallyhouse.operators.merge import merge
-from tallyhouse.sinks.tables import Table
-
-MAX_BROADCAST_KEY_BYTES = 64 * 2**20
-MIN_SPARED_ROWS = 100_000
-_BYTES_PER_HASHED_ROW = 64
+from tallyhouse.sinks.tables import Day, Table
 
 
 @dataclass(frozen=True)
@@ -54,7 +49,7 @@ def upsert(table: Table, records: DataFrame, rule: MergeRule, now: datetime | No
         if not records.isEmpty():
             table.overwrite(rule.apply(records, table.read(), now))
     elif rule.partition_by in rule.key:
-        if days := {day for (day,) in records.selectExpr(rule.partition_by).distinct().collect()}:
+        if days := _days(records, rule):
             table.replace_days(rule.apply(records, table.read(days), now), days)
     else:
         _upsert_movable_rows(table, records, rule, now)
@@ -65,30 +60,19 @@ def _upsert_movable_rows(
 ) -> None:
     """Upsert where a record may omit or change its row's day.
 
-    A scan of the key columns finds the days that hold the batch's keys. If those keys are few
-    enough to broadcast, that scan needs no shuffle, and neither do the rows of those days that the
-    batch leaves alone. Otherwise the days are merged whole.
+    A scan of the key columns finds the days on which the batch's keys are stored now.
     """
-    day, key = rule.partition_by, rule.key
-    landed = without_placeholders(records.selectExpr(day, *key))
-    key_size = f"octet_length(concat_ws('', {', '.join(key)})) + {_BYTES_PER_HASHED_ROW}"
-    bytes_by_day = dict(aggregate(landed, [day], size=f"sum({key_size})").collect())
-    if not bytes_by_day:
-        return
-    can_broadcast = sum(bytes_by_day.values()) <= MAX_BROADCAST_KEY_BYTES
-    keys = project(landed, *key, is_hit="true").distinct()
-    match = partial(lookup, table=keys.hint("broadcast") if can_broadcast else keys, key=key)
-
-    marked = match(table.read(), nulls_match=True)
-    per_day = aggregate(marked, [day], spared="count_if(is_hit IS NULL)", is_hit="bool_or(is_hit)")
-    spared_by_day = dict(per_day.where("is_hit").drop("is_hit").collect())
-    days = {*bytes_by_day, *spared_by_day}
-    stored = table.read(days)
-    if can_broadcast and sum(spared_by_day.values()) >= MIN_SPARED_ROWS:
-        hit, spared = (match(stored, how=how, nulls_match=True) for how in ("semi", "anti"))
-        table.replace_days(rule.apply(records, hit, now), days, copied=spared)
-    else:
-        table.replace_days(rule.apply(records, stored, now), days)
+    landed = without_placeholders(records.selectExpr(rule.partition_by, *rule.key))
+    keys = BatchKeys(landed, rule.key)
+    if keys.count:
+        both = landed.union(keys.touched(table.read().selectExpr(*landed.columns)))
+        days = _days(both, rule)
+        touched, spared = keys.split(table.read(days))
+        table.replace_days(rule.apply(records, touched, now), days, copied=spared)
+
+
+def _days(rows: DataFrame, rule: MergeRule) -> set[Day]:
+    return {day for (day,) in rows.selectExpr(rule.partition_by).distinct().collect()}
 
 
 def replace_unless_empty(table: Table, records: DataFrame, rule: MergeRule) -> None:

@@ -27,6 +27,10 @@ class Feed:
     def path(self, landing: str) -> str:
         return f"{landing}/{self.name}.parquet"
 
+    def pattern(self, landing: str) -> str:
+        """The path as a glob, which a stream accepts for a single file as well as for a folder."""
+        return f"{landing}/{{{self.name}}}.parquet"
+
     def read(self, spark: SparkSession, landing: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(landing))
 

@@ -7,6 +7,7 @@ reported and adds no rows, so that it can be fetched again as a whole.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -14,10 +15,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import one_of
+from tallyhouse.functions.nested import json_at
+from tallyhouse.functions.sql import literal
 from tallyhouse.operators.frames import extend, project, with_parsed_json
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import apply_defaults, materialize
+from tallyhouse.session import materialize
 from tallyhouse.sources.feeds import ORDER_RECORDS, SOCIAL_INSIGHT_RECORDS, WORK_SHEETS, Feed
 from tallyhouse.sources.sheets import Cell, with_cells
 
@@ -96,7 +98,6 @@ def read_sheet_pages(
     `where` filters on cells, as in `f"{Cell('Team').value} = 'North'"`. `field_names` keeps only
     those cells, and `ids_only` none.
     """
-    apply_defaults(spark)
     item = _record_fields(WORK_SHEETS, "sheet").toDDL()
     page_fields = f"data struct<items: array<struct<{item}>>>"
     scan = _scan(spark, folder, "sheet", page_fields, "page.data.items", multiline)
@@ -104,8 +105,10 @@ def read_sheet_pages(
     if where is not None or field_names is not None:
         records = with_cells(records).where(where or "true")
     if field_names is not None:
-        wanted = f"map_filter(cells, (name, cell) -> {one_of('name', field_names)})"
-        records = extend(records, fields=f"to_json({wanted})")
+        labels = {name: literal(f"{json.dumps(name, ensure_ascii=False)}:") for name in field_names}
+        members = (f"{label} || {json_at('fields', name)}" for name, label in labels.items())
+        listed = f"array_join(array({', '.join(members)}), ',')"
+        records = extend(records, fields=f"'{{' || {listed} || '}}'")
     columns = ["sheet", "record_id"] if ids_only else scan.records.columns
     return replace(scan, records=records.selectExpr(*columns))
 

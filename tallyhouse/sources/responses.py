@@ -1,8 +1,8 @@
 """Records inside the JSON bodies of API responses.
 
 The readers take rows with `seq` and `body`, keep their other columns, and return one row per record
-with `record` (a variant) and `SEQ` (`seq`, then the position in the body). A body that is not a
-valid JSON object holds no records.
+with `record` (its JSON text), `members` (a map of texts) and `SEQ` (`seq`, then the position in the
+body). A body that is not a valid JSON object holds no records.
 """
 
 from __future__ import annotations
@@ -11,37 +11,36 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.nested import is_object, list_at, text_at
-from tallyhouse.operators.frames import project, with_parsed_json
+from tallyhouse.functions.nested import member_objects, members_of, objects_at, text_at
+from tallyhouse.functions.sql import literal
+from tallyhouse.operators.frames import project, with_json_object
 from tallyhouse.operators.merge import SEQ
 
-# Where each kind of body keeps its records, as expressions on the members of the body.
-IS_ERROR = "map_contains_key(members, 'error')"
-KEYED_BY_ID = f"if({IS_ERROR}, NULL, map_values(members))"
-DATA_LIST = list_at("members['data']")
-DATA_LIST_OR_BARE = (
-    "CASE WHEN members['data'] IS NOT NULL AND NOT is_variant_null(members['data'])"
-    f" THEN {DATA_LIST} WHEN members IS NOT NULL THEN array(try_parse_json(body)) END"
-)
+# Where each kind of body keeps its objects, as expressions on the result of `with_envelope`.
+IS_ERROR = "map_contains_key(envelope, 'error')"
+KEYED_BY_ID = f"if({IS_ERROR}, NULL, {member_objects('body', 'envelope')})"
+DATA_LIST = objects_at("body", "data")
+DATA_LIST_OR_BARE = f"if(envelope['data'] IS NULL, array(body), {DATA_LIST})"
+HAS_ID = f"{text_at('record', 'id')} IS NOT NULL"
 
 
-def with_members(responses: DataFrame) -> DataFrame:
-    return with_parsed_json(responses, "body", "members")
-
-
-def has_id(record: str) -> str:
-    return f"({text_at(record, 'id')} IS NOT NULL)"
+def with_envelope(responses: DataFrame) -> DataFrame:
+    return with_json_object(responses, "body", "envelope")
 
 
 def records_in(responses: DataFrame, layout: str, need_id: bool = True) -> DataFrame:
     """The JSON objects in bodies of one `layout`, by default only those that have an id."""
-    found = with_members(responses).selectExpr(
-        "* EXCEPT (body, members)", f"posexplode_outer({layout}) AS (position, record)"
+    found = with_envelope(responses).selectExpr(
+        "* EXCEPT (body, envelope)", f"posexplode_outer({layout}) AS (position, record)"
+    )
+    return project(
+        found.where(HAS_ID if need_id else "record IS NOT NULL"),
+        "* EXCEPT (seq, position)",
+        members=members_of("record"),
+        **{SEQ: "struct(seq, position)"},
     )
-    records = found.where(has_id("record") if need_id else is_object("record"))
-    return project(records, "* EXCEPT (seq, position)", **{SEQ: "struct(seq, position)"})
 
 
 def record_texts(names: Iterable[str]) -> dict[str, str]:
     """Columns that copy the record's members of the same name, as text."""
-    return {name: text_at("record", name) for name in names}
+    return {name: f"members[{literal(name)}]" for name in names}

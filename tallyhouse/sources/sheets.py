@@ -15,11 +15,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.nested import list_at, text_at
+from tallyhouse.functions.nested import objects_at, text_at, texts_at
 from tallyhouse.functions.numbers import number, whole_number
 from tallyhouse.functions.sql import literal, quoted
 from tallyhouse.functions.times import local_day, midnight, ms_time, serial_time
-from tallyhouse.operators.frames import with_parsed_json
+from tallyhouse.operators.frames import with_json_object
 from tallyhouse.operators.merge import CHANGED_AT, last_rows
 from tallyhouse.settings import Settings
 
@@ -79,9 +79,7 @@ class Cell:
     @property
     def text(self) -> str:
         """The expression for the cell as it was delivered."""
-        if self.path is None:
-            return "string(NULL)"
-        return text_at(f"cells[{literal(self.path[0])}]", *self.path[1:])
+        return "string(NULL)" if self.path is None else _text(self.path)
 
     @property
     def value(self) -> str:
@@ -89,10 +87,16 @@ class Cell:
         kind = KINDS[self.kind]
         if self.path is None:
             return f"cast(NULL AS {kind.data_type})"
-        cell, inner = f"cells[{literal(self.path[0])}]", self.path[1:]
-        if kind.is_list:
-            return f"transform({list_at(cell, *inner)}, item -> {text_at('item', *kind.inside)})"
-        return kind.convert(text_at(cell, *inner, *kind.inside))
+        if not kind.is_list:
+            return kind.convert(_text((*self.path, *kind.inside)))
+        if not kind.inside:
+            return texts_at("fields", *self.path)
+        items = objects_at("fields", *self.path)
+        return f"transform({items}, item -> {text_at('item', *kind.inside)})"
+
+
+def _text(path: Path) -> str:
+    return f"cells[{literal(path[0])}]" if len(path) == 1 else text_at("fields", *path)
 
 
 def _segments(path: Any) -> Path:
@@ -133,7 +137,7 @@ def mapped_schema(mapping: Mapping[str, Cell], typed: bool = True) -> str:
 
 def with_cells(pulls: DataFrame) -> DataFrame:
     """Add `cells`, which mappings read; it is null where `fields` is not a JSON object."""
-    return with_parsed_json(pulls, "fields", "cells")
+    return with_json_object(pulls, "fields", "cells")
 
 
 def pulls_of(pulls: DataFrame, sheet: str) -> DataFrame:
@@ -141,9 +145,9 @@ def pulls_of(pulls: DataFrame, sheet: str) -> DataFrame:
 
 
 def current_rows(pulls: DataFrame, sheet: str) -> DataFrame:
-    """The sheet as it is now: `record_id`, `seq` and `cells` of each row's last readable pull."""
+    """The sheet as it is now: each row's last readable pull, with its `cells`."""
     readable = with_cells(pulls_of(pulls, sheet)).where("cells IS NOT NULL")
-    return last_rows(readable.selectExpr("record_id", "seq", "cells"), ["record_id"], "seq")
+    return last_rows(readable.drop("sheet", "fetched_at"), ["record_id"], "seq")
 
 
 def recently_changed(settings: Settings) -> str:

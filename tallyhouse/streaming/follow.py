@@ -33,7 +33,7 @@ def follow(
     Spark cannot prune the columns of a batch, so a job that needs few gives them as `narrow`.
     """
     reader = workspace.spark.readStream.option("maxBytesPerTrigger", pace.bytes_per_batch)
-    records = narrow(reader.schema(feed.schema).parquet(feed.path(workspace.landing)))
+    records = narrow(reader.schema(feed.schema).parquet(feed.pattern(workspace.landing)))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         records.writeStream.foreachBatch(lambda batch, _: apply(batch))

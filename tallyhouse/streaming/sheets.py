@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.nested import is_string, json_string
-from tallyhouse.operators.frames import project, with_parsed_json
+from tallyhouse.functions.nested import json_string, members_are_strings
+from tallyhouse.operators.batch_keys import BatchKeys
+from tallyhouse.operators.frames import project
 from tallyhouse.operators.merge import last_rows
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sources.feeds import WORK_SHEETS
@@ -17,16 +18,12 @@ CELL_KEY = ["sheet", "record_id", "field_name"]
 
 def filled_cells(pulls: DataFrame) -> DataFrame:
     """One row per pull and cell that has a value; `value_text` is set only for strings."""
-    # Only the text keeps a cell as it was written, and only the variant knows if it is a string.
-    both = with_parsed_json(with_cells(pulls), "fields", "texts", "map<string, string>")
-    kinds = f"transform(map_values(cells), cell -> {is_string('cell')})"
-    cells = both.selectExpr(
-        "*",
-        f"inline_outer(arrays_zip(map_keys(texts), map_values(texts), {kinds}))"
-        " AS (field_name, text, is_string)",
+    listed = f"arrays_zip(map_keys(cells), map_values(cells), {members_are_strings('fields')})"
+    cells = with_cells(pulls).selectExpr(
+        "*", f"inline_outer({listed}) AS (field_name, text, is_string)"
     )
     return project(
-        cells.where("text != 'None' AND is_string IS NOT NULL"),
+        cells.where("text != 'None'"),
         *CELL_KEY,
         value_seq="seq",
         value_text="if(is_string, text, NULL)",
@@ -34,6 +31,10 @@ def filled_cells(pulls: DataFrame) -> DataFrame:
     )
 
 
+def latest_cells(cells: DataFrame) -> DataFrame:
+    return last_rows(cells, CELL_KEY, "value_seq")
+
+
 def stream_sheet_cells(
     spark: SparkSession, landing: str, pace: Pace = Pace(), **options
 ) -> DataFrame:
@@ -43,8 +44,11 @@ def stream_sheet_cells(
 
     def apply(batch: DataFrame) -> None:
         cells = filled_cells(batch)
-        known = table.read().union(cells) if table.exists else cells
-        table.overwrite(last_rows(known, CELL_KEY, "value_seq"))
+        if table.exists:
+            touched, spared = BatchKeys(batch, ["sheet", "record_id"]).split(table.read())
+            table.overwrite(latest_cells(touched.union(cells)).union(spared))
+        else:
+            table.overwrite(latest_cells(cells))
 
     follow(workspace, "sheet_cells", WORK_SHEETS, apply, pace)
     return table.read()

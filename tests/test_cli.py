@@ -1,5 +1,9 @@
 import json
+import os
+import subprocess
+import sys
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -41,3 +45,18 @@ def test_a_load_and_a_work_list_from_the_command_line(spark, landing, warehouse,
     cli.main(["worklist_accounts", *places, "--settings", str(settings), "--output", output])
     assert rows(spark.read.parquet(output), "account_id", "team") == [("1", "B")]
     assert "google" in capsys.readouterr().out
+
+
+def test_accents_survive_a_jvm_whose_default_charset_is_ascii(spark, landing, tmp_path):
+    fields = {"Team": "Đội Một", "Nhân viên": [{"name": "Vrừng Ắng"}]}
+    landing.add_sheet(feeds.WORK_SHEETS, "marketers", row=fields)
+    output = str(tmp_path / "result")
+    job = ["marketers_load", "--landing", landing.path, "--output", output]
+    subprocess.run(
+        [sys.executable, "-m", "tallyhouse", *job],
+        cwd=Path(cli.__file__).parents[1],
+        env={**os.environ, "JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"},
+        check=True,
+        timeout=300,
+    )
+    assert rows(spark.read.parquet(output), "team", "employee_name") == [("Đội Một", "Vrừng Ắng")]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.functions import nested, numbers, text, times, urls
 from tallyhouse.functions.sql import label_of, literal, one_of
-from tallyhouse.operators.frames import as_text, with_parsed_json, without_placeholders
+from tallyhouse.operators.frames import as_text, with_json_object, without_placeholders
 
 
 def frame_of(spark, values):
@@ -144,23 +144,31 @@ def test_json_must_be_valid_as_a_whole(spark):
     # Broken on purpose, made up for the test.
     broken = ['{"a":1} x', '{"a":1}}', '{"a":1},{"a":2}', '{"a":[tru],"b":1}', '{"a":', "{'a':1}"]
     no_object = ['[{"a":1}]', '"{\\"a\\":1}"', "null", "", '{"a":NaN}', None]
-    cases = {' {"a": 7} ': "7", '{"a":{"b":1,"b":1}}': '{"b":1}'}
+    cases = {' {"a": 7} ': "7", '{"a":{"b":1,"b":1}}': '{"b":1,"b":1}'}
     cases |= dict.fromkeys(broken + no_object)
-    members = with_parsed_json(frame_of(spark, cases), "x", "members")
-    assert dict(members.selectExpr("x", nested.text_at("members['a']")).collect()) == cases
-    assert members.where("members IS NOT NULL").count() == 2
-    check(spark, nested.text_at(nested.parsed("x"), "a"), cases)
+    members = with_json_object(frame_of(spark, cases).selectExpr("x", "x body"), "body", "members")
+    assert dict(members.selectExpr("x", "members['a']").collect()) == cases
+    assert members.where("members IS NOT NULL OR body IS NOT NULL").count() == 2
+    check(spark, nested.text_at(nested.valid_json("x"), "a"), cases)
 
 
 def test_json_values_know_their_shape(spark):
-    shapes = ['"1"', "1", "1.5", "true", "null", "[]", "{}"]
-    check(spark, nested.is_string(nested.parsed("x")), {shape: shape == '"1"' for shape in shapes})
-    check(spark, nested.is_object(nested.parsed("x")), {shape: shape == "{}" for shape in shapes})
+    shapes = ['"1"', "1", "1.5", "true", "null", "[]", "{}", '"{}"', '"[]"']
+    holders = {f'{{"a":{shape},"in":[{shape}]}}': shape for shape in shapes}
+
+    def expect(expression, of_shape):
+        check(spark, expression, {holder: of_shape(shape) for holder, shape in holders.items()})
+
+    expect(nested.json_at("x", "a"), lambda shape: None if shape == "null" else shape)
+    expect(nested.text_at("x", "in", 0), lambda s: None if s == "null" else s.strip('"'))
+    expect(nested.texts_at("x", "a"), lambda shape: [] if shape == "[]" else None)
+    expect(nested.objects_at("x", "in"), lambda shape: [shape if shape == "{}" else None])
+    expect(nested.members_are_strings("x"), lambda shape: [shape.startswith('"'), False])
     check(spark, nested.json_string("x"), {'["\n]': '"[\\"\\n]"', "": '""'})
 
 
 def test_text_form_keeps_nulls_and_placeholders_become_null(spark):
     values = spark.sql("SELECT 1 n, int(NULL) m, array(struct(string(NULL) id), NULL) list")
     assert tuple(as_text(values).first()) == ("1", None, '[{"id":null},null]')
-    dirty = spark.sql("SELECT 'None' a, 'none' b, '' c, double('NaN') d")
-    assert tuple(without_placeholders(dirty).first()) == (None, "none", "", None)
+    dirty = spark.sql("SELECT 'None' a, 'none' b, '' c, array('None') d")
+    assert tuple(without_placeholders(dirty).first()) == (None, "none", "", ["None"])

@@ -1,10 +1,12 @@
 """Each run of a streaming job resumes from its checkpoint. All records are made up."""
 
 import json
+import math
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.operators import batch_keys
 from tallyhouse.plans.loads.orders import ORDERS
 from tallyhouse.plans.loads.sheets import RATES, SHOPS
 from tallyhouse.plans.workspace import Workspace
@@ -81,7 +83,15 @@ def test_a_late_listing_rewrites_the_status_log_around_it(spark, landing, wareho
     assert deliver((4, 2), (6, 2)) == [(2, 3, 1, True), (4, 1, 2, False)]
 
 
-def test_cells_keep_their_latest_value_and_their_shape(spark, landing, warehouse):
+def test_a_feed_that_is_a_single_file_can_be_followed(spark, sample):
+    assert ads.stream_status_changes(spark, sample).count() > 0
+
+
+@pytest.mark.parametrize("min_spared", [math.inf, -math.inf], ids=["all merged", "rest copied"])
+def test_cells_keep_their_last_value_and_shape(spark, landing, warehouse, monkeypatch, min_spared):
+    monkeypatch.setattr(batch_keys, "MIN_SPARED_ROWS", min_spared)
+    landing.add_sheet(feeds.WORK_SHEETS, "any", other={"untouched": 1})
+
     def deliver(fields):
         landing.add_sheet(feeds.WORK_SHEETS, "any", row=fields)
         cells = sheets.stream_sheet_cells(spark, landing.path, warehouse=warehouse).collect()
@@ -95,5 +105,6 @@ def test_cells_keep_their_latest_value_and_their_shape(spark, landing, warehouse
         "cleared": ('say "x"\n', 'say "x"\n'),
         "word": ("null", "null"),
         "flag": (None, False),
+        "untouched": (None, 1),
         "list": (None, [{"id": None}]),
     }

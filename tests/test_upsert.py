@@ -1,12 +1,14 @@
+import math
 import random
 from datetime import date, datetime
 
 import pytest
 
-from tallyhouse.sinks import upsert as upserts
+from tallyhouse.operators import batch_keys
+from tallyhouse.sinks.folders import Journal
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sinks.upsert import MergeRule, replace_unless_empty, upsert
-from tests.support import rows
+from tests.support import plan_of, rows
 
 MON, TUE, WED = (date(2025, 3, day) for day in (17, 18, 19))
 PLAIN = MergeRule(["k"])
@@ -31,8 +33,8 @@ def test_null_and_older_records_never_overwrite(spark, warehouse):
     [
         (PLAIN, {}),
         (MergeRule(["k", "day"], partition_by="day"), {}),
-        (BY_DAY, {"MIN_SPARED_ROWS": 0}),
-        (BY_DAY, {"MIN_SPARED_ROWS": 0, "MAX_BROADCAST_KEY_BYTES": 0}),
+        (BY_DAY, {"MIN_SPARED_ROWS": -math.inf}),
+        (BY_DAY, {"MIN_SPARED_ROWS": -math.inf, "MAX_BROADCAST_BYTES": 0}),
     ],
     ids=["whole table", "day in the key", "rows copied", "keys too many to broadcast"],
 )
@@ -40,7 +42,7 @@ def test_any_split_and_order_of_records_gives_the_same_table(
     spark, warehouse, monkeypatch, rule, limits
 ):
     for name, value in limits.items():
-        monkeypatch.setattr(upserts, name, value)
+        monkeypatch.setattr(batch_keys, name, value)
     draw = random.Random(2)
     keys, days = [None, "None", "", *"abcdefghijkl"], [None, None, MON, TUE, WED]
     landed = [(n, draw.choice(keys), draw.choice([None, n]), draw.choice(days)) for n in range(50)]
@@ -59,6 +61,23 @@ def test_any_split_and_order_of_records_gives_the_same_table(
     assert set(stored) == {tuple(row.values()) for row in expected.values()}
 
 
+def test_untouched_rows_skip_the_shuffle_only_while_the_keys_are_small(spark, monkeypatch):
+    stored, batch = spark.range(200_000), spark.range(10)
+    touched, spared = batch_keys.BatchKeys(batch, ["id"]).split(stored)
+    assert (touched.count(), spared.count()) == (10, 199_990)
+    assert "BroadcastHashJoin" in plan_of(spared)
+    monkeypatch.setattr(batch_keys, "MAX_BROADCAST_BYTES", 100)
+    touched, spared = batch_keys.BatchKeys(batch, ["id"]).split(stored)
+    assert (touched.count(), spared.count()) == (200_000, 0)
+
+
+def test_a_journal_finds_its_last_note(spark, warehouse):
+    for number in range(10):
+        journal = Journal(spark, warehouse)
+        assert (journal.number, journal.last.get("n", 0)) == (number, number)
+        journal.add({"n": number + 1})
+
+
 def test_the_audit_time_moves_only_when_a_value_changes(spark, warehouse):
     first, second = datetime(2025, 1, 1), datetime(2025, 1, 2)
     table = Table(spark, warehouse)
