@@ -64,14 +64,14 @@ def version_lateness(records: DataFrame) -> DataFrame:
 def overruled_claims(attributed: DataFrame) -> DataFrame:
     """Closed sales that went to one team although a weaker route named another."""
     claims = attributed.where("closed = 1").selectExpr(
-        *("team", "route", "sales"),
+        *("team", "route", "sales", "weight"),
         "stack(2, owner_team, 'owner', marketer_team, 'marketer') AS (rival_team, rival_route)",
     )
     return aggregate(
         claims.where("rival_team != team"),
         ["team", "route", "rival_team", "rival_route"],
-        order_count="count(*)",
-        sales="sum(sales)",
+        order_count="sum(weight)",
+        sales="sum(sales * weight)",
     )
 
 

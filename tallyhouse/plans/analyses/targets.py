@@ -27,7 +27,7 @@ def team_attainment(
     grain = ["team", "date"]
     compared = (
         _per_local_day(targets, "team", settings, "kpi_sales", "kpi_expense")
-        .join(aggregate(attributed, grain, sales="sum(sales * closed)"), grain, "left")
+        .join(aggregate(attributed, grain, sales="sum(sales * closed * weight)"), grain, "left")
         .join(aggregate(spend, grain, ad_spend="sum(spend)"), grain, "left")
     )
     this_month = "PARTITION BY team, trunc(date, 'month') ORDER BY date"

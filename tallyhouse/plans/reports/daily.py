@@ -60,14 +60,19 @@ def by_market(valued: DataFrame, spend: DataFrame) -> DataFrame:
 def by_team(attributed: DataFrame, spend: DataFrame) -> DataFrame:
     """One row per region, day and team with a closed order, whether or not the team spent."""
     grain = ["region", "date", "team"]
-    selling = _sales_figures(attributed, grain).where("closed_rate > 0")
+    selling = _sales_figures(attributed, grain, "weight").where("closed_rate > 0")
     costs = aggregate(spend, grain, ad_spend="sum(spend)")
     figures = extend(selling, total_sales="coalesce(total_sales, 0)").join(costs, grain, "left")
     return _with_ratio(figures, grain)
 
 
-def _sales_figures(orders: DataFrame, grain: Sequence[str]) -> DataFrame:
-    return aggregate(orders, grain, total_sales="sum(sales * closed)", closed_rate="avg(closed)")
+def _sales_figures(orders: DataFrame, grain: Sequence[str], weight: str = "1") -> DataFrame:
+    return aggregate(
+        orders,
+        grain,
+        total_sales=f"sum(sales * closed * {weight})",
+        closed_rate=f"sum(closed * {weight}) / sum({weight})",
+    )
 
 
 def _spend_with_sales(orders: DataFrame, spend: DataFrame, grain: list[str]) -> DataFrame:

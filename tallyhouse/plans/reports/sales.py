@@ -29,14 +29,18 @@ def closed_flag(settings: Settings) -> str:
     return f"if({one_of('status', settings.unclosed_statuses)}, 0, 1)"
 
 
+def _counted(rows: DataFrame, name: str) -> DataFrame:
+    """Sheet rows that say the same as one row with their number, so they multiply no join."""
+    return aggregate(rows, rows.columns, **{name: "count(*)"})
+
+
 def with_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add each `rate` to VND that is valid for a row's `currency` at the start of its `date`.
 
     A rate that was entered several times is attached once, with the number of its `entries`.
     """
     periods = project(rates, "currency", "from_at", "until_at", rate="exchange_rate_to_vnd")
-    counted = aggregate(periods, periods.columns, entries="count(*)")
-    return lookup_valid_at(rows, counted, "currency", midnight("date"))
+    return lookup_valid_at(rows, _counted(periods, "entries"), "currency", midnight("date"))
 
 
 def valued_orders(
@@ -111,8 +115,9 @@ def attributed_orders(
 ) -> DataFrame:
     """Give orders the team of their link, else of their source's owner, else of their marketer.
 
-    `valued` must carry `ORIGIN_COLUMNS`. An order that was imported into two shops counts once.
-    Overlapping owners and a marketer entered twice repeat an order; one without a key is left out.
+    `valued` must carry `ORIGIN_COLUMNS`. An order that was imported into two shops counts once, and
+    one without a key not at all. Otherwise it counts once for each pair of matching owner and
+    marketer rows; a result row stands for `weight` such pairs.
     """
     orders = with_source(valued.dropna(subset=ORDER_KEY), sources, settings).selectExpr(
         *("order_id", "date", "region", "marketer_id", "sales", "closed", "source_id"),
@@ -129,9 +134,9 @@ def attributed_orders(
     link_teams = project(links, p_utm_source="utm_source", link_team="team")
     marketer_teams = project(marketers, "marketer_id", marketer_team="team")
     candidates = (
-        lookup_valid_at(orders.distinct(), ownership, "source_id", "date")
+        lookup_valid_at(orders.distinct(), _counted(ownership, "owners"), "source_id", "date")
         .transform(lookup, link_teams, "p_utm_source")
-        .transform(lookup, marketer_teams, "marketer_id")
+        .transform(lookup, _counted(marketer_teams, "marketers"), "marketer_id")
     )
     return project(
         candidates,
@@ -141,6 +146,7 @@ def attributed_orders(
                       WHEN owner_team IS NOT NULL THEN 'owner'
                       WHEN marketer_team IS NOT NULL THEN 'marketer' END""",
         **copies("sales", "closed", "owner_team", "marketer_team"),
+        weight="coalesce(owners, 1) * coalesce(marketers, 1)",
     )
 
 
@@ -167,4 +173,6 @@ def order_source_resolution(spark: SparkSession, landing: str, **options) -> Dat
 
 def order_team_attribution(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Attribute each order to a marketing team and say by which route."""
-    return team_sales_of(Workspace(spark, landing, **options)).drop("owner_team", "marketer_team")
+    attributed = team_sales_of(Workspace(spark, landing, **options))
+    repeated = extend(attributed, weight="explode(sequence(1, weight))")
+    return repeated.drop("owner_team", "marketer_team", "weight")

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sinks.folders import Folder
+from tallyhouse.sinks.folders import ScratchFolder
 
 T = TypeVar("T")
 
@@ -49,19 +49,29 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _new_scratch(spark: SparkSession, label: str) -> ScratchFolder:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not _is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return ScratchFolder(spark, shared or tempfile.gettempdir(), f"tallyhouse-{label}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that all executors can reach; it is removed when the application ends.
 
     It lies under `spark.checkpoint.dir`. Only a local session may leave that setting out.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not _is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    folder = Folder(spark, f"{shared.rstrip('/')}/tallyhouse-{label}-{uuid.uuid4().hex}")
-    folder.create_for_this_run()
-    return folder.path
+    return _new_scratch(spark, label).path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A scratch folder that is removed already at the end of the block."""
+    folder = _new_scratch(spark, label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

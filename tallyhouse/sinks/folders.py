@@ -48,13 +48,18 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self._root, name)):
             raise FileExistsError(f"another job has written {self.path}/{name} meanwhile")
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self.path)
+
+class ScratchFolder(Folder):
+    """A new, randomly named folder under `parent`: the only kind that this package ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
+    def remove(self) -> None:
+        self._files.delete(self._root, True)
+
 
 class Journal:
     """Numbered notes of which the last one counts, such as the positions of a cursor.

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from tallyhouse.operators.graphs import connected_components, tree_roots
 from tallyhouse.operators.joins import lookup, lookup_valid_at
 from tallyhouse.operators.merge import first_rows, last_rows
 from tallyhouse.operators.ordered import in_batches, with_earlier_max
-from tallyhouse.session import apply_defaults, run_together, scratch_folder
+from tallyhouse.session import apply_defaults, run_together, scratch_folder, temporary_folder
 from tests.support import plan_of, rows
 
 
@@ -127,6 +128,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").startswith(shared or "/")
 
 
+def test_a_temporary_folder_goes_at_the_end_of_its_block_and_takes_nothing_along(spark):
+    lasting = Path(scratch_folder(spark, "test"))
+    with temporary_folder(spark, "test") as folder:
+        (Path(folder) / "file").touch()
+    assert lasting.exists() and not Path(folder).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

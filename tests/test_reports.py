@@ -84,6 +84,16 @@ def test_attribution_prefers_the_link_then_the_owner_of_that_day_then_the_market
     ]
 
 
+def test_copies_of_sheet_rows_weigh_an_order_instead_of_multiplying_it(spark, landing):
+    owner = {"ID Nguồn đơn hàng": "s", "Team": "B", **ALWAYS, **JUST_CHANGED}
+    for sheet, fields in (("source_owners", owner), ("marketers", {"marketer_id": "7"})):
+        landing.add_sheet(feeds.WORK_SHEETS, sheet, **{f"r{n}": fields for n in range(300)})
+    order = {"shop_id": "1", "id": "1", "account": "s", "marketer": {"fb_id": "7"}}
+    landing.add(feeds.ORDER_RECORDS, [order], inserted_at="2025-03-18T00:00:00")
+    attributed = sales.team_sales_of(Workspace(spark, landing.path))
+    assert rows(attributed, "team", "weight") == [("B", 90_000)]
+
+
 def test_a_rate_entered_twice_doubles_spend_and_a_gap_drops_it(spark):
     spent = spark.sql("""SELECT 'a' account_id, 2d spend, DATE'2025-01-01' + int(id) date
         FROM range(2)""")
