@@ -30,7 +30,7 @@ def closed_flag(settings: Settings) -> str:
 
 
 def _counted(rows: DataFrame, name: str) -> DataFrame:
-    """Sheet rows that say the same as one row with their number, so they multiply no join."""
+    """Equal sheet rows as one row with their number, so that they multiply no join."""
     return aggregate(rows, rows.columns, **{name: "count(*)"})
 
 

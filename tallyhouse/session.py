@@ -15,6 +15,14 @@ from tallyhouse.sinks.folders import ScratchFolder
 
 T = TypeVar("T")
 
+SESSION_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One upsert generates more classes than Spark keeps by default. With room for them, and one
+    # class loader for all sessions, the next batch reuses their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 SQL_DEFAULTS = {
     # Split a hot join key even when a later aggregate then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -30,9 +38,7 @@ MAX_JOBS_AT_ONCE = 8
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs of this package; `master` defaults to that of spark-submit."""
-    builder = SparkSession.builder.appName("tallyhouse").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(conf or {})}
-    )
+    builder = SparkSession.builder.appName("tallyhouse").config(map=SESSION_CONF | (conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark
