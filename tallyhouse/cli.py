@@ -129,6 +129,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
     parser.add_argument("--landing", required=True, help="the folder of the landed feeds")
     if "options" in parameters:
         parser.add_argument("--warehouse", help="the tables' folder; without it the run is a trial")
+        parser.add_argument("--since", type=utc_time, help="loads skip records fetched earlier")
     if {"options", "settings"} & set(parameters):
         parser.add_argument("--settings", type=json_file, default={}, metavar="JSON_FILE")
         parser.add_argument("--day", type=date.fromisoformat, help="default: the local day now")

@@ -4,6 +4,8 @@ That SQL reads the landed feeds as views and uses the sample company's settings.
 plainness and shares no logic with the jobs, so the tests can compare the two.
 """
 
+from collections.abc import Callable
+
 TODAY = "DATE '2025-03-19'"
 
 
@@ -22,7 +24,12 @@ def merged(records: str, key: str) -> str:
         GROUP BY {key}"""
 
 
-def each(convert, names: str) -> str:
+def same_key(left: str, right: str, key: str) -> str:
+    """A join condition on the columns in `key` in which null matches null."""
+    return " AND ".join(f"{left}.{c} IS NOT DISTINCT FROM {right}.{c}" for c in key.split(", "))
+
+
+def each(convert: Callable[[str], str], names: str) -> str:
     """The columns in `names`, separated by spaces, each converted under its own name."""
     return ", ".join(f"{convert(name)} AS {name}" for name in names.split())
 

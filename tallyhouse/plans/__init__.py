@@ -1,5 +1,5 @@
 """The jobs: loads into golden tables, published reports, analyses and the full refresh.
 
-Every job is a function `(spark, landing, **options) -> DataFrame`. The options, `warehouse` and
-`settings`, are those of `Workspace`.
+Every job is a function `(spark, landing, **options) -> DataFrame`. The options, `warehouse`,
+`settings` and `since`, are those of `Workspace`.
 """

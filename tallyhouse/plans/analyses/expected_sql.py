@@ -6,6 +6,7 @@ from tallyhouse.functions.duckdb_sql import (
     local_day,
     number,
     period_start,
+    same_key,
     time,
     using,
 )
@@ -236,9 +237,9 @@ STATUS_TRANSITIONS = using(
 )
 
 TAG_GROUPS = f"""
-    SELECT shop_id, group_id, count(DISTINCT order_id) AS order_count,
+    SELECT shop_id, group_id, count(DISTINCT row(order_id)) AS order_count,
         count(DISTINCT tag_id) AS tag_count,
-        1 - count(DISTINCT order_id) FILTER (status IN (0, 6, 7)) / order_count AS closed_rate
+        1 - count(DISTINCT row(order_id)) FILTER (status IN (0, 6, 7)) / order_count AS closed_rate
     FROM (SELECT shop_id, order_id, status, unnest(tags_id) AS tag_id FROM ({golden.ORDERS}))
     LEFT JOIN ({golden.TAGS}) USING (shop_id, tag_id)
     GROUP BY shop_id, group_id"""
@@ -286,7 +287,8 @@ UNCONVERTED_MONEY = f"""
         count(*) AS row_count, sum(amount) AS amount
     FROM (
         SELECT 'sales' AS kind, date, currency, rate, list_sum([cod, transfer_money]) AS amount
-        FROM ({reports.ORDER_SALES}) JOIN ({golden.ORDERS}) USING (shop_id, order_id)
+        FROM ({reports.ORDER_SALES}) v
+        JOIN ({golden.ORDERS}) o ON {same_key("v", "o", "shop_id, order_id")}
         WHERE closed = 1 AND sales IS NULL
         UNION ALL
         SELECT 'spend', date, a.currency, NULL, sum(spend)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from tallyhouse.functions.duckdb_sql import TODAY, each, local_day, merged, time, using
+from tallyhouse.functions.duckdb_sql import TODAY, each, local_day, merged, same_key, time, using
 from tallyhouse.plans.loads import expected_sql as golden
 
 ACTIVE_ACCOUNTS = f"""
@@ -59,23 +59,26 @@ def _polled_at(end: str) -> str:
 
 
 _LAST_POLL = f"greatest({', '.join(map(_polled_at, ['2025-03-17', '2025-03-18', '2025-03-19']))})"
+_ORDER_KEY = "shop_id, order_id"
 POLLED_ORDERS = f"""
-    SELECT shop_id, order_id, status, updated_at, cod, marketer_id, p_utm_source, sent_time,
+    SELECT o.shop_id, o.order_id, status, updated_at, cod, marketer_id, p_utm_source, sent_time,
         receive_time, tags_id, last_run
-    FROM ({golden.orders(f"fetched_at <= '2025-03-16 15:00:00' OR {_LAST_POLL} IS NOT NULL")})
+    FROM ({golden.orders(f"fetched_at <= '2025-03-16 15:00:00' OR {_LAST_POLL} IS NOT NULL")}) o
     JOIN (
-        SELECT shop_id, id AS order_id, max({_LAST_POLL}) AS last_run
-        FROM pos_order_records r GROUP BY ALL) USING (shop_id, order_id)"""
+        SELECT nullif(shop_id, 'None') AS shop_id, nullif(id, 'None') AS order_id,
+            max({_LAST_POLL}) AS last_run
+        FROM pos_order_records r GROUP BY 1, 2) polled ON {same_key("o", "polled", _ORDER_KEY)}"""
 
 _PUNCTUAL = f"fetched_at <= {_UPDATED_AT} + INTERVAL 25 MINUTE"
 _BACKFILLED = f"{_UPDATED_AT} BETWEEN '2025-03-16 14:55:00' AND '2025-03-19 15:00:00'"
 _COMPARED = "shop_id, order_id, status, updated_at, cod, marketer_id, tags_id"
+_IS_STORED = same_key("r", "stored", _ORDER_KEY)
 BACKFILLED_ORDERS = using(
-    """
-    SELECT *, 'inserted' AS outcome FROM repaired ANTI JOIN stored USING (shop_id, order_id)
+    f"""
+    SELECT *, 'inserted' AS outcome FROM repaired r ANTI JOIN stored ON {_IS_STORED}
     UNION ALL SELECT *, 'unchanged' FROM (FROM repaired INTERSECT FROM stored)
     UNION ALL SELECT *, 'changed'
-    FROM (FROM repaired EXCEPT FROM stored) SEMI JOIN stored USING (shop_id, order_id)""",
+    FROM (FROM repaired EXCEPT FROM stored) r SEMI JOIN stored ON {_IS_STORED}""",
     stored=f"SELECT {_COMPARED} FROM ({golden.orders(_PUNCTUAL)})",
     repaired=f"SELECT {_COMPARED} FROM ({golden.orders(f'{_PUNCTUAL} OR {_BACKFILLED}')})",
 )
@@ -90,7 +93,10 @@ def _refreshed(
         f"""
     SELECT {shown}, CASE WHEN was_stored IS NULL THEN 'inserted'
                          WHEN is_taken THEN 'matched' ELSE 'kept' END AS outcome
-    FROM refreshed LEFT JOIN stored USING (ad_id, date) LEFT JOIN taken USING (ad_id, date)""",
+    FROM (
+        SELECT r.*, previous_spend, was_stored, is_taken FROM refreshed r
+        LEFT JOIN stored ON {same_key("r", "stored", "ad_id, date")}
+        LEFT JOIN taken ON {same_key("r", "taken", "ad_id, date")})""",
         active=f"SELECT account_id FROM ({ACTIVE_ACCOUNTS}) WHERE network = '{network}'",
         stored=f"""SELECT ad_id, date, spend AS previous_spend, true AS was_stored
             FROM ({table(is_stored)})""",
@@ -116,6 +122,7 @@ RAW_ORDERS = merged(
 )
 
 _WATCHED = "status cod note tags_id"
+_WITHOUT_PLACEHOLDERS = each(lambda text: f"nullif({text}, 'None')", "shop_id order_id note")
 _DIFFERS = " OR ".join(
     f"{name} IS NOT NULL AND {name} IS DISTINCT FROM lag({name} IGNORE NULLS) OVER versions"
     for name in _WATCHED.split()
@@ -126,9 +133,8 @@ ORDER_CHANGES = f"""
         arg_max(fetched_at, seq) FILTER (is_stamped) AS etl_timestamp
     FROM (
         SELECT *, row_number() OVER versions = 1 OR {_DIFFERS} AS is_stamped
-        FROM (SELECT DISTINCT * REPLACE (nullif(note, 'None') AS note)
-              FROM ({golden.order_versions()}))
-        JOIN (SELECT DISTINCT seq, fetched_at FROM pos_order_records) USING (seq)
+        FROM (SELECT DISTINCT * REPLACE ({_WITHOUT_PLACEHOLDERS})
+              FROM ({golden.order_versions(extra="fetched_at")}))
         WINDOW versions AS (PARTITION BY shop_id, order_id ORDER BY seq))
     GROUP BY shop_id, order_id"""
 

@@ -19,7 +19,7 @@ def _milestone(change: str) -> str:
     return time(f"[h.updated_at FOR h IN histories IF {change}][1]")
 
 
-def order_versions(where: str = "true") -> str:
+def order_versions(where: str = "true", extra: str = "") -> str:
     return f"""
     SELECT seq, shop_id, id AS order_id, status, status_name AS delivery_status, items AS product,
         order_currency, account, order_sources, order_sources_name, p_utm_source, pke_mkter, note,
@@ -43,12 +43,12 @@ def order_versions(where: str = "true") -> str:
         string_split(returned_reason_name, '/')[1] AS returned_reason,
         string_split(returned_reason_name, '/')[2] AS returned_reason_detail,
         marketer.fb_id AS marketer_id, marketer.email AS marketer_email,
-        marketer.name AS marketer_name
+        marketer.name AS marketer_name, {extra}
     FROM pos_order_records r WHERE {where}"""
 
 
-def orders(where: str = "true") -> str:
-    return merged(order_versions(where), "shop_id, order_id")
+def orders(where: str = "true", extra: str = "") -> str:
+    return merged(order_versions(where, extra), "shop_id, order_id")
 
 
 ORDERS = orders()
@@ -175,7 +175,9 @@ SOCIAL_ACCOUNTS = using(
              8: 'PENDING_SETTLEMENT', 9: 'IN_GRACE_PERIOD', 100: 'PENDING_CLOSURE', 101: 'CLOSED',
              201: 'ANY_ACTIVE', 202: 'ANY_CLOSED'}[account_status] AS status_name,
         disable_reason, timezone, user_tasks
-    FROM (SELECT *, if(id IN (FROM latest), listed_status, -1) AS account_status FROM listed)""",
+    FROM (
+        SELECT a.*, if(is_listed, listed_status, -1) AS account_status
+        FROM listed a LEFT JOIN latest ON a.id IS NOT DISTINCT FROM latest.id)""",
     listed=merged(
         """
     SELECT seq, id, team, name, currency, balance, account_status AS listed_status, disable_reason,
@@ -183,7 +185,9 @@ SOCIAL_ACCOUNTS = using(
     FROM fb_account_records QUALIFY seq = min(seq) OVER (PARTITION BY fetched_at, id)""",
         "id",
     ),
-    latest="SELECT id FROM fb_account_records QUALIFY fetched_at = max(fetched_at) OVER ()",
+    latest="""
+    SELECT DISTINCT nullif(id, 'None') AS id, true AS is_listed
+    FROM fb_account_records QUALIFY fetched_at = max(fetched_at) OVER ()""",
 )
 
 _PAGE_CANDIDATES = "if((body->>'data') IS NULL, [body], json_extract(body, '$.data[*]'))"
@@ -192,7 +196,8 @@ PAGES = using(
     reached=merged(
         f"""
     SELECT seq, team, r->>'id' AS page_id, r->>'name' AS page_name, r->>'category' AS category,
-        r->>'tasks' AS user_tasks, nullif((r->>'access_token') IS NOT NULL, false) has_access_token
+        nullif((r->'tasks')::VARCHAR, 'null') AS user_tasks,
+        nullif((r->>'access_token') IS NOT NULL, false) AS has_access_token
     FROM ({_records("fb_page_responses", _PAGE_CANDIDATES)}) WHERE page_id IS NOT NULL""",
         "team, page_id",
     ),

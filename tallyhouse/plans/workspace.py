@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.sql import literal
 from tallyhouse.operators.frames import extend, project
 from tallyhouse.operators.merge import CHANGED_AT, SEQ, SET_AT
 from tallyhouse.session import apply_defaults, run_together, scratch_folder
@@ -49,6 +51,9 @@ class Workspace:
     With a `warehouse`, jobs read the golden tables that loads have stored there. Without one the
     run is a trial on the landed data alone: it works in a new scratch folder and builds the golden
     tables that it needs.
+
+    With `since`, a UTC time, load jobs take only the records fetched from then on. That keeps a
+    frequent load from reading the feed's whole history, and never cuts a listing in two.
     """
 
     def __init__(
@@ -57,18 +62,20 @@ class Workspace:
         landing: str,
         warehouse: str | None = None,
         settings: Settings = SAMPLE_COMPANY,
+        since: datetime | None = None,
     ) -> None:
         apply_defaults(spark)
         self.spark = spark
         self.landing = landing
         self.settings = settings
+        self.since = since
         self.is_trial = warehouse is None
         self.warehouse = warehouse or scratch_folder(spark, "warehouse")
 
     @property
     def options(self) -> dict[str, Any]:
         """The options with which another job works on the same stored tables."""
-        return {"warehouse": self.warehouse, "settings": self.settings}
+        return {"warehouse": self.warehouse, "settings": self.settings, "since": self.since}
 
     def landed(self, feed: Feed) -> DataFrame:
         return feed.read(self.spark, self.landing)
@@ -118,8 +125,11 @@ class Workspace:
         upsert(self.table("quarantine", load.name), unusable, MergeRule(["seq"]))
 
     def run_load(self, load: Load, records: DataFrame | None = None) -> DataFrame:
-        """Load `records`, by default the whole feed, and return the golden table as stored."""
-        self.load(load, self.landed(load.feed) if records is None else records)
+        """Load `records`, by default the feed, and return the golden table as stored."""
+        records = self.landed(load.feed) if records is None else records
+        if self.since:
+            records = records.where(f"fetched_at >= {literal(self.since)}")
+        self.load(load, records)
         return load.visible(self.golden(load))
 
     def prepared(self, loads: Iterable[Load]) -> Workspace:

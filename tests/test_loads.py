@@ -64,6 +64,14 @@ def test_the_first_team_owns_an_account_and_a_lost_one_is_marked(spark, landing,
     assert list_accounts(3, {"id": "a", "team": "A"}) == [("A", 1, "ACTIVE")]
 
 
+def test_a_load_can_skip_what_was_fetched_earlier(spark, landing):
+    for day in (1, 2):
+        pull = {"record_id": f"r{day}", "fetched_at": datetime(2025, 3, day)}
+        landing.add(feeds.SETUP_SHEETS, [pull], sheet="departments")
+    loaded = sheets.departments_load(spark, landing.path, since=datetime(2025, 3, 2))
+    assert rows(loaded, "record_id") == [("r2",)]
+
+
 def test_insights_take_the_last_action_and_set_undated_records_aside(spark, landing, warehouse):
     likes = [{"action_type": "like", "value": value} for value in "12"]
     records = [
