@@ -84,7 +84,8 @@ def forecast_period(insights: DataFrame, start: date, lookback_days: int) -> Dat
     """Forecast the period that begins on `start` from the days before it alone."""
     examples = materialize(period_examples(insights, start, lookback_days))
     prior = {"running": FUNDING_PERIOD_DAYS[start.weekday()], "last_day": 0, "stopped": 0}
-    earlier = examples.where(f"start < {literal(start)}")
+    is_finite = "lookback_spend + actual_spend < double('inf')"
+    earlier = examples.where(f"start < {literal(start)} AND {is_finite}")
     weights = fit_least_absolute(earlier, "(actual_spend / lookback_spend)", prior)
     return project(
         examples.where(f"start = {literal(start)}"),

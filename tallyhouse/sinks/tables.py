@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
-from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.sql import quoted
 from tallyhouse.sinks.folders import Folder, Journal
 
-Day = date | None
+Day = str | None
+"""A date as Spark spells it. Dirty data can name years that Python's `date` cannot hold."""
+
 _WRITE_PREFIX = "write_id=v"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -134,4 +135,4 @@ class Table:
 
 def _day(folder: str) -> Day:
     value = folder.rsplit("=", 1)[1]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    return None if value == _NULL_PARTITION else value

@@ -72,7 +72,7 @@ def _upsert_movable_rows(
 
 
 def _days(rows: DataFrame, rule: MergeRule) -> set[Day]:
-    return {day for (day,) in rows.selectExpr(rule.partition_by).distinct().collect()}
+    return {day for (day,) in rows.selectExpr(f"string({rule.partition_by})").distinct().collect()}
 
 
 def replace_unless_empty(table: Table, records: DataFrame, rule: MergeRule) -> None:

@@ -23,5 +23,5 @@ def refresh_totals(
     if not totals.exists:
         totals.overwrite(summarise(source.read(days)), mark=source.version)
     elif days:
-        kept = totals.read().where(f"NOT {one_of('date', days)}")
+        kept = totals.read().where(f"NOT {one_of('string(date)', sorted(days))}")
         totals.overwrite(kept.union(summarise(source.read(days))), mark=source.version)

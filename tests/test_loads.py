@@ -37,6 +37,13 @@ def test_orders_take_milestones_in_list_order_and_keep_readable_values(spark, la
     assert rows(raw, "cod", "tags") == [("1.0.0", '[{"id":64}]')]
 
 
+def test_an_order_dated_at_the_end_of_time_can_still_be_updated(spark, landing, warehouse):
+    for version in ({"inserted_at": "9999-12-31T23:59:59"}, {"status": 3}):
+        landing.add(feeds.ORDER_RECORDS, [version], shop_id="1", id="7")
+        loaded = orders.pos_orders_load(spark, landing.path, warehouse=warehouse)
+    assert rows(loaded, "year(inserted_at)", "status") == [(9999, 3)]
+
+
 def test_sources_are_flagged_while_they_are_missing(spark, landing, warehouse):
     def list_sources(day, *ids):
         listing = [{"id": source_id} for source_id in ids]

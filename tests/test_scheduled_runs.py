@@ -1,6 +1,6 @@
 """Polls, restatements and the full refresh, also when they fail midway. All records are made up."""
 
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -85,7 +85,7 @@ def test_social_runs_take_their_days_of_active_accounts_and_leave_other_days_alo
     workspace = Workspace(spark, landing.path, warehouse)
     for load in (SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS):
         workspace.run_load(load)
-    oldest = workspace.golden_table(SOCIAL_INSIGHTS).read([date(2025, 3, 15)]).inputFiles()
+    oldest = workspace.golden_table(SOCIAL_INSIGHTS).read(["2025-03-15"]).inputFiles()
     landing.add(feeds.SOCIAL_INSIGHT_RECORDS, ad_days, spend="3")
 
     def restated_by(job):

@@ -105,11 +105,11 @@ def test_columns_may_be_missing_from_a_batch_or_new_in_it(spark, warehouse):
 def test_only_touched_days_are_rewritten_and_a_row_can_move(spark, warehouse):
     table = Table(spark, warehouse, "day")
     upsert(table, records(spark, (1, "stays", 1, MON), (1, "moves", 1, TUE)), BY_DAY)
-    monday = table.read([MON]).inputFiles()
+    monday = table.read([str(MON)]).inputFiles()
     upsert(table, records(spark, (2, "moves", None, WED)), BY_DAY)
     assert rows(table.read(), "k", "a", "day") == [("moves", 1, WED), ("stays", 1, MON)]
-    assert table.read([MON]).inputFiles() == monday
-    assert table.days_changed_since(1) == {TUE, WED}
+    assert table.read([str(MON)]).inputFiles() == monday
+    assert table.days_changed_since(1) == {str(TUE), str(WED)}
     assert [folder.rsplit("/", 1)[1] for folder in table.unused_folders()] == [f"day={TUE}"]
 
 
