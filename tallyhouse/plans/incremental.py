@@ -16,7 +16,7 @@ from tallyhouse.operators.batch_keys import BatchKeys
 from tallyhouse.operators.changes import count_changes
 from tallyhouse.operators.frames import project, without_placeholders
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merge import CHANGED_AT, SEQ
+from tallyhouse.operators.merge import CHANGED_AT, SEQ, SET_AT
 from tallyhouse.plans.loads.orders import ORDER_COLUMNS, ORDER_KEY, ORDERS
 from tallyhouse.plans.loads.search import INSIGHT_PATHS, SEARCH_ACCOUNTS, SEARCH_INSIGHTS
 from tallyhouse.plans.loads.social import SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
@@ -66,7 +66,7 @@ def poll_orders(
         start = datetime.fromisoformat(saved) - POLL_OVERLAP if saved else end - POLL_REACH
     landed_so_far = workspace.landed(ORDERS.feed).where(f"fetched_at <= {literal(end)}")
     _take_orders(workspace, landed_so_far, start, end)
-    return workspace.golden(ORDERS)
+    return workspace.golden(ORDERS).drop(SEQ, SET_AT)
 
 
 def backfill_orders(
@@ -76,7 +76,7 @@ def backfill_orders(
     workspace = Workspace(spark, landing, **options)
     end = end or utc_now()
     _take_orders(workspace, workspace.landed(ORDERS.feed), end - BACKFILL_REACH, end)
-    return workspace.golden(ORDERS)
+    return workspace.golden(ORDERS).drop(SEQ, SET_AT)
 
 
 def social_insights_of(workspace: Workspace, first_day: date, last_day: date) -> DataFrame:

@@ -86,6 +86,10 @@ class Journal:
         def is_missing(number: int) -> bool:
             return not self._folder.has(self._name(number))
 
+        if is_missing(1):
+            # The journal is new, or a retention rule has taken its oldest notes.
+            numbers = (int(name.removesuffix(".json")) for name in self._folder.names())
+            return max(numbers, default=0)
         beyond = next(2**power for power in count() if is_missing(2**power))
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 

@@ -19,10 +19,16 @@ from tallyhouse.streaming.totals import refresh_totals
 _SALES_STATE = MergeRule(ORDER_KEY, partition_by="order_date")
 
 
-def stream_orders(spark: SparkSession, landing: str, pace: Pace = Pace(), **options) -> DataFrame:
-    """Upsert newly landed order versions into the golden order table, and return it."""
+def stream_orders(
+    spark: SparkSession, landing: str, pace: Pace = Pace(), raw: bool = False, **options
+) -> DataFrame:
+    """Upsert newly landed order versions into the golden order table, and return it.
+
+    With `raw`, the raw table is kept current too.
+    """
     workspace = Workspace(spark, landing, **options)
-    follow(workspace, "orders", ORDERS.feed, partial(workspace.load_golden, ORDERS), pace)
+    load = workspace.load if raw else workspace.load_golden
+    follow(workspace, "orders", ORDERS.feed, partial(load, ORDERS), pace)
     return ORDERS.visible(project(workspace.golden(ORDERS), "*", last_seq=SEQ))
 
 

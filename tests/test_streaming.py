@@ -21,12 +21,13 @@ FILE_BY_FILE = Pace(bytes_per_batch=1)
 def test_a_late_order_version_fills_only_what_no_newer_one_has_set(spark, landing, warehouse):
     def deliver(*versions):
         landing.add(feeds.ORDER_RECORDS, versions, shop_id="1", id="7")
-        stored = orders.stream_orders(spark, landing.path, FILE_BY_FILE, warehouse=warehouse)
+        stored = orders.stream_orders(spark, landing.path, FILE_BY_FILE, True, warehouse=warehouse)
         return rows(stored, "status", "cod", "last_seq")
 
     assert deliver({"seq": 1, "cod": "1"}, {"seq": 3, "status": 3}) == [(3, 1.0, 3)]
     assert deliver({"seq": 2, "status": 2, "cod": "2"}, {"seq": 1, "cod": "1"}) == [(3, 2.0, 3)]
     workspace = Workspace(spark, landing.path, warehouse)
+    assert rows(workspace.raw_table(ORDERS).read(), "status", "cod") == [("3", "2")]
     version = workspace.golden_table(ORDERS).version
     orders.stream_orders(spark, landing.path, warehouse=warehouse)
     assert workspace.golden_table(ORDERS).version == version

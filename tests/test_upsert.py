@@ -78,6 +78,12 @@ def test_a_journal_finds_its_last_note(spark, warehouse):
         journal.add({"n": number + 1})
 
 
+def test_a_journal_whose_oldest_notes_have_expired_does_not_start_over(spark, tmp_path):
+    (tmp_path / "000000007.json").write_text('{"n": 7}')
+    journal = Journal(spark, str(tmp_path))
+    assert (journal.number, journal.last) == (7, {"n": 7})
+
+
 def test_the_audit_time_moves_only_when_a_value_changes(spark, warehouse):
     first, second = datetime(2025, 1, 1), datetime(2025, 1, 2)
     table = Table(spark, warehouse)
