@@ -6,6 +6,7 @@ dictionary. It needs no tokenizer and no features, so it works alike for any scr
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 
 import numpy as np
@@ -23,8 +24,12 @@ UNDETERMINED = "und"
 _EXCERPT_CHARACTERS = 256
 _CHUNK_BYTES = 1024
 """A long text soon becomes its own best dictionary, so it is compressed in chunks."""
-_LEVEL = 3
+_SHORTEST_CHUNK = 256
+"""Zstandard stores a few words uncompressed, whatever the dictionary, so those are padded."""
+_LEVEL = 6
 _LETTER = regex.compile(r"\p{L}")
+_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_MARKS = (string.digits + string.punctuation).encode()
 
 
 def train_language_dictionaries(
@@ -48,7 +53,7 @@ def train_language_dictionaries(
     rows = aggregate(chosen, ["lang"], content=joined).orderBy("lang").take(max_languages + 1)
     if len(rows) > max_languages:
         raise ValueError(f"column lang has more than {max_languages} values")
-    return {row.lang: row.content.encode() for row in rows}
+    return {row.lang: _plain(row.content) for row in rows}
 
 
 def identify_languages(
@@ -80,7 +85,7 @@ def _classify(texts: pa.Array, dictionaries: Mapping[str, bytes]) -> pa.Array:
     margins = np.zeros(len(strings))
     rows = [row for row, text in enumerate(strings) if _LETTER.search(text)]
     if rows and dictionaries:
-        chunked = [_chunks(strings[row].encode()) for row in rows]
+        chunked = [_chunks(_plain(strings[row])) for row in rows]
         sizes = np.array([_sizes(chunked, content) for content in (*dictionaries.values(), b"")])
         best, text = sizes[:-1].argmin(axis=0), np.arange(len(rows))
         least = sizes[best, text]
@@ -91,8 +96,14 @@ def _classify(texts: pa.Array, dictionaries: Mapping[str, bytes]) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["lang", "margin"])
 
 
+def _plain(text: str) -> bytes:
+    """The text without what tells nothing of its language: case, digits, punctuation and layout."""
+    return f" {text} ".lower().encode().translate(_SPACES, _MARKS)
+
+
 def _chunks(data: bytes) -> list[bytes]:
-    return [data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES)]
+    starts = range(0, len(data), _CHUNK_BYTES)
+    return [data[start : start + _CHUNK_BYTES].ljust(_SHORTEST_CHUNK, b"\0") for start in starts]
 
 
 def _sizes(chunked: list[list[bytes]], content: bytes) -> list[int]:

@@ -15,13 +15,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import literal, struct_of
+from tallyhouse.functions.sql import literal, one_of, struct_of
 from tallyhouse.llm.corpus import TEXT, labelled_sample, prepare, stored
 from tallyhouse.llm.logistic import LinearModel, fit_logistic
 from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.session import temporary_folder
 
-_WORDS = rf"split(lower({TEXT}), r'[^\p{{L}}\p{{M}}\p{{N}}]+')"
+_STEM_LENGTH = 5
+_WORDS = rf"array_distinct(split(lower({TEXT}), r'[^\p{{L}}\p{{M}}\p{{N}}]+'))"
+_TERMS = f"""flatten(transform({_WORDS}, word -> if(
+    length(word) < {_STEM_LENGTH}, array(word), array(word, left(word, {_STEM_LENGTH}) || '*')
+)))"""
+"""Each distinct word and its stem. Stems carry over to forms of a word that no example has."""
 
 # Common English words of abuse, by kind. They only sort texts that are already labelled as toxic.
 SEED_WORDS = {
@@ -52,7 +57,7 @@ class Chain:
             (earlier, link) -> concat(earlier, array(1 / (1 + exp(-{margin})))),
             done -> {struct_of({name: f"done[{n}]" for n, name in enumerate(self.links)})})"""
         # As the argument of a lambda, the text is split into words once for all links.
-        return f"transform(array({_term_numbers(_WORDS, self.terms)}), found -> {followed})[0]"
+        return f"transform(array({_term_numbers(_TERMS, self.terms)}), found -> {followed})[0]"
 
 
 def train_toxicity_chain(
@@ -70,8 +75,8 @@ def train_toxicity_chain(
     of the chain: an example has one if it has any label and one of the category's words.
 
     From at most `max_rows` documents (see `labelled_sample`), Spark picks the `max_terms` words
-    that tell most about any category; only their presence is collected for the fit. Without
-    examples every probability is 0.5.
+    and stems that tell most about any category; only their counts are collected for the fit.
+    Without examples every probability is 0.5.
     """
     seed_words = seed_words or {}
     names = [*seed_words, *categories]
@@ -80,19 +85,19 @@ def train_toxicity_chain(
     prepare(docs.sparkSession)
     sample = labelled_sample(docs, labels, categories, max_rows)
     seeded = ", ".join(
-        f"array_contains(labels, true) AND arrays_overlap(words, {_strings(seeds)})"
+        f"array_contains(labels, true) AND arrays_overlap(terms, {_strings(seeds)})"
         for seeds in seed_words.values()
     )
-    examples = project(sample, "doc_id", "labels", words=f"array_distinct({_WORDS})")
+    examples = project(sample, "doc_id", "labels", terms=_TERMS)
     with temporary_folder(docs.sparkSession, "toxicity") as folder:
         examples = stored(extend(examples, labels=f"concat(array({seeded}), labels)"), folder)
         terms = _telling_terms(examples, len(names), max_terms)
-        found = _term_numbers("words", terms)
+        found = _term_numbers("terms", terms)
         rows = sorted(project(examples, "doc_id", "labels", found=found).collect())
 
     features = np.zeros((len(rows), len(terms)), dtype=np.float32)
     for number, row in enumerate(rows):
-        features[number, row.found] = 1
+        features[number] = np.bincount(np.array(row.found, dtype=int), minlength=len(terms))
     targets = np.array([row.labels for row in rows], dtype=np.float64).reshape(-1, len(names))
     return Chain(terms, dict(zip(names, fit_chain(features, targets, folds))))
 
@@ -125,11 +130,11 @@ def fit_chain(features: np.ndarray, targets: np.ndarray, folds: int) -> list[Lin
 
 def _fit_link(features: np.ndarray, labels: np.ndarray) -> LinearModel:
     """The ridge shares weight among terms that occur together, so each also works alone."""
-    return fit_logistic(features, labels, lasso=0.2, ridge=0.05)
+    return fit_logistic(features, labels, lasso=0.02, ridge=0.2)
 
 
 def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list[str]:
-    """The words of at least two examples that are most over-represented in some category."""
+    """The terms of at least two examples that are most over-represented in some category."""
     tallies = {"total": "count(*)"} | {f"n{c}": f"count_if(labels[{c}])" for c in range(categories)}
     total, *positives = aggregate(examples, [], **tallies).first()
     shares = ((count + 0.5) / (total + 1) for count in positives)
@@ -137,9 +142,10 @@ def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list
         f"(n{c} - total * {share!r}D) / sqrt(total * {share * (1 - share)!r}D)"
         for c, share in enumerate(shares)
     )
-    counted = aggregate(project(examples, "labels", term="explode(words)"), ["term"], **tallies)
+    listed = project(examples, "labels", term="explode(array_distinct(terms))")
+    counted = aggregate(listed, ["term"], **tallies)
     ranked = extend(counted, deviation=f"array_max(array({deviations}))")
-    telling = ranked.where("term != '' AND total > 1 AND deviation > 1")
+    telling = ranked.where("term != '' AND total > 1 AND deviation > 3")
     return [row.term for row in telling.orderBy(F.desc("deviation"), "term").take(max_terms)]
 
 
@@ -151,8 +157,7 @@ def _doubles(values: np.ndarray) -> str:
     return f"cast(array({', '.join(f'{value!r}D' for value in values.tolist())}) AS array<double>)"
 
 
-def _term_numbers(words: str, terms: Sequence[str]) -> str:
-    """The positions in `terms` of those that are among `words`."""
-    known = _strings(terms)
-    number = f"int(array_position({known}, term)) - 1"
-    return f"transform(array_intersect({words}, {known}), term -> {number})"
+def _term_numbers(own: str, terms: Sequence[str]) -> str:
+    """For each of a text's `own` terms that is among `terms`, its position there."""
+    number = f"int(array_position({_strings(terms)}, term)) - 1"
+    return f"transform(filter({own}, term -> {one_of('term', terms)}), term -> {number})"
