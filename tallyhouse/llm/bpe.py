@@ -31,8 +31,8 @@ _SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_OPENERS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
-# Later characters are still being assigned, so libraries may disagree on what they are.
-_UNSETTLED_CHARACTER = r"[^\x{0}-\x{7FF}]"
+# Outside these full blocks characters are still being assigned, so libraries may disagree on them.
+_UNSETTLED_CHARACTER = r"[^\x{0}-\x{36F}\x{3A3}-\x{52F}]"
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -101,6 +101,7 @@ class Tokenizer:
         spaces = np.flatnonzero(is_space(content.data[:-1]))
         is_cut = np.zeros(len(content.data) + 1, dtype=bool)
         is_cut[spaces] = self._is_word_opener[content.data[spaces + 1]]
+        is_cut[content.bounds - 1] = False
         is_cut[content.bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = content.split_at(cuts).dictionary_encode()
