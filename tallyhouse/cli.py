@@ -14,19 +14,31 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tallyhouse.models import return_risk, spend_forecast
-from tallyhouse.plans import ad_hoc, database_sync, incremental, refresh, replays, upkeep, worklists
+from tallyhouse.plans import (
+    ad_hoc,
+    daily_runs,
+    database_sync,
+    deliveries,
+    incremental,
+    refresh,
+    replays,
+    worklists,
+)
 from tallyhouse.plans.analyses import (
     advertising,
     blind_spots,
     buyers,
     channels,
+    expenses,
     fulfilment,
+    products,
     quality,
+    references,
     targets,
     topups,
 )
-from tallyhouse.plans.loads.sheets import sheet_mapping_table
-from tallyhouse.plans.reports import daily, directories, sales, spend
+from tallyhouse.plans.loads import declared
+from tallyhouse.plans.reports import daily, directories, publishing, sales, spend
 from tallyhouse.session import build_session
 from tallyhouse.settings import Settings
 from tallyhouse.streaming import ads, orders, sheets
@@ -34,8 +46,10 @@ from tallyhouse.streaming.follow import Pace
 
 JOBS: Sequence[Callable[..., DataFrame]] = (
     refresh.warehouse_refresh,
-    *(step.job for step in (*refresh.LOAD_STEPS, *refresh.LATER_STEPS)),
-    sheet_mapping_table,
+    daily_runs.daily_run,
+    *(step.job for step in refresh.STEPS),
+    declared.sheet_mapping_table,
+    declared.keyed_sheet_tables,
     incremental.poll_orders,
     incremental.backfill_orders,
     incremental.refresh_social_insights,
@@ -46,6 +60,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     ads.stream_account_spend,
     ads.stream_status_changes,
     sheets.stream_sheet_cells,
+    publishing.publish_sheets,
+    publishing.publish_sheets_in_local_time,
     daily.leader_reports_publish,
     directories.sheet_request_bodies,
     worklists.worklist_accounts,
@@ -72,7 +88,11 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     fulfilment.order_tag_summary,
     channels.source_tree_roots,
     buyers.buyer_identity_groups,
+    buyers.buyer_cohort_retention,
     buyers.approx_distinct_buyers,
+    products.product_demand_weekly,
+    expenses.expense_by_team,
+    references.broken_references,
     quality.response_validation,
     quality.order_value_audit,
     quality.validity_conflicts,
@@ -85,8 +105,12 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     ad_hoc.run_sql,
     ad_hoc.orders_by_region,
     database_sync.database_sync,
-    upkeep.land_page_files,
-    upkeep.unused_folders,
+    deliveries.outline_order_pages,
+    deliveries.outline_insight_pages,
+    deliveries.outline_sheet_pages,
+    deliveries.land_page_files,
+    deliveries.ingest_page_files,
+    replays.replay_daily_runs,
     replays.replay_order_polls,
     replays.replay_order_backfill,
     replays.replay_social_refresh,
@@ -114,9 +138,9 @@ def utc_time(text: str) -> datetime:
 # How the parameters that only some jobs have are read; all others are text or switches.
 OPTION_TYPES: dict[str, tuple[Callable[[str], Any], str]] = {
     **dict.fromkeys(("start", "end"), (utc_time, "TIME")),
-    **dict.fromkeys(("days", "scored_days", "top"), (int, "N")),
-    **dict.fromkeys(("jobs", "columns"), (comma_list, "A,B")),
-    **dict.fromkeys(("mapping", "properties"), (json_file, "JSON_FILE")),
+    **dict.fromkeys(("days", "scored_days", "top", "zone_hours", "key_length"), (int, "N")),
+    **dict.fromkeys(("jobs", "columns", "key", "feeds"), (comma_list, "A,B")),
+    **dict.fromkeys(("mapping", "tables", "properties"), (json_file, "JSON_FILE")),
     "period_start": (date.fromisoformat, "DAY"),
     "parameters": (json.loads, "JSON"),
     "pace": (lambda interval: Pace(every=interval), "INTERVAL"),

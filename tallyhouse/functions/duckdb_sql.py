@@ -77,6 +77,10 @@ def period_start(date: str) -> str:
     return f"({date} - [0, 1, 0, 1, 0, 1, 2][isodow({date})])"
 
 
+def loose(name: str) -> str:
+    return f"rtrim(lower(strip_accents({name})), ' ')"
+
+
 def json_object(text: str) -> str:
     """The text as JSON if it is an object, else null."""
     value = f"TRY_CAST({text} AS JSON)"

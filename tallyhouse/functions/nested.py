@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from tallyhouse.functions.sql import literal
 
+_JAVA_DOUBLE = r"^-?\d\.\d+E(-1?\d|1?\d|2[0-7])$"
+
 
 def _step(segment: str | int) -> str:
     if isinstance(segment, int):
@@ -26,10 +28,29 @@ def _wrapped(json: str) -> str:
     return f"""concat('[{{"value":', {json}, '}}]')"""
 
 
+def is_single_value(text: str) -> str:
+    """Whether a text that is valid as the value of a member is not followed by further members."""
+    return f"json_array_length(concat('[', {text}, ']')) = 1"
+
+
 def valid_json(text: str) -> str:
     """The text if all of it is valid JSON, else null. The readers below are more lenient."""
     # Spark stops reading after the first JSON value; the brackets around it expose trailing junk.
-    return f"if(try_parse_json({_wrapped(text)}) IS NULL, NULL, {text})"
+    parses = f"try_parse_json({_wrapped(text)}) IS NOT NULL"
+    return f"if({parses} AND {is_single_value(text)}, {text}, NULL)"
+
+
+def _in_digits(text: str, json: str) -> str:
+    """Spark prints a large or tiny fraction as `1.2E7`; spell it out, unless it was a string."""
+    exact = ", ".join(f"string(try_cast({text} AS decimal(38, {scale})))" for scale in (37, 10))
+    digits = rf"regexp_replace(coalesce({exact}), r'(?<=\d)0+$', '')"
+    was_string = f"""contains({json}, concat('"', {text}, '"'))"""
+    return f"if({text} RLIKE {literal(_JAVA_DOUBLE)} AND NOT {was_string}, {digits}, {text})"
+
+
+def with_digits(members: str, json: str) -> str:
+    """A map of texts that was read from `json`, with every number in plain digits."""
+    return f"transform_values({members}, (_, _text) -> {_in_digits('_text', json)})"
 
 
 def json_at(json: str, *path: str | int) -> str:
@@ -42,23 +63,32 @@ def text_at(json: str, *path: str | int) -> str:
     """A string as it is, a number as its digits, a list or an object as JSON text."""
     if isinstance(path[-1], int):
         return f"get({texts_at(json, *path[:-1])}, {path[-1]})"
-    return f"get_json_object({json}, {literal('$' + ''.join(map(_step, path)))})"
+    found = f"get_json_object({json}, {literal('$' + ''.join(map(_step, path)))})"
+    return f"{_each_in_digits(f'array({found})', json)}[0]"
 
 
 def texts_at(json: str, *path: str | int) -> str:
     """The elements of a list, each as `text_at` gives it."""
+    return _each_in_digits(_elements(json, *path), json)
+
+
+def _elements(json: str, *path: str | int) -> str:
     return f"from_json({json_at(json, *path)}, 'array<string>')"
 
 
+def _each_in_digits(texts: str, json: str) -> str:
+    return f"transform({texts}, _text -> {_in_digits('_text', json)})"
+
+
 def members_of(json: str) -> str:
     """The members of an object in their written order, each as `text_at` gives it."""
-    return f"from_json({json}, 'map<string, string>')"
+    return with_digits(f"from_json({json}, 'map<string, string>')", json)
 
 
 def objects_at(json: str, *path: str | int) -> str:
     """The elements of a list as JSON text, with null for those that are not objects."""
     shapes = f"from_json({json_at(json, *path)}, 'array<variant>')"
-    return _only_objects(texts_at(json, *path), shapes)
+    return _only_objects(_elements(json, *path), shapes)
 
 
 def member_objects(json: str, members: str) -> str:

@@ -53,6 +53,11 @@ def iso_time_between(text: str, start: datetime, end: datetime) -> str:
     return f"({_may_start_with_day(text, first, last)} AND {exact})"
 
 
+def may_be_on_or_after(text: str, local_day: date) -> str:
+    """A filter that reaches the scan, and passes every date or time text from a local day on."""
+    return f"({text} >= '{local_day - timedelta(days=2)}' OR startswith({text}, ' '))"
+
+
 def _may_start_with_day(text: str, first: date, last: date) -> str:
     """Plain comparisons, unlike parsing, reach the Parquet scan and let it skip old files."""
     in_range = f"{text} >= '{first}' AND {text} < '{last + timedelta(days=1)}'"
@@ -87,9 +92,9 @@ def midnight(day: str, utc_offset_hours: int = 0) -> str:
     return local_time(start, -utc_offset_hours) if utc_offset_hours else start
 
 
-def epoch_ms(day: str) -> str:
-    """A date as the epoch milliseconds of its 00:00 UTC, the form in which sheets take dates."""
-    return f"(unix_date({day}) * {MS_PER_DAY}L)"
+def epoch_ms(day: str, utc_offset_hours: int = 0) -> str:
+    """A date as the epoch milliseconds of its midnight in a zone, which is how sheets take dates."""
+    return f"(unix_date({day}) * {MS_PER_DAY}L - ({utc_offset_hours * MS_PER_DAY // 24:d}))"
 
 
 def hours_between(start: str, end: str) -> str:

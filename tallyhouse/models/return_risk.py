@@ -110,9 +110,10 @@ def return_risk_model(
 
     scored = ReturnRiskModel.load(spark, path).score(shipped.where(f"NOT {is_older}"))
     table = workspace.table("summaries", "return_risk")
-    table.overwrite(scored.selectExpr(*ORDER_KEY, "label", "risk"), mark={"model": path})
+    table.overwrite(scored.selectExpr(*ORDER_KEY, "label", "risk"))
+    table.folder.write_note("_model.json", {"path": path})
     scores = table.read()
     quality = score_quality(scores)
-    Folder(spark, path).add_note("quality.json", quality)
+    Folder(spark, path).write_note("quality.json", quality)
     log.info("return risk model %s: %s", path, quality)
     return scores

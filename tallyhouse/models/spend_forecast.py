@@ -8,6 +8,7 @@ weekday. All amounts are divided by the account's look-back spend, so currencies
 from __future__ import annotations
 
 import logging
+import math
 from datetime import date, timedelta
 
 import numpy as np
@@ -24,7 +25,8 @@ log = logging.getLogger(__name__)
 
 Weights = dict[str, float]
 
-FIT_PASSES = 6
+TOLERANCE = 1e-4
+"""The fit ends when a pass lowers its error by less than this share."""
 SMALLEST_RESIDUAL = 0.01
 """Keeps an example that is already fitted exactly from getting an endless weight."""
 
@@ -70,14 +72,18 @@ def fit_least_absolute(examples: DataFrame, target: str, prior: Weights) -> Weig
     prior counts like one example per feature, and is the answer when there are no examples.
     """
     names, weights, start = list(prior), prior, np.array(list(prior.values()))
-    for _ in range(FIT_PASSES):
-        trust = f"1 / greatest(abs({target} - {weighted_sum(weights)}), {SMALLEST_RESIDUAL})"
-        sums = [f"coalesce(sum({trust} * {a} * {b}), 0)" for a in names for b in [*names, target]]
-        moments = np.array(examples.selectExpr(*sums).first()).reshape(len(names), -1)
+    last_error = math.inf
+    while True:
+        residual = f"abs({target} - {weighted_sum(weights)})"
+        trust = f"1 / greatest({residual}, {SMALLEST_RESIDUAL})"
+        terms = [residual, *(f"{trust} * {a} * {b}" for a in names for b in [*names, target])]
+        error, *sums = examples.selectExpr(*(f"coalesce(sum({t}), 0)" for t in terms)).first()
+        if not error < (1 - TOLERANCE) * last_error:
+            return weights
+        last_error, moments = error, np.array(sums).reshape(len(names), -1)
         solved = np.linalg.solve(moments[:, :-1] + np.eye(len(names)), moments[:, -1] + start)
         # Rounding keeps the order in which tasks add up from showing in the result.
         weights = dict(zip(names, solved.round(4).tolist()))
-    return weights
 
 
 def forecast_period(insights: DataFrame, start: date, lookback_days: int) -> DataFrame:
@@ -122,5 +128,6 @@ def funding_spend_forecast(
     errors = forecast_errors(forecasts, FUNDING_PERIOD_DAYS[start.weekday()] / days)
     log.info("spend forecast for %s: %s", start, errors)
     table = workspace.table("summaries", "spend_forecast")
-    table.overwrite(forecasts, mark={"period_start": start.isoformat(), **errors})
+    table.overwrite(forecasts)
+    table.folder.write_note("_errors.json", {"period_start": start.isoformat(), **errors})
     return table.read()

@@ -1,4 +1,4 @@
-"""Keeping the stored rows that a small batch does not touch out of the shuffle."""
+"""Telling the stored rows that a batch touches from those that it spares."""
 
 from __future__ import annotations
 
@@ -6,35 +6,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.sql import quoted
+from tallyhouse.operators.frames import aggregate
 from tallyhouse.operators.joins import lookup
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-MIN_SPARED_ROWS = 100_000
-"""Sparing fewer rows than this does not pay for reading the stored rows twice."""
 _BYTES_PER_HASHED_ROW = 64
 
 
 class BatchKeys:
-    """The keys of a batch of records. They are measured, and broadcast only if they are small."""
-
-    def __init__(self, records: DataFrame, key: Sequence[str]) -> None:
-        size = f"octet_length(concat_ws('', {', '.join(key)})) + {_BYTES_PER_HASHED_ROW}"
-        self.count, total = records.selectExpr("count(*)", f"coalesce(sum({size}), 0)").first()
-        self._can_broadcast = total <= MAX_BROADCAST_BYTES
-        keys = records.selectExpr(*key).distinct()
-        self._keys = keys.hint("broadcast") if self._can_broadcast else keys
+    """The keys of a batch of records. They are measured, and broadcast only if they are small.
+
+    The same pass finds `parts`, the distinct pairs of the expressions `bucket` and `value`, and the
+    range of each text key per bucket. Null key values match each other.
+    """
+
+    def __init__(self, records: DataFrame, key: Sequence[str], bucket: str, value: str) -> None:
+        columns = list(map(quoted, key))
+        texts = [quoted(name) for name, kind in records.dtypes if name in key and kind == "string"]
+        joined = ", ".join(f"string({column})" for column in columns)
+        ranges = ", ".join(f"array(hex(min({text})), hex(max({text})))" for text in texts)
+        buckets = aggregate(
+            records,
+            [f"{bucket} AS _bucket"],
+            values=f"collect_set(array({value}))",
+            size=f"sum(octet_length(concat_ws('', {joined})) + {_BYTES_PER_HASHED_ROW})",
+            ranges=f"array({ranges})",
+        ).collect()
+        self.parts = {(row[0], value) for row in buckets for (value,) in row["values"]}
+        within = (" AND ".join(["true", *map(_between, texts, row["ranges"])]) for row in buckets)
+        self._in_range = " OR ".join(["false", *within])
+        self._key, self._keys = key, records.select(*columns).distinct()
+        if sum(row["size"] for row in buckets) <= MAX_BROADCAST_BYTES:
+            self._keys = self._keys.hint("broadcast")
 
     def touched(self, stored: DataFrame) -> DataFrame:
-        return self._join(stored, "semi")
+        """The rows with a key of the batch; the ranges let the scan skip other files."""
+        return lookup(stored.where(self._in_range), self._keys, self._key, "semi", nulls_match=True)
 
-    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows to merge with the batch, and those that can be copied as they are.
+    def spared(self, stored: DataFrame) -> DataFrame:
+        return lookup(stored, self._keys, self._key, "anti", nulls_match=True)
 
-        For a large batch, or a small table, all rows are to be merged.
-        """
-        if self._can_broadcast and stored.count() - self.count >= MIN_SPARED_ROWS:
-            return self.touched(stored), self._join(stored, "anti")
-        return stored, stored.where("false")
 
-    def _join(self, stored: DataFrame, how: str) -> DataFrame:
-        return lookup(stored, self._keys, self._keys.columns, how, nulls_match=True)
+def _between(text: str, ends: Sequence[str | None]) -> str:
+    low, high = (f"string(X'{end or ''}')" for end in ends)
+    return f"({text} IS NULL OR {text} >= {low} AND {text} <= {high})"

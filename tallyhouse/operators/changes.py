@@ -24,26 +24,20 @@ def with_previous(
     return extend(found, **{name: f"{name}.value" for name in ranked})
 
 
-def count_changes(stored: DataFrame | None, records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Apply records one by one on top of an earlier result, counting those that change a value.
+def count_changes(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Apply each key's records one by one, counting those that change a value.
 
-    Records have the key, `SEQ`, their time in `CHANGED_AT` and value columns. The result has one
-    row per key with its final values, `change_count` and the time of the last change, or else of
-    the insert. Batches must come in landing order; a record that was already applied is ignored.
+    Records have the key, `SEQ`, their time in `CHANGED_AT` and value columns; equal ones count
+    once. The result has one row per key with its final values, `change_count` and the time of the
+    last change, or else of the insert.
     """
     values = [name for name in records.columns if name not in (*key, SEQ, CHANGED_AT)]
-    rows = extend(records, change_count="0L", is_new="true", applied="bigint(NULL)")
-    if stored is not None:
-        rows = rows.unionByName(extend(stored, is_new="false", applied=SEQ))
-    replayed = with_previous(rows, key, ["is_new", SEQ], [*values, SEQ, "applied"])
-
     is_first = f"previous_{SEQ} IS NULL"
     differs = " OR ".join(f"{v} IS NOT NULL AND NOT {v} <=> previous_{v}" for v in values)
     return aggregate(
-        replayed.where(f"previous_applied IS NULL OR {SEQ} > previous_applied"),
+        with_previous(records, key, [SEQ], [*values, SEQ]),
         key,
         **{name: f"max_by({name}, if({name} IS NULL, NULL, {SEQ}))" for name in values},
-        change_count=f"sum(if({is_first}, change_count, int({differs})))",
+        change_count=f"count_if(NOT {is_first} AND ({differs}))",
         **{CHANGED_AT: f"max_by({CHANGED_AT}, if({is_first} OR {differs}, {SEQ}, NULL))"},
-        **{SEQ: f"max({SEQ})"},
     )

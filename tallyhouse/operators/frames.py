@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.nested import json_text
+from tallyhouse.functions.nested import is_single_value, json_text, with_digits
 from tallyhouse.functions.sql import Value, literal, quoted, struct_of
 from tallyhouse.functions.text import null_if
 
@@ -73,20 +73,16 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     Where that is not a valid object, both columns are null.
     """
-    parsed = with_parsed_json(rows, text, name, "map<string, string>")
-    return extend(parsed, **{text: f"if({name} IS NULL, NULL, {text})"})
-
-
-def with_parsed_json(rows: DataFrame, text: str, name: str, data_type: str) -> DataFrame:
-    """Add column `name`: the JSON in `text`, null unless all of it is valid and of `data_type`."""
     # Spark stops reading after the first JSON value; the member behind it exposes trailing junk.
-    wrapped = f"""concat('{{"value":', {text}, ',"complete":true}}')"""
-    schema = literal(f"value {data_type}, complete boolean, fault string")
+    single = f"if({is_single_value(text)}, {text}, NULL)"
+    wrapped = f"""concat('{{"value":', {single}, ',"complete":true}}')"""
+    schema = literal("value map<string, string>, complete boolean, fault string")
     options = (
         "map('columnNameOfCorruptRecord', 'fault',"
         " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     )
+    members = with_digits("if(_read.complete AND _read.fault IS NULL, _read.value, NULL)", text)
+    parsed = f"transform(array(from_json({wrapped}, {schema}, {options})), _read -> {members})"
     # Filters are not pushed through a generator, so each text is parsed exactly once.
-    parsed = f"explode_outer(array(from_json({wrapped}, {schema}, {options}))) AS _parsed"
-    value = "if(_parsed.complete AND _parsed.fault IS NULL, _parsed.value, NULL)"
-    return project(rows.selectExpr("*", parsed), "* EXCEPT (_parsed)", **{name: value})
+    with_members = project(rows, "*", **{name: f"explode_outer({parsed})"})
+    return extend(with_members, **{text: f"if({name} IS NULL, NULL, {text})"})

@@ -1,6 +1,7 @@
 """Connected components and tree roots, each in a number of passes that grows with log(size).
 
 Every pass is stored in shared scratch space: plans stay short, and a lost executor loses no pass.
+Only the result is kept afterwards.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.frames import aggregate, project
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import materialize
+from tallyhouse.session import freeing_steps, materialize, step_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,6 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Todor, "In-database connected component analysis", 2020). Nodes that only have an edge to
     themselves are left out.
     """
+    result = step_folder(edges.sparkSession)
+    with freeing_steps():
+        return materialize(_contracted(edges), result)
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not (edges := materialize(_simple_edges(edges))).isEmpty():
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
@@ -54,6 +61,12 @@ def tree_roots(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     Both are null for a node that lies on or leads into a circle. Every pass doubles the distance
     that a node has looked up, so a pass that finds no further root leaves only such nodes.
     """
+    result = step_folder(nodes.sparkSession)
+    with freeing_steps():
+        return materialize(_climbed(nodes, scope), result)
+
+
+def _climbed(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     parents = project(nodes, *scope, parent_id="id", has_parent="true")
     state = materialize(
         project(

@@ -1,12 +1,12 @@
 """Running aggregates and batch numbers that stay parallel when one group is huge.
 
-A window sends a whole group to one task. Here a large group is cut into slices: each slice runs its
+A window sends a whole group to one task. Here the rows are cut into slices: each slice runs its
 own window, and a second window over one summary row per slice carries the totals across.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,50 +15,53 @@ from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
 
-MAX_WINDOW_ROWS = 100_000
-
 # How the total of the earlier slices and the running value within a slice add up.
 _COMBINE = {"max": "greatest({}, {})", "sum": "coalesce({}, 0) + coalesce({}, 0)"}
 
 
 def with_earlier_max(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    columns: Mapping[str, str],
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Mapping[str, str]
 ) -> DataFrame:
-    """Add `columns`: the greatest value of each expression over the key's earlier rows.
+    """The distinct rows with `columns`: the greatest of each expression over the key's earlier rows.
 
-    Slicing costs extra shuffles, so it is done only when a count finds a key with more than
-    `max_window_rows` rows. Rows that tie in `order` must be copies that the caller can do without:
-    slicing drops them, as it cannot spread them.
+    Equal rows count once, as no slicing could spread very many copies of one.
     """
-    if aggregate(rows, key, _rows="count(*)").where(f"_rows > {max_window_rows}").isEmpty():
-        earlier = _earlier_rows(key, order)
-        return extend(rows, **{name: f"max({value}) {earlier}" for name, value in columns.items()})
-    ranges = rows.distinct().repartitionByRange(_shuffle_partitions(rows), *key, *order)
-    # Range bounds are sampled, so the slices are stored before they are read twice.
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    sliced = _in_ranges(rows.distinct(), [*key, *order])
     return _scan_slices(sliced, key, order, "max", columns)
 
 
-def in_batches(rows: DataFrame, key: Sequence[str], item: str, size: int) -> DataFrame:
+def in_batches(
+    rows: DataFrame,
+    key: Sequence[str],
+    item: str,
+    size: int,
+    order: Sequence[str] = (),
+    descending: Collection[str] = (),
+) -> DataFrame:
     """Pack each key's values of column `item` into lists of `size`; only the last may be shorter.
 
-    Returns the key, `batch_no` (from 0, without gaps) and `items`. Items are sliced by their hash,
-    so a retried task puts each item in the same batch again.
+    Returns the key, `batch_no` (from 0, without gaps) and `items`. Items follow the columns in
+    `order` within and across batches. Without any they are sliced by their hash, which saves a sort.
     """
-    slices = _shuffle_partitions(rows)
-    sliced = project(rows, *key, item, _slice=f"pmod(xxhash64({item}), {slices})")
-    numbered = _scan_slices(sliced, key, [item], "sum", {"_position": "1"})
+    if order:
+        sliced = _in_ranges(rows, [*key, *order, item], descending)
+    else:
+        sliced = extend(rows, _slice=f"pmod(xxhash64({item}), {_shuffle_partitions(rows)})")
+    sorting = [f"{name} DESC" if name in descending else name for name in (*order, item)]
     return aggregate(
-        numbered,
+        _scan_slices(sliced, key, sorting, "sum", {"_position": "1"}),
         [*key, f"int(_position div {size}) AS batch_no"],
-        items=f"sort_array(collect_list({item}))",
+        items=f"sort_array(collect_list(struct(_position, {item}))).{item}",
     )
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str], descending: Collection[str] = ()) -> DataFrame:
+    """Add `_slice`. Range bounds are sampled, so the slices are stored before they are read twice."""
+    columns = [F.desc(name) if name in descending else F.asc(name) for name in order]
+    ranges = rows.repartitionByRange(*columns)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
 def _scan_slices(
     sliced: DataFrame,
     key: Sequence[str],

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.merge import SEQ, SET_AT
 from tallyhouse.plans.refresh import LOAD_JOBS
 from tallyhouse.plans.workspace import Workspace
+from tallyhouse.sinks.folders import Folder
 
 ORDERS_BY_REGION_AND_STATUS = """
     SELECT region, delivery_status, count(*) AS order_count, count(DISTINCT shop_id) AS shop_count
@@ -24,13 +27,20 @@ ORDERS_BY_REGION_AND_STATUS = """
 def query_golden(workspace: Workspace, statement: str, parameters: Mapping[str, Any]) -> DataFrame:
     """Run a statement in which golden tables go by their names and `:name` marks a parameter.
 
-    Parameters are bound as values. Only tables whose names occur are opened, as temporary views.
+    Parameters are bound as values. Only tables whose names occur are opened, as temporary views
+    that are dropped again once the statement is resolved.
     """
-    words = set(re.findall(r"\w+", statement.lower()))
-    for load in LOAD_JOBS:
-        if load.name in words and (workspace.is_trial or workspace.golden_table(load).exists):
-            workspace.golden(load).drop(SEQ, SET_AT).createOrReplaceTempView(load.name)
-    return workspace.spark.sql(statement, args=dict(parameters))
+    spark, words = workspace.spark, set(re.findall(r"\w+", statement.lower()))
+    loads = {load.name: load for load in LOAD_JOBS}
+    stored = Folder(spark, workspace.warehouse).names("golden")
+    with ExitStack() as views:
+        for name in {*stored, *(loads if workspace.is_trial else ())}:
+            if name.lower() in words:
+                load = loads.get(name)
+                rows = workspace.golden(load) if load else workspace.table("golden", name).read()
+                rows.drop(SEQ, SET_AT).createTempView(quoted(name))
+                views.callback(spark.catalog.dropTempView, name)
+        return spark.sql(statement, args=dict(parameters))
 
 
 def run_sql(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.numbers import cost_ratio
 from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.loads.lookups import ADS, ADSETS
+from tallyhouse.plans.loads.lookups import ADS, ADSETS, CREATIVES
 from tallyhouse.plans.loads.post_links import linked_creatives
 from tallyhouse.plans.loads.search import SEARCH_INSIGHTS
 from tallyhouse.plans.loads.sheets import RATES, UTM_LINKS
@@ -92,7 +92,8 @@ def adset_budget_pacing(spark: SparkSession, landing: str, **options) -> DataFra
 
 def utm_link_return(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Set the ad spend behind each tracking link against the orders and sales that it brought."""
-    workspace = Workspace(spark, landing, **options)
+    read_repeatedly = (SOCIAL_INSIGHTS, ADS, CREATIVES, RATES)
+    workspace = Workspace(spark, landing, **options).prepared(read_repeatedly)
     golden = workspace.golden
     social_spend = social_spend_by_link(
         golden(SOCIAL_INSIGHTS),

@@ -6,51 +6,80 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.numbers import number
 from tallyhouse.functions.sql import literal
-from tallyhouse.functions.times import hours_between, iso_time
+from tallyhouse.functions.times import hours_between, iso_date, iso_time
 from tallyhouse.operators.frames import aggregate, extend, project
+from tallyhouse.operators.merge import last_rows
 from tallyhouse.plans.incremental import BACKFILL_REACH, POLL_REACH
-from tallyhouse.plans.loads.orders import ORDERS
+from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS
 from tallyhouse.plans.loads.sheets import RATES
 from tallyhouse.plans.loads.social import SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
 from tallyhouse.plans.reports.sales import sales_of, team_sales_of
-from tallyhouse.plans.reports.spend import per_account_day, social_spend_in_vnd
+from tallyhouse.plans.reports.spend import social_spend_in_vnd
 from tallyhouse.plans.workspace import Workspace
 
 _WHY_UNCONVERTED = """CASE WHEN currency IS NULL THEN 'no currency'
     WHEN rate IS NULL THEN 'no rate' ELSE 'missing amount' END"""
 
 
+def ad_days_without_spend(records: DataFrame) -> DataFrame:
+    """The ad days of which no landed record has a readable spend; the golden table lacks them."""
+    dated = project(records, "*", date=iso_date("date_start")).where("date IS NOT NULL")
+    ad_days = aggregate(
+        dated,
+        ["ad_id", "date"],
+        account_id="max_by(account_id, seq)",
+        spend=f"max({number('spend')})",
+    )
+    return ad_days.where("spend IS NULL")
+
+
 def money_without_value(
-    valued: DataFrame, insights: DataFrame, accounts: DataFrame, rates: DataFrame
+    valued: DataFrame, ad_days: DataFrame, accounts: DataFrame, rates: DataFrame
 ) -> DataFrame:
-    """Closed orders and account days of social-ad spend that come to no amount in VND.
+    """The closed orders and the ad days that come to no amount in VND by any of their rates.
 
-    `valued` must carry `cod` and `transfer_money`. `amount` is what is known, as it was delivered.
+    `valued` must carry `cod` and `transfer_money`. `row_count` counts orders for the kind `sales`
+    and ad days for `spend`, each once. `amount` is what is known of them, as it was delivered.
     """
     shared = ("date", "currency", "rate")
-    orders = project(
-        valued.where("closed = 1 AND sales IS NULL").distinct(),
+    orders = last_rows(valued.where("closed = 1"), ORDER_KEY, _most_complete("sales"))
+    lost_sales = project(
+        orders.where("sales IS NULL"),
         *shared,
         kind="'sales'",
+        row_count="1L",
         amount="coalesce(cod + transfer_money, cod, transfer_money)",
     )
-    spend = social_spend_in_vnd(extend(per_account_day(insights), amount="spend"), accounts, rates)
-    account_days = project(spend.where("spend IS NULL"), *shared, kind="'spend'", amount="amount")
+    grain = ["account_id", "date", "has_amount"]
+    marked = extend(ad_days, has_amount="spend IS NOT NULL")
+    totals = aggregate(marked, grain, row_count="count(*)", amount="sum(spend)", spend="sum(spend)")
+    spend = last_rows(social_spend_in_vnd(totals, accounts, rates), grain, _most_complete("spend"))
+    lost_spend = extend(spend.where("spend IS NULL"), kind="'spend'").select(*lost_sales.columns)
     return aggregate(
-        orders.union(account_days),
+        lost_sales.union(lost_spend),
         ["kind", "date", "currency", f"{_WHY_UNCONVERTED} AS reason"],
-        row_count="count(*)",
+        row_count="sum(row_count)",
         amount="sum(amount)",
     )
 
 
+def _most_complete(value: str) -> str:
+    """Orders the rows that several rates or shop entries make of one amount."""
+    return f"struct({value} IS NOT NULL, rate IS NOT NULL, currency)"
+
+
 def version_lateness(records: DataFrame) -> DataFrame:
-    """Per shop, its order versions by which scheduled run reaches back far enough for them."""
+    """Per shop, its order versions by which scheduled run reaches back far enough for them.
+
+    A version is an order with one `updated_at`, and is as late as the first fetch that had it.
+    """
     poll, backfill = (literal(reach / timedelta(hours=1)) for reach in (POLL_REACH, BACKFILL_REACH))
     delay = hours_between(iso_time("updated_at"), "fetched_at")
+    versions = aggregate(records, ["shop_id", "id", "updated_at"], fetched_at="min(fetched_at)")
     return aggregate(
-        project(records, "seq", "shop_id", hours=delay).distinct(),
+        project(versions, "shop_id", hours=delay),
         ["shop_id"],
         versions="count(*)",
         in_time_for_poll=f"count_if(hours <= {poll})",
@@ -62,24 +91,32 @@ def version_lateness(records: DataFrame) -> DataFrame:
 
 
 def overruled_claims(attributed: DataFrame) -> DataFrame:
-    """Closed sales that went to one team although a weaker route named another."""
+    """Closed sales that went to one team although a weaker route named another.
+
+    An order counts once per rival, at its greatest value, however many sheet rows make the claim.
+    """
+    dispute = ["team", "route", "rival_team", "rival_route"]
     claims = attributed.where("closed = 1").selectExpr(
-        *("team", "route", "sales", "weight"),
-        "stack(2, owner_team, 'owner', marketer_team, 'marketer') AS (rival_team, rival_route)",
+        "*", "stack(2, owner_team, 'owner', marketer_team, 'marketer') AS (rival_team, rival_route)"
     )
-    return aggregate(
+    orders = aggregate(
         claims.where("rival_team != team"),
-        ["team", "route", "rival_team", "rival_route"],
-        order_count="sum(weight)",
-        sales="sum(sales * weight)",
+        [*dispute, "order_id", "date", "region"],
+        sales="max(sales)",
     )
+    return aggregate(orders, dispute, order_count="count(*)", sales="sum(sales)")
 
 
 def unconverted_money(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Show, per day, currency and reason, the sales and spend that the reports count as nothing."""
     workspace = Workspace(spark, landing, **options)
-    spend_tables = map(workspace.golden, (SOCIAL_INSIGHTS, SOCIAL_ACCOUNTS, RATES))
-    return money_without_value(sales_of(workspace, ["cod", "transfer_money"]), *spend_tables)
+    blank = ad_days_without_spend(workspace.landed(SOCIAL_INSIGHTS.feed))
+    return money_without_value(
+        sales_of(workspace, ["cod", "transfer_money"]),
+        workspace.golden(SOCIAL_INSIGHTS).select(*blank.columns).union(blank),
+        workspace.golden(SOCIAL_ACCOUNTS),
+        workspace.golden(RATES),
+    )
 
 
 def order_version_lateness(spark: SparkSession, landing: str, **options) -> DataFrame:

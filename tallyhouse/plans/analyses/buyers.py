@@ -11,6 +11,7 @@ from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS
+from tallyhouse.plans.reports.sales import sales_of
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.session import materialize
 
@@ -69,6 +70,41 @@ def buyer_groups(identities: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(valued: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per week of first purchase and week since then: who bought, and the sales per buyer so far.
+
+    A closed order counts once, at its greatest value. Purchases are totalled per buyer and week
+    first, so both windows hold one row per week however much a buyer orders.
+    """
+    purchases = aggregate(
+        valued.where("closed = 1"),
+        [*ORDER_KEY, f"{week_start('date')} AS week"],
+        sales="coalesce(max(sales), 0)",
+    )
+    weekly = aggregate(
+        lookup(purchases, buyers, ORDER_KEY, "inner", nulls_match=True),
+        ["buyer_seq", "week"],
+        order_count="count(*)",
+        sales="sum(sales)",
+    )
+    cohorts = aggregate(
+        extend(weekly, cohort_week="min(week) OVER (PARTITION BY buyer_seq)"),
+        ["cohort_week", "int(datediff(week, cohort_week) div 7) AS week_no"],
+        active_buyers="count(*)",
+        order_count="sum(order_count)",
+        sales="sum(sales)",
+    )
+    so_far = "OVER (PARTITION BY cohort_week ORDER BY week_no)"
+    size = f"first_value(active_buyers) {so_far}"
+    return project(
+        cohorts,
+        *("cohort_week", "week_no", f"{size} AS cohort_buyers"),
+        *("active_buyers", "order_count", "sales"),
+        retention=f"active_buyers / {size}",
+        sales_per_buyer_to_date=f"sum(sales) {so_far} / {size}",
+    )
+
+
 def weekly_buyer_sketches(orders: DataFrame) -> DataFrame:
     """Per shop and week, the orders that have a phone and a HyperLogLog sketch of those phones."""
     week = week_start("order_date")
@@ -102,6 +138,13 @@ def buyer_identity_groups(spark: SparkSession, landing: str, **options) -> DataF
     return buyer_groups(order_identities(Workspace(spark, landing, **options).landed(ORDERS.feed)))
 
 
+def buyer_cohort_retention(spark: SparkSession, landing: str, **options) -> DataFrame:
+    """Follow buyers from the week of their first purchase, to see how many of them buy again."""
+    workspace = Workspace(spark, landing, **options)
+    buyers = buyer_groups(order_identities(workspace.landed(ORDERS.feed)))
+    return cohort_retention(sales_of(workspace), buyers)
+
+
 def approx_distinct_buyers(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Store a combinable summary of buyers per shop and week, and estimate distinct buyers."""
     workspace = Workspace(spark, landing, **options)

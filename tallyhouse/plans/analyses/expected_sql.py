@@ -4,11 +4,13 @@ from tallyhouse.functions.duckdb_sql import (
     day,
     json_object,
     local_day,
+    loose,
     number,
     period_start,
     same_key,
     time,
     using,
+    whole,
 )
 from tallyhouse.plans.loads import expected_sql as golden
 from tallyhouse.plans.reports import expected_sql as reports
@@ -90,16 +92,11 @@ RESTATEMENT_DRIFT = using(
     FROM fb_insight_records""",
 )
 
-
-def _loose(name: str) -> str:
-    return f"rtrim(lower(strip_accents({name})), ' ')"
-
-
 TOPUP_MATCHES = f"""
     SELECT request_no, account_name, if(count(name) = 1, max(id), NULL) AS account_id,
         count(name)::INT AS match_count, coalesce(bool_or(name = account_name), false) AS is_exact
     FROM ({golden.TOPUP_APPROVALS})
-    LEFT JOIN ({golden.SOCIAL_ACCOUNTS}) ON {_loose("name")} = {_loose("account_name")}
+    LEFT JOIN ({golden.SOCIAL_ACCOUNTS}) ON {loose("name")} = {loose("account_name")}
     GROUP BY request_no, account_name"""
 
 FUNDING_BALANCE = using(
@@ -281,22 +278,34 @@ BUYER_GROUPS = using(
     ties="SELECT DISTINCT x.mark AS a, y.mark AS b FROM marks x JOIN marks y USING (first_seq)",
 )
 
-UNCONVERTED_MONEY = f"""
+UNCONVERTED_MONEY = using(
+    f"""
     SELECT kind, date, currency,
-        if(currency IS NULL, 'no currency', if(rate IS NULL, 'no rate', 'missing amount')) reason,
+        if(currency IS NULL, 'no currency', if(has_rate, 'missing amount', 'no rate')) AS reason,
         count(*) AS row_count, sum(amount) AS amount
     FROM (
-        SELECT 'sales' AS kind, date, currency, rate, list_sum([cod, transfer_money]) AS amount
+        SELECT 'sales' AS kind, date, currency, rate IS NOT NULL AS has_rate,
+            list_sum([cod, transfer_money]) AS amount
         FROM ({reports.ORDER_SALES}) v
         JOIN ({golden.ORDERS}) o ON {same_key("v", "o", "shop_id, order_id")}
-        WHERE closed = 1 AND sales IS NULL
+        WHERE closed = 1 WINDOW own AS (PARTITION BY v.shop_id, v.order_id)
+        QUALIFY count(sales) OVER own = 0
+            AND row_number() OVER (own ORDER BY has_rate DESC, currency DESC NULLS LAST) = 1
         UNION ALL
-        SELECT 'spend', date, a.currency, NULL, sum(spend)
-        FROM ({golden.SOCIAL_INSIGHTS}) LEFT JOIN ({golden.SOCIAL_ACCOUNTS}) a ON a.id = account_id
-        LEFT JOIN (SELECT DISTINCT * EXCLUDE (record_id) FROM ({golden.RATES})) r
-            ON r.currency = a.currency AND from_at <= date AND date < until_at
-        WHERE exchange_rate_to_vnd IS NULL GROUP BY account_id, date, a.currency, from_at, until_at)
-    GROUP BY ALL"""
+        SELECT 'spend', date, currency, has_rate, amount FROM priced
+        WHERE amount IS NULL OR NOT has_rate)
+    GROUP BY ALL""",
+    ad_days=f"""
+    SELECT account_id, date, spend AS amount FROM ({golden.SOCIAL_INSIGHTS})
+    UNION ALL
+    SELECT arg_max(account_id, seq), {day("date_start")} AS date, NULL FROM fb_insight_records
+    WHERE date IS NOT NULL GROUP BY ad_id, date HAVING count({number("spend")}) = 0""",
+    priced=f"""
+    SELECT date, a.currency, amount, EXISTS (
+        FROM ({golden.RATES}) r WHERE r.currency = a.currency
+            AND from_at <= date AND date < until_at AND exchange_rate_to_vnd IS NOT NULL) has_rate
+    FROM ad_days LEFT JOIN ({golden.SOCIAL_ACCOUNTS}) a ON a.id = account_id""",
+)
 
 VERSION_LATENESS = f"""
     SELECT shop_id, count(*) AS versions, count(*) FILTER (minutes <= 25) AS in_time_for_poll,
@@ -304,14 +313,99 @@ VERSION_LATENESS = f"""
         count(*) FILTER (minutes > 4325) AS too_late, count(*) - count(minutes) AS undated,
         max(minutes) / 60 AS max_delay_hours
     FROM (
-        SELECT DISTINCT seq, shop_id, epoch(fetched_at - {time("updated_at")}) / 60 AS minutes
-        FROM pos_order_records)
+        SELECT shop_id, epoch(min(fetched_at) - {time("updated_at")}) / 60 AS minutes
+        FROM pos_order_records GROUP BY shop_id, id, updated_at)
     GROUP BY shop_id"""
 
 ATTRIBUTION_DISPUTES = f"""
     SELECT team, route, rival_team, rival_route, count(*) AS order_count, sum(sales) AS sales
     FROM (
-        SELECT *, unnest([owner_team, marketer_team]) AS rival_team,
-            unnest(['owner', 'marketer']) AS rival_route
-        FROM ({reports.ORDER_CLAIMS}))
-    WHERE closed = 1 AND rival_team != team GROUP BY ALL"""
+        SELECT order_id, date, region, team, route, rival_team, rival_route, max(sales) AS sales
+        FROM (
+            SELECT *, unnest([owner_team, marketer_team]) AS rival_team,
+                unnest(['owner', 'marketer']) AS rival_route
+            FROM ({reports.ORDER_CLAIMS}))
+        WHERE closed = 1 AND rival_team != team GROUP BY ALL)
+    GROUP BY ALL"""
+
+MONTHLY_EXPENSES = f"""
+    SELECT team, date_trunc('month', {local_day("date")})::DATE AS month, currency,
+        count(*) AS request_count, count(*) - count(amount) AS without_amount, sum(amount) AS amount
+    FROM (
+        SELECT * FROM ({golden.EXPENSE_APPROVALS}) WHERE status = 'Approved'
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY request_no, if(request_no IS NULL, record_id, NULL)
+            ORDER BY date DESC NULLS LAST, record_id DESC NULLS LAST, assignee NULLS LAST))
+    GROUP BY ALL"""
+
+WEEKLY_DEMAND = f"""
+    SELECT *, rank() OVER (PARTITION BY shop_id, week_start ORDER BY units_sold DESC)::INT units_rank
+    FROM (
+        SELECT shop_id, date_trunc('week', {local_day("inserted_at")})::DATE AS week_start,
+            line->>'sku' AS sku, min(line->>'name') AS product_name,
+            count(DISTINCT row(order_id)) AS order_count,
+            count(DISTINCT row(order_id)) FILTER (closed) AS closed_orders,
+            count(DISTINCT row(order_id)) FILTER (returned) AS returned_orders,
+            coalesce(sum({whole("(line->>'quantity')")}) FILTER (closed), 0)::BIGINT AS units_sold
+        FROM (
+            SELECT *, coalesce(status NOT IN (0, 6, 7), true) AS closed,
+                returned_time IS NOT NULL OR partial_return_time IS NOT NULL AS returned,
+                unnest(json_extract(TRY_CAST(product AS JSON), '$[*]')) AS line
+            FROM ({golden.ORDERS}) WHERE inserted_at IS NOT NULL AND NOT list_contains(tags_id, 64))
+        WHERE json_type(line) = 'OBJECT' GROUP BY ALL)"""
+
+COHORT_RETENTION = using(
+    """
+    SELECT cohort_week, week_no, first_value(active_buyers) OVER so_far AS cohort_buyers,
+        active_buyers, order_count, sales, active_buyers / cohort_buyers AS retention,
+        sum(sales) OVER so_far / cohort_buyers AS sales_per_buyer_to_date
+    FROM (
+        SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_no,
+            count(DISTINCT buyer_seq) AS active_buyers, count(*) AS order_count, sum(paid) AS sales
+        FROM (SELECT *, min(week) OVER (PARTITION BY buyer_seq) AS cohort_week FROM purchases)
+        GROUP BY ALL)
+    WINDOW so_far AS (PARTITION BY cohort_week ORDER BY week_no)""",
+    purchases=f"""
+    SELECT v.shop_id, v.order_id, buyer_seq, date_trunc('week', date)::DATE AS week,
+        coalesce(max(sales), 0) AS paid
+    FROM ({reports.ORDER_SALES}) v
+    JOIN ({BUYER_GROUPS}) b ON {same_key("v", "b", "shop_id, order_id")}
+    WHERE closed = 1 GROUP BY ALL""",
+)
+
+
+def _unmatched(job: str, column: str, partners: str) -> str:
+    return f"""
+    SELECT '{job}' AS job, '{column}' AS column_name, value, row_count, min(known) AS loose_match
+    FROM (SELECT {column} AS value, count(*) AS row_count FROM {job} GROUP BY ALL)
+    LEFT JOIN (SELECT {partners}) p(known) ON {loose("known")} = {loose("value")}
+    WHERE value IS NOT NULL GROUP BY value, row_count HAVING count(*) FILTER (known = value) = 0"""
+
+
+_TEAM_JOBS = ("fb_accounts", "gg_accounts", "marketers", "source_owners", "utm_links")
+UNMATCHED_VALUES = using(
+    " UNION ALL ".join(
+        [
+            _unmatched("pos_orders_load", "shop_id", "shop_id FROM shops_load"),
+            _unmatched("pos_orders_load", "order_currency", "currency FROM rates"),
+            _unmatched("pos_orders_load", "marketer_id", "marketer_id FROM marketers_load"),
+            _unmatched("pos_orders_load", "p_utm_source", "utm_source FROM utm_links_load"),
+            _unmatched("fb_insights_load", "account_id", "id FROM fb_accounts_load"),
+            _unmatched("gg_insights_load", "account_id", "id::VARCHAR FROM gg_accounts_load"),
+            _unmatched("fb_accounts_load", "currency", "currency FROM rates"),
+            _unmatched("shops_load", "currency", "currency FROM rates"),
+            *(_unmatched(f"{job}_load", "team", "team FROM regions") for job in _TEAM_JOBS),
+        ]
+    ),
+    pos_orders_load=golden.ORDERS,
+    fb_insights_load=golden.SOCIAL_INSIGHTS,
+    gg_insights_load=golden.SEARCH_INSIGHTS,
+    fb_accounts_load=golden.SOCIAL_ACCOUNTS,
+    gg_accounts_load=golden.SEARCH_ACCOUNTS,
+    shops_load=golden.SHOPS,
+    marketers_load=golden.MARKETERS,
+    source_owners_load=golden.SOURCE_OWNERS,
+    utm_links_load=golden.UTM_LINKS,
+    rates=golden.RATES,
+    regions=golden.TEAM_REGIONS,
+)

@@ -141,7 +141,9 @@ def response_validation(spark: SparkSession, landing: str, **options) -> DataFra
     verdicts = materialize(reduce(DataFrame.union, per_feed))
     unusable = verdicts.where("verdict IN ('unreadable', 'error')").drop("record_count")
     counts = sorted(verdicts.groupBy("source_table", "verdict").count().collect())
-    workspace.table("quarantine", "responses").overwrite(unusable, mark={"counts": counts})
+    quarantine = workspace.table("quarantine", "responses")
+    quarantine.overwrite(unusable)
+    quarantine.folder.write_note("_counts.json", counts)
     for counted in counts:
         log.info("%s: %s: %d responses", *counted)
     return verdicts.selectExpr("source_table", "seq", "verdict", "record_count")

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.names import loose_name
 from tallyhouse.functions.times import funding_period_start, local_day
 from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.operators.joins import lookup
@@ -16,20 +14,6 @@ from tallyhouse.plans.workspace import Workspace
 from tallyhouse.settings import Settings
 
 
-def loose_name(column: str) -> Column:
-    """A name without case, accents and trailing spaces.
-
-    Spark's accent-blind collations also equate different letters, such as d and đ, and it has no
-    Unicode decomposition of its own, so that one step runs in Arrow.
-    """
-
-    @F.arrow_udf("string")
-    def decomposed(names: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(names, "NFD")
-
-    return F.rtrim(F.lower(F.regexp_replace(decomposed(column), r"\p{M}", "")))
-
-
 def with_matched_account(topups: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add how many accounts match the typed name and, if only one does, its id and currency.
 

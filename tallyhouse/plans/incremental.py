@@ -1,6 +1,6 @@
 """Scheduled runs that bring existing tables up to date from a slice of the landed records.
 
-Slices overlap on purpose. The upsert absorbs the repeats and rewrites only the days it touches.
+Slices overlap on purpose. The upsert absorbs the repeats and rewrites only the parts it touches.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import iso_date_between, iso_time_between
-from tallyhouse.operators.batch_keys import BatchKeys
 from tallyhouse.operators.changes import count_changes
 from tallyhouse.operators.frames import project, without_placeholders
 from tallyhouse.operators.joins import lookup
@@ -21,31 +20,51 @@ from tallyhouse.plans.loads.orders import ORDER_COLUMNS, ORDER_KEY, ORDERS
 from tallyhouse.plans.loads.search import INSIGHT_PATHS, SEARCH_ACCOUNTS, SEARCH_INSIGHTS
 from tallyhouse.plans.loads.social import SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
 from tallyhouse.plans.worklists import active_search_accounts, active_social_accounts
-from tallyhouse.plans.workspace import Workspace
-from tallyhouse.sinks.folders import Journal
+from tallyhouse.plans.workspace import Load, Workspace
+from tallyhouse.session import freeing_steps, materialize
+from tallyhouse.sinks.folders import Folder
 from tallyhouse.sinks.tables import Table
-from tallyhouse.sinks.upsert import MergeRule, replace_unless_empty, utc_now
+from tallyhouse.sinks.upsert import MergeRule, rederive, replace_unless_empty, utc_now
 
 POLL_OVERLAP = timedelta(minutes=5)
 POLL_REACH = timedelta(minutes=20) + POLL_OVERLAP
 BACKFILL_REACH = timedelta(days=3) + POLL_OVERLAP
 WATCHED_ORDER_COLUMNS = ("status", "cod", "note", "tags_id")
+_CURSOR_NOTE = "cursor.json"
 
 Slice = Callable[[Workspace], DataFrame]
 """Picks the landed records that one scheduled run takes."""
 
 
-def order_cursor(workspace: Workspace) -> Journal:
-    """Each note holds the `end` of a finished order run."""
-    return Journal(workspace.spark, workspace.path("state", "order_cursor"))
+def order_cursor(workspace: Workspace) -> datetime | None:
+    """The end of the last finished order run."""
+    saved = _poll_state(workspace).read_note(_CURSOR_NOTE)
+    return saved and datetime.fromisoformat(saved["end"])
 
 
-def _take_orders(workspace: Workspace, records: DataFrame, start: datetime, end: datetime) -> None:
+def move_order_cursor(workspace: Workspace, end: datetime) -> None:
+    _poll_state(workspace).write_note(_CURSOR_NOTE, {"end": end.isoformat()})
+
+
+def _poll_state(workspace: Workspace) -> Folder:
+    return Folder(workspace.spark, workspace.path("state", "order_polls"))
+
+
+def load_slice(workspace: Workspace, load: Load, records: DataFrame, **stamp: str) -> DataFrame:
+    """Pick `records` out of their feed once, upsert them and return the golden table."""
+    with freeing_steps():
+        workspace.load(load, materialize(records), **stamp)
+    return workspace.golden(load).drop(SEQ, SET_AT)
+
+
+def _take_orders(
+    workspace: Workspace, records: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
     """Upsert the versions updated in a range; the cursor moves once both tables are written."""
-    cursor = order_cursor(workspace)
     taken = records.where(iso_time_between("updated_at", start, end))
-    workspace.load(ORDERS, taken, last_run=literal(end))
-    cursor.add({"end": end.isoformat()})
+    orders = load_slice(workspace, ORDERS, taken, last_run=literal(end))
+    move_order_cursor(workspace, end)
+    return orders
 
 
 def poll_orders(
@@ -62,11 +81,10 @@ def poll_orders(
     workspace = Workspace(spark, landing, **options)
     end = end or utc_now()
     if start is None:
-        saved = order_cursor(workspace).last.get("end")
-        start = datetime.fromisoformat(saved) - POLL_OVERLAP if saved else end - POLL_REACH
+        saved = order_cursor(workspace)
+        start = saved - POLL_OVERLAP if saved else end - POLL_REACH
     landed_so_far = workspace.landed(ORDERS.feed).where(f"fetched_at <= {literal(end)}")
-    _take_orders(workspace, landed_so_far, start, end)
-    return workspace.golden(ORDERS).drop(SEQ, SET_AT)
+    return _take_orders(workspace, landed_so_far, start, end)
 
 
 def backfill_orders(
@@ -75,8 +93,7 @@ def backfill_orders(
     """Upsert the last days' orders again, to catch versions that landed after their poll."""
     workspace = Workspace(spark, landing, **options)
     end = end or utc_now()
-    _take_orders(workspace, workspace.landed(ORDERS.feed), end - BACKFILL_REACH, end)
-    return workspace.golden(ORDERS).drop(SEQ, SET_AT)
+    return _take_orders(workspace, workspace.landed(ORDERS.feed), end - BACKFILL_REACH, end)
 
 
 def social_insights_of(workspace: Workspace, first_day: date, last_day: date) -> DataFrame:
@@ -107,32 +124,33 @@ def search_insights_of_today(workspace: Workspace) -> DataFrame:
 def refresh_social_insights(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Upsert today's social-ad metrics of the active accounts."""
     workspace = Workspace(spark, landing, **options)
-    return workspace.run_load(SOCIAL_INSIGHTS, social_insights_of_today(workspace))
+    return load_slice(workspace, SOCIAL_INSIGHTS, social_insights_of_today(workspace))
 
 
 def restate_social_insights(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Upsert the social-ad metrics of the days before today, which the network keeps correcting."""
     workspace = Workspace(spark, landing, **options)
-    return workspace.run_load(SOCIAL_INSIGHTS, social_insights_to_restate(workspace))
+    return load_slice(workspace, SOCIAL_INSIGHTS, social_insights_to_restate(workspace))
 
 
 def refresh_search_insights(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Upsert today's search-ad metrics of the enabled client accounts."""
     workspace = Workspace(spark, landing, **options)
-    return workspace.run_load(SEARCH_INSIGHTS, search_insights_of_today(workspace))
+    return load_slice(workspace, SEARCH_INSIGHTS, search_insights_of_today(workspace))
 
 
 def stamp_order_changes(workspace: Workspace, records: DataFrame) -> Table:
-    """Upsert the watched order values, with how often and when they last really changed."""
-    table = workspace.table("golden", "pos_order_changes")
+    """Upsert the watched order values, with how often and when they last really changed.
+
+    A late version can fall between two that were counted, so the watched values of all are kept.
+    """
+    table = workspace.table("golden", "pos_order_changes", bucket_by=ORDER_KEY)
+    versions = workspace.table("state", "watched_order_versions", bucket_by=ORDER_KEY)
     columns = {name: ORDER_COLUMNS[name] for name in (*ORDER_KEY, *WATCHED_ORDER_COLUMNS)}
     stamps = {SEQ: "seq", CHANGED_AT: "fetched_at"}
-    batch = without_placeholders(project(records, **columns, **stamps))
-    if table.exists:
-        touched, spared = BatchKeys(batch, ORDER_KEY).split(table.read())
-        table.overwrite(count_changes(touched, batch, ORDER_KEY).unionByName(spared))
-    else:
-        table.overwrite(count_changes(None, batch, ORDER_KEY))
+    with freeing_steps():
+        batch = materialize(without_placeholders(project(records, **columns, **stamps)))
+        rederive(table, versions, batch, lambda known: count_changes(known, ORDER_KEY))
     return table
 
 

@@ -5,6 +5,7 @@ from tallyhouse.functions.duckdb_sql import (
     each,
     json_object,
     local_day,
+    loose,
     merged,
     ms_time,
     number,
@@ -436,3 +437,21 @@ SPEND_ENTRIES = merged(
     FROM {pulls("work_sheets", "manual_spend")}""",
     "record_id",
 )
+
+
+def _loosely_keyed(name: str, source: str, label: str, date: str, amount: str, key: str) -> str:
+    return f"""
+    SELECT '{name}' AS table_name, arg_min(label, seq) AS label, arg_max(day, seq) AS date,
+        arg_max(amount, seq) AS amount, arg_max(nullif(record_id, 'None'), seq) AS record_id
+    FROM (
+        SELECT seq, record_id, nullif({cell(label)}, 'None') AS label, {ms_time(cell(date))} AS day,
+            {number(cell(amount))} AS amount, {loose("label")} AS loose_label
+        FROM {source})
+    GROUP BY {key}"""
+
+
+_GOALS = (pulls("setup_sheets", "team_targets"), "Team", "Ngày", "KPI Doanh số")
+_TOPUPS = (pulls("work_sheets", "topup_approvals"), "Tên TK chạy Ads", "Ngày nạp", "Số tiền thực nạp")
+GOALS_AND_TOPUPS = f"""
+    {_loosely_keyed("team_goals", *_GOALS, key="loose_label, day")}
+    UNION ALL {_loosely_keyed("account_topups", *_TOPUPS, key="loose_label")}"""

@@ -38,7 +38,7 @@ def _lookup_load(
         objects = as_delivered(responses, settings)
         return interpret(extend(objects, account_id=with_prefix("account_id", "act_")), kind)
 
-    rule = MergeRule([f"{kind}_id"])
+    rule = MergeRule([f"{kind}_id"], bucket_by=[f"{kind}_id"])
     return Load(name, LOOKUP_RESPONSES, typed, rule, as_delivered, rule)
 
 

@@ -91,11 +91,12 @@ ORDERS = Load(
     name="pos_orders",
     feed=ORDER_RECORDS,
     typed=typed_orders,
-    golden=MergeRule(ORDER_KEY, partition_by="order_date", greatest=["last_run"]),
+    golden=MergeRule(ORDER_KEY, "order_date", bucket_by=["shop_id"], greatest=["last_run"]),
     as_delivered=raw_orders,
-    raw=MergeRule(["shop_id", "id"], partition_by="order_date"),
+    raw=MergeRule(["shop_id", "id"], "order_date", bucket_by=["shop_id"]),
     helpers=["order_date", "last_run"],
     reported=[*ORDER_KEY, *SALES_COLUMNS, *ORIGIN_COLUMNS],
+    dated_by="inserted_at",
 )
 
 

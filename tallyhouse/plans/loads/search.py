@@ -106,6 +106,7 @@ SEARCH_INSIGHTS = Load(
     raw=MergeRule(["ad_id", "date", "day"], partition_by="day"),
     unusable=_HAS_NO_KEY,
     reported=["ad_id", "date", "account_id", "spend"],
+    dated_by=INSIGHT_PATHS["date"],
 )
 
 

@@ -55,13 +55,17 @@ def sheet_load(
         records = project(rows, "record_id", **columns, **{SEQ: "seq"}).to(schema)
         return records.withColumnRenamed("record_id", id_column)
 
+    def rule(columns: Sequence[str]) -> MergeRule:
+        # Work sheets grow with the business; the others stay small.
+        return MergeRule(columns, bucket_by=columns if feed is WORK_SHEETS else (), audited=True)
+
     return Load(
         name=name or sheet,
         feed=feed,
         typed=lambda pulls, settings: adjust(mapped(pulls, settings, typed=True), settings),
-        golden=MergeRule(key or [id_column], audited=True),
+        golden=rule(key or [id_column]),
         as_delivered=lambda pulls, settings: mapped(pulls, settings, typed=False),
-        raw=MergeRule([id_column], audited=True) if keep_raw else None,
+        raw=rule([id_column]) if keep_raw else None,
     )
 
 
@@ -258,28 +262,6 @@ MANUAL_SPEND = sheet_load(
     adjust=_date_in_local_time,
 )
 
-SPEND_ENTRY_MAPPING = {
-    "serial_at": Cell("Serial day", "serial_day"),
-    "spend_whole": Cell("Chi phí", "whole"),
-    "employee_id": Cell("Nhân sự", "person_id"),
-    "second_email": Cell(["Nhân sự", 1, "email"]),
-    "creator": Cell("Người tạo.id", "as_person"),
-    "remark": Cell(None),
-}
-
-
-def sheet_mapping_table(
-    spark: SparkSession,
-    landing: str,
-    sheet: str = "manual_spend",
-    mapping: Mapping[str, Any] = SPEND_ENTRY_MAPPING,
-    table: str = "manual_spend_entries",
-    **options,
-) -> DataFrame:
-    """Create and fill a typed table for any work sheet from a mapping of paths and kinds."""
-    load = sheet_load(WORK_SHEETS, sheet, mapping, name=table)
-    return Workspace(spark, landing, **options).run_load(load)
-
 
 def exchange_rates_load(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Load the dated exchange rates to VND."""

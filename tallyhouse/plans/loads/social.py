@@ -130,6 +130,7 @@ SOCIAL_INSIGHTS = Load(
     raw=MergeRule(["ad_id", "date_start", "day"], partition_by="day"),
     unusable=f"{iso_date('date_start')} IS NULL",
     reported=["ad_id", "date", "account_id", "spend", "campaign_name", "adset_name", "ad_name"],
+    dated_by="date_start",
 )
 SOCIAL_ACCOUNTS = Load(
     name="fb_ad_accounts",

@@ -76,8 +76,8 @@ class Step:
 
 _ALL_SHEETS = [SETUP_SHEETS, WORK_SHEETS]
 LOAD_STEPS = [Step(job, feeds=[load.feed]) for load, job in LOAD_JOBS.items()]
-LATER_STEPS = [
-    Step(post_links.fb_post_links_fill, post_links.POST_LINK_TABLES, [POST_RECORDS]),
+LINK_STEP = Step(post_links.fb_post_links_fill, post_links.POST_LINK_TABLES, [POST_RECORDS])
+REPORT_STEPS = [
     Step(daily.daily_overview, daily.DAILY_TABLES),
     Step(daily.daily_by_market, daily.DAILY_TABLES),
     Step(daily.daily_by_team, daily.TEAM_TABLES),
@@ -89,6 +89,9 @@ LATER_STEPS = [
     Step(pages.unlinked_pages, pages.UNLINKED_TABLES),
     Step(pages.resigned_owner_sources, pages.RESIGNED_TABLES),
 ]
+STAGES = [LOAD_STEPS, [LINK_STEP], REPORT_STEPS]
+"""The steps of a stage run side by side, so none may write a table that another reads."""
+STEPS = [step for stage in STAGES for step in stage]
 
 
 class RefreshFailed(RuntimeError):
@@ -136,10 +139,9 @@ def warehouse_refresh(
 
 
 def _chosen_stages(jobs: Sequence[str]) -> list[list[Step]]:
-    stages = [LOAD_STEPS, LATER_STEPS]
-    if unknown := set(jobs) - {step.name for stage in stages for step in stage}:
+    if unknown := set(jobs) - {step.name for step in STEPS}:
         raise ValueError(f"not part of the refresh: {', '.join(sorted(unknown))}")
-    return [[step for step in stage if not jobs or step.name in jobs] for stage in stages]
+    return [[step for step in stage if not jobs or step.name in jobs] for stage in STAGES]
 
 
 def _run_once(workspace: Workspace, run_id: str, step: Step) -> int | None:
@@ -150,7 +152,7 @@ def _run_once(workspace: Workspace, run_id: str, step: Step) -> int | None:
         options = {**workspace.options, "run_id": run_id} if step.appends else workspace.options
         try:
             stored = step.job(workspace.spark, workspace.landing, **options)
-            finished.add_note(note, {"row_count": stored.count()})
+            finished.write_note(note, {"row_count": stored.count()})
         except Exception:
             log.exception("%s failed", step.name)
             return None

@@ -7,22 +7,25 @@ it and returns the outcome. Use them to see which records a schedule takes and w
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sql import literal
+from tallyhouse.functions.sql import literal, one_of
 from tallyhouse.functions.times import iso_time
 from tallyhouse.operators.frames import extend, project, without_placeholders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import SEQ, SET_AT
 from tallyhouse.plans import incremental
+from tallyhouse.plans.daily_runs import daily_run
 from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS
 from tallyhouse.plans.loads.search import SEARCH_ACCOUNTS, SEARCH_INSIGHTS
 from tallyhouse.plans.loads.social import SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
 from tallyhouse.plans.workspace import Load, Workspace
-from tallyhouse.session import run_together
+from tallyhouse.session import materialize, run_together, temporary_folder
 from tallyhouse.settings import SAMPLE_COMPANY, Settings
+from tallyhouse.sinks.folders import Folder
 
 NOON, EVENING = 12, 22
 _POLLED_COLUMNS = ("status", "updated_at", "cod", "marketer_id")
@@ -32,6 +35,17 @@ _SOCIAL_COLUMNS = (
 )
 
 
+def replay_daily_runs(
+    spark: SparkSession, landing: str, days: int = 3, settings: Settings = SAMPLE_COMPANY
+) -> DataFrame:
+    """Run an empty warehouse on each of the last days, to see how later runs restate the figures."""
+    warehouse = Workspace(spark, landing).warehouse
+    for ago in reversed(range(days)):
+        on_that_day = replace(settings, today=settings.days_ago(ago))
+        history = daily_run(spark, landing, ago == 0, warehouse=warehouse, settings=on_that_day)
+    return history
+
+
 def replay_order_polls(
     spark: SparkSession, landing: str, days: int = 3, settings: Settings = SAMPLE_COMPANY
 ) -> DataFrame:
@@ -39,7 +53,7 @@ def replay_order_polls(
     workspace = Workspace(spark, landing, settings=settings)
     first, *ends = (settings.utc_time(settings.days_ago(n), EVENING) for n in range(days, -1, -1))
     workspace.load(ORDERS, workspace.landed(ORDERS.feed).where(f"fetched_at <= {literal(first)}"))
-    incremental.order_cursor(workspace).add({"end": first.isoformat()})
+    incremental.move_order_cursor(workspace, first)
     for end in ends:
         incremental.poll_orders(spark, landing, end=end, **workspace.options)
     shown = (*_POLLED_COLUMNS, "p_utm_source", "sent_time", "receive_time", "tags_id", "last_run")
@@ -56,7 +70,7 @@ def replay_order_backfill(
     workspace.load(ORDERS, workspace.landed(ORDERS.feed).where(punctual))
     shown = (*_POLLED_COLUMNS, "tags_id")
     values = f"struct({', '.join(shown)})"
-    before = project(workspace.golden(ORDERS), *ORDER_KEY, stored=values)
+    before = materialize(project(workspace.golden(ORDERS), *ORDER_KEY, stored=values))
     end = settings.utc_time(settings.today, EVENING)
     after = incremental.backfill_orders(spark, landing, end, **workspace.options)
     return project(
@@ -80,21 +94,21 @@ def _replay_insights(
             lambda: workspace.prepared([accounts]),
         ],
     )
-    before = workspace.golden_table(load)
-    batch = take(workspace).where(f"NOT {is_earlier}")
-    workspace.load(load, batch)
-    after = workspace.golden_table(load)
-
-    key, days = load.golden.key, after.days_changed_since(before.version)
-    stored = project(before.read(days), *key, previous_spend="spend", was_stored="true")
+    batch, key = take(workspace).where(f"NOT {is_earlier}"), load.golden.key
     taken = without_placeholders(load.typed(batch, workspace.settings).selectExpr(*key)).distinct()
+    days = [day for (day,) in taken.selectExpr("date").distinct().collect()]
+    is_taken_day = one_of("date", days)
+    before = workspace.golden(load).where(is_taken_day)
+    stored = materialize(project(before, *key, previous_spend="spend", was_stored="true"))
+    after = incremental.load_slice(workspace, load, batch)
+
     compared = (
-        after.read(days)
+        after.where(is_taken_day)
         .transform(lookup, stored, key, nulls_match=True)
         .transform(lookup, extend(taken, is_taken="true"), key, nulls_match=True)
     )
     outcome = "if(was_stored, if(is_taken, 'matched', 'kept'), 'inserted')"
-    kept = extend(after.read(after.days - days), previous_spend="spend", outcome="'kept'")
+    kept = extend(after.where(f"NOT {is_taken_day}"), previous_spend="spend", outcome="'kept'")
     return kept.unionByName(project(compared, "* EXCEPT (was_stored, is_taken)", outcome=outcome))
 
 
@@ -174,13 +188,14 @@ def replay_order_changes(
 def replay_account_snapshots(
     spark: SparkSession, landing: str, settings: Settings = SAMPLE_COMPANY
 ) -> DataFrame:
-    """Overwrite the previous account snapshot with the latest listing, then with an empty one."""
+    """Overwrite the account snapshot with every listing in turn, then with an empty one."""
     workspace = Workspace(spark, landing, settings=settings)
     records = workspace.landed(SOCIAL_ACCOUNTS.feed)
-    fetched_at = records["fetched_at"]
-    latest = records.selectExpr("max(fetched_at)").scalar()
-    previous = records.where(fetched_at < latest).selectExpr("max(fetched_at)").scalar()
-    for listing in (previous, latest):
-        incremental.snapshot_accounts(workspace, records.where(fetched_at == listing))
+    numbered = extend(records, listing="date_format(fetched_at, 'yyyyMMddHHmmssSSSSSS')")
+    with temporary_folder(spark, "listings") as folder:
+        numbered.hint("rebalance", "listing").write.parquet(folder, "append", "listing")
+        for name in Folder(spark, folder).names():
+            listing = spark.read.schema(records.schema).parquet(f"{folder}/{name}")
+            incremental.snapshot_accounts(workspace, listing)
     snapshot = incremental.snapshot_accounts(workspace, records.where("false"))
     return snapshot.read().drop(SEQ, SET_AT)

@@ -14,7 +14,7 @@ from tallyhouse.operators.frames import aggregate, copies, extend, project
 from tallyhouse.plans.loads.sheets import TEAM_REGIONS
 from tallyhouse.plans.reports.sales import ATTRIBUTION_TABLES, SALES_TABLES, sales_of, team_sales_of
 from tallyhouse.plans.reports.spend import SOCIAL, SPEND_TABLES, network_spend
-from tallyhouse.plans.workspace import Workspace
+from tallyhouse.plans.workspace import Load, Workspace
 from tallyhouse.session import materialize, run_together
 from tallyhouse.sinks.outbound import Sheet, replacement
 from tallyhouse.sources.feeds import SETUP_SHEETS
@@ -40,6 +40,7 @@ TEAM_SHEET = Sheet(
     sorted_by=["date", "team"],
     descending=["date"],
 )
+DAILY_SHEETS = (OVERVIEW_SHEET, MARKET_SHEET, TEAM_SHEET)
 
 _IS_SOCIAL = f"network = {literal(SOCIAL)}"
 
@@ -109,23 +110,30 @@ def daily_report(workspace: Workspace, sheet: Sheet, spend: DataFrame) -> DataFr
     return overview(valued, spend.drop("region").distinct() if once else spend)
 
 
+def _report_workspace(
+    spark: SparkSession, landing: str, tables: Sequence[Load], **options
+) -> Workspace:
+    workspace = Workspace(spark, landing, **options)
+    return workspace.prepared(tables, workspace.settings.days_ago(workspace.settings.report_days))
+
+
 def _published(workspace: Workspace, sheet: Sheet) -> DataFrame:
     return workspace.publish(daily_report(workspace, sheet, regional_spend(workspace)), sheet)
 
 
 def daily_overview(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Publish the company's sales, close rate, ad spend and ad-cost ratio for the recent days."""
-    return _published(Workspace(spark, landing, **options).prepared(DAILY_TABLES), OVERVIEW_SHEET)
+    return _published(_report_workspace(spark, landing, DAILY_TABLES, **options), OVERVIEW_SHEET)
 
 
 def daily_by_market(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Publish the daily figures per market region."""
-    return _published(Workspace(spark, landing, **options).prepared(DAILY_TABLES), MARKET_SHEET)
+    return _published(_report_workspace(spark, landing, DAILY_TABLES, **options), MARKET_SHEET)
 
 
 def daily_by_team(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Publish the daily figures per market region and attributed team, newest day first."""
-    return _published(Workspace(spark, landing, **options).prepared(TEAM_TABLES), TEAM_SHEET)
+    return _published(_report_workspace(spark, landing, TEAM_TABLES, **options), TEAM_SHEET)
 
 
 def leader_reports_publish(spark: SparkSession, landing: str, **options) -> DataFrame:
@@ -133,17 +141,16 @@ def leader_reports_publish(spark: SparkSession, landing: str, **options) -> Data
 
     Each sheet has its own output, so a report that fails leaves its earlier change set in place.
     """
-    workspace = Workspace(spark, landing, **options).prepared(TEAM_TABLES)
+    workspace = _report_workspace(spark, landing, TEAM_TABLES, **options)
     spend = materialize(regional_spend(workspace))
 
     def write_changes(sheet: Sheet) -> DataFrame:
         shown = pulls_of(workspace.landed(SETUP_SHEETS), sheet.name).selectExpr("record_id")
         table = workspace.table("outbound", f"{sheet.name}_changes")
-        table.overwrite(replacement(shown, daily_report(workspace, sheet, spend), sheet))
+        sheet.write(table, replacement(shown, daily_report(workspace, sheet, spend), sheet), "step")
         return project(table.read(), "* EXCEPT (fields)", sheet=literal(sheet.name))
 
-    sheets = (OVERVIEW_SHEET, MARKET_SHEET, TEAM_SHEET)
-    changes = run_together(spark, [partial(write_changes, sheet) for sheet in sheets])
+    changes = run_together(spark, [partial(write_changes, sheet) for sheet in DAILY_SHEETS])
     return project(
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), changes),
         *("sheet", "action", "record_id", "region", "team"),

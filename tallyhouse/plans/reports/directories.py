@@ -138,7 +138,11 @@ def account_changes(
     return with_leader(creates), with_leader(updates)
 
 
-def _account_changes_in(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+def catalog_in(workspace: Workspace) -> DataFrame:
+    return source_catalog(*map(workspace.golden, CATALOG_TABLES), workspace.settings)
+
+
+def account_changes_in(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     shown = current_rows(workspace.landed(WORK_SHEETS), ACCOUNT_SHEET)
     leaders = current_rows(workspace.landed(SETUP_SHEETS), "team_leaders")
     return account_changes(workspace.golden(SOCIAL_ACCOUNTS), shown, leaders)
@@ -147,14 +151,13 @@ def _account_changes_in(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
 def order_source_catalog(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Publish the catalog of order sources, plus the advertised pages that no shop has as one."""
     workspace = Workspace(spark, landing, **options).prepared(CATALOG_TABLES)
-    catalog = source_catalog(*map(workspace.golden, CATALOG_TABLES), workspace.settings)
-    return workspace.publish(catalog, CATALOG_SHEET)
+    return workspace.publish(catalog_in(workspace), CATALOG_SHEET)
 
 
 def account_status_sync(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Publish the creates and updates that bring the ad account sheet up to date."""
     workspace = Workspace(spark, landing, **options).prepared(ACCOUNT_SYNC_TABLES)
-    creates, updates = _account_changes_in(workspace)
+    creates, updates = account_changes_in(workspace)
     created, updated = run_together(
         spark,
         [
@@ -169,11 +172,10 @@ def sheet_request_bodies(spark: SparkSession, landing: str, **options) -> DataFr
     """Pack the changes to both directories into request bodies and write them as text files."""
     workspace = Workspace(spark, landing, **options)
     shown = pulls_of(workspace.landed(WORK_SHEETS), CATALOG_SHEET.name).selectExpr("record_id")
-    catalog = source_catalog(*map(workspace.golden, CATALOG_TABLES), workspace.settings)
-    creates, updates = _account_changes_in(workspace)
+    creates, updates = account_changes_in(workspace)
     items = (
         request_items(shown.distinct(), CATALOG_SHEET.name, "delete")
-        .union(request_items(catalog, CATALOG_SHEET.name, "create"))
+        .union(request_items(catalog_in(workspace), CATALOG_SHEET.name, "create"))
         .union(request_items(creates, ACCOUNT_SHEET, "create"))
         .union(request_items(updates.drop("account_name"), ACCOUNT_SHEET, "update"))
     )

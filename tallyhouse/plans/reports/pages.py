@@ -121,13 +121,34 @@ def _undeclared_in(workspace: Workspace, carry: Sequence[str] = ()) -> DataFrame
     return undeclared(advertised, sources, owners, workspace.settings)
 
 
-def undeclared_page_ads(spark: SparkSession, landing: str, **options) -> DataFrame:
-    """Publish the ads whose page is no live order source or has no owner, unless handled today."""
-    workspace = Workspace(spark, landing, **options).prepared(UNDECLARED_TABLES)
+def findings_in(workspace: Workspace) -> DataFrame:
     pulls = workspace.landed(WORK_SHEETS)
     handled = handled_today(pulls, FINDINGS_SHEET, "ad_id", workspace.settings)
     findings = lookup(_undeclared_in(workspace, _AD_NAMES), handled.distinct(), "ad_id", "anti")
-    return workspace.publish(findings.selectExpr(*FINDINGS_SHEET.fields).distinct(), FINDINGS_SHEET)
+    return findings.selectExpr(*FINDINGS_SHEET.fields).distinct()
+
+
+def unknown_pages_in(workspace: Workspace) -> DataFrame:
+    known = (
+        handled_today(workspace.landed(WORK_SHEETS), QUEUE_SHEET, "page_id", workspace.settings)
+        .union(workspace.golden(SOURCES).selectExpr("id"))
+        .union(workspace.golden(SOURCE_OWNERS).selectExpr("order_source_id"))
+    )
+    pages = _undeclared_in(workspace).selectExpr("team", "page_id", "reason").distinct()
+    unknown = pages.join(known.distinct(), "page_id", "anti")
+    return project(unknown, *pages.columns, status=literal(PENDING))
+
+
+def unlinked_in(workspace: Workspace) -> DataFrame:
+    advertised = advertised_pages(*map(workspace.golden, AD_PAGE_TABLES))
+    pages = advertised.selectExpr("team", "page_id").distinct()
+    return pages.join(workspace.golden(PAGES), "page_id", "anti").selectExpr("team", "page_id")
+
+
+def undeclared_page_ads(spark: SparkSession, landing: str, **options) -> DataFrame:
+    """Publish the ads whose page is no live order source or has no owner, unless handled today."""
+    workspace = Workspace(spark, landing, **options).prepared(UNDECLARED_TABLES)
+    return workspace.publish(findings_in(workspace), FINDINGS_SHEET)
 
 
 def undeclared_page_queue(
@@ -141,26 +162,14 @@ def undeclared_page_queue(
     run = literal(run_id or utc_now().isoformat())
     queue = workspace.table("outbound", QUEUE_SHEET.name)
     if not queue.exists or queue.read().where(f"run_id = {run}").isEmpty():
-        pulls = workspace.landed(WORK_SHEETS)
-        known = (
-            handled_today(pulls, QUEUE_SHEET, "page_id", workspace.settings)
-            .union(workspace.golden(SOURCES).selectExpr("id"))
-            .union(workspace.golden(SOURCE_OWNERS).selectExpr("order_source_id"))
-        )
-        pages = _undeclared_in(workspace).selectExpr("team", "page_id", "reason").distinct()
-        unknown = pages.join(known.distinct(), "page_id", "anti")
-        queued = project(unknown, *pages.columns, status=literal(PENDING), run_id=run)
-        queue.append(QUEUE_SHEET.labelled(queued))
+        queue.append(QUEUE_SHEET.labelled(project(unknown_pages_in(workspace), "*", run_id=run)))
     return queue.read().where(f"run_id = {run}").drop("run_id", "fields")
 
 
 def unlinked_pages(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Publish the advertised pages that no team's login reaches; a null page is an unknown one."""
     workspace = Workspace(spark, landing, **options).prepared(UNLINKED_TABLES)
-    advertised = advertised_pages(*map(workspace.golden, AD_PAGE_TABLES))
-    pages = advertised.selectExpr("team", "page_id").distinct()
-    unlinked = pages.join(workspace.golden(PAGES), "page_id", "anti")
-    return workspace.publish(unlinked.selectExpr("team", "page_id"), UNLINKED_SHEET)
+    return workspace.publish(unlinked_in(workspace), UNLINKED_SHEET)
 
 
 def resigned_owner_sources(spark: SparkSession, landing: str, **options) -> DataFrame:

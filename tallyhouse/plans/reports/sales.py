@@ -117,7 +117,7 @@ def attributed_orders(
 
     `valued` must carry `ORIGIN_COLUMNS`. An order that was imported into two shops counts once, and
     one without a key not at all. Otherwise it counts once for each pair of matching owner and
-    marketer rows; a result row stands for `weight` such pairs.
+    marketer rows; a result row stands for `owners` times `marketers` such pairs, its `weight`.
     """
     orders = with_source(valued.dropna(subset=ORDER_KEY), sources, settings).selectExpr(
         *("order_id", "date", "region", "marketer_id", "sales", "closed", "source_id"),
@@ -146,6 +146,8 @@ def attributed_orders(
                       WHEN owner_team IS NOT NULL THEN 'owner'
                       WHEN marketer_team IS NOT NULL THEN 'marketer' END""",
         **copies("sales", "closed", "owner_team", "marketer_team"),
+        owners="coalesce(owners, 1)",
+        marketers="coalesce(marketers, 1)",
         weight="coalesce(owners, 1) * coalesce(marketers, 1)",
     )
 
@@ -174,5 +176,6 @@ def order_source_resolution(spark: SparkSession, landing: str, **options) -> Dat
 def order_team_attribution(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Attribute each order to a marketing team and say by which route."""
     attributed = team_sales_of(Workspace(spark, landing, **options))
-    repeated = extend(attributed, weight="explode(sequence(1, weight))")
-    return repeated.drop("owner_team", "marketer_team", "weight")
+    for count in ("owners", "marketers"):
+        attributed = extend(attributed, **{count: f"explode(sequence(1, {count}))"})
+    return attributed.drop("owner_team", "marketer_team", "owners", "marketers", "weight")

@@ -78,11 +78,13 @@ def all_spend_of(workspace: Workspace) -> DataFrame:
     return network_spend(*map(workspace.golden, SPEND_TABLES)).union(_per_team_day(entered, MANUAL))
 
 
-def lookback_spend(insights: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
+def lookback_spend(
+    insights: DataFrame, accounts: DataFrame, settings: Settings, zone_hours: int = 0
+) -> DataFrame:
     """For each period in which an account name spends, its spend in the days before the period.
 
     Each day is handed to its own period and to the few that look back on it, so one aggregate
-    does the work of a range self-join.
+    does the work of a range self-join. Dates are the epoch milliseconds of midnight in that zone.
     """
     days = settings.lookback_days
     recent = insights.where(f"date >= {literal(settings.days_ago(settings.funding_report_days))}")
@@ -104,9 +106,9 @@ def lookback_spend(insights: DataFrame, accounts: DataFrame, settings: Settings)
         "team",
         "account_name",
         channel="'Facebook'",
-        period_start_ms=epoch_ms("start"),
-        spend_start_ms=epoch_ms(f"start - {days}"),
-        spend_end_ms=epoch_ms("start - 1"),
+        period_start_ms=epoch_ms("start", zone_hours),
+        spend_start_ms=epoch_ms(f"start - {days}", zone_hours),
+        spend_end_ms=epoch_ms("start - 1", zone_hours),
         spend="spend",
         period_days=funding_period_days("start"),
     )
@@ -119,6 +121,8 @@ def ad_spend_daily(spark: SparkSession, landing: str, **options) -> DataFrame:
 
 def spend_by_funding_period(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Publish each ad account's spend before each funding period, to size its next top-up."""
-    workspace = Workspace(spark, landing, **options).prepared(FUNDING_TABLES)
-    report = lookback_spend(*map(workspace.golden, FUNDING_TABLES), workspace.settings)
+    workspace = Workspace(spark, landing, **options)
+    settings = workspace.settings
+    workspace.prepared(FUNDING_TABLES, settings.days_ago(settings.funding_report_days))
+    report = lookback_spend(*map(workspace.golden, FUNDING_TABLES), settings)
     return workspace.publish(report, FUNDING_SHEET)

@@ -146,8 +146,8 @@ def lookup_request_batches(spark: SparkSession, landing: str, **options) -> Data
         .where("team IS NOT NULL AND object_id IS NOT NULL")
     )
     batches = in_batches(materialize(wanted), ["kind", "team"], "object_id", IDS_PER_LOOKUP)
-    requests = workspace.table("outbound", "lookup_requests", partition_by="kind")
+    requests = workspace.table("outbound", "lookup_requests", "kind", partition_type="string")
     requests.overwrite(
         project(batches, "* EXCEPT (items)", id_count="size(items)", ids="array_join(items, ',')")
     )
-    return requests.read()
+    return requests.read().selectExpr("kind", "* EXCEPT (kind)")

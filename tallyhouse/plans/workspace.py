@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sql import literal
-from tallyhouse.operators.frames import extend, project
+from tallyhouse.functions.sql import literal, quoted
+from tallyhouse.functions.text import null_if
+from tallyhouse.functions.times import may_be_on_or_after
+from tallyhouse.operators.frames import extend, project, without_placeholders
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import CHANGED_AT, SEQ, SET_AT
 from tallyhouse.session import apply_defaults, run_together, scratch_folder
 from tallyhouse.settings import SAMPLE_COMPANY, Settings
@@ -39,18 +43,34 @@ class Load:
     """Golden columns that only serve the upkeep of the table."""
     reported: Sequence[str] = ("*",)
     """The golden columns that published reports read."""
+    dated_by: str | None = None
+    """The landed date or time text from which the golden table's day follows."""
 
     def visible(self, rows: DataFrame) -> DataFrame:
         """Golden rows without their bookkeeping columns."""
         return rows.drop(SEQ, SET_AT, CHANGED_AT, *self.helpers)
 
+    def golden_from(self, first_day: date, records: DataFrame, settings: Settings) -> DataFrame:
+        """The golden rows from `first_day` on, without merging the records of the others."""
+        rule = self.golden
+        is_recent = f"{rule.partition_by} >= {literal(first_day)}"
+        candidates = records.where(may_be_on_or_after(self.dated_by, first_day))
+        recent = self.typed(candidates, settings).where(is_recent)
+        if rule.partition_by in rule.key:
+            return rule.apply(recent)
+        # A row's day can move, so every version is needed of each key that has a recent one.
+        keys = without_placeholders(recent.selectExpr(*rule.key)).distinct()
+        versions = self.typed(records, settings)
+        keyed = extend(versions, **{name: null_if(name, "None") for name in rule.key})
+        return rule.apply(lookup(keyed, keys, rule.key, "semi", nulls_match=True)).where(is_recent)
+
 
 class Workspace:
     """The locations and settings of one run.
 
-    With a `warehouse`, jobs read the golden tables that loads have stored there. Without one the
-    run is a trial on the landed data alone: it works in a new scratch folder and builds the golden
-    tables that it needs.
+    With a `warehouse`, jobs read the golden tables that loads have stored there, and `settings`
+    must be given. Without one the run is a trial on the landed data alone: it works in a new
+    scratch folder and builds the golden tables that it needs.
 
     With `since`, a UTC time, load jobs take only the records fetched from then on. That keeps a
     frequent load from reading the feed's whole history, and never cuts a listing in two.
@@ -61,13 +81,15 @@ class Workspace:
         spark: SparkSession,
         landing: str,
         warehouse: str | None = None,
-        settings: Settings = SAMPLE_COMPANY,
+        settings: Settings | None = None,
         since: datetime | None = None,
     ) -> None:
+        if warehouse is not None and settings is None:
+            raise ValueError("a job on a warehouse needs the company's settings")
         apply_defaults(spark)
         self.spark = spark
         self.landing = landing
-        self.settings = settings
+        self.settings = settings or SAMPLE_COMPANY
         self.since = since
         self.is_trial = warehouse is None
         self.warehouse = warehouse or scratch_folder(spark, "warehouse")
@@ -87,21 +109,32 @@ class Workspace:
         """A place for one more edition of something, such as a model, named by the time."""
         return f"{self.path(layer, name)}/{utc_now():%Y%m%dT%H%M%S.%f}"
 
-    def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, self.path(layer, name), partition_by)
+    def table(
+        self,
+        layer: str,
+        name: str,
+        partition_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+        **options: str,
+    ) -> Table:
+        if not re.fullmatch(r"\w+", name):
+            raise ValueError(f"a table's name is letters, digits and underscores, not {name!r}")
+        buckets = self.settings.day_buckets if partition_by else self.settings.key_buckets
+        return Table(self.spark, self.path(layer, name), partition_by, bucket_by, buckets, **options)
 
     def raw_table(self, load: Load) -> Table:
-        return self.table("raw", load.name, load.raw.partition_by)
+        return self.table("raw", load.name, load.raw.partition_by, load.raw.bucket_by)
 
     def golden_table(self, load: Load) -> Table:
-        return self.table("golden", load.name, load.golden.partition_by)
+        return self.table("golden", load.name, load.golden.partition_by, load.golden.bucket_by)
 
     def golden(self, load: Load) -> DataFrame:
         """The stored golden rows. A trial derives those that it has not stored from the feed."""
         table = self.golden_table(load)
         if self.is_trial and not table.exists:
             return load.golden.apply(load.typed(self.landed(load.feed), self.settings))
-        return table.read()
+        key = ", ".join(map(quoted, load.golden.key))
+        return table.read().selectExpr(*map(quoted, load.golden.key), f"* EXCEPT ({key})")
 
     def load(self, load: Load, records: DataFrame, **stamp: str) -> None:
         """Upsert landed records into all tables of a load, side by side."""
@@ -132,15 +165,19 @@ class Workspace:
         self.load(load, records)
         return load.visible(self.golden(load))
 
-    def prepared(self, loads: Iterable[Load]) -> Workspace:
+    def prepared(self, loads: Iterable[Load], first_day: date | None = None) -> Workspace:
         """In a trial, store the golden tables that a report is about to read.
 
-        Nothing will be upserted into them, so they hold only the reported columns.
+        Nothing will be upserted into them, so they hold only the reported columns and, of the
+        tables with days, only those from `first_day` on.
         """
 
         def store(load: Load) -> None:
-            rows = self.golden(load).drop(SEQ, SET_AT).selectExpr(*load.reported)
-            self.table("golden", load.name).overwrite(rows)
+            if first_day and load.dated_by:
+                rows = load.golden_from(first_day, self.landed(load.feed), self.settings)
+            else:
+                rows = self.golden(load)
+            self.golden_table(load).overwrite(rows.selectExpr(*load.reported))
 
         if self.is_trial:
             run_together(self.spark, [partial(store, load) for load in dict.fromkeys(loads)])
@@ -149,5 +186,5 @@ class Workspace:
     def publish(self, rows: DataFrame, sheet: Sheet) -> DataFrame:
         """Replace a sheet's outbound table, even by no rows, and return it as stored."""
         table = self.table("outbound", sheet.name)
-        table.overwrite(sheet.labelled(sheet.in_order(rows)))
+        sheet.write(table, sheet.labelled(rows))
         return table.read().drop("fields")

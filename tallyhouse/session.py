@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,8 @@ LOCAL_SQL_DEFAULTS = {
 }
 MAX_JOBS_AT_ONCE = 8
 
+_step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs of this package; `master` defaults to that of spark-submit."""
@@ -80,13 +83,29 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared scratch space and read them back.
+@contextmanager
+def freeing_steps() -> Iterator[None]:
+    """Remove at the end of the block what `materialize` has stored within it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
+        yield
+
+
+def step_folder(spark: SparkSession) -> str:
+    """A scratch folder that lasts until the enclosing `freeing_steps` ends, if there is one."""
+    folder = _new_scratch(spark, "step")
+    if cleanup := _step_cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute `rows` once into a step folder, by default a new one, and read them back.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the real size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{folder or step_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -94,5 +113,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        inheriting = map(inheritable_thread_target(spark), tasks)
+        futures = [pool.submit(copy_context().run, task) for task in inheriting]
     return [future.result() for future in futures]

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
-from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,37 +14,45 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
+    def names(self, inside: str = ".") -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden."""
-        if not self._files.exists(self._root):
+        folder = self._hadoop_path(self._root, inside)
+        if not self._files.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 
     def read_note(self, name: str) -> Any:
+        """The content of a note, or None if there is none."""
+        if not self.has(name):
+            return None
         stream = self._files.open(self._hadoop_path(self._root, name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def add_note(self, name: str, content: Any) -> None:
-        """Write a new note. It appears whole or not at all, and never replaces another."""
+    def write_note(self, name: str, content: Any) -> None:
+        """Write or update a note. It is drafted under another name, so it is never half there."""
         draft = self._hadoop_path(self._root, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._hadoop_path(self._root, name)):
-            raise FileExistsError(f"another job has written {self.path}/{name} meanwhile")
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(draft, self._hadoop_path(self._root, name), options)
 
 
 class ScratchFolder(Folder):
@@ -59,40 +65,4 @@ class ScratchFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._root, True)
-
-
-class Journal:
-    """Numbered notes of which the last one counts, such as the positions of a cursor.
-
-    It shows the state at which it was opened, so the second of two competing writers fails.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
-        self.number = self._count()
-        self.last = self.entry(self.number)
-
-    def entry(self, number: int) -> dict[str, Any]:
-        """The note with that number, counted from 1; empty for 0."""
-        return self._folder.read_note(self._name(number)) if number else {}
-
-    def add(self, content: dict[str, Any]) -> None:
-        self._folder.add_note(self._name(self.number + 1), content)
-        self.number, self.last = self.number + 1, content
-
-    def _count(self) -> int:
-        """Numbers have no gaps, so a search finds the last without listing years of notes."""
-
-        def is_missing(number: int) -> bool:
-            return not self._folder.has(self._name(number))
-
-        if is_missing(1):
-            # The journal is new, or a retention rule has taken its oldest notes.
-            numbers = (int(name.removesuffix(".json")) for name in self._folder.names())
-            return max(numbers, default=0)
-        beyond = next(2**power for power in count() if is_missing(2**power))
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-
-    @staticmethod
-    def _name(number: int) -> str:
-        return f"{number:09d}.json"
+        self._files.cancelDeleteOnExit(self._root)

@@ -6,19 +6,25 @@ labels and in the form that the sheet takes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.nested import json_string, json_text
-from tallyhouse.functions.sql import literal, quoted, struct_of
+from tallyhouse.functions.sql import label_of, literal, quoted, struct_of
 from tallyhouse.operators.frames import extend, project
 from tallyhouse.operators.ordered import in_batches
+from tallyhouse.session import freeing_steps, materialize
 from tallyhouse.sinks.tables import Table
 
 ITEMS_PER_REQUEST = 500
-SEND_STEP = "array_position(array('delete', 'create', 'update'), action)"
+ACTIONS = ("delete", "create", "update")
+"""In the order in which they are sent."""
+SEND_STEP = f"array_position(array({', '.join(map(literal, ACTIONS))}), action)"
 
 
 @dataclass(frozen=True)
@@ -32,47 +38,91 @@ class Sheet:
     def labelled(self, rows: DataFrame) -> DataFrame:
         return extend(rows, fields=struct_of(self.fields))
 
-    def in_order(self, rows: DataFrame, *leading: str) -> DataFrame:
-        columns = [*leading, *self.sorted_by]
-        ascending = [column not in self.descending for column in columns]
-        return rows.orderBy(columns, ascending=ascending) if columns else rows
+    def write(self, table: Table, rows: DataFrame, *leading: str) -> None:
+        """Replace the rows of `table`, sorted by the `leading` columns and then as on the sheet."""
+        names = (*leading, *self.sorted_by)
+        order = [F.desc(name) if name in self.descending else F.asc(name) for name in names]
+        table.overwrite(rows.orderBy(*order) if order else rows, order=order)
+
+    def items(self, rows: DataFrame, action: str) -> DataFrame:
+        """Report rows as labelled `request_items`, with the columns that they are sorted by."""
+        kept = self.sorted_by if action == "create" else ()
+        return request_items(rows, self.name, action, struct_of(self.fields), kept)
 
 
 def replacement(current_ids: DataFrame, rows: DataFrame, sheet: Sheet) -> DataFrame:
     """The change set that makes a sheet show `rows`: delete every `record_id`, then create."""
     deletes = project(current_ids.distinct(), "record_id", action="'delete'")
     creates = extend(sheet.labelled(rows), action="'create'")
-    changes = extend(deletes.unionByName(creates, allowMissingColumns=True), step=SEND_STEP)
-    return sheet.in_order(changes, "step")
+    return extend(deletes.unionByName(creates, allowMissingColumns=True), step=SEND_STEP)
+
 
+def request_items(
+    rows: DataFrame, sheet: str, action: str, fields: str | None = None, kept: Sequence[str] = ()
+) -> DataFrame:
+    """Each row as the JSON `item` that the sheet API takes for `action`.
 
-def request_items(rows: DataFrame, sheet: str, action: str) -> DataFrame:
-    """Each row as the JSON `item` that the sheet API takes for `action`."""
+    `fields` is the struct of its cells, by default the row's columns under their own names.
+    """
     names = (quoted(name) for name in rows.columns if name not in ("action", "record_id"))
-    fields = f"struct({', '.join(names)}) AS fields"
+    fields = (fields or f"struct({', '.join(names)})") + " AS fields"
     item = {
         "delete": json_string("record_id"),
         "create": json_text(f"struct({fields})"),
         "update": json_text(f"struct(record_id, {fields})"),
     }[action]
-    return project(rows, sheet=literal(sheet), action=literal(action), item=item)
+    return project(rows, *kept, sheet=literal(sheet), action=literal(action), item=item)
 
 
-def request_bodies(items: DataFrame, size: int = ITEMS_PER_REQUEST) -> DataFrame:
+def request_bodies(
+    items: DataFrame, order: Sequence[str] = (), descending: Sequence[str] = ()
+) -> DataFrame:
     """Pack the items of each sheet and action into numbered bodies `{"records": [...]}`."""
     return project(
-        in_batches(items, ["sheet", "action"], "item", size),
+        in_batches(items, ["sheet", "action"], "item", ITEMS_PER_REQUEST, order, descending),
         "* EXCEPT (items)",
         item_count="size(items)",
         body="""concat('{"records":[', array_join(items, ','), ']}')""",
     )
 
 
-def write_request_files(bodies: DataFrame, path: str) -> Table:
+def _request_files(bodies: DataFrame, path: str) -> Table:
+    return Table(bodies.sparkSession, path, "request", partition_type="string", file_format="text")
+
+
+def write_request_files(bodies: DataFrame, path: str) -> None:
     """Write one body per line as UTF-8 text, in a folder per sheet and action.
 
     Sorted by name, the folders are in sending order: a sheet's deletes precede its creates.
     """
-    files = Table(bodies.sparkSession, path, partition_by="request", file_format="text")
-    files.overwrite(project(bodies, "body", request=f"concat_ws('.', sheet, {SEND_STEP}, action)"))
-    return files
+    lines = project(bodies, "body", request=f"concat_ws('.', sheet, {SEND_STEP}, action)")
+    _request_files(bodies, path).overwrite(lines)
+
+
+def write_numbered_requests(items: DataFrame, sheet: Sheet, path: str) -> DataFrame:
+    """Pack all items of one sheet into bodies, write them as UTF-8 text and read them back.
+
+    There is a folder per action. Each line is a `send_no`, a tab and a body; sending them by that
+    number, which runs from 0 without gaps, gives the sheet its rows in their order.
+    """
+    files = _request_files(items, path)
+    with freeing_steps():
+        items = materialize(items)
+        counts = dict(items.groupBy("action").count().collect())
+        sizes = (math.ceil(counts.get(action, 0) / ITEMS_PER_REQUEST) for action in ACTIONS)
+        firsts = label_of("action", dict(zip(ACTIONS, accumulate(sizes, initial=0))))
+        lines = project(
+            request_bodies(items, sheet.sorted_by, sheet.descending),
+            value=rf"lpad(string({firsts} + batch_no), 10, '0') || '\t' || body",
+            request=f"concat_ws('.', {SEND_STEP}, action)",
+        )
+        files.overwrite(lines, order=["value"])
+    body = r"substr(value, instr(value, '\t') + 1)"
+    return project(
+        files.read(),
+        sheet=literal(sheet.name),
+        send_no=r"int(substring_index(value, '\t', 1))",
+        action="substring_index(request, '.', -1)",
+        item_count=f"json_array_length(get_json_object({body}, '$.records'))",
+        body=body,
+    )

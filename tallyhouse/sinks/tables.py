@@ -1,138 +1,137 @@
-"""Tables that a failed write cannot damage.
+"""Tables as plain partitioned folders, which Spark writes and any Parquet reader can read.
 
-Spark writes every change to a new folder under `data/`. Only when it has succeeded does a note
-under `versions/` name the folders that now make up the table. So readers see a whole version, and
-nothing is ever deleted; `unused_folders` tells a retention job what it may drop.
+Rows are replaced by Spark's dynamic partition overwrite. It writes the new files aside and swaps
+them in only when the whole job has succeeded, so a failed job leaves the table as it was, and a job
+may read the table that it replaces. To give every table that safety, one without partitions has the
+single folder `bucket_of_1=0`. The swap itself is not atomic, and a table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection
-from typing import Any
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
-from tallyhouse.functions.sql import quoted
-from tallyhouse.sinks.folders import Folder, Journal
+from tallyhouse.functions.sql import literal, one_of, quoted
+from tallyhouse.operators.frames import extend
+from tallyhouse.sinks.folders import Folder
 
-Day = str | None
-"""A date as Spark spells it. Dirty data can name years that Python's `date` cannot hold."""
+_BUCKET_PREFIX = "bucket_of_"
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-_WRITE_PREFIX = "write_id=v"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+class Part(NamedTuple):
+    """One folder of a table."""
+
+    bucket: int
+    value: str | None
+    """As Spark spells it. Dirty data can name years that Python's `date` cannot hold."""
 
 
 class Table:
-    """A table at `path`, with one folder per value of `partition_by` if that is given."""
+    """A table at `path`, in a folder per hash bucket of `bucket_by` and value of `partition_by`.
+
+    A new table gets that many `buckets`; a stored one keeps the number in its folder names.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         partition_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+        buckets: int = 1,
+        partition_type: str = "date",
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
-        self.path = path
-        self.partition_by = partition_by
-        self._format = file_format
-        self._data = f"{path}/data"
-        self._versions = Journal(spark, f"{path}/versions")
-
-    @property
-    def version(self) -> int:
-        """The number of successful writes."""
-        return self._versions.number
+        self.folder = Folder(spark, path)
+        self.partition_by, self.bucket_by = partition_by, bucket_by
+        self._partition_type, self._format = partition_type, file_format
+        levels = [name.partition("=")[0] for name in self.folder.names()] if bucket_by else []
+        stored = [name.removeprefix(_BUCKET_PREFIX) for name in levels if _BUCKET_PREFIX in name]
+        self._buckets = int(stored[0]) if stored else buckets if bucket_by else 1
+        self._bucket_column = f"{_BUCKET_PREFIX}{self._buckets}"
+        self._levels = [self._bucket_column] if bucket_by or not partition_by else []
+        self._levels += [partition_by] if partition_by else []
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
-
-    @property
-    def mark(self) -> Any:
-        """What the last writer recorded together with its rows."""
-        return self._versions.last.get("mark")
+        return any("=" in name for name in self.folder.names())
 
     @property
-    def folders(self) -> list[str]:
-        """The folders that hold the current rows, for readers outside this package."""
-        return [f"{self._data}/{folder}" for folder in self._current]
+    def is_split(self) -> bool:
+        """Whether it can have more than one part."""
+        return bool(self.partition_by or self.bucket_by)
 
     @property
-    def days(self) -> set[Day]:
-        """The days that have rows, in a table partitioned by a date."""
-        return set(map(_day, self._current))
-
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The current rows, or those of `days`. Later writes do not change what the frame reads."""
+    def part(self) -> tuple[str, str]:
+        """The expressions for the bucket and the value of the part that a row belongs in."""
+        hashed = f"pmod(hash({', '.join(map(quoted, self.bucket_by))}), {self._buckets})"
+        return hashed if self.bucket_by else "int(0)", f"string({self.partition_by or 'NULL'})"
+
+    def read(
+        self, parts: Collection[Part] | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """All rows, or those of some parts or buckets. The frame is good until the next write."""
         if not self.exists:
-            raise FileNotFoundError(f"no table at {self.path}; run the job that writes it first")
-        folders = [folder for folder in self.folders if days is None or _day(folder) in days]
-        schema = StructType.fromJson(self._versions.last["schema"])
-        reader = self.spark.read.format(self._format).schema(schema).option("basePath", self._data)
-        return reader.load(folders).selectExpr(*map(quoted, schema.names))
-
-    def overwrite(self, rows: DataFrame, mark: Any = None) -> None:
-        """Replace all rows; no rows clear the table."""
-        self._write(self._clustered(rows), [], mark)
-
-    def append(self, rows: DataFrame) -> None:
-        self._write(self._clustered(rows), self._current, None)
-
-    def replace_days(
-        self, rows: DataFrame, days: Collection[Day], copied: DataFrame | None = None
+            raise FileNotFoundError(f"no table at {self.folder.path}; run its job first")
+        rows = self.spark.read.load(self.folder.path, self._format)
+        if self.partition_by:
+            typed = f"cast({self.partition_by} AS {self._partition_type})"
+            rows = extend(rows, **{self.partition_by: typed})
+        bucket = self._bucket_column if self.bucket_by else "0"
+        if buckets is not None:
+            rows = rows.where(one_of(bucket, buckets))
+        if parts is not None:
+            name = f"{bucket} || '/' || coalesce({self.part[1]}, {literal(_NULL_VALUE)})"
+            rows = rows.where(one_of(name, [f"{n}/{value or _NULL_VALUE}" for n, value in parts]))
+        return rows.drop(*(name for name in rows.columns if name.startswith(_BUCKET_PREFIX)))
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        parts: Collection[Part] | None = None,
+        order: Sequence[Column | str] = (),
     ) -> None:
-        """In a table partitioned by a date, replace `days` and leave the other folders alone.
+        """Replace all rows, or those of `parts`, among which `rows` must then lie.
 
-        `copied` are stored rows of those days that stay. They already lie by day and so are not
-        shuffled.
+        Each file is sorted by `order`.
         """
-        rows = self._clustered(rows)
-        if copied is not None:
-            rows = rows.unionByName(copied, allowMissingColumns=True)
-        self._write(rows, [folder for folder in self._current if _day(folder) not in days], None)
-
-    def days_changed_since(self, version: int) -> set[Day]:
-        """The days that were added, rewritten or emptied after `version`."""
-        earlier = self._versions.entry(version).get("folders", [])
-        return {_day(folder) for folder in set(earlier) ^ set(self._current)}
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded, failed and still running writes."""
-        names = Folder(self.spark, self._data).names()
-        written = (name for name in names if name.startswith(_WRITE_PREFIX))
-        partitioned = self._versions.last.get("partition_by") is not None
-        leaves = (leaf for batch in written for leaf in self._leaves(batch, partitioned))
-        return [f"{self._data}/{leaf}" for leaf in leaves if leaf not in self._current]
+        folders = self._stored_folders() if parts is None else map(self._folder_of, parts)
+        before = {folder: files for folder in folders if (files := self.folder.names(folder))}
+        writer = self._writer(rows, order).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.folder.path, mode="overwrite")
 
-    @property
-    def _current(self) -> list[str]:
-        return self._versions.last.get("folders", [])
-
-    def _leaves(self, batch: str, partitioned: bool) -> list[str]:
-        if not partitioned:
-            return [batch]
-        return [f"{batch}/{name}" for name in Folder(self.spark, f"{self._data}/{batch}").names()]
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives few files for a small partition and many tasks for a large one."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
-    def _write(self, rows: DataFrame, kept: list[str], mark: Any) -> None:
-        batch = f"{_WRITE_PREFIX}{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(f"{self._data}/{batch}", self._format, partitionBy=self.partition_by)
-        self._versions.add(
-            {
-                "folders": kept + self._leaves(batch, self.partition_by is not None),
-                "partition_by": self.partition_by,
-                "schema": rows.schema.jsonValue(),
-                "mark": mark,
-            }
-        )
-
-
-def _day(folder: str) -> Day:
-    value = folder.rsplit("=", 1)[1]
-    return None if value == _NULL_PARTITION else value
+        # Spark leaves a partition alone if it has no rows for it; an empty file keeps the schema.
+        emptied = [folder for folder, files in before.items() if self.folder.names(folder) == files]
+        for folder in emptied if before or self.exists else [self._folder_of(Part(0, None))]:
+            nothing = rows.where("false").drop(*self._levels)
+            nothing.write.save(f"{self.folder.path}/{folder}", self._format, "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        if self.exists:
+            self._writer(rows, ()).save(self.folder.path, mode="append")
+        else:
+            self.overwrite(rows)
+
+    def _writer(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrameWriter:
+        if self._bucket_column in self._levels:
+            rows = extend(rows, **{self._bucket_column: self.part[0]})
+        if self.is_split:
+            # Rebalancing gives few files for a small part and many tasks for a large one.
+            rows = rows.hint("rebalance", *self._levels)
+        in_order = rows.sortWithinPartitions(*self._levels, *order)
+        return in_order.write.format(self._format).partitionBy(*self._levels)
+
+    def _folder_of(self, part: Part) -> str:
+        values = {self._bucket_column: part.bucket, self.partition_by: part.value or _NULL_VALUE}
+        return "/".join(f"{level}={values[level]}" for level in self._levels)
+
+    def _stored_folders(self) -> list[str]:
+        folders = ["."]
+        for level in self._levels:
+            found = ((folder, name) for folder in folders for name in self.folder.names(folder))
+            folders = [f"{folder}/{name}" for folder, name in found if name.startswith(f"{level}=")]
+        return folders

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.batch_keys import BatchKeys
 from tallyhouse.operators.frames import without_placeholders
 from tallyhouse.operators.merge import merge
-from tallyhouse.sinks.tables import Day, Table
+from tallyhouse.sinks.tables import Part, Table
 
 
 @dataclass(frozen=True)
@@ -21,12 +23,14 @@ class MergeRule:
     key: Sequence[str]
     partition_by: str | None = None
     """A date column. An upsert rewrites only the days that its batch touches."""
+    bucket_by: Sequence[str] = ()
+    """Key columns by whose hash the table is split, for the same purpose."""
     greatest: Sequence[str] = ()
     """Columns that keep their greatest value instead of their newest."""
     audited: bool = False
     """Whether rows keep the time at which a value last changed."""
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    """Adds the columns that follow from the merged values."""
+    """Adds the columns that follow from the merged values. In a split table it sees only some rows."""
 
     def apply(
         self, records: DataFrame, stored: DataFrame | None = None, now: datetime | None = None
@@ -37,42 +41,88 @@ class MergeRule:
         return self.finish(merged)
 
 
+class Revision(NamedTuple):
+    """What some parts of a table are to hold from now on; None stands for all of them."""
+
+    table: Table
+    key: Sequence[str]
+    rows: DataFrame
+    parts: set[Part] | None
+
+    def write(self) -> None:
+        if self.parts != set():
+            order = list(map(quoted, self.key)) if self.table.is_split else []
+            self.table.overwrite(self.rows, self.parts, order)
+
+
 def upsert(table: Table, records: DataFrame, rule: MergeRule, now: datetime | None = None) -> None:
     """Merge `records` into `table`, creating it if it is missing.
 
     Null never overwrites a value, and neither does an older record. An empty batch and a repeated
     batch change nothing. `now` is the audit time of the rows that change.
     """
+    upserted(table, records, rule, now).write()
+
+
+def upserted(
+    table: Table, records: DataFrame, rule: MergeRule, now: datetime | None = None
+) -> Revision:
+    """What `upsert` would write."""
+    batch = without_placeholders(records)
+    return revised(table, batch, rule.key, lambda stored: rule.apply(records, stored, now))
+
+
+def revised(
+    table: Table,
+    batch: DataFrame,
+    key: Sequence[str],
+    rebuild: Callable[[DataFrame | None], DataFrame],
+) -> Revision:
+    """Replace the rows with the keys of `batch` by what `rebuild` makes of them.
+
+    It gets None if the table is missing, and all rows if that is not split. Otherwise only the parts
+    that hold or receive those keys are read, unless a new column has to be added to every file.
+    """
     if not table.exists:
-        table.overwrite(rule.apply(records, None, now))
-    elif rule.partition_by is None:
-        if not records.isEmpty():
-            table.overwrite(rule.apply(records, table.read(), now))
-    elif rule.partition_by in rule.key:
-        if days := _days(records, rule):
-            table.replace_days(rule.apply(records, table.read(days), now), days)
-    else:
-        _upsert_movable_rows(table, records, rule, now)
-
-
-def _upsert_movable_rows(
-    table: Table, records: DataFrame, rule: MergeRule, now: datetime | None
+        return Revision(table, key, rebuild(None), None)
+    if not table.is_split:
+        return Revision(table, key, rebuild(table.read()), set() if batch.isEmpty() else None)
+
+    keys = BatchKeys(batch, key, *table.part)
+    parts = _parts_of(table, keys, key)
+    stored = table.read(parts)
+    rows = rebuild(keys.touched(stored))
+    if parts and set(rows.columns) - set(stored.columns):
+        stored, parts = table.read(), None
+    whole = rows.unionByName(keys.spared(stored), allowMissingColumns=True)
+    return Revision(table, key, whole, parts)
+
+
+def _parts_of(table: Table, keys: BatchKeys, key: Sequence[str]) -> set[Part]:
+    """A record may omit or change its row's day, unless that is in the key; then it is looked up."""
+    parts = keys.parts
+    if parts and table.partition_by and table.partition_by not in key:
+        found = keys.touched(table.read(buckets={bucket for bucket, _ in parts}))
+        parts = parts.union(map(tuple, found.selectExpr(*table.part).distinct().collect()))
+    return set(map(Part._make, parts))
+
+
+def rederive(
+    table: Table,
+    history: Table,
+    batch: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Upsert where a record may omit or change its row's day.
+    """Add `batch` to `history`, and `derive` the rows of its keys anew from all their records.
 
-    A scan of the key columns finds the days on which the batch's keys are stored now.
+    This suits results that a late record changes in the middle. Both tables are bucketed by the
+    key. `derive` must count equal records once, as a repeated batch is added again.
     """
-    landed = without_placeholders(records.selectExpr(rule.partition_by, *rule.key))
-    keys = BatchKeys(landed, rule.key)
-    if keys.count:
-        both = landed.union(keys.touched(table.read().selectExpr(*landed.columns)))
-        days = _days(both, rule)
-        touched, spared = keys.split(table.read(days))
-        table.replace_days(rule.apply(records, touched, now), days, copied=spared)
-
-
-def _days(rows: DataFrame, rule: MergeRule) -> set[Day]:
-    return {day for (day,) in rows.selectExpr(f"string({rule.partition_by})").distinct().collect()}
+    history.append(batch)
+    key = table.bucket_by
+    keys = BatchKeys(batch, key, *history.part)
+    records = keys.touched(history.read(keys.parts)) if table.exists else history.read()
+    revised(table, batch, key, lambda _: derive(records)).write()
 
 
 def replace_unless_empty(table: Table, records: DataFrame, rule: MergeRule) -> None:

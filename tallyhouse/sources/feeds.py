@@ -48,6 +48,13 @@ class Feed:
         ]
 
 
+def feed_named(name: str, choices: Iterable[Feed]) -> Feed:
+    known = {feed.name: feed for feed in choices}
+    if name not in known:
+        raise ValueError(f"no feed {name!r} here; choose from {', '.join(known)}")
+    return known[name]
+
+
 def check_landing(spark: SparkSession, landing: str, feeds: Iterable[Feed]) -> None:
     """Raise one error that lists every missing feed and every column of the wrong type."""
     if faults := [fault for feed in feeds for fault in feed.faults(spark, landing)]:

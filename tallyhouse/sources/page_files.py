@@ -1,31 +1,61 @@
 """API response pages that were landed as JSON files.
 
 Files lie in one folder per tenant, such as `shop_id=7/`, and hold one page per line or, with
-`multiline`, one page each. A file with a page that is cut off or does not fit the feed's schema is
-reported and adds no rows, so that it can be fetched again as a whole.
+`multiline`, one page each. A file with a page that is not a whole JSON object is reported and adds
+no rows, so that it can be fetched again. A value of another type than declared is null, and costs
+neither its record nor the other entries of its list.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tallyhouse.functions.nested import json_at
+from tallyhouse.functions.nested import json_at, members_of
 from tallyhouse.functions.sql import literal
-from tallyhouse.operators.frames import extend, project, with_parsed_json
+from tallyhouse.operators.frames import extend, project, with_json_object
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
-from tallyhouse.sources.feeds import ORDER_RECORDS, SOCIAL_INSIGHT_RECORDS, WORK_SHEETS, Feed
-from tallyhouse.sources.sheets import Cell, with_cells
-
-log = logging.getLogger(__name__)
-
-LOGGED_FILE_NAMES = 20
+from tallyhouse.sources import feeds
+from tallyhouse.sources.feeds import Feed
+from tallyhouse.sources.sheets import with_cells
+
+# Where a page, given as its text `value` and its members `page`, has the texts of its records.
+_DATA = "from_json(page['data'], 'array<string>')"
+_DATA_OR_BARE = f"if(page['data'] IS NULL AND page['error'] IS NULL, array(value), {_DATA})"
+_SHEET_ITEMS = f"""from_json({members_of("page['data']")}['items'], 'array<string>')"""
+_ITSELF = "array(value)"
+
+
+class PageFormat(NamedTuple):
+    records: str
+    tenant: str | None
+    """The column that a record takes from the name of its folder, unless it has its own."""
+    unnamed: str | None = ""
+    """The tenant that Spark's folder for a missing value stands for."""
+
+
+PAGE_FORMATS = {
+    feeds.ORDER_RECORDS: PageFormat(_DATA, "shop_id"),
+    feeds.SOURCE_RECORDS: PageFormat(_DATA, "shop_id"),
+    feeds.TAG_RESPONSES: PageFormat(_ITSELF, "shop_id"),
+    feeds.SOCIAL_INSIGHT_RECORDS: PageFormat(_DATA_OR_BARE, "team"),
+    feeds.SOCIAL_ACCOUNT_RECORDS: PageFormat(_DATA, "team"),
+    feeds.LOOKUP_RESPONSES: PageFormat(_ITSELF, "team"),
+    feeds.PAGE_RESPONSES: PageFormat(_ITSELF, "team"),
+    feeds.POST_RECORDS: PageFormat(_DATA, None),
+    feeds.SEARCH_ACCOUNT_RECORDS: PageFormat(_DATA, "team", unnamed=None),
+    feeds.SEARCH_INSIGHT_RECORDS: PageFormat(_DATA, None),
+    feeds.SETUP_SHEETS: PageFormat(_SHEET_ITEMS, "sheet"),
+    feeds.WORK_SHEETS: PageFormat(_SHEET_ITEMS, "sheet"),
+}
+"""Records come in pages `{data: [record]}`, and sheet rows in `{data: {items: [row]}}`. An insight
+may also stand alone. A stored response is one object, with its `body` as text."""
 
 
 @dataclass(frozen=True)
@@ -33,56 +63,55 @@ class PageScan:
     records: DataFrame
     """Rows in the shape of the feed, ready for its loads."""
     broken_files: DataFrame
-    """The tenant and `file` of every file that was left out."""
+    """The `file`, and the tenant if the feed has one, of every file that was left out."""
 
 
-def _record_fields(feed: Feed, tenant: str, columns: Sequence[str] | None = None) -> StructType:
-    declared = [field for field in StructType.fromDDL(feed.schema) if field.name != tenant]
-    return StructType([field for field in declared if columns is None or field.name in columns])
+def read_pages(
+    spark: SparkSession,
+    feed: Feed,
+    folder: str,
+    multiline: bool = False,
+    columns: Sequence[str] | None = None,
+) -> PageScan:
+    """Parse a feed's page files once, into scratch space; `columns` limits what is parsed."""
+    records, tenant, unnamed = PAGE_FORMATS[feed]
+    origin = [tenant, "file"] if tenant else ["file"]
+    lines = spark.read.schema(", ".join(f"{name} string" for name in ["value", *origin[:-1]]))
+    bodies = project(lines.text(folder, wholetext=multiline), "*", file="_metadata.file_path")
+    pages = with_json_object(bodies.where("trim(value) != ''"), "value", "page")
+    objects = f"explode_outer(filter({records}, text -> text RLIKE r'^\\s*\\{{'))"
+    texts = project(pages, *origin, is_broken="page IS NULL", text=objects)
 
+    fields = [f for f in StructType.fromDDL(feed.schema) if columns is None or f.name in columns]
+    schema = literal(", ".join(f"{field.name} {_lenient_type(field)}" for field in fields))
+    # Spark does not copy a generator into each use of its result, so a record is parsed once.
+    parsed = project(texts, "*", record=f"explode_outer(array(from_json(text, {schema})))")
+    values = {field.name: _value(field) for field in fields}
+    if tenant:
+        values[tenant] = f"coalesce({values.get(tenant, 'NULL')}, {tenant}, {literal(unnamed)})"
+    found = materialize(project(parsed, "file", "is_broken", is_record="text IS NOT NULL", **values))
 
-def _scan(
-    spark: SparkSession, folder: str, tenant: str, page_fields: str, records: str, multiline: bool
-) -> PageScan:
-    """Parse all pages once, into scratch space; `records` is the list of records in `page`."""
-    lines = spark.read.schema(f"value string, {tenant} string").text(folder, wholetext=multiline)
-    # A tenant is never null, so Spark's folder for "no value" can only mean an empty name.
-    origin = {tenant: f"coalesce({tenant}, '')", "file": "_metadata.file_path"}
-    bodies = project(lines, "value", **origin).where("trim(value) != ''")
-    pages = with_parsed_json(bodies, "value", "page", f"struct<{page_fields}>")
-    found = materialize(
-        project(pages, tenant, "file", is_broken="page IS NULL", record=f"explode_outer({records})")
-    )
-    broken = materialize(found.where("is_broken").selectExpr(tenant, "file").distinct())
-    for row in broken.take(LOGGED_FILE_NAMES):
-        log.warning("left out the unreadable page file %s", row.file)
-    whole = lookup(found.where("record IS NOT NULL"), broken, "file", "anti")
-    return PageScan(whole.selectExpr(tenant, "record.*"), broken)
-
-
-def read_order_pages(
-    spark: SparkSession, folder: str, multiline: bool = False, columns: Sequence[str] | None = None
-) -> PageScan:
-    """Read pages `{data: [order]}` from folders `shop_id=<shop>`; a page without data is empty.
+    broken = materialize(found.where("is_broken").selectExpr(*origin).distinct())
+    whole = lookup(found.where("is_record"), broken.select("file"), "file", "anti")
+    return PageScan(whole.selectExpr(*values), broken)
 
-    `columns` limits the members of an order that are parsed.
-    """
-    fields = _record_fields(ORDER_RECORDS, "shop_id", columns).toDDL()
-    return _scan(spark, folder, "shop_id", f"data array<struct<{fields}>>", "page.data", multiline)
 
+def _entry_type(field: StructField) -> str | None:
+    """The type of a list's entries if they are objects, each of which is then parsed alone."""
+    kind = field.dataType
+    has_objects = isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
+    return kind.elementType.simpleString() if has_objects else None
 
-def read_insight_pages(
-    spark: SparkSession, folder: str, multiline: bool = False, columns: Sequence[str] | None = None
-) -> PageScan:
-    """Read pages `{data: [insight]}` from folders `team=<team>`.
 
-    A body without data is itself one record, unless it is an error.
-    """
-    record = _record_fields(SOCIAL_INSIGHT_RECORDS, "team", columns)
-    page_fields = f"data array<struct<{record.toDDL()}>>, error string, {record.toDDL()}"
-    bare = ", ".join(f"page.{name}" for name in record.names)
-    records = f"coalesce(page.data, if(page.error IS NULL, array(struct({bare})), NULL))"
-    return _scan(spark, folder, "team", page_fields, records, multiline)
+def _lenient_type(field: StructField) -> str:
+    return "array<string>" if _entry_type(field) else field.dataType.simpleString()
+
+
+def _value(field: StructField) -> str:
+    if entry_type := _entry_type(field):
+        entry = f"if(startswith(entry, '{{'), from_json(entry, {literal(entry_type)}), NULL)"
+        return f"transform(record.{field.name}, entry -> {entry})"
+    return f"record.{field.name}"
 
 
 def read_sheet_pages(
@@ -93,14 +122,12 @@ def read_sheet_pages(
     field_names: Sequence[str] | None = None,
     ids_only: bool = False,
 ) -> PageScan:
-    """Read pages `{data: {items: [{record_id, fields}]}}` from folders `sheet=<sheet>`.
+    """Read some rows or cells of the sheet pages in folders `sheet=<sheet>`.
 
     `where` filters on cells, as in `f"{Cell('Team').value} = 'North'"`. `field_names` keeps only
     those cells, and `ids_only` none.
     """
-    item = _record_fields(WORK_SHEETS, "sheet").toDDL()
-    page_fields = f"data struct<items: array<struct<{item}>>>"
-    scan = _scan(spark, folder, "sheet", page_fields, "page.data.items", multiline)
+    scan = read_pages(spark, feeds.WORK_SHEETS, folder, multiline)
     records = scan.records
     if where is not None or field_names is not None:
         records = with_cells(records).where(where or "true")
@@ -111,33 +138,3 @@ def read_sheet_pages(
         records = extend(records, fields=f"'{{' || {listed} || '}}'")
     columns = ["sheet", "record_id"] if ids_only else scan.records.columns
     return replace(scan, records=records.selectExpr(*columns))
-
-
-def outline_order_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """A short line per order record, for checking a delivery before it is loaded."""
-    copied = ("id", "status", "cod", "note")
-    columns = ["seq", *copied, "marketer", "tags", "histories"]
-    return project(
-        read_order_pages(spark, folder, columns=columns).records,
-        *("seq", "shop_id", *copied),
-        marketer_id="marketer.fb_id",
-        tag_count="array_size(tags)",
-        history_count="array_size(histories)",
-    )
-
-
-def outline_insight_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """A short line per insight record."""
-    copied = ("account_id", "ad_id", "ad_name", "date_start", "spend")
-    scan = read_insight_pages(spark, folder, columns=["seq", *copied, "actions"])
-    return project(scan.records, "seq", "team", *copied, action_count="array_size(actions)")
-
-
-def outline_sheet_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The field names and team of each sheet record, which is what a new mapping starts from."""
-    return project(
-        with_cells(read_sheet_pages(spark, folder).records),
-        *("seq", "sheet", "record_id"),
-        field_names="sort_array(array_distinct(map_keys(cells)))",
-        team=Cell("Team").value,
-    )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sql import literal, one_of
+from tallyhouse.functions.sql import one_of
 from tallyhouse.operators.changes import with_previous
 from tallyhouse.operators.frames import aggregate, project
-from tallyhouse.operators.merge import last_rows
 from tallyhouse.plans.loads.social import ACTIVE_ACCOUNT_STATUSES, SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
 from tallyhouse.plans.workspace import Workspace
+from tallyhouse.sinks.upsert import rederive, upserted
 from tallyhouse.streaming.follow import Pace, follow
-from tallyhouse.streaming.totals import refresh_totals
+from tallyhouse.streaming.totals import write_with_totals
 
 _ACCESS = ["account_id", "team"]
 
@@ -26,16 +26,10 @@ def status_sightings(records: DataFrame) -> DataFrame:
     return project(known, "seq", "fetched_at", "team", account_id="id", status="account_status")
 
 
-def status_changes(sightings: DataFrame, first_seq: int | None) -> DataFrame:
-    """The sightings from `first_seq` on whose status differs from the one before.
-
-    Of the older history, only each account's last sighting is needed.
-    """
-    is_recent = f"seq >= {literal(first_seq)}"
-    before = last_rows(sightings.where(f"NOT {is_recent}"), _ACCESS, "seq")
-    rows = sightings.where(is_recent).unionByName(before)
+def status_changes(sightings: DataFrame) -> DataFrame:
+    """The sightings whose status differs from the one before."""
     return project(
-        with_previous(rows, _ACCESS, ["seq"], ["status"]).where("status != previous_status"),
+        with_previous(sightings, _ACCESS, ["seq"], ["status"]).where("status != previous_status"),
         "seq",
         *_ACCESS,
         changed_at="fetched_at",
@@ -50,14 +44,16 @@ def stream_account_spend(
 ) -> DataFrame:
     """Keep daily spend per ad account current; a restated ad day replaces its earlier figures."""
     workspace = Workspace(spark, landing, **options)
-    totals = workspace.table("summaries", "account_spend")
+    totals = workspace.table("summaries", "account_spend", "date")
+    insights = workspace.golden_table(SOCIAL_INSIGHTS)
 
     def apply(batch: DataFrame) -> None:
-        workspace.load_golden(SOCIAL_INSIGHTS, batch)
-        refresh_totals(totals, workspace.golden_table(SOCIAL_INSIGHTS), account_day_totals)
+        records = SOCIAL_INSIGHTS.typed(batch, workspace.settings)
+        revision = upserted(insights, records, SOCIAL_INSIGHTS.golden)
+        write_with_totals(revision, totals, account_day_totals)
 
     follow(workspace, "account_spend", SOCIAL_INSIGHTS.feed, apply, pace)
-    return totals.read()
+    return totals.read().selectExpr("account_id", "date", "* EXCEPT (account_id, date)")
 
 
 def stream_status_changes(
@@ -66,21 +62,14 @@ def stream_status_changes(
     """Log every change of an ad account's status, as each team sees it.
 
     A late listing can fall between two that are already logged. So all sightings are kept, and the
-    log is rebuilt from the earliest one in each batch.
+    log is rebuilt for the accounts in each batch.
     """
     workspace = Workspace(spark, landing, **options)
-    sightings = workspace.table("state", "account_sightings")
-    log = workspace.table("summaries", "account_status_changes")
+    sightings = workspace.table("state", "account_sightings", bucket_by=_ACCESS)
+    log = workspace.table("summaries", "account_status_changes", bucket_by=_ACCESS)
 
     def apply(seen: DataFrame) -> None:
-        first_seq = seen.selectExpr("min(seq)").first()[0]
-        if first_seq is None and log.exists:
-            return
-        sightings.append(seen)
-        changes = status_changes(sightings.read(), first_seq)
-        if log.exists:
-            changes = log.read().where(f"seq < {first_seq}").union(changes)
-        log.overwrite(changes)
+        rederive(log, sightings, seen, status_changes)
 
     follow(workspace, "account_status_changes", SOCIAL_ACCOUNTS.feed, apply, pace, status_sightings)
     return log.read()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.workspace import Workspace
+from tallyhouse.session import freeing_steps, materialize
 from tallyhouse.sources.feeds import Feed
 
 
@@ -30,13 +31,18 @@ def follow(
 ) -> None:
     """Pass `apply` the records that, by its checkpoint, the stream `name` has not seen yet.
 
-    Spark cannot prune the columns of a batch, so a job that needs few gives them as `narrow`.
+    A batch is read several times, so it is stored first; `narrow` picks the columns to store.
     """
+
+    def apply_stored(batch: DataFrame, _: int) -> None:
+        with freeing_steps():
+            apply(materialize(batch))
+
     reader = workspace.spark.readStream.option("maxBytesPerTrigger", pace.bytes_per_batch)
     records = narrow(reader.schema(feed.schema).parquet(feed.pattern(workspace.landing)))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        records.writeStream.foreachBatch(lambda batch, _: apply(batch))
+        records.writeStream.foreachBatch(apply_stored)
         .option("checkpointLocation", workspace.path("checkpoints", name))
         .trigger(**trigger)
         .start()

@@ -12,11 +12,11 @@ from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS, SALES_COLUMNS
 from tallyhouse.plans.loads.sheets import RATES, SHOPS
 from tallyhouse.plans.reports.sales import order_totals, valued_orders
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.sinks.upsert import MergeRule, upsert
+from tallyhouse.sinks.upsert import MergeRule, upserted
 from tallyhouse.streaming.follow import Pace, follow
-from tallyhouse.streaming.totals import refresh_totals
+from tallyhouse.streaming.totals import write_with_totals
 
-_SALES_STATE = MergeRule(ORDER_KEY, partition_by="order_date")
+_SALES_STATE = MergeRule(ORDER_KEY, "order_date", bucket_by=["shop_id"])
 
 
 def stream_orders(
@@ -42,8 +42,9 @@ def stream_daily_sales(
     """
     workspace = Workspace(spark, landing, **options).prepared([SHOPS, RATES])
     settings, shops, rates = workspace.settings, workspace.golden(SHOPS), workspace.golden(RATES)
-    orders = workspace.table("state", "sales_orders", _SALES_STATE.partition_by)
-    totals = workspace.table("summaries", "daily_sales")
+    by_shop = _SALES_STATE.bucket_by
+    orders = workspace.table("state", "sales_orders", _SALES_STATE.partition_by, by_shop)
+    totals = workspace.table("summaries", "daily_sales", "date", by_shop)
 
     def summarise(changed: DataFrame) -> DataFrame:
         return project(
@@ -57,8 +58,7 @@ def stream_daily_sales(
         return ORDERS.typed(records, settings).selectExpr(*ORDER_KEY, SEQ, *SALES_COLUMNS)
 
     def apply(versions: DataFrame) -> None:
-        upsert(orders, versions, _SALES_STATE)
-        refresh_totals(totals, orders, summarise)
+        write_with_totals(upserted(orders, versions, _SALES_STATE), totals, summarise)
 
     follow(workspace, "daily_sales", ORDERS.feed, apply, pace, sales_columns)
-    return totals.read()
+    return totals.read().selectExpr("shop_id", "date", "* EXCEPT (shop_id, date)")

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.nested import json_string, members_are_strings
-from tallyhouse.operators.batch_keys import BatchKeys
 from tallyhouse.operators.frames import project
 from tallyhouse.operators.merge import last_rows
 from tallyhouse.plans.workspace import Workspace
+from tallyhouse.sinks.upsert import revised
 from tallyhouse.sources.feeds import WORK_SHEETS
 from tallyhouse.sources.sheets import with_cells
 from tallyhouse.streaming.follow import Pace, follow
 
-CELL_KEY = ["sheet", "record_id", "field_name"]
+ROW_KEY = ["sheet", "record_id"]
+CELL_KEY = [*ROW_KEY, "field_name"]
 
 
 def filled_cells(pulls: DataFrame) -> DataFrame:
@@ -31,8 +32,9 @@ def filled_cells(pulls: DataFrame) -> DataFrame:
     )
 
 
-def latest_cells(cells: DataFrame) -> DataFrame:
-    return last_rows(cells, CELL_KEY, "value_seq")
+def latest_cells(pulls: DataFrame, stored: DataFrame | None) -> DataFrame:
+    cells = filled_cells(pulls)
+    return last_rows(cells if stored is None else cells.unionByName(stored), CELL_KEY, "value_seq")
 
 
 def stream_sheet_cells(
@@ -40,15 +42,10 @@ def stream_sheet_cells(
 ) -> DataFrame:
     """Keep the latest value of every sheet cell; a cleared cell keeps the value that it had."""
     workspace = Workspace(spark, landing, **options)
-    table = workspace.table("golden", "sheet_cells")
+    table = workspace.table("golden", "sheet_cells", bucket_by=ROW_KEY)
 
     def apply(batch: DataFrame) -> None:
-        cells = filled_cells(batch)
-        if table.exists:
-            touched, spared = BatchKeys(batch, ["sheet", "record_id"]).split(table.read())
-            table.overwrite(latest_cells(touched.union(cells)).union(spared))
-        else:
-            table.overwrite(latest_cells(cells))
+        revised(table, batch, ROW_KEY, lambda stored: latest_cells(batch, stored)).write()
 
     follow(workspace, "sheet_cells", WORK_SHEETS, apply, pace)
     return table.read()

@@ -6,22 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import one_of
+from tallyhouse.session import materialize
 from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.upsert import Revision
 
 
-def refresh_totals(
-    totals: Table, source: Table, summarise: Callable[[DataFrame], DataFrame]
+def write_with_totals(
+    revision: Revision, totals: Table, summarise: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Recompute the days that changed in `source` since `totals` last saw it.
+    """Write a revision, and recompute the same parts of `totals`, which must be split alike.
 
-    `summarise` gives the totals of some days, with the day in `date`. The source's version is
-    stored with them, so a job that died between its two writes still refreshes the day that a row
-    has moved away from.
+    The totals go first. If the job dies between the two writes, its repetition then still finds
+    the day that a row has moved away from.
     """
-    days = source.days_changed_since(totals.mark or 0) - {None}
-    if not totals.exists:
-        totals.overwrite(summarise(source.read(days)), mark=source.version)
-    elif days:
-        kept = totals.read().where(f"NOT {one_of('string(date)', sorted(days))}")
-        totals.overwrite(kept.union(summarise(source.read(days))), mark=source.version)
+    if revision.table.exists and not totals.exists:
+        totals.overwrite(summarise(revision.table.read()))
+    if revision.parts != set():
+        rows = materialize(revision.rows)
+        totals.overwrite(summarise(rows), revision.parts)
+        revision._replace(rows=rows).write()

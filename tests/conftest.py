@@ -5,11 +5,11 @@ import pytest
 
 from tallyhouse.plans.refresh import warehouse_refresh
 from tallyhouse.session import build_session
-from tests.support import Landing
+from tests.support import Landing, on
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
@@ -20,6 +20,8 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
         },
     )
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -39,7 +41,7 @@ def sample(data_dir) -> str:
 def refreshed(spark, sample, tmp_path_factory) -> str:
     """The sample company's warehouse after one full refresh."""
     folder = str(tmp_path_factory.mktemp("refreshed"))
-    warehouse_refresh(spark, sample, warehouse=folder)
+    warehouse_refresh(spark, sample, **on(folder))
     return folder
 
 

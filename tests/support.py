@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.settings import SAMPLE_COMPANY
 from tallyhouse.sources import feeds
 from tallyhouse.sources.feeds import Feed
 
@@ -35,6 +36,16 @@ def duckdb_over(landing: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def on(warehouse: str) -> dict[str, Any]:
+    """The options of a job on the sample company's stored tables."""
+    return {"warehouse": warehouse, "settings": SAMPLE_COMPANY}
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files below a folder. Every write gives its files new names."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*.parquet")}
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The values of `columns`, by default all, sorted with nulls first."""
     chosen = frame.selectExpr(*columns) if columns else frame

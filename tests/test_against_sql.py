@@ -9,18 +9,30 @@ from tallyhouse.plans.analyses import (
     blind_spots,
     buyers,
     channels,
+    expenses,
     fulfilment,
+    products,
     quality,
+    references,
     targets,
     topups,
 )
 from tallyhouse.plans.analyses import expected_sql as analyses_sql
+from tallyhouse.plans.loads import (
+    declared,
+    lookups,
+    orders,
+    post_links,
+    search,
+    sheets,
+    shop_lists,
+    social,
+)
 from tallyhouse.plans.loads import expected_sql as loads_sql
-from tallyhouse.plans.loads import lookups, orders, post_links, search, sheets, shop_lists, social
 from tallyhouse.plans.reports import daily, directories, pages, sales, spend
 from tallyhouse.plans.reports import expected_sql as reports_sql
 from tallyhouse.plans.workspace import Workspace
-from tests.support import assert_matches_sql, duckdb_over, rows
+from tests.support import assert_matches_sql, duckdb_over, on, rows
 
 STORED_TABLES = {
     orders.ORDERS: loads_sql.ORDERS,
@@ -92,13 +104,18 @@ ON_THE_WAREHOUSE = {
     fulfilment.order_tag_summary: analyses_sql.TAG_GROUPS,
     channels.source_tree_roots: analyses_sql.ROOT_CHANNELS,
     buyers.buyer_identity_groups: analyses_sql.BUYER_GROUPS,
+    buyers.buyer_cohort_retention: analyses_sql.COHORT_RETENTION,
+    products.product_demand_weekly: analyses_sql.WEEKLY_DEMAND,
+    expenses.expense_by_team: analyses_sql.MONTHLY_EXPENSES,
+    references.broken_references: analyses_sql.UNMATCHED_VALUES,
 }
 
 AS_TRIALS = {
     # In the warehouse, these two already reflect the links that the refresh took from posts.
     lookups.fb_creatives_load: loads_sql.CREATIVES,
     worklists.worklist_posts: loads_sql.POSTS_TO_FETCH,
-    sheets.sheet_mapping_table: loads_sql.SPEND_ENTRIES,
+    declared.sheet_mapping_table: loads_sql.SPEND_ENTRIES,
+    declared.keyed_sheet_tables: loads_sql.GOALS_AND_TOPUPS,
     daily.daily_by_team: reports_sql.BY_TEAM,
     pages.undeclared_page_ads: reports_sql.UNDECLARED_ADS,
     advertising.utm_link_return: analyses_sql.LINK_RETURNS,
@@ -115,13 +132,13 @@ AS_TRIALS = {
 
 @pytest.mark.parametrize("load", STORED_TABLES, ids=lambda load: load.name)
 def test_golden_table(spark, sample, refreshed, load):
-    stored = Workspace(spark, sample, refreshed).golden(load)
+    stored = Workspace(spark, sample, **on(refreshed)).golden(load)
     assert_matches_sql(load.visible(stored), STORED_TABLES[load], sample)
 
 
 @pytest.mark.parametrize("job", ON_THE_WAREHOUSE)
 def test_job_on_the_warehouse(spark, sample, refreshed, job):
-    assert_matches_sql(job(spark, sample, warehouse=refreshed), ON_THE_WAREHOUSE[job], sample)
+    assert_matches_sql(job(spark, sample, **on(refreshed)), ON_THE_WAREHOUSE[job], sample)
 
 
 @pytest.mark.parametrize("job", AS_TRIALS)
@@ -135,7 +152,7 @@ def test_the_refresh_counts_the_rows_of_every_job(spark, sample, refreshed):
     connection = duckdb_over(sample)
     expected = [
         (position, step.name, len(connection.sql(statements[step.job]).fetchall()))
-        for position, step in enumerate(refresh.LOAD_STEPS + refresh.LATER_STEPS, start=1)
+        for position, step in enumerate(refresh.STEPS, start=1)
     ]
-    summary = refresh.warehouse_refresh(spark, sample, warehouse=refreshed)
+    summary = refresh.warehouse_refresh(spark, sample, **on(refreshed))
     assert rows(summary, "run_order", "job", "row_count") == expected

@@ -2,10 +2,23 @@
 
 from datetime import date, datetime
 
-from tallyhouse.plans.analyses import advertising, blind_spots, buyers, fulfilment, quality, targets
+from tallyhouse.plans.analyses import (
+    advertising,
+    blind_spots,
+    buyers,
+    expenses,
+    fulfilment,
+    products,
+    quality,
+    references,
+    targets,
+    topups,
+)
 from tallyhouse.settings import SAMPLE_COMPANY
 from tallyhouse.sources import feeds
-from tests.support import rows
+from tests.support import ms, rows
+
+ALWAYS = {"Từ ngày": 0, "Đến ngày": ms(2099, 1, 1)}
 
 
 def test_buyers_are_joined_by_chains_but_not_by_placeholders(spark, landing):
@@ -17,6 +30,7 @@ def test_buyers_are_joined_by_chains_but_not_by_placeholders(spark, landing):
         "id like a phone": ("000", '{"id":"0901"}'),
         "blank": ("000", '{"id":""}'),
         "not json": (None, "{'id': 'a'}"),
+        "more than json": (None, '{"id":"a"},"b":2'),
     }
     placed = [{"id": n, "bill_phone_number": p, "customer": c} for n, (p, c) in named.items()]
     landing.add(feeds.ORDER_RECORDS, placed, shop_id="1")
@@ -27,6 +41,7 @@ def test_buyers_are_joined_by_chains_but_not_by_placeholders(spark, landing):
         "id like a phone": (50, 1, False),
         "blank": (60, 1, False),
         "not json": (70, 1, False),
+        "more than json": (80, 1, False),
     }
 
 
@@ -93,9 +108,200 @@ def test_month_to_date_sales_restart_with_the_local_month(spark):
     ]
 
 
-def test_lateness_limits_are_inclusive(spark, landing):
+def test_lateness_limits_are_inclusive_and_a_second_fetch_is_no_new_version(spark, landing):
     times = ["19T11:35:00", "19T11:34:59", "16T11:55:00", "16T11:54:59", "unknown"]
     versions = [{"updated_at": f"2025-03-{time}"} for time in times]
-    landing.add(feeds.ORDER_RECORDS, versions, shop_id="1", fetched_at=datetime(2025, 3, 19, 12))
+    for fetched_at in (datetime(2025, 3, 20, 12), datetime(2025, 3, 19, 12)):
+        landing.add(feeds.ORDER_RECORDS, versions, shop_id="1", fetched_at=fetched_at)
     lateness = blind_spots.order_version_lateness(spark, landing.path)
     assert rows(lateness.drop("max_delay_hours")) == [("1", 5, 1, 2, 1, 1)]
+
+
+def land_sales(landing, *orders):
+    """Orders of 10 in a currency whose rate is entered once with 1 and once blank."""
+    rates = {"valid": {"Tiền tệ": "VND", "Tỉ giá VND": 1}, "blank": {"Tiền tệ": "VND"}}
+    landing.add_sheet(feeds.SETUP_SHEETS, "exchange_rates", **{n: r | ALWAYS for n, r in rates.items()})
+    amounts = {"cod": "10", "transfer_money": "0", "fee_marketplace": "0", "order_currency": "VND"}
+    landing.add(feeds.ORDER_RECORDS, orders, shop_id="1", inserted_at="2025-03-01T00:00:00", **amounts)
+
+
+def test_money_is_unconverted_only_if_none_of_its_rates_gives_an_amount(spark, landing):
+    foreign, blank = {"id": "foreign", "order_currency": "XXX"}, {"id": "blank", "transfer_money": "?"}
+    land_sales(landing, {"id": "fine"}, foreign, blank, {**foreign, "id": "cancelled", "status": 6})
+    landing.add(feeds.SOCIAL_ACCOUNT_RECORDS, [{"id": "a", "currency": "VND"}])
+    reports = [("fine", "a", "5"), ("fine", "a", "?"), ("idle", "a", "0"), ("lost", "b", "7")]
+    reports += [("blank", "a", "?"), ("blank", "a", None)]
+    records = [dict(zip(("ad_id", "account_id", "spend"), report)) for report in reports]
+    landing.add(feeds.SOCIAL_INSIGHT_RECORDS, records, date_start="2025-03-01")
+    assert rows(blind_spots.unconverted_money(spark, landing.path).drop("date")) == [
+        ("sales", "VND", "missing amount", 1, 10.0),
+        ("sales", "XXX", "no rate", 1, 10.0),
+        ("spend", None, "no currency", 1, 7.0),
+        ("spend", "VND", "missing amount", 1, None),
+    ]
+
+
+def test_a_disputed_order_counts_once_though_its_marketer_is_entered_twice(spark, landing):
+    land_sales(landing, {"id": "1", "p_utm_source": "link", "marketer": {"fb_id": "7"}})
+    link, marketer = {"Team": "A", "Last Modified Date": ms(2025, 3, 19)}, {"marketer_id": "7"}
+    landing.add_sheet(feeds.WORK_SHEETS, "utm_links", link=link)
+    landing.add_sheet(feeds.WORK_SHEETS, "marketers", **dict.fromkeys("xy", marketer | {"Team": "B"}))
+    disputes = blind_spots.attribution_disputes(spark, landing.path)
+    assert rows(disputes) == [("A", "utm", "B", "marketer", 1, 10.0)]
+
+
+def test_an_employee_is_credited_with_closed_orders_of_all_their_marketer_ids(spark):
+    day = "TIMESTAMP_NTZ'2025-02-28 17:00' date"
+    assigned = spark.sql(f"SELECT 'a' employee, {day}, 200L kpi_sales")
+    self_set = spark.sql(f"SELECT explode(array('a', 'idle')) email, {day}, 50d kpi_sales")
+    marketers = spark.sql("SELECT explode(array('1', '1', '2')) marketer_id, 'a' email")
+    valued = spark.sql("""SELECT 's' shop_id, DATE'2025-03-01' date, * FROM VALUES ('x', '1', 30d, 1),
+        ('y', '2', 20d, 1), ('z', '2', 99d, 0) t(order_id, marketer_id, sales, closed)""")
+    found = targets.employee_attainment(assigned, self_set, marketers, valued, SAMPLE_COMPANY)
+    assert rows(found.drop("date")) == [
+        ("a", 200, 50.0, 2, 50.0, 0.25),
+        ("idle", None, 50.0, 0, 0.0, None),
+    ]
+
+
+def test_a_link_is_charged_the_spend_of_both_networks(spark):
+    insights = spark.sql("""SELECT explode(array('1', '2', 'unlinked')) ad_id, 'a' account_id,
+        DATE'2025-03-01' date, 2d spend""")
+    ads = spark.sql("SELECT explode(array('1', '2')) ad_id, 'c' creative_id")
+    creatives = spark.sql("SELECT 'c' creative_id, 'used' utm_source")
+    accounts = spark.sql("SELECT 'a' id, 'B' team, 'USD' currency")
+    rates = spark.sql("""SELECT 'USD' currency, 10d exchange_rate_to_vnd,
+        TIMESTAMP_NTZ'2025-01-01' from_at, TIMESTAMP_NTZ'2026-01-01' until_at""")
+    found = advertising.link_returns(
+        spark.sql("SELECT explode(array('used', 'unused')) utm_source, 'A' team"),
+        advertising.social_spend_by_link(insights, ads, creatives, accounts, rates),
+        spark.sql("SELECT explode(array('used', 'unknown')) utm_source, 10d spend"),
+        spark.sql("""SELECT 's' shop_id, id order_id, 'used' p_utm_source, 100d sales,
+            int(id > 0) closed FROM range(3)"""),
+    )
+    assert rows(found) == [
+        ("unused", "A", 0.0, 0.0, 0, 0, 0.0, 1.0),
+        ("used", "A", 40.0, 10.0, 3, 2, 200.0, 0.25),
+    ]
+
+
+def test_budget_use_is_daily_and_cumulative_and_needs_a_budget(spark):
+    insights = spark.sql("""FROM VALUES ('a', 1, 2d), ('a', 1, 3d), ('a', 3, 15d), ('free', 1, 1d),
+        (NULL, 1, 9d) t(adset_id, date, spend)""")
+    adsets = spark.sql("""FROM VALUES ('a', 10d, 100d), ('free', 0d, NULL)
+        t(adset_id, daily_budget, lifetime_budget)""")
+    paced = advertising.budget_pacing(insights, adsets)
+    assert rows(paced, "adset_id", "date", "spend_to_date", "daily_use", "lifetime_use") == [
+        ("a", 1, 5.0, 0.5, 0.05),
+        ("a", 3, 20.0, 1.5, 0.2),
+        ("free", 1, 1.0, None, None),
+    ]
+
+
+def test_the_funnel_goes_by_the_local_week_of_sending(spark):
+    def hour(name):
+        return f"TIMESTAMP_NTZ'2025-03-02 17:00' + make_dt_interval(0, {name}) AS {name}"
+
+    names = ("sent_time", "receive_time", "returned_time", "partial_return_time", "collect_money_time")
+    orders = spark.sql(f"""SELECT 'c' partner_name, array(tag) tags_id, {", ".join(map(hour, names))}
+        FROM VALUES (1, -1, 5, NULL, NULL, 9), (1, 0, 10, NULL, NULL, NULL), (1, 4, 2, 8, 9, NULL),
+            (64, 0, 1, NULL, NULL, NULL), (1, NULL, 1, NULL, NULL, NULL) t(tag, {", ".join(names)})""")
+    assert rows(fulfilment.carrier_funnel(orders, SAMPLE_COMPANY)) == [
+        ("c", date(2025, 2, 24), 1, 1, 0, 0, 1, 0.0, 6.0),
+        ("c", date(2025, 3, 3), 2, 2, 1, 1, 0, 0.5, 10.0),
+    ]
+
+
+def test_top_reasons_are_shares_of_all_returns_with_ties_by_name(spark):
+    orders = spark.sql("""SELECT 's' shop_id, array(1) tags_id, '' returned_reason_detail, *
+        FROM VALUES (4, 'z'), (5, 'z'), (15, 'b'), (5, 'a'), (3, 'b') t(status, returned_reason)""")
+    top = fulfilment.frequent_return_reasons(orders, SAMPLE_COMPANY, 2)
+    assert rows(top) == [("s", 1, "z", "", 2, 0.5), ("s", 2, "a", "", 1, 0.25)]
+
+
+def test_only_approved_topups_in_the_account_currency_fund_a_period(spark):
+    requests = spark.sql("""SELECT 'main ' account_name, TIMESTAMP_NTZ'2025-03-04 17:00' date, *
+        FROM VALUES ('1', 'Approved', 'USD', 50d), ('2', 'Rejected', 'USD', 1d),
+            ('3', 'Approved', 'VND', 2d) t(request_no, status, currency, amount)""")
+    accounts = spark.sql("SELECT 'a' id, 'Main' name, 'USD' currency")
+    spent = spark.sql("SELECT 'a' account_id, DATE'2025-03-03' + int(id) date, 10d spend FROM range(3)")
+    assert rows(topups.funding_balance(requests, accounts, spent, SAMPLE_COMPANY)) == [
+        ("a", date(2025, 3, 3), 0.0, 20.0, 0.0, 20.0),
+        ("a", date(2025, 3, 5), 50.0, 10.0, 50.0, 30.0),
+    ]
+
+
+def test_drift_compares_the_first_and_last_report_after_the_day(spark, landing):
+    reports = [("moved", 1, "1"), ("moved", 2, "5"), ("moved", 4, "7"), ("moved", 5, "?")]
+    for ad_id, day, spend in [*reports, ("steady", 2, "3"), ("steady", 9, "3")]:
+        record = {"ad_id": ad_id, "spend": spend, "fetched_at": datetime(2025, 3, day)}
+        landing.add(feeds.SOCIAL_INSIGHT_RECORDS, [record], account_id="a", date_start="2025-03-01")
+    drift = quality.insight_restatement_drift(spark, landing.path)
+    assert rows(drift) == [("a", 2, 1, 8.0, 10.0, 3)]
+
+
+def test_the_value_audit_tells_missing_from_unreadable_and_skips_repeats(spark, landing):
+    amounts = [(1, "5"), (2, None), (4, "NaN"), (3, "1,5"), (3, "1,5")]
+    landing.add(feeds.ORDER_RECORDS, [{"seq": seq, "cod": cod} for seq, cod in amounts], shop_id="1")
+    audit = quality.order_value_audit(spark, landing.path)
+    assert rows(audit.where("field_name IN ('cod', 'updated_at')")) == [
+        ("1", "cod", 4, 1, 2, "1,5"),
+        ("1", "updated_at", 4, 4, 0, None),
+    ]
+
+
+def test_an_expense_counts_once_with_the_values_of_its_latest_row(spark):
+    approvals = spark.sql("""SELECT 'A' team, 'VND' currency, request_no, record_id, assignee, amount,
+        status, TIMESTAMP_NTZ'2025-02-28 17:00' + make_dt_interval(0, hours) date FROM VALUES
+        ('1', 'r1', 'x', 100d, 0, 'Approved'), ('1', 'r1', 'y', 5d, 0, 'Approved'),
+        ('1', 'r1', NULL, 6d, 0, 'Approved'), ('1', 'r9', 'a', 7d, -1, 'Approved'),
+        (NULL, 'r2', 'x', 20d, 1, 'Approved'), (NULL, 'r3', 'y', NULL, 1, 'Approved'),
+        ('2', 'r4', 'x', 9d, -1, 'Approved'), ('3', 'r5', 'x', 8d, 0, 'approved')
+        t(request_no, record_id, assignee, amount, hours, status)""")
+    assert rows(expenses.monthly_expenses(approvals, SAMPLE_COMPANY)) == [
+        ("A", date(2025, 2, 1), "VND", 1, 0, 9.0),
+        ("A", date(2025, 3, 1), "VND", 3, 1, 120.0),
+    ]
+
+
+def test_products_are_ranked_by_closed_units_and_share_a_rank_when_tied(spark, landing):
+    lists = {
+        None: '[{"sku":"a","name":"z","quantity":"1.5"},{"sku":"a","name":"y","quantity":1},7]',
+        3: '[{"sku":"b","quantity":3},{"quantity":"many"}]',
+        6: '[{"sku":"b","quantity":9}]',
+        1: '{"sku":"a","quantity":9}',
+        2: '[{"sku":"a","quantity":9}',
+    }
+    placed = [{"id": f"o{status}", "status": status, "items": it} for status, it in lists.items()]
+    landing.add(feeds.ORDER_RECORDS, placed, shop_id="1", inserted_at="2025-03-02T17:00:00")
+    demand = products.product_demand_weekly(spark, landing.path).where("week_start = '2025-03-03'")
+    assert rows(demand.drop("shop_id", "week_start")) == [
+        (None, None, 1, 1, 0, 0, 3),
+        ("a", "y", 1, 1, 0, 3, 1),
+        ("b", None, 2, 1, 0, 3, 1),
+    ]
+
+
+def test_a_cohort_is_the_week_of_the_first_closed_order(spark):
+    orders = spark.sql("""SELECT 's' shop_id, DATE'2025-03-03' + day date, * FROM VALUES
+        ('a', 1, 0, 10d, 1), ('a', 1, 0, 30d, 1), ('b', 2, 6, NULL, 1), ('c', 1, 14, 4d, 1),
+        ('d', 1, 15, 6d, 1), ('e', 3, 0, 1d, 0), ('f', 3, 7, 5d, 1)
+        t(order_id, buyer_seq, day, sales, closed)""")
+    named = orders.select("shop_id", "order_id", "buyer_seq").distinct()
+    assert rows(buyers.cohort_retention(orders.drop("buyer_seq"), named)) == [
+        (date(2025, 3, 3), 0, 2, 2, 2, 30.0, 1.0, 15.0),
+        (date(2025, 3, 3), 2, 2, 1, 2, 10.0, 0.5, 20.0),
+        (date(2025, 3, 10), 0, 1, 1, 1, 5.0, 1.0, 5.0),
+    ]
+
+
+def test_an_unmatched_value_comes_with_the_least_similar_spelling_of_its_kind(spark):
+    used = spark.sql("""SELECT 'job' job, 'c' column_name, 'team' kind,
+        explode(array('Một', 'mot ', 'mot ', ' mot', '', NULL)) value""")
+    known = spark.sql("""FROM VALUES ('team', 'Một'), ('team', 'MỘT'), ('team', 'MỘT'), ('shop', '')
+        t(kind, value)""")
+    assert rows(references.unmatched_values(used, known).drop("job", "column_name")) == [
+        ("", 1, None),
+        (" mot", 1, None),
+        ("mot ", 2, "MỘT"),
+    ]

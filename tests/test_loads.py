@@ -7,12 +7,21 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from tallyhouse.plans.loads import lookups, orders, post_links, search, sheets, shop_lists, social
+from tallyhouse.plans.loads import (
+    declared,
+    lookups,
+    orders,
+    post_links,
+    search,
+    sheets,
+    shop_lists,
+    social,
+)
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sources import feeds
 from tallyhouse.sources.report_rows import flatten
 from tallyhouse.sources.sheets import Cell, checked_mapping, mapped_schema
-from tests.support import ms, rows
+from tests.support import ms, on, rows
 
 
 def golden(spark, landing, load):
@@ -28,19 +37,19 @@ def test_orders_take_milestones_in_list_order_and_keep_readable_values(spark, la
     first = {"cod": "100", "note": "call", "tags": [{"id": 64}], "returned_reason_name": "a/b/c"}
     later = {"cod": "1.0.0", "note": "None", "histories": [*history, change(1, 3, 11)]}
     landing.add(feeds.ORDER_RECORDS, [first, later], shop_id="1", id="7")
-    loaded = orders.pos_orders_load(spark, landing.path, warehouse=warehouse)
+    loaded = orders.pos_orders_load(spark, landing.path, **on(warehouse))
     assert rows(loaded, "cod", "note", "tags_id", "returned_reason", "returned_reason_detail") == [
         (100.0, "call", [], "a", "b")
     ]
     assert rows(loaded, "sent_time", "receive_time") == [(datetime(2025, 3, 1, 10), None)]
-    raw = Workspace(spark, landing.path, warehouse).raw_table(orders.ORDERS).read()
+    raw = Workspace(spark, landing.path, **on(warehouse)).raw_table(orders.ORDERS).read()
     assert rows(raw, "cod", "tags") == [("1.0.0", '[{"id":64}]')]
 
 
 def test_an_order_dated_at_the_end_of_time_can_still_be_updated(spark, landing, warehouse):
     for version in ({"inserted_at": "9999-12-31T23:59:59"}, {"status": 3}):
         landing.add(feeds.ORDER_RECORDS, [version], shop_id="1", id="7")
-        loaded = orders.pos_orders_load(spark, landing.path, warehouse=warehouse)
+        loaded = orders.pos_orders_load(spark, landing.path, **on(warehouse))
     assert rows(loaded, "year(inserted_at)", "status") == [(9999, 3)]
 
 
@@ -48,7 +57,7 @@ def test_sources_are_flagged_while_they_are_missing(spark, landing, warehouse):
     def list_sources(day, *ids):
         listing = [{"id": source_id} for source_id in ids]
         landing.add(feeds.SOURCE_RECORDS, listing, shop_id="1", fetched_at=datetime(2025, 3, day))
-        workspace = Workspace(spark, landing.path, warehouse)
+        workspace = Workspace(spark, landing.path, **on(warehouse))
         newest = workspace.landed(feeds.SOURCE_RECORDS).where(f"day(fetched_at) = {day}")
         return rows(workspace.run_load(shop_lists.SOURCES, newest), "id", "updated_flag")
 
@@ -62,7 +71,7 @@ def test_sources_are_flagged_while_they_are_missing(spark, landing, warehouse):
 def test_the_first_team_owns_an_account_and_a_lost_one_is_marked(spark, landing, warehouse):
     def list_accounts(day, *listing):
         landing.add(feeds.SOCIAL_ACCOUNT_RECORDS, listing, fetched_at=datetime(2025, 3, day))
-        loaded = social.fb_accounts_load(spark, landing.path, warehouse=warehouse)
+        loaded = social.fb_accounts_load(spark, landing.path, **on(warehouse))
         return rows(loaded.where("id = 'a'"), "team", "account_status", "status_name")
 
     by_two_teams = [{"id": "a", "team": team, "account_status": 1} for team in "BA"]
@@ -89,11 +98,11 @@ def test_insights_take_the_last_action_and_set_undated_records_aside(spark, land
     ]
     landing.add(feeds.SOCIAL_INSIGHT_RECORDS, records, ad_id="ad", account_id="a", team="A")
     for _ in range(2):
-        loaded = social.fb_insights_load(spark, landing.path, warehouse=warehouse)
+        loaded = social.fb_insights_load(spark, landing.path, **on(warehouse))
     assert rows(loaded, "date", "spend", "page_like", "post_comment") == [
         (date(2025, 3, 1), 4.0, 2.0, None)
     ]
-    aside = Workspace(spark, landing.path, warehouse).table("quarantine", "fb_ad_insights")
+    aside = Workspace(spark, landing.path, **on(warehouse)).table("quarantine", "fb_ad_insights")
     assert rows(aside.read(), "record.spend") == [("9",)]
 
 
@@ -153,7 +162,7 @@ def test_no_table_holds_an_access_token(spark, landing, warehouse):
     token = "made-up-token"
     paged = {"data": [{"id": "1", "access_token": token, "tasks": []}, {"id": "2", "tasks": None}]}
     landing.add_bodies(feeds.PAGE_RESPONSES, [paged, {"id": "1", "name": "bare"}], team="A")
-    loaded = social.fb_pages_load(spark, landing.path, warehouse=warehouse)
+    loaded = social.fb_pages_load(spark, landing.path, **on(warehouse))
     assert rows(loaded, "page_id", "page_name", "user_tasks", "has_access_token") == [
         ("1", "bare", "[]", True),
         ("2", None, None, False),
@@ -171,13 +180,13 @@ def test_post_links_survive_loading_the_creatives_again(spark, landing, warehous
     landing.add_bodies(feeds.PAGE_RESPONSES, [{"id": "page", "access_token": "made-up"}], team="A")
     edits = [{"seq": n, "message": f"http://a.test https://b.test?utm_source={n}"} for n in (1, 2)]
     landing.add(feeds.POST_RECORDS, edits, id="post", call_to_action={"value": {"link": ""}})
-    workspace = Workspace(spark, landing.path, warehouse)
+    workspace = Workspace(spark, landing.path, **on(warehouse))
     for load in post_links.POST_LINK_TABLES:
         workspace.load_golden(load, workspace.landed(load.feed))
 
     expected = [("1", "page", "page_post", "2"), ("2", "page", "asset_feed_spec", None)]
     for job in (post_links.fb_post_links_fill, lookups.fb_creatives_load):
-        creatives = job(spark, landing.path, warehouse=warehouse)
+        creatives = job(spark, landing.path, **on(warehouse))
         assert rows(creatives, "creative_id", "actor_id", "object_type", "utm_source") == expected
 
 
@@ -218,11 +227,47 @@ def test_any_sheet_can_be_loaded_through_a_mapping(spark, landing):
     }
     fields = {"a": {"b": [7, {"c": "2.5"}]}, "No. [?]": {'say "hi"': "hi"}}
     landing.add_sheet(feeds.WORK_SHEETS, "mine", r1=fields)
-    loaded = sheets.sheet_mapping_table(spark, landing.path, "mine", mapping, "mine")
+    loaded = declared.sheet_mapping_table(spark, landing.path, "mine", mapping, "mine")
     assert rows(loaded) == [("r1", 3, "7", "hi", [(None,)], None)]
     assert dict(loaded.dtypes)["blank"] == "timestamp_ntz"
 
 
+def test_cells_give_plain_digits_and_members_after_the_object_spoil_it(spark, landing):
+    numbers = {"Shop id": 71000010.0, "Tên Shop": 12345678.5, "Region": "1.5E7", "Tiền tệ": 0.00012}
+    landing.add_sheet(feeds.SETUP_SHEETS, "shops", r1=numbers, r2='{"Shop id":1},"b":2')
+    shops = golden(spark, landing, sheets.SHOPS)
+    assert rows(shops, "record_id", "shop_id", "shop_name", "region", "currency") == [
+        ("r1", "71000010.0", "12345678.5", "1.5E7", "0.00012"),
+        ("r2", None, None, None, None),
+    ]
+    nested = spark.sql("""SELECT '{"a":[12345678.5,{"b":-71000010.25}]}' AS fields""")
+    assert rows(nested, Cell("a[0]").value, Cell("a[1].b").value) == [("12345678.5", "-71000010.25")]
+
+
+def test_a_declared_key_matches_exactly_or_loosely_under_its_first_spelling(
+    spark, landing, warehouse
+):
+    def load(seq, name, amount, loose=True):
+        fields = json.dumps({"N": name, "A": amount})
+        pull = {"seq": seq, "record_id": f"r{seq}", "fetched_at": datetime(2025, 3, 20 - seq)}
+        landing.add(feeds.SETUP_SHEETS, [pull], sheet="mine", fields=fields)
+        mapping = {"my name": Cell("N"), "amount": Cell("A", "whole")}
+        table = {"feed": "setup_sheets", "key": ["my name"], "loose": loose, "table": f"t{loose}"}
+        since = pull["fetched_at"] if loose else None
+        stored = declared.sheet_mapping_table(
+            spark, landing.path, "mine", mapping, **table, since=since, **on(warehouse)
+        )
+        return rows(stored, "`my name`", "amount")
+
+    assert load(9, "ĐÔNG  ", 2) == [("ĐÔNG  ", 2)]
+    assert load(5, "Đông", 1) == [("Đông", 2)]
+    assert load(4, "dong", 3) == [("dong", 3), ("Đông", 2)]
+    assert load(3, "None", 4, loose=False) == [(None, 4), ("dong", 3), ("ĐÔNG  ", 2), ("Đông", 1)]
+    for fault in ({"key": ["missing"]}, {"feed": "pos_order_records"}):
+        with pytest.raises(ValueError):
+            declared.sheet_mapping_table(spark, landing.path, **fault)
+
+
 def test_a_mapping_gives_the_typed_and_the_text_schema():
     mapping = {"n": Cell("N", "number")}
     assert mapped_schema(mapping) == "`n` double, record_id string"

@@ -3,6 +3,7 @@ from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +12,14 @@ from tallyhouse.operators.graphs import connected_components, tree_roots
 from tallyhouse.operators.joins import lookup, lookup_valid_at
 from tallyhouse.operators.merge import first_rows, last_rows
 from tallyhouse.operators.ordered import in_batches, with_earlier_max
-from tallyhouse.session import apply_defaults, run_together, scratch_folder, temporary_folder
+from tallyhouse.session import (
+    apply_defaults,
+    freeing_steps,
+    materialize,
+    run_together,
+    scratch_folder,
+    temporary_folder,
+)
 from tests.support import plan_of, rows
 
 
@@ -54,8 +62,17 @@ def test_a_hot_key_is_split_even_when_the_table_was_just_grouped_by_it(spark):
     assert not is_split(facts.join(totals, "k", "left"))
 
 
-@pytest.mark.parametrize("max_window_rows", [10, 10_000], ids=["sliced", "one window"])
-def test_earlier_max_matches_a_plain_loop(spark, max_window_rows):
+@pytest.fixture
+def many_slices(spark):
+    """A session that does not merge small partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("session", ["spark", "many_slices"])
+def test_earlier_max_matches_a_plain_loop_and_counts_equal_rows_once(request, session):
+    spark = request.getfixturevalue(session)
     draw = random.Random(3)
     keys = ["hot"] * 6 + [None, "a", "b"]
     values = [(draw.choice(keys), n, draw.choice([None, draw.randint(0, n)])) for n in range(400)]
@@ -63,8 +80,8 @@ def test_earlier_max_matches_a_plain_loop(spark, max_window_rows):
     for k, n, v in values:
         expected.append((n, max(seen[k], default=None)))
         seen[k] += [] if v is None else [v]
-    frame = spark.createDataFrame(values, "k string, n int, v int")
-    found = with_earlier_max(frame, ["k"], ["n"], {"best": "v"}, max_window_rows)
+    frame = spark.createDataFrame(values + values[::7], "k string, n int, v int")
+    found = with_earlier_max(frame, ["k"], ["n"], {"best": "v"})
     assert rows(found, "n", "best") == expected
     assert found.columns == ["k", "n", "v", "best"]
 
@@ -78,6 +95,13 @@ def test_batches_are_full_numbered_without_gaps_and_hold_each_item_once(spark):
     assert rows(batches, "k", "explode(items)") == rows(items)
 
 
+def test_ordered_batches_keep_their_order_across_slices(many_slices):
+    items = many_slices.range(300).selectExpr("'k' k", "id % 7 AS day", "id AS item")
+    batches = rows(in_batches(items, ["k"], "item", 40, ["day"], ["day"]), "batch_no", "items")
+    in_order = sorted(range(300), key=lambda item: (-(item % 7), item))
+    assert batches == [(n, in_order[40 * n : 40 * n + 40]) for n in range(8)]
+
+
 def test_components_match_a_plain_search(spark):
     draw = random.Random(4)
     edges = [(n, n + 1) for n in range(120)] + [(200, 200 + n) for n in range(1, 150)]
@@ -117,22 +141,40 @@ def test_changes_count_returns_to_an_old_value_but_not_repeats_or_replays(spark)
         schema = "k string, _seq long, etl_timestamp timestamp_ntz, v string"
         return spark.createDataFrame(stamped, schema)
 
-    first = count_changes(None, batch((1, "a"), (1, "a"), (2, "b"), (2, "b"), (3, None)), ["k"])
-    assert rows(first, "v", "change_count", "day(etl_timestamp)") == [("b", 1, 2)]
-    second = count_changes(first, batch((1, "a"), (2, "b"), (4, "b"), (5, "a"), (6, "a")), ["k"])
-    assert rows(second, "v", "change_count", "day(etl_timestamp)") == [("a", 2, 5)]
+    first = batch((1, "a"), (1, "a"), (2, "b"), (2, "b"), (3, None))
+    both = first.union(batch((1, "a"), (2, "b"), (4, "b"), (5, "a"), (6, "a")))
+    shown = ("v", "change_count", "day(etl_timestamp)")
+    assert rows(count_changes(first, ["k"]), *shown) == [("b", 1, 2)]
+    assert rows(count_changes(both, ["k"]), *shown) == [("a", 2, 5)]
+
 
+def local(folder):
+    return Path(urlparse(folder).path)
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    assert scratch_folder(spark, "test").startswith(shared or "/")
+
+def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert local(scratch_folder(spark, "test")).parent == local(shared)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)})
+    named._jvm, named._jsc = spark._jvm, spark._jsc
+    assert local(scratch_folder(named, "test")).parent == tmp_path
 
 
 def test_a_temporary_folder_goes_at_the_end_of_its_block_and_takes_nothing_along(spark):
-    lasting = Path(scratch_folder(spark, "test"))
+    lasting = local(scratch_folder(spark, "test"))
     with temporary_folder(spark, "test") as folder:
-        (Path(folder) / "file").touch()
-    assert lasting.exists() and not Path(folder).exists()
+        (local(folder) / "file").touch()
+    assert lasting.exists() and not local(folder).exists()
+
+
+def test_steps_are_freed_with_their_block_also_from_other_threads(spark):
+    def step():
+        return local(materialize(spark.range(1)).inputFiles()[0])
+
+    earlier = step()
+    with freeing_steps():
+        inner = [step(), *run_together(spark, [step])]
+    assert earlier.exists() and step().exists() and not any(map(Path.exists, inner))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

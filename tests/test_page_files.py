@@ -1,15 +1,18 @@
 """Reading JSON page files. All pages, the broken ones too, are made up."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.plans import deliveries
+from tallyhouse.plans.deliveries import land_page_files
 from tallyhouse.plans.loads.orders import ORDERS
-from tallyhouse.plans.upkeep import land_page_files
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.sources import page_files
+from tallyhouse.sources import feeds, page_files
 from tallyhouse.sources.sheets import Cell
-from tests.support import rows
+from tests.support import on, rows
 
 
 def write(folder, name, *pages):
@@ -19,21 +22,68 @@ def write(folder, name, *pages):
     path.write_text("\n".join(texts), encoding="utf-8")
 
 
-def test_a_cut_off_file_is_named_and_adds_none_of_its_pages(spark, tmp_path, caplog):
+def test_a_cut_off_file_is_named_and_adds_none_of_its_pages(spark, tmp_path):
     note = 'hai "dòng"\n😀'
     write(tmp_path, "shop_id=007/a.json", {"data": [{"id": "1", "note": note}]}, "", {"page": 2})
     write(tmp_path, "shop_id=8/cut.json", {"data": [{"id": "2"}]}, '{"data":[{"id":"3"},{"id')
-    scan = page_files.read_order_pages(spark, str(tmp_path))
+    scan = page_files.read_pages(spark, ORDERS.feed, str(tmp_path))
     assert rows(scan.records, "shop_id", "id", "note") == [("007", "1", note)]
     assert rows(scan.broken_files, "shop_id", "right(file, 8)") == [("8", "cut.json")]
-    assert "cut.json" in caplog.text
+
+
+def test_every_broken_file_is_named_in_the_quarantine(spark, tmp_path, warehouse):
+    for number in range(25):
+        write(tmp_path, f"pages/shop_id=1/{number}.json", '{"data":[{"id')
+    assert deliveries.outline_order_pages(spark, f"{tmp_path}/pages", **on(warehouse)).isEmpty()
+    named = spark.read.parquet(f"{warehouse}/quarantine/pos_order_records_files")
+    assert {Path(file).stem for (file,) in rows(named, "file")} == set(map(str, range(25)))
+
+
+def test_an_odd_value_costs_neither_its_record_nor_its_list(spark, tmp_path):
+    history = [{"status": 2, "updated_at": "first"}, "odd", [1], {"status": {"new": 3}}]
+    odd = {"status": "high", "marketer": [7], "tags": {"id": 1}, "histories": history, "id": "2"}
+    write(tmp_path, "shop_id=1/a.json", {"data": [{"id": "1"}, odd, 5, None]}, {"data": "none"})
+    write(tmp_path, "shop_id=1/b.json", {"data": [{"id": "3", "status": 1}]})
+    scan = page_files.read_pages(spark, ORDERS.feed, str(tmp_path))
+    assert rows(scan.records, "id", "status", "histories.updated_at", "histories.status.new") == [
+        ("1", None, None, None),
+        ("2", None, ["first", None, None, None], [None, None, None, 3]),
+        ("3", 1, None, None),
+    ]
+    assert scan.broken_files.isEmpty()
+
+
+def test_files_go_straight_to_golden_tables_and_a_rerun_changes_nothing(spark, tmp_path, warehouse):
+    stamp, token = {"seq": 1, "fetched_at": "2025-03-19T03:00:00"}, "made-up-token"
+    page = {**stamp, "body": json.dumps({"id": "p", "access_token": token})}
+    write(tmp_path, "in/fb_page_responses/team=A/a.json", page)
+    write(tmp_path, "in/fb_page_responses/team=A/cut.json", json.dumps(page)[:-3])
+    tags = {**stamp, "body": '{"data":[{"id":5,"name":"t"}]}'}
+    write(tmp_path, "in/pos_tag_responses/shop_id=01/a.json", tags)
+    account = {**stamp, "id": "act_1", "account_status": 1, "user_tasks": "odd"}
+    write(tmp_path, "in/fb_account_records/team=A/a.json", {"data": [account]})
+
+    def ingest(*chosen):
+        return rows(deliveries.ingest_page_files(spark, f"{tmp_path}/in", chosen, **on(warehouse)))
+
+    listed = ingest()
+    assert [row[:5] for row in listed] == [
+        ("fb_accounts_load", "act_1", None, None, 4),
+        ("fb_pages_load", "A", "p", None, 3),
+        ("pos_tags_load", "01", "5", None, 3),
+    ]
+    tag = {"shop_id": "01", "tag_id": 5, "group_id": None, "tag_name": "t", "group_name": None}
+    assert json.loads(listed[2][5]) == tag
+    assert ingest("fb_page_responses") == [listed[1]]
+    stored = str([pq.ParquetFile(f).read().to_pylist() for f in Path(warehouse).rglob("*.parquet")])
+    assert stored.count("cut.json") == 1 and token not in stored
 
 
 def test_an_insight_body_is_a_page_or_one_record_but_never_an_error(spark, tmp_path):
     bodies = [{"data": [{"ad_id": "1"}]}, {"ad_id": "2"}, {"data": []}, {"error": {"code": 1}}]
     for number, body in enumerate(bodies):
         write(tmp_path, f"team=Team A/{number}.json", json.dumps(body, indent=2))
-    scan = page_files.read_insight_pages(spark, str(tmp_path), multiline=True)
+    scan = page_files.read_pages(spark, feeds.SOCIAL_INSIGHT_RECORDS, str(tmp_path), multiline=True)
     assert rows(scan.records, "team", "ad_id") == [("Team A", "1"), ("Team A", "2")]
     assert scan.broken_files.isEmpty()
 
@@ -50,7 +100,7 @@ def test_sheet_pages_can_be_read_as_ids_as_some_fields_or_filtered(spark, tmp_pa
 
     assert rows(read(ids_only=True, where=f"{Cell('Team').value} = 'A'")) == [("s", "r1")]
     assert rows(read(field_names=["No. nào?"]), "fields") == [('{"No. nào?":[1]}',), ("{}",)]
-    assert rows(page_files.outline_sheet_pages(spark, str(tmp_path))) == [
+    assert rows(deliveries.outline_sheet_pages(spark, str(tmp_path))) == [
         (1, "s", "r1", ["No. nào?", "Other", "Team"], "A"),
         (2, "s", "r2", [], None),
     ]

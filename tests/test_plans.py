@@ -1,14 +1,16 @@
 """Properties of the query plans on which running at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tallyhouse.plans import incremental, worklists
 from tallyhouse.plans.analyses import advertising, fulfilment, quality, targets
+from tallyhouse.plans.loads.orders import ORDERS
 from tallyhouse.plans.reports import daily, directories, sales, spend
 from tallyhouse.plans.workspace import Workspace
-from tests.support import plan_of
+from tests.support import data_files, on, plan_of, rows
 
 FORBIDDEN = re.compile(r"Cartesian|NestedLoop|BroadcastExchange|EvalPython|InPandas")
 
@@ -53,11 +55,11 @@ def scans(frame, table):
     ],
 )
 def test_no_job_needs_a_broadcast_a_nested_loop_or_python(nothing_is_small, sample, refreshed, job):
-    assert not FORBIDDEN.search(plan_of(job(nothing_is_small, sample, warehouse=refreshed)))
+    assert not FORBIDDEN.search(plan_of(job(nothing_is_small, sample, **on(refreshed))))
 
 
 def test_the_daily_report_reads_only_its_days_of_each_fact(spark, sample, refreshed):
-    report = team_report(spark, sample, warehouse=refreshed)
+    report = team_report(spark, sample, **on(refreshed))
     for fact in ("pos_orders", "fb_ad_insights", "gg_ad_insights"):
         assert scans(report, fact)
         for scan in scans(report, fact):
@@ -65,6 +67,30 @@ def test_the_daily_report_reads_only_its_days_of_each_fact(spark, sample, refres
             assert "_set_at" not in scan and "note" not in scan and "clicks" not in scan
 
 
+@pytest.mark.parametrize(
+    "job, first_day", [(daily.daily_by_market, "03-12"), (spend.spend_by_funding_period, "03-05")]
+)
+def test_a_trial_report_stores_and_reads_only_its_days(spark, sample, monkeypatch, job, first_day):
+    monkeypatch.setattr(Workspace, "publish", lambda workspace, rows, _: (workspace, rows))
+    workspace, report = job(spark, sample)
+    assert min(re.findall(r"date=([^/]+)", str(data_files(workspace.warehouse)))) == f"2025-{first_day}"
+    (scan,) = scans(report, "fb_ad_insights")
+    assert re.search(rf"PartitionFilters: .*date#\d+ >= 2025-{first_day}", scan)
+
+
+def test_a_trial_follows_orders_into_and_out_of_its_days(spark, landing):
+    def version(order, day, **values):
+        return {"id": order, "inserted_at": day and f"2025-03-{day}T17:00:00", **values}
+
+    versions = [version("enters", "01", cod="5"), version("enters", "11"), version("old", "10")]
+    versions += [version("leaves", "15"), version("leaves", "01"), version("enters", None, status=3)]
+    landing.add(ORDERS.feed, versions, shop_id="1")
+    workspace = Workspace(spark, landing.path)
+    recent = ORDERS.golden_from(date(2025, 3, 12), workspace.landed(ORDERS.feed), workspace.settings)
+    assert rows(recent, "order_id", "cod", "status") == [("enters", 5.0, 3)]
+    assert "GreaterThanOrEqual(inserted_at,2025-03-10)" in plan_of(recent, "formatted")
+
+
 def test_a_trial_reads_only_the_landed_columns_and_sheets_that_it_needs(spark, sample):
     valued = sales.order_sales_vnd(spark, sample)
     (orders,) = scans(valued, "pos_order_records")
@@ -81,5 +107,5 @@ def test_a_scheduled_run_pushes_its_days_down_to_the_landed_files(spark, sample)
 
 
 def test_return_reasons_are_cut_to_the_top_before_the_shuffle(spark, sample, refreshed):
-    plan = plan_of(fulfilment.top_return_reasons(spark, sample, warehouse=refreshed))
+    plan = plan_of(fulfilment.top_return_reasons(spark, sample, **on(refreshed)))
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)

@@ -13,12 +13,13 @@ from pyspark.errors import AnalysisException
 from tallyhouse.plans import ad_hoc, worklists
 from tallyhouse.plans import expected_sql as plans_sql
 from tallyhouse.plans.analyses import quality, topups
-from tallyhouse.plans.reports import daily, directories, pages, sales, spend
+from tallyhouse.plans.reports import daily, directories, pages, publishing, sales, spend
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.settings import SAMPLE_COMPANY
+from tallyhouse.sinks import outbound as sending
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources import feeds
-from tests.support import assert_matches_sql, assert_same_records, duckdb_over, ms, rows
+from tests.support import assert_matches_sql, assert_same_records, duckdb_over, ms, on, rows
 
 ALWAYS = {"Từ ngày": 0, "Đến ngày": ms(2099, 1, 1)}
 JUST_CHANGED = {"Last Modified Date": ms(2025, 3, 19)}
@@ -30,7 +31,7 @@ def outbound(spark, warehouse, name):
 
 
 def in_file_order(table, columns):
-    return duckdb.sql(f"SELECT {columns} FROM '{table.folders[0]}/*.parquet'").fetchall()
+    return duckdb.sql(f"SELECT {columns} FROM '{table.folder.path}/*/*.parquet'").fetchall()
 
 
 def test_the_overview_by_hand(spark, landing):
@@ -61,6 +62,56 @@ def test_the_overview_by_hand(spark, landing):
     assert rows(report, "ad_spend", "ad_cost_ratio") == [(50_000.0, 1.0), (75_002.0, 0.2)]
 
 
+def test_the_null_region_shows_only_its_social_spend(spark):
+    valued = spark.sql("""SELECT 1 date, 'm' marketer_id, * FROM VALUES ('a', 'N', 100d, 1),
+        ('b', 'N', 70d, 0), ('c', NULL, 50d, 1), ('d', 'S', 9d, 1) t(order_id, region, sales, closed)""")
+    spent = spark.sql("""SELECT 1 date, * FROM VALUES ('N', 'facebook', 10d), ('N', 'google', 15d),
+        (NULL, 'facebook', 3d), (NULL, 'google', 4d), ('S', 'google', 1d) t(region, network, spend)""")
+    assert rows(daily.by_market(valued, spent)) == [
+        (None, 1, None, None, 3.0, 1.0),
+        ("N", 1, 100.0, 0.5, 25.0, 0.25),
+    ]
+
+
+def test_the_team_report_follows_closed_orders_not_spend(spark):
+    attributed = spark.sql("""SELECT 'N' region, 1 date, * FROM VALUES ('A', 100d, 1, 2),
+        ('A', 30d, 0, 2), ('no spend', NULL, 1, 1), ('none closed', 5d, 0, 1), (NULL, 8d, 1, 1)
+        t(team, sales, closed, weight)""")
+    spent = spark.sql("""SELECT 1 date, * FROM VALUES ('N', 'A', 20d), ('N', 'A', 30d), ('S', 'A', 7d),
+        ('N', 'none closed', 9d), ('N', NULL, 6d), (NULL, 'no spend', 4d) t(region, team, spend)""")
+    assert rows(daily.by_team(attributed, spent)) == [
+        ("N", 1, None, 8.0, 1.0, 0.0, 0.0),
+        ("N", 1, "A", 200.0, 0.5, 50.0, 0.25),
+        ("N", 1, "no spend", 0.0, 1.0, 0.0, 1.0),
+    ]
+
+
+def test_work_lists_hold_what_was_never_loaded_and_what_spends_today(spark):
+    insights = spark.sql("""SELECT 'a' account_id, 'fetcher' team, 1d spend, ad_id,
+        DATE'2025-03-19' - ago date FROM VALUES ('new', 5), ('idle', 1), ('live', 0), ('bare', 0)
+        t(ad_id, ago)""")
+    ads = spark.sql("""FROM VALUES ('a', 'idle', 'missing'), ('a', 'live', 'loaded'),
+        ('unknown', 'bare', NULL) t(account_id, ad_id, creative_id)""")
+    accounts, loaded = spark.sql("SELECT 'a' id, 'owner' team"), ads.where("ad_id = 'live'")
+    assert rows(worklists.ads_to_fetch(insights, ads, accounts, SAMPLE_COMPANY)) == [
+        ("fetcher", "bare"),
+        ("fetcher", "live"),
+        ("owner", "new"),
+    ]
+    wanted = worklists.creatives_to_fetch(insights, ads, loaded, accounts, SAMPLE_COMPANY)
+    assert rows(wanted) == [(None, None), ("fetcher", "loaded"), ("owner", "missing")]
+
+
+def test_a_page_is_unlinked_only_if_no_team_reaches_it(spark, landing):
+    ads = [{"ad_id": name} for name in ("reached", "lost", "never looked up")]
+    landing.add(feeds.SOCIAL_INSIGHT_RECORDS, ads, account_id="a", date_start="2025-01-01", spend="1")
+    landing.add_lookup("ad", *({"id": n, "creative": {"id": n}} for n in ("reached", "lost")))
+    landing.add_lookup("creative", *({"id": n, "actor_id": n} for n in ("reached", "lost")))
+    landing.add(feeds.SOCIAL_ACCOUNT_RECORDS, [{"id": "a", "team": "A"}])
+    landing.add_bodies(feeds.PAGE_RESPONSES, [{"id": "reached"}], team="B")
+    assert rows(pages.unlinked_pages(spark, landing.path)) == [("A", None), ("A", "lost")]
+
+
 def test_attribution_prefers_the_link_then_the_owner_of_that_day_then_the_marketer(spark, landing):
     owner = {"ID Nguồn đơn hàng": "s", "Team": "B", **ALWAYS, "Đến ngày": TODAY_STARTS}
     landing.add_sheet(feeds.WORK_SHEETS, "utm_links", link={"Team": "A", **JUST_CHANGED})
@@ -175,14 +226,17 @@ def test_the_quarantine_lists_unusable_responses_without_their_tokens(spark, lan
     cut_off = '{"data":[{"id":"1","access_token":"' + token
     error = {"error": {"message": f"bad token {token}", "code": 190}}
     landing.add_bodies(feeds.PAGE_RESPONSES, [cut_off, error, {"data": [{}]}, {"id": 1}], team="A")
-    verdicts = quality.response_validation(spark, landing.path, warehouse=warehouse)
+    trailing = ['{"id":1},"b":2', '{"id":1},{}', '{"id":1}]', '{"id":1},"complete":true}']
+    landing.add_bodies(feeds.TAG_RESPONSES, trailing, shop_id="1")
+    verdicts = quality.response_validation(spark, landing.path, **on(warehouse))
     assert rows(verdicts, "seq", "verdict", "record_count") == [
         (10, "unreadable", 0),
         (20, "error", 0),
         (30, "empty", 0),
         (40, "ok", 1),
+        *((seq, "unreadable", 0) for seq in (50, 60, 70, 80)),
     ]
-    aside = Table(spark, f"{warehouse}/quarantine/responses").read()
+    aside = Table(spark, f"{warehouse}/quarantine/responses").read().where("tenant = 'A'")
     assert rows(aside, "seq", "tenant", "error_code") == [(10, "A", None), (20, "A", 190)]
     assert token not in str(aside.collect())
 
@@ -205,7 +259,7 @@ def test_people_are_published_as_lists_of_one_id(spark, refreshed):
 
 
 def test_an_empty_report_clears_its_outbound_table(spark, landing, warehouse):
-    workspace = Workspace(spark, landing.path, warehouse)
+    workspace = Workspace(spark, landing.path, **on(warehouse))
     report = spark.sql("SELECT 'A' team, 'p' page_id")
     assert workspace.publish(report, pages.UNLINKED_SHEET).count() == 1
     assert workspace.publish(report.where("false"), pages.UNLINKED_SHEET).count() == 0
@@ -214,17 +268,67 @@ def test_an_empty_report_clears_its_outbound_table(spark, landing, warehouse):
 def test_the_queue_keeps_earlier_runs_and_ignores_a_repeated_one(spark, sample, refreshed):
     before = outbound(spark, refreshed, "page_queue").read().count()
     for _ in range(2):
-        added = pages.undeclared_page_queue(spark, sample, "again", warehouse=refreshed).count()
+        added = pages.undeclared_page_queue(spark, sample, "again", **on(refreshed)).count()
     assert added > 0
     assert outbound(spark, refreshed, "page_queue").read().count() == before + added
 
 
+def test_all_sheets_get_their_reports_in_sending_order(spark, sample, refreshed, monkeypatch):
+    monkeypatch.setattr(sending, "ITEMS_PER_REQUEST", 7)
+    sent = {}
+    for sheet, number, action, count, body in rows(
+        publishing.publish_sheets_in_local_time(spark, sample, **on(refreshed))
+    ):
+        records, bodies = json.loads(body)["records"], sent.setdefault(sheet, [])
+        assert (number, count) == (len(bodies), len(records)) and 0 < count <= 7
+        assert not bodies or bodies[-1][0] != action or len(bodies[-1][1]) == 7
+        bodies.append((action, records))
+    assert len(sent) == 10
+
+    def items(sheet, wanted):
+        return [item for action, records in sent[sheet] if action == wanted for item in records]
+
+    def published(name):
+        return outbound(spark, refreshed, name).read().select("fields.*").toArrow().to_pylist()
+
+    pulls = "SELECT DISTINCT sheet, record_id FROM (FROM setup_sheets UNION ALL FROM work_sheets)"
+    shown = duckdb_over(sample).sql(pulls).fetchall()
+    for sheet, bodies in sent.items():
+        actions = [action for action, _ in bodies]
+        assert actions == sorted(actions, key=sending.ACTIONS.index)
+        is_replaced = sheet not in ("page_queue", "account_status")
+        old_ids = [record_id for name, record_id in shown if name == sheet and is_replaced]
+        assert sorted(items(sheet, "delete")) == sorted(old_ids)
+        created = [item["fields"] for item in items(sheet, "create")]
+        for fields in created if sheet == "funding_periods" else []:
+            for label, column in spend.FUNDING_SHEET.fields.items():
+                if column.endswith("_ms"):
+                    fields[label] += 7 * 3_600_000
+        assert_same_records(created, published(sheet.replace("_status", "_status_creates")))
+    updates = [item["fields"] for item in items("account_status", "update") if item["record_id"]]
+    assert_same_records(updates, published("account_status_updates"))
+    teams = [(-i["fields"]["Ngày"], i["fields"]["Team"] or "") for i in items("report_team", "create")]
+    assert len(teams) > 20 and teams == sorted(teams)
+
+    def lines(sheet):
+        return rows(spark.read.text(f"{refreshed}/requests/{sheet}"), "request", "value")
+
+    earlier = lines("report_team")
+    monkeypatch.setattr(daily, "by_team", lambda *_: 1 / 0)
+    next_year = replace(SAMPLE_COMPANY, today=date(2026, 3, 19))
+    with pytest.raises(ZeroDivisionError):
+        publishing.publish_sheets(spark, sample, warehouse=refreshed, settings=next_year)
+    assert lines("report_team") == earlier
+    assert {request for request, _ in lines("report_overview")} == {"1.delete"}
+    assert len(lines("source_catalog")) == len(sent["source_catalog"])
+
+
 def test_change_sets_delete_first_and_survive_a_failure(spark, sample, refreshed, monkeypatch):
     def actions(sheet):
         changes = outbound(spark, refreshed, f"{sheet}_changes")
         return [action for (action,) in in_file_order(changes, "action")]
 
-    daily.leader_reports_publish(spark, sample, warehouse=refreshed)
+    daily.leader_reports_publish(spark, sample, **on(refreshed))
     earlier = actions("report_team")
     assert earlier == sorted(earlier, reverse=True) and set(earlier) == {"delete", "create"}
 
@@ -237,7 +341,7 @@ def test_change_sets_delete_first_and_survive_a_failure(spark, sample, refreshed
 
 
 def test_request_bodies_hold_every_change_once_and_are_filed_in_order(spark, sample, refreshed):
-    bodies = directories.sheet_request_bodies(spark, sample, warehouse=refreshed).collect()
+    bodies = directories.sheet_request_bodies(spark, sample, **on(refreshed)).collect()
     items = {}
     for body in bodies:
         records = json.loads(body.body)["records"]
@@ -254,7 +358,7 @@ def test_request_bodies_hold_every_change_once_and_are_filed_in_order(spark, sam
     sent = [{"record_id": i["record_id"], **i["fields"]} for i in items["account_status", "update"]]
     assert_same_records(sent, updates.drop("action", "account_name").toArrow().to_pylist())
 
-    folders = [Path(folder) for folder in outbound(spark, refreshed, "sheet_requests").folders]
+    folders = sorted(Path(refreshed, "outbound/sheet_requests").glob("request=*"))
     assert [folder.name.removeprefix("request=") for folder in folders] == [
         "account_status.2.create",
         "account_status.3.update",
@@ -267,7 +371,7 @@ def test_request_bodies_hold_every_change_once_and_are_filed_in_order(spark, sam
 
 def test_lookup_requests_hold_every_wanted_id_once(spark, sample, refreshed, monkeypatch):
     monkeypatch.setattr(worklists, "IDS_PER_LOOKUP", 4)
-    requests = worklists.lookup_request_batches(spark, sample, warehouse=refreshed)
+    requests = worklists.lookup_request_batches(spark, sample, **on(refreshed))
     wanted = f"""FROM (FROM ({plans_sql.SPENDING_TODAY})
         UNION ALL SELECT 'ad', * FROM ({plans_sql.ADS_TO_FETCH})
         UNION ALL SELECT 'creative', * FROM ({plans_sql.CREATIVES_TO_FETCH}))
@@ -284,7 +388,7 @@ def test_sql_parameters_are_values_and_faults_are_loud(spark, sample, refreshed)
     statement = "SELECT order_id, cod FROM pos_orders WHERE shop_id = :shop"
 
     def run(text, **parameters):
-        return ad_hoc.run_sql(spark, sample, text, parameters, warehouse=refreshed)
+        return ad_hoc.run_sql(spark, sample, text, parameters, **on(refreshed))
 
     assert run(statement, shop="7100001").count() > 0
     nothing = run(statement, shop="x' OR 'a' = 'a")

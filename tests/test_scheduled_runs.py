@@ -1,20 +1,22 @@
 """Polls, restatements and the full refresh, also when they fail midway. All records are made up."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans import incremental, refresh, upkeep
+from tallyhouse.plans import daily_runs, incremental, refresh, replays
 from tallyhouse.plans.loads.orders import ORDERS
 from tallyhouse.plans.loads.search import SEARCH_ACCOUNTS
-from tallyhouse.plans.loads.sheets import SOURCE_OWNERS, USERS
+from tallyhouse.plans.loads.sheets import USERS
 from tallyhouse.plans.loads.social import SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
 from tallyhouse.plans.workspace import Workspace
+from tallyhouse.settings import SAMPLE_COMPANY
 from tallyhouse.sources import feeds
-from tests.support import rows
+from tests.support import data_files, ms, on, rows
 
 
 def at(hour, minute=0):
@@ -50,17 +52,17 @@ def test_polls_overlap_resume_after_a_failure_and_leave_late_versions_to_the_bac
         overlap=(at(9, 55), at(10, 10)),
         late=(at(9, 54), at(10, 10)),
     )
-    workspace = Workspace(spark, landing.path, warehouse)
+    workspace = Workspace(spark, landing.path, **on(warehouse))
 
     def run(job, hour):
-        stored = job(spark, landing.path, end=at(hour), warehouse=warehouse)
+        stored = job(spark, landing.path, end=at(hour), **on(warehouse))
         return dict(rows(stored, "order_id", "hour(last_run)"))
 
     assert run(incremental.poll_orders, 10) == {"first": 10}
     with monkeypatch.context() as patch, pytest.raises(OSError):
         fail_raw_writes_of(patch, ORDERS)
         run(incremental.poll_orders, 11)
-    assert incremental.order_cursor(workspace).last == {"end": at(10).isoformat()}
+    assert incremental.order_cursor(workspace) == at(10)
     assert run(incremental.poll_orders, 11) == {"first": 10, "overlap": 11}
     assert rows(workspace.raw_table(ORDERS).read(), "id") == [("first",), ("overlap",)]
 
@@ -68,7 +70,7 @@ def test_polls_overlap_resume_after_a_failure_and_leave_late_versions_to_the_bac
     assert set(run(incremental.backfill_orders, 12)) == {"too_old", "first", "overlap", "late"}
     repaired = ORDERS.visible(workspace.golden(ORDERS))
     assert rows(repaired.where("order_id IN ('first', 'overlap')")) == polled
-    assert incremental.order_cursor(workspace).last == {"end": at(12).isoformat()}
+    assert incremental.order_cursor(workspace) == at(12)
 
 
 def test_social_runs_take_their_days_of_active_accounts_and_leave_other_days_alone(
@@ -82,21 +84,20 @@ def test_social_runs_take_their_days_of_active_accounts_and_leave_other_days_alo
         for day in (15, 16, 19)
     ]
     landing.add(feeds.SOCIAL_INSIGHT_RECORDS, ad_days, spend="5")
-    workspace = Workspace(spark, landing.path, warehouse)
+    workspace = Workspace(spark, landing.path, **on(warehouse))
     for load in (SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS):
         workspace.run_load(load)
-    oldest = workspace.golden_table(SOCIAL_INSIGHTS).read(["2025-03-15"]).inputFiles()
+    folder = workspace.path("golden", SOCIAL_INSIGHTS.name)
+    first_files = data_files(folder)
     landing.add(feeds.SOCIAL_INSIGHT_RECORDS, ad_days, spend="3")
 
     def restated_by(job):
-        stored = job(spark, landing.path, warehouse=warehouse)
-        assert set(oldest) < set(stored.inputFiles())
+        stored = job(spark, landing.path, **on(warehouse))
         return rows(stored.where("spend != 5"), "ad_id", "day(date)", "spend")
 
     assert restated_by(incremental.refresh_social_insights) == [("on", 19, 3.0)]
     assert restated_by(incremental.restate_social_insights) == [("on", 16, 3.0), ("on", 19, 3.0)]
-    unused = upkeep.unused_folders(spark, landing.path, warehouse=warehouse)
-    assert rows(unused.where("layer = 'golden'"), "right(folder, 2)") == [("16",), ("19",)]
+    assert [name[:15] for name in first_files & data_files(folder)] == ["date=2025-03-15"]
 
 
 def test_the_search_run_skips_managers_and_accounts_without_a_fetched_team(spark, landing):
@@ -119,20 +120,20 @@ def test_a_failed_job_stops_only_what_needs_it_and_a_restart_skips_what_finished
     landing.add(feeds.SOCIAL_ACCOUNT_RECORDS, [{"id": "a", "team": "A"}])
     with monkeypatch.context() as patch, pytest.raises(refresh.RefreshFailed) as raised:
         fail_raw_writes_of(patch, USERS)
-        refresh.warehouse_refresh(spark, landing.path, jobs, warehouse=warehouse)
+        refresh.warehouse_refresh(spark, landing.path, jobs, **on(warehouse))
     assert (raised.value.failed, raised.value.blocked) == (["users_load"], [jobs[2]])
 
-    summary = refresh.warehouse_refresh(spark, landing.path, jobs, warehouse=warehouse)
+    finished = [f"{warehouse}/golden/source_owners", f"{warehouse}/outbound/account_status_creates"]
+    files = list(map(data_files, finished))
+    summary = refresh.warehouse_refresh(spark, landing.path, jobs, **on(warehouse))
     assert dict(rows(summary, "job", "row_count")) == dict(zip(jobs, [0, 0, 0, 1, 1]))
-    workspace = Workspace(spark, landing.path, warehouse)
-    assert workspace.golden_table(SOURCE_OWNERS).version == 1
-    assert workspace.table("outbound", "account_status_creates").version == 1
+    assert all(files) and list(map(data_files, finished)) == files
 
 
 def test_a_faulty_landing_folder_is_reported_before_anything_is_written(spark, tmp_path, warehouse):
     pq.write_table(pa.table({"seq": ["1"]}), feeds.WORK_SHEETS.path(str(tmp_path)))
     with pytest.raises(ValueError) as raised:
-        refresh.warehouse_refresh(spark, str(tmp_path), warehouse=warehouse)
+        refresh.warehouse_refresh(spark, str(tmp_path), **on(warehouse))
     assert "pos_order_records: no Parquet data" in str(raised.value)
     assert "work_sheets.seq: expected bigint, found string" in str(raised.value)
     assert not Path(warehouse).exists()
@@ -142,4 +143,64 @@ def test_unknown_jobs_and_missing_golden_tables_are_refused(spark, landing, ware
     with pytest.raises(ValueError, match="no_such_job"):
         refresh.warehouse_refresh(spark, landing.path, ["no_such_job"])
     with pytest.raises(FileNotFoundError, match="fb_ad_accounts"):
-        incremental.refresh_social_insights(spark, landing.path, warehouse=warehouse)
+        incremental.refresh_social_insights(spark, landing.path, **on(warehouse))
+
+
+def test_a_warehouse_needs_settings_and_plain_table_names(spark, landing, warehouse):
+    with pytest.raises(ValueError, match="settings"):
+        incremental.poll_orders(spark, landing.path, warehouse=warehouse)
+    for name in ("", "..", "a/b"):
+        with pytest.raises(ValueError, match="name"):
+            Workspace(spark, landing.path, **on(warehouse)).table("golden", name)
+
+
+def test_every_listing_is_applied_in_its_order(spark, landing, monkeypatch):
+    for hour in (11, 9, 10):
+        landing.add(SOCIAL_ACCOUNTS.feed, [{"id": str(hour), "team": "A"}], fetched_at=at(hour))
+    snapshot, applied = incremental.snapshot_accounts, []
+
+    def watched(workspace, listing):
+        applied.append(rows(listing, "id"))
+        return snapshot(workspace, listing)
+
+    monkeypatch.setattr(incremental, "snapshot_accounts", watched)
+    assert rows(replays.replay_account_snapshots(spark, landing.path), "id") == [("11",)]
+    assert applied == [[("9",)], [("10",)], [("11",)], []]
+
+
+def test_a_late_version_is_counted_between_those_around_it(spark, landing):
+    versions = [{"seq": seq, "status": status} for seq, status in ((1, 0), (2, 1), (3, 0))]
+    landing.add(ORDERS.feed, [*versions, {"seq": 4, "id": "other"}], shop_id="1", id="7")
+    workspace = Workspace(spark, landing.path)
+
+    def stamp(batch):
+        table = incremental.stamp_order_changes(workspace, workspace.landed(ORDERS.feed).where(batch))
+        return rows(table.read(), "order_id", "status", "change_count")
+
+    assert stamp("seq != 2") == [("7", 0, 0), ("other", None, 0)]
+    assert stamp("seq IN (2, 3)") == [("7", 0, 2), ("other", None, 0)]
+
+
+def test_daily_runs_load_only_new_records_and_survive_a_stop(spark, landing, warehouse, monkeypatch):
+    rate = {"Tiền tệ": "VND", "Tỉ giá VND": 1, "Từ ngày": 0, "Đến ngày": ms(2099, 1, 1)}
+    landing.add_sheet(feeds.SETUP_SHEETS, "exchange_rates", r=rate)
+    landing.add(SOCIAL_ACCOUNTS.feed, [{"id": "a", "team": "A", "currency": "VND"}])
+    fetches = [{"spend": "5", "fetched_at": at(16, 59)}, {"spend": "3", "fetched_at": at(17)}]
+    landing.add(SOCIAL_INSIGHTS.feed, fetches, ad_id="1", account_id="a", date_start="2025-03-19")
+
+    def run(day):
+        settings = replace(SAMPLE_COMPANY, today=date(2025, 3, day))
+        history = daily_runs.daily_run(spark, landing.path, warehouse=warehouse, settings=settings)
+        overview = history.where("report = 'daily_overview'")
+        return rows(overview, "day(run_day)", "ad_spend", "previous_spend")
+
+    assert run(19) == [(19, 5.0, None)]
+    accounts = data_files(f"{warehouse}/golden/{SOCIAL_ACCOUNTS.name}")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_raw_writes_of(patch, SOCIAL_INSIGHTS)
+        run(20)
+    assert run(20) == [(19, 5.0, None), (20, 3.0, 5.0)]
+    assert rows(spark.read.parquet(f"{warehouse}/raw/{SOCIAL_INSIGHTS.name}"), "spend") == [("3",)]
+    assert data_files(f"{warehouse}/golden/{SOCIAL_ACCOUNTS.name}") == accounts
+    with pytest.raises(ValueError, match="already"):
+        run(19)

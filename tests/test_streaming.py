@@ -1,19 +1,18 @@
 """Each run of a streaming job resumes from its checkpoint. All records are made up."""
 
 import json
-import math
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.operators import batch_keys
 from tallyhouse.plans.loads.orders import ORDERS
 from tallyhouse.plans.loads.sheets import RATES, SHOPS
 from tallyhouse.plans.workspace import Workspace
+from tallyhouse.sinks.tables import Table
 from tallyhouse.sources import feeds
 from tallyhouse.streaming import ads, orders, sheets
 from tallyhouse.streaming.follow import Pace
-from tests.support import ms, rows
+from tests.support import data_files, ms, on, rows
 
 FILE_BY_FILE = Pace(bytes_per_batch=1)
 
@@ -21,16 +20,16 @@ FILE_BY_FILE = Pace(bytes_per_batch=1)
 def test_a_late_order_version_fills_only_what_no_newer_one_has_set(spark, landing, warehouse):
     def deliver(*versions):
         landing.add(feeds.ORDER_RECORDS, versions, shop_id="1", id="7")
-        stored = orders.stream_orders(spark, landing.path, FILE_BY_FILE, True, warehouse=warehouse)
+        stored = orders.stream_orders(spark, landing.path, FILE_BY_FILE, True, **on(warehouse))
         return rows(stored, "status", "cod", "last_seq")
 
     assert deliver({"seq": 1, "cod": "1"}, {"seq": 3, "status": 3}) == [(3, 1.0, 3)]
     assert deliver({"seq": 2, "status": 2, "cod": "2"}, {"seq": 1, "cod": "1"}) == [(3, 2.0, 3)]
-    workspace = Workspace(spark, landing.path, warehouse)
+    workspace = Workspace(spark, landing.path, **on(warehouse))
     assert rows(workspace.raw_table(ORDERS).read(), "status", "cod") == [("3", "2")]
-    version = workspace.golden_table(ORDERS).version
-    orders.stream_orders(spark, landing.path, warehouse=warehouse)
-    assert workspace.golden_table(ORDERS).version == version
+    files = data_files(warehouse)
+    orders.stream_orders(spark, landing.path, **on(warehouse))
+    assert data_files(warehouse) == files
 
 
 def test_daily_sales_withdraw_old_figures_even_after_a_crash_between_two_writes(
@@ -40,11 +39,11 @@ def test_daily_sales_withdraw_old_figures_even_after_a_crash_between_two_writes(
     landing.add_sheet(feeds.SETUP_SHEETS, "exchange_rates", r=rate)
     landing.add_sheet(feeds.SETUP_SHEETS, "shops", s={"Shop id": "1", "Tiền tệ": "VND"})
     for load in (RATES, SHOPS):
-        Workspace(spark, landing.path, warehouse).run_load(load)
+        Workspace(spark, landing.path, **on(warehouse)).run_load(load)
 
     def deliver(*versions):
         landing.add(feeds.ORDER_RECORDS, versions, shop_id="1")
-        totals = orders.stream_daily_sales(spark, landing.path, warehouse=warehouse)
+        totals = orders.stream_daily_sales(spark, landing.path, **on(warehouse))
         return rows(totals, "day(date)", "order_count", "closed_orders", "total_sales")
 
     def placed(name, day):
@@ -54,16 +53,20 @@ def test_daily_sales_withdraw_old_figures_even_after_a_crash_between_two_writes(
     first = [placed("moved", 1), placed("cancelled", 2), placed("tagged", 3), placed("kept", 4)]
     assert deliver(*first) == [(day, 1, 1, 10.0) for day in (1, 2, 3, 4)]
     corrections = [{"id": "cancelled", "status": 6}, {"id": "tagged", "tags": [{"id": 64}]}]
+    first_files = data_files(warehouse)
+    writes = iter([Table.overwrite, lambda *_: 1 / 0])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(orders, "refresh_totals", lambda *_: 1 / 0)
+        patch.setattr(Table, "overwrite", lambda *arguments: next(writes)(*arguments))
         deliver(placed("moved", 2), *corrections)
     assert deliver() == [(2, 2, 1, 10.0), (4, 1, 1, 10.0)]
+    kept = [name for name in first_files & data_files(warehouse) if "date=" in name]
+    assert len(kept) == 2 and all("date=2025-03-04" in name for name in kept)
 
 
 def test_a_restated_ad_day_replaces_its_share_of_the_account(spark, landing, warehouse):
     def deliver(*records):
         landing.add(feeds.SOCIAL_INSIGHT_RECORDS, records, date_start="2025-03-01", account_id="a")
-        totals = ads.stream_account_spend(spark, landing.path, warehouse=warehouse)
+        totals = ads.stream_account_spend(spark, landing.path, **on(warehouse))
         return rows(totals, "account_id", "ad_count", "spend")
 
     assert deliver({"ad_id": "1", "spend": "5"}, {"ad_id": "2", "spend": "7"}) == [("a", 2, 12.0)]
@@ -76,7 +79,7 @@ def test_a_late_listing_rewrites_the_status_log_around_it(spark, landing, wareho
     def deliver(*sightings):
         listed = [{"seq": seq, "account_status": status} for seq, status in sightings]
         landing.add(feeds.SOCIAL_ACCOUNT_RECORDS, listed, id="a", team="A")
-        log = ads.stream_status_changes(spark, landing.path, warehouse=warehouse)
+        log = ads.stream_status_changes(spark, landing.path, **on(warehouse))
         return rows(log, "seq", "old_status", "new_status", "is_active")
 
     assert deliver((9, None)) == []
@@ -88,14 +91,32 @@ def test_a_feed_that_is_a_single_file_can_be_followed(spark, sample):
     assert ads.stream_status_changes(spark, sample).count() > 0
 
 
-@pytest.mark.parametrize("min_spared", [math.inf, -math.inf], ids=["all merged", "rest copied"])
-def test_cells_keep_their_last_value_and_shape(spark, landing, warehouse, monkeypatch, min_spared):
-    monkeypatch.setattr(batch_keys, "MIN_SPARED_ROWS", min_spared)
+@pytest.mark.parametrize(
+    "job, feed, key, shared",
+    [
+        (ads.stream_status_changes, feeds.SOCIAL_ACCOUNT_RECORDS, "id", "account_status"),
+        (sheets.stream_sheet_cells, feeds.WORK_SHEETS, "record_id", "fields"),
+    ],
+    ids=["status log", "cells"],
+)
+def test_a_batch_of_one_key_rewrites_one_file(spark, landing, warehouse, job, feed, key, shared):
+    def deliver(keys, *values):
+        for value in values:
+            content = value if shared == "account_status" else json.dumps({"cell": value})
+            landing.add(feed, [{key: str(number), shared: content} for number in range(keys)])
+        job(spark, landing.path, **on(warehouse))
+        return data_files(warehouse)
+
+    before = deliver(40, 1, 2)
+    assert len(before) >= 4 and len(before - deliver(1, 3)) == 1
+
+
+def test_cells_keep_their_last_value_and_shape(spark, landing, warehouse):
     landing.add_sheet(feeds.WORK_SHEETS, "any", other={"untouched": 1})
 
     def deliver(fields):
         landing.add_sheet(feeds.WORK_SHEETS, "any", row=fields)
-        cells = sheets.stream_sheet_cells(spark, landing.path, warehouse=warehouse).collect()
+        cells = sheets.stream_sheet_cells(spark, landing.path, **on(warehouse)).collect()
         return {cell.field_name: (cell.value_text, json.loads(cell.value_json)) for cell in cells}
 
     deliver({"a.b?": "old", "cleared": 'say "x"\n', "word": "null", "blank": None, "flag": False})

@@ -1,19 +1,24 @@
-import math
 import random
 from datetime import date, datetime
 
 import pytest
 
 from tallyhouse.operators import batch_keys
-from tallyhouse.sinks.folders import Journal
-from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.folders import Folder
+from tallyhouse.sinks.tables import Part, Table
 from tallyhouse.sinks.upsert import MergeRule, replace_unless_empty, upsert
-from tests.support import plan_of, rows
+from tests.support import data_files, plan_of, rows
 
 MON, TUE, WED = (date(2025, 3, day) for day in (17, 18, 19))
 PLAIN = MergeRule(["k"])
 AUDITED = MergeRule(["k"], audited=True)
 BY_DAY = MergeRule(["k"], partition_by="day")
+BUCKETED = MergeRule(["k"], bucket_by=["k"])
+BY_BOTH = MergeRule(["k"], "day", bucket_by=["k"])
+
+
+def table_for(spark, path, rule, buckets=3):
+    return Table(spark, path, rule.partition_by, rule.bucket_by, buckets)
 
 
 def records(spark, *values):
@@ -33,10 +38,11 @@ def test_null_and_older_records_never_overwrite(spark, warehouse):
     [
         (PLAIN, {}),
         (MergeRule(["k", "day"], partition_by="day"), {}),
-        (BY_DAY, {"MIN_SPARED_ROWS": -math.inf}),
-        (BY_DAY, {"MIN_SPARED_ROWS": -math.inf, "MAX_BROADCAST_BYTES": 0}),
+        (BUCKETED, {}),
+        (BY_BOTH, {}),
+        (BY_DAY, {"MAX_BROADCAST_BYTES": 0}),
     ],
-    ids=["whole table", "day in the key", "rows copied", "keys too many to broadcast"],
+    ids=["whole table", "day in the key", "buckets", "rows move", "keys too many to broadcast"],
 )
 def test_any_split_and_order_of_records_gives_the_same_table(
     spark, warehouse, monkeypatch, rule, limits
@@ -53,35 +59,40 @@ def test_any_split_and_order_of_records_gives_the_same_table(
         row.update({name: value for name, value in record.items() if value is not None})
 
     delivered = draw.sample(landed + landed[:10], k=60)
-    table = Table(spark, warehouse, rule.partition_by)
+    table = table_for(spark, warehouse, rule)
     for batch in (delivered[:35], delivered[35:55], delivered[55:]):
         upsert(table, records(spark, *batch), rule)
-    stored = rows(table.read(), "k", "a", "day")
+    stored = rows(spark.read.parquet(warehouse), "k", "a", "day")
     assert len(stored) == len(expected)
     assert set(stored) == {tuple(row.values()) for row in expected.values()}
 
 
-def test_untouched_rows_skip_the_shuffle_only_while_the_keys_are_small(spark, monkeypatch):
-    stored, batch = spark.range(200_000), spark.range(10)
-    touched, spared = batch_keys.BatchKeys(batch, ["id"]).split(stored)
-    assert (touched.count(), spared.count()) == (10, 199_990)
-    assert "BroadcastHashJoin" in plan_of(spared)
-    monkeypatch.setattr(batch_keys, "MAX_BROADCAST_BYTES", 100)
-    touched, spared = batch_keys.BatchKeys(batch, ["id"]).split(stored)
-    assert (touched.count(), spared.count()) == (200_000, 0)
+def test_the_keys_of_a_batch_are_broadcast_only_while_they_are_small(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored, batch = (session.range(count).selectExpr("string(id)") for count in (2000, 10))
+    for limit, is_small in ((10_000, True), (100, False)):
+        monkeypatch.setattr(batch_keys, "MAX_BROADCAST_BYTES", limit)
+        keys = batch_keys.BatchKeys(batch, ["id"], "int(0)", "string(NULL)")
+        assert (keys.touched(stored).count(), keys.spared(stored).count()) == (10, 1990)
+        assert ("BroadcastHashJoin" in plan_of(keys.spared(stored))) == is_small
 
 
-def test_a_journal_finds_its_last_note(spark, warehouse):
-    for number in range(10):
-        journal = Journal(spark, warehouse)
-        assert (journal.number, journal.last.get("n", 0)) == (number, number)
-        journal.add({"n": number + 1})
+def test_the_key_range_of_a_batch_reaches_the_scan(spark, warehouse):
+    table = table_for(spark, warehouse, BY_BOTH)
+    upsert(table, records(spark, (1, "a", 1, MON)), BY_BOTH)
+    keys = batch_keys.BatchKeys(spark.sql("FROM VALUES 'm', 'p' AS t(k)"), ["k"], "int(0)", "''")
+    plan = plan_of(keys.touched(table.read(buckets=[1])), "formatted")
+    assert "GreaterThanOrEqual(k,m),LessThanOrEqual(k,p)" in plan
+    assert "bucket_of_3" in plan.partition("PartitionFilters")[2].splitlines()[0]
 
 
-def test_a_journal_whose_oldest_notes_have_expired_does_not_start_over(spark, tmp_path):
-    (tmp_path / "000000007.json").write_text('{"n": 7}')
-    journal = Journal(spark, str(tmp_path))
-    assert (journal.number, journal.last) == (7, {"n": 7})
+def test_a_note_is_missing_then_written_then_updated(spark, warehouse):
+    folder = Folder(spark, warehouse)
+    assert folder.read_note("n.json") is None
+    for number in (1, 2):
+        folder.write_note("n.json", {"n": number})
+    assert (folder.names(), folder.read_note("n.json")) == (["n.json"], {"n": 2})
 
 
 def test_the_audit_time_moves_only_when_a_value_changes(spark, warehouse):
@@ -108,24 +119,51 @@ def test_columns_may_be_missing_from_a_batch_or_new_in_it(spark, warehouse):
     assert rows(table.read(), "a", "`b c`") == [("kept", "added")]
 
 
-def test_only_touched_days_are_rewritten_and_a_row_can_move(spark, warehouse):
-    table = Table(spark, warehouse, "day")
-    upsert(table, records(spark, (1, "stays", 1, MON), (1, "moves", 1, TUE)), BY_DAY)
-    monday = table.read([str(MON)]).inputFiles()
-    upsert(table, records(spark, (2, "moves", None, WED)), BY_DAY)
-    assert rows(table.read(), "k", "a", "day") == [("moves", 1, WED), ("stays", 1, MON)]
-    assert table.read([str(MON)]).inputFiles() == monday
-    assert table.days_changed_since(1) == {str(TUE), str(WED)}
-    assert [folder.rsplit("/", 1)[1] for folder in table.unused_folders()] == [f"day={TUE}"]
+def test_a_new_column_reaches_every_file(spark, warehouse):
+    table = table_for(spark, warehouse, BY_DAY)
+    upsert(table, records(spark, (1, "old", 1, MON), (1, "new", 1, TUE)), BY_DAY)
+    upsert(table, records(spark, (2, "new", 2, TUE)).selectExpr("*", "'added' AS b"), BY_DAY)
+    assert rows(spark.read.parquet(warehouse), "k", "b") == [("new", "added"), ("old", None)]
 
 
-@pytest.mark.parametrize("rule", [PLAIN, BY_DAY], ids=["plain", "partitioned"])
-def test_an_empty_batch_only_creates_a_missing_table(spark, warehouse, rule):
-    table = Table(spark, warehouse, rule.partition_by)
+def test_only_touched_days_are_rewritten_and_a_row_leaves_its_old_day(spark, warehouse):
+    table = table_for(spark, warehouse, BY_BOTH)
+    upsert(table, records(spark, (1, "stays", 1, MON), (1, "moves", 1, TUE)), BY_BOTH)
+    before = data_files(warehouse)
     for _ in range(2):
-        upsert(table, records(spark), rule)
-    assert (table.version, table.read().count()) == (1, 0)
-    assert dict(table.read().dtypes)["a"] == "int"
+        upsert(table, records(spark, (2, "moves", None, WED)), BY_BOTH)
+        stored = rows(spark.read.parquet(warehouse), "k", "a", "day")
+        assert stored == [("moves", 1, WED), ("stays", 1, MON)]
+    assert [name.split("/")[1] for name in before & data_files(warehouse)] == [f"day={MON}"]
+
+
+def test_only_touched_buckets_are_rewritten_and_their_number_stays(spark, warehouse):
+    stored = records(spark, *((1, str(k), 0, None) for k in range(40)))
+    upsert(table_for(spark, warehouse, BUCKETED, buckets=4), stored, BUCKETED)
+    before = data_files(warehouse)
+    reopened = table_for(spark, warehouse, BUCKETED, buckets=9)
+    upsert(reopened, records(spark, (2, "7", 1, None)), BUCKETED)
+    assert (len(before), len(before & data_files(warehouse))) == (4, 3)
+    assert rows(spark.read.parquet(warehouse), "count(*)", "sum(a)") == [(40, 1)]
+
+
+def test_a_row_that_a_stop_left_on_two_days_is_merged_by_the_repeated_batch(spark, warehouse):
+    table = table_for(spark, warehouse, BY_DAY)
+    first, move = records(spark, (1, "k", 1, MON)), records(spark, (2, "k", None, TUE))
+    upsert(table, first, BY_DAY)
+    table.overwrite(BY_DAY.apply(first.union(move)), [Part(0, str(TUE))])
+    upsert(table, move, BY_DAY)
+    assert rows(table.read(), "k", "a", "day") == [("k", 1, TUE)]
+
+
+@pytest.mark.parametrize("rule", [PLAIN, BY_BOTH], ids=["plain", "partitioned"])
+def test_an_empty_batch_only_creates_a_missing_table(spark, warehouse, rule):
+    table = table_for(spark, warehouse, rule)
+    upsert(table, records(spark), rule)
+    created = data_files(warehouse)
+    upsert(table, records(spark), rule)
+    assert (data_files(warehouse), table.read().count()) == (created, 0)
+    assert {("a", "int"), ("day", "date")} < set(table.read().dtypes)
 
 
 def test_a_listing_replaces_everything_unless_it_is_empty(spark, warehouse):
@@ -146,16 +184,6 @@ def test_a_failed_write_raises_and_leaves_the_table_as_it_was(spark, warehouse):
     assert rows(table.read()) == [(0,), (1,), (7,)]
 
 
-def test_readers_keep_their_version_and_the_second_of_two_writers_fails(spark, warehouse):
-    Table(spark, warehouse).overwrite(spark.range(1))
-    one, other = Table(spark, warehouse), Table(spark, warehouse)
-    opened_earlier = one.read()
-    one.overwrite(spark.range(2))
-    with pytest.raises(FileExistsError):
-        other.overwrite(spark.range(3))
-    assert (opened_earlier.count(), Table(spark, warehouse).read().count()) == (1, 2)
-
-
 def test_reading_a_missing_table_says_so(spark, warehouse):
     with pytest.raises(FileNotFoundError, match="no table"):
         Table(spark, warehouse).read()
