@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.corpus import MB, TEXT_BYTES, batch_function, text_function
+from tallyhouse.llm.difference_cover import suffix_array
 from tallyhouse.llm.repeats import Sizes, kept_parts, with_repeated_spans
 from tallyhouse.llm.texts import Words
 
@@ -61,50 +62,62 @@ def factored_windows(blocks: Words, doc_ids: np.ndarray, length: int) -> np.ndar
 
 
 class Reference:
-    """Blocks of words in document order, indexed by the hash of every `min_length` words."""
+    """Blocks of words, each of one document, indexed by a suffix array.
+
+    Of all suffixes in earlier documents, the nearest on either side of a suffix in that order
+    share the most words with it. So the longest factor takes only two comparisons to find.
+    """
 
     def __init__(
         self, words: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, min_length: int
     ) -> None:
-        self._words, self._min_length = words, min_length
-        self._block_end = np.repeat(bounds[1:], np.diff(bounds))
-        self._doc_id = np.repeat(doc_ids, np.diff(bounds))
-        starts = arrays.window_starts(bounds, min_length)
-        seeds = arrays.window_hashes(arrays.mix(words), min_length)[starts]
-        order = np.argsort(seeds, kind="stable")
-        self._by_seed = starts[order]
-        self._first_entry = np.zeros(len(words), dtype=np.int64)
-        self._first_entry[self._by_seed] = np.repeat(*arrays.runs(seeds[order]))
-        earliest = self._by_seed[self._first_entry[starts]]
-        self._hits = starts[self._doc_id[earliest] < self._doc_id[starts]]
+        blocks = np.arange(len(doc_ids))
+        # A word of its own after each block ends every match there.
+        self._words = np.insert(words, bounds[1:], words.max() + 1 + blocks)
+        self._block, self._ends = np.repeat(blocks, np.diff(bounds) + 1), bounds[1:] + blocks + 1
+        self._min_length = min_length
+
+        suffixes = suffix_array(self._words)
+        self._sources = np.empty((2, len(suffixes)), dtype=np.int64)
+        for sources, order in zip(self._sources, (suffixes, suffixes[::-1])):
+            sources[order] = np.append(order, -1)[_previous_smaller(doc_ids[self._block[order]])]
+        # Hashes only let the parse skip literals; every factor is compared word by word.
+        padded = np.append(arrays.mix(self._words), np.zeros(min_length - 1, np.uint64))
+        hashes = arrays.window_hashes(padded, min_length)
+        may_match = (self._sources >= 0) & (hashes[self._sources] == hashes)
+        self._hits = np.flatnonzero(may_match.any(axis=0))
 
     def parse(self) -> Iterator[Factor]:
-        """Factor each block against those of earlier documents; words in between are literals.
+        """Greedily factor each block against those of earlier documents, skipping literals.
 
         A parse that resumed where a factor ends would miss a passage that begins inside the factor
         and runs past its end. So the windows across each boundary are looked up first.
         """
         hit = 0
         while hit < len(self._hits):
-            factor = self._factor_at(int(self._hits[hit]))
-            if factor is None:
-                hit += 1
-            else:
-                yield factor
-                boundary = factor.start + factor.length
-                hit = self._hits.searchsorted(boundary - self._min_length + 1)
-
-    def _factor_at(self, start: int) -> Factor | None:
-        """Follow the earliest block that has the words at `start` for as long as it agrees."""
-        for source in self._by_seed[self._first_entry[start] :]:
-            if self._doc_id[source] >= self._doc_id[start]:
-                break
-            room = min(self._block_end[start] - start, self._block_end[source] - source)
-            differs = self._words[start : start + room] != self._words[source : source + room]
-            length = differs.argmax() if differs.any() else room
+            start = self._hits[hit]
+            length, source = max((self._agreement(start, s), s) for s in self._sources[:, start])
             if length >= self._min_length:
-                return Factor(start, int(source), int(length))
-        return None
+                yield Factor(start - self._block[start], source - self._block[source], length)
+            hit = max(hit + 1, self._hits.searchsorted(start + length - self._min_length + 1))
+
+    def _agreement(self, start: int, source: int) -> int:
+        """For how many words two places agree; none if there is no source."""
+        if source < 0:
+            return 0
+        room = min(self._ends[self._block[place]] - place for place in (start, source))
+        return (self._words[start : start + room] != self._words[source : source + room]).argmax()
+
+
+def _previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each position, the nearest one before it with a smaller value, or -1."""
+    previous = np.arange(-1, len(values) - 1)
+    searching = np.arange(1, len(values))
+    while len(searching):
+        searching = searching[values[previous[searching]] >= values[searching]]
+        previous[searching] = previous[previous[searching]]
+        searching = searching[previous[searching] >= 0]
+    return previous
 
 
 def _word_counts(texts: pa.Array) -> pa.Array:

@@ -1,8 +1,8 @@
 """Removing the bytes that an earlier document already has, with suffix arrays.
 
 Spark deals all text that could repeat out to shards, in such a way that equal strings always meet
-(see `repeats`). Each shard sorts its suffixes by the difference-cover algorithm (Kärkkäinen,
-Sanders and Burkhardt, 2006), which puts repeats next to each other.
+(see `repeats`). Each shard sorts its suffixes (see `difference_cover`), which puts repeats next to
+each other, and compares adjacent prefixes.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import is_run_start, run_minima
+from tallyhouse.llm.arrays import run_minima
 from tallyhouse.llm.corpus import MB, TEXT_BYTES, batch_function
+from tallyhouse.llm.difference_cover import suffix_array
 from tallyhouse.llm.repeats import Sizes, kept_parts, with_repeated_spans
 from tallyhouse.llm.texts import Bytes
 
@@ -60,52 +61,6 @@ def repeated_suffixes(stretches: Bytes, doc_ids: np.ndarray, length: int) -> np.
     return is_repeated
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The start of every suffix of positive 64-bit `symbols`, in lexicographic order.
-
-    The positions 1 and 2 modulo 3 form a difference cover: any two suffixes reach it together
-    within two symbols. So once these sampled suffixes are ranked, all others follow by one merge.
-    """
-    count = len(symbols)
-    if count < 2:
-        return np.arange(count)
-    padded = np.append(symbols, [0, 0, 0])
-    pairs = _sort_keys(padded[:-2], padded[1:-1])
-
-    # An empty triple at the end keeps a suffix of the first half from running into the second.
-    ones, twos = np.arange(1, count + 1, 3), np.arange(2, count, 3)
-    sample = np.append(ones, twos)
-    triples = _sort_keys(pairs, padded[2:])[sample]
-    order = np.argsort(triples)
-    sorted_names = np.cumsum(is_run_start(triples[order]))
-    if sorted_names[-1] < len(sample):
-        names = np.empty_like(sorted_names)
-        names[order] = sorted_names
-        order = suffix_array(names)
-    order = order[1:] if ones[-1] == count else order
-    sampled, is_one = sample[order], order < len(ones)
-
-    rank = np.zeros(count + 3, dtype=np.int64)
-    rank[sampled] = np.arange(1, len(sampled) + 1)
-    after_one, after_two = _sort_keys(padded[:-1], rank[1:]), _sort_keys(pairs, rank[2:])
-    rest = 3 * np.argsort(after_one[:count:3])
-    place = np.arange(len(rest))
-    place += np.searchsorted(after_one[sampled.compress(is_one)], after_one[rest])
-    place += np.searchsorted(after_two[sampled.compress(~is_one)], after_two[rest])
-    merged = np.full(count, -1)
-    merged[place] = rest
-    merged[np.flatnonzero(merged < 0)] = sampled
-    return merged
-
-
-def _sort_keys(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
-    """Single numbers that sort like the pairs `(major, minor)`."""
-    radix = int(minor.max()) + 1
-    if (int(major.max()) + 1) * radix >= 2**63:
-        major = np.unique(major, return_inverse=True)[1]
-    return major * radix + minor
-
-
 def _kept_bytes(texts: pa.Array, removed: pa.Array) -> pa.Array:
     kept = map(kept_parts, texts.to_pylist(), removed.to_pylist())
     return pa.array([b"".join(parts) for parts in kept], pa.binary())

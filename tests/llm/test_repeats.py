@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import arrays, expected_sql, queries, repeats
+from tallyhouse.llm.difference_cover import suffix_array
 from tallyhouse.llm.lempel_ziv import Factor, Reference, remove_repeated_passages
 from tallyhouse.llm.repeats import Sizes
-from tallyhouse.llm.suffix_arrays import remove_repeated_bytes, suffix_array
+from tallyhouse.llm.suffix_arrays import remove_repeated_bytes
 from tallyhouse.llm.texts import Bytes, Words
 from tests.llm.support import assert_matches_sql, documents, prose, with_clashing_columns
 from tests.support import rows
@@ -126,12 +127,12 @@ def test_the_suffix_array_sorts_all_suffixes(symbols):
 
 
 @pytest.mark.parametrize("collide", [False, True], ids=["good hash", "all hashes equal"])
-def test_a_passage_across_the_end_of_a_factor_is_found(monkeypatch, collide):
+def test_factors_are_the_longest_and_hide_no_passage_across_their_end(monkeypatch, collide):
     if collide:
         monkeypatch.setattr(arrays, "mix", np.zeros_like)
-    words = np.array([1, 2, 3, 4] + [3, 4, 5] + [1, 2, 3, 4, 5, 6])
-    reference = Reference(words, np.array([0, 4, 7, 13]), np.array([1, 2, 3]), min_length=3)
-    assert list(reference.parse()) == [Factor(7, 0, 4), Factor(9, 4, 3)]
+    words = np.array([1, 2, 3] + [1, 2, 3, 4] + [3, 4, 5] + [1, 2, 3, 4, 5, 6])
+    reference = Reference(words, np.array([0, 3, 7, 10, 16]), np.arange(4), min_length=3)
+    assert list(reference.parse()) == [Factor(3, 0, 3), Factor(10, 3, 4), Factor(12, 7, 3)]
 
 
 @settings(deadline=None)
