@@ -26,13 +26,13 @@ FEEDS = [feed for feed in vars(feeds).values() if isinstance(feed, Feed)]
 FETCHED_AT = datetime(2025, 3, 19, 3)
 
 
-def duckdb_over(landing: str) -> duckdb.DuckDBPyConnection:
+def duckdb_over(landing: str, where: str = "true") -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each landed feed as a view."""
     connection = duckdb.connect()
     for feed in FEEDS:
         path = Path(feed.path(landing))
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {feed.name} AS FROM read_parquet('{files}')")
+        connection.sql(f"CREATE VIEW {feed.name} AS FROM read_parquet('{files}') WHERE {where}")
     return connection
 
 

@@ -1,8 +1,11 @@
 """Every job whose result can be stated exactly, against that statement run in DuckDB."""
 
+from datetime import date
+
 import pytest
 
-from tallyhouse.plans import ad_hoc, refresh, replays, worklists
+from tallyhouse.functions.duckdb_sql import TODAY
+from tallyhouse.plans import ad_hoc, daily_runs, refresh, replays, worklists
 from tallyhouse.plans import expected_sql as plans_sql
 from tallyhouse.plans.analyses import (
     advertising,
@@ -32,7 +35,7 @@ from tallyhouse.plans.loads import expected_sql as loads_sql
 from tallyhouse.plans.reports import daily, directories, pages, sales, spend
 from tallyhouse.plans.reports import expected_sql as reports_sql
 from tallyhouse.plans.workspace import Workspace
-from tests.support import assert_matches_sql, duckdb_over, on, rows
+from tests.support import assert_matches_sql, assert_same_records, duckdb_over, on, rows
 
 STORED_TABLES = {
     orders.ORDERS: loads_sql.ORDERS,
@@ -156,3 +159,21 @@ def test_the_refresh_counts_the_rows_of_every_job(spark, sample, refreshed):
     ]
     summary = refresh.warehouse_refresh(spark, sample, **on(refreshed))
     assert rows(summary, "run_order", "job", "row_count") == expected
+
+
+def test_each_daily_run_reports_on_the_records_that_it_could_see(spark, sample):
+    expected, before = [], {}
+    for day in (17, 18, 19):
+        today, figures = date(2025, 3, day), {}
+        connection = duckdb_over(sample, f"fetched_at < '{today} 17:00:00' OR {day} = 19")
+        for job in daily_runs.REPORTS:
+            report = connection.sql(ON_THE_WAREHOUSE[job].replace(TODAY, f"DATE '{today}'"))
+            for values in report.fetchall():
+                row = {"run_day": today, "report": job.__name__, "region": None, "team": None}
+                row |= zip(report.columns, values)
+                key = row["report"], row["region"], row["team"], row["date"]
+                figures[key] = row["total_sales"], row["ad_spend"]
+                row |= zip(("previous_sales", "previous_spend"), before.get(key, (None, None)))
+                expected.append(row)
+        before = figures
+    assert_same_records(replays.replay_daily_runs(spark, sample).toArrow().to_pylist(), expected)

@@ -74,8 +74,9 @@ def test_a_trial_report_stores_and_reads_only_its_days(spark, sample, monkeypatc
     monkeypatch.setattr(Workspace, "publish", lambda workspace, rows, _: (workspace, rows))
     workspace, report = job(spark, sample)
     assert min(re.findall(r"date=([^/]+)", str(data_files(workspace.warehouse)))) == f"2025-{first_day}"
-    (scan,) = scans(report, "fb_ad_insights")
-    assert re.search(rf"PartitionFilters: .*date#\d+ >= 2025-{first_day}", scan)
+    assert scans(report, "fb_ad_insights")
+    for scan in scans(report, "fb_ad_insights") + scans(report, "pos_orders"):
+        assert re.search(rf"PartitionFilters: .*date#\d+ >= 2025-{first_day}", scan)
 
 
 def test_a_trial_follows_orders_into_and_out_of_its_days(spark, landing):

@@ -289,7 +289,9 @@ def test_all_sheets_get_their_reports_in_sending_order(spark, sample, refreshed,
         return [item for action, records in sent[sheet] if action == wanted for item in records]
 
     def published(name):
-        return outbound(spark, refreshed, name).read().select("fields.*").toArrow().to_pylist()
+        stored = outbound(spark, refreshed, name).read()
+        of_refresh = stored.where("run_id = '2025-03-19'") if name == "page_queue" else stored
+        return of_refresh.select("fields.*").toArrow().to_pylist()
 
     pulls = "SELECT DISTINCT sheet, record_id FROM (FROM setup_sheets UNION ALL FROM work_sheets)"
     shown = duckdb_over(sample).sql(pulls).fetchall()
