@@ -8,7 +8,7 @@ REPEATED_PASSAGES = f"""
         FROM (SELECT doc_id, {_WORDS} AS w FROM documents)),
     windows AS (
         SELECT *, md5(string_agg(word, ' ') OVER (
-            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)) AS passage
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)) passage
         FROM words),
     starts AS (
         SELECT *, place + 49 <= n AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats

@@ -66,7 +66,8 @@ def test_byte_level_texts_survive_a_round_trip(spark):
 def test_unknown_ids_are_skipped_and_broken_characters_replaced(spark):
     own, library = both(BYTE_TOKENIZER)
     half = library_ids(BYTE_TOKENIZER, ["a😀"])[0][:-1]
-    lists = documents(spark, enumerate([None, [-1, 64, None, 10**6], half]), "n int, ids array<int>")
+    odd = [None, [-1, 64, None, 10**6], half]
+    lists = documents(spark, enumerate(odd), "n int, ids array<int>")
     assert rows(decode_ids(lists, own), "n", "decoded") == list(
         enumerate(["", "a", library.decode(half)])
     )
