@@ -93,7 +93,7 @@ def midnight(day: str, utc_offset_hours: int = 0) -> str:
 
 
 def epoch_ms(day: str, utc_offset_hours: int = 0) -> str:
-    """A date as the epoch milliseconds of its midnight in a zone, which is how sheets take dates."""
+    """A date as the epoch milliseconds of its midnight in a zone, as sheets take dates."""
     return f"(unix_date({day}) * {MS_PER_DAY}L - ({utc_offset_hours * MS_PER_DAY // 24:d}))"
 
 

@@ -36,9 +36,9 @@ class BatchKeys:
         self.parts = {(row[0], value) for row in buckets for (value,) in row["values"]}
         within = (" AND ".join(["true", *map(_between, texts, row["ranges"])]) for row in buckets)
         self._in_range = " OR ".join(["false", *within])
-        self._key, self._keys = key, records.select(*columns).distinct()
-        if sum(row["size"] for row in buckets) <= MAX_BROADCAST_BYTES:
-            self._keys = self._keys.hint("broadcast")
+        keys = records.select(*columns)
+        is_small = sum(row["size"] for row in buckets) <= MAX_BROADCAST_BYTES
+        self._key, self._keys = key, keys.hint("broadcast") if is_small else keys.distinct()
 
     def touched(self, stored: DataFrame) -> DataFrame:
         """The rows with a key of the batch; the ranges let the scan skip other files."""

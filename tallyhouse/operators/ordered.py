@@ -22,7 +22,7 @@ _COMBINE = {"max": "greatest({}, {})", "sum": "coalesce({}, 0) + coalesce({}, 0)
 def with_earlier_max(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Mapping[str, str]
 ) -> DataFrame:
-    """The distinct rows with `columns`: the greatest of each expression over the key's earlier rows.
+    """The distinct rows with `columns`: each expression's greatest over the key's earlier rows.
 
     Equal rows count once, as no slicing could spread very many copies of one.
     """
@@ -41,7 +41,7 @@ def in_batches(
     """Pack each key's values of column `item` into lists of `size`; only the last may be shorter.
 
     Returns the key, `batch_no` (from 0, without gaps) and `items`. Items follow the columns in
-    `order` within and across batches. Without any they are sliced by their hash, which saves a sort.
+    `order` within and across batches. Without any they are sliced by hash, which saves a sort.
     """
     if order:
         sliced = _in_ranges(rows, [*key, *order, item], descending)
@@ -55,8 +55,10 @@ def in_batches(
     )
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[str], descending: Collection[str] = ()) -> DataFrame:
-    """Add `_slice`. Range bounds are sampled, so the slices are stored before they are read twice."""
+def _in_ranges(
+    rows: DataFrame, order: Sequence[str], descending: Collection[str] = ()
+) -> DataFrame:
+    """Add `_slice`. Range bounds are sampled, so slices are stored before they are read twice."""
     columns = [F.desc(name) if name in descending else F.asc(name) for name in order]
     ranges = rows.repartitionByRange(*columns)
     return materialize(ranges.withColumn("_slice", F.spark_partition_id()))

@@ -339,7 +339,8 @@ MONTHLY_EXPENSES = f"""
     GROUP BY ALL"""
 
 WEEKLY_DEMAND = f"""
-    SELECT *, rank() OVER (PARTITION BY shop_id, week_start ORDER BY units_sold DESC)::INT units_rank
+    SELECT *,
+        rank() OVER (PARTITION BY shop_id, week_start ORDER BY units_sold DESC)::INT AS units_rank
     FROM (
         SELECT shop_id, date_trunc('week', {local_day("inserted_at")})::DATE AS week_start,
             line->>'sku' AS sku, min(line->>'name') AS product_name,

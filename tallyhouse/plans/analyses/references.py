@@ -64,7 +64,7 @@ def unmatched_values(used: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def broken_references(spark: SparkSession, landing: str, **options) -> DataFrame:
-    """List the ids and names that drop out of the reports' joins, with the likely right spelling."""
+    """List the ids and names that drop out of the reports' joins, with their likely spelling."""
     workspace = Workspace(spark, landing, **options)
 
     def uses(load: Load, kinds: dict[str, str]) -> DataFrame:

@@ -30,7 +30,7 @@ def daily_run(spark: SparkSession, landing: str, open_ended: bool = False, **opt
 
     A run sees what was fetched until its local day ends or, if `open_ended`, all that has landed.
     Its figures stand beside those of the run before, which shows how days were restated. The last
-    day can be run again, also after a stop; an earlier one cannot, as its records are merged by now.
+    day can be run again, also after a stop; an earlier one cannot, as later records are merged.
     """
     workspace = Workspace(spark, landing, **options)
     settings, today = workspace.settings, workspace.settings.today.isoformat()
@@ -76,7 +76,7 @@ def _beyond(reach: Reach | None) -> str:
 
 
 def _record(history: Table, figures: DataFrame, day: date, preceding: list[str]) -> None:
-    """Store one run's rows, with the sales and spend of the `preceding` day's run if there is one."""
+    """Store one run's rows, with the sales and spend of the `preceding` run if there is one."""
     before = history.read([Part(0, *preceding)]) if preceding else figures.where("false")
     previous = project(before, *_ROW_KEY, previous_sales="total_sales", previous_spend="ad_spend")
     rows = project(figures, run_day=literal(day), **copies(*_ROW_KEY, *_FIGURES))

@@ -450,8 +450,9 @@ def _loosely_keyed(name: str, source: str, label: str, date: str, amount: str, k
     GROUP BY {key}"""
 
 
-_GOALS = (pulls("setup_sheets", "team_targets"), "Team", "Ngày", "KPI Doanh số")
-_TOPUPS = (pulls("work_sheets", "topup_approvals"), "Tên TK chạy Ads", "Ngày nạp", "Số tiền thực nạp")
+_GOAL_CELLS = ("Team", "Ngày", "KPI Doanh số")
+_TOPUP_CELLS = ("Tên TK chạy Ads", "Ngày nạp", "Số tiền thực nạp")
+_GOALS, _TOPUPS = pulls("setup_sheets", "team_targets"), pulls("work_sheets", "topup_approvals")
 GOALS_AND_TOPUPS = f"""
-    {_loosely_keyed("team_goals", *_GOALS, key="loose_label, day")}
-    UNION ALL {_loosely_keyed("account_topups", *_TOPUPS, key="loose_label")}"""
+    {_loosely_keyed("team_goals", _GOALS, *_GOAL_CELLS, key="loose_label, day")}
+    UNION ALL {_loosely_keyed("account_topups", _TOPUPS, *_TOPUP_CELLS, key="loose_label")}"""

@@ -38,7 +38,7 @@ _SOCIAL_COLUMNS = (
 def replay_daily_runs(
     spark: SparkSession, landing: str, days: int = 3, settings: Settings = SAMPLE_COMPANY
 ) -> DataFrame:
-    """Run an empty warehouse on each of the last days, to see how later runs restate the figures."""
+    """Run an empty warehouse on each of the last days, to see how later runs restate figures."""
     warehouse = Workspace(spark, landing).warehouse
     for ago in reversed(range(days)):
         on_that_day = replace(settings, today=settings.days_ago(ago))

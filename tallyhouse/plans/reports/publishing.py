@@ -72,7 +72,8 @@ def publish_sheets(spark: SparkSession, landing: str, zone_hours: int = 0, **opt
         )
 
     replacements = (partial(replace, *pair) for pair in _replacing_reports(workspace, zone_hours))
-    return reduce(DataFrame.union, run_together(spark, [*replacements, extend_queue, sync_accounts]))
+    written = run_together(spark, [*replacements, extend_queue, sync_accounts])
+    return reduce(DataFrame.union, written)
 
 
 def publish_sheets_in_local_time(spark: SparkSession, landing: str, **options) -> DataFrame:

@@ -93,6 +93,7 @@ class Workspace:
         self.since = since
         self.is_trial = warehouse is None
         self.warehouse = warehouse or scratch_folder(spark, "warehouse")
+        self._tables: dict[tuple, Table] = {}
 
     @property
     def options(self) -> dict[str, Any]:
@@ -119,8 +120,11 @@ class Workspace:
     ) -> Table:
         if not re.fullmatch(r"\w+", name):
             raise ValueError(f"a table's name is letters, digits and underscores, not {name!r}")
-        buckets = self.settings.day_buckets if partition_by else self.settings.key_buckets
-        return Table(self.spark, self.path(layer, name), partition_by, bucket_by, buckets, **options)
+        layout = (self.path(layer, name), partition_by, tuple(bucket_by))
+        if layout not in self._tables:
+            buckets = self.settings.day_buckets if partition_by else self.settings.key_buckets
+            self._tables[layout] = Table(self.spark, *layout, buckets, **options)
+        return self._tables[layout]
 
     def raw_table(self, load: Load) -> Table:
         return self.table("raw", load.name, load.raw.partition_by, load.raw.bucket_by)

@@ -3,7 +3,7 @@
 Rows are replaced by Spark's dynamic partition overwrite. It writes the new files aside and swaps
 them in only when the whole job has succeeded, so a failed job leaves the table as it was, and a job
 may read the table that it replaces. To give every table that safety, one without partitions has the
-single folder `bucket_of_1=0`. The swap itself is not atomic, and a table takes one writer at a time.
+single folder `bucket_of_1=0`. The swap is not atomic, and a table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import literal, one_of, quoted
 from tallyhouse.operators.frames import extend
@@ -49,9 +50,8 @@ class Table:
         self.folder = Folder(spark, path)
         self.partition_by, self.bucket_by = partition_by, bucket_by
         self._partition_type, self._format = partition_type, file_format
-        levels = [name.partition("=")[0] for name in self.folder.names()] if bucket_by else []
-        stored = [name.removeprefix(_BUCKET_PREFIX) for name in levels if _BUCKET_PREFIX in name]
-        self._buckets = int(stored[0]) if stored else buckets if bucket_by else 1
+        self._schema: StructType | None = None
+        self._buckets = (self._stored_buckets() or buckets) if bucket_by else 1
         self._bucket_column = f"{_BUCKET_PREFIX}{self._buckets}"
         self._levels = [self._bucket_column] if bucket_by or not partition_by else []
         self._levels += [partition_by] if partition_by else []
@@ -77,7 +77,7 @@ class Table:
         """All rows, or those of some parts or buckets. The frame is good until the next write."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.folder.path}; run its job first")
-        rows = self.spark.read.load(self.folder.path, self._format)
+        rows = self.spark.read.load(self.folder.path, self._format, self._schema)
         if self.partition_by:
             typed = f"cast({self.partition_by} AS {self._partition_type})"
             rows = extend(rows, **{self.partition_by: typed})
@@ -87,7 +87,10 @@ class Table:
         if parts is not None:
             name = f"{bucket} || '/' || coalesce({self.part[1]}, {literal(_NULL_VALUE)})"
             rows = rows.where(one_of(name, [f"{n}/{value or _NULL_VALUE}" for n, value in parts]))
-        return rows.drop(*(name for name in rows.columns if name.startswith(_BUCKET_PREFIX)))
+        rows = rows.drop(*(name for name in rows.columns if name.startswith(_BUCKET_PREFIX)))
+        # Knowing the schema saves the next read a Spark job.
+        self._schema = rows.schema
+        return rows
 
     def overwrite(
         self,
@@ -99,10 +102,12 @@ class Table:
 
         Each file is sorted by `order`.
         """
+        self._check_layout()
         folders = self._stored_folders() if parts is None else map(self._folder_of, parts)
         before = {folder: files for folder in folders if (files := self.folder.names(folder))}
         writer = self._writer(rows, order).option("partitionOverwriteMode", "dynamic")
         writer.save(self.folder.path, mode="overwrite")
+        self._schema = rows.schema
 
         # Spark leaves a partition alone if it has no rows for it; an empty file keeps the schema.
         emptied = [folder for folder, files in before.items() if self.folder.names(folder) == files]
@@ -116,6 +121,11 @@ class Table:
         else:
             self.overwrite(rows)
 
+    def _check_layout(self) -> None:
+        """Never write into a folder that holds something else than this table."""
+        if others := [n for n in self.folder.names() if not n.startswith(f"{self._levels[0]}=")]:
+            raise FileExistsError(f"{self.folder.path} holds {others[0]}, no part of this table")
+
     def _writer(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrameWriter:
         if self._bucket_column in self._levels:
             rows = extend(rows, **{self._bucket_column: self.part[0]})
@@ -129,6 +139,10 @@ class Table:
         values = {self._bucket_column: part.bucket, self.partition_by: part.value or _NULL_VALUE}
         return "/".join(f"{level}={values[level]}" for level in self._levels)
 
+    def _stored_buckets(self) -> int | None:
+        level = "".join(self.folder.names()[:1]).partition("=")[0]
+        return int(level.removeprefix(_BUCKET_PREFIX)) if level.startswith(_BUCKET_PREFIX) else None
+
     def _stored_folders(self) -> list[str]:
         folders = ["."]
         for level in self._levels:

@@ -30,7 +30,7 @@ class MergeRule:
     audited: bool = False
     """Whether rows keep the time at which a value last changed."""
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    """Adds the columns that follow from the merged values. In a split table it sees only some rows."""
+    """Adds the columns that follow from the merged values; in a split table, row by row."""
 
     def apply(
         self, records: DataFrame, stored: DataFrame | None = None, now: datetime | None = None
@@ -80,8 +80,8 @@ def revised(
 ) -> Revision:
     """Replace the rows with the keys of `batch` by what `rebuild` makes of them.
 
-    It gets None if the table is missing, and all rows if that is not split. Otherwise only the parts
-    that hold or receive those keys are read, unless a new column has to be added to every file.
+    It gets None if the table is missing, and all rows if that is not split. Otherwise only the
+    parts that hold or receive those keys are read, unless a new column must reach every file.
     """
     if not table.exists:
         return Revision(table, key, rebuild(None), None)
@@ -99,7 +99,7 @@ def revised(
 
 
 def _parts_of(table: Table, keys: BatchKeys, key: Sequence[str]) -> set[Part]:
-    """A record may omit or change its row's day, unless that is in the key; then it is looked up."""
+    """A day outside the key is looked up in the table too, as a record may omit or change it."""
     parts = keys.parts
     if parts and table.partition_by and table.partition_by not in key:
         found = keys.touched(table.read(buckets={bucket for bucket, _ in parts}))

@@ -89,7 +89,8 @@ def read_pages(
     values = {field.name: _value(field) for field in fields}
     if tenant:
         values[tenant] = f"coalesce({values.get(tenant, 'NULL')}, {tenant}, {literal(unnamed)})"
-    found = materialize(project(parsed, "file", "is_broken", is_record="text IS NOT NULL", **values))
+    flat = project(parsed, "file", "is_broken", is_record="text IS NOT NULL", **values)
+    found = materialize(flat)
 
     broken = materialize(found.where("is_broken").selectExpr(*origin).distinct())
     whole = lookup(found.where("is_record"), broken.select("file"), "file", "anti")

@@ -14,6 +14,7 @@ from tallyhouse.plans.analyses import (
     targets,
     topups,
 )
+from tallyhouse.plans.loads.orders import MILESTONES
 from tallyhouse.settings import SAMPLE_COMPANY
 from tallyhouse.sources import feeds
 from tests.support import ms, rows
@@ -119,14 +120,16 @@ def test_lateness_limits_are_inclusive_and_a_second_fetch_is_no_new_version(spar
 
 def land_sales(landing, *orders):
     """Orders of 10 in a currency whose rate is entered once with 1 and once blank."""
-    rates = {"valid": {"Tiền tệ": "VND", "Tỉ giá VND": 1}, "blank": {"Tiền tệ": "VND"}}
-    landing.add_sheet(feeds.SETUP_SHEETS, "exchange_rates", **{n: r | ALWAYS for n, r in rates.items()})
+    blank = {"Tiền tệ": "VND", **ALWAYS}
+    landing.add_sheet(feeds.SETUP_SHEETS, "exchange_rates", a=blank | {"Tỉ giá VND": 1}, b=blank)
     amounts = {"cod": "10", "transfer_money": "0", "fee_marketplace": "0", "order_currency": "VND"}
-    landing.add(feeds.ORDER_RECORDS, orders, shop_id="1", inserted_at="2025-03-01T00:00:00", **amounts)
+    placed = {"shop_id": "1", "inserted_at": "2025-03-01T00:00:00"}
+    landing.add(feeds.ORDER_RECORDS, orders, **placed, **amounts)
 
 
 def test_money_is_unconverted_only_if_none_of_its_rates_gives_an_amount(spark, landing):
-    foreign, blank = {"id": "foreign", "order_currency": "XXX"}, {"id": "blank", "transfer_money": "?"}
+    foreign = {"id": "foreign", "order_currency": "XXX"}
+    blank = {"id": "blank", "transfer_money": "?"}
     land_sales(landing, {"id": "fine"}, foreign, blank, {**foreign, "id": "cancelled", "status": 6})
     landing.add(feeds.SOCIAL_ACCOUNT_RECORDS, [{"id": "a", "currency": "VND"}])
     reports = [("fine", "a", "5"), ("fine", "a", "?"), ("idle", "a", "0"), ("lost", "b", "7")]
@@ -143,9 +146,10 @@ def test_money_is_unconverted_only_if_none_of_its_rates_gives_an_amount(spark, l
 
 def test_a_disputed_order_counts_once_though_its_marketer_is_entered_twice(spark, landing):
     land_sales(landing, {"id": "1", "p_utm_source": "link", "marketer": {"fb_id": "7"}})
-    link, marketer = {"Team": "A", "Last Modified Date": ms(2025, 3, 19)}, {"marketer_id": "7"}
+    link = {"Team": "A", "Last Modified Date": ms(2025, 3, 19)}
+    marketer = {"marketer_id": "7", "Team": "B"}
     landing.add_sheet(feeds.WORK_SHEETS, "utm_links", link=link)
-    landing.add_sheet(feeds.WORK_SHEETS, "marketers", **dict.fromkeys("xy", marketer | {"Team": "B"}))
+    landing.add_sheet(feeds.WORK_SHEETS, "marketers", first=marketer, second=marketer)
     disputes = blind_spots.attribution_disputes(spark, landing.path)
     assert rows(disputes) == [("A", "utm", "B", "marketer", 1, 10.0)]
 
@@ -155,8 +159,9 @@ def test_an_employee_is_credited_with_closed_orders_of_all_their_marketer_ids(sp
     assigned = spark.sql(f"SELECT 'a' employee, {day}, 200L kpi_sales")
     self_set = spark.sql(f"SELECT explode(array('a', 'idle')) email, {day}, 50d kpi_sales")
     marketers = spark.sql("SELECT explode(array('1', '1', '2')) marketer_id, 'a' email")
-    valued = spark.sql("""SELECT 's' shop_id, DATE'2025-03-01' date, * FROM VALUES ('x', '1', 30d, 1),
-        ('y', '2', 20d, 1), ('z', '2', 99d, 0) t(order_id, marketer_id, sales, closed)""")
+    valued = spark.sql("""SELECT 's' shop_id, DATE'2025-03-01' date, * FROM VALUES
+        ('x', '1', 30d, 1), ('y', '2', 20d, 1), ('z', '2', 99d, 0)
+        t(order_id, marketer_id, sales, closed)""")
     found = targets.employee_attainment(assigned, self_set, marketers, valued, SAMPLE_COMPANY)
     assert rows(found.drop("date")) == [
         ("a", 200, 50.0, 2, 50.0, 0.25),
@@ -202,10 +207,10 @@ def test_the_funnel_goes_by_the_local_week_of_sending(spark):
     def hour(name):
         return f"TIMESTAMP_NTZ'2025-03-02 17:00' + make_dt_interval(0, {name}) AS {name}"
 
-    names = ("sent_time", "receive_time", "returned_time", "partial_return_time", "collect_money_time")
-    orders = spark.sql(f"""SELECT 'c' partner_name, array(tag) tags_id, {", ".join(map(hour, names))}
+    times, names = ", ".join(map(hour, MILESTONES)), ", ".join(MILESTONES)
+    orders = spark.sql(f"""SELECT 'c' partner_name, array(tag) tags_id, {times}
         FROM VALUES (1, -1, 5, NULL, NULL, 9), (1, 0, 10, NULL, NULL, NULL), (1, 4, 2, 8, 9, NULL),
-            (64, 0, 1, NULL, NULL, NULL), (1, NULL, 1, NULL, NULL, NULL) t(tag, {", ".join(names)})""")
+            (64, 0, 1, NULL, NULL, NULL), (1, NULL, 1, NULL, NULL, NULL) t(tag, {names})""")
     assert rows(fulfilment.carrier_funnel(orders, SAMPLE_COMPANY)) == [
         ("c", date(2025, 2, 24), 1, 1, 0, 0, 1, 0.0, 6.0),
         ("c", date(2025, 3, 3), 2, 2, 1, 1, 0, 0.5, 10.0),
@@ -224,7 +229,8 @@ def test_only_approved_topups_in_the_account_currency_fund_a_period(spark):
         FROM VALUES ('1', 'Approved', 'USD', 50d), ('2', 'Rejected', 'USD', 1d),
             ('3', 'Approved', 'VND', 2d) t(request_no, status, currency, amount)""")
     accounts = spark.sql("SELECT 'a' id, 'Main' name, 'USD' currency")
-    spent = spark.sql("SELECT 'a' account_id, DATE'2025-03-03' + int(id) date, 10d spend FROM range(3)")
+    spent = spark.sql("""SELECT 'a' account_id, DATE'2025-03-03' + int(id) date, 10d spend
+        FROM range(3)""")
     assert rows(topups.funding_balance(requests, accounts, spent, SAMPLE_COMPANY)) == [
         ("a", date(2025, 3, 3), 0.0, 20.0, 0.0, 20.0),
         ("a", date(2025, 3, 5), 50.0, 10.0, 50.0, 30.0),
@@ -242,7 +248,8 @@ def test_drift_compares_the_first_and_last_report_after_the_day(spark, landing):
 
 def test_the_value_audit_tells_missing_from_unreadable_and_skips_repeats(spark, landing):
     amounts = [(1, "5"), (2, None), (4, "NaN"), (3, "1,5"), (3, "1,5")]
-    landing.add(feeds.ORDER_RECORDS, [{"seq": seq, "cod": cod} for seq, cod in amounts], shop_id="1")
+    versions = [{"seq": seq, "cod": cod} for seq, cod in amounts]
+    landing.add(feeds.ORDER_RECORDS, versions, shop_id="1")
     audit = quality.order_value_audit(spark, landing.path)
     assert rows(audit.where("field_name IN ('cod', 'updated_at')")) == [
         ("1", "cod", 4, 1, 2, "1,5"),
@@ -251,9 +258,9 @@ def test_the_value_audit_tells_missing_from_unreadable_and_skips_repeats(spark,
 
 
 def test_an_expense_counts_once_with_the_values_of_its_latest_row(spark):
-    approvals = spark.sql("""SELECT 'A' team, 'VND' currency, request_no, record_id, assignee, amount,
-        status, TIMESTAMP_NTZ'2025-02-28 17:00' + make_dt_interval(0, hours) date FROM VALUES
-        ('1', 'r1', 'x', 100d, 0, 'Approved'), ('1', 'r1', 'y', 5d, 0, 'Approved'),
+    approvals = spark.sql("""SELECT 'A' team, 'VND' currency, request_no, record_id, assignee,
+        amount, status, TIMESTAMP_NTZ'2025-02-28 17:00' + make_dt_interval(0, hours) date
+        FROM VALUES ('1', 'r1', 'x', 100d, 0, 'Approved'), ('1', 'r1', 'y', 5d, 0, 'Approved'),
         ('1', 'r1', NULL, 6d, 0, 'Approved'), ('1', 'r9', 'a', 7d, -1, 'Approved'),
         (NULL, 'r2', 'x', 20d, 1, 'Approved'), (NULL, 'r3', 'y', NULL, 1, 'Approved'),
         ('2', 'r4', 'x', 9d, -1, 'Approved'), ('3', 'r5', 'x', 8d, 0, 'approved')

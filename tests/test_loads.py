@@ -241,7 +241,8 @@ def test_cells_give_plain_digits_and_members_after_the_object_spoil_it(spark, la
         ("r2", None, None, None, None),
     ]
     nested = spark.sql("""SELECT '{"a":[12345678.5,{"b":-71000010.25}]}' AS fields""")
-    assert rows(nested, Cell("a[0]").value, Cell("a[1].b").value) == [("12345678.5", "-71000010.25")]
+    found = rows(nested, Cell("a[0]").value, Cell("a[1].b").value)
+    assert found == [("12345678.5", "-71000010.25")]
 
 
 def test_a_declared_key_matches_exactly_or_loosely_under_its_first_spelling(

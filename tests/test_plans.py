@@ -73,7 +73,8 @@ def test_the_daily_report_reads_only_its_days_of_each_fact(spark, sample, refres
 def test_a_trial_report_stores_and_reads_only_its_days(spark, sample, monkeypatch, job, first_day):
     monkeypatch.setattr(Workspace, "publish", lambda workspace, rows, _: (workspace, rows))
     workspace, report = job(spark, sample)
-    assert min(re.findall(r"date=([^/]+)", str(data_files(workspace.warehouse)))) == f"2025-{first_day}"
+    days = re.findall(r"date=([^/]+)", str(data_files(workspace.warehouse)))
+    assert min(days) == f"2025-{first_day}"
     assert scans(report, "fb_ad_insights")
     for scan in scans(report, "fb_ad_insights") + scans(report, "pos_orders"):
         assert re.search(rf"PartitionFilters: .*date#\d+ >= 2025-{first_day}", scan)
@@ -84,10 +85,11 @@ def test_a_trial_follows_orders_into_and_out_of_its_days(spark, landing):
         return {"id": order, "inserted_at": day and f"2025-03-{day}T17:00:00", **values}
 
     versions = [version("enters", "01", cod="5"), version("enters", "11"), version("old", "10")]
-    versions += [version("leaves", "15"), version("leaves", "01"), version("enters", None, status=3)]
-    landing.add(ORDERS.feed, versions, shop_id="1")
+    versions += [version("leaves", "15"), version("leaves", "01")]
+    landing.add(ORDERS.feed, [*versions, version("enters", None, status=3)], shop_id="1")
     workspace = Workspace(spark, landing.path)
-    recent = ORDERS.golden_from(date(2025, 3, 12), workspace.landed(ORDERS.feed), workspace.settings)
+    records = workspace.landed(ORDERS.feed)
+    recent = ORDERS.golden_from(date(2025, 3, 12), records, workspace.settings)
     assert rows(recent, "order_id", "cod", "status") == [("enters", 5.0, 3)]
     assert "GreaterThanOrEqual(inserted_at,2025-03-10)" in plan_of(recent, "formatted")
 

@@ -64,9 +64,11 @@ def test_the_overview_by_hand(spark, landing):
 
 def test_the_null_region_shows_only_its_social_spend(spark):
     valued = spark.sql("""SELECT 1 date, 'm' marketer_id, * FROM VALUES ('a', 'N', 100d, 1),
-        ('b', 'N', 70d, 0), ('c', NULL, 50d, 1), ('d', 'S', 9d, 1) t(order_id, region, sales, closed)""")
+        ('b', 'N', 70d, 0), ('c', NULL, 50d, 1), ('d', 'S', 9d, 1)
+        t(order_id, region, sales, closed)""")
     spent = spark.sql("""SELECT 1 date, * FROM VALUES ('N', 'facebook', 10d), ('N', 'google', 15d),
-        (NULL, 'facebook', 3d), (NULL, 'google', 4d), ('S', 'google', 1d) t(region, network, spend)""")
+        (NULL, 'facebook', 3d), (NULL, 'google', 4d), ('S', 'google', 1d)
+        t(region, network, spend)""")
     assert rows(daily.by_market(valued, spent)) == [
         (None, 1, None, None, 3.0, 1.0),
         ("N", 1, 100.0, 0.5, 25.0, 0.25),
@@ -77,8 +79,9 @@ def test_the_team_report_follows_closed_orders_not_spend(spark):
     attributed = spark.sql("""SELECT 'N' region, 1 date, * FROM VALUES ('A', 100d, 1, 2),
         ('A', 30d, 0, 2), ('no spend', NULL, 1, 1), ('none closed', 5d, 0, 1), (NULL, 8d, 1, 1)
         t(team, sales, closed, weight)""")
-    spent = spark.sql("""SELECT 1 date, * FROM VALUES ('N', 'A', 20d), ('N', 'A', 30d), ('S', 'A', 7d),
-        ('N', 'none closed', 9d), ('N', NULL, 6d), (NULL, 'no spend', 4d) t(region, team, spend)""")
+    spent = spark.sql("""SELECT 1 date, * FROM VALUES ('N', 'A', 20d), ('N', 'A', 30d),
+        ('S', 'A', 7d), ('N', 'none closed', 9d), ('N', NULL, 6d), (NULL, 'no spend', 4d)
+        t(region, team, spend)""")
     assert rows(daily.by_team(attributed, spent)) == [
         ("N", 1, None, 8.0, 1.0, 0.0, 0.0),
         ("N", 1, "A", 200.0, 0.5, 50.0, 0.25),
@@ -103,8 +106,8 @@ def test_work_lists_hold_what_was_never_loaded_and_what_spends_today(spark):
 
 
 def test_a_page_is_unlinked_only_if_no_team_reaches_it(spark, landing):
-    ads = [{"ad_id": name} for name in ("reached", "lost", "never looked up")]
-    landing.add(feeds.SOCIAL_INSIGHT_RECORDS, ads, account_id="a", date_start="2025-01-01", spend="1")
+    ads = [{"ad_id": name, "spend": "1"} for name in ("reached", "lost", "never looked up")]
+    landing.add(feeds.SOCIAL_INSIGHT_RECORDS, ads, account_id="a", date_start="2025-01-01")
     landing.add_lookup("ad", *({"id": n, "creative": {"id": n}} for n in ("reached", "lost")))
     landing.add_lookup("creative", *({"id": n, "actor_id": n} for n in ("reached", "lost")))
     landing.add(feeds.SOCIAL_ACCOUNT_RECORDS, [{"id": "a", "team": "A"}])
@@ -309,7 +312,8 @@ def test_all_sheets_get_their_reports_in_sending_order(spark, sample, refreshed,
         assert_same_records(created, published(sheet.replace("_status", "_status_creates")))
     updates = [item["fields"] for item in items("account_status", "update") if item["record_id"]]
     assert_same_records(updates, published("account_status_updates"))
-    teams = [(-i["fields"]["Ngày"], i["fields"]["Team"] or "") for i in items("report_team", "create")]
+    in_order = [item["fields"] for item in items("report_team", "create")]
+    teams = [(-fields["Ngày"], fields["Team"] or "") for fields in in_order]
     assert len(teams) > 20 and teams == sorted(teams)
 
     def lines(sheet):

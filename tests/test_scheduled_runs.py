@@ -173,15 +173,16 @@ def test_a_late_version_is_counted_between_those_around_it(spark, landing):
     landing.add(ORDERS.feed, [*versions, {"seq": 4, "id": "other"}], shop_id="1", id="7")
     workspace = Workspace(spark, landing.path)
 
-    def stamp(batch):
-        table = incremental.stamp_order_changes(workspace, workspace.landed(ORDERS.feed).where(batch))
+    def stamp(chosen):
+        batch = workspace.landed(ORDERS.feed).where(chosen)
+        table = incremental.stamp_order_changes(workspace, batch)
         return rows(table.read(), "order_id", "status", "change_count")
 
     assert stamp("seq != 2") == [("7", 0, 0), ("other", None, 0)]
     assert stamp("seq IN (2, 3)") == [("7", 0, 2), ("other", None, 0)]
 
 
-def test_daily_runs_load_only_new_records_and_survive_a_stop(spark, landing, warehouse, monkeypatch):
+def test_daily_runs_load_what_is_new_and_survive_a_stop(spark, landing, warehouse, monkeypatch):
     rate = {"Tiền tệ": "VND", "Tỉ giá VND": 1, "Từ ngày": 0, "Đến ngày": ms(2099, 1, 1)}
     landing.add_sheet(feeds.SETUP_SHEETS, "exchange_rates", r=rate)
     landing.add(SOCIAL_ACCOUNTS.feed, [{"id": "a", "team": "A", "currency": "VND"}])

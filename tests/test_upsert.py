@@ -184,6 +184,12 @@ def test_a_failed_write_raises_and_leaves_the_table_as_it_was(spark, warehouse):
     assert rows(table.read()) == [(0,), (1,), (7,)]
 
 
+def test_a_folder_with_other_content_is_not_written_to(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Table(spark, str(tmp_path)).overwrite(spark.range(1))
+
+
 def test_reading_a_missing_table_says_so(spark, warehouse):
     with pytest.raises(FileNotFoundError, match="no table"):
         Table(spark, warehouse).read()
