@@ -5,6 +5,7 @@ Each job names every file that it had to leave out in the table `quarantine/<fee
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -24,6 +25,8 @@ from tallyhouse.sources.feeds import Feed, feed_named
 from tallyhouse.sources.page_files import PAGE_FORMATS, PageScan, read_pages
 from tallyhouse.sources.sheets import Cell, with_cells
 
+log = logging.getLogger(__name__)
+
 _KEY_COLUMNS = ("key_1", "key_2", "key_3")
 _JSON_OPTIONS = (
     "map('ignoreNullFields', 'false', 'timestampNTZFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\")"
@@ -34,6 +37,8 @@ def _scan(workspace: Workspace, feed: Feed, folder: str, **reading) -> PageScan:
     scan = read_pages(workspace.spark, feed, folder, **reading)
     quarantine = workspace.table("quarantine", f"{feed.name}_files")
     upsert(quarantine, extend(scan.broken_files, **{SEQ: "0"}), MergeRule(["file"]))
+    if broken := scan.broken_files.count():
+        log.warning("left out %d unreadable files; %s names them", broken, quarantine.folder.path)
     return scan
 
 

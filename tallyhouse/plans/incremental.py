@@ -121,22 +121,26 @@ def search_insights_of_today(workspace: Workspace) -> DataFrame:
     return lookup(records, active, "account_id", "semi")
 
 
+def _refresh(workspace: Workspace, load: Load, take: Slice) -> DataFrame:
+    return load_slice(workspace, load, workspace.fetched_since(take(workspace)))
+
+
 def refresh_social_insights(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Upsert today's social-ad metrics of the active accounts."""
     workspace = Workspace(spark, landing, **options)
-    return load_slice(workspace, SOCIAL_INSIGHTS, social_insights_of_today(workspace))
+    return _refresh(workspace, SOCIAL_INSIGHTS, social_insights_of_today)
 
 
 def restate_social_insights(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Upsert the social-ad metrics of the days before today, which the network keeps correcting."""
     workspace = Workspace(spark, landing, **options)
-    return load_slice(workspace, SOCIAL_INSIGHTS, social_insights_to_restate(workspace))
+    return _refresh(workspace, SOCIAL_INSIGHTS, social_insights_to_restate)
 
 
 def refresh_search_insights(spark: SparkSession, landing: str, **options) -> DataFrame:
     """Upsert today's search-ad metrics of the enabled client accounts."""
     workspace = Workspace(spark, landing, **options)
-    return load_slice(workspace, SEARCH_INSIGHTS, search_insights_of_today(workspace))
+    return _refresh(workspace, SEARCH_INSIGHTS, search_insights_of_today)
 
 
 def stamp_order_changes(workspace: Workspace, records: DataFrame) -> Table:

@@ -161,12 +161,13 @@ class Workspace:
         unusable = project(records.where(load.unusable), "seq", record="struct(*)", **{SEQ: "seq"})
         upsert(self.table("quarantine", load.name), unusable, MergeRule(["seq"]))
 
+    def fetched_since(self, records: DataFrame) -> DataFrame:
+        return records.where(f"fetched_at >= {literal(self.since)}") if self.since else records
+
     def run_load(self, load: Load, records: DataFrame | None = None) -> DataFrame:
         """Load `records`, by default the feed, and return the golden table as stored."""
         records = self.landed(load.feed) if records is None else records
-        if self.since:
-            records = records.where(f"fetched_at >= {literal(self.since)}")
-        self.load(load, records)
+        self.load(load, self.fetched_since(records))
         return load.visible(self.golden(load))
 
     def prepared(self, loads: Iterable[Load], first_day: date | None = None) -> Workspace:
