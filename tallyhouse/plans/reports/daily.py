@@ -20,7 +20,7 @@ from tallyhouse.sinks.outbound import Sheet, replacement
 from tallyhouse.sources.feeds import SETUP_SHEETS
 from tallyhouse.sources.sheets import pulls_of
 
-DAILY_TABLES = (*SALES_TABLES, *SPEND_TABLES, TEAM_REGIONS)
+DAILY_TABLES = tuple(dict.fromkeys([*SALES_TABLES, *SPEND_TABLES, TEAM_REGIONS]))
 TEAM_TABLES = (*DAILY_TABLES, *ATTRIBUTION_TABLES)
 
 # The labels are the column names of the three sheets.

@@ -195,7 +195,15 @@ def test_daily_runs_load_what_is_new_and_survive_a_stop(spark, landing, warehous
         overview = history.where("report = 'daily_overview'")
         return rows(overview, "day(run_day)", "ad_spend", "previous_spend")
 
+    load, loaded = Workspace.load, []
+
+    def counted(workspace, table, records):
+        loaded.append(table)
+        load(workspace, table, records)
+
+    monkeypatch.setattr(Workspace, "load", counted)
     assert run(19) == [(19, 5.0, None)]
+    assert len(loaded) == len(set(loaded)) == 12
     accounts = data_files(f"{warehouse}/golden/{SOCIAL_ACCOUNTS.name}")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         fail_raw_writes_of(patch, SOCIAL_INSIGHTS)
