@@ -20,8 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the neighbour, itself included, with the lowest hash. That
     shrinks any graph by a constant share, long chains too (randomised contraction: Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020). Nodes that only have an edge to
-    themselves are left out.
+    and Todor, "In-database connected component analysis", 2020). The first pass goes by the ids
+    themselves, which settles at once every group whose members all touch its least one. Nodes that
+    only have an edge to themselves are left out.
     """
     result = step_folder(edges.sparkSession)
     with freeing_steps():
@@ -32,7 +33,8 @@ def _contracted(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not (edges := materialize(_simple_edges(edges))).isEmpty():
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        own, other = (f"struct(xxhash64({len(merges)}, {n}), {n} AS id)" for n in ("node", "other"))
+        rank = f"xxhash64({len(merges)}, {{}})" if merges else "0"
+        own, other = (f"struct({rank.format(n)}, {n} AS id)" for n in ("node", "other"))
         merged = aggregate(ends, ["node"], component=f"min(least({own}, {other})).id")
         merges.append(merged)
         edges = (
