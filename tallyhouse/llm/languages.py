@@ -37,19 +37,18 @@ def train_language_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each value of `lang`: excerpts from the middle of some of its texts.
 
-    At most `texts_per_language` distinct excerpts are picked by their hash, so neither row order
-    nor copies matter. Rows with a null or `und` language, or without a letter, teach nothing.
-    More than `max_languages` languages are refused.
+    Excerpts are dealt by their hash into `texts_per_language` slots, each of which keeps one, so
+    neither row order nor copies matter. Rows with a null or `und` language, or without a letter,
+    teach nothing. More than `max_languages` languages are refused.
     """
     middle = f"greatest((length(text) - {_EXCERPT_CHARACTERS}) div 2, 0) + 1"
     usable = project(docs, "lang", text=TEXT).where(
         rf"lang != '{UNDETERMINED}' AND text RLIKE r'\p{{L}}'"
     )
     excerpts = project(usable, "lang", excerpt=f"substr(text, {middle}, {_EXCERPT_CHARACTERS})")
-    # Spark applies the limit on this rank in every task, before it shuffles by language.
-    rank = "row_number() OVER (PARTITION BY lang ORDER BY xxhash64(excerpt), excerpt)"
-    chosen = extend(excerpts.distinct(), rank=rank).where(f"rank <= {texts_per_language}")
-    joined = "array_join(sort_array(collect_list(struct(rank, excerpt))).excerpt, ' ')"
+    slot = f"pmod(xxhash64(excerpt), {texts_per_language}) AS slot"
+    chosen = aggregate(excerpts, ["lang", slot], excerpt="min_by(excerpt, xxhash64(excerpt))")
+    joined = "array_join(sort_array(collect_list(struct(slot, excerpt))).excerpt, ' ')"
     rows = aggregate(chosen, ["lang"], content=joined).orderBy("lang").take(max_languages + 1)
     if len(rows) > max_languages:
         raise ValueError(f"column lang has more than {max_languages} values")
