@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.corpus import BATCH_BYTES, TEXT, batch_function, prepare, text_function
 from tallyhouse.llm.pair_index import Merges, PairIndex
-from tallyhouse.llm.texts import Bytes, is_space
+from tallyhouse.llm.texts import Bytes, in_slices, is_space, release_memory
 
 # The word patterns of byte-level tokenizers: with their leading space, and without white space.
 _SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -33,6 +32,9 @@ _BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPACE_OPENERS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 # Outside these full blocks characters are still being assigned, so libraries may disagree on them.
 _UNSETTLED_CHARACTER = r"[^\x{0}-\x{36F}\x{3A3}-\x{52F}]"
+_WORD_LISTS = pa.list_(pa.large_binary())
+_CHUNK_BYTES_AT_ONCE = 2**17
+"""Bounds how many words are Python objects at a time."""
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -96,20 +98,17 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> pa.ListArray:
         """The ids of texts that are not null."""
-        content = Bytes(texts)
-        # No word reaches back across the last white space before it, so chunks are independent.
-        spaces = np.flatnonzero(is_space(content.data[:-1]))
-        is_cut = np.zeros(len(content.data) + 1, dtype=bool)
-        is_cut[spaces] = self._is_word_opener[content.data[spaces + 1]]
-        is_cut[content.bounds - 1] = False
-        is_cut[content.bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = content.split_at(cuts).dictionary_encode()
-
-        words, word_bounds = self._words(chunks.dictionary.cast(pa.large_string()))
-        words = words.dictionary_encode()
-        of_chunks = _joined(self._encode_words(words.dictionary), words.indices, word_bounds)
-        return _joined(of_chunks, chunks.indices, cuts.searchsorted(content.bounds))
+        chunks, chunk_bounds = self._chunks(Bytes(texts))
+        release_memory()
+        distinct = chunks.dictionary.cast(pa.large_string())
+        parts = map(self._words, in_slices(distinct, _CHUNK_BYTES_AT_ONCE))
+        split = pa.chunked_array(parts, _WORD_LISTS).combine_chunks()
+        words = split.flatten().dictionary_encode()
+        release_memory()
+        of_words = self._encode_words(words.dictionary)
+        release_memory()
+        of_chunks = _joined(of_words, words.indices, split.offsets.to_numpy())
+        return _joined(of_chunks, chunks.indices, chunk_bounds)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for."""
@@ -121,8 +120,21 @@ class Tokenizer:
         lists = pa.LargeListArray.from_arrays(bounds, tokens.drop_null())
         return pc.binary_join(lists, self._separator)
 
-    def _words(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words and special tokens of all chunks, and where those of each chunk begin."""
+    def _chunks(self, content: Bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts in pieces that can be encoded alone, and where those of each text begin.
+
+        No word reaches back across the last white space before it, so that is where they are cut.
+        """
+        spaces = np.flatnonzero(is_space(content.data[:-1]))
+        is_cut = np.zeros(len(content.data) + 1, dtype=bool)
+        is_cut[spaces] = self._is_word_opener[content.data[spaces + 1]]
+        is_cut[content.bounds - 1] = False
+        is_cut[content.bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return content.split_at(cuts).dictionary_encode(), cuts.searchsorted(content.bounds)
+
+    def _words(self, chunks: pa.Array) -> pa.ListArray:
+        """The words and special tokens of each chunk."""
         originals = texts = chunks.to_numpy(zero_copy_only=False)
         if self._normalizer is not None:
             texts = map(self._normalizer.normalize_str, originals)
@@ -130,8 +142,7 @@ class Tokenizer:
         needs_care = "|".join([_UNSETTLED_CHARACTER, *self._specials])
         for chunk in np.flatnonzero(pc.match_substring_regex(chunks, needs_care)):
             found[chunk] = self._careful_words(originals[chunk])
-        words = pa.array(list(chain.from_iterable(found)), pa.large_binary())
-        return words, bounds_of(list(map(len, found)))
+        return pa.array(found, _WORD_LISTS)
 
     def _careful_words(self, chunk: str) -> list[str | bytes]:
         """Split at special tokens, which are marked by a byte that UTF-8 lacks, then into words."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import quoted
-from tallyhouse.llm.texts import in_slices
+from tallyhouse.llm.texts import in_slices, release_memory
 from tallyhouse.operators.frames import aggregate, project
 from tallyhouse.session import apply_defaults
 
@@ -38,7 +38,9 @@ def batch_function(function: Callable[..., pa.Array], data_type: str) -> Callabl
     """
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        result = function(*columns)
+        release_memory()
+        return result
 
     return F.arrow_udf(on_batch, data_type).asNondeterministic()
 

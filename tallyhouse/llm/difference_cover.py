@@ -13,36 +13,42 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     The positions 1 and 2 modulo 3 form a difference cover: any two suffixes reach it together
     within two symbols. So once these sampled suffixes are ranked, all others follow by one merge.
     """
-    count = len(symbols)
-    if count < 2:
-        return np.arange(count)
+    if len(symbols) < 2:
+        return np.arange(len(symbols))
     padded = np.append(symbols, [0, 0, 0])
-    pairs = _sort_keys(padded[:-2], padded[1:-1])
+    return _merged(padded, _sorted_sample(padded, len(symbols)), len(symbols))
 
+
+def _sorted_sample(padded: np.ndarray, count: int) -> np.ndarray:
+    """The sampled suffixes in order: by their first triple, and where those tie, by recursion."""
     # An empty triple at the end keeps a suffix of the first half from running into the second.
-    ones, twos = np.arange(1, count + 1, 3), np.arange(2, count, 3)
-    sample = np.append(ones, twos)
-    triples = _sort_keys(pairs, padded[2:])[sample]
+    sample = np.append(np.arange(1, count + 1, 3), np.arange(2, count, 3))
+    names = _names(_sort_keys(_sort_keys(padded[:-2], padded[1:-1]), padded[2:])[sample])
+    order = suffix_array(names) if names.max() < len(names) else np.argsort(names)
+    return sample[order[1:] if count % 3 == 1 else order]
+
+
+def _names(triples: np.ndarray) -> np.ndarray:
+    """Each triple's rank, from 1, among the distinct ones."""
     order = np.argsort(triples)
-    sorted_names = np.cumsum(is_run_start(triples[order]))
-    if sorted_names[-1] < len(sample):
-        names = np.empty_like(sorted_names)
-        names[order] = sorted_names
-        order = suffix_array(names)
-    order = order[1:] if ones[-1] == count else order
-    sampled, is_one = sample[order], order < len(ones)
-
-    rank = np.zeros(count + 3, dtype=np.int64)
+    names = np.empty_like(order)
+    names[order] = np.cumsum(is_run_start(triples[order]))
+    return names
+
+
+def _merged(padded: np.ndarray, sampled: np.ndarray, count: int) -> np.ndarray:
+    """Sort the other suffixes, and count the sampled ones of either kind that come before each."""
+    rank = np.zeros(len(padded), dtype=np.int64)
     rank[sampled] = np.arange(1, len(sampled) + 1)
-    after_one, after_two = _sort_keys(padded[:-1], rank[1:]), _sort_keys(pairs, rank[2:])
-    rest = 3 * np.argsort(after_one[:count:3])
-    place = np.arange(len(rest))
-    place += np.searchsorted(after_one[sampled.compress(is_one)], after_one[rest])
-    place += np.searchsorted(after_two[sampled.compress(~is_one)], after_two[rest])
-    merged = np.full(count, -1)
-    merged[place] = rest
-    merged[np.flatnonzero(merged < 0)] = sampled
-    return merged
+    is_one = sampled % 3 == 1
+
+    keys = _sort_keys(padded[:-1], rank[1:])
+    rest = 3 * np.argsort(keys[:count:3])
+    ahead = np.searchsorted(keys[sampled.compress(is_one)], keys[rest])
+    keys = _sort_keys(padded[:-2], padded[1:-1])
+    keys = _sort_keys(keys, rank[2:])
+    ahead += np.searchsorted(keys[sampled.compress(~is_one)], keys[rest])
+    return np.insert(sampled, ahead, rest)
 
 
 def _sort_keys(major: np.ndarray, minor: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import heapq
 import numpy as np
 
 _MERGED_AWAY = -1
+_PAIRS_AT_ONCE = 2**18
 
 
 class Merges:
@@ -48,7 +49,8 @@ class PairIndex:
         self._previous = np.arange(-1, len(symbols) - 1)
         self._occurrences: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._record(np.arange(len(symbols) - 1))
+        for first in range(0, len(symbols), _PAIRS_AT_ONCE):
+            self._record(np.arange(first, min(first + _PAIRS_AT_ONCE, len(symbols) - 1)))
 
     def merged(self) -> np.ndarray:
         """Apply the active ranks in ascending order, and return the symbols that are left."""

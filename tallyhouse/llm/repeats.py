@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.corpus import MB, TEXT_BYTES, group_count, prepare, stored
-from tallyhouse.llm.texts import Bytes, Words
+from tallyhouse.llm.texts import Bytes, Words, release_memory
 from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.session import scratch_folder, temporary_folder
 
@@ -65,7 +65,7 @@ class Sizes:
 
     block_bytes: int = 8 * MB
     shard_bytes: int = MB // 2
-    cell_symbols: int = 2**19
+    cell_symbols: int = 2**17
 
 
 def with_repeated_spans(
@@ -151,6 +151,7 @@ class _Block:
     """
 
     def __init__(self, rows: pa.Table, unit: type[Symbols], length: int, groups: int) -> None:
+        release_memory()
         self.rows, self.length = rows.sort_by("doc_id"), length
         self.doc_ids = self.rows["doc_id"].to_numpy()
         self.symbols = unit(self.rows["text"])
@@ -193,7 +194,8 @@ class _Block:
         at = arrays.positions_in(routes["anchor"], self.anchors)
         run = np.flatnonzero(at >= 0)
         routes, keys = routes.take(at[run]), self.rows["row"].to_numpy()
-        salt = arrays.mix(keys[self.doc[run]]) % routes["salts"]
+        place = keys[self.doc[run]] + self.starts[run] // _WINDOWS_PER_PASS
+        salt = arrays.mix(place) % routes["salts"]
         cell = (salt << 32 | routes["cell"]).astype(np.int64)
         order = np.argsort(cell, kind="stable")
         run, cell, crowded = run[order], cell[order], routes["salts"][order] > 1

@@ -14,6 +14,12 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+def release_memory() -> None:
+    """Hand back what Arrow and numpy keep for reuse. Neither can use what the other holds."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are a space, a tab, a line break or a form feed."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
