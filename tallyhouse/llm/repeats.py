@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.corpus import MB, TEXT_BYTES, group_count, prepare, stored
 from tallyhouse.llm.texts import Bytes, Words, release_memory
-from tallyhouse.operators.frames import aggregate, extend, project
+from tallyhouse.operators.frames import extend, project
 from tallyhouse.session import scratch_folder, temporary_folder
 
 Symbols = Bytes | Words
@@ -52,7 +52,7 @@ _FINDING = np.dtype(
 )
 _PARCELS = "group long, records binary"
 _STRETCHES = "doc_id long, row long, start long, cell long, crowded boolean, text binary"
-_SPANS = "doc_id long, row long, start long, end long"
+_SPANS = "doc_id long, row long, removed array<struct<start: long, end: long>>"
 
 _SHORTEST_PAGE, _LONGEST_PAGE = 128, 2048
 _WINDOWS_PER_PASS = 2**15
@@ -85,7 +85,7 @@ def with_repeated_spans(
     with temporary_folder(spark, "stretches") as folder:
         stretches = stored(_shared_stretches(texts, unit, length, sizes), folder)
         spans = _matched_spans(stretches, unit, length, matcher, sizes)
-        found = stored(_merged(spans), scratch_folder(spark, "spans"))
+        found = stored(spans, scratch_folder(spark, "spans"))
 
     docs = docs.drop("removed")
     row = F.xxhash64(docs["doc_id"].cast("long"), F.coalesce(docs["text"], F.lit("")))
@@ -124,24 +124,22 @@ def _shared_stretches(
 def _matched_spans(
     stretches: DataFrame, unit: type[Symbols], length: int, matcher: Matcher, sizes: Sizes
 ) -> DataFrame:
+    """The `removed` spans of each document that has any."""
     shards = group_count(stretches, "length(text)", sizes.shard_bytes)
 
     def match(shard: pa.Table) -> pa.Table:
         return _findings(shard.sort_by("doc_id"), unit, length, matcher, shards)
 
-    by_shard = extend(stretches, shard=f"pmod(xxhash64(cell), {shards})").groupBy("shard")
-    return by_shard.applyInArrow(match, _PARCELS).groupBy("group").applyInArrow(_settled, _SPANS)
+    def settle(parcels: pa.Table) -> pa.Table:
+        spans = _settled(_unpacked(parcels, _FINDING))
+        return _packed(spans, spans["row"] % shards)
 
+    def merge(parcels: pa.Table) -> pa.Table:
+        return _merged(_unpacked(parcels, _FINDING))
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Per document, the list of its spans after joining those that overlap or touch."""
-    in_order = "PARTITION BY doc_id, row ORDER BY start, end"
-    reached = f"max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = extend(spans, is_apart=f"start > {reached}")
-    numbered = extend(marked, island=f"count_if(is_apart) OVER ({in_order})")
-    islands = aggregate(numbered, ["doc_id", "row", "island"], start="min(start)", end="max(end)")
-    listed = "sort_array(collect_list(struct(start, end)))"
-    return aggregate(islands, ["doc_id", "row"], removed=listed)
+    by_shard = extend(stretches, shard=f"pmod(xxhash64(cell), {shards})").groupBy("shard")
+    by_digest = by_shard.applyInArrow(match, _PARCELS).groupBy("group")
+    return by_digest.applyInArrow(settle, _PARCELS).groupBy("group").applyInArrow(merge, _SPANS)
 
 
 class _Block:
@@ -270,13 +268,25 @@ def _findings(
     return _packed(found, np.append(anywhere, digests.view(np.int64)[::2] % groups))
 
 
-def _settled(parcels: pa.Table) -> pa.Table:
+def _settled(found: np.ndarray) -> np.ndarray:
     """The spans, and the open windows that another shard has seen in an earlier document."""
-    found = _unpacked(parcels, _FINDING)
     found = found.take(np.argsort(found["open_digest"]))
     first_doc = arrays.run_minima(found["doc_id"], arrays.runs(found["open_digest"])[0])
-    spans = found[(found["open_digest"] == b"") | (found["doc_id"] > first_doc)]
-    return pa.table({name: spans[name].copy() for name in ("doc_id", "row", "start", "end")})
+    return found[(found["open_digest"] == b"") | (found["doc_id"] > first_doc)]
+
+
+def _merged(spans: np.ndarray) -> pa.Table:
+    """Per document, the list of its spans after joining those that overlap or touch."""
+    spans = spans.take(np.lexsort((spans["start"], spans["row"], spans["doc_id"])))
+    opens_doc = arrays.is_run_start(spans["doc_id"], spans["row"])
+    apart = np.cumsum(opens_doc) << 32
+    reached = np.maximum.accumulate(spans["end"] + apart)
+    heads = np.flatnonzero(spans["start"] + apart > np.append(0, reached[:-1]))
+    ends = np.maximum.reduceat(spans["end"], heads)
+    joined = pa.StructArray.from_arrays([spans["start"][heads], ends], ["start", "end"])
+    bounds = np.append(np.flatnonzero(opens_doc[heads]), len(heads)).astype(np.int32)
+    names = {name: spans[name][opens_doc] for name in ("doc_id", "row")}
+    return pa.table({**names, "removed": pa.ListArray.from_arrays(bounds, joined)})
 
 
 def _packed(records: np.ndarray, groups: np.ndarray) -> pa.Table:
