@@ -41,6 +41,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `ids`, the tokens of each whole text: none for an empty or null one.
 
     Nothing is added, cut or padded. The spelling of a special token in a text becomes its id.
+    Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
+    unless they have the name of an added one.
     """
     prepare(docs.sparkSession)
     encode = text_function(tokenizer.encode, "array<int>", BATCH_BYTES)

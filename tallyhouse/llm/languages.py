@@ -64,6 +64,8 @@ def identify_languages(
     may be no dictionary at all. A text is `rejected` if that is below `min_margin`. Ties go to the
     first language by name. A text that is null or has no letter is `und`, scores 0 and is rejected,
     as is every text when there are no dictionaries.
+    Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
+    unless they have the name of an added one.
     """
     prepare(docs.sparkSession)
     dictionaries = dict(sorted(dictionaries.items()))

@@ -41,6 +41,8 @@ def remove_repeated_passages(
 
     A shorter text, a null one (which counts as empty) and a row without an id stay whole. Neither
     a document itself nor another row with its id counts as earlier.
+    Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
+    unless they have the name of an added one.
     """
     spanned = with_repeated_spans(docs, Words, min_words, factored_windows, sizes)
     text = F.expr(TEXT_BYTES)

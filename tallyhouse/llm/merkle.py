@@ -43,7 +43,9 @@ Placed = tuple[str, int, int, str]
 def with_fingerprints(docs: DataFrame, /, **texts: str) -> DataFrame:
     """Add `fingerprint`, the tree of `text`; or, given `name=column`, the tree of each such column.
 
-    A null text has the fingerprint of the empty one. No other column matters.
+    The whole text counts, and nothing else; a null one has the fingerprint of the empty one.
+    Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
+    unless they have the name of an added one.
     """
     prepare(docs.sparkSession)
     build = text_function(_fingerprints, "string")

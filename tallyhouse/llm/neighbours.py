@@ -45,7 +45,7 @@ def nearest_neighbours(
 
     A row takes no part if its id or vector is null, or the vector is all zero or has a null or
     non-finite component. Vectors meet only those of their own length. Of the rows with one id,
-    that with the greatest vector counts.
+    that with the greatest vector counts. Other columns are ignored; an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -100,6 +100,8 @@ def pack_documents(
     and a repeated task gives the same sequences again. Their ids are unique but have gaps.
 
     An empty or null text is just `end_id`. Every row is packed, even if its id is null or repeated.
+    A long text fills as many sequences as it needs. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     prepare(docs.sparkSession)
     texts = project(docs, doc_id="bigint(doc_id)", text=TEXT)

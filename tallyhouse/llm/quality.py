@@ -77,7 +77,9 @@ def train_quality_rules(
 def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.7) -> DataFrame:
     """Add each text's `statistics`, its `score` from 0 to 1 and `predicted`, 1 from `threshold` on.
 
-    Only the text counts. An empty or null one is scored like any other, with all statistics 0.
+    Only the text counts, however long. An empty or null one is scored with all statistics 0.
+    Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
+    unless they have the name of an added one.
     """
     prepare(docs.sparkSession)
     measured = docs.withColumn("statistics", text_statistics(F.expr(TEXT)))

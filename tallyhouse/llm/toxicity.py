@@ -107,6 +107,8 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
 
     `predicted` is 1 above `threshold`, else 0. Only the text counts, all of it and without case.
     An empty or null one has no terms, and gets the probabilities of any other harmless text.
+    Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
+    unless they have the name of an added one.
     """
     score = F.col("probabilities")[list(chain.links)[-1]]
     scored = extend(docs, probabilities=chain.expression)
