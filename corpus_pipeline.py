@@ -3,7 +3,9 @@
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 The corpus folder holds `documents.parquet` and `labels.parquet`, from which the two classifiers
-learn. Each stage takes all that the stage before has kept.
+learn. Each stage takes all that the stage before has kept, and no rows in give no rows out. All but
+the last keep the documents' columns, whatever their names. A null text counts as empty: it has no
+language, and so goes in the second stage at the latest. Repeated rows become one in the third.
 """
 
 from __future__ import annotations
