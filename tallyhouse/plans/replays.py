@@ -94,13 +94,14 @@ def _replay_insights(
             lambda: workspace.prepared([accounts]),
         ],
     )
-    batch, key = take(workspace).where(f"NOT {is_earlier}"), load.golden.key
+    batch, key = materialize(take(workspace).where(f"NOT {is_earlier}")), load.golden.key
     taken = without_placeholders(load.typed(batch, workspace.settings).selectExpr(*key)).distinct()
     days = [day for (day,) in taken.selectExpr("date").distinct().collect()]
     is_taken_day = one_of("date", days)
     before = workspace.golden(load).where(is_taken_day)
     stored = materialize(project(before, *key, previous_spend="spend", was_stored="true"))
-    after = incremental.load_slice(workspace, load, batch)
+    workspace.load(load, batch)
+    after = workspace.golden(load)
 
     compared = (
         after.where(is_taken_day)

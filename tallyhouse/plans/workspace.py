@@ -12,7 +12,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import literal, quoted
-from tallyhouse.functions.text import null_if
 from tallyhouse.functions.times import may_be_on_or_after
 from tallyhouse.operators.frames import extend, project, without_placeholders
 from tallyhouse.operators.joins import lookup
@@ -60,9 +59,9 @@ class Load:
             return rule.apply(recent)
         # A row's day can move, so every version is needed of each key that has a recent one.
         keys = without_placeholders(recent.selectExpr(*rule.key)).distinct()
-        versions = self.typed(records, settings)
-        keyed = extend(versions, **{name: null_if(name, "None") for name in rule.key})
-        return rule.apply(lookup(keyed, keys, rule.key, "semi", nulls_match=True)).where(is_recent)
+        versions = without_placeholders(self.typed(records, settings))
+        needed = lookup(versions, keys, rule.key, "semi", nulls_match=True)
+        return rule.apply(needed).where(is_recent)
 
 
 class Workspace:

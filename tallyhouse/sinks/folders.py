@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,11 +22,15 @@ class Folder:
 
     def names(self, inside: str = ".") -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden."""
+        return sorted(self.entries(inside))
+
+    def entries(self, inside: str = ".") -> Iterator[str]:
+        """The same names in any order, fetched only as far as they are read."""
         folder = self._hadoop_path(self._root, inside)
-        if not self._files.exists(folder):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(folder))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        if self._files.exists(folder):
+            for entry in self._files.listStatus(folder):
+                if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                    yield name
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))

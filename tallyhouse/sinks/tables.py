@@ -9,6 +9,7 @@ single folder `bucket_of_1=0`. The swap is not atomic, and a table takes one wri
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -58,7 +59,7 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        return any("=" in name for name in self.folder.names())
+        return any("=" in name for name in self.folder.entries())
 
     @property
     def is_split(self) -> bool:
@@ -104,14 +105,14 @@ class Table:
         """
         self._check_layout()
         folders = self._stored_folders() if parts is None else map(self._folder_of, parts)
-        before = {folder: files for folder in folders if (files := self.folder.names(folder))}
+        old_file = {f: name for f in folders for name in islice(self.folder.entries(f), 1)}
         writer = self._writer(rows, order).option("partitionOverwriteMode", "dynamic")
         writer.save(self.folder.path, mode="overwrite")
         self._schema = rows.schema
 
         # Spark leaves a partition alone if it has no rows for it; an empty file keeps the schema.
-        emptied = [folder for folder, files in before.items() if self.folder.names(folder) == files]
-        for folder in emptied if before or self.exists else [self._folder_of(Part(0, None))]:
+        emptied = [f for f, name in old_file.items() if self.folder.has(f"{f}/{name}")]
+        for folder in emptied if old_file or self.exists else [self._folder_of(Part(0, None))]:
             nothing = rows.where("false").drop(*self._levels)
             nothing.write.save(f"{self.folder.path}/{folder}", self._format, "overwrite")
 
@@ -122,7 +123,7 @@ class Table:
             self.overwrite(rows)
 
     def _check_layout(self) -> None:
-        """Never write into a folder that holds something else than this table."""
+        """Never write into a folder that holds anything but this table."""
         if others := [n for n in self.folder.names() if not n.startswith(f"{self._levels[0]}=")]:
             raise FileExistsError(f"{self.folder.path} holds {others[0]}, no part of this table")
 
@@ -140,7 +141,7 @@ class Table:
         return "/".join(f"{level}={values[level]}" for level in self._levels)
 
     def _stored_buckets(self) -> int | None:
-        level = "".join(self.folder.names()[:1]).partition("=")[0]
+        level = next(self.folder.entries(), "").partition("=")[0]
         return int(level.removeprefix(_BUCKET_PREFIX)) if level.startswith(_BUCKET_PREFIX) else None
 
     def _stored_folders(self) -> list[str]:

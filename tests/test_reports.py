@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from tallyhouse.plans import ad_hoc, worklists
 from tallyhouse.plans import expected_sql as plans_sql
 from tallyhouse.plans.analyses import quality, topups
+from tallyhouse.plans.loads import declared
 from tallyhouse.plans.reports import daily, directories, pages, publishing, sales, spend
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.settings import SAMPLE_COMPANY
@@ -401,3 +402,15 @@ def test_sql_parameters_are_values_and_faults_are_loud(spark, sample, refreshed)
     assert (nothing.count(), nothing.dtypes) == (0, [("order_id", "string"), ("cod", "double")])
     with pytest.raises(AnalysisException):
         run("SELECT no_such_column FROM shops")
+
+
+def test_sql_sees_exactly_the_tables_of_its_own_warehouse(spark, sample, refreshed, warehouse):
+    def count(table, folder):
+        return ad_hoc.run_sql(spark, sample, f"SELECT count(*) FROM {table}", **on(folder))
+
+    shops = count("shops", refreshed)
+    with pytest.raises(AnalysisException, match="shops"):
+        count("shops", warehouse)
+    assert rows(shops) == [(40,)] and not spark.catalog.tableExists("shops")
+    mine = declared.sheet_mapping_table(spark, sample, table="Mine", **on(warehouse))
+    assert rows(count("mine", warehouse)) == [(mine.count(),)]
