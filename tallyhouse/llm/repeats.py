@@ -89,7 +89,9 @@ def with_repeated_spans(
 
     docs = docs.drop("removed")
     row = F.xxhash64(docs["doc_id"].cast("long"), F.coalesce(docs["text"], F.lit("")))
-    joined = docs.join(found, (docs["doc_id"] == found["doc_id"]) & (row == found["row"]), "left")
+    is_same = (docs["doc_id"] == found["doc_id"]) & (row == found["row"])
+    # The spans grow with the corpus, so are never broadcast; hashing them spares sorting the texts.
+    joined = docs.join(found.hint("shuffle_hash"), is_same, "left")
     return joined.select(docs["*"], F.coalesce(found["removed"], F.array()).alias("removed"))
 
 
