@@ -6,8 +6,11 @@
    same leader, and a large block is split. Two blocks that meet in any band form a *tile*.
 4. A tile compares the full n-gram sets of its two blocks in one matrix product. It reports only
    each text's number of links and one edge that keeps its group connected.
+5. Tiles grow with the square of a group, so one that is too large for a block is first held against
+   its *consensus*, the n-grams that most of a few members have. The texts close enough to that are
+   provably all linked. They form its *core*, whose links are a sum and need no tile.
 
-Each pair lies in one tile at most, so it is counted once however many bands it shares.
+Each pair lies in one core or tile at most, so it is counted once however many bands it shares.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from tallyhouse.session import scratch_folder, temporary_folder
 
 BLOCK_BYTES = 4 * MB
 _CELLS_PER_PRODUCT = 4 * MB
+_VOTERS = 7
+"""How many texts decide a consensus. A poor one makes the core smaller, never wrong."""
 
 
 class Banding(NamedTuple):
@@ -74,6 +79,9 @@ def similarity_classes(
     prepare(spark)
     banding = Banding.for_recall(threshold, recall)
 
+    def find_core(part: pa.Table) -> pa.Table:
+        return core_members(part, ngram, threshold)
+
     def verify(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, ngram, threshold)
 
@@ -82,12 +90,23 @@ def similarity_classes(
     with temporary_folder(spark, "jaccard") as folder:
         members = stored(_signed(texts, ngram, banding), folder)
         nodes = stored(_distinct_texts(members), folder)
-        tiles = lookup(_tiles(nodes, block_texts, folder), nodes.drop("bands"), "node", "inner")
-        filled = lookup(texts, extend(tiles, doc_id="node"), ["doc_id", "digest"], "inner")
+        met = stored(_shared_bands(nodes), folder)
+        followers = aggregate(met, ["node", "size"], leader="min(leader)")
+        crowds = stored(_named(_crowds(followers, block_texts), nodes), folder)
+        cores = stored(
+            lookup(texts, crowds, ["doc_id", "digest"], "inner")
+            .selectExpr("node", "leader", "copies", "votes", "text", "explode(parts) AS part")
+            .groupBy("leader", "part")
+            .applyInArrow(find_core, "node long, leader long, copies long"),
+            folder,
+        )
+        tiles = _named(_tiles(met, _blocks(followers, cores, block_texts)), nodes)
         links = (
-            filled.selectExpr("node", "block", "copies", "text", "inline(tiles)")
+            lookup(texts, tiles, ["doc_id", "digest"], "inner")
+            .selectExpr("node", "block", "copies", "text", "inline(tiles)")
             .groupBy("low", "high")
             .applyInArrow(verify, "node long, root long, links long")
+            .unionByName(_core_links(cores))
         )
         classes = _classes(members, nodes, stored(links, folder))
         return stored(classes, scratch_folder(spark, "classes"))
@@ -148,24 +167,86 @@ def _distinct_texts(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, block_texts: int, folder: str) -> DataFrame:
-    """For each `node` that shares a band, its `block` and its `tiles`, pairs of blocks."""
+def _named(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add each node's `copies`, and the `doc_id` and `digest` by which its text is found."""
+    return lookup(rows, project(nodes, "node", "copies", "digest", doc_id="node"), "node", "inner")
+
+
+def _shared_bands(nodes: DataFrame) -> DataFrame:
+    """Each `band` of a `node` that another has too, with the `leader` among all that have it."""
     banded = project(nodes, "node", "size", band="explode(bands)")
     buckets = aggregate(banded, ["band"], leader="min(xxhash64(node))", texts="count(*)")
-    met = stored(lookup(banded, buckets.where("texts > 1").drop("texts"), "band", "inner"), folder)
+    return lookup(banded, buckets.where("texts > 1").drop("texts"), "band", "inner")
 
-    followers = aggregate(met, ["node", "size"], leader="min(leader)")
+
+def _in_parts(followers: DataFrame, block_texts: int) -> DataFrame:
+    """Deal each leader's followers into as many `parts` as make every `part` fit a block."""
     parts = f"ceil(greatest(count(*) / {block_texts}, sum(size) / {BLOCK_BYTES}))"
-    blocks = project(
-        lookup(followers, aggregate(followers, ["leader"], parts=parts), "leader", "inner"),
-        "node",
-        block="xxhash64(leader, pmod(xxhash64(leader, node), parts))",
+    counted = lookup(followers, aggregate(followers, ["leader"], parts=parts), "leader", "inner")
+    return extend(counted, part="pmod(xxhash64(leader, node), parts)")
+
+
+def _crowds(followers: DataFrame, block_texts: int) -> DataFrame:
+    """The `parts` that the texts of split groups go to: their own, and all for one that `votes`."""
+    crowded = _in_parts(followers, block_texts).where("parts > 1")
+    seat = f"pmod(xxhash64(node), {_VOTERS}) AS seat"
+    voters = aggregate(crowded, ["leader", "parts", seat], node="min(node)")
+    return project(crowded, "node", "leader", votes="false", parts="array(part)").union(
+        project(voters, "node", "leader", votes="true", parts="sequence(0L, parts - 1)")
     )
+
+
+def core_members(part: pa.Table, ngram: int, threshold: float) -> pa.Table:
+    """The texts of a part that are linked to all other such texts of their group.
+
+    Two texts share at least the consensus less what either lacks of it, and their union is at most
+    the consensus plus what either adds. A core text uses up no more than half of the slack that the
+    threshold leaves, so any two reach it. All parts have the same voters, and so one consensus.
+    """
+    listed, votes = part["node"].to_numpy(), part["votes"].to_numpy()
+    nodes, rows = np.unique(listed, return_index=True)
+    is_voter, is_member = np.isin(nodes, listed[votes]), np.isin(nodes, listed[~votes])
+    gram, text = _distinct_ngrams(Words(part["text"].take(rows)), ngram)
+    is_agreed = 2 * np.bincount(gram, is_voter[text]) > is_voter.sum()
+
+    agreed = is_agreed.sum()
+    lacking = agreed - np.bincount(text[is_agreed[gram]], minlength=len(nodes))
+    added = np.bincount(text[~is_agreed[gram]], minlength=len(nodes))
+    is_close = _reaches(agreed - 2 * lacking, agreed + 2 * added, threshold)
+    return part.select(["node", "leader", "copies"]).take(rows[is_member & is_close])
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Link each core text to the documents of all others in its core."""
+    totals = aggregate(cores, ["leader"], root="min(node)", total="sum(copies)")
+    return project(lookup(cores, totals, "leader", "inner"), "node", "root", links="total - copies")
+
+
+def _blocks(followers: DataFrame, cores: DataFrame, block_texts: int) -> DataFrame:
+    """Each node's `block`. A core gets a `leader` of its own, so its blocks hold no other text."""
+    flagged = lookup(followers, project(cores, "node", in_core="true"), "node")
+    dealt = _in_parts(extend(flagged, leader="xxhash64(leader, in_core)"), block_texts)
+    return project(dealt, "node", "leader", "in_core", block="xxhash64(leader, part)")
+
+
+def _tiles(met: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For each `node` that has to be compared, its `block` and its `tiles`, pairs of blocks."""
     placed = lookup(met.select("node", "band"), blocks, "node", "inner")
-    present = project(placed, "band", other="block").distinct()
+    present = project(placed, "band", other_leader="leader", other="block").distinct()
+    # Meeting a band's leaders before their blocks lets a text pass over its whole core at once.
+    leaders = present.drop("other").distinct()
+    is_open = "(in_core IS NULL OR leader != other_leader)"
+    facing = lookup(placed, leaders, "band", "inner", where=is_open)
+    meetings = lookup(facing, present, ["band", "other_leader"], "inner")
     tile = "struct(least(block, other) AS low, greatest(block, other) AS high)"
-    meetings = lookup(placed, present, "band", "inner").drop("band").distinct()
-    return aggregate(meetings, ["node", "block"], tiles=f"collect_list({tile})")
+    once = meetings.select("node", "block", "other").distinct()
+    return aggregate(once, ["node", "block"], tiles=f"collect_list({tile})")
+
+
+def _reaches(shared: np.ndarray, union: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether `shared / union` is at least `threshold`, without rounding."""
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    return shared * ratio.denominator >= union * ratio.numerator
 
 
 def _tile_links(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
@@ -175,10 +256,9 @@ def _tile_links(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
     sizes, shared = _overlaps(Words(tile["text"].take(rows)), ngram, left, right)
 
-    ratio = Fraction(threshold).limit_denominator(10**6)
     union = sizes[left, None] + sizes[right] - shared
     linked = np.zeros((len(nodes), len(nodes)), dtype=bool)
-    linked[np.ix_(left, right)] = shared * ratio.denominator >= union * ratio.numerator
+    linked[np.ix_(left, right)] = _reaches(shared, union, threshold)
     linked |= linked.T
     np.fill_diagonal(linked, False)
 
@@ -193,10 +273,8 @@ def _tile_links(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
     return pa.table({"node": nodes[found], "root": nodes[roots[found]], "links": links[found]})
 
 
-def _overlaps(
-    words: Words, ngram: int, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct n-grams each text has, and how many each left shares with each right."""
+def _distinct_ngrams(words: Words, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of an n-gram's number and a text that has it, once and in that order."""
     names, starts, counts = _ngram_layout(words, words.names(), ngram)
     grams = names[starts]
     for offset in range(1, ngram):
@@ -204,7 +282,15 @@ def _overlaps(
         grams = longer.dictionary_encode().indices.to_numpy().astype(np.int64)
     texts = len(counts)
     entries = np.sort(grams * texts + np.repeat(np.arange(texts), counts))
-    gram, text = np.divmod(entries[arrays.is_run_start(entries)], texts)
+    return np.divmod(entries[arrays.is_run_start(entries)], texts)
+
+
+def _overlaps(
+    words: Words, ngram: int, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct n-grams each text has, and how many each left shares with each right."""
+    gram, text = _distinct_ngrams(words, ngram)
+    texts = len(words.bounds) - 1
     sizes = np.bincount(text, minlength=texts)
 
     _, holders = arrays.runs(gram)

@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.jaccard import Banding, band_hashes, drop_near_duplicates, similarity_classes
+from tallyhouse.llm.jaccard import (
+    Banding,
+    band_hashes,
+    core_members,
+    drop_near_duplicates,
+    similarity_classes,
+)
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows
 
@@ -48,6 +54,46 @@ def test_every_link_is_counted_once(spark, block_texts):
     assert rows(similarity_classes(frame, block_texts=block_texts)) == all_pairs(docs)
 
 
+def variants(count, words, most_edits, seed=0):
+    """Copies of one text, each with at least one word replaced by a word of its own."""
+    draw = random.Random(seed)
+    for copy in range(count):
+        edits = draw.sample(range(words), draw.randint(1, most_edits))
+        yield " ".join(f"edit{copy}" if n in edits else f"w{n}" for n in range(words))
+
+
+def core_of(texts):
+    listed = [*range(len(texts)), *range(7)]
+    part = {
+        "node": listed,
+        "leader": [0] * len(listed),
+        "copies": [1] * len(listed),
+        "votes": [row >= len(texts) for row in range(len(listed))],
+        "text": [texts[node] for node in listed],
+    }
+    return core_members(pa.table(part), 5, 0.8)["node"].to_pylist()
+
+
+def test_a_tight_group_is_all_core():
+    assert core_of(list(variants(300, 200, 1))) == list(range(300))
+
+
+@pytest.mark.parametrize("words", [60, 94, 150, 300])
+def test_all_texts_of_a_core_are_linked(words):
+    texts = list(variants(150, words, 4, seed=words))
+    core = core_of(texts)
+    assert len(core) < len(texts)
+    assert all(links == len(core) - 1 for *_, links in all_pairs((n, texts[n]) for n in core))
+
+
+def test_links_within_and_around_a_core_are_counted_once(spark):
+    texts = list(variants(160, 200, 4))
+    assert 20 < len(core_of(texts)) < 140
+    docs = list(enumerate(texts + texts[:30] + texts[:5]))
+    frame = documents(spark, docs + docs[:10])
+    assert rows(similarity_classes(frame, block_texts=32)) == all_pairs(docs)
+
+
 def test_the_query_matches_all_pairs(spark, sample):
     docs = rows(queries.read_table(spark, sample), "doc_id", "text")
     assert rows(queries.near_duplicate_classes(spark, sample)) == all_pairs(docs)
