@@ -94,7 +94,7 @@ def similarity_classes(
         followers = aggregate(met, ["node", "size"], leader="min(leader)")
         crowds = stored(_named(_crowds(followers, block_texts), nodes), folder)
         cores = stored(
-            lookup(texts, crowds, ["doc_id", "digest"], "inner")
+            _with_text(crowds, texts, "node", "votes")
             .selectExpr("node", "leader", "copies", "votes", "text", "explode(parts) AS part")
             .groupBy("leader", "part")
             .applyInArrow(find_core, "node long, leader long, copies long"),
@@ -102,7 +102,7 @@ def similarity_classes(
         )
         tiles = _named(_tiles(met, _blocks(followers, cores, block_texts)), nodes)
         links = (
-            lookup(texts, tiles, ["doc_id", "digest"], "inner")
+            _with_text(tiles, texts, "node")
             .selectExpr("node", "block", "copies", "text", "inline(tiles)")
             .groupBy("low", "high")
             .applyInArrow(verify, "node long, root long, links long")
@@ -172,6 +172,11 @@ def _named(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return lookup(rows, project(nodes, "node", "copies", "digest", doc_id="node"), "node", "inner")
 
 
+def _with_text(named: DataFrame, texts: DataFrame, *key: str) -> DataFrame:
+    """Add the `text`, once per `key`: the repeats of a row must not pile up in its tiles."""
+    return lookup(texts, named, ["doc_id", "digest"], "inner").dropDuplicates(list(key))
+
+
 def _shared_bands(nodes: DataFrame) -> DataFrame:
     """Each `band` of a `node` that another has too, with the `leader` among all that have it."""
     banded = project(nodes, "node", "size", band="explode(bands)")

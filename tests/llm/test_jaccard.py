@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.jaccard import (
@@ -94,6 +95,23 @@ def test_links_within_and_around_a_core_are_counted_once(spark):
     assert rows(similarity_classes(frame, block_texts=32)) == all_pairs(docs)
 
 
+def test_a_repeated_row_reaches_its_tile_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    apply = GroupedData.applyInArrow
+
+    def counting(groups, function, schema):
+        def counted(group):
+            seen.add(len(group))
+            return function(group)
+
+        return apply(groups, counted, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    docs = [(1, numbered(0, 50))] * 500 + [(2, numbered(0, 51))]
+    assert rows(similarity_classes(documents(spark, docs))) == [(1, 1, 1), (2, 1, 1)]
+    assert seen.value == 2
+
+
 def test_the_query_matches_all_pairs(spark, sample):
     docs = rows(queries.read_table(spark, sample), "doc_id", "text")
     assert rows(queries.near_duplicate_classes(spark, sample)) == all_pairs(docs)
