@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import quoted
 from tallyhouse.llm.texts import in_slices, release_memory
-from tallyhouse.operators.frames import aggregate, project
-from tallyhouse.session import apply_defaults
+from tallyhouse.operators.frames import aggregate, extend, project
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import apply_defaults, materialize
 
 TEXT = "coalesce(make_valid_utf8(text), '')"
 TEXT_BYTES = "binary(coalesce(text, ''))"
+ROW_BYTES = "(octet_length(text) + 64)"
+"""What a row costs a task; even an empty text costs something."""
 MB = 2**20
 BATCH_BYTES = 8 * MB
 
@@ -62,6 +65,22 @@ def group_count(rows: DataFrame, size: str, per_group: int) -> int:
     return max(1, math.ceil(total / per_group))
 
 
+def with_copies(texts: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
+    """Ready `doc_id` and `text` to be dealt by their hash, `row`; also says into how many groups.
+
+    Equal rows have one hash, so very many of them would flood a group. Those that together outweigh
+    `group_bytes` become one row, with their number in `copies`. All others have 1 there.
+    """
+    keyed = extend(texts, row="xxhash64(doc_id, text)")
+    counted = aggregate(keyed, ["row"], copies="count(*)", size=f"sum({ROW_BYTES})")
+    if_flooding = f"if(copies > 1 AND size > {group_bytes}, row, NULL) AS row"
+    sizes = materialize(aggregate(counted, [if_flooding], size="sum(size)"))
+    flooding = sizes.select("row").where("row IS NOT NULL")
+    single = extend(lookup(keyed, flooding, "row", "anti"), copies="1L")
+    folded = aggregate(lookup(keyed, flooding, "row", "semi"), keyed.columns, copies="count(*)")
+    return single.union(folded), group_count(sizes, "size", group_bytes)
+
+
 def stored(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` under a shared scratch `folder`, free their shuffle files and read them back."""
     spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"

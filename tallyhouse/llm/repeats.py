@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
-from tallyhouse.llm.corpus import MB, TEXT_BYTES, group_count, prepare, stored
+from tallyhouse.llm.corpus import MB, TEXT_BYTES, group_count, prepare, stored, with_copies
 from tallyhouse.llm.texts import Bytes, Words, release_memory
 from tallyhouse.operators.frames import extend, project
 from tallyhouse.session import scratch_folder, temporary_folder
@@ -81,7 +81,6 @@ def with_repeated_spans(
     spark = docs.sparkSession
     prepare(spark)
     texts = project(docs.where("doc_id IS NOT NULL"), doc_id="bigint(doc_id)", text=TEXT_BYTES)
-    texts = extend(texts, row="xxhash64(doc_id, text)")
     with temporary_folder(spark, "stretches") as folder:
         stretches = stored(_shared_stretches(texts, unit, length, sizes), folder)
         spans = _matched_spans(stretches, unit, length, matcher, sizes)
@@ -106,8 +105,8 @@ def _shared_stretches(
     texts: DataFrame, unit: type[Symbols], length: int, sizes: Sizes
 ) -> DataFrame:
     """Every window whose anchor another document has too, in stretches by cell."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    groups = max(cores, group_count(texts, "length(text)", sizes.block_bytes))
+    texts, needed = with_copies(texts, sizes.block_bytes)
+    groups = max(needed, texts.sparkSession.sparkContext.defaultParallelism)
 
     def sight(block: pa.Table) -> pa.Table:
         return _Block(block, unit, length, groups).sightings()
@@ -118,7 +117,7 @@ def _shared_stretches(
     def cut(block: pa.Table, parcels: pa.Table) -> pa.Table:
         return _Block(block, unit, length, groups).stretches(_unpacked(parcels, _ROUTE))
 
-    blocks = extend(texts, block=f"pmod(row, {groups})").groupBy("block")
+    blocks = extend(texts.drop("copies"), block=f"pmod(row, {groups})").groupBy("block")
     routes = blocks.applyInArrow(sight, _PARCELS).groupBy("group").applyInArrow(route, _PARCELS)
     return blocks.cogroup(routes.groupBy("group")).applyInArrow(cut, _STRETCHES)
 
@@ -152,7 +151,9 @@ class _Block:
 
     def __init__(self, rows: pa.Table, unit: type[Symbols], length: int, groups: int) -> None:
         release_memory()
-        self.rows, self.length = rows.sort_by("doc_id"), length
+        # A repeated task must report the very same places, also where rows share an id.
+        self.rows = rows.sort_by([("doc_id", "ascending"), ("row", "ascending")])
+        self.length = length
         self.doc_ids = self.rows["doc_id"].to_numpy()
         self.symbols = unit(self.rows["text"])
         hashes, bounds = self.symbols.hashes(), self.symbols.bounds
@@ -175,7 +176,10 @@ class _Block:
         self.anchors = arrays.mix(anchors[fits]) % np.uint64(groups << 32)
 
     def sightings(self) -> pa.Table:
-        """Each anchor once: where it occurs first, and how many windows' worth of text it has."""
+        """Each anchor once: where it occurs first, and how many windows' worth of text it has.
+
+        Positions run on through the rows of one id, so that each of them has pages of its own.
+        """
         order = np.argsort(self.anchors)
         heads, _ = arrays.runs(self.anchors[order])
         first, last = np.minimum.reduceat(order, heads), np.maximum.reduceat(order, heads)
@@ -184,7 +188,8 @@ class _Block:
         seen["anchor"] = self.anchors[first]
         seen["block"] = self.rows["block"][0].as_py()
         seen["doc_id"] = self.doc_ids[doc]
-        seen["position"] = (self.starts[first] - self.symbols.bounds[doc]) // _SHORTEST_PAGE
+        id_starts = self.symbols.bounds[self.doc_ids.searchsorted(self.doc_ids)]
+        seen["position"] = (self.starts[first] - id_starts[doc]) // _SHORTEST_PAGE
         seen["load"] = np.add.reduceat((self.ends - self.starts)[order], heads) // self.length
         seen["shared"] = seen["doc_id"] != self.doc_ids[self.doc[last]]
         return _packed(seen, seen["anchor"] >> 32)
@@ -228,13 +233,15 @@ def _routes(seen: np.ndarray, cell_symbols: int) -> pa.Table:
     heads, blocks = arrays.runs(seen["anchor"])
     first_doc = np.minimum.reduceat(seen["doc_id"], heads)
     is_first = seen["doc_id"] == np.repeat(first_doc, blocks)
-    position = np.maximum.reduceat(seen["position"] * is_first, heads).astype(np.uint64)
+    place = seen["block"].astype(np.uint64) << 32 | seen["position"]
+    block, position = np.divmod(np.maximum.reduceat(place * is_first, heads), 2**32)
 
     load = np.add.reduceat(seen["load"], heads, dtype=np.float64)
     copies = (2 ** np.ceil(np.log2(load))).astype(np.uint64)
     page_length = np.clip(cell_symbols // copies, _SHORTEST_PAGE, _LONGEST_PAGE)
     page = position * _SHORTEST_PAGE // page_length
-    cell = arrays.mix(arrays.mix(arrays.mix(first_doc) + page_length) + page)
+    original = arrays.mix(arrays.mix(first_doc) + block)
+    cell = arrays.mix(arrays.mix(original + page_length) + page)
     routes = np.empty(len(seen), _ROUTE)
     routes["anchor"] = seen["anchor"]
     routes["cell"] = np.repeat(cell >> 32, blocks)

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import arrays, expected_sql, queries, repeats
+from tallyhouse.llm.corpus import with_copies
 from tallyhouse.llm.difference_cover import suffix_array
 from tallyhouse.llm.lempel_ziv import Factor, Reference, remove_repeated_passages
 from tallyhouse.llm.repeats import Sizes
@@ -98,13 +99,27 @@ def test_an_empty_table_gives_no_rows(spark, operator):
 
 
 def test_a_passage_in_every_document_is_spread_over_many_cells(spark):
-    copies = spark.range(3000).selectExpr(
-        "id AS doc_id", "xxhash64(id) AS row", f"binary('{prose(0, 12)}') AS text"
-    )
+    copies = spark.range(3000).selectExpr("id AS doc_id", f"binary('{prose(0, 12)}') AS text")
     stretches = repeats._shared_stretches(copies, Bytes, 50, Sizes(cell_symbols=2**14))
     assert max(count for _, count in stretches.groupBy("cell").count().collect()) < 300
 
 
+def test_the_many_texts_of_one_id_do_not_share_a_cell(spark):
+    text = "binary(sha2(string(id div 2), 512)) AS text"
+    pairs = spark.range(4000).selectExpr("id % 2 * id AS doc_id", text)
+    stretches = repeats._shared_stretches(pairs, Bytes, 50, Sizes())
+    assert max(count for _, count in stretches.groupBy("cell").count().collect()) < 100
+
+
+def test_a_row_too_often_repeated_for_a_block_is_searched_once_and_cut_everywhere(spark):
+    passage = prose("flood", 60)
+    docs = [(1, passage), *[(2, f"{passage} own")] * 200, (3, "x"), (3, "x")]
+    texts, _ = with_copies(documents(spark, docs), TINY.block_bytes)
+    assert rows(texts, "doc_id", "copies") == [(1, 1), (2, 200), (3, 1), (3, 1)]
+    cut = remove_repeated_bytes(documents(spark, docs), 50, TINY)
+    assert rows(cut, "doc_id", "kept_text") == [docs[0], *[(2, " own")] * 200, *docs[-2:]]
+
+
 def test_the_byte_query_matches_a_plain_search(spark, sample):
     docs = rows(queries.read_table(spark, sample), "doc_id", "text")
     expected = []
