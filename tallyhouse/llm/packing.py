@@ -15,16 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.bpe import Tokenizer
-from tallyhouse.llm.corpus import MB, TEXT, group_count, prepare
+from tallyhouse.llm.corpus import MB, ROW_BYTES, TEXT, prepare, with_copies
 from tallyhouse.operators.frames import aggregate, extend, project
 
 _PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     ids binary"""
-_BYTES_PER_ROW = 64
-"""What a row costs a task besides its text."""
 
 
 class Piece(NamedTuple):
@@ -105,14 +104,14 @@ def pack_documents(
     """
     prepare(docs.sparkSession)
     texts = project(docs, doc_id="bigint(doc_id)", text=TEXT)
-    shards = group_count(docs, f"coalesce(octet_length(text), 0) + {_BYTES_PER_ROW}", shard_bytes)
+    texts, shards = with_copies(texts, shard_bytes)
 
     def pack(shard: pa.Table) -> pa.Table:
-        in_order = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        order = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+        in_order = shard.take(order.repeat(shard["copies"].to_numpy()[order]))
         return _packed_shard(in_order, tokenizer, packer, end_id)
 
-    sharded = extend(texts, shard=f"pmod(xxhash64(doc_id, text), {shards})")
-    return sharded.groupBy("shard").applyInArrow(pack, _PIECES)
+    return _sharded(texts, shards, shard_bytes).groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -128,6 +127,17 @@ def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -
     return project(grouped, "sequence_id", "n_tokens", offsets="pieces.offset", ids=padded)
 
 
+def _sharded(texts: DataFrame, shards: int, shard_bytes: int) -> DataFrame:
+    """Give each row a `shard`; `copies` too many for one are shared among those that follow it."""
+    counted = extend(texts, parts=f"least(copies, ceil(copies * {ROW_BYTES} / {shard_bytes}))")
+    return project(
+        project(counted, "*", part="explode(sequence(0L, parts - 1))"),
+        *("doc_id", "text"),
+        copies="(copies + part) div parts",
+        shard=f"(pmod(row, {shards}) + part) % {shards}",
+    )
+
+
 def _packed_shard(
     shard: pa.Table, tokenizer: Tokenizer, packer: HarmonicPacker, end_id: int
 ) -> pa.Table:

@@ -124,6 +124,17 @@ def test_packed_sequences_give_the_documents_back_however_rows_arrive(spark):
     assert padded_sequences(pack_documents(documents(spark, []), own)).collect() == []
 
 
+def test_a_row_too_often_repeated_for_a_shard_is_packed_in_full_by_many(spark):
+    text, (own, _) = prose("flood", 40), both(BYTE_TOKENIZER)
+    docs = [(1, text)] * 1001 + [(None, None)] * 999 + [(2, text)]
+    pieces = pack_documents(documents(spark, docs), own, shard_bytes=20_000)
+    tokens = len(library_ids(BYTE_TOKENIZER, [text])[0]) + 1
+    totals = dict(pieces.groupBy("doc_id").sum("length").collect())
+    assert totals == {1: 1001 * tokens, 2: tokens, None: 999}
+    shards = Counter(rows(pieces.where("doc_id = 1 AND start = 0"), "sequence_id >> 32"))
+    assert max(shards.values()) * len(text.encode()) <= 20_000
+
+
 def test_the_packing_query_places_the_library_ids_without_gaps(spark, sample):
     doc_ids, texts = zip(*rows(queries.read_table(spark, sample), "doc_id", "text"))
     encoded = (np.array([*ids, 0], "<u4") for ids in library_ids(BYTE_TOKENIZER, list(texts)))
