@@ -29,19 +29,22 @@ _RESULT = pa.schema(
     {"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
 )
 _LARGEST_CODE = 127
-_QUERIES_PER_PRODUCT = 64
+_PAIRS_PER_PRODUCT = 2**19
 _ROUNDING = 1e-9
 """Widens each error bound by more than floating-point arithmetic can be off."""
 
 
 def nearest_neighbours(
-    queries: DataFrame, corpus: DataFrame, k: int = 20, block_values: int = 2**19
+    queries: DataFrame, corpus: DataFrame, k: int = 20, block_values: int = 2**22
 ) -> DataFrame:
     """For each query, the `k` rows of `corpus` with the largest inner product, or all if fewer.
 
     Both tables have `vec_id` and `embedding`. Returns `query_id`, `rank` from 1, `vec_id` and
     `score`, summed from left to right in double precision. Ties go to the smaller `vec_id`, and the
-    row with the query's own id is no candidate. A block holds about `block_values` components.
+    row with the query's own id is no candidate.
+
+    A block holds up to about `block_values` components. Each goes to every block of the other side,
+    so doubling it halves the shuffle and doubles a task's memory. Results do not depend on it.
 
     A row takes no part if its id or vector is null, or the vector is all zero or has a null or
     non-finite component. Vectors meet only those of their own length. Of the rows with one id,
@@ -50,8 +53,10 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1")
     prepare(corpus.sparkSession)
-    query_blocks, query_count = _blocks(queries, block_values)
-    corpus_blocks, corpus_count = _blocks(corpus, block_values)
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    query_count = group_count(queries, "array_size(embedding)", block_values)
+    corpus_count = max(group_count(corpus, "array_size(embedding)", block_values), cores)
+    query_blocks, corpus_blocks = _blocks(queries, query_count), _blocks(corpus, corpus_count)
 
     def spread(blocks: DataFrame, own: str, other: str, count: int) -> GroupedData:
         numbers = {own: "block", other: f"explode(sequence(0L, {count - 1}L))"}
@@ -85,9 +90,8 @@ def quantise(vectors: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _blocks(rows: DataFrame, block_values: int) -> tuple[DataFrame, int]:
-    """The usable vectors as one row per quantised block, and how many block numbers there are."""
-    count = group_count(rows, "array_size(embedding)", block_values)
+def _blocks(rows: DataFrame, count: int) -> DataFrame:
+    """The usable vectors of each length, dealt into `count` quantised blocks of one row each."""
     kind = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
     typed = project(rows, vec_id="bigint(vec_id)", embedding=f"cast(embedding AS array<{kind}>)")
     vectors = extend(
@@ -95,7 +99,7 @@ def _blocks(rows: DataFrame, block_values: int) -> tuple[DataFrame, int]:
         dimensions="size(embedding)",
         block=f"pmod(xxhash64(vec_id), {count})",
     )
-    return vectors.groupBy("dimensions", "block").applyInArrow(_quantised, _BLOCK), count
+    return vectors.groupBy("dimensions", "block").applyInArrow(_quantised, _BLOCK)
 
 
 def _quantised(rows: pa.Table) -> pa.Table:
@@ -120,9 +124,9 @@ class _Block:
 
 def _survivors(queries: _Block, corpus: _Block, k: int) -> Iterator[np.ndarray]:
     """Per query, the candidates whose upper bound reaches the k-th greatest lower bound."""
-    place = max(len(corpus.ids) - k, 0)
-    for first in range(0, len(queries.ids), _QUERIES_PER_PRODUCT):
-        some = slice(first, first + _QUERIES_PER_PRODUCT)
+    place, step = max(len(corpus.ids) - k, 0), _PAIRS_PER_PRODUCT // len(corpus.ids) + 1
+    for first in range(0, len(queries.ids), step):
+        some = slice(first, first + step)
         estimates = queries.codes[some] @ corpus.codes.T * corpus.scales
         estimates *= queries.scales[some, None]
         # By Cauchy-Schwarz, each side's error moves a score by its length times the other's.
