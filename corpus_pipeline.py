@@ -11,6 +11,7 @@ language, and so goes in the second stage at the latest. Repeated rows become on
 from __future__ import annotations
 
 import argparse
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,19 +71,25 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the folder's documents, and return the packed pieces.
 
     Each stage is written to a folder of its name under `output`, by default in scratch space. A
-    second run with the same `output` resumes after the last finished stage; it refuses to write
-    over the folder of a stage that was cut short.
+    second run with the same `output` resumes after the last finished stage. It leaves the folder of
+    a stage that was cut short as it is, and takes a new one: `packing-2` after `packing`.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        path = f"{output}/{name}"
-        if not Folder(spark, path).has("_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        folder = _stage_folder(spark, f"{output}/{name}")
+        if not folder.has("_SUCCESS"):
+            stage(spark, docs, sf_dir).write.parquet(folder.path)
+        docs = spark.read.parquet(folder.path)
     return docs
 
 
+def _stage_folder(spark: SparkSession, path: str) -> Folder:
+    """The folder of the attempt that finished the stage, or else the first unused one."""
+    attempts = (Folder(spark, p) for p in chain([path], (f"{path}-{n}" for n in count(2))))
+    return next(folder for folder in attempts if folder.has("_SUCCESS") or not folder.has("."))
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Set the other columns aside in `rest`, where no operator's columns can replace them."""
     return docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS rest")

@@ -56,6 +56,18 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, corpus, tmp_pat
     assert corpus_pipeline.run(spark, folder, str(tmp_path)).count() == pieces.count()
 
 
+def test_a_stage_that_failed_is_run_again_in_a_new_folder(spark, corpus, tmp_path, monkeypatch):
+    def run_with(column):
+        stages = [("only", lambda _, docs, __: docs.selectExpr(f"{column} AS value"))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, corpus[0], str(tmp_path)).distinct()
+
+    with pytest.raises(Exception, match="cut short"):
+        run_with("if(doc_id = 7, raise_error('cut short'), 0)")
+    assert rows(run_with("1")) == rows(run_with("2")) == [(1,)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["only", "only-2"]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_no_rows_and_rows_without_content(spark, corpus, name, stage):
     folder, _ = corpus
