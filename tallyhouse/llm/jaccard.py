@@ -2,6 +2,8 @@
 
 1. Exact copies are counted and go on as one text, so a text with millions of them costs one row.
 2. Texts are shuffled by the hashes of their signature's bands. Those that meet are candidates.
+   A common passage can fill a bucket with texts that are otherwise unlike. So the texts of an
+   overfull bucket meet by their rarest n-grams instead, unless nearly all they have is frequent.
 3. Candidates are never listed in pairs. Each joins a *block*, with the others that have met the
    same leader, and a large block is split. Two blocks that meet in any band form a *tile*.
 4. A tile compares the full n-gram sets of its two blocks in one matrix product. It reports only
@@ -22,9 +24,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.corpus import MB, TEXT_BYTES, prepare, stored, text_function
+from tallyhouse.llm.rare_members import meeting_points
 from tallyhouse.llm.texts import Words
 from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.operators.graphs import connected_components
@@ -90,7 +94,11 @@ def similarity_classes(
     with temporary_folder(spark, "jaccard") as folder:
         members = stored(_signed(texts, ngram, banding), folder)
         nodes = stored(_distinct_texts(members), folder)
-        met = stored(_shared_bands(nodes), folder)
+        buckets = stored(_shared_bands(nodes), folder)
+        overfull = buckets.where(f"texts > {block_texts}").select("node").distinct()
+        sets = _ngram_sets(stored(_named(overfull, nodes), folder), texts, ngram)
+        points = meeting_points(stored(sets, folder), _ratio(threshold), block_texts)
+        met = stored(_thinned(buckets, stored(points, folder), nodes, block_texts), folder)
         followers = aggregate(met, ["node", "size"], leader="min(leader)")
         crowds = stored(_named(_crowds(followers, block_texts), nodes), folder)
         cores = stored(
@@ -122,9 +130,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 def band_hashes(texts: pa.Array, ngram: int, banding: Banding) -> pa.Array:
     """Per text, a hash of each band of its MinHash signature; none for a text without words."""
-    words = Words(texts)
-    hashes, starts, counts = _ngram_layout(words, words.hashes(), ngram)
-    grams = (arrays.mix(arrays.window_hashes(hashes, ngram)[starts]) >> 32).astype(np.uint32) | 1
+    hashes, counts = _ngram_hashes(texts, ngram)
+    grams = (hashes >> 32).astype(np.uint32) | 1
     firsts = arrays.bounds_of(counts)[:-1][counts > 0]
     # Multiplying by an odd number permutes the odd 32-bit numbers.
     factors = (arrays.mix(np.arange(math.prod(banding))) >> 32).astype(np.uint32) | 1
@@ -137,6 +144,13 @@ def band_hashes(texts: pa.Array, ngram: int, banding: Banding) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, bands.ravel().view(np.int64))
 
 
+def _ngram_hashes(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every n-gram, and how many each text has."""
+    words = Words(texts)
+    hashes, starts, counts = _ngram_layout(words, words.hashes(), ngram)
+    return arrays.mix(arrays.window_hashes(hashes, ngram)[starts]), counts
+
+
 def _ngram_layout(
     words: Words, values: np.ndarray, ngram: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,10 +192,30 @@ def _with_text(named: DataFrame, texts: DataFrame, *key: str) -> DataFrame:
 
 
 def _shared_bands(nodes: DataFrame) -> DataFrame:
-    """Each `band` of a `node` that another has too, with the `leader` among all that have it."""
+    """Each `band` of a `node` that another has too, how many `texts` do, and their `leader`."""
     banded = project(nodes, "node", "size", band="explode(bands)")
     buckets = aggregate(banded, ["band"], leader="min(xxhash64(node))", texts="count(*)")
-    return lookup(banded, buckets.where("texts > 1").drop("texts"), "band", "inner")
+    return lookup(banded, buckets.where("texts > 1"), "band", "inner")
+
+
+def _ngram_sets(named: DataFrame, texts: DataFrame, ngram: int) -> DataFrame:
+    """Per `node`, the distinct hashes of its n-grams as `members`."""
+
+    def listed(batch: pa.Array) -> pa.Array:
+        hashes, counts = _ngram_hashes(batch, ngram)
+        return pa.ListArray.from_arrays(arrays.bounds_of(counts), hashes.view(np.int64))
+
+    members = F.array_distinct(text_function(listed, "array<long>")("text"))
+    return _with_text(named, texts, "node").select("node", members.alias("members"))
+
+
+def _thinned(buckets: DataFrame, points: DataFrame, nodes: DataFrame, limit: int) -> DataFrame:
+    """The shared bands, after the texts of buckets beyond `limit` have gone to their `points`."""
+    staying = points.where("mostly_frequent").select("node")
+    overfull = lookup(buckets.where(f"texts > {limit}"), staying, "node", "semi")
+    moved = project(points.where("size(rare) > 0"), "node", bands="rare")
+    by_rare = _shared_bands(lookup(nodes.select("node", "size"), moved, "node", "inner"))
+    return buckets.where(f"texts <= {limit}").union(overfull).union(by_rare).drop("texts")
 
 
 def _in_parts(followers: DataFrame, block_texts: int) -> DataFrame:
@@ -248,9 +282,13 @@ def _tiles(met: DataFrame, blocks: DataFrame) -> DataFrame:
     return aggregate(once, ["node", "block"], tiles=f"collect_list({tile})")
 
 
+def _ratio(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def _reaches(shared: np.ndarray, union: np.ndarray, threshold: float) -> np.ndarray:
     """Whether `shared / union` is at least `threshold`, without rounding."""
-    ratio = Fraction(threshold).limit_denominator(10**6)
+    ratio = _ratio(threshold)
     return shared * ratio.denominator >= union * ratio.numerator
 
 

@@ -1,6 +1,7 @@
 """The similarity join against a comparison of all pairs. All small texts are made up."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +17,7 @@ from tallyhouse.llm.jaccard import (
     drop_near_duplicates,
     similarity_classes,
 )
+from tallyhouse.llm.rare_members import meeting_points
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows
 
@@ -95,7 +97,9 @@ def test_links_within_and_around_a_core_are_counted_once(spark):
     assert rows(similarity_classes(frame, block_texts=32)) == all_pairs(docs)
 
 
-def test_a_repeated_row_reaches_its_tile_once(spark, monkeypatch):
+@pytest.fixture
+def seen(spark, monkeypatch):
+    """Counts the rows that reach a core or a tile."""
     seen = spark.sparkContext.accumulator(0)
     apply = GroupedData.applyInArrow
 
@@ -107,11 +111,36 @@ def test_a_repeated_row_reaches_its_tile_once(spark, monkeypatch):
         return apply(groups, counted, schema)
 
     monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    return seen
+
+
+def test_a_repeated_row_reaches_its_tile_once(spark, seen):
     docs = [(1, numbered(0, 50))] * 500 + [(2, numbered(0, 51))]
     assert rows(similarity_classes(documents(spark, docs))) == [(1, 1, 1), (2, 1, 1)]
     assert seen.value == 2
 
 
+def test_texts_that_only_share_a_template_are_not_compared(spark, seen):
+    pages = [f"{numbered(0, 100)} {prose(n, 35)}" for n in range(400)]
+    docs = list(enumerate(pages + [f"{page} end" for page in pages[:20]]))
+    assert rows(similarity_classes(documents(spark, docs), block_texts=8)) == all_pairs(docs)
+    assert seen.value < 2 * len(docs)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)], ids=str)
+def test_similar_sets_always_have_a_meeting_point(spark, threshold):
+    draw, weights = random.Random(6), [0.7**n for n in range(30)]
+    sets = [set(draw.choices(range(30), weights, k=draw.randint(1, 40))) for _ in range(200)]
+    sets += [own | {100 + n} for n, own in enumerate(sets[:50])] + sets[50:90] + [{998, 999}]
+    frame = documents(spark, enumerate(map(list, sets)), "node long, members array<long>")
+    points = {row.node: row for row in meeting_points(frame, threshold, 40).collect()}
+    assert len(sets) - 1 not in points
+    for (a, one), (b, other) in combinations(enumerate(sets), 2):
+        if len(one & other) >= threshold * len(one | other):
+            both_frequent = points[a].mostly_frequent and points[b].mostly_frequent
+            assert both_frequent or set(points[a].rare) & set(points[b].rare)
+
+
 def test_the_query_matches_all_pairs(spark, sample):
     docs = rows(queries.read_table(spark, sample), "doc_id", "text")
     assert rows(queries.near_duplicate_classes(spark, sample)) == all_pairs(docs)
