@@ -8,16 +8,21 @@ Scoring is one Spark expression.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import literal, one_of, struct_of
+from tallyhouse.functions.sql import literal, struct_of
 from tallyhouse.llm.corpus import TEXT, labelled_sample, prepare, stored
-from tallyhouse.llm.logistic import LinearModel, fit_logistic
+from tallyhouse.llm.logistic import LinearModel, sigmoid
+from tallyhouse.llm.sparse_logistic import SparseMatrix, fit_sparse_logistic
+from tallyhouse.llm.texts import whole
 from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.session import temporary_folder
 
@@ -44,15 +49,15 @@ class Chain:
     @property
     def expression(self) -> str:
         """The struct of all probabilities, as Spark SQL over the column `text`."""
-        links = ", ".join(
-            f"struct({link.bias!r}D AS bias, {_doubles(link.weights)} AS weights)"
-            for link in self.links.values()
+        links = _constant(
+            [{"bias": link.bias, "weights": link.weights.tolist()} for link in self.links.values()],
+            "array<struct<bias: double, weights: array<double>>>",
         )
         of_terms = "aggregate(found, link.bias, (total, term) -> total + link.weights[term])"
         of_earlier = f"transform(earlier, (p, n) -> p * link.weights[{len(self.terms)} + n])"
         margin = f"aggregate({of_earlier}, {of_terms}, (total, part) -> total + part)"
         followed = f"""aggregate(
-            array({links}),
+            {links},
             cast(array() AS array<double>),
             (earlier, link) -> concat(earlier, array(1 / (1 + exp(-{margin})))),
             done -> {struct_of({name: f"done[{n}]" for n, name in enumerate(self.links)})})"""
@@ -66,7 +71,6 @@ def train_toxicity_chain(
     categories: Sequence[str] = ("toxic",),
     seed_words: Mapping[str, Sequence[str]] | None = None,
     max_rows: int = 20_000,
-    max_terms: int = 512,
     folds: int = 3,
 ) -> Chain:
     """Learn the 0/1 columns `categories` of `labels`, in that order.
@@ -74,9 +78,10 @@ def train_toxicity_chain(
     Where labels do not tell kinds of abuse apart, `seed_words` puts further categories at the head
     of the chain: an example has one if it has any label and one of the category's words.
 
-    From at most `max_rows` documents (see `labelled_sample`), Spark picks the `max_terms` words
-    and stems that tell most about any category; only their counts are collected for the fit.
-    Without examples every probability is 0.5.
+    From at most `max_rows` documents (see `labelled_sample`), Spark picks every word and stem that
+    tells about some category; only their counts are collected for the fit. Texts with the same
+    words are one example, which has the labels that at least half of them have. Without examples
+    every probability is 0.5.
     """
     seed_words = seed_words or {}
     names = [*seed_words, *categories]
@@ -88,17 +93,15 @@ def train_toxicity_chain(
         f"array_contains(labels, true) AND arrays_overlap(terms, {_strings(seeds)})"
         for seeds in seed_words.values()
     )
-    examples = project(sample, "doc_id", "labels", terms=_TERMS)
+    examples = _distinct_examples(sample, len(categories))
     with temporary_folder(docs.sparkSession, "toxicity") as folder:
         examples = stored(extend(examples, labels=f"concat(array({seeded}), labels)"), folder)
-        terms = _telling_terms(examples, len(names), max_terms)
+        terms = _telling_terms(examples, len(names))
         found = _term_numbers("terms", terms)
-        rows = sorted(project(examples, "doc_id", "labels", found=found).collect())
+        rows = project(examples, "doc_id", "labels", found=found).toArrow().sort_by("doc_id")
 
-    features = np.zeros((len(rows), len(terms)), dtype=np.float32)
-    for number, row in enumerate(rows):
-        features[number] = np.bincount(np.array(row.found, dtype=int), minlength=len(terms))
-    targets = np.array([row.labels for row in rows], dtype=np.float64).reshape(-1, len(names))
+    features = _term_counts(whole(rows["found"]), len(terms))
+    targets = np.array(rows["labels"].to_pylist(), dtype=np.float64).reshape(-1, len(names))
     return Chain(terms, dict(zip(names, fit_chain(features, targets, folds))))
 
 
@@ -115,28 +118,38 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     return scored.withColumns({"score": score, "predicted": (score > threshold).cast("int")})
 
 
-def fit_chain(features: np.ndarray, targets: np.ndarray, folds: int) -> list[LinearModel]:
+def fit_chain(
+    features: np.ndarray | SparseMatrix, targets: np.ndarray, folds: int
+) -> list[LinearModel]:
     """A model per column of `targets`, each given the out-of-fold outputs of those before it."""
+    features = SparseMatrix.of(features)
     fold = np.arange(len(targets)) % folds
     links = []
     for labels in targets.T:
         links.append(_fit_link(features, labels))
         if len(links) < targets.shape[1]:
-            unseen = np.zeros(len(labels), dtype=np.float32)
+            unseen = np.zeros(len(labels))
             for left_out in (fold == number for number in range(folds)):
-                model = _fit_link(features[~left_out], labels[~left_out])
-                unseen[left_out] = model.probabilities(features[left_out])
-            features = np.column_stack([features, unseen])
+                bias, weights = _fit_link(features.take_rows(~left_out), labels[~left_out])
+                unseen[left_out] = sigmoid(bias + features.take_rows(left_out) @ weights)
+            features = features.with_column(unseen)
     return links
 
 
-def _fit_link(features: np.ndarray, labels: np.ndarray) -> LinearModel:
+def _fit_link(features: SparseMatrix, labels: np.ndarray) -> LinearModel:
     """The ridge shares weight among terms that occur together, so each also works alone."""
-    return fit_logistic(features, labels, lasso=0.02, ridge=0.2)
+    return fit_sparse_logistic(features, labels, lasso=0.02, ridge=0.2)
 
 
-def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list[str]:
-    """The terms of at least two examples that are most over-represented in some category."""
+def _distinct_examples(sample: DataFrame, categories: int) -> DataFrame:
+    """One row per list of `terms`. Copies would make all words of a toxic text look telling."""
+    votes = ", ".join(f"2 * count_if(labels[{c}]) >= count(*)" for c in range(categories))
+    listed = project(sample, "doc_id", "labels", terms=f"sort_array(array_remove({_TERMS}, ''))")
+    return aggregate(listed, ["terms"], doc_id="min(doc_id)", labels=f"array({votes})")
+
+
+def _telling_terms(examples: DataFrame, categories: int) -> list[str]:
+    """All terms of at least two examples that are clearly over-represented in some category."""
     tallies = {"total": "count(*)"} | {f"n{c}": f"count_if(labels[{c}])" for c in range(categories)}
     total, *positives = aggregate(examples, [], **tallies).first()
     shares = ((count + 0.5) / (total + 1) for count in positives)
@@ -146,20 +159,35 @@ def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> list
     )
     listed = project(examples, "labels", term="explode(array_distinct(terms))")
     counted = aggregate(listed, ["term"], **tallies)
-    ranked = extend(counted, deviation=f"array_max(array({deviations}))")
-    telling = ranked.where("term != '' AND total > 1 AND deviation > 3")
-    return [row.term for row in telling.orderBy(F.desc("deviation"), "term").take(max_terms)]
+    rated = extend(counted, deviation=f"array_max(array({deviations}))")
+    telling = rated.where("total > 1 AND deviation > 3")
+    return sorted(row.term for row in telling.select("term").collect())
+
+
+def _term_counts(found: pa.Array, terms: int) -> SparseMatrix:
+    """How often each list of `found` has each term's number."""
+    example = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
+    cells, counts = np.unique(example * terms + found.flatten().to_numpy(), return_counts=True)
+    return SparseMatrix.of_entries(*np.divmod(cells, terms), counts, len(found), terms)
 
 
 def _strings(values: Sequence[str]) -> str:
     return f"cast(array({', '.join(map(literal, values))}) AS array<string>)"
 
 
-def _doubles(values: np.ndarray) -> str:
-    return f"cast(array({', '.join(f'{value!r}D' for value in values.tolist())}) AS array<double>)"
+def _constant(value: list, data_type: str) -> str:
+    """A large value as one JSON text, which Spark parses far faster than a literal per element."""
+    return f"from_json({literal(json.dumps(value))}, {literal(data_type)})"
 
 
 def _term_numbers(own: str, terms: Sequence[str]) -> str:
-    """For each of a text's `own` terms that is among `terms`, its position there."""
-    number = f"int(array_position({_strings(terms)}, term)) - 1"
-    return f"transform(filter({own}, term -> {one_of('term', terms)}), term -> {number})"
+    """For each of a text's `own` terms that is among `terms`, its position there.
+
+    Spark searches a map from end to end, so the terms are dealt by a hash into many small maps.
+    """
+    buckets = [{} for _ in range(len(terms) // 2 + 1)]
+    for number, term in enumerate(terms):
+        buckets[crc32(term.encode()) % len(buckets)][term] = number
+    numbers = f"transform({own}, term -> buckets[int(crc32(binary(term)) % {len(buckets)})][term])"
+    table = _constant(buckets, "array<map<string, int>>")
+    return f"transform(array({table}), buckets -> filter({numbers}, n -> n IS NOT NULL))[0]"

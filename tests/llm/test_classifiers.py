@@ -116,6 +116,39 @@ def test_labelled_categories_are_learned_and_found_anywhere_in_a_text(spark):
     assert {*flags[240:], (2000, False, True), (1000, False, False)} <= set(found)
 
 
+def test_copies_of_a_long_toxic_text_count_once(spark):
+    # All texts are made up; invented words stand for abuse.
+    docs = [(n, prose(n, 25) + f" zx{n // 8 % 10}" * (n % 8 == 0)) for n in range(1200)]
+    flags = [(n, n % 8 == 0) for n in range(1000)]
+    long = prose("long", 1500) + " zx0"
+
+    def trained(copies):
+        frame = documents(spark, docs + list(enumerate(copies, 2000)))
+        # One copy is mislabelled, and outvoted by the others.
+        known = flags + [(2000 + n, n != 7) for n in range(len(copies))]
+        return train_toxicity_chain(frame, documents(spark, known, "doc_id long, toxic boolean"))
+
+    chain = trained([long] * 100 + [f" {long.upper()}!"] * 20)
+    scored = score_toxicity(documents(spark, docs[1000:]), chain)
+    assert rows(scored.where("predicted = 1"), "doc_id") == [(n,) for n in range(1000, 1200, 8)]
+    once = trained([long])
+    assert chain.terms == once.terms
+    assert np.array_equal(np.append(*chain.links["toxic"]), np.append(*once.links["toxic"]))
+
+
+def test_every_telling_term_is_kept_and_scored(spark):
+    # 700 invented words stand for abuse. Each is in eight toxic texts, beside one other word.
+    words = [f"é{n}" for n in range(700)]
+    toxic = [f"{word} a{n}" for word in words for n in range(8)]
+    texts = [*toxic, *(f"{n:x} a{n % 8}" for n in range(10_000))]
+    docs = documents(spark, enumerate(texts))
+    labels = docs.selectExpr("doc_id", f"doc_id < {len(toxic)} AS toxic")
+    chain = train_toxicity_chain(docs, labels)
+    assert set(words) <= set(chain.terms)
+    scored = score_toxicity(documents(spark, enumerate([*words, "a1 harmless"])), chain)
+    assert rows(scored.where("predicted = 0"), "text") == [("a1 harmless",)]
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scores = queries.toxicity_scores(spark, folder)
