@@ -30,6 +30,12 @@ def with_earlier_max(
     return _scan_slices(sliced, key, order, "max", columns)
 
 
+def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add column `name`, which numbers all rows from 0 by the columns in `order`."""
+    sliced = extend(_in_ranges(rows, order), _all="0")
+    return _scan_slices(sliced, ["_all"], order, "sum", {name: "1"}).drop("_all")
+
+
 def in_batches(
     rows: DataFrame,
     key: Sequence[str],
