@@ -1,4 +1,4 @@
-"""What some corpus queries return, as plain DuckDB SQL over `documents` and `embeddings`."""
+"""What some corpus queries return, as plain DuckDB SQL over the tables of a corpus folder."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
@@ -34,3 +34,26 @@ EMBEDDING_NEIGHBOURS = """
         row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
         vec_id, score
     FROM scored QUALIFY rank <= 20"""
+
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TERMS = rf"""unnest(regexp_extract_all(translate(text, '{_CAPITALS}', '{_CAPITALS.lower()}'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BENCHMARK_MATCHES = f"""
+    WITH counted AS (
+        SELECT doc_id, term, count(*) AS tf
+        FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL),
+    corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS length FROM counted),
+    postings AS (
+        SELECT *, count(*) OVER (PARTITION BY term) AS df,
+            75 + (25 * sum(tf) OVER (PARTITION BY doc_id) * docs) // length AS norm
+        FROM counted, corpus),
+    scored AS (
+        SELECT item_id, doc_id, sum(floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+            * ((1000000000 * tf) // (1000 * tf + 12 * norm)))::BIGINT AS score
+        FROM (SELECT item_id, {_TERMS} AS term FROM benchmark) JOIN postings USING (term)
+        GROUP BY ALL)
+    SELECT item_id,
+        row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+        doc_id, score
+    FROM scored WHERE score > 0 QUALIFY rank <= 20"""

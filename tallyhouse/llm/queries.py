@@ -1,8 +1,9 @@
 """Each operator applied to a corpus folder, with its results reduced to ids, counts and digests.
 
-The folder holds `documents.parquet` (doc_id, text, lang), `labels.parquet` (doc_id, quality, toxic)
-and `embeddings.parquet` (vec_id, embedding). Classifiers leave a fixed share of the documents out
-of their training and mark it as `held_out`, so that their accuracy can be measured.
+The folder holds the Parquet tables `documents` (doc_id, text, lang, source), `labels` (doc_id,
+quality, toxic), `embeddings` (vec_id, embedding) and `benchmark` (item_id, text). Classifiers leave
+a fixed share of the documents out of their training and mark it as `held_out`, so that their
+accuracy can be measured.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from tallyhouse.llm.corpus import TEXT_BYTES, batch_function
 from tallyhouse.llm.jaccard import similarity_classes
 from tallyhouse.llm.languages import identify_languages, train_language_dictionaries
 from tallyhouse.llm.lempel_ziv import remove_repeated_passages
+from tallyhouse.llm.lexical_search import build_index, search
+from tallyhouse.llm.mixing import plan_mix
 from tallyhouse.llm.neighbours import nearest_neighbours
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import score_quality, train_quality_rules
 from tallyhouse.llm.suffix_arrays import remove_repeated_bytes
 from tallyhouse.llm.toxicity import SEED_WORDS, score_toxicity, train_toxicity_chain
 from tallyhouse.operators.frames import copies, extend, project
+from tallyhouse.operators.ordered import with_position
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -122,6 +126,21 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words taken of each document when the sources, by name, weigh 1, 2, 3, 1, 2 and so on."""
+    docs = read_table(spark, folder)
+    sources = project(docs, "source", is_unnamed="source IS NULL").distinct()
+    numbered = with_position(sources, ["is_unnamed", "source"], "place")
+    plan = plan_mix(docs, project(numbered, "source", weight="place % 3 + 1"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by BM25."""
+    items = read_table(spark, folder, "benchmark")
+    return search(build_index(read_table(spark, folder), query_log=items), items)
+
+
 def _id_digests(ids: pa.Array) -> pa.Array:
     values = ids.flatten().to_numpy().astype("<u4")
     bounds = pairwise(bounds_of(ids.value_lengths().to_numpy()))

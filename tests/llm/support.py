@@ -12,6 +12,7 @@ DOCUMENTS = "doc_id long, text string"
 CLASHING = (
     *("removed", "row", "start", "block", "node", "digest", "score", "statistics", "ids", "rest"),
     *("labels", "found", "word", "shard", "lang_pred", "fingerprint", "probabilities", "a.b"),
+    *("key", "size", "copies", "weight", "target", "part", "rows", "count", "query", "term", "rank"),
 )
 
 
@@ -31,7 +32,7 @@ def prose(seed, words, syllables=("ka", "to", "mi", "ra", "sen", "lo", "pu", "ne
 
 def assert_matches_sql(frame, sql, folder):
     connection = duckdb.connect()
-    for table in ("documents", "embeddings"):
+    for table in ("documents", "embeddings", "benchmark"):
         connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     expected = connection.sql(sql)
     assert frame.columns == expected.columns
