@@ -23,6 +23,8 @@ _SPACED_WORDS = r"regexp_extract_all(text, r'\G[\x20\x09-\x0D]*+[^\x20\x09-\x0D]
 _DOCUMENT = ["doc_id", "source", "key"]
 _RANGE = ["source", "range"]
 _RANGES_PER_PARTITION = 8
+_FAN_OUT = 64
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COPIES_AT_ONCE = 2**16
 
 
@@ -67,7 +69,7 @@ def plan_mix(
     )
     sources = stored(weighed, folder)
 
-    whole, count = sources.selectExpr("sum(source_size)", "sum(count)").first()
+    whole, count, most = sources.selectExpr("sum(source_size)", "sum(count)", "max(count)").first()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_range = min(range_rows, math.ceil((count or 1) / partitions / _RANGES_PER_PARTITION))
     budgets = project(
@@ -80,7 +82,7 @@ def plan_mix(
         lookup(documents, budgets, "source", nulls_match=True),
         range=f"floor((key / {2.0**64!r}D + 0.5D) * ranges)",
     )
-    return _cut(_with_size_before(ranged))
+    return _cut(_with_size_before(ranged, math.ceil((most or 0) / per_range), folder))
 
 
 def mixed_documents(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
@@ -124,19 +126,29 @@ def _target(sources: DataFrame, budget: float) -> str:
         is_full, full_before = f"weight = 0 OR {fair} > limit", full
 
 
-def _with_size_before(ranged: DataFrame) -> DataFrame:
+def _with_size_before(ranged: DataFrame, ranges: int, folder: str) -> DataFrame:
     """Add `before`, the size of all documents of the source that come earlier in its order."""
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    across = f"sum(total) OVER (PARTITION BY source ORDER BY range {earlier})"
-    totals = aggregate(ranged, _RANGE, total="sum(size * copies)")
-    starts = project(totals, *_RANGE, start=f"coalesce({across}, 0)")
-    in_order = f"PARTITION BY source, range ORDER BY key, doc_id, size {earlier}"
+    totals = stored(aggregate(ranged, _RANGE, total="sum(size * copies)"), folder)
+    in_order = f"PARTITION BY source, range ORDER BY key, doc_id, size {_EARLIER}"
     return extend(
-        lookup(ranged, starts, _RANGE, nulls_match=True),
+        lookup(ranged, _range_starts(totals, ranges), _RANGE, nulls_match=True),
         before=f"start + coalesce(sum(size * copies) OVER ({in_order}), 0)",
     )
 
 
+def _range_starts(totals: DataFrame, ranges: int) -> DataFrame:
+    """The prefix sums of the ranges' own totals, by a tree in which every window is small."""
+    parent = f"range div {_FAN_OUT}"
+    siblings = f"sum(total) OVER (PARTITION BY source, {parent} ORDER BY range {_EARLIER})"
+    within = project(totals, *_RANGE, parent=parent, start=f"coalesce({siblings}, 0)")
+    if ranges < _FAN_OUT:
+        return within.drop("parent")
+    coarse = aggregate(extend(totals, range=parent), _RANGE, total="sum(total)")
+    above = _range_starts(coarse, ranges // _FAN_OUT).toDF("source", "parent", "offset")
+    placed = lookup(within, above, ["source", "parent"], nulls_match=True)
+    return project(placed, *_RANGE, start="offset + start")
+
+
 def _cut(summed: DataFrame) -> DataFrame:
     """A row per copy again, with its whole epochs and what the rest of the budget takes of it."""
     firsts = extend(summed, copy=f"explode(sequence(0L, copies - 1, {_COPIES_AT_ONCE}L))")
