@@ -16,12 +16,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import BATCH_BYTES, TEXT, prepare, text_function
+from tallyhouse.llm.corpus import BATCH_BYTES, TEXT, prepare, stored, text_function
 from tallyhouse.operators.frames import aggregate, extend, project
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import temporary_folder
 
 UNDETERMINED = "und"
 
-_EXCERPT_CHARACTERS = 256
+_CHARACTERS_PER_SLOT = 32
+_LEAST_TEXTS = 32
 _CHUNK_BYTES = 1024
 """A long text soon becomes its own best dictionary, so it is compressed in chunks."""
 _SHORTEST_CHUNK = 256
@@ -33,26 +36,31 @@ _MARKS = (string.digits + string.punctuation).encode()
 
 
 def train_language_dictionaries(
-    docs: DataFrame, texts_per_language: int = 512, max_languages: int = 256
+    docs: DataFrame, sample_characters: int = 2**17, max_languages: int = 256
 ) -> dict[str, bytes]:
-    """A dictionary for each value of `lang`: excerpts from the middle of some of its texts.
+    """A dictionary for each value of `lang`: whole texts, until it has `sample_characters`.
 
-    Excerpts are dealt by their hash into `texts_per_language` slots, each of which keeps one, so
-    neither row order nor copies matter. Rows with a null or `und` language, or without a letter,
-    teach nothing. More than `max_languages` languages are refused.
+    Texts are drawn in the order of their hash, so neither row order nor copies matter. Those that
+    would fill much of a dictionary alone come last, and the very last ends where it is full. Rows
+    with a null or `und` language, or without a letter, teach nothing. More than `max_languages`
+    languages are refused.
     """
-    middle = f"greatest((length(text) - {_EXCERPT_CHARACTERS}) div 2, 0) + 1"
-    usable = project(docs, "lang", text=TEXT).where(
-        rf"lang != '{UNDETERMINED}' AND text RLIKE r'\p{{L}}'"
-    )
-    excerpts = project(usable, "lang", excerpt=f"substr(text, {middle}, {_EXCERPT_CHARACTERS})")
-    slot = f"pmod(xxhash64(excerpt), {texts_per_language}) AS slot"
-    chosen = aggregate(excerpts, ["lang", slot], excerpt="min_by(excerpt, xxhash64(excerpt))")
-    joined = "array_join(sort_array(collect_list(struct(slot, excerpt))).excerpt, ' ')"
-    rows = aggregate(chosen, ["lang"], content=joined).orderBy("lang").take(max_languages + 1)
-    if len(rows) > max_languages:
-        raise ValueError(f"column lang has more than {max_languages} values")
-    return {row.lang: _plain(row.content) for row in rows}
+    texts = project(docs, "lang", text=TEXT, hash=f"xxhash64({TEXT})")
+    usable = texts.where(rf"lang != '{UNDETERMINED}' AND text RLIKE r'\p{{L}}'")
+    # Each slot keeps one text, so that no window holds a whole language.
+    slot = f"pmod(hash, {sample_characters // _CHARACTERS_PER_SLOT + 1}) AS slot"
+    drawn = aggregate(usable, ["lang", slot], hash="min(hash)", size="min_by(length(text), hash)")
+    order = f"PARTITION BY lang ORDER BY size > {sample_characters // _LEAST_TEXTS}, hash"
+    placed = extend(drawn, room=f"{sample_characters} + size - sum(size) OVER ({order})")
+    with temporary_folder(docs.sparkSession, "languages") as folder:
+        chosen = stored(placed.where("room > 0").select("lang", "hash", "room"), folder)
+        if chosen.select("lang").distinct().count() > max_languages:
+            raise ValueError(f"column lang has more than {max_languages} values")
+        found = lookup(texts, chosen, ["lang", "hash"], "inner")
+        sample = project(found, "lang", "room", text="left(text, int(room))").distinct()
+        joined = "array_join(sort_array(collect_list(struct(room, text))).text, ' ')"
+        rows = aggregate(sample, ["lang"], content=joined).collect()
+    return {lang: _plain(content) for lang, content in sorted(rows)}
 
 
 def identify_languages(
@@ -63,7 +71,8 @@ def identify_languages(
     `score` is the margin, from 0 to 1: the share of bytes that it saves over the runner-up, which
     may be no dictionary at all. A text is `rejected` if that is below `min_margin`. Ties go to the
     first language by name. A text that is null or has no letter is `und`, scores 0 and is rejected,
-    as is every text when there are no dictionaries.
+    as is every text when there are no dictionaries. A text of any length is compressed in chunks of
+    1 KB. One under 256 bytes is padded to that size, which narrows the margins of short texts.
     Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
     unless they have the name of an added one.
     """

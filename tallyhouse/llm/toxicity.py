@@ -1,8 +1,9 @@
 """Toxicity categories, predicted one after the other by a chain of linear models.
 
-Each link sees which telling terms a text has, and the probabilities of all earlier categories (Read
-and others, "Classifier chains for multi-label classification", 2011). It is trained on out-of-fold
-probabilities, so it trusts an earlier link only as far as that is right on texts it has not seen.
+Each link sees which telling terms a passage has, and the probabilities of all earlier categories
+(Read and others, "Classifier chains for multi-label classification", 2011). It is trained on
+out-of-fold probabilities, so it trusts an earlier link only as far as that is right on texts it has
+not seen. A text is as toxic as its worst passage, so harmless text around abuse cannot outweigh it.
 Scoring is one Spark expression.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from zlib import crc32
 
 import numpy as np
@@ -27,11 +29,15 @@ from tallyhouse.operators.frames import aggregate, extend, project
 from tallyhouse.session import temporary_folder
 
 _STEM_LENGTH = 5
-_WORDS = rf"array_distinct(split(lower({TEXT}), r'[^\p{{L}}\p{{M}}\p{{N}}]+'))"
-_TERMS = f"""flatten(transform({_WORDS}, word -> if(
+_PASSAGE_WORDS = 128
+_WORDS = rf"array_remove(split(lower({TEXT}), r'[^\p{{L}}\p{{M}}\p{{N}}]+'), '')"
+_TERMS = f"""flatten(transform(array_distinct(slice(words, first, {_PASSAGE_WORDS})), word -> if(
     length(word) < {_STEM_LENGTH}, array(word), array(word, left(word, {_STEM_LENGTH}) || '*')
 )))"""
 """Each distinct word and its stem. Stems carry over to forms of a word that no example has."""
+_PASSAGES = f"""transform(array({_WORDS}), words ->
+    transform(sequence(1, greatest(size(words), 1), {_PASSAGE_WORDS}), first -> {_TERMS}))[0]"""
+"""The terms of each passage of a text; an empty text has one passage without any."""
 
 # Common English words of abuse, by kind. They only sort texts that are already labelled as toxic.
 SEED_WORDS = {
@@ -59,10 +65,12 @@ class Chain:
         followed = f"""aggregate(
             {links},
             cast(array() AS array<double>),
-            (earlier, link) -> concat(earlier, array(1 / (1 + exp(-{margin})))),
-            done -> {struct_of({name: f"done[{n}]" for n, name in enumerate(self.links)})})"""
-        # As the argument of a lambda, the text is split into words once for all links.
-        return f"transform(array({_term_numbers(_TERMS, self.terms)}), found -> {followed})[0]"
+            (earlier, link) -> concat(earlier, array(1 / (1 + exp(-{margin})))))"""
+        return f"""aggregate(
+            {_term_numbers(_PASSAGES, self.terms)},
+            array_repeat(0D, {len(self.links)}),
+            (worst, found) -> zip_with(worst, {followed}, (one, other) -> greatest(one, other)),
+            worst -> {struct_of({name: f"worst[{n}]" for n, name in enumerate(self.links)})})"""
 
 
 def train_toxicity_chain(
@@ -97,19 +105,22 @@ def train_toxicity_chain(
     with temporary_folder(docs.sparkSession, "toxicity") as folder:
         examples = stored(extend(examples, labels=f"concat(array({seeded}), labels)"), folder)
         terms = _telling_terms(examples, len(names))
-        found = _term_numbers("terms", terms)
+        found = _term_numbers(_PASSAGES, terms)
         rows = project(examples, "doc_id", "labels", found=found).toArrow().sort_by("doc_id")
 
-    features = _term_counts(whole(rows["found"]), len(terms))
+    passages = whole(rows["found"])
+    text = np.repeat(np.arange(len(rows)), passages.value_lengths().to_numpy())
+    features = _term_counts(passages.flatten(), len(terms))
     targets = np.array(rows["labels"].to_pylist(), dtype=np.float64).reshape(-1, len(names))
-    return Chain(terms, dict(zip(names, fit_chain(features, targets, folds))))
+    return Chain(terms, dict(zip(names, fit_chain(features, targets[text], folds, text))))
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
     """Add `probabilities`, a struct by category; `score`, the last of them; and `predicted`.
 
-    `predicted` is 1 above `threshold`, else 0. Only the text counts, all of it and without case.
-    An empty or null one has no terms, and gets the probabilities of any other harmless text.
+    `predicted` is 1 above `threshold`, else 0. Only the text counts, without case. However long,
+    all of it is judged, in passages of 128 words, and each category gets its greatest probability.
+    An empty or null text has no terms, and gets the probabilities of any other harmless text.
     Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
     unless they have the name of an added one.
     """
@@ -119,48 +130,69 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
 
 
 def fit_chain(
-    features: np.ndarray | SparseMatrix, targets: np.ndarray, folds: int
+    features: np.ndarray | SparseMatrix,
+    targets: np.ndarray,
+    folds: int,
+    text: np.ndarray | None = None,
 ) -> list[LinearModel]:
-    """A model per column of `targets`, each given the out-of-fold outputs of those before it."""
+    """A model per column of `targets`, each given the out-of-fold outputs of those before it.
+
+    Rows are passages with the labels of their `text`, which is by default one each.
+    """
     features = SparseMatrix.of(features)
-    fold = np.arange(len(targets)) % folds
+    text = np.arange(len(targets)) if text is None else text
     links = []
     for labels in targets.T:
-        links.append(_fit_link(features, labels))
+        links.append(_fit_link(features, labels, text))
         if len(links) < targets.shape[1]:
             unseen = np.zeros(len(labels))
-            for left_out in (fold == number for number in range(folds)):
-                bias, weights = _fit_link(features.take_rows(~left_out), labels[~left_out])
-                unseen[left_out] = sigmoid(bias + features.take_rows(left_out) @ weights)
+            for seen in (text % folds != number for number in range(folds)):
+                bias, weights = _fit_link(features.take_rows(seen), labels[seen], text[seen])
+                unseen[~seen] = sigmoid(bias + features.take_rows(~seen) @ weights)
             features = features.with_column(unseen)
     return links
 
 
-def _fit_link(features: SparseMatrix, labels: np.ndarray) -> LinearModel:
-    """The ridge shares weight among terms that occur together, so each also works alone."""
-    return fit_sparse_logistic(features, labels, lasso=0.02, ridge=0.2)
+def _fit_link(features: SparseMatrix, labels: np.ndarray, text: np.ndarray) -> LinearModel:
+    """A toxic text may have harmless passages, so a second fit keeps only the worst of each.
+
+    The ridge shares weight among terms that occur together, so each also works alone.
+    """
+    fit = partial(fit_sparse_logistic, lasso=0.02, ridge=0.5)
+    margins = features @ fit(features, labels).weights
+    worst = np.full(text.max(initial=0) + 1, -np.inf)
+    np.maximum.at(worst, text, margins)
+    is_certain = (labels == 0) | (margins == worst[text])
+    return fit(features.take_rows(is_certain), labels[is_certain])
 
 
 def _distinct_examples(sample: DataFrame, categories: int) -> DataFrame:
-    """One row per list of `terms`. Copies would make all words of a toxic text look telling."""
+    """One text per set of `terms`. Copies would make all words of a toxic text look telling."""
     votes = ", ".join(f"2 * count_if(labels[{c}]) >= count(*)" for c in range(categories))
-    listed = project(sample, "doc_id", "labels", terms=f"sort_array(array_remove({_TERMS}, ''))")
-    return aggregate(listed, ["terms"], doc_id="min(doc_id)", labels=f"array({votes})")
+    return aggregate(
+        extend(sample, terms=f"sort_array(array_distinct(flatten({_PASSAGES})))"),
+        ["terms"],
+        doc_id="min(doc_id)",
+        text="min_by(text, doc_id)",
+        labels=f"array({votes})",
+    )
 
 
 def _telling_terms(examples: DataFrame, categories: int) -> list[str]:
-    """All terms of at least two examples that are clearly over-represented in some category."""
+    """All terms of at least two examples that are clearly over-represented in some category.
+
+    The likelihood ratio judges that; a normal approximation takes rare terms far too seriously.
+    """
     tallies = {"total": "count(*)"} | {f"n{c}": f"count_if(labels[{c}])" for c in range(categories)}
     total, *positives = aggregate(examples, [], **tallies).first()
-    shares = ((count + 0.5) / (total + 1) for count in positives)
-    deviations = ", ".join(
-        f"(n{c} - total * {share!r}D) / sqrt(total * {share * (1 - share)!r}D)"
-        for c, share in enumerate(shares)
-    )
-    listed = project(examples, "labels", term="explode(array_distinct(terms))")
-    counted = aggregate(listed, ["term"], **tallies)
-    rated = extend(counted, deviation=f"array_max(array({deviations}))")
-    telling = rated.where("total > 1 AND deviation > 3")
+    tests = []
+    for category, count in enumerate(positives):
+        share = (count + 0.5) / (total + 1)
+        sides = ((f"n{category}", share), (f"(total - n{category})", 1 - share))
+        ratio = " + ".join(f"{n} * ln(greatest({n}, 1) / (total * {p!r}D))" for n, p in sides)
+        tests.append(f"n{category} > total * {share!r}D AND 2 * ({ratio}) > 9")
+    listed = project(examples, "labels", term="explode(terms)")
+    telling = aggregate(listed, ["term"], **tallies).where(f"total > 1 AND ({' OR '.join(tests)})")
     return sorted(row.term for row in telling.select("term").collect())
 
 
@@ -180,14 +212,15 @@ def _constant(value: list, data_type: str) -> str:
     return f"from_json({literal(json.dumps(value))}, {literal(data_type)})"
 
 
-def _term_numbers(own: str, terms: Sequence[str]) -> str:
-    """For each of a text's `own` terms that is among `terms`, its position there.
+def _term_numbers(passages: str, terms: Sequence[str]) -> str:
+    """For each of the `passages`, the positions in `terms` of those of its terms that are there.
 
     Spark searches a map from end to end, so the terms are dealt by a hash into many small maps.
     """
     buckets = [{} for _ in range(len(terms) // 2 + 1)]
     for number, term in enumerate(terms):
         buckets[crc32(term.encode()) % len(buckets)][term] = number
-    numbers = f"transform({own}, term -> buckets[int(crc32(binary(term)) % {len(buckets)})][term])"
+    numbers = f"transform(own, term -> buckets[int(crc32(binary(term)) % {len(buckets)})][term])"
     table = _constant(buckets, "array<map<string, int>>")
-    return f"transform(array({table}), buckets -> filter({numbers}, n -> n IS NOT NULL))[0]"
+    found = f"transform({passages}, own -> filter({numbers}, n -> n IS NOT NULL))"
+    return f"transform(array({table}), buckets -> {found})[0]"

@@ -12,7 +12,13 @@ from tallyhouse.llm.languages import identify_languages, train_language_dictiona
 from tallyhouse.llm.logistic import LinearModel, fit_logistic, sigmoid
 from tallyhouse.llm.quality import Condition, RuleEnsemble, score_quality, train_quality_rules
 from tallyhouse.llm.text_statistics import text_statistics
-from tallyhouse.llm.toxicity import Chain, fit_chain, score_toxicity, train_toxicity_chain
+from tallyhouse.llm.toxicity import (
+    SEED_WORDS,
+    Chain,
+    fit_chain,
+    score_toxicity,
+    train_toxicity_chain,
+)
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import plan_of, rows
 
@@ -156,6 +162,42 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert predicted[toxic == 1].mean() >= 0.8 and predicted[toxic == 0].mean() <= 0.01
 
 
+def test_abuse_is_found_amid_much_harmless_text(spark, data_dir):
+    docs, labels = (queries.read_table(spark, data_dir / "sf0.1", t) for t in ("documents", "labels"))
+    chain = train_toxicity_chain(docs, labels.where("doc_id % 4 != 1"), seed_words=SEED_WORDS)
+    unseen = rows(docs.join(labels.where("doc_id % 4 = 1"), "doc_id"), "toxic", "text")
+    clean, draw = [text for toxic, text in unseen if not toxic], random.Random(8)
+    chosen = [row for row in unseen if row[0]] + [(0, text) for text in draw.sample(clean, 300)]
+    mixed = [
+        (added, toxic, "\n".join([text, *draw.sample(clean, added)]))
+        for added in (0, 5, 20)
+        for toxic, text in chosen
+    ]
+    scored = score_toxicity(spark.createDataFrame(mixed, "added int, toxic int, text string"), chain)
+    flagged = {row[:2]: row[2] for row in rows(scored.groupBy("added", "toxic").avg("predicted"))}
+    for added in (0, 5, 20):
+        assert flagged[added, 1] >= flagged[0, 1] - 0.05 >= 0.8
+        assert flagged[added, 0] / (added + 1) <= 0.01
+
+
+def test_scores_are_those_of_a_plain_loop_over_passages(spark):
+    draw, texts = np.random.default_rng(3), [prose(n, 70 * n) for n in range(8)]
+    terms = ["ka", "to", "mira", "senlo", "senlo*", "katom*", "vé"]
+    links = {name: LinearModel(-1.0, draw.normal(size=7 + n)) for n, name in enumerate("abc")}
+    expected = np.zeros((len(texts), 3))
+    for worst, text in zip(expected, texts):
+        words = [word.strip(".,") for word in text.split()]
+        for start in range(0, len(words) or 1, 128):
+            own = set(words[start : start + 128])
+            found = [*own, *(word[:5] + "*" for word in own if len(word) >= 5)]
+            values = list(map(found.count, terms))
+            for bias, weights in links.values():
+                values.append(1 / (1 + np.exp(-bias - weights @ values)))
+            worst[:] = np.maximum(worst, values[-3:])
+    scored = score_toxicity(documents(spark, enumerate(texts)), Chain(terms, links))
+    assert np.array(rows(scored, "doc_id", "probabilities.*"))[:, 1:] == pytest.approx(expected)
+
+
 def test_languages_are_told_apart_and_doubtful_texts_rejected(spark):
     known = [(prose(n, 60), "aa") for n in range(40)] + [(None, "cc"), ("123", "cc"), ("x", None)]
     known += [(prose(n, 60, OTHER_SYLLABLES), "bb") for n in range(40)]
@@ -176,6 +218,14 @@ def test_languages_are_told_apart_and_doubtful_texts_rejected(spark):
     assert rows(tied.where("doc_id = 0"), "lang_pred", "score", "rejected")[0] == ("x", 0, True)
 
 
+def test_dictionaries_hold_whole_texts_up_to_their_size(spark):
+    texts = [f"start {prose(n, 200)} finish" for n in range(30)]
+    known = [*((text, "aa") for text in texts * 2), ("x" * 50_000, "aa"), ("y" * 50_000, "bb")]
+    found = train_language_dictionaries(documents(spark, known, "text string, lang string"), 48_000)
+    assert found["aa"].count(b"start") == found["aa"].count(b"finish") in (29, 30)
+    assert found["bb"].strip() == b"y" * 48_000
+
+
 def test_language_on_held_out_documents(spark, sample):
     found = queries.predicted_languages(spark, sample).where("held_out")
     checked = found.join(queries.read_table(spark, sample), "doc_id")
