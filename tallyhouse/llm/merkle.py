@@ -5,6 +5,7 @@ differ, and ends at the sentences that were edited. It needs the two fingerprint
 
 A paragraph is a line with the white space after it. A section ends at a blank line, or after a
 paragraph whose hash says so; an insertion therefore does not shift the sections that follow it.
+A long sentence is cut in the same way, after words whose hash says so, into leaves of bounded size.
 In a fingerprint, a node is `hash:length` followed by its children, each behind the separator of
 their level. Lengths and positions are in code points. Inner hashes have 64 bits and are meant for
 accidental differences, not for forged ones.
@@ -16,11 +17,12 @@ import re
 from collections import Counter
 from collections.abc import Callable
 from hashlib import sha256
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_hexdigest
+from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest
 
 from tallyhouse.llm.corpus import batch_function, prepare, text_function
 
@@ -29,6 +31,9 @@ _PARAGRAPH = re.compile(r"[^\n]+\s*|\s+")
 _SENTENCE = re.compile(r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*")
 _SECTION_ENDS = "01"
 """A paragraph whose hash starts with one of these ends its section: one in eight."""
+_LONG_LEAF = 160
+_WORD_OR_CHARACTER = re.compile(r"\S{1,32}+\s{1,32}|.", re.DOTALL)
+_WORDS_PER_LEAF = 8
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _COMPARISON = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
@@ -43,7 +48,7 @@ Placed = tuple[str, int, int, str]
 def with_fingerprints(docs: DataFrame, /, **texts: str) -> DataFrame:
     """Add `fingerprint`, the tree of `text`; or, given `name=column`, the tree of each such column.
 
-    The whole text counts, and nothing else; a null one has the fingerprint of the empty one.
+    The whole text counts, however long, and nothing else; a null one counts as empty.
     Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
     unless they have the name of an added one.
     """
@@ -77,8 +82,10 @@ def tree_of(text: str) -> str:
     sections: list[Node] = []
     paragraphs: list[Node] = []
     for paragraph in _PARAGRAPH.findall(text):
-        leaves = [f"{xxh3_64_hexdigest(s)}:{len(s)}" for s in _SENTENCE.findall(paragraph)]
-        listed = _SENTENCES.join(leaves)
+        leaves = _SENTENCE.findall(paragraph)
+        if max(map(len, leaves)) > _LONG_LEAF:
+            leaves = [leaf for sentence in leaves for leaf in _leaves(sentence)]
+        listed = _SENTENCES.join([f"{xxh3_64_hexdigest(leaf)}:{len(leaf)}" for leaf in leaves])
         head = f"{xxh3_64_hexdigest(listed)}:{len(paragraph)}"
         paragraphs.append((head, len(paragraph), f"{head}{_SENTENCES}{listed}"))
         if head[0] in _SECTION_ENDS or paragraph.count("\n") > 1:
@@ -89,6 +96,18 @@ def tree_of(text: str) -> str:
     return _parent(sections, _SECTIONS, lambda data: sha256(data).hexdigest())[2]
 
 
+def _leaves(sentence: str) -> list[str]:
+    """A cut depends on the two words before it, or characters where there are no spaces."""
+    if len(sentence) <= _LONG_LEAF:
+        return [sentence]
+    leaves = [""]
+    for before, word in pairwise(["", *_WORD_OR_CHARACTER.findall(sentence)]):
+        leaves[-1] += word
+        if len(leaves[-1]) >= _LONG_LEAF or xxh3_64_intdigest(before + word) % _WORDS_PER_LEAF == 0:
+            leaves.append("")
+    return leaves if leaves[-1] else leaves[:-1]
+
+
 def differences(old: str, new: str) -> dict:
     """Walk down two trees level by level, leaving behind the branches that both have."""
     left, right = _placed([old], 0, _SECTIONS), _placed([new], 0, _SECTIONS)

@@ -35,6 +35,19 @@ def test_an_edit_in_a_long_text_is_traced_to_its_sentence():
     assert len(sections[0]) > 100 and len(sections[0] - sections[1]) <= 4
 
 
+@pytest.mark.parametrize("space", [" ", ""], ids=["spaced", "unspaced"])
+def test_an_edit_in_a_text_without_punctuation_stays_local(space):
+    words = [word.strip(".,") for word in prose(3, 1000).split()]
+    old, new = (space.join([*words[:500], word, *words[500:]]) for word in ("old", "longer"))
+    assert differences(tree_of(old), tree_of(new))["likeness"] > 0.95
+    assert changed(old, "") == [[old], []]
+
+
+def test_no_leaf_is_long_even_if_nothing_marks_a_cut():
+    for text in ("a" * 5000, "word " * 1000, " " * 5000):
+        assert max(int(leaf.partition(":")[2]) for leaf in tree_of(text).split(",")[1:]) < 256
+
+
 def test_moved_text_changes_only_the_root_and_each_repeat_counts():
     assert changed("A.\nB.\n", "B.\nA.\n") == [[], []]
     assert changed("A. A. A. ", "A. ") == [["A. A. "], []]
