@@ -18,6 +18,8 @@ from tallyhouse.llm.difference_cover import suffix_array
 from tallyhouse.llm.repeats import Sizes, kept_parts, with_repeated_spans
 from tallyhouse.llm.texts import Bytes
 
+_SPACES = frozenset(b" \t\n\v\f\r")
+
 
 def remove_repeated_bytes(
     docs: DataFrame, min_bytes: int = 50, sizes: Sizes = Sizes()
@@ -25,11 +27,13 @@ def remove_repeated_bytes(
     """Cut out every `min_bytes` of UTF-8 that a document with a smaller `doc_id` has too.
 
     Adds `removed`, the maximal byte spans `{start, end}`; `kept_bytes`, all other bytes; and
-    `kept_text`, the same without the remains of characters that a span cuts through. Strings are
-    judged on the input, may overlap, and never run from one document into another.
+    `kept_text`, the words that no span touches, with their spacing. A word is what ASCII white
+    space separates, and none is split or joined to another. Strings are judged on the input, may
+    overlap, and never run from one document into another.
 
     A shorter text, a null one (which counts as empty) and a row without an id stay whole. Neither
-    a document itself nor another row with its id counts as earlier.
+    a document itself nor another row with its id counts as earlier. A very long text is searched
+    whole, and the task that holds it needs some tens of bytes per byte of it.
     Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
     unless they have the name of an added one.
     """
@@ -69,6 +73,21 @@ def _kept_bytes(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def _kept_text(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    kept = map(kept_parts, texts.to_pylist(), removed.to_pylist())
-    decoded = ["".join(part.decode(errors="ignore") for part in parts) for parts in kept]
-    return pa.array(decoded, pa.string())
+    return pa.array(map(_untouched_words, texts.to_pylist(), removed.to_pylist()), pa.string())
+
+
+def _untouched_words(text: bytes, removed: list[dict[str, int]]) -> str:
+    def is_within_word(position: int) -> bool:
+        return 0 < position < len(text) and _SPACES.isdisjoint(text[position - 1 : position + 1])
+
+    kept = bytearray()
+    cuts = [0, *(edge for span in removed for edge in (span["start"], span["end"])), len(text)]
+    for start, end in zip(cuts[::2], cuts[1::2]):
+        while start < end and is_within_word(start):
+            start += 1
+        while start < end and is_within_word(end):
+            end -= 1
+        if start < end:
+            would_join = kept and _SPACES.isdisjoint([kept[-1], text[start]])
+            kept += b" " + text[start:end] if would_join else text[start:end]
+    return kept.decode(errors="ignore")

@@ -83,9 +83,15 @@ def test_exactly_the_repeated_windows_are_removed(spark, operator, split, sizes)
         assert row["row"] == row["a.b"] == "mine"
 
 
-def test_kept_text_loses_cut_characters_but_keeps_its_layout(spark):
+def test_a_cut_neither_splits_nor_joins_words(spark):
+    texts = ["one two three four", "gone two three fourth\tend", "a two three b", "c  d"]
+    cut = remove_repeated_bytes(documents(spark, enumerate(texts)), 8)
+    assert rows(cut, "doc_id", "kept_text") == [*enumerate([texts[0], "\tend", "a b", "c  d"])]
+
+
+def test_kept_text_loses_cut_words_but_keeps_its_layout(spark):
     cut = remove_repeated_bytes(documents(spark, [(1, "àbcdé"), (2, "Ġbcdè!")]), 4)
-    assert rows(cut, "kept_text", "hex(kept_bytes)")[0] == ("!", "C4A821")
+    assert rows(cut, "kept_text", "hex(kept_bytes)")[0] == ("", "C4A821")
     spaced = documents(spark, [(1, "b c"), (2, " a\n\nb  c d\te ")])
     assert rows(remove_repeated_passages(spaced, 2), "n_words", "kept_text") == [
         (2, "b c"),
