@@ -5,7 +5,8 @@
 The corpus folder holds `documents.parquet` and `labels.parquet`, from which the two classifiers
 learn. Each stage takes all that the stage before has kept, and no rows in give no rows out. All but
 the last keep the documents' columns, whatever their names. A null text counts as empty: it has no
-language, and so goes in the second stage at the latest. Repeated rows become one in the third.
+language, and so goes in the second stage at the latest. Repeated rows become one in the third. A
+very long text goes through every stage whole, and is packed in many pieces.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from tallyhouse.llm.suffix_arrays import remove_repeated_bytes
 from tallyhouse.session import build_session, scratch_folder
 from tallyhouse.sinks.folders import Folder
 
+_ORIGIN_NOTE = "_origin.json"
+"""Marks a stage as finished, and says what it was made from."""
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject; without any labels that is all."""
@@ -46,8 +50,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what earlier documents have too, and drop the documents that this leaves empty."""
-    cut = remove_repeated_bytes(_wrapped(docs)).where("kept_text != '' OR size(removed) = 0")
+    """Cut out, in whole words, what earlier documents have too; drop those left without a word."""
+    is_left = r"size(removed) = 0 OR kept_text RLIKE r'\S'"
+    cut = remove_repeated_bytes(_wrapped(docs)).where(is_left)
     kept = F.col("kept_text")
     return _unwrapped(cut, docs, text=kept, n_chars=F.length(kept).cast("long"))
 
@@ -72,22 +77,35 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage is written to a folder of its name under `output`, by default in scratch space. A
     second run with the same `output` resumes after the last finished stage. It leaves the folder of
-    a stage that was cut short as it is, and takes a new one: `packing-2` after `packing`.
+    a stage that was cut short as it is, and takes a new one: `packing-2` after `packing`. A stage
+    that was made from other input files, or by other stages, is refused.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir)
+    origin = {"files": _input_digest(spark, sf_dir), "tokenizer": BYTE_TOKENIZER, "stages": []}
     for name, stage in STAGES:
+        origin["stages"].append(name)
         folder = _stage_folder(spark, f"{output}/{name}")
-        if not folder.has("_SUCCESS"):
+        if not folder.has(_ORIGIN_NOTE):
             stage(spark, docs, sf_dir).write.parquet(folder.path)
+            folder.write_note(_ORIGIN_NOTE, origin)
+        elif folder.read_note(_ORIGIN_NOTE) != origin:
+            raise ValueError(f"{folder.path} comes from another input; choose a new output folder")
         docs = spark.read.parquet(folder.path)
     return docs
 
 
+def _input_digest(spark: SparkSession, corpus: str) -> int:
+    """A hash of the name, size and time of every input file; none of them is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([f"{corpus}/{table}.parquet" for table in ("documents", "labels")])
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def _stage_folder(spark: SparkSession, path: str) -> Folder:
     """The folder of the attempt that finished the stage, or else the first unused one."""
     attempts = (Folder(spark, p) for p in chain([path], (f"{path}-{n}" for n in count(2))))
-    return next(folder for folder in attempts if folder.has("_SUCCESS") or not folder.has("."))
+    return next(folder for folder in attempts if folder.has(_ORIGIN_NOTE) or not folder.has("."))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
