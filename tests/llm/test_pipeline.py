@@ -10,14 +10,15 @@ from tallyhouse.llm.queries import BYTE_TOKENIZER
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows
 
-COPY, NEAR_COPY, QUOTING, EXCERPT, FOREIGN = range(200, 205)
+COPY, NEAR_COPY, QUOTING, EXCERPT, FOREIGN, LONG = range(200, 206)
 
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     texts = {n: prose(n, 150) if n % 4 else prose(n, 150).upper() for n in range(80)}
     texts[COPY], texts[NEAR_COPY], texts[EXCERPT] = texts[1], texts[2] + " kato", texts[5][:600]
-    texts[QUOTING] = f"{prose('own', 100)}?{texts[3][:400]}"
+    texts[QUOTING] = f"{prose('own', 100)} glued{texts[3][:400]}on end"
+    texts[LONG] = prose("long", 60_000)
     texts[FOREIGN] = prose("foreign", 150, ("яз", "ык", "не", "ве", "ст"))
     listed = [*texts.items(), (6, texts[6]), (None, prose("no id", 150)), (300, None), (301, "")]
     docs = documents(spark, listed).selectExpr(
@@ -39,9 +40,10 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, corpus, tmp_pat
 
     clean = [n for n in range(80) if n % 4]
     good, known, distinct, cut = ([n for (n,) in rows(stage, "doc_id")] for stage in kept)
-    assert set(good) - {300, 301} == {None, *clean, COPY, NEAR_COPY, QUOTING, EXCERPT, FOREIGN}
-    assert set(known) == {None, *clean, COPY, NEAR_COPY, QUOTING, EXCERPT}
-    assert (distinct, cut) == ([*clean, QUOTING, EXCERPT], [*clean, QUOTING])
+    assert set(good) - {300, 301} == {*known, FOREIGN}
+    assert set(known) == {None, *clean, COPY, NEAR_COPY, QUOTING, EXCERPT, LONG}
+    assert (distinct, cut) == ([*clean, QUOTING, EXCERPT, LONG], [*clean, QUOTING, LONG])
+    assert rows(kept[-1].where(f"doc_id = {LONG}"), "text") == [(texts[LONG],)]
     assert set(rows(kept[-1], "n_chars = length(text)", "score", "removed")) == {
         (True, "mine", "mine")
     }
@@ -49,7 +51,7 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, corpus, tmp_pat
     own = rows(pieces.where(f"doc_id = {QUOTING}"), "start", "ids")
     ids = np.frombuffer(b"".join(part for _, part in own), "<i4")[:-1]
     (decoded,) = Tokenizer.load(BYTE_TOKENIZER).decode(pa.array([ids])).to_pylist()
-    assert decoded.decode() == f"{prose('own', 100)}?"
+    assert decoded.decode() == f"{prose('own', 100)}  end"
 
     failing = [(name, lambda *_: 1 / 0) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", failing)
@@ -68,10 +70,23 @@ def test_a_stage_that_failed_is_run_again_in_a_new_folder(spark, corpus, tmp_pat
     assert sorted(path.name for path in tmp_path.iterdir()) == ["only", "only-2"]
 
 
+def test_stages_of_another_or_a_changed_corpus_are_refused(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda _, docs, __: docs)])
+    other, output = str(tmp_path / "other"), str(tmp_path / "output")
+    for table in ("documents", "labels"):
+        spark.range(3).write.parquet(f"{other}/{table}.parquet")
+    assert corpus_pipeline.run(spark, other, output).count() == 3
+    spark.range(1).write.parquet(f"{other}/labels.parquet", "append")
+    for folder in (corpus[0], other):
+        with pytest.raises(ValueError, match="another input"):
+            corpus_pipeline.run(spark, folder, output)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_no_rows_and_rows_without_content(spark, corpus, name, stage):
     folder, _ = corpus
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert stage(spark, docs.where("false"), folder).collect() == []
     blank = rows(stage(spark, docs.where("doc_id >= 300"), folder), "doc_id")
-    assert name == "quality" or blank == ([] if name == "language" else [(300,), (301,)])
+    # These quality rules have learned only to reject capitals, so they pass an empty text.
+    assert blank == ([] if name == "language" else [(300,), (301,)])
