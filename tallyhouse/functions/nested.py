@@ -4,14 +4,20 @@ A path is a series of member names and list indexes. A missing path, JSON null a
 another shape than asked for all give null.
 
 No content passes through `variant`, only shapes do. Spark 4.1 decodes a variant's strings in the
-JVM's default charset, which ruins accented text on Java 17 without a UTF-8 locale.
+JVM's default charset, which ruins accented text on Java 17 without a UTF-8 locale. Its other JSON
+readers pass fractions and exponents through a double, which invents digits from the 17th on. So
+such numbers are shielded first: they go through the reader as marked strings.
 """
 
 from __future__ import annotations
 
 from tallyhouse.functions.sql import literal
 
-_JAVA_DOUBLE = r"^-?\d\.\d+E(-1?\d|1?\d|2[0-7])$"
+_MARK = "\ufdd0"
+"""A code point that Unicode reserves for a program's internal use."""
+_SAFE_TOKENS = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+'
+_NUMBER_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*:)"
+_SPELLABLE = rf"^{_MARK}-?[\d.]++(?:[eE][+-]?0*\d{{1,4}})?\z"
 
 
 def _step(segment: str | int) -> str:
@@ -40,55 +46,84 @@ def valid_json(text: str) -> str:
     return f"if({parses} AND {is_single_value(text)}, {text}, NULL)"
 
 
-def _in_digits(text: str, json: str) -> str:
-    """Spark prints a large or tiny fraction as `1.2E7`; spell it out, unless it was a string."""
-    exact = ", ".join(f"string(try_cast({text} AS decimal(38, {scale})))" for scale in (37, 10))
-    digits = rf"regexp_replace(coalesce({exact}), r'(?<=\d)0+$', '')"
-    was_string = f"""contains({json}, concat('"', {text}, '"'))"""
-    return f"if({text} RLIKE {literal(_JAVA_DOUBLE)} AND NOT {was_string}, {digits}, {text})"
+def shielded(json: str) -> str:
+    """The JSON text with each number that has a fraction or an exponent as a marked string."""
+    next_number, marked = rf"\G({_SAFE_TOKENS})({_NUMBER_VALUE})", f'$1"{_MARK}$2"'
+    return f"regexp_replace({json}, {literal(next_number)}, {literal(marked)})"
 
 
-def with_digits(members: str, json: str) -> str:
-    """A map of texts that was read from `json`, with every number in plain digits."""
-    return f"transform_values({members}, (_, _text) -> {_in_digits('_text', json)})"
+def has_shield(text: str) -> str:
+    return f"contains({text}, '{_MARK}')"
 
 
-def json_at(json: str, *path: str | int) -> str:
-    """The value as JSON text. A string keeps its quotes, as it does below any wildcard."""
+def unshielded_json(json: str) -> str:
+    """Shielded JSON text with its numbers as they were written."""
+    return f"""regexp_replace({json}, '"{_MARK}([-+.0-9eE]+)"', '$1')"""
+
+
+def unshielded(text: str) -> str:
+    """A value that was read as text from shielded JSON, with a number in plain digits.
+
+    An exponent of five digits or more stays as written; spelling it out could exhaust the memory.
+    """
+    return f"""CASE WHEN NOT {has_shield(text)} THEN {text}
+        WHEN {text} RLIKE {literal(_SPELLABLE)} THEN {_plain_digits(text)}
+        ELSE regexp_replace({unshielded_json(text)}, r'^{_MARK}(?=-?\\d)', '') END"""
+
+
+def _plain_digits(number: str) -> str:
+    """Move the decimal point by the exponent, in the text itself, so no size limits the result."""
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)', 1) AS int), 0)"
+    point = f"length(regexp_extract({number}, '[0-9]+', 0)) + {exponent}"
+    digits = f"regexp_replace({number}, '[eE].*|[^0-9]', '')"
+    padded = f"repeat('0', 1 - _point) || {digits} || repeat('0', _point)"
+    pointed = f"overlay({padded}, '.', greatest(_point, 1) + 1, 0)"
+    placed = f"transform(array({point}), _point -> {pointed})"
+    sign = f"if(substr({number}, 2, 1) = '-', '-', '')"
+    return rf"{sign} || regexp_replace({placed}[0], r'^0+(?=\d)|(?<=\d)0++$', '')"
+
+
+def with_digits(members: str) -> str:
+    """A map of texts that was read from shielded JSON, with every number in plain digits."""
+    return f"transform_values({members}, (_, _text) -> {unshielded('_text')})"
+
+
+def _each_in_digits(texts: str) -> str:
+    return f"transform({texts}, _text -> {unshielded('_text')})"
+
+
+def _json_at(json: str, *path: str | int) -> str:
     steps = "$[*].value" + "".join(map(_step, path))
     return f"get_json_object({_wrapped(json)}, {literal(steps)})"
 
 
+def json_at(json: str, *path: str | int) -> str:
+    """The value as JSON text. A string keeps its quotes, as it does below any wildcard."""
+    return unshielded_json(_json_at(shielded(json), *path))
+
+
 def text_at(json: str, *path: str | int) -> str:
     """A string as it is, a number as its digits, a list or an object as JSON text."""
     if isinstance(path[-1], int):
         return f"get({texts_at(json, *path[:-1])}, {path[-1]})"
-    found = f"get_json_object({json}, {literal('$' + ''.join(map(_step, path)))})"
-    return f"{_each_in_digits(f'array({found})', json)}[0]"
+    found = f"get_json_object({shielded(json)}, {literal('$' + ''.join(map(_step, path)))})"
+    return f"{_each_in_digits(f'array({found})')}[0]"
 
 
 def texts_at(json: str, *path: str | int) -> str:
     """The elements of a list, each as `text_at` gives it."""
-    return _each_in_digits(_elements(json, *path), json)
-
-
-def _elements(json: str, *path: str | int) -> str:
-    return f"from_json({json_at(json, *path)}, 'array<string>')"
-
-
-def _each_in_digits(texts: str, json: str) -> str:
-    return f"transform({texts}, _text -> {_in_digits('_text', json)})"
+    return _each_in_digits(f"from_json({_json_at(shielded(json), *path)}, 'array<string>')")
 
 
 def members_of(json: str) -> str:
     """The members of an object in their written order, each as `text_at` gives it."""
-    return with_digits(f"from_json({json}, 'map<string, string>')", json)
+    return with_digits(f"from_json({shielded(json)}, 'map<string, string>')")
 
 
 def objects_at(json: str, *path: str | int) -> str:
     """The elements of a list as JSON text, with null for those that are not objects."""
-    shapes = f"from_json({json_at(json, *path)}, 'array<variant>')"
-    return _only_objects(_elements(json, *path), shapes)
+    shapes = f"from_json({_json_at(json, *path)}, 'array<variant>')"
+    return _only_objects(texts_at(json, *path), shapes)
 
 
 def member_objects(json: str, members: str) -> str:

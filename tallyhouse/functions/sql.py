@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
+from pyspark.sql.types import ArrayType, DataType, StructType
+
 Value = str | int | float | bool | date | datetime | None
 
 
@@ -12,6 +14,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def type_name(kind: DataType) -> str:
+    """A type as SQL spells it, whatever the names of its fields, and with nulls allowed."""
+    if isinstance(kind, StructType):
+        return f"struct<{', '.join(f'{quoted(f.name)}: {type_name(f.dataType)}' for f in kind)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{type_name(kind.elementType)}>"
+    return kind.simpleString()
+
+
 def literal(value: Value) -> str:
     if value is None:
         return "NULL"

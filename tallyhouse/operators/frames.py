@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.nested import is_single_value, json_text, with_digits
-from tallyhouse.functions.sql import Value, literal, quoted, struct_of
+from tallyhouse.functions.nested import is_single_value, json_text, shielded, with_digits
+from tallyhouse.functions.sql import Value, literal, quoted, struct_of, type_name
 from tallyhouse.functions.text import null_if
 
 
@@ -42,12 +43,33 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, _aliased(measures)))
 
 
+def column_types(rows: DataFrame, without: Collection[str | None] = ()) -> dict[str, str]:
+    return {c.name: type_name(c.dataType) for c in rows.schema if c.name not in without}
+
+
+def observed(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
+    """The rows, and a function for aggregates of them that their next write gathers on its way."""
+    observation = Observation()
+
+    def results() -> dict[str, Any]:
+        # Spark drops the observer from a plan that it knows to be empty.
+        is_dropped = observation._jo.getRow().length() == 0
+        return dict.fromkeys(metrics) if is_dropped else observation.get
+
+    return rows.observe(observation, *map(F.expr, _aliased(metrics))), results
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, Value]]) -> DataFrame:
     """A few rows known when the plan is built; needs no Python worker, unlike `createDataFrame`."""
     structs = (struct_of({name: literal(value) for name, value in row.items()}) for row in rows)
     return spark.sql(f"SELECT inline(array({', '.join(structs)}))")
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    nulls = {c.name: f"cast(NULL AS {type_name(c.dataType)})" for c in T.StructType.fromDDL(schema)}
+    return project(spark.range(0, 0, 1, 1), **nulls)
+
+
 def as_text(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn all columns but `keep` into text: nested values become JSON, nulls stay null."""
     nested = (T.StructType, T.ArrayType, T.MapType)
@@ -74,14 +96,14 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     Where that is not a valid object, both columns are null.
     """
     # Spark stops reading after the first JSON value; the member behind it exposes trailing junk.
-    single = f"if({is_single_value(text)}, {text}, NULL)"
+    single = f"if({is_single_value(text)}, {shielded(text)}, NULL)"
     wrapped = f"""concat('{{"value":', {single}, ',"complete":true}}')"""
     schema = literal("value map<string, string>, complete boolean, fault string")
     options = (
         "map('columnNameOfCorruptRecord', 'fault',"
         " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     )
-    members = with_digits("if(_read.complete AND _read.fault IS NULL, _read.value, NULL)", text)
+    members = with_digits("if(_read.complete AND _read.fault IS NULL, _read.value, NULL)")
     parsed = f"transform(array(from_json({wrapped}, {schema}, {options})), _read -> {members})"
     # Filters are not pushed through a generator, so each text is parsed exactly once.
     with_members = project(rows, "*", **{name: f"explode_outer({parsed})"})

@@ -1,5 +1,7 @@
+import json
 import random
 from datetime import date, datetime
+from decimal import Decimal
 from urllib.parse import parse_qs
 
 import pytest
@@ -172,3 +174,34 @@ def test_text_form_keeps_nulls_and_placeholders_become_null(spark):
     assert tuple(as_text(values).first()) == ("1", None, '[{"id":null},null]')
     dirty = spark.sql("SELECT 'None' a, 'none' b, '' c, array('None') d")
     assert tuple(without_placeholders(dirty).first()) == (None, "none", "", ["None"])
+
+
+def test_json_numbers_keep_every_digit_at_any_depth(spark):
+    draw = random.Random(3)
+    written = ["120210000000000123.0", "1e30", "-2.50E-3", "0.0", "10e-1", "1E+400"]
+    written.append("9" * 60 + ".5")
+    for _ in range(200):
+        fraction = draw.choice(["", f".{draw.randrange(10**20):020}"])
+        written.append(f"{draw.randint(-(10**22), 10**22)}{fraction}e{draw.randint(-50, 50)}")
+    expected = {}
+    for number in written:
+        whole, _, fraction = f"{Decimal(number):f}".partition(".")
+        body = f'{{"s": "\\" 1.50 {number}", "n": {number}, "o": {{"l": [7, {number}]}}}}'
+        expected[body] = [f'" 1.50 {number}', *[f"{whole}.{fraction.rstrip('0') or 0}"] * 3, number]
+    inner = f"{nested.members_of('x')}['o']"
+    readings = (
+        *(nested.text_at("x", name) for name in "sn"),
+        f"{nested.members_of('x')}['n']",
+        nested.text_at(inner, "l", 1),
+        nested.json_at(inner, "l", 1),
+    )
+    check(spark, f"array({', '.join(readings)})", expected)
+
+
+def test_shielding_numbers_mends_no_broken_json_and_copes_with_huge_values(spark):
+    broken = ['{1.5: 2}', '{"a": 01.5}', '{"a": 1.}', '{"a": 1e}', '{"a": -.5}', '{"a": 1.5.5}']
+    long = json.dumps({"text": 'é\\"' * 100_000, "list": list(range(50_000))})
+    long = long.replace("}", ', "a": 1e99999}')
+    parsed = with_json_object(frame_of(spark, [*broken, long]), "x", "members").orderBy("n")
+    found = [tuple(row) for row in parsed.selectExpr("members IS NULL", "members['a']").collect()]
+    assert found == [(True, None)] * len(broken) + [(False, "1e99999")]
