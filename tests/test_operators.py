@@ -7,11 +7,12 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.changes import count_changes
 from tallyhouse.operators.graphs import connected_components, tree_roots
 from tallyhouse.operators.joins import lookup, lookup_valid_at
 from tallyhouse.operators.merge import first_rows, last_rows
-from tallyhouse.operators.ordered import in_batches, with_earlier_max
+from tallyhouse.operators.ordered import in_batches, with_earlier_max, with_position
 from tallyhouse.session import (
     apply_defaults,
     freeing_steps,
@@ -188,3 +189,38 @@ def test_tasks_run_together_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_rows_are_numbered_across_slices(spark):
+    numbered = with_position(spark.range(0, 3000, 3, 5).selectExpr("-id AS n"), ["n"], "place")
+    assert rows(numbered, "place", "n") == list(enumerate(range(-2997, 1, 3)))
+
+
+@pytest.mark.parametrize("count", [10, 5000])
+def test_binned_periods_give_the_rows_of_a_plain_range_join(spark, count):
+    draw, periods = random.Random(count), []
+    for number in range(count):
+        start = 24 * number + draw.choice([0, 0, 17, -30])
+        periods.append(("many", start, start + draw.choice([24] * 6 + [5, 90, 0, -24]), number))
+    periods += [("many", -(10**7), 50, -1), ("many", 24 * count - 99, 6 * 10**7, -2)]
+    periods += [("many", None, 99, -3), ("many", 0, None, -4)]
+    periods += [("few", 0, 99, -5), (None, 0, 99, -6)]
+    hour = "TIMESTAMP_NTZ'2012-01-01' + make_dt_interval(0, {0}) AS {0}".format
+    periods = spark.createDataFrame(periods, "k string, from_at int, until_at int, period int")
+    periods = periods.selectExpr("k", "period", hour("from_at"), hour("until_at"))
+    keys = "explode(array('many', 'few', 'none', NULL)) AS k"
+    facts = spark.range(-2000, 24 * count + 2000, 11).selectExpr(keys, hour("id"))
+    valid = "from_at <= id AND id < until_at"
+    expected = lookup(facts, periods, "k", where=valid).drop("from_at", "until_at")
+    assert rows(lookup_valid_at(facts, periods, "k", "id")) == rows(expected)
+
+
+def test_a_bin_holds_few_periods_however_many_a_key_has(spark, monkeypatch):
+    joined, join = [], joins.lookup
+    monkeypatch.setattr(joins, "lookup", lambda *a, **k: joined.append(a[1]) or join(*a, **k))
+    day = "DATE'2012-01-01' + int(id)"
+    ends = (f"{day} AS from_at", f"if(id = 4999, DATE'9999-12-31', {day} + 1) AS until_at")
+    periods = spark.range(5000).selectExpr("'VND' AS k", *ends)
+    lookup_valid_at(spark.range(1).selectExpr("'VND' AS k", f"{day} AS day"), periods, "k", "day")
+    ((fullest, total),) = rows(joined[-1].groupBy("_bin").count(), "max(count)", "sum(count)")
+    assert fullest <= 6 and total < 10_000
