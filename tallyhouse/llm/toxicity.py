@@ -181,7 +181,8 @@ def _distinct_examples(sample: DataFrame, categories: int) -> DataFrame:
 def _telling_terms(examples: DataFrame, categories: int) -> list[str]:
     """All terms of at least two examples that are clearly over-represented in some category.
 
-    The likelihood ratio judges that; a normal approximation takes rare terms far too seriously.
+    A term must double the category's odds, which common words never do, and pass a likelihood-ratio
+    test, which unlike a normal approximation is not fooled by rare ones.
     """
     tallies = {"total": "count(*)"} | {f"n{c}": f"count_if(labels[{c}])" for c in range(categories)}
     total, *positives = aggregate(examples, [], **tallies).first()
@@ -190,7 +191,7 @@ def _telling_terms(examples: DataFrame, categories: int) -> list[str]:
         share = (count + 0.5) / (total + 1)
         sides = ((f"n{category}", share), (f"(total - n{category})", 1 - share))
         ratio = " + ".join(f"{n} * ln(greatest({n}, 1) / (total * {p!r}D))" for n, p in sides)
-        tests.append(f"n{category} > total * {share!r}D AND 2 * ({ratio}) > 9")
+        tests.append(f"n{category} > total * {2 * share / (1 + share)!r}D AND 2 * ({ratio}) > 9")
     listed = project(examples, "labels", term="explode(terms)")
     telling = aggregate(listed, ["term"], **tallies).where(f"total > 1 AND ({' OR '.join(tests)})")
     return sorted(row.term for row in telling.select("term").collect())
