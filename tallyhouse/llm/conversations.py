@@ -124,7 +124,7 @@ def _with_faults(parts: DataFrame) -> DataFrame:
 
 
 def _ends(layers: DataFrame, most: int, per_search: int, folder: str) -> DataFrame:
-    """The `entry` and `exit` of each layer on the best path; a conversation has at `most` layers."""
+    """The `entry` and `exit` of each layer on the best path; each path has at `most` layers."""
     joined = aggregate(
         layers,
         ["conv_id", f"part div {per_search} AS group"],

@@ -13,7 +13,8 @@ def faults_of(rows):
     seen, faults = set(), []
     for _, role, text in rows:
         mark = text.strip(" \t\n\v\f\r")[-1:]
-        found = {"blank": not mark, "duplicate": (role, text) in seen, "truncated": mark not in ".!?"}
+        is_cut = mark not in ".!?"
+        found = {"blank": not mark, "duplicate": (role, text) in seen, "truncated": is_cut}
         faults.append(next((name for name, is_so in found.items() if is_so), None))
         seen.add((role, text))
     return faults

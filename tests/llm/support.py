@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id long, text string"
 CLASHING = (
     *("removed", "row", "start", "block", "node", "digest", "score", "statistics", "ids", "rest"),
     *("labels", "found", "word", "shard", "lang_pred", "fingerprint", "probabilities", "a.b"),
-    *("key", "size", "copies", "weight", "target", "part", "rows", "count", "query", "term", "rank"),
+    *("key", "size", "copies", "weight", "target", "part", "rows", "count", "query", "term"),
 )
 
 

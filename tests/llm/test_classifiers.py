@@ -163,7 +163,8 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
 
 
 def test_abuse_is_found_amid_much_harmless_text(spark, data_dir):
-    docs, labels = (queries.read_table(spark, data_dir / "sf0.1", t) for t in ("documents", "labels"))
+    folder = str(data_dir / "sf0.1")
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     chain = train_toxicity_chain(docs, labels.where("doc_id % 4 != 1"), seed_words=SEED_WORDS)
     unseen = rows(docs.join(labels.where("doc_id % 4 = 1"), "doc_id"), "toxic", "text")
     clean, draw = [text for toxic, text in unseen if not toxic], random.Random(8)
@@ -173,7 +174,8 @@ def test_abuse_is_found_amid_much_harmless_text(spark, data_dir):
         for added in (0, 5, 20)
         for toxic, text in chosen
     ]
-    scored = score_toxicity(spark.createDataFrame(mixed, "added int, toxic int, text string"), chain)
+    texts = spark.createDataFrame(mixed, "added int, toxic int, text string")
+    scored = score_toxicity(texts, chain)
     flagged = {row[:2]: row[2] for row in rows(scored.groupBy("added", "toxic").avg("predicted"))}
     for added in (0, 5, 20):
         assert flagged[added, 1] >= flagged[0, 1] - 0.05 >= 0.8

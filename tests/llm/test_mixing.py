@@ -73,7 +73,8 @@ def test_only_the_rows_and_the_seed_decide(spark):
     docs = documents(spark, awkward_corpus(), SOURCED)
     weights = weighed(spark, {"hot": 1.0, "web": 1.0})
     first = rows(plan_mix(docs, weights, 0.2), "doc_id", "taken")
-    assert rows(plan_mix(docs.repartition(5), weights, 0.2, range_rows=2), "doc_id", "taken") == first
+    finely_cut = plan_mix(docs.repartition(5), weights, 0.2, range_rows=2)
+    assert rows(finely_cut, "doc_id", "taken") == first
     assert rows(plan_mix(docs, weights, 0.2, seed=1), "doc_id", "taken") != first
 
 
