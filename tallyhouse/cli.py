@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.models import return_risk, spend_forecast
 from tallyhouse.plans import (
+    ad_details,
     ad_hoc,
     daily_runs,
     database_sync,
     deliveries,
     incremental,
+    load_runs,
+    paged_listings,
     refresh,
     replays,
     worklists,
@@ -31,6 +34,7 @@ from tallyhouse.plans.analyses import (
     channels,
     expenses,
     fulfilment,
+    ledger,
     products,
     quality,
     references,
@@ -41,12 +45,13 @@ from tallyhouse.plans.loads import declared
 from tallyhouse.plans.reports import daily, directories, publishing, sales, spend
 from tallyhouse.session import build_session
 from tallyhouse.settings import Settings
-from tallyhouse.streaming import ads, orders, sheets
+from tallyhouse.streaming import ads, files, orders, sheets, tables
 from tallyhouse.streaming.follow import Pace
 
 JOBS: Sequence[Callable[..., DataFrame]] = (
     refresh.warehouse_refresh,
     daily_runs.daily_run,
+    load_runs.run_loads,
     *(step.job for step in refresh.STEPS),
     declared.sheet_mapping_table,
     declared.keyed_sheet_tables,
@@ -55,6 +60,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     incremental.refresh_social_insights,
     incremental.restate_social_insights,
     incremental.refresh_search_insights,
+    ad_details.refresh_ad_details,
+    tables.stream_golden_table,
     orders.stream_orders,
     orders.stream_daily_sales,
     ads.stream_account_spend,
@@ -87,6 +94,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     fulfilment.order_status_transitions,
     fulfilment.order_tag_summary,
     channels.source_tree_roots,
+    ledger.source_owner_ledger,
     buyers.buyer_identity_groups,
     buyers.buyer_cohort_retention,
     buyers.approx_distinct_buyers,
@@ -110,7 +118,13 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     deliveries.outline_sheet_pages,
     deliveries.land_page_files,
     deliveries.ingest_page_files,
+    files.take_new_files,
+    paged_listings.listing_page_gaps,
+    paged_listings.guarded_removals,
     replays.replay_daily_runs,
+    replays.replay_load_runs,
+    replays.replay_ad_details,
+    replays.replay_declarations,
     replays.replay_order_polls,
     replays.replay_order_backfill,
     replays.replay_social_refresh,
@@ -140,7 +154,7 @@ OPTION_TYPES: dict[str, tuple[Callable[[str], Any], str]] = {
     **dict.fromkeys(("start", "end"), (utc_time, "TIME")),
     **dict.fromkeys(("days", "scored_days", "top", "zone_hours", "key_length"), (int, "N")),
     **dict.fromkeys(("jobs", "columns", "key", "feeds"), (comma_list, "A,B")),
-    **dict.fromkeys(("mapping", "tables", "properties"), (json_file, "JSON_FILE")),
+    **dict.fromkeys(("mapping", "tables", "changes", "properties"), (json_file, "JSON_FILE")),
     "period_start": (date.fromisoformat, "DAY"),
     "parameters": (json.loads, "JSON"),
     "pace": (lambda interval: Pace(every=interval), "INTERVAL"),

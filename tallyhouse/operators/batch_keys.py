@@ -1,53 +1,109 @@
-"""Telling the stored rows that a batch touches from those that it spares."""
+"""What one narrow pass tells about the keys of a batch, before anything is merged."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import quoted
+from tallyhouse.functions.times import week_start
 from tallyhouse.operators.frames import aggregate
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merge import SEQ
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_HASHED_ROW = 64
+_OWNER_GROUPS = 1024
+_ID_DIGITS = 20
+_SHARES = ", ".join(f"{step / 128}D" for step in range(128))
+
+IdRanges = dict[str, list[str]]
+"""The least and the greatest id, by group of owners."""
 
 
 class BatchKeys:
     """The keys of a batch of records. They are measured, and broadcast only if they are small.
 
-    The same pass finds `parts`, the distinct pairs of the expressions `bucket` and `value`, and the
-    range of each text key per bucket. Null key values match each other.
+    A key's last column is its id, and those before it, such as the shop, own the id. With a `day`
+    column the pass returns one row per week and group of owners, otherwise a single row. Null key
+    values match each other.
     """
 
-    def __init__(self, records: DataFrame, key: Sequence[str], bucket: str, value: str) -> None:
-        columns = list(map(quoted, key))
-        texts = [quoted(name) for name, kind in records.dtypes if name in key and kind == "string"]
-        joined = ", ".join(f"string({column})" for column in columns)
-        ranges = ", ".join(f"array(hex(min({text})), hex(max({text})))" for text in texts)
-        buckets = aggregate(
-            records,
-            [f"{bucket} AS _bucket"],
-            values=f"collect_set(array({value}))",
-            size=f"sum(octet_length(concat_ws('', {joined})) + {_BYTES_PER_HASHED_ROW})",
-            ranges=f"array({ranges})",
-        ).collect()
-        self.parts = {(row[0], value) for row in buckets for (value,) in row["values"]}
-        within = (" AND ".join(["true", *map(_between, texts, row["ranges"])]) for row in buckets)
-        self._in_range = " OR ".join(["false", *within])
-        keys = records.select(*columns)
-        is_small = sum(row["size"] for row in buckets) <= MAX_BROADCAST_BYTES
-        self._key, self._keys = key, keys.hint("broadcast") if is_small else keys.distinct()
+    def __init__(self, records: DataFrame, key: Sequence[str], day: str | None = None) -> None:
+        kinds = dict(records.dtypes)
+        self.seq = f"{SEQ}.seq" if kinds[SEQ].startswith("struct") else SEQ
+        self._records, self._key = records, key
+        self._texts = [quoted(name) for name in key if kinds[name] == "string"]
+        *owners, last = columns = [f"string({quoted(name)})" for name in key]
+        joined = f"concat_ws(' ', {', '.join(columns)})"
+        ends = ", ".join(f"array(hex(min({text})), hex(max({text})))" for text in self._texts)
+        measures = {
+            "rows": "count(*)",
+            "size": f"sum(octet_length({joined}) + {_BYTES_PER_HASHED_ROW})",
+            "ends": f"array({ends})",
+        }
+        groups = []
+        if day:
+            groups.append(f"{week_start(day)} AS week")
+            measures["days"] = f"collect_set(coalesce(string({day}), ''))"
+        else:
+            measures["keys"] = f"approx_count_distinct({joined})"
+            measures["seqs"] = f"percentile_approx({self.seq}, array({_SHARES}), 1000)"
+        if day and day not in key:
+            groups.append(f"pmod(xxhash64({', '.join(owners) or 0}), {_OWNER_GROUPS}) AS owners")
+            # Padding makes numbers of different lengths sort as numbers.
+            padded = f"lpad(coalesce(make_valid_utf8({last}), ''), {_ID_DIGITS}, '0')"
+            measures["ids"] = f"array(min({padded}), max({padded}))"
+        self._found = [row for row in aggregate(records, groups, **measures).collect() if row.rows]
 
-    def touched(self, stored: DataFrame) -> DataFrame:
-        """The rows with a key of the batch; the ranges let the scan skip other files."""
-        return lookup(stored.where(self._in_range), self._keys, self._key, "semi", nulls_match=True)
+    @property
+    def count(self) -> int:
+        return sum(row.rows for row in self._found)
+
+    @property
+    def distinct_count(self) -> int:
+        """An estimate, for a batch without days."""
+        return sum(row["keys"] for row in self._found)
 
-    def spared(self, stored: DataFrame) -> DataFrame:
-        return lookup(stored, self._keys, self._key, "anti", nulls_match=True)
+    @property
+    def seq_quantiles(self) -> list[int]:
+        """Landing orders, from the least on, that cut a batch without days into equal shares."""
+        return [seq for row in self._found for seq in row.seqs]
 
+    @property
+    def days(self) -> set[str | None]:
+        return {day or None for row in self._found for day in row.days}
 
-def _between(text: str, ends: Sequence[str | None]) -> str:
-    low, high = (f"string(X'{end or ''}')" for end in ends)
-    return f"({text} IS NULL OR {text} >= {low} AND {text} <= {high})"
+    @property
+    def rows_of_busiest_day(self) -> float:
+        """An estimate that spreads each week's records evenly over its days."""
+        rows: Counter[str] = Counter()
+        for row in self._found:
+            rows.update(dict.fromkeys(row.days, row.rows / len(row.days)))
+        return max(rows.values(), default=0)
+
+    def id_ranges(
+        self,
+        is_chosen: Callable[[str | None], bool] = lambda day: True,
+        widening: IdRanges | None = None,
+    ) -> IdRanges:
+        """The ranges of the ids in the weeks of the chosen days, together with earlier ranges."""
+        ranges = dict(widening or {})
+        for row in self._found:
+            if any(is_chosen(day or None) for day in row.days):
+                ends = row.ids + ranges.get(str(row.owners), [])
+                ranges[str(row.owners)] = [min(ends), max(ends)]
+        return ranges
+
+    def touched(self, stored: DataFrame) -> DataFrame:
+        """The rows with a key of the batch; the range of each text lets the scan skip files."""
+        for place, text in enumerate(self._texts):
+            ends = [end for row in self._found for end in row.ends[place] if end is not None]
+            low, high = (f"string(X'{pick(ends, default='')}')" for pick in (min, max))
+            stored = stored.where(f"{text} IS NULL OR {text} >= {low} AND {text} <= {high}")
+        keys = self._records.selectExpr(*map(quoted, self._key))
+        is_small = sum(row.size for row in self._found) <= MAX_BROADCAST_BYTES
+        keys = keys.hint("broadcast") if is_small else keys.distinct()
+        return lookup(stored, keys, self._key, "semi", nulls_match=True)

@@ -29,15 +29,16 @@ def count_changes(records: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Records have the key, `SEQ`, their time in `CHANGED_AT` and value columns; equal ones count
     once. The result has one row per key with its final values, `change_count` and the time of the
-    last change, or else of the insert.
+    last change, or else of the insert. Such a row may stand in for the records that it sums up.
     """
-    values = [name for name in records.columns if name not in (*key, SEQ, CHANGED_AT)]
+    values = [n for n in records.columns if n not in (*key, SEQ, CHANGED_AT, "change_count")]
+    so_far = "coalesce(max(change_count), 0)" if "change_count" in records.columns else "0"
     is_first = f"previous_{SEQ} IS NULL"
     differs = " OR ".join(f"{v} IS NOT NULL AND NOT {v} <=> previous_{v}" for v in values)
     return aggregate(
         with_previous(records, key, [SEQ], [*values, SEQ]),
         key,
         **{name: f"max_by({name}, if({name} IS NULL, NULL, {SEQ}))" for name in values},
-        change_count=f"count_if(NOT {is_first} AND ({differs}))",
+        change_count=f"{so_far} + count_if(NOT {is_first} AND ({differs}))",
         **{CHANGED_AT: f"max_by({CHANGED_AT}, if({is_first} OR {differs}, {SEQ}, NULL))"},
     )

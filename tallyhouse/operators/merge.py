@@ -8,70 +8,101 @@ independent of arrival order: a late record fills a column only if nothing newer
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import literal, quoted, struct_of
+from tallyhouse.functions.sql import quoted, struct_of
 from tallyhouse.operators.frames import aggregate, project
 
 SEQ = "_seq"
 SET_AT = "_set_at"
+HASH = "_key_hash"
 CHANGED_AT = "etl_timestamp"
+WAS_STORED, IS_TAKEN, BEFORE = "_was_stored", "_is_taken", "_before"
 
 
-def merge(
-    records: DataFrame,
-    stored: DataFrame | None,
+def fold(records: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+    """Merge records to one row per key. Null key values match each other.
+
+    Columns in `greatest` keep their greatest value instead of their newest. This is one plain
+    aggregate, so a key with very many records is reduced before the shuffle, and a stream can keep
+    it in its state. Rows that are folded already, one per key, pass through.
+    """
+    if SET_AT in records.columns:
+        return records
+    measures, set_at = {}, {}
+    for name in _value_columns(records, key, greatest):
+        order = f"if({quoted(name)} IS NULL, NULL, {SEQ})"
+        measures[name] = f"max_by({quoted(name)}, {order})"
+        set_at[name] = f"if(max({order}) < max({SEQ}), max({order}), NULL)"
+    measures |= {SEQ: f"max({SEQ})"} | ({SET_AT: struct_of(set_at)} if set_at else {})
+    measures |= {name: f"max({quoted(name)})" for name in greatest}
+    return aggregate(records, list(map(quoted, key)), **measures)
+
+
+def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `HASH`. Spark uses buckets only for a plain equality, which null keys would fail."""
+    if HASH in rows.columns:
+        return rows
+    return project(rows, "*", **{HASH: f"xxhash64({', '.join(map(quoted, key))})"})
+
+
+def merge_into(
+    stored: DataFrame,
+    batch: DataFrame,
     key: Sequence[str],
     greatest: Sequence[str] = (),
-    now: datetime | None = None,
+    kept: Sequence[str] = (),
+    compared: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge records, and the result of an earlier merge if there is one, to one row per key.
-
-    Null key values match each other. Columns in `greatest` keep their greatest value instead of
-    their newest, and a column that only one side has keeps that side's values. Stored columns that
-    were derived after the earlier merge are left out. Given `now`, rows get `CHANGED_AT`, which
-    moves to it only when they are new or a value really changes.
+    """Merge two results of `fold`, by a full join on `HASH` that leaves bucketed rows in place.
 
-    This is one plain aggregate, so a key with very many records is reduced before the shuffle.
+    A column that only one side has keeps that side's values, and of two values with the same order
+    the batch's wins. Other stored columns are left out, except those `kept` as they are. Each row
+    says whether it `WAS_STORED` and `IS_TAKEN`, and has its `compared` columns from `BEFORE`.
     """
-    kept = _merged_columns(stored)
-    landed = [name for name in records.columns if name not in (*key, *greatest, SEQ)]
-    values = list(dict.fromkeys(kept + landed))
-    measures = _newest_values(values, kept) | {name: f"max({quoted(name)})" for name in greatest}
-    rows = records if stored is None else stored.unionByName(records, allowMissingColumns=True)
+    old, new = _merged_columns(stored), _merged_columns(batch)
     keys = list(map(quoted, key))
-    if now is None:
-        return aggregate(rows, keys, **measures)
-    if stored is None:
-        return aggregate(rows, keys, **measures, **{CHANGED_AT: literal(now)})
-
-    content = f"struct({', '.join(map(quoted, values))})"
-    before = f"max_by(struct({CHANGED_AT} AS time, {content} AS content), {CHANGED_AT})"
+    sides = (f"struct({', '.join(side + name for name in keys)})" for side in ("", "_new."))
+    # An equality of the keys would join on them too, and so call for a shuffle.
+    is_same = f"{HASH} = _new_hash AND " + "array_contains(array({}), {})".format(*sides)
+    packed = project(with_key_hash(batch, key), _new_hash=HASH, _new="struct(*)")
+    joined = with_key_hash(stored, key).join(packed, F.expr(is_same), "full")
+
+    seq = f"greatest({SEQ}, _new.{SEQ})"
+    columns, set_at = {name: f"coalesce({quoted(name)}, _new.{quoted(name)})" for name in key}, {}
+    for name in dict.fromkeys([*old, *new]):
+        value, order = _value_and_order("", name) if name in old else ("NULL", "NULL")
+        new_value, new_order = _value_and_order("_new.", name) if name in new else ("NULL", "NULL")
+        columns[name] = f"if({value} IS NULL OR {new_order} >= {order}, {new_value}, {value})"
+        set_at[name] = f"nullif(greatest({order}, {new_order}), {seq})"
+    columns |= {SEQ: seq} | ({SET_AT: struct_of(set_at)} if set_at else {})
+    for name in greatest:
+        both = f"greatest({quoted(name)}, _new.{quoted(name)})"
+        columns[name] = both if name in batch.columns else quoted(name)
+    before = {name: quoted(name) if name in stored.columns else "NULL" for name in compared}
     return project(
-        aggregate(rows, keys, **measures, _before=before),
-        "* EXCEPT (_before)",
-        **{CHANGED_AT: f"if(_before.content = {content}, _before.time, {literal(now)})"},
+        joined,
+        **columns,
+        **{name: quoted(name) for name in kept},
+        **{HASH: f"coalesce({HASH}, _new_hash)", BEFORE: struct_of(before)},
+        **{WAS_STORED: f"{HASH} IS NOT NULL", IS_TAKEN: "_new_hash IS NOT NULL"},
     )
 
 
-def _merged_columns(stored: DataFrame | None) -> list[str]:
-    has_values = stored is not None and SET_AT in stored.columns
-    return stored.schema[SET_AT].dataType.names if has_values else []
+def _value_and_order(side: str, name: str) -> tuple[str, str]:
+    value = side + quoted(name)
+    return value, f"if({value} IS NULL, NULL, coalesce({side}{SET_AT}.{quoted(name)}, {side}{SEQ}))"
 
 
-def _newest_values(names: Sequence[str], merged_before: Sequence[str]) -> dict[str, str]:
-    """The aggregates for each column's newest non-null value, for `SEQ` and for `SET_AT`."""
-    measures, set_at = {}, {}
-    for name in names:
-        source = f"coalesce({SET_AT}.{quoted(name)}, {SEQ})" if name in merged_before else SEQ
-        order = f"if({quoted(name)} IS NULL, NULL, {source})"
-        measures[name] = f"max_by({quoted(name)}, {order})"
-        set_at[name] = f"if(max({order}) < max({SEQ}), max({order}), NULL)"
-    measures[SEQ] = f"max({SEQ})"
-    return measures | ({SET_AT: struct_of(set_at)} if set_at else {})
+def _value_columns(records: DataFrame, *others: Collection[str]) -> list[str]:
+    return [name for name in records.columns if name != SEQ and not any(name in o for o in others)]
+
+
+def _merged_columns(folded: DataFrame) -> list[str]:
+    return folded.schema[SET_AT].dataType.names if SET_AT in folded.columns else []
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

@@ -10,10 +10,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import quoted
-from tallyhouse.operators.merge import SEQ, SET_AT
 from tallyhouse.plans.refresh import LOAD_JOBS
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sinks.folders import Folder
+from tallyhouse.sinks.keyed import KeyedTable
 
 ORDERS_BY_REGION_AND_STATUS = """
     SELECT region, delivery_status, count(*) AS order_count, count(DISTINCT shop_id) AS shop_count
@@ -37,8 +37,10 @@ def query_golden(workspace: Workspace, statement: str, parameters: Mapping[str,
         for name in {*stored, *(loads if workspace.is_trial else ())}:
             if name.lower() in words:
                 load = loads.get(name)
-                rows = workspace.golden(load) if load else workspace.table("golden", name).read()
-                rows.drop(SEQ, SET_AT).createTempView(quoted(name))
+                own = KeyedTable(spark, workspace.path("golden", name))
+                rows = workspace.golden(load) if load else own.read()
+                bookkeeping = (column for column in rows.columns if column.startswith("_"))
+                rows.drop(*bookkeeping).createTempView(quoted(name))
                 views.callback(spark.catalog.dropTempView, name)
         return spark.sql(statement, args=dict(parameters))
 

@@ -410,3 +410,36 @@ UNMATCHED_VALUES = using(
     rates=golden.RATES,
     regions=golden.TEAM_REGIONS,
 )
+
+OWNER_LEDGER = using(
+    f"""
+    SELECT source_id, date, mkt_employee, product, closed_orders, sales, ad_spend
+    FROM (
+        SELECT source_id, date, count(is_order) AS closed_orders, coalesce(sum(sales), 0) AS sales,
+            coalesce(sum(spend), 0) AS ad_spend
+        FROM (FROM sold UNION ALL BY NAME FROM on_social UNION ALL BY NAME FROM on_search)
+        GROUP BY ALL)
+    LEFT JOIN ({golden.SOURCE_OWNERS}) ON order_source_id = source_id
+        AND {local_day("from_at")} <= date AND date < {local_day("until_at")}
+    QUALIFY row_number() OVER (
+        PARTITION BY source_id, date ORDER BY from_at DESC, record_id DESC NULLS LAST) = 1""",
+    tracked=f"""
+    SELECT utm_source, coalesce(order_source_id, '-404') AS linked FROM ({golden.UTM_LINKS})""",
+    sold=f"""
+    SELECT coalesce(linked, min(source_id), '-403') AS source_id, date, max(sales) AS sales,
+        true AS is_order
+    FROM ({reports.ORDER_SALES}) LEFT JOIN ({golden.ORDERS}) USING (shop_id, order_id)
+    LEFT JOIN ({reports.ORDER_SOURCES}) USING (shop_id, order_id)
+    LEFT JOIN tracked ON utm_source = p_utm_source
+    WHERE closed = 1 GROUP BY shop_id, order_id, date, linked""",
+    on_social=f"""
+    SELECT date, spend, coalesce(linked, CASE
+        WHEN actor_id IN (SELECT id FROM ({golden.SOURCES})) THEN actor_id
+        WHEN actor_id IS NOT NULL THEN '-405' END) AS source_id
+    FROM ({reports.SOCIAL_SPEND_IN_VND}) LEFT JOIN ({golden.ADS}) USING (ad_id)
+    LEFT JOIN ({golden.LINKED_CREATIVES}) USING (creative_id)
+    LEFT JOIN tracked USING (utm_source)""",
+    on_search=f"""
+    SELECT date, spend, linked AS source_id
+    FROM ({golden.SEARCH_INSIGHTS}) LEFT JOIN tracked USING (utm_source)""",
+)

@@ -7,8 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.nested import text_at
-from tallyhouse.functions.numbers import number, whole_number
+from tallyhouse.functions.numbers import number
 from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import iso_date, iso_time, local_day
 from tallyhouse.operators.frames import aggregate, extend, project
@@ -41,9 +40,8 @@ def response_verdicts(rows: DataFrame, tenant: str, layout: str) -> DataFrame:
         responses.with_envelope(extend(rows, body_length="length(body)")),
         *("seq", "fetched_at", "body_length"),
         tenant=tenant,
-        error_code=whole_number(text_at("envelope['error']", "code")),
-        fault=f"""CASE WHEN envelope IS NULL THEN 'unreadable'
-                       WHEN {responses.IS_ERROR} THEN 'error' END""",
+        error_code=responses.ERROR_CODE,
+        fault=responses.FAULT,
         found=f"coalesce({found}, 0)",
     )
     return project(

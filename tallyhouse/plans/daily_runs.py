@@ -14,7 +14,7 @@ from tallyhouse.plans.reports import daily
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.session import run_together
 from tallyhouse.sinks.folders import Folder
-from tallyhouse.sinks.tables import Part, Table
+from tallyhouse.sinks.tables import Table
 
 Reach = dict[str, int | str]
 """How far a feed is loaded: the greatest `seq` and `fetched_at` that a run has seen."""
@@ -77,7 +77,7 @@ def _beyond(reach: Reach | None) -> str:
 
 def _record(history: Table, figures: DataFrame, day: date, preceding: list[str]) -> None:
     """Store one run's rows, with the sales and spend of the `preceding` run if there is one."""
-    before = history.read([Part(0, *preceding)]) if preceding else figures.where("false")
+    before = history.read(preceding) if preceding else figures.where("false")
     previous = project(before, *_ROW_KEY, previous_sales="total_sales", previous_spend="ad_spend")
     rows = project(figures, run_day=literal(day), **copies(*_ROW_KEY, *_FIGURES))
-    history.overwrite(lookup(rows, previous, _ROW_KEY, nulls_match=True), [Part(0, str(day))])
+    history.overwrite(lookup(rows, previous, _ROW_KEY, nulls_match=True), [str(day)])

@@ -6,7 +6,7 @@ Each job names every file that it had to leave out in the table `quarantine/<fee
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from tallyhouse.plans.refresh import LINK_STEP, LOAD_JOBS, Job
 from tallyhouse.plans.workspace import Load, Workspace
 from tallyhouse.session import freeing_steps, run_together, temporary_folder
 from tallyhouse.sinks.folders import Folder
-from tallyhouse.sinks.upsert import MergeRule, upsert
+from tallyhouse.sinks.upsert import Counts, MergeRule
 from tallyhouse.sources import feeds
 from tallyhouse.sources.feeds import Feed, feed_named
 from tallyhouse.sources.page_files import PAGE_FORMATS, PageScan, read_pages
@@ -33,12 +33,34 @@ _JSON_OPTIONS = (
 )
 
 
-def _scan(workspace: Workspace, feed: Feed, folder: str, **reading) -> PageScan:
+def chosen_feeds(
+    spark: SparkSession,
+    landing: str,
+    names: Sequence[str],
+    choices: Collection[Feed] = PAGE_FORMATS,
+) -> list[Feed]:
+    """The named feeds, or else all of the `choices` that have a folder in `landing`."""
+    if names:
+        return [feed_named(name, choices) for name in dict.fromkeys(names)]
+    present = [feed_named(name, PAGE_FORMATS) for name in Folder(spark, landing).names()]
+    if not set(present) & set(choices):
+        raise FileNotFoundError(f"no feed has a folder in {landing}")
+    return [feed for feed in present if feed in choices]
+
+
+def name_broken_files(workspace: Workspace, feed: Feed, files: DataFrame) -> Counts:
+    """Add files to the feed's quarantine, which keeps each once."""
+    rule = MergeRule(["file"])
+    quarantine = workspace.keyed("quarantine", f"{feed.name}_files", rule)
+    counts = workspace.upsert(quarantine, extend(files, **{SEQ: "0"}), rule)
+    if counts.inserted:
+        log.warning("left out %d unreadable files; see %s", counts.inserted, quarantine.folder.path)
+    return counts
+
+
+def scan_files(workspace: Workspace, feed: Feed, folder: str, **reading) -> PageScan:
     scan = read_pages(workspace.spark, feed, folder, **reading)
-    quarantine = workspace.table("quarantine", f"{feed.name}_files")
-    upsert(quarantine, extend(scan.broken_files, **{SEQ: "0"}), MergeRule(["file"]))
-    if broken := scan.broken_files.count():
-        log.warning("left out %d unreadable files; %s names them", broken, quarantine.folder.path)
+    name_broken_files(workspace, feed, scan.broken_files)
     return scan
 
 
@@ -48,7 +70,7 @@ def outline_order_pages(spark: SparkSession, landing: str, **options) -> DataFra
     columns = [*copied, "marketer", "tags", "histories"]
     workspace = Workspace(spark, landing, **options)
     return project(
-        _scan(workspace, feeds.ORDER_RECORDS, landing, columns=columns).records,
+        scan_files(workspace, feeds.ORDER_RECORDS, landing, columns=columns).records,
         *copied,
         marketer_id="marketer.fb_id",
         tag_count="array_size(tags)",
@@ -60,13 +82,14 @@ def outline_insight_pages(spark: SparkSession, landing: str, **options) -> DataF
     """A short line per record in a folder of social-ad insight pages."""
     copied = ("seq", "team", "account_id", "ad_id", "ad_name", "date_start", "spend")
     workspace = Workspace(spark, landing, **options)
-    scan = _scan(workspace, feeds.SOCIAL_INSIGHT_RECORDS, landing, columns=[*copied, "actions"])
+    columns = [*copied, "actions"]
+    scan = scan_files(workspace, feeds.SOCIAL_INSIGHT_RECORDS, landing, columns=columns)
     return project(scan.records, *copied, action_count="array_size(actions)")
 
 
 def outline_sheet_pages(spark: SparkSession, landing: str, **options) -> DataFrame:
     """The field names and team of each row in a folder of sheet pages, to start a mapping from."""
-    scan = _scan(Workspace(spark, landing, **options), feeds.WORK_SHEETS, landing)
+    scan = scan_files(Workspace(spark, landing, **options), feeds.WORK_SHEETS, landing)
     return project(
         with_cells(scan.records),
         *("seq", "sheet", "record_id"),
@@ -76,7 +99,7 @@ def outline_sheet_pages(spark: SparkSession, landing: str, **options) -> DataFra
 
 
 def _land(workspace: Workspace, feed: Feed, folder: str, multiline: bool) -> DataFrame:
-    scan = _scan(workspace, feed, folder, multiline=multiline)
+    scan = scan_files(workspace, feed, folder, multiline=multiline)
     if not scan.records.where("seq IS NULL OR fetched_at IS NULL").isEmpty():
         raise ValueError(f"records in {folder} lack the seq or fetched_at that the fetcher adds")
     scan.records.write.mode("append").parquet(feed.path(workspace.landing))
@@ -107,9 +130,7 @@ def ingest_page_files(
     links of creatives. The list is for comparing with another system: per row its `job`, its key
     as text, how many values it has and the whole row as JSON.
     """
-    chosen = [feed_named(name, PAGE_FORMATS) for name in feeds or Folder(spark, landing).names()]
-    if not chosen:
-        raise FileNotFoundError(f"no feed has a folder in {landing}")
+    chosen = chosen_feeds(spark, landing, feeds)
     # Responses can hold access tokens, so what is parsed of them does not outlast the job.
     with temporary_folder(spark, "landing") as parsed, freeing_steps():
         workspace = Workspace(spark, parsed, **options)

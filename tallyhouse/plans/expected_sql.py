@@ -1,8 +1,19 @@
 """What work lists, replays and the sample statement return, as DuckDB SQL over the landed feeds."""
 
+import re
 from collections.abc import Callable
 
-from tallyhouse.functions.duckdb_sql import TODAY, each, local_day, merged, same_key, time, using
+from tallyhouse.functions.duckdb_sql import (
+    TODAY,
+    day,
+    each,
+    json_object,
+    local_day,
+    merged,
+    same_key,
+    time,
+    using,
+)
 from tallyhouse.plans.loads import expected_sql as golden
 
 ACTIVE_ACCOUNTS = f"""
@@ -144,3 +155,115 @@ ACCOUNT_SNAPSHOT = merged(
     FROM fb_account_records QUALIFY fetched_at = max(fetched_at) OVER ()""",
     "id, team",
 )
+
+_IS_EARLIER = "fetched_at < TIMESTAMP '2025-03-18 17:00:00'"
+
+
+def _details(kind: str, wanted: str) -> dict[str, str]:
+    """The steps of one kind's refresh, given its work list of teams and ids."""
+    records = golden.looked_up_details(kind)
+    earlier = f"FROM ({records}) WHERE {_IS_EARLIER}"
+    return {
+        f"stored_{kind}": merged(earlier, "object_id"),
+        f"asked_{kind}": f"""SELECT DISTINCT * FROM ({wanted}) w(team, object_id)
+            WHERE team IS NOT NULL AND object_id IS NOT NULL""",
+        f"answers_{kind}": f"""FROM ({records}) SEMI JOIN asked_{kind} USING (team, object_id)
+            WHERE NOT {_IS_EARLIER}""",
+        f"new_{kind}": merged(f"{earlier} UNION ALL BY NAME FROM answers_{kind}", "object_id"),
+        f"outcome_{kind}": f"""
+            SELECT '{kind}' AS kind, a.team, object_id, CASE
+                WHEN (a.team, object_id) NOT IN (SELECT (team, object_id) FROM answers_{kind})
+                    THEN 'unanswered'
+                WHEN object_id IN (SELECT object_id FROM stored_{kind}) THEN 'matched'
+                ELSE 'inserted' END AS outcome, name, status, account_id
+            FROM asked_{kind} a LEFT JOIN new_{kind} USING (object_id)""",
+    }
+
+
+REFRESHED_DETAILS = using(
+    " UNION ALL ".join(f"FROM outcome_{kind}" for kind in ("campaign", "adset", "ad", "creative")),
+    insights=golden.SOCIAL_INSIGHTS,
+    accounts=golden.SOCIAL_ACCOUNTS,
+    spending=f"FROM insights WHERE date >= {TODAY}",
+    **_details("campaign", "SELECT team, campaign_id FROM spending"),
+    **_details("adset", "SELECT team, adset_id FROM spending"),
+    **_details(
+        "ad",
+        """SELECT team, ad_id FROM spending UNION SELECT a.team, ad_id
+        FROM insights ANTI JOIN stored_ad ON ad_id = object_id
+        JOIN accounts a ON id = account_id""",
+    ),
+    **_details(
+        "creative",
+        """SELECT s.team, creative FROM spending s JOIN new_ad ON ad_id = object_id
+        UNION SELECT a.team, creative
+        FROM new_ad n ANTI JOIN stored_creative c ON n.creative = c.object_id
+        JOIN accounts a ON id = account_id""",
+    ),
+)
+
+
+def _failed(feed: str, where: str = "true") -> str:
+    return f"{feed} WHERE {where} AND coalesce(json_exists({json_object('body')}, '$.error'), true)"
+
+
+def _failed_lookups(kind: str) -> str:
+    return _failed("fb_lookup_responses", f"kind = '{kind}'")
+
+
+_UNDATED_SOCIAL = f"fb_insight_records WHERE ad_id IS NULL OR {day('date_start')} IS NULL"
+_UNKEYED_SEARCH = f"""gg_insight_records
+    WHERE ad_group_ad.ad.id IS NULL OR {day("segments.date")} IS NULL"""
+_UNNAMED_SEARCH = "gg_account_records WHERE customer_client.id IS NULL"
+
+# Per load: its result, its key and the inputs that it sets aside.
+_LOADS = {
+    "pos_orders": (golden.ORDERS, _ORDER_KEY),
+    "pos_sources": (golden.SOURCES, "shop_id, id"),
+    "pos_tags": (golden.TAGS, "shop_id, tag_id, group_id", _failed("pos_tag_responses")),
+    "fb_insights": (golden.SOCIAL_INSIGHTS, "ad_id, date", _UNDATED_SOCIAL),
+    "fb_accounts": (golden.SOCIAL_ACCOUNTS, "id", "fb_account_records WHERE id IS NULL"),
+    "fb_pages": (golden.PAGES, "team, page_id", _failed("fb_page_responses")),
+    "gg_insights": (golden.SEARCH_INSIGHTS, "ad_id, date", _UNKEYED_SEARCH),
+    "gg_accounts": (golden.SEARCH_ACCOUNTS, "id", _UNNAMED_SEARCH),
+    "fb_campaigns": (golden.CAMPAIGNS, "campaign_id", _failed_lookups("campaign")),
+    "fb_adsets": (golden.ADSETS, "adset_id", _failed_lookups("adset")),
+    "fb_ads": (golden.ADS, "ad_id", _failed_lookups("ad")),
+    "fb_creatives": (golden.CREATIVES, "creative_id", _failed_lookups("creative")),
+    "exchange_rates": (golden.RATES, "record_id"),
+    "shops": (golden.SHOPS, "record_id"),
+    "team_regions": (golden.TEAM_REGIONS, "region, team"),
+    "departments": (golden.DEPARTMENTS, "record_id"),
+    "team_targets": (golden.TEAM_TARGETS, "team, date"),
+    "employee_targets": (golden.EMPLOYEE_TARGETS, "employee, date"),
+    "self_targets": (golden.SELF_TARGETS, "record_id"),
+    "marketers": (golden.MARKETERS, "record_id"),
+    "source_owners": (golden.SOURCE_OWNERS, "record_id"),
+    "utm_links": (golden.UTM_LINKS, "utm_source"),
+    "users": (golden.USERS, "user_id"),
+    "expense_approvals": (golden.EXPENSE_APPROVALS, "request_no, assignee"),
+    "topup_approvals": (golden.TOPUP_APPROVALS, "request_no"),
+    "manual_spend": (golden.MANUAL_SPEND, "record_id"),
+}
+
+
+def _two_runs(name: str, result: str, key: str, unusable: str = "work_sheets WHERE false") -> str:
+    feed = re.search(r"FROM (\w+_(?:records|responses|sheets))\b", result)[1]
+    aside = f"SELECT count(DISTINCT seq) FROM (FROM {unusable}) WHERE"
+    is_stored = f"EXISTS (FROM run_1 WHERE {same_key('run_1', 'differing', key)})"
+    return using(
+        f"""
+    SELECT 1 AS run_no, '{name}_load' AS job, count(*) AS row_count, count(*) AS inserted,
+        0::BIGINT AS changed, ({aside} {_IS_EARLIER}) AS quarantined
+    FROM run_1
+    UNION ALL
+    SELECT 2, '{name}_load', (SELECT count(*) FROM run_2), count(*) FILTER (NOT is_stored),
+        count(*) FILTER (is_stored), ({aside} NOT {_IS_EARLIER})
+    FROM (SELECT {is_stored} AS is_stored FROM (FROM run_2 EXCEPT FROM run_1) differing)""",
+        first_batch=f"FROM {feed} WHERE {_IS_EARLIER}",
+        run_1=result.replace(f"FROM {feed}", "FROM first_batch"),
+        run_2=result,
+    )
+
+
+LOAD_COUNTS = " UNION ALL ".join(f"FROM ({_two_runs(n, *load)})" for n, load in _LOADS.items())

@@ -23,8 +23,9 @@ from tallyhouse.plans.worklists import active_search_accounts, active_social_acc
 from tallyhouse.plans.workspace import Load, Workspace
 from tallyhouse.session import freeing_steps, materialize
 from tallyhouse.sinks.folders import Folder
-from tallyhouse.sinks.tables import Table
-from tallyhouse.sinks.upsert import MergeRule, rederive, replace_unless_empty, utc_now
+from tallyhouse.sinks.history import with_precedents
+from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.sinks.upsert import MergeRule, replace_unless_empty, utc_now
 
 POLL_OVERLAP = timedelta(minutes=5)
 POLL_REACH = timedelta(minutes=20) + POLL_OVERLAP
@@ -143,25 +144,27 @@ def refresh_search_insights(spark: SparkSession, landing: str, **options) -> Dat
     return _refresh(workspace, SEARCH_INSIGHTS, search_insights_of_today)
 
 
-def stamp_order_changes(workspace: Workspace, records: DataFrame) -> Table:
+def stamp_order_changes(workspace: Workspace, records: DataFrame) -> KeyedTable:
     """Upsert the watched order values, with how often and when they last really changed.
 
-    A late version can fall between two that were counted, so the watched values of all are kept.
+    Counting goes on from each order's stored row; only a late version needs the earlier ones.
     """
-    table = workspace.table("golden", "pos_order_changes", bucket_by=ORDER_KEY)
-    versions = workspace.table("state", "watched_order_versions", bucket_by=ORDER_KEY)
+    rule = MergeRule(ORDER_KEY)
+    table = workspace.keyed("golden", "pos_order_changes", rule)
+    versions = workspace.table("state", "watched_order_versions")
     columns = {name: ORDER_COLUMNS[name] for name in (*ORDER_KEY, *WATCHED_ORDER_COLUMNS)}
     stamps = {SEQ: "seq", CHANGED_AT: "fetched_at"}
     with freeing_steps():
         batch = materialize(without_placeholders(project(records, **columns, **stamps)))
-        rederive(table, versions, batch, lambda known: count_changes(known, ORDER_KEY))
+        counted = count_changes(with_precedents(batch, table, versions), ORDER_KEY)
+        workspace.upsert(table, materialize(counted), rule)
     return table
 
 
-def snapshot_accounts(workspace: Workspace, listing: DataFrame) -> Table:
+def snapshot_accounts(workspace: Workspace, listing: DataFrame) -> KeyedTable:
     """Replace the table of who reaches which social-ad account by one full listing."""
-    table = workspace.table("golden", "fb_account_snapshot")
+    rule = MergeRule(["id", "team"], whole=True)
+    table = workspace.keyed("golden", "fb_account_snapshot", rule)
     columns = ("id", "team", "name", "currency", "balance", "account_status", "fetched_at")
-    records = project(listing, *columns, **{SEQ: "seq"})
-    replace_unless_empty(table, records, MergeRule(["id", "team"]))
+    replace_unless_empty(table, project(listing, *columns, **{SEQ: "seq"}), rule)
     return table

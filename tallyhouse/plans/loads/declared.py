@@ -1,4 +1,8 @@
-"""Tables that users declare for themselves, from any sheet and under a key of their choice."""
+"""Tables that users declare for themselves, from any sheet and under a key of their choice.
+
+A table stores its declaration in its own files. Merged rows cannot be split again, and rounded
+values cannot be restored, so most changes to a declaration need the table built anew from its feed.
+"""
 
 from __future__ import annotations
 
@@ -17,10 +21,11 @@ from tallyhouse.plans.loads.sheets import sheet_load
 from tallyhouse.plans.workspace import Load, Workspace
 from tallyhouse.session import run_together
 from tallyhouse.settings import Settings
+from tallyhouse.sinks.upsert import LayoutChanged, rebuild_table
 from tallyhouse.sources.feeds import SETUP_SHEETS, WORK_SHEETS, feed_named
 from tallyhouse.sources.sheets import KINDS, Cell, checked_mapping
 
-# The declarations that the two jobs use unless they are given others; paths are field names.
+# The declarations that jobs use unless they are given others; paths are field names.
 SPEND_ENTRY_MAPPING = {
     "serial_at": Cell("Serial day", "serial_day"),
     "spend_whole": Cell("Chi phí", "whole"),
@@ -53,6 +58,20 @@ GOALS_AND_TOPUPS = {
         "loose": True,
     },
 }
+_TOPUPS = GOALS_AND_TOPUPS["account_topups"]
+_AMOUNT = _TOPUPS["mapping"]["amount"]
+TOPUP_DECLARATIONS = (
+    {
+        **_TOPUPS,
+        "table": "account_topups",
+        "mapping": _TOPUPS["mapping"] | {"amount": replace(_AMOUNT, kind="whole")},
+        "loose": False,
+    },
+    {"mapping": {"status": Cell("Status")}},
+    {"mapping": {"amount": _AMOUNT}, "rebuild": True},
+    {"loose": True},
+    {"key": ["label", "date"]},
+)
 
 _FIRST_SPELLING = "_first_spelling"
 
@@ -76,11 +95,11 @@ def with_loose_key(load: Load, columns: Sequence[str]) -> Load:
     rule = replace(
         load.golden,
         key=[loose.get(name, name) for name in load.golden.key],
-        bucket_by=[loose.get(name, name) for name in load.golden.bucket_by],
+        helpers=[*loose.values(), _FIRST_SPELLING],
         greatest=[_FIRST_SPELLING],
         finish=spelled,
     )
-    return replace(load, typed=typed, golden=rule, helpers=[*loose.values(), _FIRST_SPELLING])
+    return replace(load, typed=typed, golden=rule)
 
 
 def sheet_mapping_table(
@@ -92,12 +111,17 @@ def sheet_mapping_table(
     feed: str = WORK_SHEETS.name,
     key: Sequence[str] = ("record_id",),
     loose: bool = False,
+    rebuild: bool = False,
     **options,
 ) -> DataFrame:
     """Create and fill a typed table for any sheet from a mapping of paths and kinds.
 
     `key` names mapped columns or `record_id`. Keys match exactly; if `loose`, mapped texts match
     without case, accents and trailing spaces, and a row keeps the spelling that it had first.
+
+    The declaration is compared with that of the stored table before anything is written. A column
+    may be added, and is then filled from the whole feed. Any other change is refused, unless
+    `rebuild` is set. A rebuild that fails leaves the table and its declaration as they were.
     """
     cells = checked_mapping(mapping)
     if not key or len(set(key)) < len(key) or not set(key) <= {*cells, "record_id"}:
@@ -107,8 +131,32 @@ def sheet_mapping_table(
     texts = [n for n in key if n in cells and KINDS[cells[n].kind].data_type == "string"]
     if loose and texts:
         load = with_loose_key(load, texts)
-    stored = Workspace(spark, landing, **options).run_load(load)
-    return stored.select(*map(quoted, dict.fromkeys([*key, *cells, "record_id"])))
+    declaration = {
+        "source": f"{feed}/{sheet}",
+        "key": list(key),
+        "matching": "loose" if loose and texts else "exact",
+        **{f"column {name}": [cell.kind, *(cell.path or ())] for name, cell in cells.items()},
+    }
+    workspace, load = Workspace(spark, landing, **options), replace(load, declaration=declaration)
+    _load_as_declared(workspace, load, rebuild)
+    return workspace.golden(load).select(*map(quoted, dict.fromkeys([*key, *cells, "record_id"])))
+
+
+def _load_as_declared(workspace: Workspace, load: Load, may_rebuild: bool) -> None:
+    golden, raw = workspace.golden_table(load), workspace.raw_table(load)
+    records, new = workspace.landed(load.feed), load.declaration
+    old = golden.layout.declaration if golden.exists else new
+    if old is None:
+        raise LayoutChanged(f"{load.name} is not a declared table; choose another name")
+    changes = [f"{n} from {was} to {new.get(n)}" for n, was in old.items() if new.get(n) != was]
+    if not changes:
+        workspace.load(load, workspace.fetched_since(records) if old == new else records)
+    elif may_rebuild:
+        settings, sizing = workspace.settings, workspace.sizing
+        rebuild_table(golden, load.typed(records, settings), load.golden, sizing)
+        rebuild_table(raw, load.as_delivered(records, settings), load.raw, sizing)
+    else:
+        raise LayoutChanged(f"{load.name} needs a rebuild to change its {'; '.join(changes)}")
 
 
 def keyed_sheet_tables(
@@ -119,7 +167,7 @@ def keyed_sheet_tables(
 ) -> DataFrame:
     """Keep several declared tables, and return their rows together under each `table_name`.
 
-    `tables` gives, by name, the `feed`, `sheet`, `mapping`, `key` and `loose` of each.
+    `tables` gives, by name, the `feed`, `sheet`, `mapping`, `key`, `loose` and `rebuild` of each.
     """
 
     def keep(name: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What each load returns, as DuckDB SQL over the landed feeds."""
 
+from collections.abc import Callable
+
 from tallyhouse.functions.duckdb_sql import (
     day,
     each,
@@ -456,3 +458,32 @@ _GOALS, _TOPUPS = pulls("setup_sheets", "team_targets"), pulls("work_sheets", "t
 GOALS_AND_TOPUPS = f"""
     {_loosely_keyed("team_goals", _GOALS, *_GOAL_CELLS, key="loose_label, day")}
     UNION ALL {_loosely_keyed("account_topups", _TOPUPS, *_TOPUP_CELLS, key="loose_label")}"""
+
+
+def _topups_as_declared(version: int, amount: Callable[[str], str], key: str) -> str:
+    label, date, total = map(cell, _TOPUP_CELLS)
+    return f"""
+    SELECT {version} AS version, arg_min(label, seq) AS label, arg_max(day, seq) AS date,
+        arg_max(amount, seq)::DOUBLE AS amount, arg_max(status, seq) AS status,
+        arg_max(nullif(record_id, 'None'), seq) AS record_id
+    FROM (
+        SELECT seq, record_id, nullif({label}, 'None') AS label, {ms_time(date)} AS day,
+            {amount(total)} AS amount, {loose("label")} AS loose_label,
+            if({version} > 1, nullif({cell("Status")}, 'None'), NULL) AS status
+        FROM {_TOPUPS})
+    GROUP BY {key}"""
+
+
+TOPUP_VERSIONS = " UNION ALL ".join(
+    _topups_as_declared(version, whole if version < 3 else number, key)
+    for version, key in enumerate(["label"] * 3 + ["loose_label", "loose_label, day"], start=1)
+)
+
+
+def looked_up_details(kind: str) -> str:
+    """Each record of a kind in the lookup responses, with what all kinds have in common."""
+    columns = f"fetched_at, {_ACCOUNT}, r->>'status' AS status, r->>'$.creative.id' AS creative"
+    return f"""
+    SELECT seq, fetched_at, team, {kind}_id AS object_id, {kind}_name AS name, status, account_id,
+        creative
+    FROM ({_looked_up(kind, columns)})"""

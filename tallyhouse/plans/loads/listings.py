@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.merge import first_rows
+from tallyhouse.sinks.upsert import MergeRule
 
 LISTED_AT = "listed_at"
+REMOVED_AT = "removed_at"
+
+Mark = Callable[[DataFrame], DataFrame]
+"""Turns the column `is_listed` of merged rows into their table's own mark of removal."""
 
 
 def first_listed(records: DataFrame, key: str) -> DataFrame:
@@ -18,3 +25,14 @@ def with_presence(merged: DataFrame) -> DataFrame:
     """Add `is_listed`: whether the latest listing still holds the row."""
     latest = merged.selectExpr(f"max({LISTED_AT})").scalar()
     return merged.withColumn("is_listed", merged[LISTED_AT] == latest)
+
+
+def listing_rule(key: Sequence[str], mark: Mark, helpers: Sequence[str] = ()) -> MergeRule:
+    """The rule of a table that marks the rows which the latest listing lacks."""
+    return MergeRule(
+        key,
+        greatest=[LISTED_AT],
+        helpers=[LISTED_AT, REMOVED_AT, *helpers],
+        finish=lambda merged: mark(with_presence(merged)),
+        whole=True,
+    )

@@ -18,7 +18,7 @@ from tallyhouse.plans.workspace import Load, Workspace
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.upsert import MergeRule
 from tallyhouse.sources.feeds import LOOKUP_RESPONSES
-from tallyhouse.sources.responses import KEYED_BY_ID, record_texts, records_in
+from tallyhouse.sources.responses import KEYED_BY_ID, failed_responses, record_texts, records_in
 
 BUDGETS = ("daily_budget", "lifetime_budget", "budget_remaining")
 TIMES = ("created_time", "updated_time")
@@ -38,8 +38,11 @@ def _lookup_load(
         objects = as_delivered(responses, settings)
         return interpret(extend(objects, account_id=with_prefix("account_id", "act_")), kind)
 
-    rule = MergeRule([f"{kind}_id"], bucket_by=[f"{kind}_id"])
-    return Load(name, LOOKUP_RESPONSES, typed, rule, as_delivered, rule)
+    def unusable(responses: DataFrame) -> DataFrame:
+        return failed_responses(responses.where(f"kind = {literal(kind)}"))
+
+    rule = MergeRule([f"{kind}_id"])
+    return Load(name, LOOKUP_RESPONSES, typed, rule, as_delivered, rule, unusable)
 
 
 def _with_utc_times(objects: DataFrame, kind: str) -> DataFrame:

@@ -91,10 +91,11 @@ ORDERS = Load(
     name="pos_orders",
     feed=ORDER_RECORDS,
     typed=typed_orders,
-    golden=MergeRule(ORDER_KEY, "order_date", bucket_by=["shop_id"], greatest=["last_run"]),
+    golden=MergeRule(
+        ORDER_KEY, "order_date", greatest=["last_run"], helpers=["order_date", "last_run"]
+    ),
     as_delivered=raw_orders,
-    raw=MergeRule(["shop_id", "id"], "order_date", bucket_by=["shop_id"]),
-    helpers=["order_date", "last_run"],
+    raw=MergeRule(["shop_id", "id"], "order_date"),
     reported=[*ORDER_KEY, *SALES_COLUMNS, *ORIGIN_COLUMNS],
     dated_by="inserted_at",
 )

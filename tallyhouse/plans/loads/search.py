@@ -10,7 +10,7 @@ from tallyhouse.functions.urls import query_value
 from tallyhouse.operators.frames import as_text, converted, copies, extend, project
 from tallyhouse.operators.merge import SEQ
 from tallyhouse.plans.loads.listings import first_listed
-from tallyhouse.plans.workspace import Load, Workspace
+from tallyhouse.plans.workspace import Load, Workspace, records_where
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.upsert import MergeRule
 from tallyhouse.sources.feeds import SEARCH_ACCOUNT_RECORDS, SEARCH_INSIGHT_RECORDS
@@ -96,6 +96,7 @@ SEARCH_ACCOUNTS = Load(
     golden=MergeRule(["id"]),
     as_delivered=raw_accounts,
     raw=MergeRule(["id", "team"]),
+    unusable=records_where(f"{ACCOUNT_PATHS['id']} IS NULL"),
 )
 SEARCH_INSIGHTS = Load(
     name="gg_ad_insights",
@@ -104,7 +105,7 @@ SEARCH_INSIGHTS = Load(
     golden=MergeRule(["ad_id", "date"], partition_by="date"),
     as_delivered=lambda records, _: as_text(_flat_insights(records), keep=[SEQ, "day"]),
     raw=MergeRule(["ad_id", "date", "day"], partition_by="day"),
-    unusable=_HAS_NO_KEY,
+    unusable=records_where(_HAS_NO_KEY),
     reported=["ad_id", "date", "account_id", "spend"],
     dated_by=INSIGHT_PATHS["date"],
 )

@@ -9,13 +9,13 @@ from tallyhouse.functions.numbers import whole_number
 from tallyhouse.functions.text import null_if, stripped, without_fraction
 from tallyhouse.functions.times import iso_time
 from tallyhouse.operators.frames import as_text, constant_rows, converted, extend, project
-from tallyhouse.operators.merge import SEQ
-from tallyhouse.plans.loads.listings import LISTED_AT, with_presence
+from tallyhouse.operators.merge import SEQ, WAS_STORED
+from tallyhouse.plans.loads.listings import LISTED_AT, listing_rule
 from tallyhouse.plans.workspace import Load, Workspace
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.upsert import MergeRule
 from tallyhouse.sources.feeds import SOURCE_RECORDS, TAG_RESPONSES
-from tallyhouse.sources.responses import DATA_LIST, record_texts, records_in
+from tallyhouse.sources.responses import DATA_LIST, failed_responses, record_texts, records_in
 
 LIVE, REMOVED = 0, -1
 
@@ -27,24 +27,27 @@ PLACEHOLDER_SOURCES = {
     "-404": "Đã có dòng trên bảng UTM nhưng chưa chọn nguồn đơn",
     "-405": "Page chạy quảng cáo chưa được link vào POS",
 }
+SOURCE_KEY = {"shop_id": stripped("shop_id"), "id": stripped(without_fraction("id"))}
 
 
 def typed_sources(records: DataFrame, settings: Settings) -> DataFrame:
-    repaired = extend(records, **converted(without_fraction, "id", "link_source_id", "parent_id"))
+    repaired = extend(records, **converted(without_fraction, "link_source_id", "parent_id"))
     return project(
         repaired,
-        **converted(stripped, "shop_id", "id", "name", "custom_id"),
-        **converted(stripped, "link_source_id", "parent_id", "project_id"),
+        **SOURCE_KEY,
+        **converted(stripped, "name", "custom_id", "link_source_id", "parent_id", "project_id"),
         **converted(lambda text: iso_time(stripped(text)), "inserted_at", "updated_at"),
         **{LISTED_AT: "fetched_at", SEQ: "seq"},
     )
 
 
 def flag_removed_sources(merged: DataFrame) -> DataFrame:
-    """Flag the sources that the latest listing lacks, and add the placeholders."""
-    # Only the placeholders stored by an earlier run come from no record.
-    landed = with_presence(merged.where(f"{SEQ} IS NOT NULL"))
-    flagged = extend(landed, updated_flag=f"if(is_listed, {LIVE}, {REMOVED})").drop("is_listed")
+    """Flag the sources that are no longer listed. A new table also gets the placeholders."""
+    # Only the placeholders come from no record.
+    flag = f"if(is_listed OR {SEQ} IS NULL, {LIVE}, {REMOVED})"
+    flagged = extend(merged, updated_flag=flag).drop("is_listed")
+    if WAS_STORED in merged.columns:
+        return flagged
     placeholders = [
         {"shop_id": PLACEHOLDER_SHOP, "id": source_id, "name": name, "updated_flag": LIVE}
         for source_id, name in PLACEHOLDER_SOURCES.items()
@@ -80,10 +83,9 @@ SOURCES = Load(
     name="pos_order_sources",
     feed=SOURCE_RECORDS,
     typed=typed_sources,
-    golden=MergeRule(["shop_id", "id"], greatest=[LISTED_AT], finish=flag_removed_sources),
+    golden=listing_rule(["shop_id", "id"], flag_removed_sources),
     as_delivered=lambda records, _: as_text(records.withColumnRenamed("seq", SEQ), keep=[SEQ]),
     raw=MergeRule(["id", "shop_id"]),
-    helpers=[LISTED_AT],
 )
 TAGS = Load(
     name="pos_tags",
@@ -92,6 +94,7 @@ TAGS = Load(
     golden=MergeRule(["shop_id", "tag_id", "group_id"]),
     as_delivered=raw_tags,
     raw=MergeRule(["id", "shop_id"]),
+    unusable=failed_responses,
 )
 
 

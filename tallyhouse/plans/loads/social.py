@@ -10,12 +10,17 @@ from tallyhouse.functions.sql import label_of
 from tallyhouse.functions.times import iso_date
 from tallyhouse.operators.frames import as_text, converted, copies, extend, project
 from tallyhouse.operators.merge import SEQ
-from tallyhouse.plans.loads.listings import LISTED_AT, first_listed, with_presence
-from tallyhouse.plans.workspace import Load, Workspace
+from tallyhouse.plans.loads.listings import LISTED_AT, first_listed, listing_rule
+from tallyhouse.plans.workspace import Load, Workspace, records_where
 from tallyhouse.settings import Settings
 from tallyhouse.sinks.upsert import MergeRule
 from tallyhouse.sources.feeds import PAGE_RESPONSES, SOCIAL_ACCOUNT_RECORDS, SOCIAL_INSIGHT_RECORDS
-from tallyhouse.sources.responses import DATA_LIST_OR_BARE, record_texts, records_in
+from tallyhouse.sources.responses import (
+    DATA_LIST_OR_BARE,
+    failed_responses,
+    record_texts,
+    records_in,
+)
 
 # The network's account status codes.
 ACCOUNT_STATUS_NAMES = {
@@ -90,13 +95,13 @@ def typed_accounts(records: DataFrame, settings: Settings) -> DataFrame:
 
 
 def mark_lost_accounts(merged: DataFrame) -> DataFrame:
-    """Give accounts that the latest listing lacks the lost status, then name the status.
+    """Give accounts that are no longer listed the lost status, then name the status.
 
     The listed status is kept beside it, so an account that returns gets its own status back.
     """
     status = f"if(is_listed, listed_status, {LOST_ACCOUNT_STATUS})"
     leading = ("id", "team", "name", "currency", "balance")
-    return with_presence(merged).selectExpr(
+    return merged.selectExpr(
         *leading,
         f"{status} AS account_status",
         f"{label_of(status, ACCOUNT_STATUS_NAMES)} AS status_name",
@@ -128,7 +133,7 @@ SOCIAL_INSIGHTS = Load(
     golden=MergeRule(["ad_id", "date"], partition_by="date"),
     as_delivered=raw_insights,
     raw=MergeRule(["ad_id", "date_start", "day"], partition_by="day"),
-    unusable=f"{iso_date('date_start')} IS NULL",
+    unusable=records_where(f"ad_id IS NULL OR {iso_date('date_start')} IS NULL"),
     reported=["ad_id", "date", "account_id", "spend", "campaign_name", "adset_name", "ad_name"],
     dated_by="date_start",
 )
@@ -136,10 +141,10 @@ SOCIAL_ACCOUNTS = Load(
     name="fb_ad_accounts",
     feed=SOCIAL_ACCOUNT_RECORDS,
     typed=typed_accounts,
-    golden=MergeRule(["id"], greatest=[LISTED_AT], finish=mark_lost_accounts),
+    golden=listing_rule(["id"], mark_lost_accounts, helpers=["listed_status"]),
     as_delivered=lambda records, _: as_text(records.withColumnRenamed("seq", SEQ), keep=[SEQ]),
     raw=MergeRule(["id", "team"]),
-    helpers=[LISTED_AT, "listed_status"],
+    unusable=records_where("id IS NULL"),
 )
 PAGES = Load(
     name="fb_pages",
@@ -148,6 +153,7 @@ PAGES = Load(
     golden=MergeRule(["team", "page_id"], greatest=["has_access_token"]),
     as_delivered=lambda responses, _: as_text(_pages(responses), keep=[SEQ]),
     raw=MergeRule(["id", "team"]),
+    unusable=failed_responses,
 )
 
 

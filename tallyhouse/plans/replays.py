@@ -6,19 +6,24 @@ it and returns the outcome. Use them to see which records a schedule takes and w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sql import literal, one_of
+from tallyhouse.functions.sql import literal, one_of, quoted
 from tallyhouse.functions.times import iso_time
 from tallyhouse.operators.frames import extend, project, without_placeholders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import SEQ, SET_AT
 from tallyhouse.plans import incremental
+from tallyhouse.plans.ad_details import LOOKUPS, refresh_ad_details
 from tallyhouse.plans.daily_runs import daily_run
+from tallyhouse.plans.load_runs import run_loads
+from tallyhouse.plans.loads.declared import TOPUP_DECLARATIONS, sheet_mapping_table
 from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS
 from tallyhouse.plans.loads.search import SEARCH_ACCOUNTS, SEARCH_INSIGHTS
 from tallyhouse.plans.loads.social import SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
@@ -26,6 +31,7 @@ from tallyhouse.plans.workspace import Load, Workspace
 from tallyhouse.session import materialize, run_together, temporary_folder
 from tallyhouse.settings import SAMPLE_COMPANY, Settings
 from tallyhouse.sinks.folders import Folder
+from tallyhouse.sources.feeds import LOOKUP_RESPONSES
 
 NOON, EVENING = 12, 22
 _POLLED_COLUMNS = ("status", "updated_at", "cod", "marketer_id")
@@ -46,6 +52,57 @@ def replay_daily_runs(
     return history
 
 
+def replay_load_runs(
+    spark: SparkSession, landing: str, settings: Settings = SAMPLE_COMPANY
+) -> DataFrame:
+    """Run all loads on what was fetched before midnight, then on the rest, and count both runs."""
+    options = Workspace(spark, landing, settings=settings).options
+    midnight = settings.utc_time(settings.today)
+    first = run_loads(spark, landing, end=midnight, **options)
+    second = run_loads(spark, landing, **options | {"since": midnight})
+    return first.selectExpr("1 AS run_no", "*").union(second.selectExpr("2", "*"))
+
+
+def replay_ad_details(
+    spark: SparkSession, landing: str, settings: Settings = SAMPLE_COMPANY
+) -> DataFrame:
+    """Refresh the ad details as they stood at midnight, from the responses fetched since."""
+    midnight = settings.utc_time(settings.today)
+    workspace = Workspace(spark, landing, settings=settings, since=midnight)
+    earlier = workspace.landed(LOOKUP_RESPONSES).where(f"fetched_at < {literal(midnight)}")
+    whole = (SOCIAL_INSIGHTS, SOCIAL_ACCOUNTS)
+    run_together(
+        spark,
+        [
+            *(partial(workspace.load_golden, load, workspace.landed(load.feed)) for load in whole),
+            *(partial(workspace.load, load, earlier) for load in LOOKUPS.values()),
+        ],
+    )
+    return refresh_ad_details(spark, landing, **workspace.options)
+
+
+def replay_declarations(
+    spark: SparkSession,
+    landing: str,
+    changes: Sequence[Mapping[str, Any]] = TOPUP_DECLARATIONS,
+    settings: Settings = SAMPLE_COMPANY,
+) -> DataFrame:
+    """Carry one declared table through a series of changes, and return it under each `version`.
+
+    Each of the `changes` gives arguments of `sheet_mapping_table` that differ from those before it;
+    its `mapping` names only new and changed columns.
+    """
+    options = Workspace(spark, landing, settings=settings).options
+    arguments: dict[str, Any] = {"mapping": {}}
+    versions = []
+    for version, change in enumerate(changes, start=1):
+        arguments |= {**change, "mapping": arguments["mapping"] | change.get("mapping", {})}
+        stored = sheet_mapping_table(spark, landing, **arguments, **options)
+        versions.append(materialize(extend(stored, version=str(version))))
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), versions)
+    return together.select("version", *map(quoted, stored.columns))
+
+
 def replay_order_polls(
     spark: SparkSession, landing: str, days: int = 3, settings: Settings = SAMPLE_COMPANY
 ) -> DataFrame:
@@ -183,7 +240,7 @@ def replay_order_changes(
     workspace = Workspace(spark, landing, settings=settings)
     earlier, later = _before_and_since_midnight(workspace.landed(ORDERS.feed), settings)
     incremental.stamp_order_changes(workspace, earlier)
-    return incremental.stamp_order_changes(workspace, later).read().drop(SEQ)
+    return incremental.stamp_order_changes(workspace, later).read().drop(SEQ, SET_AT)
 
 
 def replay_account_snapshots(

@@ -7,6 +7,8 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.loads.orders import ORDERS
+from tallyhouse.plans.loads.search import SEARCH_INSIGHTS
 from tallyhouse.plans.reports import daily, directories, pages, spend
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.session import materialize, run_together
@@ -48,7 +50,10 @@ def publish_sheets(spark: SparkSession, landing: str, zone_hours: int = 0, **opt
     only grows, and the account sheet gets creates and updates. The dates of funding periods are
     midnights `zone_hours` ahead of UTC. A report that fails leaves its sheet's earlier files.
     """
-    workspace = Workspace(spark, landing, **options).prepared(_TABLES)
+    workspace = Workspace(spark, landing, **options)
+    # Only the daily reports read these two facts; the warnings need all days of the social ads.
+    first_day = workspace.settings.days_ago(workspace.settings.report_days)
+    workspace.prepared(_TABLES, dict.fromkeys((ORDERS, SEARCH_INSIGHTS), first_day))
     pulls = workspace.landed(SETUP_SHEETS).union(workspace.landed(WORK_SHEETS))
 
     def write(sheet: Sheet, *items: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import literal, one_of
@@ -19,8 +21,10 @@ from tallyhouse.plans.loads.social import (
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.session import materialize
 from tallyhouse.settings import Settings
+from tallyhouse.sinks.tables import Table
 
 IDS_PER_LOOKUP = 50
+LOOKUP_KINDS = ("campaign", "adset", "ad", "creative")
 POST_LINK_TABLES = (CREATIVES, ADS, SOCIAL_INSIGHTS, PAGES)
 
 
@@ -130,24 +134,35 @@ def worklist_posts(spark: SparkSession, landing: str, **options) -> DataFrame:
     return project(wanted, "creative_id", "object_story_id", page_id="actor_id")
 
 
-def lookup_request_batches(spark: SparkSession, landing: str, **options) -> DataFrame:
-    """Split each team's work lists into lookup requests, written to one folder per kind."""
-    workspace = Workspace(spark, landing, **options)
+def objects_to_look_up(workspace: Workspace, kinds: Sequence[str] = LOOKUP_KINDS) -> DataFrame:
+    """The `kind`, `team` and `object_id` of all that the work lists of these kinds can ask for."""
     settings = workspace.settings
     insights, ads, creatives, accounts = map(
         workspace.golden, (SOCIAL_INSIGHTS, ADS, CREATIVES, SOCIAL_ACCOUNTS)
     )
     ad_ids = ads_to_fetch(insights, ads, accounts, settings)
     creative_ids = creatives_to_fetch(insights, ads, creatives, accounts, settings)
-    wanted = (
+    return (
         budget_holders_to_fetch(insights, settings)
         .union(ad_ids.selectExpr("'ad'", "team", "ad_id"))
         .union(creative_ids.selectExpr("'creative'", "team", "creative_id"))
-        .where("team IS NOT NULL AND object_id IS NOT NULL")
+        .where(f"team IS NOT NULL AND object_id IS NOT NULL AND {one_of('kind', kinds)}")
     )
-    batches = in_batches(materialize(wanted), ["kind", "team"], "object_id", IDS_PER_LOOKUP)
+
+
+def write_lookup_requests(
+    workspace: Workspace, wanted: DataFrame, kinds: Sequence[str] = LOOKUP_KINDS
+) -> Table:
+    """Replace the requests of these kinds by those for the `wanted` objects."""
+    batches = in_batches(wanted, ["kind", "team"], "object_id", IDS_PER_LOOKUP)
+    listed = {"id_count": "size(items)", "ids": "array_join(items, ',')"}
     requests = workspace.table("outbound", "lookup_requests", "kind", partition_type="string")
-    requests.overwrite(
-        project(batches, "* EXCEPT (items)", id_count="size(items)", ids="array_join(items, ',')")
-    )
+    requests.overwrite(project(batches, "* EXCEPT (items)", **listed), kinds)
+    return requests
+
+
+def lookup_request_batches(spark: SparkSession, landing: str, **options) -> DataFrame:
+    """Split each team's work lists into lookup requests, written to one folder per kind."""
+    workspace = Workspace(spark, landing, **options)
+    requests = write_lookup_requests(workspace, materialize(objects_to_look_up(workspace)))
     return requests.read().selectExpr("kind", "* EXCEPT (kind)")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,29 @@ from tallyhouse.functions.times import may_be_on_or_after
 from tallyhouse.operators.frames import extend, project, without_placeholders
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import CHANGED_AT, SEQ, SET_AT
-from tallyhouse.session import apply_defaults, run_together, scratch_folder
+from tallyhouse.session import apply_defaults, over_idle_cores, run_together, scratch_folder
 from tallyhouse.settings import SAMPLE_COMPANY, Settings
+from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.outbound import Sheet
+from tallyhouse.sinks.placement import Sizing
 from tallyhouse.sinks.tables import Table
-from tallyhouse.sinks.upsert import MergeRule, upsert, utc_now
+from tallyhouse.sinks.upsert import Counts, MergeRule, upsert, utc_now
 from tallyhouse.sources.feeds import Feed
 
+log = logging.getLogger(__name__)
+
 Convert = Callable[[DataFrame, Settings], DataFrame]
 
+QUARANTINE = MergeRule(["seq"])
+
+
+class LoadCounts(NamedTuple):
+    """What one batch did to a golden table, and how many of its inputs were set aside."""
+
+    inserted: int
+    changed: int
+    quarantined: int
+
 
 @dataclass(frozen=True, eq=False)
 class Load:
@@ -36,10 +51,10 @@ class Load:
     golden: MergeRule
     as_delivered: Convert | None = None
     raw: MergeRule | None = None
-    unusable: str | None = None
-    """A filter for the records that have no key; they go to the quarantine."""
-    helpers: Sequence[str] = ()
-    """Golden columns that only serve the upkeep of the table."""
+    unusable: Callable[[DataFrame], DataFrame] | None = None
+    """Picks the inputs that can give no row, as the quarantine keeps them by their `seq`."""
+    declaration: Any = None
+    """For a table that a user declares: how its rows are made, to be stored with them."""
     reported: Sequence[str] = ("*",)
     """The golden columns that published reports read."""
     dated_by: str | None = None
@@ -47,7 +62,7 @@ class Load:
 
     def visible(self, rows: DataFrame) -> DataFrame:
         """Golden rows without their bookkeeping columns."""
-        return rows.drop(SEQ, SET_AT, CHANGED_AT, *self.helpers)
+        return rows.drop(SEQ, SET_AT, CHANGED_AT, *self.golden.helpers)
 
     def golden_from(self, first_day: date, records: DataFrame, settings: Settings) -> DataFrame:
         """The golden rows from `first_day` on, without merging the records of the others."""
@@ -64,6 +79,11 @@ class Load:
         return rule.apply(needed).where(is_recent)
 
 
+def records_where(condition: str) -> Callable[[DataFrame], DataFrame]:
+    """Sets aside whole records, for feeds that hold no secrets."""
+    return lambda records: project(records.where(condition), "seq", record="struct(*)")
+
+
 class Workspace:
     """The locations and settings of one run.
 
@@ -92,7 +112,9 @@ class Workspace:
         self.since = since
         self.is_trial = warehouse is None
         self.warehouse = warehouse or scratch_folder(spark, "warehouse")
-        self._tables: dict[tuple, Table] = {}
+        self.sizing = Sizing(self.settings.file_rows, self.settings.cohort_rows)
+        self._tables: dict[str, Table] = {}
+        self._keyed: dict[str, KeyedTable] = {}
 
     @property
     def options(self) -> dict[str, Any]:
@@ -110,26 +132,31 @@ class Workspace:
         return f"{self.path(layer, name)}/{utc_now():%Y%m%dT%H%M%S.%f}"
 
     def table(
-        self,
-        layer: str,
-        name: str,
-        partition_by: str | None = None,
-        bucket_by: Sequence[str] = (),
-        **options: str,
+        self, layer: str, name: str, partition_by: str | None = None, **options: str
     ) -> Table:
+        path = self._table_path(layer, name)
+        return self._tables.setdefault(path, Table(self.spark, path, partition_by, **options))
+
+    def keyed(self, layer: str, name: str, rule: MergeRule, declaration: Any = None) -> KeyedTable:
+        path = self._table_path(layer, name)
+        if path not in self._keyed:
+            table = KeyedTable(self.spark, path, rule.key, rule.partition_by, declaration)
+            self._keyed.setdefault(path, table)
+        return self._keyed[path]
+
+    def _table_path(self, layer: str, name: str) -> str:
         if not re.fullmatch(r"\w+", name):
             raise ValueError(f"a table's name is letters, digits and underscores, not {name!r}")
-        layout = (self.path(layer, name), partition_by, tuple(bucket_by))
-        if layout not in self._tables:
-            buckets = self.settings.day_buckets if partition_by else self.settings.key_buckets
-            self._tables[layout] = Table(self.spark, *layout, buckets, **options)
-        return self._tables[layout]
+        return self.path(layer, name)
+
+    def raw_table(self, load: Load) -> KeyedTable:
+        return self.keyed("raw", load.name, load.raw)
 
-    def raw_table(self, load: Load) -> Table:
-        return self.table("raw", load.name, load.raw.partition_by, load.raw.bucket_by)
+    def golden_table(self, load: Load) -> KeyedTable:
+        return self.keyed("golden", load.name, load.golden, load.declaration)
 
-    def golden_table(self, load: Load) -> Table:
-        return self.table("golden", load.name, load.golden.partition_by, load.golden.bucket_by)
+    def upsert(self, table: KeyedTable, records: DataFrame, rule: MergeRule) -> Counts:
+        return upsert(table, records, rule, sizing=self.sizing)
 
     def golden(self, load: Load) -> DataFrame:
         """The stored golden rows. A trial derives those that it has not stored from the feed."""
@@ -139,26 +166,36 @@ class Workspace:
         key = ", ".join(map(quoted, load.golden.key))
         return table.read().selectExpr(*map(quoted, load.golden.key), f"* EXCEPT ({key})")
 
-    def load(self, load: Load, records: DataFrame, **stamp: str) -> None:
+    def load(self, load: Load, records: DataFrame, **stamp: str) -> LoadCounts:
         """Upsert landed records into all tables of a load, side by side."""
-        writes = [partial(self.load_golden, load, records, **stamp)]
-        if load.raw:
-            writes.append(partial(self.load_raw, load, records))
-        if load.unusable:
-            writes.append(partial(self._set_aside, load, records))
-        run_together(self.spark, writes)
-
-    def load_golden(self, load: Load, records: DataFrame, **stamp: str) -> None:
+        records = over_idle_cores(records, "seq")
+        golden, _, quarantined = run_together(
+            self.spark,
+            [
+                partial(self.load_golden, load, records, **stamp),
+                partial(self.load_raw, load, records),
+                partial(self._set_aside, load, records),
+            ],
+        )
+        counts = LoadCounts(golden.inserted, golden.changed, quarantined)
+        log.info("%s: %d inserted, %d changed, %d quarantined", load.name, *counts)
+        return counts
+
+    def load_golden(self, load: Load, records: DataFrame, **stamp: str) -> Counts:
         """Upsert only the golden table; `stamp` sets columns to the given expressions."""
         typed = load.typed(records, self.settings)
-        upsert(self.golden_table(load), extend(typed, **stamp) if stamp else typed, load.golden)
+        stamped = extend(typed, **stamp) if stamp else typed
+        return self.upsert(self.golden_table(load), stamped, load.golden)
 
     def load_raw(self, load: Load, records: DataFrame) -> None:
-        upsert(self.raw_table(load), load.as_delivered(records, self.settings), load.raw)
+        if load.raw:
+            self.upsert(self.raw_table(load), load.as_delivered(records, self.settings), load.raw)
 
-    def _set_aside(self, load: Load, records: DataFrame) -> None:
-        unusable = project(records.where(load.unusable), "seq", record="struct(*)", **{SEQ: "seq"})
-        upsert(self.table("quarantine", load.name), unusable, MergeRule(["seq"]))
+    def _set_aside(self, load: Load, records: DataFrame) -> int:
+        if not load.unusable:
+            return 0
+        table = self.keyed("quarantine", load.name, QUARANTINE)
+        return self.upsert(table, extend(load.unusable(records), **{SEQ: "seq"}), QUARANTINE).taken
 
     def fetched_since(self, records: DataFrame) -> DataFrame:
         return records.where(f"fetched_at >= {literal(self.since)}") if self.since else records
@@ -169,19 +206,22 @@ class Workspace:
         self.load(load, self.fetched_since(records))
         return load.visible(self.golden(load))
 
-    def prepared(self, loads: Iterable[Load], first_day: date | None = None) -> Workspace:
+    def prepared(
+        self, loads: Iterable[Load], first_day: date | Mapping[Load, date] | None = None
+    ) -> Workspace:
         """In a trial, store the golden tables that a report is about to read.
 
         Nothing will be upserted into them, so they hold only the reported columns and, of the
-        tables with days, only those from `first_day` on.
+        tables with days, only those from `first_day` on, which may be given per load.
         """
 
         def store(load: Load) -> None:
-            if first_day and load.dated_by:
-                rows = load.golden_from(first_day, self.landed(load.feed), self.settings)
+            start = first_day.get(load) if isinstance(first_day, Mapping) else first_day
+            if start and load.dated_by:
+                rows = load.golden_from(start, self.landed(load.feed), self.settings)
             else:
                 rows = self.golden(load)
-            self.golden_table(load).overwrite(rows.selectExpr(*load.reported))
+            self.golden_table(load).replace(rows.selectExpr(*load.reported))
 
         if self.is_trial:
             run_together(self.spark, [partial(store, load) for load in dict.fromkeys(loads)])

@@ -34,7 +34,15 @@ LOCAL_SQL_DEFAULTS = {
     # Without a cluster, listing a table's folders directly beats starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
+CLUSTER_SQL_DEFAULTS = {
+    # A stream's state has a row per key, which can be far more than the executors' heaps hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 MAX_JOBS_AT_ONCE = 8
+_BYTES_WORTH_A_TASK = 2**19
 
 _step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
 
@@ -49,7 +57,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set the SQL defaults above, except where the session has its own value."""
-    for key, value in (SQL_DEFAULTS | (LOCAL_SQL_DEFAULTS if _is_local(spark) else {})).items():
+    by_place = LOCAL_SQL_DEFAULTS if _is_local(spark) else CLUSTER_SQL_DEFAULTS
+    for key, value in (SQL_DEFAULTS | by_place).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -110,6 +119,16 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def over_idle_cores(rows: DataFrame, by: str) -> DataFrame:
+    """Spread rows that take much work, if their files are too small to give each core a task.
+
+    Spark cuts files no finer than a few megabytes. Larger input is left as it is.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    shares, cores = size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(shares, cores), by) if 1 < shares < 4 * cores else rows
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:

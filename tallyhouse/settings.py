@@ -44,10 +44,10 @@ class Settings:
     main_shop_id: str | None = None
     """The shop under which the catalog lists pages that no shop knows."""
 
-    key_buckets: int = 64
-    """Into how many parts a new table without days is split; a batch rewrites those it touches."""
-    day_buckets: int = 16
-    """Likewise, into how many groups of shops each day of a new order table is split."""
+    file_rows: int = 50_000
+    """A table gets as many buckets as leave about this many rows in a file of its largest part."""
+    cohort_rows: int = 5_000
+    """The least number of keys in a part of a table without days."""
 
     def days_ago(self, days: int) -> date:
         return self.today - timedelta(days=days)
@@ -64,7 +64,5 @@ SAMPLE_COMPANY = Settings(
     exempt_pages=("220000000000000",),
     excluded_search_teams=("Team M0",),
     main_shop_id="7100001",
-    key_buckets=4,
-    day_buckets=2,
 )
 """An invented seller on a fixed day; used by a trial that is given no settings."""

@@ -20,6 +20,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system, as a catalog needs it."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self, inside: str = ".") -> list[str]:
         """The sorted names of the entries that Spark does not treat as hidden."""
         return sorted(self.entries(inside))

@@ -1,94 +1,77 @@
-"""Tables as plain partitioned folders, which Spark writes and any Parquet reader can read.
+"""Results as plain partitioned folders, which Spark writes and any reader can read.
 
 Rows are replaced by Spark's dynamic partition overwrite. It writes the new files aside and swaps
 them in only when the whole job has succeeded, so a failed job leaves the table as it was, and a job
 may read the table that it replaces. To give every table that safety, one without partitions has the
 single folder `bucket_of_1=0`. The swap is not atomic, and a table takes one writer at a time.
+
+Tables that take upserts are in `keyed`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from itertools import islice
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import literal, one_of, quoted
 from tallyhouse.operators.frames import extend
 from tallyhouse.sinks.folders import Folder
 
-_BUCKET_PREFIX = "bucket_of_"
-_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+_SINGLE_PART = "bucket_of_1"
 
+Part = str | None
+"""A partition's value as Spark spells it. Dirty data can name years that `date` cannot hold."""
 
-class Part(NamedTuple):
-    """One folder of a table."""
 
-    bucket: int
-    value: str | None
-    """As Spark spells it. Dirty data can name years that Python's `date` cannot hold."""
+def stored_parts(folder: Folder, column: str) -> set[Part]:
+    named = (name.partition("=") for name in folder.entries())
+    return {None if value == NULL_PART else value for level, _, value in named if level == column}
 
 
-class Table:
-    """A table at `path`, in a folder per hash bucket of `bucket_by` and value of `partition_by`.
+def check_layout(folder: Folder, column: str) -> None:
+    """Never write into a folder that holds anything but partitions of this column."""
+    if others := [name for name in folder.names() if not name.startswith(f"{column}=")]:
+        raise FileExistsError(f"{folder.path} holds {others[0]}, no part of this table")
+
 
-    A new table gets that many `buckets`; a stored one keeps the number in its folder names.
-    """
+class Table:
+    """A table at `path`, in a folder per value of `partition_by`."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         partition_by: str | None = None,
-        bucket_by: Sequence[str] = (),
-        buckets: int = 1,
         partition_type: str = "date",
         file_format: str = "parquet",
     ) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.partition_by, self.bucket_by = partition_by, bucket_by
+        self.spark, self.folder, self.partition_by = spark, Folder(spark, path), partition_by
         self._partition_type, self._format = partition_type, file_format
+        self._level = partition_by or _SINGLE_PART
         self._schema: StructType | None = None
-        self._buckets = (self._stored_buckets() or buckets) if bucket_by else 1
-        self._bucket_column = f"{_BUCKET_PREFIX}{self._buckets}"
-        self._levels = [self._bucket_column] if bucket_by or not partition_by else []
-        self._levels += [partition_by] if partition_by else []
 
     @property
     def exists(self) -> bool:
         return any("=" in name for name in self.folder.entries())
 
-    @property
-    def is_split(self) -> bool:
-        """Whether it can have more than one part."""
-        return bool(self.partition_by or self.bucket_by)
-
-    @property
-    def part(self) -> tuple[str, str]:
-        """The expressions for the bucket and the value of the part that a row belongs in."""
-        hashed = f"pmod(hash({', '.join(map(quoted, self.bucket_by))}), {self._buckets})"
-        return hashed if self.bucket_by else "int(0)", f"string({self.partition_by or 'NULL'})"
-
-    def read(
-        self, parts: Collection[Part] | None = None, buckets: Collection[int] | None = None
-    ) -> DataFrame:
-        """All rows, or those of some parts or buckets. The frame is good until the next write."""
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """All rows, or those of some parts, listing no others. Good until the next write."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.folder.path}; run its job first")
-        rows = self.spark.read.load(self.folder.path, self._format, self._schema)
+        paths = [self.folder.path]
+        if parts is not None:
+            stored = stored_parts(self.folder, self._level)
+            if stored.isdisjoint(parts):
+                return self.read([stored.pop()]).where("false")
+            paths = [f"{self.folder.path}/{self._folder_of(p)}" for p in stored.intersection(parts)]
+        rows = self.spark.read.load(paths, self._format, self._schema, basePath=self.folder.path)
         if self.partition_by:
             typed = f"cast({self.partition_by} AS {self._partition_type})"
             rows = extend(rows, **{self.partition_by: typed})
-        bucket = self._bucket_column if self.bucket_by else "0"
-        if buckets is not None:
-            rows = rows.where(one_of(bucket, buckets))
-        if parts is not None:
-            name = f"{bucket} || '/' || coalesce({self.part[1]}, {literal(_NULL_VALUE)})"
-            rows = rows.where(one_of(name, [f"{n}/{value or _NULL_VALUE}" for n, value in parts]))
-        rows = rows.drop(*(name for name in rows.columns if name.startswith(_BUCKET_PREFIX)))
+        rows = rows.drop(_SINGLE_PART)
         # Knowing the schema saves the next read a Spark job.
         self._schema = rows.schema
         return rows
@@ -103,8 +86,9 @@ class Table:
 
         Each file is sorted by `order`.
         """
-        self._check_layout()
-        folders = self._stored_folders() if parts is None else map(self._folder_of, parts)
+        check_layout(self.folder, self._level)
+        parts = stored_parts(self.folder, self._level) if parts is None else parts
+        folders = map(self._folder_of, parts)
         old_file = {f: name for f in folders for name in islice(self.folder.entries(f), 1)}
         writer = self._writer(rows, order).option("partitionOverwriteMode", "dynamic")
         writer.save(self.folder.path, mode="overwrite")
@@ -112,41 +96,25 @@ class Table:
 
         # Spark leaves a partition alone if it has no rows for it; an empty file keeps the schema.
         emptied = [f for f, name in old_file.items() if self.folder.has(f"{f}/{name}")]
-        for folder in emptied if old_file or self.exists else [self._folder_of(Part(0, None))]:
-            nothing = rows.where("false").drop(*self._levels)
+        first = self._folder_of(None if self.partition_by else "0")
+        for folder in emptied if old_file or self.exists else [first]:
+            nothing = rows.where("false").drop(self._level)
             nothing.write.save(f"{self.folder.path}/{folder}", self._format, "overwrite")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
         if self.exists:
-            self._writer(rows, ()).save(self.folder.path, mode="append")
+            self._writer(rows, order).save(self.folder.path, mode="append")
         else:
-            self.overwrite(rows)
-
-    def _check_layout(self) -> None:
-        """Never write into a folder that holds anything but this table."""
-        if others := [n for n in self.folder.names() if not n.startswith(f"{self._levels[0]}=")]:
-            raise FileExistsError(f"{self.folder.path} holds {others[0]}, no part of this table")
+            self.overwrite(rows, order=order)
 
     def _writer(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrameWriter:
-        if self._bucket_column in self._levels:
-            rows = extend(rows, **{self._bucket_column: self.part[0]})
-        if self.is_split:
+        if self.partition_by:
             # Rebalancing gives few files for a small part and many tasks for a large one.
-            rows = rows.hint("rebalance", *self._levels)
-        in_order = rows.sortWithinPartitions(*self._levels, *order)
-        return in_order.write.format(self._format).partitionBy(*self._levels)
+            rows = rows.hint("rebalance", self.partition_by)
+        else:
+            rows = extend(rows, **{_SINGLE_PART: "int(0)"})
+        in_order = rows.sortWithinPartitions(self._level, *order)
+        return in_order.write.format(self._format).partitionBy(self._level)
 
     def _folder_of(self, part: Part) -> str:
-        values = {self._bucket_column: part.bucket, self.partition_by: part.value or _NULL_VALUE}
-        return "/".join(f"{level}={values[level]}" for level in self._levels)
-
-    def _stored_buckets(self) -> int | None:
-        level = next(self.folder.entries(), "").partition("=")[0]
-        return int(level.removeprefix(_BUCKET_PREFIX)) if level.startswith(_BUCKET_PREFIX) else None
-
-    def _stored_folders(self) -> list[str]:
-        folders = ["."]
-        for level in self._levels:
-            found = ((folder, name) for folder in folders for name in self.folder.names(folder))
-            folders = [f"{folder}/{name}" for folder, name in found if name.startswith(f"{level}=")]
-        return folders
+        return f"{self._level}={part or NULL_PART}"

@@ -1,19 +1,56 @@
-"""Keeping a stored table current from batches of records."""
+"""Keeping a keyed table current from batches of records.
+
+An upsert takes one narrow look at its batch, and reads each part that the batch touches once. Only
+the batch is shuffled: it is folded to a row per key and dealt to the table's buckets, where each
+task merges it with the stored rows and writes them back. That write also gives the counts.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import quoted
+from tallyhouse.functions.sql import literal, quoted
 from tallyhouse.operators.batch_keys import BatchKeys
-from tallyhouse.operators.frames import without_placeholders
-from tallyhouse.operators.merge import merge
-from tallyhouse.sinks.tables import Part, Table
+from tallyhouse.operators.frames import column_types, extend, project, without_placeholders
+from tallyhouse.operators.merge import (
+    BEFORE,
+    CHANGED_AT,
+    HASH,
+    IS_TAKEN,
+    SEQ,
+    SET_AT,
+    WAS_STORED,
+    fold,
+    merge_into,
+    with_key_hash,
+)
+from tallyhouse.session import materialize
+from tallyhouse.sinks import placement
+from tallyhouse.sinks.keyed import COHORT, KeyedTable
+from tallyhouse.sinks.placement import Sizing
+from tallyhouse.sinks.tables import Part
+
+_IS_CHANGED = "_is_changed"
+_FLAGS = (WAS_STORED, IS_TAKEN, _IS_CHANGED)
+_OUTGROWN = 8
+"""A table gets more buckets, in one whole write, once it could use this many times its own."""
+
+
+class LayoutChanged(ValueError):
+    """The records do not fit the stored table, which is left as it was."""
+
+
+class Counts(NamedTuple):
+    """How many keys an upsert added, how many it gave another value, and how many its batch had."""
+
+    inserted: int = 0
+    changed: int = 0
+    taken: int = 0
 
 
 @dataclass(frozen=True)
@@ -22,113 +59,209 @@ class MergeRule:
 
     key: Sequence[str]
     partition_by: str | None = None
-    """A date column. An upsert rewrites only the days that its batch touches."""
-    bucket_by: Sequence[str] = ()
-    """Key columns by whose hash the table is split, for the same purpose."""
+    """A date column. Without one, the table is split into cohorts of keys that arrived together."""
     greatest: Sequence[str] = ()
     """Columns that keep their greatest value instead of their newest."""
+    helpers: Sequence[str] = ()
+    """Columns that only serve the upkeep of the table; a new value in them is no change."""
     audited: bool = False
     """Whether rows keep the time at which a value last changed."""
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    """Adds the columns that follow from the merged values; in a split table, row by row."""
+    """Adds the columns that follow from the merged values."""
+    whole: bool = False
+    """Whether `finish` needs all rows at once, so that the table cannot be split."""
+    verbatim: bool = False
+    """Whether the text `None` is a value like any other, instead of standing for null."""
+
+    def cleaned(self, records: DataFrame) -> DataFrame:
+        return records if self.verbatim else without_placeholders(records)
 
     def apply(
-        self, records: DataFrame, stored: DataFrame | None = None, now: datetime | None = None
+        self,
+        records: DataFrame,
+        stored: DataFrame | None = None,
+        now: datetime | None = None,
     ) -> DataFrame:
         """The rows that result from merging `records` into `stored`, changed at `now`."""
-        now = (now or utc_now()) if self.audited else None
-        merged = merge(without_placeholders(records), stored, self.key, self.greatest, now)
-        return self.finish(merged)
+        batch = fold(self.cleaned(records), self.key, self.greatest)
+        if stored is not None:
+            return self.merged(stored, batch, now).drop(HASH, *_FLAGS)
+        rows = self.finish(batch)
+        return extend(rows, **{CHANGED_AT: literal(now or utc_now())}) if self.audited else rows
 
+    def merged(self, stored: DataFrame, batch: DataFrame, now: datetime | None) -> DataFrame:
+        """Stored rows merged with a folded batch, each with flags for what happened to it."""
+        kept = [COHORT] * (COHORT in stored.columns) + [CHANGED_AT] * self.audited
+        ignored = {*self.helpers, *kept, SEQ, SET_AT, HASH}
+        compared = [n for n in dict.fromkeys(stored.columns + batch.columns) if n not in ignored]
+        rows = self.finish(merge_into(stored, batch, self.key, self.greatest, kept, compared))
+        may_change = WAS_STORED if self.whole else f"{WAS_STORED} AND {IS_TAKEN}"
+        is_changed = f"{may_change} AND {BEFORE} != struct({', '.join(map(quoted, compared))})"
+        rows = project(rows, f"* EXCEPT ({BEFORE})", **{_IS_CHANGED: is_changed})
+        if not self.audited:
+            return rows
+        stamp = f"if({WAS_STORED} AND NOT {_IS_CHANGED}, {CHANGED_AT}, {literal(now or utc_now())})"
+        return extend(rows, **{CHANGED_AT: stamp})
 
-class Revision(NamedTuple):
-    """What some parts of a table are to hold from now on; None stands for all of them."""
 
-    table: Table
-    key: Sequence[str]
+@dataclass(frozen=True)
+class Revision:
+    """What some `parts` of a table are to hold from now on, or all of it in that many `buckets`."""
+
+    table: KeyedTable
     rows: DataFrame
     parts: set[Part] | None
+    buckets: int
+    sizing: Sizing
+
+    def materialized(self) -> Revision:
+        """The same revision from stored rows, which can be read before they are written."""
+        rows = materialize(self.rows)
+        return replace(self, rows=self.table.spread(rows, self.buckets) if self.parts else rows)
 
-    def write(self) -> None:
-        if self.parts != set():
-            order = list(map(quoted, self.key)) if self.table.is_split else []
-            self.table.overwrite(self.rows, self.parts, order)
+    def write(self) -> Counts:
+        if WAS_STORED not in self.rows.columns:
+            added = self.table.replace(self.rows, self.buckets, total="count(*)")["total"] or 0
+            return Counts(inserted=added, taken=added)
+        flags = {"inserted": f"NOT {WAS_STORED}", "changed": _IS_CHANGED, "taken": IS_TAKEN}
+        metrics = {name: f"count_if({flag})" for name, flag in flags.items()}
+        if self.parts is None:
+            return Counts(**self.table.replace(self.rows, self.buckets, _FLAGS, **metrics))
+        found = self.table.revise(self.rows, self.parts, total="count(*)", **metrics)
+        fitting = self.sizing.buckets(found.pop("total") / len(self.parts))
+        if fitting >= _OUTGROWN * self.buckets:
+            self.table.replace(self.table.in_buckets(), fitting)
+        return Counts(**found)
 
 
-def upsert(table: Table, records: DataFrame, rule: MergeRule, now: datetime | None = None) -> None:
+def upsert(
+    table: KeyedTable,
+    records: DataFrame,
+    rule: MergeRule,
+    now: datetime | None = None,
+    sizing: Sizing = Sizing(),
+) -> Counts:
     """Merge `records` into `table`, creating it if it is missing.
 
     Null never overwrites a value, and neither does an older record. An empty batch and a repeated
-    batch change nothing. `now` is the audit time of the rows that change.
+    batch change nothing. `now` is the audit time of the rows that change. A new column is added to
+    all rows; another key or another type of a column raises `LayoutChanged`.
     """
-    upserted(table, records, rule, now).write()
+    revision = upserted(table, records, rule, now, sizing)
+    return revision.write() if revision else Counts()
 
 
 def upserted(
-    table: Table, records: DataFrame, rule: MergeRule, now: datetime | None = None
-) -> Revision:
-    """What `upsert` would write."""
-    batch = without_placeholders(records)
-    return revised(table, batch, rule.key, lambda stored: rule.apply(records, stored, now))
+    table: KeyedTable,
+    records: DataFrame,
+    rule: MergeRule,
+    now: datetime | None = None,
+    sizing: Sizing = Sizing(),
+) -> Revision | None:
+    """What `upsert` would write, if anything."""
+    cleaned = rule.cleaned(records)
+    keys = BatchKeys(cleaned, rule.key, rule.partition_by)
+    has_new_columns = table.exists and _adds_columns(table, records, rule)
+    if table.exists and not keys.count and not has_new_columns:
+        return None
+    if table.is_blank:
+        return _created(table, records, keys, rule, now, sizing)
 
+    parts, cohort = _place(table, keys, rule, sizing)
+    buckets, fitting = table.layout.buckets, _fitting_buckets(keys, rule, sizing)
+    if has_new_columns or fitting >= _OUTGROWN * buckets:
+        parts, buckets = None, max(buckets, fitting)
+    if keys.count <= sizing.file_rows:
+        dealt = with_key_hash(cleaned, rule.key).repartition(buckets, HASH)
+        batch = fold(dealt, [HASH, *rule.key], rule.greatest)
+    else:
+        # One more shuffle lets a key with very many records shrink before it reaches its bucket.
+        folded = with_key_hash(fold(cleaned, rule.key, rule.greatest), rule.key)
+        batch = folded.repartition(buckets, HASH)
+    rows = rule.merged(_once_per_key(table, parts), batch, now)
+    if cohort:
+        rows = extend(rows, **{COHORT: f"coalesce({COHORT}, {cohort})"})
+    if rule.whole and set(rows.columns) - {COHORT, *_FLAGS} != set(table.layout.columns):
+        parts = None
+    placement.note_id_ranges(table, keys)
+    return Revision(table, rows, parts, buckets, sizing)
 
-def revised(
-    table: Table,
-    batch: DataFrame,
-    key: Sequence[str],
-    rebuild: Callable[[DataFrame | None], DataFrame],
+
+def _once_per_key(table: KeyedTable, parts: set[Part] | None) -> DataFrame:
+    """A job that dies while a row moves can leave it on both days. The newer copy counts."""
+    stored = table.in_buckets(parts)
+    if not table.has_moving_rows:
+        return stored
+    key = ", ".join([HASH, *map(quoted, table.key)])
+    copy = f"row_number() OVER (PARTITION BY {key} ORDER BY {SEQ} DESC, {table.partition_by} DESC)"
+    return project(stored, "*", _copy=copy).where("_copy = 1").drop("_copy")
+
+
+def _created(
+    table: KeyedTable,
+    records: DataFrame,
+    keys: BatchKeys,
+    rule: MergeRule,
+    now: datetime | None,
+    sizing: Sizing,
 ) -> Revision:
-    """Replace the rows with the keys of `batch` by what `rebuild` makes of them.
+    rows = rule.apply(records, now=now)
+    if not (rule.partition_by or rule.whole):
+        rows = extend(rows, **{COHORT: placement.cohort_of_new_keys(keys, sizing)})
+    placement.note_id_ranges(table, keys)
+    return Revision(table, rows, None, _fitting_buckets(keys, rule, sizing), sizing)
 
-    It gets None if the table is missing, and all rows if that is not split. Otherwise only the
-    parts that hold or receive those keys are read, unless a new column must reach every file.
-    """
-    if not table.exists:
-        return Revision(table, key, rebuild(None), None)
-    if not table.is_split:
-        return Revision(table, key, rebuild(table.read()), set() if batch.isEmpty() else None)
-
-    keys = BatchKeys(batch, key, *table.part)
-    parts = _parts_of(table, keys, key)
-    stored = table.read(parts)
-    rows = rebuild(keys.touched(stored))
-    if parts and set(rows.columns) - set(stored.columns):
-        stored, parts = table.read(), None
-    whole = rows.unionByName(keys.spared(stored), allowMissingColumns=True)
-    return Revision(table, key, whole, parts)
-
-
-def _parts_of(table: Table, keys: BatchKeys, key: Sequence[str]) -> set[Part]:
-    """A day outside the key is looked up in the table too, as a record may omit or change it."""
-    parts = keys.parts
-    if parts and table.partition_by and table.partition_by not in key:
-        found = keys.touched(table.read(buckets={bucket for bucket, _ in parts}))
-        parts = parts.union(map(tuple, found.selectExpr(*table.part).distinct().collect()))
-    return set(map(Part._make, parts))
-
-
-def rederive(
-    table: Table,
-    history: Table,
-    batch: DataFrame,
-    derive: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Add `batch` to `history`, and `derive` the rows of its keys anew from all their records.
-
-    This suits results that a late record changes in the middle. Both tables are bucketed by the
-    key. `derive` must count equal records once, as a repeated batch is added again.
-    """
-    history.append(batch)
-    key = table.bucket_by
-    keys = BatchKeys(batch, key, *history.part)
-    records = keys.touched(history.read(keys.parts)) if table.exists else history.read()
-    revised(table, batch, key, lambda _: derive(records)).write()
+
+def _fitting_buckets(keys: BatchKeys, rule: MergeRule, sizing: Sizing) -> int:
+    """The buckets for a table of this batch alone."""
+    if rule.partition_by:
+        return sizing.buckets(keys.rows_of_busiest_day)
+    size = keys.distinct_count
+    return sizing.buckets(size if rule.whole else min(size, sizing.cohort_size(size)))
+
+
+def _adds_columns(table: KeyedTable, records: DataFrame, rule: MergeRule) -> bool:
+    """Whether the records have columns that the table lacks. Any other difference is refused."""
+    stored, given = table.layout.columns, column_types(records, [SET_AT, rule.partition_by])
+    faults = [
+        f"{name} is {stored[name]}, not {kind}"
+        for name, kind in given.items()
+        if stored.get(name, kind) != kind
+    ]
+    if table.layout.key != list(rule.key):
+        faults.append(f"its key is {table.layout.key}, not {list(rule.key)}")
+    if faults:
+        raise LayoutChanged(f"the records do not fit {table.folder.path}: {'; '.join(faults)}")
+    return not given.keys() <= stored.keys()
+
+
+def _place(
+    table: KeyedTable, keys: BatchKeys, rule: MergeRule, sizing: Sizing
+) -> tuple[set[Part], str | None]:
+    """The parts that hold or receive the batch's keys, and the cohort of a new key."""
+    if rule.partition_by:
+        return placement.touched_days(table, keys), None
+    cohorts = table.parts - {None}
+    if rule.whole:
+        return cohorts, "0L"
+    newest = max(cohorts, key=int)
+    matches = placement.matches_by_part(table, keys, cohorts)
+    held, known = table.read([newest]).count(), sum(matches.values())
+    return {newest, *matches}, placement.cohort_of_new_keys(keys, sizing, int(newest), held, known)
+
+
+def rebuild_table(
+    table: KeyedTable, records: DataFrame, rule: MergeRule, sizing: Sizing = Sizing()
+) -> Counts:
+    """Replace the table, whatever its layout, by what a first upsert of `records` gives."""
+    keys = BatchKeys(rule.cleaned(records), rule.key, rule.partition_by)
+    return _created(table, records, keys, rule, None, sizing).write()
 
 
-def replace_unless_empty(table: Table, records: DataFrame, rule: MergeRule) -> None:
+def replace_unless_empty(table: KeyedTable, records: DataFrame, rule: MergeRule) -> None:
     """Replace the table by a full listing. An empty listing means a failed fetch and is ignored."""
     if not (table.exists and records.isEmpty()):
-        table.overwrite(rule.apply(records))
+        rebuild_table(table, records, rule)
 
 
 def utc_now() -> datetime:

@@ -1,24 +1,28 @@
 """API response pages that were landed as JSON files.
 
 Files lie in one folder per tenant, such as `shop_id=7/`, and hold one page per line or, with
-`multiline`, one page each. A file with a page that is not a whole JSON object is reported and adds
-no rows, so that it can be fetched again. A value of another type than declared is null, and costs
-neither its record nor the other entries of its list.
+`multiline`, one page each. Lines of white space are passed over. A file without any page, or with
+one that is not a whole JSON object, is reported and adds no rows, so that it can be fetched again.
+A value of another type than declared is null, and costs neither its record nor the other entries
+of its list.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StructField, StructType
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tallyhouse.functions.nested import json_at, members_of
+from tallyhouse.functions.nested import has_shield, json_at, shielded, unshielded, unshielded_json
 from tallyhouse.functions.sql import literal
-from tallyhouse.operators.frames import extend, project, with_json_object
+from tallyhouse.functions.times import iso_time
+from tallyhouse.operators.frames import aggregate, extend, project, with_json_object
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
 from tallyhouse.sources import feeds
@@ -26,33 +30,51 @@ from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.sheets import with_cells
 
 # Where a page, given as its text `value` and its members `page`, has the texts of its records.
-_DATA = "from_json(page['data'], 'array<string>')"
-_DATA_OR_BARE = f"if(page['data'] IS NULL AND page['error'] IS NULL, array(value), {_DATA})"
-_SHEET_ITEMS = f"""from_json({members_of("page['data']")}['items'], 'array<string>')"""
-_ITSELF = "array(value)"
+_SHIELDED_DATA = shielded("page['data']")
+_ITSELF = f"array({shielded('value')})"
+_DATA = f"from_json({_SHIELDED_DATA}, 'array<string>')"
+_DATA_OR_BARE = f"if(page['data'] IS NULL AND page['error'] IS NULL, {_ITSELF}, {_DATA})"
+_SHEET_ITEMS = f"from_json({_SHIELDED_DATA}, 'items array<string>').items"
+
+# How a page says where it stands in its listing. The fetcher adds the token that it asked with.
+_PAGING = {
+    **dict.fromkeys(("page_number", "total_pages"), "int(NULL)"),
+    **dict.fromkeys(("token", "next_token"), "string(NULL)"),
+}
+_NUMBERS = _PAGING | {n: f"try_cast(page['{n}'] AS int)" for n in ("page_number", "total_pages")}
+_CURSORS = _PAGING | {
+    "token": "page['request_token']",
+    "next_token": """if(get_json_object(page['paging'], '$.next') IS NULL, NULL,
+        coalesce(get_json_object(page['paging'], '$.cursors.after'), ''))""",
+}
+_SHEET_TOKENS = _CURSORS | {
+    "next_token": """if(get_json_object(page['data'], '$.has_more') = 'true',
+        coalesce(get_json_object(page['data'], '$.page_token'), ''), NULL)""",
+}
 
 
 class PageFormat(NamedTuple):
     records: str
     tenant: str | None
     """The column that a record takes from the name of its folder, unless it has its own."""
+    paging: Mapping[str, str] | None = None
     unnamed: str | None = ""
     """The tenant that Spark's folder for a missing value stands for."""
 
 
 PAGE_FORMATS = {
-    feeds.ORDER_RECORDS: PageFormat(_DATA, "shop_id"),
-    feeds.SOURCE_RECORDS: PageFormat(_DATA, "shop_id"),
+    feeds.ORDER_RECORDS: PageFormat(_DATA, "shop_id", _NUMBERS),
+    feeds.SOURCE_RECORDS: PageFormat(_DATA, "shop_id", _NUMBERS),
     feeds.TAG_RESPONSES: PageFormat(_ITSELF, "shop_id"),
     feeds.SOCIAL_INSIGHT_RECORDS: PageFormat(_DATA_OR_BARE, "team"),
-    feeds.SOCIAL_ACCOUNT_RECORDS: PageFormat(_DATA, "team"),
+    feeds.SOCIAL_ACCOUNT_RECORDS: PageFormat(_DATA, "team", _CURSORS),
     feeds.LOOKUP_RESPONSES: PageFormat(_ITSELF, "team"),
     feeds.PAGE_RESPONSES: PageFormat(_ITSELF, "team"),
     feeds.POST_RECORDS: PageFormat(_DATA, None),
     feeds.SEARCH_ACCOUNT_RECORDS: PageFormat(_DATA, "team", unnamed=None),
     feeds.SEARCH_INSIGHT_RECORDS: PageFormat(_DATA, None),
-    feeds.SETUP_SHEETS: PageFormat(_SHEET_ITEMS, "sheet"),
-    feeds.WORK_SHEETS: PageFormat(_SHEET_ITEMS, "sheet"),
+    feeds.SETUP_SHEETS: PageFormat(_SHEET_ITEMS, "sheet", _SHEET_TOKENS),
+    feeds.WORK_SHEETS: PageFormat(_SHEET_ITEMS, "sheet", _SHEET_TOKENS),
 }
 """Records come in pages `{data: [record]}`, and sheet rows in `{data: {items: [row]}}`. An insight
 may also stand alone. A stored response is one object, with its `body` as text."""
@@ -64,37 +86,106 @@ class PageScan:
     """Rows in the shape of the feed, ready for its loads."""
     broken_files: DataFrame
     """The `file`, and the tenant if the feed has one, of every file that was left out."""
+    pages: DataFrame | None = None
+    """If asked for, each page with data: its `tenant`, `fetched_at`, `record_count`, and either its
+    `page_number` and `total_pages` or its `token` and `next_token`."""
 
 
 def read_pages(
-    spark: SparkSession,
+    spark: SparkSession, feed: Feed, folder: str, multiline: bool = False, **parsing
+) -> PageScan:
+    """Parse all page files of a feed once, into scratch space; see `parse_pages`."""
+    scan = parse_pages(page_lines(spark.read, feed, folder, multiline), feed, **parsing)
+    broken = scan.broken_files.unionByName(empty_files(spark, feed, folder))
+    return replace(scan, broken_files=materialize(broken))
+
+
+def page_lines(
+    reader: DataFrameReader | DataStreamReader, feed: Feed, folder: str, multiline: bool = False
+) -> DataFrame:
+    """Each page's text as `value`, with its `file` and tenant, as a batch or as a stream."""
+    columns = filter(None, ["value", PAGE_FORMATS[feed].tenant])
+    lines = reader.schema(", ".join(f"{name} string" for name in columns))
+    file = _one_spelling("_metadata.file_path")
+    return project(lines.text(folder, wholetext=multiline), "*", file=file)
+
+
+def empty_files(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
+    """The files of no bytes, as `broken_files`. Spark lists them, but no scan has them."""
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    named = spark.createDataFrame(pa.table({"file": pa.array(listing.inputFiles(), pa.string())}))
+    filled = project(listing, file=_one_spelling("_metadata.file_path"))
+    empty = lookup(project(named, file=_one_spelling("file")), filled, "file", "anti")
+    if not (tenant := PAGE_FORMATS[feed].tenant):
+        return empty
+    # The value is escaped once as a folder's name, and again as part of a URL.
+    value = f"regexp_extract(file, '.*/{tenant}=([^/]*)/', 1)"
+    for _ in range(2):
+        value = f"try_url_decode(replace({value}, '+', '%2B'))"
+    return extend(empty, **{tenant: value})
+
+
+def _one_spelling(url: str) -> str:
+    return f"replace({url}, ':///', ':/')"
+
+
+def parse_pages(
+    lines: DataFrame,
     feed: Feed,
-    folder: str,
-    multiline: bool = False,
     columns: Sequence[str] | None = None,
+    required: Sequence[str] = (),
+    with_pages: bool = False,
 ) -> PageScan:
-    """Parse a feed's page files once, into scratch space; `columns` limits what is parsed."""
-    records, tenant, unnamed = PAGE_FORMATS[feed]
+    """Parse `page_lines` once, into scratch space.
+
+    `columns` limits what is parsed. A file is broken, too, if a record lacks a `required` value.
+    """
+    records, tenant, paging, unnamed = PAGE_FORMATS[feed]
     origin = [tenant, "file"] if tenant else ["file"]
-    lines = spark.read.schema(", ".join(f"{name} string" for name in ["value", *origin[:-1]]))
-    bodies = project(lines.text(folder, wholetext=multiline), "*", file="_metadata.file_path")
-    pages = with_json_object(bodies.where("trim(value) != ''"), "value", "page")
-    objects = f"explode_outer(filter({records}, text -> text RLIKE r'^\\s*\\{{'))"
-    texts = project(pages, *origin, is_broken="page IS NULL", text=objects)
+    pages = with_json_object(extend(lines, is_page=r"value RLIKE r'\S'"), "value", "page")
+    # A page without records can tell its listing only by a time of its own.
+    own = {"has_data": "page['data'] IS NOT NULL", "page_time": iso_time("page['fetched_at']")}
+    place = {**paging, **own} if with_pages else {}
+    # Spark does not copy a generator into each use of its result, so nothing is parsed twice.
+    objects = f"explode(array(filter({records}, text -> text RLIKE r'^\\s*\\{{')))"
+    listed = project(pages, *origin, "is_page", is_whole="page IS NOT NULL", **place, texts=objects)
+    texts = extend(listed, record_count="coalesce(array_size(texts), 0)").selectExpr(
+        "* EXCEPT (texts)", "posexplode_outer(texts) AS (position, text)"
+    )
 
     fields = [f for f in StructType.fromDDL(feed.schema) if columns is None or f.name in columns]
     schema = literal(", ".join(f"{field.name} {_lenient_type(field)}" for field in fields))
-    # Spark does not copy a generator into each use of its result, so a record is parsed once.
-    parsed = project(texts, "*", record=f"explode_outer(array(from_json(text, {schema})))")
+    exact = f"if({has_shield('text')}, from_json(text, 'map<string, string>'), NULL)"
+    both = f"""struct(from_json({unshielded_json("text")}, {schema}) AS record,
+        transform_values({exact}, (_, member) -> {unshielded("member")}) AS exact)"""
     values = {field.name: _value(field) for field in fields}
     if tenant:
         values[tenant] = f"coalesce({values.get(tenant, 'NULL')}, {tenant}, {literal(unnamed)})"
-    flat = project(parsed, "file", "is_broken", is_record="text IS NOT NULL", **values)
-    found = materialize(flat)
-
-    broken = materialize(found.where("is_broken").selectExpr(*origin).distinct())
-    whole = lookup(found.where("is_record"), broken.select("file"), "file", "anti")
-    return PageScan(whole.selectExpr(*values), broken)
+    lacking = " OR ".join(["false", *(f"record.{name} IS NULL" for name in required)])
+    found = materialize(
+        project(
+            texts.selectExpr("*", f"inline(array({both}))"),
+            *("file", "is_page", "position", "record_count", *place),
+            is_broken=f"is_page AND NOT is_whole OR text IS NOT NULL AND ({lacking})",
+            **values,
+        )
+    )
+
+    verdicts = aggregate(
+        found,
+        ["file"],
+        is_broken="bool_or(is_broken) OR NOT bool_or(is_page)",
+        **{name: f"min({name})" for name in origin[:-1]},
+    )
+    broken = materialize(verdicts.where("is_broken").selectExpr(*origin))
+    sound = lookup(found, broken.select("file"), "file", "anti")
+    scan = PageScan(sound.where("position IS NOT NULL").selectExpr(*values), broken)
+    if not with_pages:
+        return scan
+    firsts = sound.where("has_data AND coalesce(position, 0) = 0")
+    fetched_at = "coalesce(fetched_at, page_time)"
+    described = project(firsts, "record_count", *paging, tenant=tenant, fetched_at=fetched_at)
+    return replace(scan, pages=described)
 
 
 def _entry_type(field: StructField) -> str | None:
@@ -112,6 +203,8 @@ def _value(field: StructField) -> str:
     if entry_type := _entry_type(field):
         entry = f"if(startswith(entry, '{{'), from_json(entry, {literal(entry_type)}), NULL)"
         return f"transform(record.{field.name}, entry -> {entry})"
+    if isinstance(field.dataType, StringType):
+        return f"coalesce(exact['{field.name}'], record.{field.name})"
     return f"record.{field.name}"
 
 

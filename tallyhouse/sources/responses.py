@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.nested import member_objects, members_of, objects_at, text_at
+from tallyhouse.functions.numbers import whole_number
 from tallyhouse.functions.sql import literal
 from tallyhouse.operators.frames import project, with_json_object
 from tallyhouse.operators.merge import SEQ
@@ -22,6 +23,8 @@ KEYED_BY_ID = f"if({IS_ERROR}, NULL, {member_objects('body', 'envelope')})"
 DATA_LIST = objects_at("body", "data")
 DATA_LIST_OR_BARE = f"if(envelope['data'] IS NULL, array(body), {DATA_LIST})"
 HAS_ID = f"{text_at('record', 'id')} IS NOT NULL"
+FAULT = f"CASE WHEN envelope IS NULL THEN 'unreadable' WHEN {IS_ERROR} THEN 'error' END"
+ERROR_CODE = whole_number(text_at("envelope['error']", "code"))
 
 
 def with_envelope(responses: DataFrame) -> DataFrame:
@@ -41,6 +44,17 @@ def records_in(responses: DataFrame, layout: str, need_id: bool = True) -> DataF
     )
 
 
+def failed_responses(responses: DataFrame) -> DataFrame:
+    """The responses to fetch again, without their bodies, which may hold access tokens."""
+    measured = with_envelope(project(responses, "*", body_length="length(body)"))
+    return project(
+        measured.where(f"{FAULT} IS NOT NULL"),
+        "* EXCEPT (body, envelope)",
+        verdict=FAULT,
+        error_code=ERROR_CODE,
+    )
+
+
 def record_texts(names: Iterable[str]) -> dict[str, str]:
     """Columns that copy the record's members of the same name, as text."""
     return {name: f"members[{literal(name)}]" for name in names}

@@ -22,6 +22,7 @@ from tallyhouse.functions.times import local_day, midnight, ms_time, serial_time
 from tallyhouse.operators.frames import with_json_object
 from tallyhouse.operators.merge import CHANGED_AT, last_rows
 from tallyhouse.settings import Settings
+from tallyhouse.sinks.keyed import COHORT
 
 Path = tuple[str | int, ...]
 
@@ -113,7 +114,7 @@ def checked_mapping(mapping: Any) -> dict[str, Cell]:
     if not isinstance(mapping, Mapping) or not mapping:
         raise ValueError("a mapping needs at least one column")
     cells: dict[str, Cell] = {}
-    taken = {"record_id", CHANGED_AT}
+    taken = {"record_id", CHANGED_AT, COHORT}
     for name, entry in mapping.items():
         if not isinstance(name, str) or not name or name.startswith("_") or name.lower() in taken:
             raise ValueError(f"column name {name!r} is empty, reserved or repeated")

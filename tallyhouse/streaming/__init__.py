@@ -1,5 +1,6 @@
 """Jobs that follow a feed's folder as new files land in it.
 
-Their state is the stored table itself. There is no watermark, because a correction must be applied
-however late it comes, and every batch is idempotent, because Spark may deliver it again.
+They keep their state in Spark's state store or in the stored table itself. There is no watermark,
+because a correction must be applied however late it comes, and every batch is idempotent, because
+Spark may deliver it again.
 """

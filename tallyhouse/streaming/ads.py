@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import one_of
 from tallyhouse.operators.changes import with_previous
-from tallyhouse.operators.frames import aggregate, project
+from tallyhouse.operators.frames import aggregate, copies, project
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merge import SEQ
 from tallyhouse.plans.loads.social import ACTIVE_ACCOUNT_STATUSES, SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.sinks.upsert import rederive, upserted
+from tallyhouse.session import materialize
+from tallyhouse.sinks.history import with_precedents
+from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.upsert import MergeRule
 from tallyhouse.streaming.follow import Pace, follow
-from tallyhouse.streaming.totals import write_with_totals
+from tallyhouse.streaming.totals import upsert_with_totals
 
 _ACCESS = ["account_id", "team"]
+_LAST_STATUS = MergeRule(_ACCESS, verbatim=True)
 
 
 def account_day_totals(insights: DataFrame) -> DataFrame:
@@ -23,22 +29,35 @@ def account_day_totals(insights: DataFrame) -> DataFrame:
 
 def status_sightings(records: DataFrame) -> DataFrame:
     known = records.where("account_status IS NOT NULL")
-    return project(known, "seq", "fetched_at", "team", account_id="id", status="account_status")
+    return project(
+        known, "fetched_at", "team", account_id="id", status="account_status", **{SEQ: "seq"}
+    )
 
 
-def status_changes(sightings: DataFrame) -> DataFrame:
-    """The sightings whose status differs from the one before."""
+def status_steps(sightings: DataFrame) -> DataFrame:
+    """Each sighting with the status of the one before it, in the columns of the log."""
     return project(
-        with_previous(sightings, _ACCESS, ["seq"], ["status"]).where("status != previous_status"),
-        "seq",
-        *_ACCESS,
+        with_previous(sightings, _ACCESS, [SEQ], ["status"]),
+        seq=SEQ,
+        **copies(*_ACCESS),
         changed_at="fetched_at",
         old_status="previous_status",
         new_status="status",
         is_active=one_of("status", ACTIVE_ACCOUNT_STATUSES),
+        day="date(fetched_at)",
     )
 
 
+def _revise_log(log: Table, steps: DataFrame) -> None:
+    """Enter the `steps` that are changes and withdraw the others, rewriting only their days."""
+    changes = steps.where("old_status != new_status")
+    if not log.exists:
+        log.overwrite(changes)
+    elif days := {day for (day,) in steps.selectExpr("string(day)").distinct().collect()}:
+        spared = lookup(log.read(days), steps.select("seq"), "seq", "anti")
+        log.overwrite(changes.unionByName(spared), days)
+
+
 def stream_account_spend(
     spark: SparkSession, landing: str, pace: Pace = Pace(), **options
 ) -> DataFrame:
@@ -49,8 +68,8 @@ def stream_account_spend(
 
     def apply(batch: DataFrame) -> None:
         records = SOCIAL_INSIGHTS.typed(batch, workspace.settings)
-        revision = upserted(insights, records, SOCIAL_INSIGHTS.golden)
-        write_with_totals(revision, totals, account_day_totals)
+        rule = SOCIAL_INSIGHTS.golden
+        upsert_with_totals(insights, records, rule, totals, account_day_totals, workspace.sizing)
 
     follow(workspace, "account_spend", SOCIAL_INSIGHTS.feed, apply, pace)
     return totals.read().selectExpr("account_id", "date", "* EXCEPT (account_id, date)")
@@ -61,15 +80,20 @@ def stream_status_changes(
 ) -> DataFrame:
     """Log every change of an ad account's status, as each team sees it.
 
-    A late listing can fall between two that are already logged. So all sightings are kept, and the
-    log is rebuilt for the accounts in each batch.
+    A batch is held against each account's last status, and rewrites only its own days of the log.
+    A late listing can fall between two that are logged; its accounts are judged anew from it on.
     """
     workspace = Workspace(spark, landing, **options)
-    sightings = workspace.table("state", "account_sightings", bucket_by=_ACCESS)
-    log = workspace.table("summaries", "account_status_changes", bucket_by=_ACCESS)
+    sightings = workspace.table("state", "account_sightings")
+    latest = workspace.keyed("state", "account_statuses", _LAST_STATUS)
+    log = workspace.table("summaries", "account_status_changes", "day")
 
     def apply(seen: DataFrame) -> None:
-        rederive(log, sightings, seen, status_changes)
+        steps = status_steps(with_precedents(seen, latest, sightings))
+        firsts = aggregate(seen, _ACCESS, first_seq=f"min({SEQ})")
+        affected = lookup(steps, firsts, _ACCESS, "semi", True, where="seq >= first_seq")
+        _revise_log(log, materialize(affected))
+        workspace.upsert(latest, seen, _LAST_STATUS)
 
     follow(workspace, "account_status_changes", SOCIAL_ACCOUNTS.feed, apply, pace, status_sightings)
-    return log.read()
+    return log.read().drop("day")

@@ -31,18 +31,32 @@ def follow(
 ) -> None:
     """Pass `apply` the records that, by its checkpoint, the stream `name` has not seen yet.
 
-    A batch is read several times, so it is stored first; `narrow` picks the columns to store.
+    `narrow` turns the stream into what `apply` gets. If it aggregates, Spark keeps the groups in
+    its state store, and a batch has the present rows of just those groups that got a record.
     """
+    reader = workspace.spark.readStream.option("maxBytesPerTrigger", pace.bytes_per_batch)
+    records = narrow(reader.schema(feed.schema).parquet(feed.pattern(workspace.landing)))
+    # A batch is read several times, so it is stored first.
+    run_stream(workspace, name, records, lambda batch: apply(materialize(batch)), pace)
+
 
-    def apply_stored(batch: DataFrame, _: int) -> None:
+def run_stream(
+    workspace: Workspace,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[DataFrame], None],
+    pace: Pace,
+) -> None:
+    """Pass each batch to `apply`. The checkpoint counts it as done only once that has returned."""
+
+    def on_batch(batch: DataFrame, _: int) -> None:
         with freeing_steps():
-            apply(materialize(batch))
+            apply(batch)
 
-    reader = workspace.spark.readStream.option("maxBytesPerTrigger", pace.bytes_per_batch)
-    records = narrow(reader.schema(feed.schema).parquet(feed.pattern(workspace.landing)))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        records.writeStream.foreachBatch(apply_stored)
+        stream.writeStream.foreachBatch(on_batch)
+        .outputMode("update")
         .option("checkpointLocation", workspace.path("checkpoints", name))
         .trigger(**trigger)
         .start()

@@ -12,11 +12,11 @@ from tallyhouse.plans.loads.orders import ORDER_KEY, ORDERS, SALES_COLUMNS
 from tallyhouse.plans.loads.sheets import RATES, SHOPS
 from tallyhouse.plans.reports.sales import order_totals, valued_orders
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.sinks.upsert import MergeRule, upserted
+from tallyhouse.sinks.upsert import MergeRule
 from tallyhouse.streaming.follow import Pace, follow
-from tallyhouse.streaming.totals import write_with_totals
+from tallyhouse.streaming.totals import upsert_with_totals
 
-_SALES_STATE = MergeRule(ORDER_KEY, "order_date", bucket_by=["shop_id"])
+_SALES_STATE = MergeRule(ORDER_KEY, "order_date")
 
 
 def stream_orders(
@@ -42,9 +42,8 @@ def stream_daily_sales(
     """
     workspace = Workspace(spark, landing, **options).prepared([SHOPS, RATES])
     settings, shops, rates = workspace.settings, workspace.golden(SHOPS), workspace.golden(RATES)
-    by_shop = _SALES_STATE.bucket_by
-    orders = workspace.table("state", "sales_orders", _SALES_STATE.partition_by, by_shop)
-    totals = workspace.table("summaries", "daily_sales", "date", by_shop)
+    orders = workspace.keyed("state", "sales_orders", _SALES_STATE)
+    totals = workspace.table("summaries", "daily_sales", "date")
 
     def summarise(changed: DataFrame) -> DataFrame:
         return project(
@@ -58,7 +57,7 @@ def stream_daily_sales(
         return ORDERS.typed(records, settings).selectExpr(*ORDER_KEY, SEQ, *SALES_COLUMNS)
 
     def apply(versions: DataFrame) -> None:
-        write_with_totals(upserted(orders, versions, _SALES_STATE), totals, summarise)
+        upsert_with_totals(orders, versions, _SALES_STATE, totals, summarise, workspace.sizing)
 
     follow(workspace, "daily_sales", ORDERS.feed, apply, pace, sales_columns)
     return totals.read().selectExpr("shop_id", "date", "* EXCEPT (shop_id, date)")

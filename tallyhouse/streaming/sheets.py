@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.nested import json_string, members_are_strings
-from tallyhouse.operators.frames import project
-from tallyhouse.operators.merge import last_rows
+from tallyhouse.operators.frames import aggregate, project
+from tallyhouse.operators.merge import SEQ
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.sinks.upsert import revised
+from tallyhouse.sinks.upsert import MergeRule
 from tallyhouse.sources.feeds import WORK_SHEETS
 from tallyhouse.sources.sheets import with_cells
 from tallyhouse.streaming.follow import Pace, follow
 
-ROW_KEY = ["sheet", "record_id"]
-CELL_KEY = [*ROW_KEY, "field_name"]
+CELLS = MergeRule(["sheet", "record_id", "field_name"], verbatim=True)
 
 
 def filled_cells(pulls: DataFrame) -> DataFrame:
@@ -25,27 +24,37 @@ def filled_cells(pulls: DataFrame) -> DataFrame:
     )
     return project(
         cells.where("text != 'None'"),
-        *CELL_KEY,
+        *CELLS.key,
         value_seq="seq",
         value_text="if(is_string, text, NULL)",
         value_json=f"if(is_string, {json_string('text')}, text)",
     )
 
 
-def latest_cells(pulls: DataFrame, stored: DataFrame | None) -> DataFrame:
-    cells = filled_cells(pulls)
-    return last_rows(cells if stored is None else cells.unionByName(stored), CELL_KEY, "value_seq")
+def latest_cells(pulls: DataFrame) -> DataFrame:
+    """Each cell's value from the newest pull that has one; a stream keeps this in its state."""
+    return aggregate(
+        filled_cells(pulls),
+        CELLS.key,
+        value="max_by(struct(value_text AS text, value_json AS json), value_seq)",
+        **{SEQ: "max(value_seq)"},
+    )
 
 
 def stream_sheet_cells(
     spark: SparkSession, landing: str, pace: Pace = Pace(), **options
 ) -> DataFrame:
-    """Keep the latest value of every sheet cell; a cleared cell keeps the value that it had."""
+    """Keep the latest value of every sheet cell; a cleared cell keeps the value that it had.
+
+    A batch emits only the cells that its pulls have, and rewrites only the cohorts that hold them.
+    """
     workspace = Workspace(spark, landing, **options)
-    table = workspace.table("golden", "sheet_cells", bucket_by=ROW_KEY)
+    table = workspace.keyed("golden", "sheet_cells", CELLS)
 
-    def apply(batch: DataFrame) -> None:
-        revised(table, batch, ROW_KEY, lambda stored: latest_cells(batch, stored)).write()
+    def apply(cells: DataFrame) -> None:
+        workspace.upsert(table, cells, CELLS)
 
-    follow(workspace, "sheet_cells", WORK_SHEETS, apply, pace)
-    return table.read()
+    follow(workspace, "sheet_cells", WORK_SHEETS, apply, pace, latest_cells)
+    return project(
+        table.read(), *CELLS.key, value_seq=SEQ, value_text="value.text", value_json="value.json"
+    )

@@ -6,22 +6,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.session import materialize
+from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.sinks.placement import Sizing
 from tallyhouse.sinks.tables import Table
-from tallyhouse.sinks.upsert import Revision
+from tallyhouse.sinks.upsert import MergeRule, upserted
 
 
-def write_with_totals(
-    revision: Revision, totals: Table, summarise: Callable[[DataFrame], DataFrame]
+def upsert_with_totals(
+    table: KeyedTable,
+    records: DataFrame,
+    rule: MergeRule,
+    totals: Table,
+    summarise: Callable[[DataFrame], DataFrame],
+    sizing: Sizing = Sizing(),
 ) -> None:
-    """Write a revision, and recompute the same parts of `totals`, which must be split alike.
+    """Upsert a table with days, and recompute the same days of `totals`.
 
     The totals go first. If the job dies between the two writes, its repetition then still finds
     the day that a row has moved away from.
     """
-    if revision.table.exists and not totals.exists:
-        totals.overwrite(summarise(revision.table.read()))
-    if revision.parts != set():
-        rows = materialize(revision.rows)
-        totals.overwrite(summarise(rows), revision.parts)
-        revision._replace(rows=rows).write()
+    if table.exists and not totals.exists:
+        totals.overwrite(summarise(table.read()))
+    if revision := upserted(table, records, rule, sizing=sizing):
+        revision = revision.materialized()
+        totals.overwrite(summarise(revision.rows), revision.parts)
+        revision.write()

@@ -14,6 +14,7 @@ from tallyhouse.plans.analyses import (
     channels,
     expenses,
     fulfilment,
+    ledger,
     products,
     quality,
     references,
@@ -66,6 +67,7 @@ STORED_TABLES = {
 }
 
 ON_THE_WAREHOUSE = {
+    ledger.source_owner_ledger: analyses_sql.OWNER_LEDGER,
     post_links.fb_post_links_fill: loads_sql.LINKED_CREATIVES,
     daily.daily_overview: reports_sql.OVERVIEW,
     daily.daily_by_market: reports_sql.BY_MARKET,
@@ -130,6 +132,10 @@ AS_TRIALS = {
     replays.replay_raw_orders: plans_sql.RAW_ORDERS,
     replays.replay_order_changes: plans_sql.ORDER_CHANGES,
     replays.replay_account_snapshots: plans_sql.ACCOUNT_SNAPSHOT,
+    replays.replay_load_runs: plans_sql.LOAD_COUNTS,
+    replays.replay_ad_details: plans_sql.REFRESHED_DETAILS,
+    replays.replay_declarations: loads_sql.TOPUP_VERSIONS,
+    ledger.source_owner_ledger: analyses_sql.OWNER_LEDGER,
 }
 
 

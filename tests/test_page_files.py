@@ -31,6 +31,16 @@ def test_a_cut_off_file_is_named_and_adds_none_of_its_pages(spark, tmp_path):
     assert rows(scan.broken_files, "shop_id", "right(file, 8)") == [("8", "cut.json")]
 
 
+def test_a_file_without_a_page_is_named_and_a_blank_line_costs_no_record(spark, tmp_path):
+    write(tmp_path, "shop_id=1/a.json", {"data": [{"id": "1"}]}, "\t", " \r")
+    write(tmp_path, "shop_id=2/empty.json")
+    write(tmp_path, "shop_id=3/blank.json", "\t")
+    scan = page_files.read_pages(spark, ORDERS.feed, str(tmp_path))
+    assert rows(scan.records, "shop_id", "id") == [("1", "1")]
+    named = rows(scan.broken_files, "shop_id", "right(file, 10)")
+    assert named == [("2", "empty.json"), ("3", "blank.json")]
+
+
 def test_every_broken_file_is_named_in_the_quarantine(spark, tmp_path, warehouse):
     for number in range(25):
         write(tmp_path, f"pages/shop_id=1/{number}.json", '{"data":[{"id')

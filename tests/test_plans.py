@@ -1,16 +1,16 @@
 """Properties of the query plans on which running at scale depends."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from tallyhouse.plans import incremental, worklists
 from tallyhouse.plans.analyses import advertising, fulfilment, quality, targets
 from tallyhouse.plans.loads.orders import ORDERS
-from tallyhouse.plans.reports import daily, directories, sales, spend
+from tallyhouse.plans.reports import daily, directories, publishing, sales, spend
 from tallyhouse.plans.workspace import Workspace
-from tests.support import data_files, on, plan_of, rows
+from tests.support import FETCHED_AT, data_files, on, plan_of, rows
 
 FORBIDDEN = re.compile(r"Cartesian|NestedLoop|BroadcastExchange|EvalPython|InPandas")
 
@@ -80,6 +80,30 @@ def test_a_trial_report_stores_and_reads_only_its_days(spark, sample, monkeypatc
         assert re.search(rf"PartitionFilters: .*date#\d+ >= 2025-{first_day}", scan)
 
 
+def test_publishing_all_sheets_stores_only_the_reported_days_of_orders(spark, sample, monkeypatch):
+    def stop(workspace, _):
+        raise InterruptedError(data_files(workspace.warehouse))
+
+    monkeypatch.setattr(publishing, "_replacing_reports", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        publishing.publish_sheets(spark, sample)
+    assert min(re.findall(r"order_date=([^/]+)", str(stopped.value))) == "2025-03-12"
+
+
+def test_a_poll_lists_the_files_of_only_the_days_that_it_needs(spark, landing, warehouse):
+    def version(order, updated):
+        placed = date(2024, 1, 1) + timedelta(weeks=order)
+        return {"id": str(order), "inserted_at": f"{placed}T00:00:00", "updated_at": updated}
+
+    landing.add(ORDERS.feed, [version(n, None) for n in range(40)], shop_id="1")
+    Workspace(spark, landing.path, **on(warehouse)).run_load(ORDERS)
+    landing.add(ORDERS.feed, [version(39, "2025-03-19T02:50:00")], shop_id="1")
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    metrics.reset()
+    incremental.poll_orders(spark, landing.path, end=FETCHED_AT, **on(warehouse))
+    assert len(data_files(warehouse)) == 80 and metrics.METRIC_FILES_DISCOVERED().getCount() < 12
+
+
 def test_a_trial_follows_orders_into_and_out_of_its_days(spark, landing):
     def version(order, day, **values):
         return {"id": order, "inserted_at": day and f"2025-03-{day}T17:00:00", **values}

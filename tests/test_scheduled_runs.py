@@ -15,6 +15,7 @@ from tallyhouse.plans.loads.sheets import USERS
 from tallyhouse.plans.loads.social import SOCIAL_ACCOUNTS, SOCIAL_INSIGHTS
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.settings import SAMPLE_COMPANY
+from tallyhouse.sinks.tables import Table
 from tallyhouse.sources import feeds
 from tests.support import data_files, ms, on, rows
 
@@ -182,6 +183,16 @@ def test_a_late_version_is_counted_between_those_around_it(spark, landing):
     assert stamp("seq IN (2, 3)") == [("7", 0, 2), ("other", None, 0)]
 
 
+def test_versions_in_order_are_counted_on_without_reading_the_history(spark, landing, monkeypatch):
+    landing.add(ORDERS.feed, [{"status": status} for status in (0, 1, 1, 0)], shop_id="1", id="7")
+    workspace = Workspace(spark, landing.path)
+    for chosen, changes in (("seq <= 20", 1), ("seq = 30", 1), ("seq = 40", 2)):
+        batch = workspace.landed(ORDERS.feed).where(chosen)
+        table = incremental.stamp_order_changes(workspace, batch)
+        assert rows(table.read(), "change_count") == [(changes,)]
+        monkeypatch.setattr(Table, "read", lambda *_: 1 / 0)
+
+
 def test_daily_runs_load_what_is_new_and_survive_a_stop(spark, landing, warehouse, monkeypatch):
     rate = {"Tiền tệ": "VND", "Tỉ giá VND": 1, "Từ ngày": 0, "Đến ngày": ms(2099, 1, 1)}
     landing.add_sheet(feeds.SETUP_SHEETS, "exchange_rates", r=rate)

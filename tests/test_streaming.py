@@ -1,16 +1,19 @@
 """Each run of a streaming job resumes from its checkpoint. All records are made up."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.loads.orders import ORDERS
-from tallyhouse.plans.loads.sheets import RATES, SHOPS
+from tallyhouse.plans.loads.sheets import MARKETERS, RATES, SHOPS
 from tallyhouse.plans.workspace import Workspace
+from tallyhouse.session import CLUSTER_SQL_DEFAULTS
 from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.upsert import Revision
 from tallyhouse.sources import feeds
-from tallyhouse.streaming import ads, orders, sheets
+from tallyhouse.streaming import ads, orders, sheets, tables
 from tallyhouse.streaming.follow import Pace
 from tests.support import data_files, ms, on, rows
 
@@ -54,9 +57,8 @@ def test_daily_sales_withdraw_old_figures_even_after_a_crash_between_two_writes(
     assert deliver(*first) == [(day, 1, 1, 10.0) for day in (1, 2, 3, 4)]
     corrections = [{"id": "cancelled", "status": 6}, {"id": "tagged", "tags": [{"id": 64}]}]
     first_files = data_files(warehouse)
-    writes = iter([Table.overwrite, lambda *_: 1 / 0])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "overwrite", lambda *arguments: next(writes)(*arguments))
+        patch.setattr(Revision, "write", lambda _: 1 / 0)
         deliver(placed("moved", 2), *corrections)
     assert deliver() == [(2, 2, 1, 10.0), (4, 1, 1, 10.0)]
     kept = [name for name in first_files & data_files(warehouse) if "date=" in name]
@@ -91,24 +93,64 @@ def test_a_feed_that_is_a_single_file_can_be_followed(spark, sample):
     assert ads.stream_status_changes(spark, sample).count() > 0
 
 
-@pytest.mark.parametrize(
-    "job, feed, key, shared",
-    [
-        (ads.stream_status_changes, feeds.SOCIAL_ACCOUNT_RECORDS, "id", "account_status"),
-        (sheets.stream_sheet_cells, feeds.WORK_SHEETS, "record_id", "fields"),
-    ],
-    ids=["status log", "cells"],
-)
-def test_a_batch_of_one_key_rewrites_one_file(spark, landing, warehouse, job, feed, key, shared):
-    def deliver(keys, *values):
-        for value in values:
-            content = value if shared == "account_status" else json.dumps({"cell": value})
-            landing.add(feed, [{key: str(number), shared: content} for number in range(keys)])
-        job(spark, landing.path, **on(warehouse))
-        return data_files(warehouse)
-
-    before = deliver(40, 1, 2)
-    assert len(before) >= 4 and len(before - deliver(1, 3)) == 1
+def test_listings_in_order_read_no_history_and_rewrite_only_their_day(
+    spark, landing, warehouse, monkeypatch
+):
+    opened, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda *a: opened.append(a[0].folder.path) or read(*a))
+
+    def deliver(day, status, **shared):
+        opened.clear()
+        listed = [{"id": str(number), "account_status": status, **shared} for number in range(5)]
+        landing.add(feeds.SOCIAL_ACCOUNT_RECORDS, listed, fetched_at=datetime(2025, 3, day))
+        return ads.stream_status_changes(spark, landing.path, **on(warehouse)).count()
+
+    assert (deliver(1, 1), deliver(2, 2)) == (0, 5)
+    before = data_files(f"{warehouse}/summaries")
+    assert deliver(3, 1) == 10 and before < data_files(f"{warehouse}/summaries")
+    assert not any(path.endswith("sightings") for path in opened)
+
+
+def test_a_batch_emits_only_its_own_cells_and_the_state_outranks_a_late_pull(
+    spark, landing, warehouse, monkeypatch
+):
+    emitted, upsert = [], Workspace.upsert
+
+    def watching(workspace, table, cells, rule):
+        emitted.append(rows(cells, "record_id", "field_name", "value.json"))
+        return upsert(workspace, table, cells, rule)
+
+    monkeypatch.setattr(Workspace, "upsert", watching)
+    landing.add_sheet(feeds.WORK_SHEETS, "any", **{f"r{n}": {"a": 1, "b": 1} for n in range(40)})
+    sheets.stream_sheet_cells(spark, landing.path, **on(warehouse))
+    late = {"seq": 1, "record_id": "r7", "fields": json.dumps({"a": 0, "c": 0})}
+    landing.add(feeds.WORK_SHEETS, [late], sheet="any")
+    assert sheets.stream_sheet_cells(spark, landing.path, **on(warehouse)).count() == 81
+    assert emitted[1:] == [[("r7", "a", "1"), ("r7", "c", "0")]]
+
+
+def test_a_streamed_sheet_equals_its_load_and_stamps_only_real_changes(spark, landing, warehouse):
+    session = spark.newSession()
+    for setting in CLUSTER_SQL_DEFAULTS.items():
+        session.conf.set(*setting)
+
+    def deliver(*pulls):
+        listed = [{"seq": seq, "record_id": row, "fields": json.dumps(f)} for seq, row, f in pulls]
+        landing.add(feeds.WORK_SHEETS, listed, sheet="marketers")
+        streamed = tables.stream_golden_table(session, landing.path, "marketers", **on(warehouse))
+        at_once = Workspace(spark, landing.path).golden(MARKETERS)
+        assert rows(streamed) == rows(MARKETERS.visible(at_once))
+        stored = spark.read.parquet(f"{warehouse}/golden/marketers")
+        return dict(rows(stored, "record_id", "etl_timestamp"))
+
+    names = ("repeated", "outdated", "filled", "changed", "spared")
+    first = deliver(*((10 + n, name, {"Team": "A"}) for n, name in enumerate(names)))
+    later = [(20, {"Team": "A"}), (1, {"Team": "B"}), (2, {"marketer_id": "7"})]
+    later.append((21, {"Team": "B"}))
+    second = deliver(*((seq, name, fields) for name, (seq, fields) in zip(names, later)))
+    assert [name for name in names if second[name] != first[name]] == ["filled", "changed"]
+    with pytest.raises(ValueError, match="full listings"):
+        tables.stream_golden_table(spark, landing.path, "fb_ad_accounts")
 
 
 def test_cells_keep_their_last_value_and_shape(spark, landing, warehouse):

@@ -1,24 +1,46 @@
 import random
+import re
 from datetime import date, datetime
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators import batch_keys
+from tallyhouse.sinks import placement
 from tallyhouse.sinks.folders import Folder
-from tallyhouse.sinks.tables import Part, Table
-from tallyhouse.sinks.upsert import MergeRule, replace_unless_empty, upsert
+from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.sinks.placement import Sizing
+from tallyhouse.sinks.tables import Table
+from tallyhouse.sinks.upsert import (
+    Counts,
+    LayoutChanged,
+    MergeRule,
+    replace_unless_empty,
+    upsert,
+    upserted,
+)
 from tests.support import data_files, plan_of, rows
 
 MON, TUE, WED = (date(2025, 3, day) for day in (17, 18, 19))
 PLAIN = MergeRule(["k"])
+WHOLE = MergeRule(["k"], whole=True)
 AUDITED = MergeRule(["k"], audited=True)
 BY_DAY = MergeRule(["k"], partition_by="day")
-BUCKETED = MergeRule(["k"], bucket_by=["k"])
-BY_BOTH = MergeRule(["k"], "day", bucket_by=["k"])
+TINY = Sizing(file_rows=3, cohort_rows=4)
+
+
+def table_for(spark, path, rule=PLAIN):
+    return KeyedTable(spark, path, rule.key, rule.partition_by)
+
+
+def numbered(spark, first, end, key="string(id)", day="NULL", seq="id"):
+    columns = (f"{seq} AS _seq", f"{key} AS k", "int(id) AS a", f"date({day}) AS day")
+    return spark.range(first, end).selectExpr(*columns)
 
 
-def table_for(spark, path, rule, buckets=3):
-    return Table(spark, path, rule.partition_by, rule.bucket_by, buckets)
+def rows_in(folder, files):
+    return sum(pq.read_metadata(f"{folder}/{name}").num_rows for name in files)
 
 
 def records(spark, *values):
@@ -26,7 +48,7 @@ def records(spark, *values):
 
 
 def test_null_and_older_records_never_overwrite(spark, warehouse):
-    table = Table(spark, warehouse)
+    table = table_for(spark, warehouse)
     upsert(table, records(spark, (5, "k", 1, None), (10, "k", None, TUE)), PLAIN)
     upsert(table, records(spark, (7, "k", 2, MON)), PLAIN)
     upsert(table, records(spark, (6, "k", 3, WED)), PLAIN)
@@ -36,13 +58,13 @@ def test_null_and_older_records_never_overwrite(spark, warehouse):
 @pytest.mark.parametrize(
     "rule, limits",
     [
-        (PLAIN, {}),
+        (WHOLE, {}),
         (MergeRule(["k", "day"], partition_by="day"), {}),
-        (BUCKETED, {}),
-        (BY_BOTH, {}),
+        (PLAIN, {}),
+        (BY_DAY, {}),
         (BY_DAY, {"MAX_BROADCAST_BYTES": 0}),
     ],
-    ids=["whole table", "day in the key", "buckets", "rows move", "keys too many to broadcast"],
+    ids=["whole table", "day in the key", "cohorts", "rows move", "keys too many to broadcast"],
 )
 def test_any_split_and_order_of_records_gives_the_same_table(
     spark, warehouse, monkeypatch, rule, limits
@@ -61,7 +83,7 @@ def test_any_split_and_order_of_records_gives_the_same_table(
     delivered = draw.sample(landed + landed[:10], k=60)
     table = table_for(spark, warehouse, rule)
     for batch in (delivered[:35], delivered[35:55], delivered[55:]):
-        upsert(table, records(spark, *batch), rule)
+        upsert(table, records(spark, *batch), rule, sizing=TINY)
     stored = rows(spark.read.parquet(warehouse), "k", "a", "day")
     assert len(stored) == len(expected)
     assert set(stored) == {tuple(row.values()) for row in expected.values()}
@@ -70,21 +92,95 @@ def test_any_split_and_order_of_records_gives_the_same_table(
 def test_the_keys_of_a_batch_are_broadcast_only_while_they_are_small(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    stored, batch = (session.range(count).selectExpr("string(id)") for count in (2000, 10))
+    stored, batch = (numbered(session, 0, count) for count in (2000, 10))
     for limit, is_small in ((10_000, True), (100, False)):
         monkeypatch.setattr(batch_keys, "MAX_BROADCAST_BYTES", limit)
-        keys = batch_keys.BatchKeys(batch, ["id"], "int(0)", "string(NULL)")
-        assert (keys.touched(stored).count(), keys.spared(stored).count()) == (10, 1990)
-        assert ("BroadcastHashJoin" in plan_of(keys.spared(stored))) == is_small
+        touched = batch_keys.BatchKeys(batch, ["k"]).touched(stored)
+        assert (touched.count(), "BroadcastHashJoin" in plan_of(touched)) == (10, is_small)
 
 
 def test_the_key_range_of_a_batch_reaches_the_scan(spark, warehouse):
-    table = table_for(spark, warehouse, BY_BOTH)
-    upsert(table, records(spark, (1, "a", 1, MON)), BY_BOTH)
-    keys = batch_keys.BatchKeys(spark.sql("FROM VALUES 'm', 'p' AS t(k)"), ["k"], "int(0)", "''")
-    plan = plan_of(keys.touched(table.read(buckets=[1])), "formatted")
+    table = table_for(spark, warehouse)
+    upsert(table, records(spark, (1, "a", 1, MON)), PLAIN)
+    keys = batch_keys.BatchKeys(records(spark, (2, "m", 1, MON), (3, "p", 1, MON)), ["k"])
+    plan = plan_of(keys.touched(table.read()), "formatted")
     assert "GreaterThanOrEqual(k,m),LessThanOrEqual(k,p)" in plan
-    assert "bucket_of_3" in plan.partition("PartitionFilters")[2].splitlines()[0]
+
+
+def test_stored_rows_are_scanned_once_in_their_buckets_and_never_shuffled(spark, warehouse):
+    daily = "date'2025-01-01' + int(id div 100)"
+    stored = numbered(spark, 0, 900, day=daily)
+    upsert(table_for(spark, warehouse, BY_DAY), stored, BY_DAY, sizing=Sizing(25))
+    reopened = table_for(spark.newSession(), warehouse, BY_DAY)
+    revision = upserted(reopened, numbered(reopened.spark, 790, 810, day=daily), BY_DAY)
+    plan = plan_of(revision.rows)
+    (scan,) = re.findall("FileScan.*", plan)
+    assert "Bucketed: true" in scan and "InMemoryFileIndex(2 paths)" in scan
+    assert "SelectedBucketsCount: 4 out of 4" in scan
+    assert "FullOuter" in plan[: plan.index(scan)] and "Exchange" not in plan[: plan.index(scan)]
+    assert revision.write() == Counts(taken=20)
+    for name in data_files(warehouse):
+        keys = pq.read_table(f"{warehouse}/{name}", columns=["k"])["k"].to_pylist()
+        assert keys == sorted(keys)
+
+
+def test_rows_are_looked_for_only_in_weeks_that_can_hold_their_ids(spark, warehouse, monkeypatch):
+    searched, find = [], placement.matches_by_part
+    monkeypatch.setattr(placement, "matches_by_part", lambda *a: searched.append(a[2]) or find(*a))
+    table, weekly = table_for(spark, warehouse, BY_DAY), "date'2025-01-06' + 7 * int(id div 40)"
+    upsert(table, numbered(spark, 0, 400, day=weekly), BY_DAY)
+    moving = records(spark, (500, "99", 0, WED), (501, "100", 0, None))
+    assert upsert(table, moving, BY_DAY) == Counts(changed=2, taken=2)
+    upsert(table, records(spark, (502, "99", 7, None)), BY_DAY)
+    table.folder.write_note("_id_ranges.json", {})
+    upsert(table, records(spark, (503, "5", 7, MON)), BY_DAY)
+    assert searched[0] == {"2025-01-20"} and searched[1] == {"2025-01-20", str(WED)}
+    assert len(searched[2]) == 11
+    assert rows(table.read().where("k IN ('5', '99')"), "a", "day") == [(7, MON), (7, WED)]
+
+
+@pytest.mark.parametrize("key", ["string(id)", "md5(string(id))"], ids=["rising", "random"])
+def test_recent_keys_rewrite_a_small_share_of_a_large_table(spark, warehouse, key):
+    table = table_for(spark, warehouse)
+    upsert(table, numbered(spark, 0, 200_000, key, seq="1000003 * id"), PLAIN)
+    before = data_files(warehouse)
+    recent = numbered(spark, 199_600, 200_100, key, seq="2000000 * id")
+    recent = recent.selectExpr("* EXCEPT (a)", "-1 a")
+    assert upsert(table, recent, PLAIN) == Counts(inserted=100, changed=400, taken=500)
+    assert rows_in(warehouse, data_files(warehouse) - before) < 14_000
+    plain = duckdb.sql(f"SELECT count(*), count(DISTINCT k) FROM '{warehouse}/*/*.parquet'")
+    assert plain.fetchall() == [(200_100, 200_100)]
+    assert pq.read_table(warehouse, columns=["k"]).num_rows == 200_100
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, warehouse):
+    table, sizing, found = table_for(spark, warehouse, WHOLE), Sizing(file_rows=10), []
+    for first, end in ((0, 5), (5, 50), (50, 90), (0, 800)):
+        upsert(table, numbered(spark, first, end), WHOLE, sizing=sizing)
+        found.append(table_for(spark, warehouse).layout.buckets)
+        assert rows(table.read(), "count(*)", "count(DISTINCT k)") == [(end, end)]
+    assert found[:3] == [1, 1, 9] and found[3] >= 72
+
+
+def test_another_key_or_type_is_refused_before_any_file_changes(spark, warehouse):
+    batch = records(spark, (1, "k", 1, MON))
+    upsert(table_for(spark, warehouse), batch, PLAIN)
+    before, other = data_files(warehouse), MergeRule(["k", "a"])
+    with pytest.raises(LayoutChanged, match="its key is"):
+        upsert(table_for(spark, warehouse, other), batch, other)
+    with pytest.raises(LayoutChanged, match="a is int, not double"):
+        upsert(table_for(spark, warehouse), batch.selectExpr("_seq", "k", "1.5D a"), PLAIN)
+    assert data_files(warehouse) == before
+
+
+def test_a_failed_upsert_gives_no_counts_and_leaves_the_table_as_it_was(spark, tmp_path):
+    table = table_for(spark, str(tmp_path / "it's a földer 100%"))
+    upsert(table, numbered(spark, 0, 3), PLAIN)
+    failing = numbered(spark, 0, 9).selectExpr("_seq", "k", "int(raise_error('disk full')) a")
+    with pytest.raises(Exception, match="disk full"):
+        upsert(table, failing, PLAIN)
+    assert upsert(table, numbered(spark, 2, 4), PLAIN) == Counts(inserted=1, taken=2)
+    assert rows(table_for(spark, table.folder.path).read(), "a") == [(0,), (1,), (2,), (3,)]
 
 
 def test_a_note_is_missing_then_written_then_updated(spark, warehouse):
@@ -97,23 +193,23 @@ def test_a_note_is_missing_then_written_then_updated(spark, warehouse):
 
 def test_the_audit_time_moves_only_when_a_value_changes(spark, warehouse):
     first, second = datetime(2025, 1, 1), datetime(2025, 1, 2)
-    table = Table(spark, warehouse)
+    table = table_for(spark, warehouse)
     stored = [(5, k, 1, None) for k in ("same", "blank", "late", "changed", "filled")]
     upsert(table, records(spark, *stored), AUDITED, first)
     batch = [(6, "same", 1, None), (6, "blank", None, None), (4, "late", 2, None)]
     batch += [(6, "changed", 2, None), (4, "filled", None, MON), (6, "new", None, None)]
-    upsert(table, records(spark, *batch), AUDITED, second)
+    assert upsert(table, records(spark, *batch), AUDITED, second) == Counts(1, 2, 6)
     assert dict(rows(table.read(), "k", "etl_timestamp")) == {
         **dict.fromkeys(["same", "blank", "late"], first),
         **dict.fromkeys(["changed", "filled", "new"], second),
     }
     before = rows(table.read())
-    upsert(table, records(spark, *stored, *batch), AUDITED)
+    assert upsert(table, records(spark, *stored, *batch), AUDITED) == Counts(taken=6)
     assert rows(table.read()) == before
 
 
 def test_columns_may_be_missing_from_a_batch_or_new_in_it(spark, warehouse):
-    table = Table(spark, warehouse)
+    table = table_for(spark, warehouse)
     upsert(table, spark.sql("SELECT 1L _seq, 'k' k, 'kept' a"), PLAIN)
     upsert(table, spark.sql("SELECT 2L _seq, 'k' k, 'added' `b c`"), PLAIN)
     assert rows(table.read(), "a", "`b c`") == [("kept", "added")]
@@ -127,36 +223,35 @@ def test_a_new_column_reaches_every_file(spark, warehouse):
 
 
 def test_only_touched_days_are_rewritten_and_a_row_leaves_its_old_day(spark, warehouse):
-    table = table_for(spark, warehouse, BY_BOTH)
-    upsert(table, records(spark, (1, "stays", 1, MON), (1, "moves", 1, TUE)), BY_BOTH)
+    table = table_for(spark, warehouse, BY_DAY)
+    upsert(table, records(spark, (1, "stays", 1, MON), (1, "moves", 1, TUE)), BY_DAY)
     before = data_files(warehouse)
     for _ in range(2):
-        upsert(table, records(spark, (2, "moves", None, WED)), BY_BOTH)
+        upsert(table, records(spark, (2, "moves", None, WED)), BY_DAY)
         stored = rows(spark.read.parquet(warehouse), "k", "a", "day")
         assert stored == [("moves", 1, WED), ("stays", 1, MON)]
-    assert [name.split("/")[1] for name in before & data_files(warehouse)] == [f"day={MON}"]
+    assert [name.split("/")[0] for name in before & data_files(warehouse)] == [f"day={MON}"]
 
 
-def test_only_touched_buckets_are_rewritten_and_their_number_stays(spark, warehouse):
-    stored = records(spark, *((1, str(k), 0, None) for k in range(40)))
-    upsert(table_for(spark, warehouse, BUCKETED, buckets=4), stored, BUCKETED)
+def test_only_touched_cohorts_are_rewritten_and_the_buckets_stay(spark, warehouse):
+    upsert(table_for(spark, warehouse), numbered(spark, 0, 400), PLAIN, sizing=Sizing(50, 100))
     before = data_files(warehouse)
-    reopened = table_for(spark, warehouse, BUCKETED, buckets=9)
-    upsert(reopened, records(spark, (2, "7", 1, None)), BUCKETED)
-    assert (len(before), len(before & data_files(warehouse))) == (4, 3)
-    assert rows(spark.read.parquet(warehouse), "count(*)", "sum(a)") == [(40, 1)]
+    upsert(table_for(spark, warehouse), records(spark, (999, "7", -1, None)), PLAIN)
+    after = data_files(warehouse)
+    assert len(after) == len(before) >= 8 and len(before - after) == 4
+    assert rows(spark.read.parquet(warehouse), "count(*)", "min(a)") == [(400, -1)]
 
 
 def test_a_row_that_a_stop_left_on_two_days_is_merged_by_the_repeated_batch(spark, warehouse):
     table = table_for(spark, warehouse, BY_DAY)
     first, move = records(spark, (1, "k", 1, MON)), records(spark, (2, "k", None, TUE))
     upsert(table, first, BY_DAY)
-    table.overwrite(BY_DAY.apply(first.union(move)), [Part(0, str(TUE))])
+    table.revise(upserted(table, move, BY_DAY).rows, [str(TUE)])
     upsert(table, move, BY_DAY)
     assert rows(table.read(), "k", "a", "day") == [("k", 1, TUE)]
 
 
-@pytest.mark.parametrize("rule", [PLAIN, BY_BOTH], ids=["plain", "partitioned"])
+@pytest.mark.parametrize("rule", [PLAIN, BY_DAY], ids=["plain", "partitioned"])
 def test_an_empty_batch_only_creates_a_missing_table(spark, warehouse, rule):
     table = table_for(spark, warehouse, rule)
     upsert(table, records(spark), rule)
@@ -164,10 +259,13 @@ def test_an_empty_batch_only_creates_a_missing_table(spark, warehouse, rule):
     upsert(table, records(spark), rule)
     assert (data_files(warehouse), table.read().count()) == (created, 0)
     assert {("a", "int"), ("day", "date")} < set(table.read().dtypes)
+    for seq in (1, 2):
+        upsert(table_for(spark, warehouse, rule), records(spark, (seq, "k", seq, None)), rule)
+    assert rows(spark.read.parquet(warehouse), "k", "a") == [("k", 2)]
 
 
 def test_a_listing_replaces_everything_unless_it_is_empty(spark, warehouse):
-    table = Table(spark, warehouse)
+    table = table_for(spark, warehouse)
     for listing in ([(1, "gone", 1, MON), (2, "k", 1, MON)], [(3, "k", None, TUE)], []):
         replace_unless_empty(table, records(spark, *listing), PLAIN)
     assert rows(table.read(), "k", "a", "day") == [("k", None, TUE)]
@@ -188,8 +286,11 @@ def test_a_folder_with_other_content_is_not_written_to(spark, tmp_path):
     (tmp_path / "notes.txt").touch()
     with pytest.raises(FileExistsError, match="notes.txt"):
         Table(spark, str(tmp_path)).overwrite(spark.range(1))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        upsert(table_for(spark, str(tmp_path)), numbered(spark, 0, 1), PLAIN)
 
 
-def test_reading_a_missing_table_says_so(spark, warehouse):
+@pytest.mark.parametrize("kind", [Table, KeyedTable])
+def test_reading_a_missing_table_says_so(spark, warehouse, kind):
     with pytest.raises(FileNotFoundError, match="no table"):
-        Table(spark, warehouse).read()
+        kind(spark, warehouse).read()
