@@ -53,7 +53,9 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `decoded`, the text of column `ids`, with special tokens spelled out.
 
     Unknown and null ids are skipped, and a null list gives an empty text. If the tokenizer has no
-    decoder, the text is its tokens with a space between them.
+    decoder, the text is its tokens with a space between them. A list of any length is decoded
+    whole. Every row comes back, also a repeated one, and an empty table gives none. Other columns
+    stay, except an earlier `decoded`.
     """
     prepare(rows.sparkSession)
     decode = batch_function(tokenizer.decode, "binary")

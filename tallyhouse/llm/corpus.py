@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,8 @@ BATCH_BYTES = 8 * MB
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = Lock()
 
 
 def prepare(spark: SparkSession) -> None:
@@ -84,15 +88,28 @@ def with_copies(texts: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
 def stored(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` under a shared scratch `folder`, free their shuffle files and read them back."""
     spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Threads share the setting, so the last of them puts back what the first has found."""
+    with _writers_lock:
+        count, before = _writers.get(spark, (0, spark.conf.get(_FREE_SHUFFLES)))
+        _writers[spark] = count + 1, before
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            if (count := _writers.pop(spark)[0]) > 1:
+                _writers[spark] = count - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int
 ) -> DataFrame:

@@ -77,7 +77,8 @@ def similarity_classes(
     Words are what ASCII white space separates. A text with fewer than `ngram` has them all as its
     one n-gram; a text without any, or a null one, is linked to nothing. Rows without an id are left
     out. Rows with the same id are one document, whose text is that with the least SHA-256. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. A very long text is compared on all its
+    n-grams; blocks are sized in bytes, so it shares its tiles with fewer others.
     """
     spark = docs.sparkSession
     prepare(spark)

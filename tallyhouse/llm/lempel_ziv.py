@@ -40,7 +40,8 @@ def remove_repeated_passages(
     words and the white space after them. Passages are judged on the input and may overlap.
 
     A shorter text, a null one (which counts as empty) and a row without an id stay whole. Neither
-    a document itself nor another row with its id counts as earlier.
+    a document itself nor another row with its id counts as earlier. A very long text is parsed
+    whole, and the task that holds it needs some tens of bytes per byte of it.
     Every row comes back, also a repeated one, and an empty table gives none. Other columns stay,
     unless they have the name of an added one.
     """

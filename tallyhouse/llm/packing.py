@@ -117,7 +117,8 @@ def pack_documents(
 def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
     """Assemble pieces: `sequence_id`, `n_tokens`, the `offsets` of its pieces, and its `ids`.
 
-    A sequence is padded to `capacity`, unless its length is a power of two.
+    A sequence is padded to `capacity`, unless its length is a power of two. Each row is a piece,
+    so a repeated one is laid twice. No pieces give no rows, and other columns are ignored.
     """
     in_order = "sort_array(collect_list(struct(offset, ids)))"
     grouped = aggregate(pieces, ["sequence_id"], n_tokens="sum(length)", pieces=in_order)

@@ -40,7 +40,7 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, corpus, tmp_pat
 
     clean = [n for n in range(80) if n % 4]
     good, known, distinct, cut = ([n for (n,) in rows(stage, "doc_id")] for stage in kept)
-    assert set(good) - {300, 301} == {*known, FOREIGN}
+    assert set(good) == {*known, FOREIGN}
     assert set(known) == {None, *clean, COPY, NEAR_COPY, QUOTING, EXCERPT, LONG}
     assert (distinct, cut) == ([*clean, QUOTING, EXCERPT, LONG], [*clean, QUOTING, LONG])
     assert rows(kept[-1].where(f"doc_id = {LONG}"), "text") == [(texts[LONG],)]
@@ -88,5 +88,4 @@ def test_a_stage_takes_no_rows_and_rows_without_content(spark, corpus, name, sta
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert stage(spark, docs.where("false"), folder).collect() == []
     blank = rows(stage(spark, docs.where("doc_id >= 300"), folder), "doc_id")
-    # These quality rules have learned only to reject capitals, so they pass an empty text.
-    assert blank == ([] if name == "language" else [(300,), (301,)])
+    assert blank == ([] if name in ("quality", "language") else [(300,), (301,)])
