@@ -40,8 +40,9 @@ class BatchKeys:
         joined = f"concat_ws(' ', {', '.join(columns)})"
         ends = ", ".join(f"array(hex(min({text})), hex(max({text})))" for text in self._texts)
         measures = {
-            "rows": "count(*)",
-            "size": f"sum(octet_length({joined}) + {_BYTES_PER_HASHED_ROW})",
+            "keys": "count(*)",
+            "most": "max(_records)",
+            "size": f"sum((octet_length({joined}) + {_BYTES_PER_HASHED_ROW}) * _records)",
             "ends": f"array({ends})",
         }
         groups = []
@@ -49,23 +50,32 @@ class BatchKeys:
             groups.append(f"{week_start(day)} AS week")
             measures["days"] = f"collect_set(coalesce(string({day}), ''))"
         else:
-            measures["keys"] = f"approx_count_distinct({joined})"
-            measures["seqs"] = f"percentile_approx({self.seq}, array({_SHARES}), 1000)"
+            measures["seqs"] = f"percentile_approx(_newest, array({_SHARES}), 1000)"
         if day and day not in key:
             groups.append(f"pmod(xxhash64({', '.join(owners) or 0}), {_OWNER_GROUPS}) AS owners")
             # Padding makes numbers of different lengths sort as numbers.
             padded = f"lpad(coalesce(make_valid_utf8({last}), ''), {_ID_DIGITS}, '0')"
             measures["ids"] = f"array(min({padded}), max({padded}))"
-        self._found = [row for row in aggregate(records, groups, **measures).collect() if row.rows]
+        per_key = {"_records": "count(*)", "_newest": f"max({self.seq})"}
+        if day and day not in key:
+            # A key is listed under every day that its records name, but counted under the first.
+            named = f"sort_array(collect_set(struct({day})))"
+            once = aggregate(records, list(map(quoted, key)), **per_key, _days=named)
+            once = once.selectExpr("*", "posexplode(_days) AS (_again, _named)")
+            once, measures["keys"] = once.select("*", "_named.*"), "count_if(_again = 0)"
+        else:
+            once = aggregate(records, list(map(quoted, key)), **per_key)
+        self._found = [row for row in aggregate(once, groups, **measures).collect() if row.most]
 
     @property
     def count(self) -> int:
-        return sum(row.rows for row in self._found)
+        """How many distinct keys there are."""
+        return sum(row["keys"] for row in self._found)
 
     @property
-    def distinct_count(self) -> int:
-        """An estimate, for a batch without days."""
-        return sum(row["keys"] for row in self._found)
+    def most_records(self) -> int:
+        """How many records the busiest key has."""
+        return max((row.most for row in self._found), default=0)
 
     @property
     def seq_quantiles(self) -> list[int]:
@@ -78,10 +88,10 @@ class BatchKeys:
 
     @property
     def rows_of_busiest_day(self) -> float:
-        """An estimate that spreads each week's records evenly over its days."""
+        """An estimate that spreads each week's keys evenly over its days."""
         rows: Counter[str] = Counter()
         for row in self._found:
-            rows.update(dict.fromkeys(row.days, row.rows / len(row.days)))
+            rows.update(dict.fromkeys(row.days, row["keys"] / len(row.days)))
         return max(rows.values(), default=0)
 
     def id_ranges(

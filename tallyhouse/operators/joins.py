@@ -7,17 +7,17 @@ that it shuffles both sides, and adaptive execution splits the hot keys over sev
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.sql import quoted
-from tallyhouse.operators.frames import aggregate, project
+from tallyhouse.operators.frames import project
 
-_PERIODS_PER_BIN = 2
-_LEAST_BINS = 8
-_OPEN_ENDED_DAYS = 10_000
+_BIN_DAYS = 32
+_FIRST_BIN, _LAST_BIN = date(2000, 1, 1), date(2038, 1, 1)
 
 
 def lookup(
@@ -42,42 +42,27 @@ def lookup(
     return rows.join(keyed.drop(*names), F.expr(" AND ".join([*matches, where])), how).drop(*pairs)
 
 
-def lookup_valid_at(rows: DataFrame, periods: DataFrame, key: str, moment: str) -> DataFrame:
+def lookup_valid_at(
+    rows: DataFrame, periods: DataFrame, key: str, moment: str, horizon: date = _LAST_BIN
+) -> DataFrame:
     """Attach every period of the same `key` with `from_at <= moment < until_at`.
 
-    A row in a gap keeps nulls; a row in overlapping periods is repeated. A key with many periods
-    has its days cut into bins that hold a few each, and the join is on key and bin. So a row is
-    held against those few, however long the key's history. Far-off ends fall into the outer bins.
-    """
-    is_number = isinstance(periods.schema["from_at"].dataType, NumericType)
-    day = ("bigint({})" if is_number else "unix_date(date({}))").format
-    periods = periods.where("from_at < until_at")
-    grids = _bin_grids(project(periods, key, first=day("from_at"), end=day("until_at")), key)
-    covered = f"explode(sequence({_bin(day('from_at'))}, {_bin(day('until_at'))}))"
-    binned = project(lookup(periods, grids, key), "* EXCEPT (_grid)", _bin=covered)
-    placed = project(lookup(rows, grids, key), "* EXCEPT (_grid)", _bin=_bin(day(moment)))
-    valid = f"from_at <= {moment} AND {moment} < until_at"
-    return lookup(placed, binned, [key, "_bin"], where=valid).drop("from_at", "until_at", "_bin")
-
-
-def _bin_grids(days: DataFrame, key: str) -> DataFrame:
-    """The bins of each key that needs some. They span twice the time in which most periods begin.
+    A row in a gap keeps nulls; a row in overlapping periods is repeated. Time is cut into bins of
+    about a month, and a period is listed under each that it covers. The join is on key and bin, so
+    a row is held against one month's periods however long its key's history is.
 
-    Long periods widen the bins, so that a period lies in about ten of them at most on average.
+    All time after `horizon` is one bin. That changes no result, but where open-ended periods are
+    many, the present day keeps them from being listed for years to come.
     """
-    spread = aggregate(
-        days,
-        [key],
-        last=f"count(*) div {_PERIODS_PER_BIN}",
-        starts="percentile_approx(first, array(0.05D, 0.95D), 100)",
-        length=f"avg(least(end - first, {_OPEN_ENDED_DAYS}))",
-    )
-    span = "(starts[1] - starts[0] + 1)"
-    width = f"ceil(greatest(2 * {span} / last, length / 8))"
-    grid = f"struct(starts[0] - {span} div 2 AS origin, {width} AS width, last)"
-    return project(spread.where(f"last >= {_LEAST_BINS}"), key, _grid=grid)
+    is_number = isinstance(periods.schema["from_at"].dataType, NumericType)
+    first, last = ((day - date(1970, 1, 1)).days for day in (_FIRST_BIN, horizon))
 
+    def bin_of(time: str) -> str:
+        day = f"bigint({time})" if is_number else f"unix_date(date({time}))"
+        return f"least(greatest({day}, {first}), {last}) div {_BIN_DAYS}"
 
-def _bin(day: str) -> str:
-    """A key without a grid has only bin 0."""
-    return f"least(greatest(({day} - _grid.origin) div _grid.width, 0), _grid.last)"
+    covered = f"explode(sequence({bin_of('from_at')}, {bin_of('until_at')}))"
+    binned = project(periods.where("from_at < until_at"), "*", _bin=covered)
+    placed = project(rows, "*", _bin=bin_of(moment))
+    valid = f"from_at <= {moment} AND {moment} < until_at"
+    return lookup(placed, binned, [key, "_bin"], where=valid).drop("from_at", "until_at", "_bin")

@@ -3,18 +3,18 @@
 Records carry their landing order in `SEQ`. A merged row keeps the order of its newest record, and
 in `SET_AT` the order of each value that came from an older one. That makes merging idempotent and
 independent of arrival order: a late record fills a column only if nothing newer has set it.
-`SET_AT` is null for most values, so it costs little to store.
+`SET_AT` is a map by column name and empty for most rows, so it costs little to store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import quoted, struct_of
-from tallyhouse.operators.frames import aggregate, project
+from tallyhouse.functions.sql import literal, quoted
+from tallyhouse.operators.frames import aggregate, column_types, extend, project
 
 SEQ = "_seq"
 SET_AT = "_set_at"
@@ -32,14 +32,43 @@ def fold(records: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()) -
     """
     if SET_AT in records.columns:
         return records
-    measures, set_at = {}, {}
-    for name in _value_columns(records, key, greatest):
-        order = f"if({quoted(name)} IS NULL, NULL, {SEQ})"
-        measures[name] = f"max_by({quoted(name)}, {order})"
-        set_at[name] = f"if(max({order}) < max({SEQ}), max({order}), NULL)"
-    measures |= {SEQ: f"max({SEQ})"} | ({SET_AT: struct_of(set_at)} if set_at else {})
-    measures |= {name: f"max({quoted(name)})" for name in greatest}
-    return aggregate(records, list(map(quoted, key)), **measures)
+    names = _value_columns(records, *key, *greatest)
+    orders = {name: f"if({quoted(name)} IS NULL, NULL, {SEQ})" for name in names}
+    newest = ", ".join(f"max({order})" for order in [*orders.values(), SEQ])
+    folded = aggregate(
+        records,
+        list(map(quoted, key)),
+        **{name: f"max_by({quoted(name)}, {order})" for name, order in orders.items()},
+        **{SEQ: f"max({SEQ})", SET_AT: f"array({newest})"},
+        **{name: f"max({quoted(name)})" for name in greatest},
+    )
+    return extend(folded, **{SET_AT: _set_at(names, SET_AT, SEQ)})
+
+
+def fold_few(records: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+    """The same as `fold`, if each key's records are known to be few enough for one list.
+
+    Picking from that list copies each value once, where an aggregate copies it for every record.
+    """
+    if SET_AT in records.columns:
+        return records
+    names, keys = _value_columns(records, *key, *greatest), list(map(quoted, key))
+    record = ", ".join([SEQ, f"{_filled(names)} AS _filled", *map(quoted, names)])
+    listed = aggregate(
+        records,
+        keys,
+        _records=f"sort_array(collect_list(struct({record})), false)",
+        **{name: f"max({quoted(name)})" for name in greatest},
+    )
+    first_filled = "int(array_position(transform(_records._filled, own -> own[i]), true)) - 1"
+    return project(
+        project(listed, "*", _picks=f"transform(sequence(0, {len(names)}), i -> {first_filled})"),
+        *keys,
+        **{name: f"get(_records, _picks[{i}]).{quoted(name)}" for i, name in enumerate(names)},
+        **{SEQ: (seq := f"_records[0].{SEQ}")},
+        **{SET_AT: _set_at(names, f"transform(_picks, n -> get(_records, n).{SEQ})", seq)},
+        **{name: quoted(name) for name in greatest},
+    )
 
 
 def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -60,49 +89,66 @@ def merge_into(
     """Merge two results of `fold`, by a full join on `HASH` that leaves bucketed rows in place.
 
     A column that only one side has keeps that side's values, and of two values with the same order
-    the batch's wins. Other stored columns are left out, except those `kept` as they are. Each row
-    says whether it `WAS_STORED` and `IS_TAKEN`, and has its `compared` columns from `BEFORE`.
+    the batch's wins. The `kept` columns stay as they are stored. Each row says whether it
+    `WAS_STORED` and `IS_TAKEN`, and has its `compared` columns from `BEFORE`.
     """
-    old, new = _merged_columns(stored), _merged_columns(batch)
-    keys = list(map(quoted, key))
+    old, new = (_value_columns(side, *key, *greatest, *kept) for side in (stored, batch))
+    names, keys = list(dict.fromkeys([*old, *new])), list(map(quoted, key))
+    stored, batch = _with_columns_of(stored, batch, new), _with_columns_of(batch, stored, old)
     sides = (f"struct({', '.join(side + name for name in keys)})" for side in ("", "_new."))
     # An equality of the keys would join on them too, and so call for a shuffle.
     is_same = f"{HASH} = _new_hash AND " + "array_contains(array({}), {})".format(*sides)
-    packed = project(with_key_hash(batch, key), _new_hash=HASH, _new="struct(*)")
+    packed = project(
+        with_key_hash(batch, key), _new_hash=HASH, _new="struct(*)", _new_orders=_orders(names)
+    )
     joined = with_key_hash(stored, key).join(packed, F.expr(is_same), "full")
 
-    seq = f"greatest({SEQ}, _new.{SEQ})"
-    columns, set_at = {name: f"coalesce({quoted(name)}, _new.{quoted(name)})" for name in key}, {}
-    for name in dict.fromkeys([*old, *new]):
-        value, order = _value_and_order("", name) if name in old else ("NULL", "NULL")
-        new_value, new_order = _value_and_order("_new.", name) if name in new else ("NULL", "NULL")
-        columns[name] = f"if({value} IS NULL OR {new_order} >= {order}, {new_value}, {value})"
-        set_at[name] = f"nullif(greatest({order}, {new_order}), {seq})"
-    columns |= {SEQ: seq} | ({SET_AT: struct_of(set_at)} if set_at else {})
+    decided = "(old, new) -> struct(old IS NULL OR new >= old AS is_new, greatest(old, new) AS at)"
+    winners = f"if(_new_hash IS NULL, NULL, zip_with({_orders(names)}, _new_orders, {decided}))"
+    columns = {name: f"coalesce({quoted(name)}, _new.{quoted(name)})" for name in key}
+    for i, name in enumerate(names):
+        columns[name] = f"if(_winners[{i}].is_new, _new.{quoted(name)}, {quoted(name)})"
+    columns[SEQ] = seq = f"greatest({SEQ}, _new.{SEQ})"
+    columns[SET_AT] = f"if(_new_hash IS NULL, {SET_AT}, {_set_at(names, '_winners.at', seq)})"
     for name in greatest:
         both = f"greatest({quoted(name)}, _new.{quoted(name)})"
         columns[name] = both if name in batch.columns else quoted(name)
-    before = {name: quoted(name) if name in stored.columns else "NULL" for name in compared}
     return project(
-        joined,
+        project(joined, "*", _winners=winners),
         **columns,
         **{name: quoted(name) for name in kept},
-        **{HASH: f"coalesce({HASH}, _new_hash)", BEFORE: struct_of(before)},
+        **{HASH: f"coalesce({HASH}, _new_hash)"},
+        **{BEFORE: f"struct({', '.join(map(quoted, compared))})"},
         **{WAS_STORED: f"{HASH} IS NOT NULL", IS_TAKEN: "_new_hash IS NOT NULL"},
     )
 
 
-def _value_and_order(side: str, name: str) -> tuple[str, str]:
-    value = side + quoted(name)
-    return value, f"if({value} IS NULL, NULL, coalesce({side}{SET_AT}.{quoted(name)}, {side}{SEQ}))"
+def _value_columns(rows: DataFrame, *others: str) -> list[str]:
+    return [name for name in rows.columns if name not in (SEQ, SET_AT, HASH, *others)]
+
+
+def _with_columns_of(rows: DataFrame, other: DataFrame, names: Sequence[str]) -> DataFrame:
+    kinds = column_types(other, without=rows.columns)
+    nulls = {name: f"cast(NULL AS {kinds[name]})" for name in names if name in kinds}
+    return extend(rows, **nulls) if nulls else rows
+
+
+# These lists have an entry per value column, and one for `SEQ` so that they are never empty.
+def _names(names: Sequence[str]) -> str:
+    return f"array({', '.join(map(literal, [*names, SEQ]))})"
+
+
+def _filled(names: Sequence[str]) -> str:
+    return f"array({', '.join(f'{quoted(name)} IS NOT NULL' for name in [*names, SEQ])})"
 
 
-def _value_columns(records: DataFrame, *others: Collection[str]) -> list[str]:
-    return [name for name in records.columns if name != SEQ and not any(name in o for o in others)]
+def _orders(names: Sequence[str]) -> str:
+    order = f"(_name, _is_set) -> if(_is_set, coalesce({SET_AT}[_name], {SEQ}), NULL)"
+    return f"zip_with({_names(names)}, {_filled(names)}, {order})"
 
 
-def _merged_columns(folded: DataFrame) -> list[str]:
-    return folded.schema[SET_AT].dataType.names if SET_AT in folded.columns else []
+def _set_at(names: Sequence[str], orders: str, seq: str) -> str:
+    return f"map_filter(map_from_arrays({_names(names)}, {orders}), (_, _at) -> _at < {seq})"
 
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

@@ -64,7 +64,7 @@ def with_owner(days: DataFrame, owners: DataFrame, settings: Settings) -> DataFr
         owner="struct(from_at, record_id, mkt_employee, product)",
         **{end: local_day(end, settings.utc_offset_hours) for end in ("from_at", "until_at")},
     )
-    owned = lookup_valid_at(days, periods, "source_id", "date")
+    owned = lookup_valid_at(days, periods, "source_id", "date", settings.today)
     return aggregate(owned, days.columns, owner="max(owner)")
 
 

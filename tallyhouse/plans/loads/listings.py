@@ -33,6 +33,6 @@ def listing_rule(key: Sequence[str], mark: Mark, helpers: Sequence[str] = ()) ->
         key,
         greatest=[LISTED_AT],
         helpers=[LISTED_AT, REMOVED_AT, *helpers],
-        finish=lambda merged: mark(with_presence(merged)),
+        finish=lambda merged: mark(with_presence(merged.drop(REMOVED_AT))),
         whole=True,
     )

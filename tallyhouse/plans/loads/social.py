@@ -101,7 +101,7 @@ def mark_lost_accounts(merged: DataFrame) -> DataFrame:
     """
     status = f"if(is_listed, listed_status, {LOST_ACCOUNT_STATUS})"
     leading = ("id", "team", "name", "currency", "balance")
-    return merged.selectExpr(
+    return merged.drop("account_status", "status_name").selectExpr(
         *leading,
         f"{status} AS account_status",
         f"{label_of(status, ACCOUNT_STATUS_NAMES)} AS status_name",

@@ -149,7 +149,7 @@ def _take_pages(workspace: Workspace, table: ListedTable, scan: PageScan) -> Non
         # A row that an ordinary load has stored is known only under its own tenant.
         tenants = f"coalesce(tenants, array({table.tenant}))"
         rows = materialize(extend(lookup(merged, known, key, nulls_match=True), tenants=tenants))
-        proven = with_removal_time(rows, whole).drop("tenants")
+        proven = with_removal_time(rows.drop(REMOVED_AT), whole).drop("tenants")
         return table.mark(extend(proven, is_listed=f"{REMOVED_AT} IS NULL"))
 
     golden, stored = workspace.golden_table(load), None

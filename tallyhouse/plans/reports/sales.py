@@ -133,8 +133,9 @@ def attributed_orders(
     )
     link_teams = project(links, p_utm_source="utm_source", link_team="team")
     marketer_teams = project(marketers, "marketer_id", marketer_team="team")
+    periods = _counted(ownership, "owners")
     candidates = (
-        lookup_valid_at(orders.distinct(), _counted(ownership, "owners"), "source_id", "date")
+        lookup_valid_at(orders.distinct(), periods, "source_id", "date", settings.today)
         .transform(lookup, link_teams, "p_utm_source")
         .transform(lookup, _counted(marketer_teams, "marketers"), "marketer_id")
     )

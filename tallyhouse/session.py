@@ -42,7 +42,6 @@ CLUSTER_SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 MAX_JOBS_AT_ONCE = 8
-_BYTES_WORTH_A_TASK = 2**19
 
 _step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
 
@@ -119,16 +118,6 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def over_idle_cores(rows: DataFrame, by: str) -> DataFrame:
-    """Spread rows that take much work, if their files are too small to give each core a task.
-
-    Spark cuts files no finer than a few megabytes. Larger input is left as it is.
-    """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    shares, cores = size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(shares, cores), by) if 1 < shares < 4 * cores else rows
-
-
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:

@@ -121,11 +121,12 @@ class KeyedTable:
     ) -> dict[str, Any]:
         """Replace all rows and the layout. Returns `metrics`, which may use `unstored` columns."""
         rows = with_key_hash(rows, self.key)
-        if self.partition_by not in rows.columns:
-            rows = extend(rows, **{COHORT: "0L"})
+        is_split = self.partition_by in rows.columns
+        rows = rows if is_split else extend(rows, **{COHORT: "0L"})
         columns = column_types(rows, without=[self.partition_by, *unstored])
         layout = Layout(columns, self.key, buckets, self.declaration)
-        return self._insert(self.spread(rows, buckets), layout, self.parts, metrics)
+        rows = self.spread(rows, buckets) if is_split or buckets > 1 else rows
+        return self._insert(rows, layout, self.parts, metrics)
 
     def revise(self, rows: DataFrame, parts: Collection[Part], **metrics: str) -> dict[str, Any]:
         """Replace `parts` by rows like those of `in_buckets`, which lie in them or in new parts.

@@ -93,7 +93,7 @@ def cohort_of_new_keys(
 
     The batch's keys, less the `known` ones, fill the cohorts in their landing order.
     """
-    arriving, cases = max(keys.distinct_count - known, 0), []
+    arriving, cases = max(keys.count - known, 0), []
     cohort = newest
     for step, seq in enumerate(keys.seq_quantiles):
         position = newest + held + arriving * step // len(keys.seq_quantiles)

@@ -26,6 +26,7 @@ from tallyhouse.operators.merge import (
     SET_AT,
     WAS_STORED,
     fold,
+    fold_few,
     merge_into,
     with_key_hash,
 )
@@ -39,6 +40,8 @@ _IS_CHANGED = "_is_changed"
 _FLAGS = (WAS_STORED, IS_TAKEN, _IS_CHANGED)
 _OUTGROWN = 8
 """A table gets more buckets, in one whole write, once it could use this many times its own."""
+_FEW_RECORDS = 2_000
+"""If a key may have more, the batch is folded before its shuffle too, so that the key shrinks."""
 
 
 class LayoutChanged(ValueError):
@@ -77,15 +80,16 @@ class MergeRule:
         return records if self.verbatim else without_placeholders(records)
 
     def apply(
-        self,
-        records: DataFrame,
-        stored: DataFrame | None = None,
-        now: datetime | None = None,
+        self, records: DataFrame, stored: DataFrame | None = None, now: datetime | None = None
     ) -> DataFrame:
         """The rows that result from merging `records` into `stored`, changed at `now`."""
         batch = fold(self.cleaned(records), self.key, self.greatest)
         if stored is not None:
             return self.merged(stored, batch, now).drop(HASH, *_FLAGS)
+        return self.first_rows(batch, now)
+
+    def first_rows(self, batch: DataFrame, now: datetime | None) -> DataFrame:
+        """The rows of a new table, from a folded batch."""
         rows = self.finish(batch)
         return extend(rows, **{CHANGED_AT: literal(now or utc_now())}) if self.audited else rows
 
@@ -112,26 +116,40 @@ class Revision:
     rows: DataFrame
     parts: set[Part] | None
     buckets: int
+    batch_keys: int
     sizing: Sizing
 
     def materialized(self) -> Revision:
         """The same revision from stored rows, which can be read before they are written."""
         rows = materialize(self.rows)
+        if IS_TAKEN in rows.columns and rows.where(IS_TAKEN).count() > self.batch_keys:
+            rows = self._once_per_key(rows)
         return replace(self, rows=self.table.spread(rows, self.buckets) if self.parts else rows)
 
     def write(self) -> Counts:
+        table, buckets = self.table, self.buckets
         if WAS_STORED not in self.rows.columns:
-            added = self.table.replace(self.rows, self.buckets, total="count(*)")["total"] or 0
+            added = table.replace(self.rows, buckets, total="count(*)")["total"] or 0
             return Counts(inserted=added, taken=added)
         flags = {"inserted": f"NOT {WAS_STORED}", "changed": _IS_CHANGED, "taken": IS_TAKEN}
-        metrics = {name: f"count_if({flag})" for name, flag in flags.items()}
+        metrics = {name: f"count_if({flag})" for name, flag in (flags | {"total": "true"}).items()}
         if self.parts is None:
-            return Counts(**self.table.replace(self.rows, self.buckets, _FLAGS, **metrics))
-        found = self.table.revise(self.rows, self.parts, total="count(*)", **metrics)
-        fitting = self.sizing.buckets(found.pop("total") / len(self.parts))
-        if fitting >= _OUTGROWN * self.buckets:
-            self.table.replace(self.table.in_buckets(), fitting)
-        return Counts(**found)
+            found = table.replace(self.rows, buckets, _FLAGS, **metrics)
+        else:
+            found = table.revise(self.rows, self.parts, **metrics)
+
+        parts = self.parts or table.parts
+        if found["taken"] > self.batch_keys:
+            table.revise(self._once_per_key(table.in_buckets(parts)), parts)
+        if (fitting := self.sizing.buckets(found["total"] / len(parts))) >= _OUTGROWN * buckets:
+            table.replace(table.in_buckets(), fitting)
+        return Counts(found["inserted"], found["changed"], self.batch_keys)
+
+    def _once_per_key(self, rows: DataFrame) -> DataFrame:
+        """A job that dies while a row moves can leave it on both days; a repeat then finds both."""
+        key = ", ".join([HASH, *map(quoted, self.table.key)])
+        copy = f"row_number() OVER (PARTITION BY {key} ORDER BY {SEQ} DESC)"
+        return project(rows, "*", _copy=copy).where("_copy = 1").drop("_copy")
 
 
 def upsert(
@@ -171,30 +189,19 @@ def upserted(
     buckets, fitting = table.layout.buckets, _fitting_buckets(keys, rule, sizing)
     if has_new_columns or fitting >= _OUTGROWN * buckets:
         parts, buckets = None, max(buckets, fitting)
-    if keys.count <= sizing.file_rows:
+    if keys.most_records <= _FEW_RECORDS:
         dealt = with_key_hash(cleaned, rule.key).repartition(buckets, HASH)
-        batch = fold(dealt, [HASH, *rule.key], rule.greatest)
+        batch = fold_few(dealt, [HASH, *rule.key], rule.greatest)
     else:
-        # One more shuffle lets a key with very many records shrink before it reaches its bucket.
         folded = with_key_hash(fold(cleaned, rule.key, rule.greatest), rule.key)
         batch = folded.repartition(buckets, HASH)
-    rows = rule.merged(_once_per_key(table, parts), batch, now)
+    rows = rule.merged(table.in_buckets(parts), batch, now)
     if cohort:
         rows = extend(rows, **{COHORT: f"coalesce({COHORT}, {cohort})"})
     if rule.whole and set(rows.columns) - {COHORT, *_FLAGS} != set(table.layout.columns):
         parts = None
     placement.note_id_ranges(table, keys)
-    return Revision(table, rows, parts, buckets, sizing)
-
-
-def _once_per_key(table: KeyedTable, parts: set[Part] | None) -> DataFrame:
-    """A job that dies while a row moves can leave it on both days. The newer copy counts."""
-    stored = table.in_buckets(parts)
-    if not table.has_moving_rows:
-        return stored
-    key = ", ".join([HASH, *map(quoted, table.key)])
-    copy = f"row_number() OVER (PARTITION BY {key} ORDER BY {SEQ} DESC, {table.partition_by} DESC)"
-    return project(stored, "*", _copy=copy).where("_copy = 1").drop("_copy")
+    return Revision(table, rows, parts, buckets, keys.count, sizing)
 
 
 def _created(
@@ -205,18 +212,23 @@ def _created(
     now: datetime | None,
     sizing: Sizing,
 ) -> Revision:
-    rows = rule.apply(records, now=now)
+    if keys.most_records <= _FEW_RECORDS:
+        dealt = rule.cleaned(records).repartition(*map(quoted, rule.key))
+        rows = rule.first_rows(fold_few(dealt, rule.key, rule.greatest), now)
+    else:
+        rows = rule.apply(records, now=now)
     if not (rule.partition_by or rule.whole):
         rows = extend(rows, **{COHORT: placement.cohort_of_new_keys(keys, sizing)})
     placement.note_id_ranges(table, keys)
-    return Revision(table, rows, None, _fitting_buckets(keys, rule, sizing), sizing)
+    return Revision(table, rows, None, _fitting_buckets(keys, rule, sizing), keys.count, sizing)
 
 
 def _fitting_buckets(keys: BatchKeys, rule: MergeRule, sizing: Sizing) -> int:
     """The buckets for a table of this batch alone."""
     if rule.partition_by:
-        return sizing.buckets(keys.rows_of_busiest_day)
-    size = keys.distinct_count
+        # A task merges its bucket of many days in turn, so even small days are worth a few.
+        return max(sizing.buckets(keys.rows_of_busiest_day), min(keys.count // 10_000, 4))
+    size = keys.count
     return sizing.buckets(size if rule.whole else min(size, sizing.cohort_size(size)))
 
 

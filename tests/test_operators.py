@@ -223,4 +223,4 @@ def test_a_bin_holds_few_periods_however_many_a_key_has(spark, monkeypatch):
     periods = spark.range(5000).selectExpr("'VND' AS k", *ends)
     lookup_valid_at(spark.range(1).selectExpr("'VND' AS k", f"{day} AS day"), periods, "k", "day")
     ((fullest, total),) = rows(joined[-1].groupBy("_bin").count(), "max(count)", "sum(count)")
-    assert fullest <= 6 and total < 10_000
+    assert fullest <= 33 and total < 6000

@@ -28,6 +28,7 @@ WHOLE = MergeRule(["k"], whole=True)
 AUDITED = MergeRule(["k"], audited=True)
 BY_DAY = MergeRule(["k"], partition_by="day")
 TINY = Sizing(file_rows=3, cohort_rows=4)
+ALL_IS_LARGE = {"operators.batch_keys.MAX_BROADCAST_BYTES": 0, "sinks.upsert._FEW_RECORDS": 0}
 
 
 def table_for(spark, path, rule=PLAIN):
@@ -62,15 +63,15 @@ def test_null_and_older_records_never_overwrite(spark, warehouse):
         (MergeRule(["k", "day"], partition_by="day"), {}),
         (PLAIN, {}),
         (BY_DAY, {}),
-        (BY_DAY, {"MAX_BROADCAST_BYTES": 0}),
+        (BY_DAY, ALL_IS_LARGE),
     ],
-    ids=["whole table", "day in the key", "cohorts", "rows move", "keys too many to broadcast"],
+    ids=["whole table", "day in the key", "cohorts", "rows move", "large batches"],
 )
 def test_any_split_and_order_of_records_gives_the_same_table(
     spark, warehouse, monkeypatch, rule, limits
 ):
     for name, value in limits.items():
-        monkeypatch.setattr(batch_keys, name, value)
+        monkeypatch.setattr(f"tallyhouse.{name}", value)
     draw = random.Random(2)
     keys, days = [None, "None", "", *"abcdefghijkl"], [None, None, MON, TUE, WED]
     landed = [(n, draw.choice(keys), draw.choice([None, n]), draw.choice(days)) for n in range(50)]
