@@ -25,6 +25,7 @@ from tallyhouse.functions.times import iso_time
 from tallyhouse.operators.frames import aggregate, extend, project, with_json_object
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize
+from tallyhouse.sinks.folders import Folder
 from tallyhouse.sources import feeds
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.sheets import with_cells
@@ -95,7 +96,9 @@ def read_pages(
     spark: SparkSession, feed: Feed, folder: str, multiline: bool = False, **parsing
 ) -> PageScan:
     """Parse all page files of a feed once, into scratch space; see `parse_pages`."""
-    scan = parse_pages(page_lines(spark.read, feed, folder, multiline), feed, **parsing)
+    lines = page_lines(spark.read, feed, folder, multiline)
+    # Without a tenant's folder Spark would take that column for one of the files, and refuse it.
+    scan = parse_pages(lines.where(literal(any(Folder(spark, folder).entries()))), feed, **parsing)
     broken = scan.broken_files.unionByName(empty_files(spark, feed, folder))
     return replace(scan, broken_files=materialize(broken))
 
