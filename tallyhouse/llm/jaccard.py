@@ -39,6 +39,8 @@ BLOCK_BYTES = 4 * MB
 _CELLS_PER_PRODUCT = 4 * MB
 _VOTERS = 7
 """How many texts decide a consensus. A poor one makes the core smaller, never wrong."""
+_SALTS = 1024
+"""Over how many tasks the rows of one group can be spread when they are joined to their group."""
 
 
 class Banding(NamedTuple):
@@ -179,9 +181,26 @@ def _distinct_texts(members: DataFrame) -> DataFrame:
         ["digest", "size", "bands"],
         node="min(doc_id)",
         copies="count(*)",
+        salts=f"collect_set({_salt('doc_id')})",
     )
 
 
+def _salt(row_id: str) -> str:
+    return f"int(pmod(xxhash64({row_id}, 'salt'), {_SALTS}))"
+
+
+def _with_group(rows: DataFrame, row_id: str, groups: DataFrame, key: str) -> DataFrame:
+    """A left join in which a group meets its rows under each of the `salts` that they have."""
+    per_salt = project(groups, "* EXCEPT (salts)", salt="explode(salts)")
+    return lookup(extend(rows, salt=_salt(row_id)), per_salt, [key, "salt"]).drop("salt")
+
+
+def with_group_totals(nodes: DataFrame, key: str, **totals: str) -> DataFrame:
+    """Add to each `node` the `totals` of all with its `key`, without bringing those together."""
+    groups = aggregate(nodes, [key], **totals, salts=f"collect_set({_salt('node')})")
+    return _with_group(nodes, "node", groups, key)
+
+
 def _named(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add each node's `copies`, and the `doc_id` and `digest` by which its text is found."""
     return lookup(rows, project(nodes, "node", "copies", "digest", doc_id="node"), "node", "inner")
@@ -222,7 +241,7 @@ def _thinned(buckets: DataFrame, points: DataFrame, nodes: DataFrame, limit: int
 def _in_parts(followers: DataFrame, block_texts: int) -> DataFrame:
     """Deal each leader's followers into as many `parts` as make every `part` fit a block."""
     parts = f"ceil(greatest(count(*) / {block_texts}, sum(size) / {BLOCK_BYTES}))"
-    counted = lookup(followers, aggregate(followers, ["leader"], parts=parts), "leader", "inner")
+    counted = with_group_totals(followers, "leader", parts=parts)
     return extend(counted, part="pmod(xxhash64(leader, node), parts)")
 
 
@@ -258,8 +277,8 @@ def core_members(part: pa.Table, ngram: int, threshold: float) -> pa.Table:
 
 def _core_links(cores: DataFrame) -> DataFrame:
     """Link each core text to the documents of all others in its core."""
-    totals = aggregate(cores, ["leader"], root="min(node)", total="sum(copies)")
-    return project(lookup(cores, totals, "leader", "inner"), "node", "root", links="total - copies")
+    totalled = with_group_totals(cores, "leader", root="min(node)", total="sum(copies)")
+    return project(totalled, "node", "root", links="total - copies")
 
 
 def _blocks(followers: DataFrame, cores: DataFrame, block_texts: int) -> DataFrame:
@@ -352,10 +371,9 @@ def _overlaps(
 def _classes(members: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(project(links, a="node", b="root"))
     linked = lookup(aggregate(links, ["node"], links="sum(links)"), components, "node", "inner")
-    least = aggregate(linked, ["component"], class_id="min(node)")
-    texts = lookup(nodes, lookup(linked, least, "component", "inner"), "node")
+    texts = lookup(nodes, with_group_totals(linked, "component", class_id="min(node)"), "node")
     return project(
-        lookup(members.select("doc_id", "digest"), texts, "digest"),
+        _with_group(members.select("doc_id", "digest"), "doc_id", texts, "digest"),
         "doc_id",
         class_id="coalesce(class_id, node, doc_id)",
         n_links="coalesce(copies - 1, 0) + coalesce(links, 0)",

@@ -16,6 +16,7 @@ from tallyhouse.llm.jaccard import (
     core_members,
     drop_near_duplicates,
     similarity_classes,
+    with_group_totals,
 )
 from tallyhouse.llm.rare_members import meeting_points
 from tests.llm.support import documents, prose, with_clashing_columns
@@ -97,6 +98,20 @@ def test_links_within_and_around_a_core_are_counted_once(spark):
     assert rows(similarity_classes(frame, block_texts=32)) == all_pairs(docs)
 
 
+def test_a_group_with_most_rows_gets_its_totals_in_many_tasks(spark):
+    # Without broadcasts and adaptive splitting, only the join's own keys can spread the group.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    nodes = session.range(40_000).selectExpr("id AS node", "if(id < 30000, 0, id div 2) AS leader")
+    totalled = with_group_totals(nodes, "leader", texts="count(*)", root="min(node)")
+    found = rows(totalled, "node", "texts", "root", "spark_partition_id()")
+    expected = [(n, 30_000, 0) if n < 30_000 else (n, 2, n - n % 2) for n in range(40_000)]
+    assert [row[:3] for row in found] == expected
+    per_task = np.bincount([row[3] for row in found])
+    assert len(per_task) > 1 and per_task.max() < 1.5 * per_task.mean()
+
+
 @pytest.fixture
 def seen(spark, monkeypatch):
     """Counts the rows that reach a core or a tile."""
