@@ -41,6 +41,7 @@ class BatchKeys:
         ends = ", ".join(f"array(hex(min({text})), hex(max({text})))" for text in self._texts)
         measures = {
             "keys": "count(*)",
+            "records": "sum(_records)",
             "most": "max(_records)",
             "size": f"sum((octet_length({joined}) + {_BYTES_PER_HASHED_ROW}) * _records)",
             "ends": f"array({ends})",
@@ -63,6 +64,7 @@ class BatchKeys:
             once = aggregate(records, list(map(quoted, key)), **per_key, _days=named)
             once = once.selectExpr("*", "posexplode(_days) AS (_again, _named)")
             once, measures["keys"] = once.select("*", "_named.*"), "count_if(_again = 0)"
+            measures["records"] = "sum(if(_again = 0, _records, 0))"
         else:
             once = aggregate(records, list(map(quoted, key)), **per_key)
         self._found = [row for row in aggregate(once, groups, **measures).collect() if row.most]
@@ -72,6 +74,11 @@ class BatchKeys:
         """How many distinct keys there are."""
         return sum(row["keys"] for row in self._found)
 
+    @property
+    def records(self) -> int:
+        """How many records all keys have together."""
+        return sum(row.records for row in self._found)
+
     @property
     def most_records(self) -> int:
         """How many records the busiest key has."""

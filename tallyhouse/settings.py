@@ -48,6 +48,8 @@ class Settings:
     """A table gets as many buckets as leave about this many rows in a file of its largest part."""
     cohort_rows: int = 5_000
     """The least number of keys in a part of a table without days."""
+    task_values: int = 10_000_000
+    """An upsert has enough tasks to give each at most about this many rows times columns."""
 
     def days_ago(self, days: int) -> date:
         return self.today - timedelta(days=days)

@@ -22,20 +22,28 @@ from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.tables import Part
 
 MAX_BUCKETS = 2**14
+LEAST_FILE_ROWS = 1_000
+"""Smaller files cost more than the shuffle that gathers their rows."""
+_LEAST_COLUMNS = 12
+"""Key and bookkeeping make even the narrowest row weigh as much as this many values."""
 _COHORT_SHARE = 32
 _RANGES_NOTE = "_id_ranges.json"
 
 
 @dataclass(frozen=True)
 class Sizing:
-    """How large files and cohorts are to be; see the settings of the same names."""
+    """How large files, cohorts and tasks are to be; see the settings of the same names."""
 
     file_rows: int = Settings.file_rows
     cohort_rows: int = Settings.cohort_rows
+    task_values: int = Settings.task_values
 
     def buckets(self, part_rows: float) -> int:
         return min(max(math.ceil(part_rows / self.file_rows), 1), MAX_BUCKETS)
 
+    def tasks(self, rows: int, columns: int) -> int:
+        return max(math.ceil(rows * max(columns, _LEAST_COLUMNS) / self.task_values), 1)
+
     def cohort_size(self, table_rows: int) -> int:
         return max(self.cohort_rows, table_rows // _COHORT_SHARE)
 

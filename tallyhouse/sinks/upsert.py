@@ -3,6 +3,8 @@
 An upsert takes one narrow look at its batch, and reads each part that the batch touches once. Only
 the batch is shuffled: it is folded to a row per key and dealt to the table's buckets, where each
 task merges it with the stored rows and writes them back. That write also gives the counts.
+
+A task sorts its bucket of all those parts at once, so the buckets follow the size of the table.
 """
 
 from __future__ import annotations
@@ -186,7 +188,7 @@ def upserted(
         return _created(table, records, keys, rule, now, sizing)
 
     parts, cohort = _place(table, keys, rule, sizing)
-    buckets, fitting = table.layout.buckets, _fitting_buckets(keys, rule, sizing)
+    buckets, fitting = table.layout.buckets, _fitting_buckets(records, keys, rule, sizing)
     if has_new_columns or fitting >= _OUTGROWN * buckets:
         parts, buckets = None, max(buckets, fitting)
     if keys.most_records <= _FEW_RECORDS:
@@ -220,16 +222,24 @@ def _created(
     if not (rule.partition_by or rule.whole):
         rows = extend(rows, **{COHORT: placement.cohort_of_new_keys(keys, sizing)})
     placement.note_id_ranges(table, keys)
-    return Revision(table, rows, None, _fitting_buckets(keys, rule, sizing), keys.count, sizing)
+    buckets = _fitting_buckets(records, keys, rule, sizing)
+    return Revision(table, rows, None, buckets, keys.count, sizing)
+
 
+def _fitting_buckets(records: DataFrame, keys: BatchKeys, rule: MergeRule, sizing: Sizing) -> int:
+    """The buckets for a table of this batch alone.
 
-def _fitting_buckets(keys: BatchKeys, rule: MergeRule, sizing: Sizing) -> int:
-    """The buckets for a table of this batch alone."""
+    Unless the files would be tiny, a task can hold a bucket of the batch, or of twice the table.
+    """
+    size, least = keys.count, 1
     if rule.partition_by:
-        # A task merges its bucket of many days in turn, so even small days are worth a few.
-        return max(sizing.buckets(keys.rows_of_busiest_day), min(keys.count // 10_000, 4))
-    size = keys.count
-    return sizing.buckets(size if rule.whole else min(size, sizing.cohort_size(size)))
+        # A task merges its bucket of many days, so even small days are worth a few.
+        part_rows, least = keys.rows_of_busiest_day, min(size // 10_000, 4)
+    else:
+        part_rows = size if rule.whole else min(size, sizing.cohort_size(size))
+    tasks = sizing.tasks(max(keys.records, 2 * size), len(records.columns))
+    most = min(int(part_rows // placement.LEAST_FILE_ROWS), placement.MAX_BUCKETS)
+    return max(sizing.buckets(part_rows), least, min(tasks, most))
 
 
 def _adds_columns(table: KeyedTable, records: DataFrame, rule: MergeRule) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
@@ -52,6 +53,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def rows_of_largest_task(frame: DataFrame) -> int:
+    tasks = frame.selectExpr("*", "spark_partition_id() AS _task").toArrow()["_task"]
+    return max(Counter(tasks.to_pylist()).values())
+
+
 def _in_order(records: list[dict]) -> list[dict]:
     def key(record: dict) -> tuple[str, str]:
         values = record.values()

@@ -20,7 +20,7 @@ from tallyhouse.sinks.upsert import (
     upsert,
     upserted,
 )
-from tests.support import data_files, plan_of, rows
+from tests.support import data_files, plan_of, rows, rows_of_largest_task
 
 MON, TUE, WED = (date(2025, 3, day) for day in (17, 18, 19))
 PLAIN = MergeRule(["k"])
@@ -295,3 +295,14 @@ def test_a_folder_with_other_content_is_not_written_to(spark, tmp_path):
 def test_reading_a_missing_table_says_so(spark, warehouse, kind):
     with pytest.raises(FileNotFoundError, match="no table"):
         kind(spark, warehouse).read()
+
+
+def test_buckets_follow_the_whole_table_and_not_only_its_largest_day(spark, warehouse):
+    table, sizing = table_for(spark, warehouse, BY_DAY), Sizing(task_values=120_000)
+    daily = "date'2025-01-06' + int(id % 3)"
+    upsert(table, numbered(spark, 0, 45_000, day=daily), BY_DAY, sizing=sizing)
+    revision = upserted(table, numbered(spark, 0, 3, day=daily), BY_DAY, sizing=sizing)
+    plan = plan_of(revision.rows)
+    assert table.layout.buckets == 9 and rows_of_largest_task(revision.rows) < 5_500
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+    assert revision.write() == Counts(taken=3) and table.read().count() == 45_000
