@@ -5,6 +5,8 @@ the batch is shuffled: it is folded to a row per key and dealt to the table's bu
 task merges it with the stored rows and writes them back. That write also gives the counts.
 
 A task sorts its bucket of all those parts at once, so the buckets follow the size of the table.
+Where they are still too few, as when a batch reaches far back into a long history, the stored rows
+are shuffled too, to as many tasks as they need.
 """
 
 from __future__ import annotations
@@ -120,13 +122,15 @@ class Revision:
     buckets: int
     batch_keys: int
     sizing: Sizing
+    is_dealt: bool = False
+    """Whether each task of `rows` holds one bucket, so that they are written without a shuffle."""
 
     def materialized(self) -> Revision:
         """The same revision from stored rows, which can be read before they are written."""
         rows = materialize(self.rows)
         if IS_TAKEN in rows.columns and rows.where(IS_TAKEN).count() > self.batch_keys:
             rows = self._once_per_key(rows)
-        return replace(self, rows=self.table.spread(rows, self.buckets) if self.parts else rows)
+        return replace(self, rows=rows, is_dealt=False)
 
     def write(self) -> Counts:
         table, buckets = self.table, self.buckets
@@ -138,7 +142,8 @@ class Revision:
         if self.parts is None:
             found = table.replace(self.rows, buckets, _FLAGS, **metrics)
         else:
-            found = table.revise(self.rows, self.parts, **metrics)
+            rows = self.rows if self.is_dealt else table.spread(self.rows, buckets)
+            found = table.revise(rows, self.parts, **metrics)
 
         parts = self.parts or table.parts
         if found["taken"] > self.batch_keys:
@@ -191,19 +196,23 @@ def upserted(
     buckets, fitting = table.layout.buckets, _fitting_buckets(records, keys, rule, sizing)
     if has_new_columns or fitting >= _OUTGROWN * buckets:
         parts, buckets = None, max(buckets, fitting)
+    stored = table.in_buckets(parts)
+    tasks = max(buckets, sizing.tasks(stored.count(), len(stored.columns)))
+    if tasks != table.layout.buckets:
+        stored = stored.repartition(tasks, HASH)
     if keys.most_records <= _FEW_RECORDS:
-        dealt = with_key_hash(cleaned, rule.key).repartition(buckets, HASH)
+        dealt = with_key_hash(cleaned, rule.key).repartition(tasks, HASH)
         batch = fold_few(dealt, [HASH, *rule.key], rule.greatest)
     else:
         folded = with_key_hash(fold(cleaned, rule.key, rule.greatest), rule.key)
-        batch = folded.repartition(buckets, HASH)
-    rows = rule.merged(table.in_buckets(parts), batch, now)
+        batch = folded.repartition(tasks, HASH)
+    rows = rule.merged(stored, batch, now)
     if cohort:
         rows = extend(rows, **{COHORT: f"coalesce({COHORT}, {cohort})"})
     if rule.whole and set(rows.columns) - {COHORT, *_FLAGS} != set(table.layout.columns):
         parts = None
     placement.note_id_ranges(table, keys)
-    return Revision(table, rows, parts, buckets, keys.count, sizing)
+    return Revision(table, rows, parts, buckets, keys.count, sizing, is_dealt=tasks == buckets)
 
 
 def _created(

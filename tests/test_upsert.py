@@ -306,3 +306,16 @@ def test_buckets_follow_the_whole_table_and_not_only_its_largest_day(spark, ware
     assert table.layout.buckets == 9 and rows_of_largest_task(revision.rows) < 5_500
     assert "Exchange" not in plan[: plan.index("FileScan")]
     assert revision.write() == Counts(taken=3) and table.read().count() == 45_000
+
+
+def test_a_batch_that_reaches_into_many_small_days_is_merged_by_many_tasks(spark, warehouse):
+    table, sizing = table_for(spark, warehouse, BY_DAY), Sizing(task_values=6_000)
+    daily = "date'2025-01-06' + int(id % 20)"
+    upsert(table, numbered(spark, 0, 4_000, day=daily), BY_DAY, sizing=sizing)
+    moved = numbered(spark, 0, 20, day=f"{daily} + 1", seq="id + 4000")
+    revision = upserted(table, moved, BY_DAY, sizing=sizing)
+    assert table.layout.buckets == 1 and rows_of_largest_task(revision.rows) < 600
+    assert revision.write() == Counts(changed=20, taken=20)
+    assert len(data_files(warehouse)) == 21
+    assert upsert(table, moved, BY_DAY) == Counts(taken=20)
+    assert rows(table.read(), "count(*)", "count(DISTINCT k)") == [(4_000, 4_000)]
