@@ -112,7 +112,9 @@ class Workspace:
         self.since = since
         self.is_trial = warehouse is None
         self.warehouse = warehouse or scratch_folder(spark, "warehouse")
-        self.sizing = Sizing(self.settings.file_rows, self.settings.cohort_rows)
+        self.sizing = Sizing(
+            self.settings.file_rows, self.settings.cohort_rows, self.settings.task_values
+        )
         self._tables: dict[str, Table] = {}
         self._keyed: dict[str, KeyedTable] = {}
 
