@@ -24,6 +24,8 @@ from tallyhouse.streaming.follow import Pace, run_stream
 
 _ANY_AGE = "36500d"
 """By default a stream passes over files that are a week older than the newest."""
+_FEW_REPEATS = 1_000_000
+"""This many `seq` values are still small enough to broadcast."""
 _SUMMARY = """source_table string, new_records bigint, value_count bigint, last_seq bigint,
     broken_files bigint, stored_records bigint"""
 
@@ -74,6 +76,25 @@ def take_new_files(
     return constant_rows(spark, run_together(spark, runs)).to(no_rows(spark, _SUMMARY).schema)
 
 
+def unstored(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """One record for each `seq` that is not `stored` yet.
+
+    Repeats are found by `seq` alone. While they are few, only their records are shuffled.
+    """
+    known = stored.select("seq")
+
+    def once(rows: DataFrame) -> DataFrame:
+        return lookup(rows.dropDuplicates(["seq"]), known, "seq", "anti")
+
+    counted = aggregate(records.select("seq").union(known), ["seq"], copies="count(*)")
+    repeated = materialize(counted.where("copies > 1").select("seq"))
+    if repeated.count() > _FEW_REPEATS:
+        return once(records)
+    repeated = repeated.hint("broadcast")
+    single, doubtful = (lookup(records, repeated, "seq", how) for how in ("anti", "semi"))
+    return single.unionByName(once(doubtful))
+
+
 def _take(workspace: Workspace, feed: Feed, multiline: bool) -> dict[str, str | int | None]:
     spark, landed = workspace.spark, f"{workspace.warehouse}/landed"
     if not any(Folder(spark, feed.path(landed)).entries()):
@@ -88,8 +109,7 @@ def _take(workspace: Workspace, feed: Feed, multiline: bool) -> dict[str, str |
         ).first()
         if batch.records:
             stored = feed.read(spark, landed).where(f"seq >= {batch.low} AND seq <= {batch.high}")
-            new = lookup(scan.records.dropDuplicates(["seq"]), stored.select("seq"), "seq", "anti")
-            new.write.parquet(feed.path(landed), "append")
+            unstored(scan.records, stored).write.parquet(feed.path(landed), "append")
             batches.append(batch)
 
     broken = follow_page_files(workspace, "intake", feed, store, multiline=multiline)

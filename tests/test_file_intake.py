@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.plans.loads.orders import pos_orders_load
 from tallyhouse.plans.loads.sheets import shops_load
 from tallyhouse.streaming import files
-from tests.support import on, rows
+from tests.support import on, plan_of, rows
 from tests.test_page_files import write
 
 FETCHED = {"fetched_at": "2025-03-19T03:00:00"}
@@ -75,3 +75,15 @@ def test_only_chosen_feeds_are_taken_and_long_numbers_keep_their_digits(spark, t
     taken = files.take_new_files(spark, f"{tmp_path}/pages", chosen, **on(warehouse))
     assert rows(taken, "source_table", "stored_records") == [(chosen[1], 0), (chosen[0], 1)]
     assert rows(shops_load(spark, f"{warehouse}/landed"), "shop_id") == [("120210000000000123.0",)]
+
+
+@pytest.mark.parametrize("few_repeats", [3, 2])
+def test_only_repeated_records_are_shuffled_while_they_are_few(spark, monkeypatch, few_repeats):
+    def numbered(*seqs):
+        return spark.sql(f"SELECT seq, string(seq) AS id FROM explode(array{seqs}) AS t(seq)")
+
+    monkeypatch.setattr(files, "_FEW_REPEATS", few_repeats)
+    new = files.unstored(numbered(1, 2, 2, 3, 4, 4, 6), stored=numbered(3, 4, 5))
+    plan = plan_of(new)
+    assert ("Exchange" in plan[: plan.index("Generate")]) == (few_repeats < 3)
+    assert rows(new) == [(1, "1"), (2, "2"), (6, "6")]
