@@ -54,19 +54,23 @@ def fold_few(records: DataFrame, key: Sequence[str], greatest: Sequence[str] = (
         return records
     names, keys = _value_columns(records, *key, *greatest), list(map(quoted, key))
     record = ", ".join([SEQ, f"{_filled(names)} AS _filled", *map(quoted, names)])
+    # A generator hands the list each record as one block of bytes, instead of value by value.
+    packed = f"explode(array(struct({record})))"
     listed = aggregate(
-        records,
+        project(records, *keys, *map(quoted, greatest), _record=packed),
         keys,
-        _records=f"sort_array(collect_list(struct({record})), false)",
+        _records="sort_array(collect_list(_record), false)",
         **{name: f"max({quoted(name)})" for name in greatest},
     )
     first_filled = "int(array_position(transform(_records._filled, own -> own[i]), true)) - 1"
+    picks = f"transform(_records[0]._filled, (_is_set, i) -> if(_is_set, 0, {first_filled}))"
+    seq = f"_records[0].{SEQ}"
+    older = _set_at(names, f"transform(_picks, n -> get(_records, n).{SEQ})", seq)
     return project(
-        project(listed, "*", _picks=f"transform(sequence(0, {len(names)}), i -> {first_filled})"),
+        project(listed, "*", _picks=picks),
         *keys,
         **{name: f"get(_records, _picks[{i}]).{quoted(name)}" for i, name in enumerate(names)},
-        **{SEQ: (seq := f"_records[0].{SEQ}")},
-        **{SET_AT: _set_at(names, f"transform(_picks, n -> get(_records, n).{SEQ})", seq)},
+        **{SEQ: seq, SET_AT: f"if(array_max(_picks) > 0, {older}, map())"},
         **{name: quoted(name) for name in greatest},
     )
 

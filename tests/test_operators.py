@@ -13,7 +13,7 @@ from tallyhouse.operators import joins
 from tallyhouse.operators.changes import count_changes
 from tallyhouse.operators.graphs import connected_components, tree_roots
 from tallyhouse.operators.joins import lookup, lookup_valid_at
-from tallyhouse.operators.merge import first_rows, last_rows
+from tallyhouse.operators.merge import first_rows, fold, fold_few, last_rows
 from tallyhouse.operators.ordered import in_batches, with_earlier_max, with_position
 from tallyhouse.session import (
     apply_defaults,
@@ -237,3 +237,12 @@ def test_jobs_that_run_together_do_not_share_their_properties(spark):
         return context.getLocalProperty("job.owner")
 
     assert run_together(spark, [partial(job, name) for name in "ab"]) == ["a", "b"]
+
+
+@pytest.mark.parametrize("seq", ["id", "struct(id div 2 AS seq, id % 2 AS position)"])
+def test_short_lists_take_packed_records_and_fold_like_the_aggregate(spark, seq):
+    sparse = (f"if(pmod(hash(id, {n}), {n}) = 0, string(id), NULL) AS v{n}" for n in (1, 2, 9))
+    records = spark.range(300).selectExpr(f"{seq} _seq", "nullif(id % 90, 0) k", "-id top", *sparse)
+    listed, aggregated = (way(records, ["k"], ["top"]) for way in (fold_few, fold))
+    assert "collect_list(struct" not in plan_of(listed)
+    assert (listed.dtypes, rows(listed)) == (aggregated.dtypes, rows(aggregated))
