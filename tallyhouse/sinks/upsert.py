@@ -197,7 +197,7 @@ def upserted(
     if has_new_columns or fitting >= _OUTGROWN * buckets:
         parts, buckets = None, max(buckets, fitting)
     stored = table.in_buckets(parts)
-    tasks = max(buckets, sizing.tasks(stored.count(), len(stored.columns)))
+    tasks = max(buckets, sizing.tasks(stored.count() + keys.records, len(stored.columns)))
     if tasks != table.layout.buckets:
         stored = stored.repartition(tasks, HASH)
     if keys.most_records <= _FEW_RECORDS:

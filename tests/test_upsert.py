@@ -319,3 +319,13 @@ def test_a_batch_that_reaches_into_many_small_days_is_merged_by_many_tasks(spark
     assert len(data_files(warehouse)) == 21
     assert upsert(table, moved, BY_DAY) == Counts(taken=20)
     assert rows(table.read(), "count(*)", "count(DISTINCT k)") == [(4_000, 4_000)]
+
+
+def test_a_batch_far_larger_than_the_stored_rows_is_merged_by_many_tasks(spark, warehouse):
+    table, sizing = table_for(spark, warehouse, BY_DAY), Sizing(task_values=6_000)
+    daily = "date'2025-01-06' + int(id % 5)"
+    upsert(table, numbered(spark, 0, 10, day=daily), BY_DAY, sizing=sizing)
+    revision = upserted(table, numbered(spark, 5, 3_990, day=daily), BY_DAY, sizing=sizing)
+    assert rows_of_largest_task(revision.rows) < 600
+    assert revision.write() == Counts(inserted=3_980, taken=3_985)
+    assert rows(table.read(), "count(*)", "count(DISTINCT k)") == [(3_990, 3_990)]
