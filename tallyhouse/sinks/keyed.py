@@ -117,15 +117,24 @@ class KeyedTable:
         return rows.where(one_of(self._part_name, sorted(part or NULL_PART for part in parts)))
 
     def replace(
-        self, rows: DataFrame, buckets: int = 1, unstored: Sequence[str] = (), **metrics: str
+        self,
+        rows: DataFrame,
+        buckets: int = 1,
+        unstored: Sequence[str] = (),
+        is_dealt: bool = False,
+        **metrics: str,
     ) -> dict[str, Any]:
-        """Replace all rows and the layout. Returns `metrics`, which may use `unstored` columns."""
+        """Replace all rows and the layout. Returns `metrics`, which may use `unstored` columns.
+
+        If the frame `is_dealt` to a task per bucket already, it is not shuffled again.
+        """
         rows = with_key_hash(rows, self.key)
         is_split = self.partition_by in rows.columns
         rows = rows if is_split else extend(rows, **{COHORT: "0L"})
         columns = column_types(rows, without=[self.partition_by, *unstored])
         layout = Layout(columns, self.key, buckets, self.declaration)
-        rows = self.spread(rows, buckets) if is_split or buckets > 1 else rows
+        if (is_split or buckets > 1) and not is_dealt:
+            rows = self.spread(rows, buckets)
         return self._insert(rows, layout, self.parts, metrics)
 
     def revise(self, rows: DataFrame, parts: Collection[Part], **metrics: str) -> dict[str, Any]:

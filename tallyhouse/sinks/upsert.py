@@ -135,7 +135,8 @@ class Revision:
     def write(self) -> Counts:
         table, buckets = self.table, self.buckets
         if WAS_STORED not in self.rows.columns:
-            added = table.replace(self.rows, buckets, total="count(*)")["total"] or 0
+            found = table.replace(self.rows, buckets, is_dealt=self.is_dealt, total="count(*)")
+            added = found["total"] or 0
             return Counts(inserted=added, taken=added)
         flags = {"inserted": f"NOT {WAS_STORED}", "changed": _IS_CHANGED, "taken": IS_TAKEN}
         metrics = {name: f"count_if({flag})" for name, flag in (flags | {"total": "true"}).items()}
@@ -200,13 +201,7 @@ def upserted(
     tasks = max(buckets, sizing.tasks(stored.count() + keys.records, len(stored.columns)))
     if tasks != table.layout.buckets:
         stored = stored.repartition(tasks, HASH)
-    if keys.most_records <= _FEW_RECORDS:
-        dealt = with_key_hash(cleaned, rule.key).repartition(tasks, HASH)
-        batch = fold_few(dealt, [HASH, *rule.key], rule.greatest)
-    else:
-        folded = with_key_hash(fold(cleaned, rule.key, rule.greatest), rule.key)
-        batch = folded.repartition(tasks, HASH)
-    rows = rule.merged(stored, batch, now)
+    rows = rule.merged(stored, _folded(cleaned, keys, rule, tasks), now)
     if cohort:
         rows = extend(rows, **{COHORT: f"coalesce({COHORT}, {cohort})"})
     if rule.whole and set(rows.columns) - {COHORT, *_FLAGS} != set(table.layout.columns):
@@ -223,7 +218,13 @@ def _created(
     now: datetime | None,
     sizing: Sizing,
 ) -> Revision:
-    if keys.most_records <= _FEW_RECORDS:
+    """A large batch is folded in the buckets that it is written to, if they are enough for it."""
+    buckets = _fitting_buckets(records, keys, rule, sizing)
+    tasks = sizing.tasks(keys.records, len(records.columns))
+    if tasks > 1:
+        batch = _folded(rule.cleaned(records), keys, rule, max(tasks, buckets))
+        rows = rule.first_rows(batch.drop(HASH), now)
+    elif keys.most_records <= _FEW_RECORDS:
         dealt = rule.cleaned(records).repartition(*map(quoted, rule.key))
         rows = rule.first_rows(fold_few(dealt, rule.key, rule.greatest), now)
     else:
@@ -231,8 +232,16 @@ def _created(
     if not (rule.partition_by or rule.whole):
         rows = extend(rows, **{COHORT: placement.cohort_of_new_keys(keys, sizing)})
     placement.note_id_ranges(table, keys)
-    buckets = _fitting_buckets(records, keys, rule, sizing)
-    return Revision(table, rows, None, buckets, keys.count, sizing)
+    return Revision(table, rows, None, buckets, keys.count, sizing, is_dealt=1 < tasks <= buckets)
+
+
+def _folded(cleaned: DataFrame, keys: BatchKeys, rule: MergeRule, tasks: int) -> DataFrame:
+    """A row per key, dealt to `tasks` by `HASH` as a table deals its rows to buckets."""
+    if keys.most_records > _FEW_RECORDS:
+        folded = with_key_hash(fold(cleaned, rule.key, rule.greatest), rule.key)
+        return folded.repartition(tasks, HASH)
+    dealt = with_key_hash(cleaned, rule.key).repartition(tasks, HASH)
+    return fold_few(dealt, [HASH, *rule.key], rule.greatest)
 
 
 def _fitting_buckets(records: DataFrame, keys: BatchKeys, rule: MergeRule, sizing: Sizing) -> int:

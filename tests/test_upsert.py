@@ -329,3 +329,16 @@ def test_a_batch_far_larger_than_the_stored_rows_is_merged_by_many_tasks(spark,
     assert rows_of_largest_task(revision.rows) < 600
     assert revision.write() == Counts(inserted=3_980, taken=3_985)
     assert rows(table.read(), "count(*)", "count(DISTINCT k)") == [(3_990, 3_990)]
+
+
+@pytest.mark.parametrize("rule", [PLAIN, WHOLE, BY_DAY], ids=["cohorts", "whole table", "days"])
+def test_a_large_first_batch_is_shuffled_only_once(spark, warehouse, monkeypatch, rule):
+    plans, insert = [], KeyedTable._insert
+    monkeypatch.setattr(KeyedTable, "_insert", lambda *a: plans.append(plan_of(a[1])) or insert(*a))
+    table = table_for(spark, warehouse, rule)
+    key, day = "nullif(string(id % 4000), '0')", f"if(id < 4000, date'{MON}', NULL)"
+    versions = numbered(spark, 0, 12_000, key, day)
+    assert upsert(table, versions, rule, sizing=Sizing(task_values=48_000)).inserted == 4_000
+    assert plans[0].count("Exchange") == 1 and len(data_files(warehouse)) == 3
+    assert upsert(table, versions, rule) == Counts(taken=4_000)
+    assert rows(table.read(), "a", "day") == [(a, MON) for a in range(8_000, 12_000)]
