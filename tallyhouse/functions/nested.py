@@ -17,6 +17,8 @@ _MARK = "\ufdd0"
 """A code point that Unicode reserves for a program's internal use."""
 _SAFE_TOKENS = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+'
 _NUMBER_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*:)"
+_INEXACT_END = r"[.eE][+-]?+\d++\s*+(?:[,}\]]|\z)"
+"""How a number with a fraction or an exponent ends. Looking for it is cheaper than tokenising."""
 _SPELLABLE = rf"^{_MARK}-?[\d.]++(?:[eE][+-]?0*\d{{1,4}})?\z"
 
 
@@ -49,7 +51,8 @@ def valid_json(text: str) -> str:
 def shielded(json: str) -> str:
     """The JSON text with each number that has a fraction or an exponent as a marked string."""
     next_number, marked = rf"\G({_SAFE_TOKENS})({_NUMBER_VALUE})", f'$1"{_MARK}$2"'
-    return f"regexp_replace({json}, {literal(next_number)}, {literal(marked)})"
+    replaced = f"regexp_replace({json}, {literal(next_number)}, {literal(marked)})"
+    return f"if({json} RLIKE {literal(_INEXACT_END)}, {replaced}, {json})"
 
 
 def has_shield(text: str) -> str:

@@ -159,7 +159,8 @@ def parse_pages(
     fields = [f for f in StructType.fromDDL(feed.schema) if columns is None or f.name in columns]
     schema = literal(", ".join(f"{field.name} {_lenient_type(field)}" for field in fields))
     exact = f"if({has_shield('text')}, from_json(text, 'map<string, string>'), NULL)"
-    both = f"""struct(from_json({unshielded_json("text")}, {schema}) AS record,
+    plain = f"if({has_shield('text')}, {unshielded_json('text')}, text)"
+    both = f"""struct(from_json({plain}, {schema}) AS record,
         transform_values({exact}, (_, member) -> {unshielded("member")}) AS exact)"""
     values = {field.name: _value(field) for field in fields}
     if tenant:

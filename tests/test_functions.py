@@ -205,3 +205,11 @@ def test_shielding_numbers_mends_no_broken_json_and_copes_with_huge_values(spark
     parsed = with_json_object(frame_of(spark, [*broken, long]), "x", "members").orderBy("n")
     found = [tuple(row) for row in parsed.selectExpr("members IS NULL", "members['a']").collect()]
     assert found == [(True, None)] * len(broken) + [(False, "1e99999")]
+
+
+def test_only_json_with_a_fraction_or_an_exponent_is_tokenised(spark, monkeypatch):
+    inexact = ["1.5", "[1.5]", "[1e5,2]", '{"a": -2.5E+3\n}', '{"a":1e-2 ,"b":1}']
+    check(spark, nested.has_shield(nested.shielded("x")), dict.fromkeys(inexact, True))
+    monkeypatch.setattr(nested, "_SAFE_TOKENS", "(a pattern that fails once it is used")
+    exact = ['{"at": "03:00:00.000000", "cod": "1.50", "n": [1, 20], "e": true}', "", None]
+    check(spark, nested.shielded("x"), {body: body for body in exact})
