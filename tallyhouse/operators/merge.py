@@ -75,6 +75,18 @@ def fold_few(records: DataFrame, key: Sequence[str], greatest: Sequence[str] = (
     )
 
 
+def fold_single(records: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+    """The same as `fold`, if each key is known to have one record; nothing is grouped or sorted."""
+    if SET_AT in records.columns:
+        return records
+    return project(
+        records,
+        *map(quoted, [*key, *_value_columns(records, *key, *greatest), SEQ]),
+        **{SET_AT: _set_at([], f"array({SEQ})", SEQ)},
+        **{name: quoted(name) for name in greatest},
+    )
+
+
 def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add `HASH`. Spark uses buckets only for a plain equality, which null keys would fail."""
     if HASH in rows.columns:

@@ -31,6 +31,7 @@ from tallyhouse.operators.merge import (
     WAS_STORED,
     fold,
     fold_few,
+    fold_single,
     merge_into,
     with_key_hash,
 )
@@ -241,7 +242,8 @@ def _folded(cleaned: DataFrame, keys: BatchKeys, rule: MergeRule, tasks: int) ->
         folded = with_key_hash(fold(cleaned, rule.key, rule.greatest), rule.key)
         return folded.repartition(tasks, HASH)
     dealt = with_key_hash(cleaned, rule.key).repartition(tasks, HASH)
-    return fold_few(dealt, [HASH, *rule.key], rule.greatest)
+    fold_dealt = fold_few if keys.most_records > 1 else fold_single
+    return fold_dealt(dealt, [HASH, *rule.key], rule.greatest)
 
 
 def _fitting_buckets(records: DataFrame, keys: BatchKeys, rule: MergeRule, sizing: Sizing) -> int:

@@ -342,3 +342,14 @@ def test_a_large_first_batch_is_shuffled_only_once(spark, warehouse, monkeypatch
     assert plans[0].count("Exchange") == 1 and len(data_files(warehouse)) == 3
     assert upsert(table, versions, rule) == Counts(taken=4_000)
     assert rows(table.read(), "a", "day") == [(a, MON) for a in range(8_000, 12_000)]
+
+
+def test_a_batch_with_one_record_per_key_is_not_grouped_again(spark, warehouse):
+    table = table_for(spark, warehouse)
+    stored = records(spark, (5, "late", 1, None), (5, "newer", 1, MON))
+    batch = records(spark, (4, "late", 2, TUE), (6, "newer", 2, None), (7, None, None, WED))
+    upsert(table, stored, PLAIN)
+    revision = upserted(table, batch, PLAIN)
+    assert "Aggregate" not in plan_of(revision.rows)
+    assert revision.write() == Counts(inserted=1, changed=2, taken=3)
+    assert rows(table.read()) == rows(PLAIN.apply(stored.union(batch)))
