@@ -29,6 +29,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON that repeats a key is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM never compiles a longer method, so a wide stage that is fused into one would crawl.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 LOCAL_SQL_DEFAULTS = {
     # Without a cluster, listing a table's folders directly beats starting a job for it.

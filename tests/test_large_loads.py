@@ -1,5 +1,6 @@
 """Order loads that are too large for one task. All orders are made up."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -9,7 +10,7 @@ from tallyhouse.plans.loads.orders import ORDERS
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.settings import SAMPLE_COMPANY
 from tallyhouse.sinks.upsert import Revision
-from tests.support import FETCHED_AT, rows, rows_of_largest_task
+from tests.support import FETCHED_AT, plan_of, rows, rows_of_largest_task
 
 
 @pytest.fixture
@@ -33,3 +34,10 @@ def test_a_poll_merges_both_tables_in_tasks_of_the_set_size(workspace, landing,
     polled = poll_orders(workspace.spark, landing.path, end=FETCHED_AT, **workspace.options)
     assert len(largest) == 2 and max(largest) < 1_200
     assert rows(polled.groupBy("status").count()) == [(0, 2_999), (2, 1)]
+
+
+def test_orders_are_typed_by_no_method_that_is_too_long_for_the_jvm_to_compile(workspace):
+    typed = ORDERS.golden.cleaned(ORDERS.typed(workspace.landed(ORDERS.feed), workspace.settings))
+    sizes = list(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(typed, "codegen"))))
+    longest_run = int(workspace.spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+    assert sizes and not [size for size in sizes if 8_000 < size <= longest_run]
