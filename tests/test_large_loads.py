@@ -9,6 +9,7 @@ from tallyhouse.plans.incremental import poll_orders
 from tallyhouse.plans.loads.orders import ORDERS
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.settings import SAMPLE_COMPANY
+from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.upsert import Revision
 from tests.support import FETCHED_AT, plan_of, rows, rows_of_largest_task
 
@@ -41,3 +42,10 @@ def test_orders_are_typed_by_no_method_that_is_too_long_for_the_jvm_to_compile(w
     sizes = list(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(typed, "codegen"))))
     longest_run = int(workspace.spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
     assert sizes and not [size for size in sizes if 8_000 < size <= longest_run]
+
+
+def test_a_first_load_shuffles_the_orders_once_for_each_table(workspace, monkeypatch):
+    frames, insert = [], KeyedTable._insert
+    monkeypatch.setattr(KeyedTable, "_insert", lambda *a: frames.append(a[1]) or insert(*a))
+    assert workspace.run_load(ORDERS).count() == workspace.raw_table(ORDERS).read().count() == 3_000
+    assert [plan_of(frame).count("Exchange") for frame in frames] == [1, 1]
