@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import literal, quoted
 from tallyhouse.operators.frames import aggregate, column_types, extend, project
+from tallyhouse.operators.key_lists import lists_by_key
 
 SEQ = "_seq"
 SET_AT = "_set_at"
@@ -53,15 +54,42 @@ def fold_few(records: DataFrame, key: Sequence[str], greatest: Sequence[str] = (
     if SET_AT in records.columns:
         return records
     names, keys = _value_columns(records, *key, *greatest), list(map(quoted, key))
-    record = ", ".join([SEQ, f"{_filled(names)} AS _filled", *map(quoted, names)])
     # A generator hands the list each record as one block of bytes, instead of value by value.
-    packed = f"explode(array(struct({record})))"
+    packed = f"explode(array({_record(names)}))"
     listed = aggregate(
         project(records, *keys, *map(quoted, greatest), _record=packed),
         keys,
         _records="sort_array(collect_list(_record), false)",
         **{name: f"max({quoted(name)})" for name in greatest},
     )
+    return _picked(listed, keys, names, greatest)
+
+
+def fold_wide(
+    records: DataFrame, key: Sequence[str], greatest: Sequence[str], tasks: int
+) -> DataFrame:
+    """The same as `fold_few` with `HASH`, dealt to `tasks` by it, but shuffled as columns."""
+    names, keys = _value_columns(records, *key, *greatest), [HASH, *map(quoted, key)]
+    hashed = with_key_hash(records, key)
+    packed = project(hashed, *keys, *map(quoted, greatest), _record=_record(names))
+    listed = project(
+        lists_by_key(packed, [HASH, *key], tasks),
+        *keys,
+        _records="sort_array(_record, false)",
+        **{name: f"array_max({quoted(name)})" for name in greatest},
+    )
+    return _picked(listed, keys, names, greatest)
+
+
+def _record(names: Sequence[str]) -> str:
+    members = ", ".join([SEQ, f"{_filled(names)} AS _filled", *map(quoted, names)])
+    return f"struct({members})"
+
+
+def _picked(
+    listed: DataFrame, keys: Sequence[str], names: Sequence[str], greatest: Sequence[str]
+) -> DataFrame:
+    """Each column's first value in `_records`, which lists a key's records from the newest on."""
     first_filled = "int(array_position(transform(_records._filled, own -> own[i]), true)) - 1"
     picks = f"transform(_records[0]._filled, (_is_set, i) -> if(_is_set, 0, {first_filled}))"
     seq = f"_records[0].{SEQ}"

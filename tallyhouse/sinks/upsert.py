@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import literal, quoted
 from tallyhouse.operators.batch_keys import BatchKeys
 from tallyhouse.operators.frames import column_types, extend, project, without_placeholders
+from tallyhouse.operators.key_lists import KEY_TYPES
 from tallyhouse.operators.merge import (
     BEFORE,
     CHANGED_AT,
@@ -32,6 +33,7 @@ from tallyhouse.operators.merge import (
     fold,
     fold_few,
     fold_single,
+    fold_wide,
     merge_into,
     with_key_hash,
 )
@@ -47,6 +49,8 @@ _OUTGROWN = 8
 """A table gets more buckets, in one whole write, once it could use this many times its own."""
 _FEW_RECORDS = 2_000
 """If a key may have more, the batch is folded before its shuffle too, so that the key shrinks."""
+_WIDE_COLUMNS = 24
+"""From this width on, the bytes saved by shuffling columns are worth a trip through Arrow."""
 
 
 class LayoutChanged(ValueError):
@@ -223,7 +227,7 @@ def _created(
     buckets = _fitting_buckets(records, keys, rule, sizing)
     tasks = sizing.tasks(keys.records, len(records.columns))
     if tasks > 1:
-        batch = _folded(rule.cleaned(records), keys, rule, max(tasks, buckets))
+        batch = _first_folded(rule.cleaned(records), keys, rule, max(tasks, buckets))
         rows = rule.first_rows(batch.drop(HASH), now)
     elif keys.most_records <= _FEW_RECORDS:
         dealt = rule.cleaned(records).repartition(*map(quoted, rule.key))
@@ -236,6 +240,15 @@ def _created(
     return Revision(table, rows, None, buckets, keys.count, sizing, is_dealt=1 < tasks <= buckets)
 
 
+def _first_folded(cleaned: DataFrame, keys: BatchKeys, rule: MergeRule, tasks: int) -> DataFrame:
+    """The same as `_folded`, if no join follows for which Spark must know how the rows lie."""
+    kinds = dict(cleaned.dtypes)
+    is_listable = keys.most_records <= _FEW_RECORDS and {kinds[n] for n in rule.key} <= KEY_TYPES
+    if is_listable and len(kinds) >= _WIDE_COLUMNS and SET_AT not in kinds:
+        return fold_wide(cleaned, rule.key, rule.greatest, tasks)
+    return _folded(cleaned, keys, rule, tasks)
+
+
 def _folded(cleaned: DataFrame, keys: BatchKeys, rule: MergeRule, tasks: int) -> DataFrame:
     """A row per key, dealt to `tasks` by `HASH` as a table deals its rows to buckets."""
     if keys.most_records > _FEW_RECORDS:

@@ -49,3 +49,15 @@ def test_a_first_load_shuffles_the_orders_once_for_each_table(workspace, monkeyp
     monkeypatch.setattr(KeyedTable, "_insert", lambda *a: frames.append(a[1]) or insert(*a))
     assert workspace.run_load(ORDERS).count() == workspace.raw_table(ORDERS).read().count() == 3_000
     assert [plan_of(frame).count("Exchange") for frame in frames] == [1, 1]
+
+
+def test_a_first_load_shuffles_compressed_columns_and_no_rows(workspace, monkeypatch):
+    frames, insert = [], KeyedTable._insert
+    monkeypatch.setattr(KeyedTable, "_insert", lambda *a: frames.append(a[1]) or insert(*a))
+    loaded = rows(workspace.run_load(ORDERS))
+    for frame in frames:
+        (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame, "formatted"))
+        assert re.findall(r"(\w+)#", shuffled) == ["task", "size", "block"]
+    assert len(frames) == 2 and len(loaded) == 3_000
+    assert workspace.load(ORDERS, workspace.landed(ORDERS.feed)) == (0, 0, 0)
+    assert rows(ORDERS.visible(workspace.golden(ORDERS))) == loaded
