@@ -13,6 +13,11 @@ from __future__ import annotations
 
 from tallyhouse.functions.sql import literal
 
+STRICT_JSON = (
+    "map('columnNameOfCorruptRecord', 'fault',"
+    " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+)
+"""Options by which `from_json` sets a member `fault` for invalid JSON or a mistyped value."""
 _MARK = "\ufdd0"
 """A code point that Unicode reserves for a program's internal use."""
 _SAFE_TOKENS = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+'
@@ -55,6 +60,12 @@ def shielded(json: str) -> str:
     return f"if({json} RLIKE {literal(_INEXACT_END)}, {replaced}, {json})"
 
 
+def needs_shield(json: str) -> str:
+    """Whether `shielded` would change the JSON text. The search ends at the first such number."""
+    first_number = rf"\A{_SAFE_TOKENS}{_NUMBER_VALUE}"
+    return f"({json} RLIKE {literal(_INEXACT_END)} AND {json} RLIKE {literal(first_number)})"
+
+
 def has_shield(text: str) -> str:
     return f"contains({text}, '{_MARK}')"
 

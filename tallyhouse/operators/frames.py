@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.nested import is_single_value, json_text, shielded, with_digits
+from tallyhouse.functions.nested import (
+    STRICT_JSON,
+    is_single_value,
+    json_text,
+    shielded,
+    with_digits,
+)
 from tallyhouse.functions.sql import Value, literal, quoted, struct_of, type_name
 from tallyhouse.functions.text import null_if
 
@@ -99,12 +105,8 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     single = f"if({is_single_value(text)}, {shielded(text)}, NULL)"
     wrapped = f"""concat('{{"value":', {single}, ',"complete":true}}')"""
     schema = literal("value map<string, string>, complete boolean, fault string")
-    options = (
-        "map('columnNameOfCorruptRecord', 'fault',"
-        " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    )
     members = with_digits("if(_read.complete AND _read.fault IS NULL, _read.value, NULL)")
-    parsed = f"transform(array(from_json({wrapped}, {schema}, {options})), _read -> {members})"
+    parsed = f"transform(array(from_json({wrapped}, {schema}, {STRICT_JSON})), _read -> {members})"
     # Filters are not pushed through a generator, so each text is parsed exactly once.
     with_members = project(rows, "*", **{name: f"explode_outer({parsed})"})
     return extend(with_members, **{text: f"if({name} IS NULL, NULL, {text})"})

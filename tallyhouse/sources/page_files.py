@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tallyhouse.functions.nested import has_shield, json_at, shielded, unshielded, unshielded_json
+from tallyhouse.functions.nested import (
+    STRICT_JSON,
+    has_shield,
+    json_at,
+    needs_shield,
+    shielded,
+    unshielded,
+    unshielded_json,
+)
 from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import iso_time
 from tallyhouse.operators.frames import aggregate, extend, project, with_json_object
@@ -36,6 +44,7 @@ _ITSELF = f"array({shielded('value')})"
 _DATA = f"from_json({_SHIELDED_DATA}, 'array<string>')"
 _DATA_OR_BARE = f"if(page['data'] IS NULL AND page['error'] IS NULL, {_ITSELF}, {_DATA})"
 _SHEET_ITEMS = f"from_json({_SHIELDED_DATA}, 'items array<string>').items"
+_NO_RECORDS = '{"data":[]}'
 
 # How a page says where it stands in its listing. The fetcher adds the token that it asked with.
 _PAGING = {
@@ -145,38 +154,51 @@ def parse_pages(
     """
     records, tenant, paging, unnamed = PAGE_FORMATS[feed]
     origin = [tenant, "file"] if tenant else ["file"]
-    pages = with_json_object(extend(lines, is_page=r"value RLIKE r'\S'"), "value", "page")
+    fields = [f for f in StructType.fromDDL(feed.schema) if columns is None or f.name in columns]
+    kind = ArrayType(StructType(fields)).simpleString()
+    only_data = records in (_DATA, _DATA_OR_BARE) and not with_pages
+    typed = _typed_records(kind) if only_data else f"cast(NULL AS {kind})"
+    # Spark does not copy a generator into each use of its result, so nothing is parsed twice.
+    tried = project(lines, "*", typed=f"explode(array({typed}))")
+    # Any page that could not be typed as a whole is taken apart, and parsed record by record.
+    rest = extend(tried, value=f"if(typed IS NULL, value, {literal(_NO_RECORDS)})")
+    pages = with_json_object(extend(rest, is_page=r"value RLIKE r'\S'"), "value", "page")
     # A page without records can tell its listing only by a time of its own.
     own = {"has_data": "page['data'] IS NOT NULL", "page_time": iso_time("page['fetched_at']")}
     place = {**paging, **own} if with_pages else {}
-    # Spark does not copy a generator into each use of its result, so nothing is parsed twice.
     objects = f"explode(array(filter({records}, text -> text RLIKE r'^\\s*\\{{')))"
-    listed = project(pages, *origin, "is_page", is_whole="page IS NOT NULL", **place, texts=objects)
-    texts = extend(listed, record_count="coalesce(array_size(texts), 0)").selectExpr(
-        "* EXCEPT (texts)", "posexplode_outer(texts) AS (position, text)"
+    listed = project(
+        pages, *origin, "is_page", "typed", is_whole="page IS NOT NULL", **place, texts=objects
     )
+    lists = extend(listed, typed="coalesce(typed, array())", texts="coalesce(texts, array())")
+    items = extend(lists, record_count="array_size(typed) + array_size(texts)").selectExpr(
+        "* EXCEPT (typed, texts)", "posexplode_outer(arrays_zip(typed, texts)) AS (position, item)"
+    )
+    texts = project(items, "* EXCEPT (item)", typed="item.typed", text="item.texts")
 
-    fields = [f for f in StructType.fromDDL(feed.schema) if columns is None or f.name in columns]
     schema = literal(", ".join(f"{field.name} {_lenient_type(field)}" for field in fields))
     exact = f"if({has_shield('text')}, from_json(text, 'map<string, string>'), NULL)"
     plain = f"if({has_shield('text')}, {unshielded_json('text')}, text)"
     both = f"""struct(from_json({plain}, {schema}) AS record,
         transform_values({exact}, (_, member) -> {unshielded("member")}) AS exact)"""
-    values = {field.name: _value(field) for field in fields}
+    values = {f.name: f"if(text IS NULL, typed.{f.name}, {_value(f)})" for f in fields}
     if tenant:
         values[tenant] = f"coalesce({values.get(tenant, 'NULL')}, {tenant}, {literal(unnamed)})"
-    lacking = " OR ".join(["false", *(f"record.{name} IS NULL" for name in required)])
+    missing = (f"coalesce(typed.{name}, record.{name}) IS NULL" for name in required)
+    lacking = " OR ".join(["false", *missing])
     found = materialize(
         project(
             texts.selectExpr("*", f"inline(array({both}))"),
             *("file", "is_page", "position", "record_count", *place),
-            is_broken=f"is_page AND NOT is_whole OR text IS NOT NULL AND ({lacking})",
+            is_broken=f"is_page AND NOT is_whole OR position IS NOT NULL AND ({lacking})",
             **values,
         )
     )
 
+    # Spark sorts the rows of a `min` over text, so the records are first reduced without it.
+    flags = aggregate(found, origin, is_broken="bool_or(is_broken)", is_page="bool_or(is_page)")
     verdicts = aggregate(
-        found,
+        flags,
         ["file"],
         is_broken="bool_or(is_broken) OR NOT bool_or(is_page)",
         **{name: f"min({name})" for name in origin[:-1]},
@@ -192,6 +214,23 @@ def parse_pages(
     return replace(scan, pages=described)
 
 
+def _typed_records(kind: str) -> str:
+    """The `data` of the page in `value` as a list of that `kind`, parsed in a single pass.
+
+    It is null where that could differ from parsing each record alone: if the page is not one whole
+    object, has no `data` or two, a value of another type, or a number that would lose digits.
+    """
+    # Spark stops reading after the first JSON value; the entry behind it exposes trailing junk.
+    wrapped = """concat('{"pages":[', value, ',{"is_end_of_text":true}]}')"""
+    schema = literal(f"pages array<struct<data: {kind}, is_end_of_text: boolean>>, fault string")
+    is_whole = "size(_read.pages) = 2 AND _read.pages[1].is_end_of_text"
+    records = f"if(_read.fault IS NULL AND {is_whole}, array_compact(_read.pages[0].data), NULL)"
+    parsed = f"transform(array(from_json({wrapped}, {schema}, {STRICT_JSON})), _read -> {records})"
+    has_one_list = r"""regexp_count(value, r'"data"\s*:') = 1"""
+    is_exact = f"NOT {needs_shield('value')} AND NOT {has_shield('value')}"
+    return f"if({has_one_list} AND {is_exact}, {parsed}[0], NULL)"
+
+
 def _entry_type(field: StructField) -> str | None:
     """The type of a list's entries if they are objects, each of which is then parsed alone."""
     kind = field.dataType

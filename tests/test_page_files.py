@@ -12,7 +12,7 @@ from tallyhouse.plans.loads.orders import ORDERS
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sources import feeds, page_files
 from tallyhouse.sources.sheets import Cell
-from tests.support import on, rows
+from tests.support import on, plan_of, rows
 
 
 def write(folder, name, *pages):
@@ -49,6 +49,16 @@ def test_every_broken_file_is_named_in_the_quarantine(spark, tmp_path, warehouse
     assert {Path(file).stem for (file,) in rows(named, "file")} == set(map(str, range(25)))
 
 
+def test_broken_files_are_found_without_sorting_the_records(spark, tmp_path, monkeypatch):
+    plans, store = [], page_files.materialize
+    monkeypatch.setattr(page_files, "materialize", lambda f: plans.append(plan_of(f)) or store(f))
+    write(tmp_path, "shop_id=8/cut.json", {"data": [{"id": "1"}, {"id": "2"}]}, '{"data":[{"id')
+    scan = page_files.read_pages(spark, ORDERS.feed, str(tmp_path))
+    assert rows(scan.broken_files, "shop_id", "right(file, 8)") == [("8", "cut.json")]
+    (verdicts,) = (plan for plan in plans if "is_broken" in plan and "Exchange" in plan)
+    assert "Sort" not in verdicts.rpartition("Exchange")[2]
+
+
 def test_an_odd_value_costs_neither_its_record_nor_its_list(spark, tmp_path):
     history = [{"status": 2, "updated_at": "first"}, "odd", [1], {"status": {"new": 3}}]
     odd = {"status": "high", "marketer": [7], "tags": {"id": 1}, "histories": history, "id": "2"}
@@ -63,6 +73,59 @@ def test_an_odd_value_costs_neither_its_record_nor_its_list(spark, tmp_path):
     assert scan.broken_files.isEmpty()
 
 
+def test_only_odd_pages_are_parsed_record_by_record(spark, tmp_path, monkeypatch):
+    taken_apart, members = [], page_files.with_json_object
+
+    def watching(pages, text, name):
+        lists = (json.loads(page)["data"] for (page,) in rows(pages, text))
+        taken_apart.extend(record["id"] for data in lists for record in data if record)
+        return members(pages, text, name)
+
+    usual = [{"id": "1", "note": '{"data":[1.5]}', "tags": [{"id": 4}, None]}, None, {"id": "2"}]
+    mistyped = {"data": [{"id": "3", "status": "high"}]}
+    long_number = '{"data":[{"id":"4","note":120210000000000123.0}]}'
+    write(tmp_path, "shop_id=1/a.json", {"data": usual, "page_number": 1}, mistyped, long_number)
+    monkeypatch.setattr(page_files, "with_json_object", watching)
+    scan = page_files.read_pages(spark, ORDERS.feed, str(tmp_path))
+    assert sorted(taken_apart) == ["3", "4"]
+    assert rows(scan.records, "id", "note", "tags.id AS tag_ids") == [
+        ("1", '{"data":[1.5]}', [4, None]),
+        ("2", None, None),
+        ("3", None, None),
+        ("4", "120210000000000123.0", None),
+    ]
+
+
+@pytest.mark.parametrize("feed", [ORDERS.feed, feeds.SOCIAL_INSIGHT_RECORDS], ids=lambda f: f.name)
+def test_a_page_reads_the_same_whole_as_record_by_record(spark, tmp_path, monkeypatch, feed):
+    values = ["null", '""', '"đ\\n😀"', '"\\ud800"', '"\ufdd01.5"', "true", "-0", "9" * 30]
+    values += ["1.10", "1e3", "NaN", "'a'"]
+    values += ["{}", "[]", '{"fb_id": [7]}', '[null, {}, {"id": 1}]', '["{}"]']
+    names = ("seq", "fetched_at", "shop_id", "note", "marketer", "tags", "spend", "actions")
+    records = [f'{{"seq":1,"{name}":{value}}}' for name in names for value in values]
+    whole = '{"data":[{"seq":1,"tags":[{"id":2}]}],"page":1}'
+    junk = (" ", "x", "]}", ",{}", ',"page":2', '],"pages":[{}', whole)
+    pages = [
+        *(f'{{"data":[{{"seq":0}},{record}]}}' for record in [*records, *values]),
+        *(f'{{"seq":3,"data":{value}}}' for value in values),
+        *(whole[:length] for length in range(1, len(whole))),
+        *(whole + text for text in junk),
+        *(f"[{whole}]", '{"data":[{"seq":1}],"data":[{"seq":2}]}', f'{{"seq":2,"body":{whole}}}'),
+    ]
+    lines = spark.createDataFrame(
+        [(page, "1", str(number)) for number, page in enumerate(pages)],
+        ["value", page_files.PAGE_FORMATS[feed].tenant, "file"],
+    )
+
+    def read():
+        scan = page_files.parse_pages(lines, feed, columns=names, required=["seq"])
+        return rows(scan.records, "to_json(struct(*))"), rows(scan.broken_files)
+
+    found, broken = read()
+    monkeypatch.setattr(page_files, "_typed_records", lambda kind: f"cast(NULL AS {kind})")
+    assert found and broken and (found, broken) == read()
+
+
 def test_files_go_straight_to_golden_tables_and_a_rerun_changes_nothing(spark, tmp_path, warehouse):
     stamp, token = {"seq": 1, "fetched_at": "2025-03-19T03:00:00"}, "made-up-token"
     page = {**stamp, "body": json.dumps({"id": "p", "access_token": token})}
